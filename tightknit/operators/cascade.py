@@ -1,0 +1,45 @@
+"""The library's only Python task code: a shortcut that saves passes when computing cores and trusses."""
+
+from __future__ import annotations
+
+import sys
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+
+# Tasks receive the function itself, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def cascade_within_level(cells: pa.Table) -> pa.Table:
+    """Push down the cells of one level that cannot stay on it; return ``(id, level, n)``, cells per item and level.
+
+    The columns are the level, each member's id, and for each member whether it is on this level or above. An item
+    on the level needs that many cells there. If it has fewer it falls, taking its cells from the other members.
+    """
+    level = cells["level"][0].as_py()
+    columns = [column.to_numpy() for column in cells.columns[1:]]
+    width = len(columns) // 2
+    ids, members = np.unique(np.column_stack(columns[:width]), return_inverse=True)
+    members, on_level = members.reshape(-1, width), np.column_stack(columns[width:])
+
+    sizes = np.bincount(members[on_level], minlength=len(ids))
+    ends = np.cumsum(sizes)
+    cells_by_item = np.nonzero(on_level)[0][np.argsort(members[on_level])]
+
+    stays = np.ones(len(members), dtype=bool)
+    standing, support = sizes > 0, sizes.copy()
+    falling = np.flatnonzero(standing & (support < level))
+    while falling.size:
+        standing[falling] = False
+        counts = sizes[falling]
+        lost = np.unique(cells_by_item[np.repeat(ends[falling] - np.cumsum(counts), counts) + np.arange(counts.sum())])
+        lost = lost[stays[lost]]
+        stays[lost] = False
+        hit, losses = np.unique(members[lost][on_level[lost]], return_counts=True)
+        support[hit] -= losses
+        falling = hit[standing[hit] & (support[hit] < level)]
+
+    n = np.concatenate([np.bincount(members[part].ravel(), minlength=len(ids)) for part in (stays, ~stays)])
+    return pa.table({"id": np.tile(ids, 2), "level": np.repeat([level, level - 1], len(ids)), "n": n}).filter(n > 0)
