@@ -108,7 +108,7 @@ def clique_count_update(
     changed = stage(changes.effective_changes(changes.initial_states(graph.edges.df), winners))
     update = output.write(
         "update",
-        stack([before.withColumnRenamed("n_cliques", "n_before"), changes.clique_changes(graph.edges.df, changed, k)])
+        stack([before.withColumnRenamed("n_cliques", "n_before"), changes.clique_changes(graph.edges, changed, k)])
         .groupBy("k")
         .agg(*[total(name).alias(name) for name in ("n_before", "n_lost", "n_gained")])
         .withColumn("n_after", F.expr("n_before - n_lost + n_gained")),

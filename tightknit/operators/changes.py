@@ -18,6 +18,8 @@ from tightknit.plans.staging import Sized, stage
 # clique and exactly REMOVED if it destroyed it.
 UNCHANGED, ADDED, REMOVED = 0, 1, 2
 
+LARGE_BATCH_SHARE = 0.02
+
 # The state of a pair. Removed pairs stay, so that an older addition that arrives later cannot bring them back.
 EDGE_STATE = "src bigint, dst bigint, changed_at timestamp, change_id bigint, present boolean"
 
@@ -35,6 +37,14 @@ def latest_states(states: DataFrame) -> DataFrame:
     return states.groupBy("src", "dst").agg(version).select("src", "dst", "version.*")
 
 
+def present_edges(states: DataFrame) -> DataFrame:
+    """``(src, dst)`` for the pairs whose winning state is present. Only the pairs that ever changed are merged."""
+    winners = stage(latest_states(states.where("change_id IS NOT NULL")))
+    initial = states.where("change_id IS NULL")
+    untouched = lookup(initial, winners.select("src", "dst"), ["src", "dst"], "left_anti", NO_SKEW)
+    return untouched.unionByName(winners.df.where("present")).select("src", "dst")
+
+
 def winning_changes(changes: DataFrame) -> DataFrame:
     """The state that a change feed leaves each of its pairs in. Rows with a ``change_fault`` are ignored."""
     present = (F.col("op") == "add").alias("present")
@@ -57,12 +67,15 @@ def effective_changes(stored: DataFrame, winners: Sized) -> DataFrame:
     )
 
 
-def graph_around(changed: DataFrame, others: DataFrame, scope: Sequence[str] = ()) -> Graph:
+def graph_around(changed: DataFrame, others: DataFrame, share: float, scope: Sequence[str] = ()) -> Graph:
     """The part of a graph that holds every clique with a changed edge. ``others`` are the remaining edges.
 
     Each member of such a clique is an end of a changed edge or adjacent to two such ends. After a small batch,
-    finding those nodes takes only scans of the stored edges, and all later work is confined to them.
+    finding those nodes takes only scans of the stored edges, and all later work is confined to them. If the
+    batch is a large ``share`` of the graph, they would be nearly all nodes, so the whole graph is returned.
     """
+    if share > LARGE_BATCH_SHARE:
+        return Graph(changed.unionByName(others), scope)
     touched = stage(changed.select(*scope, F.explode(F.array("src", "dst")).alias("id")).distinct())
     reached = lookup(others.select(*scope, arcs()), touched, [*scope, "id"], "left_semi")
     votes = stack([reached.selectExpr(*scope, "nbr AS id", "1 AS n"), touched.df.withColumn("n", F.lit(2))])
@@ -71,7 +84,7 @@ def graph_around(changed: DataFrame, others: DataFrame, scope: Sequence[str] = (
     return Graph(changed.unionByName(inside), scope)
 
 
-def clique_changes(edges: DataFrame, changed: Sized, sizes: Iterable[int]) -> DataFrame:
+def clique_changes(edges: Sized, changed: Sized, sizes: Iterable[int]) -> DataFrame:
     """``(k, n_lost, n_gained)`` when ``effective_changes`` are applied to simple edges; no row if both are 0."""
     flags = clique_values(_flagged_graph(edges, changed), sizes, lambda x, y: x.bitwiseOR(y))
     counts = flags.where(F.col("value").isin(ADDED, REMOVED)).groupBy("k")
@@ -80,7 +93,7 @@ def clique_changes(edges: DataFrame, changed: Sized, sizes: Iterable[int]) -> Da
     )
 
 
-def triangle_changes(edges: DataFrame, changed: Sized) -> DataFrame:
+def triangle_changes(edges: Sized, changed: Sized) -> DataFrame:
     """``(id, n_triangles)``: how each node's count moves when ``effective_changes`` are applied to simple edges."""
     found = valued_triangles(_flagged_graph(edges, changed)).withColumn("flags", F.expr("ab | ac | bc"))
     moves = found.where(F.col("flags").isin(ADDED, REMOVED)).selectExpr(
@@ -89,6 +102,6 @@ def triangle_changes(edges: DataFrame, changed: Sized) -> DataFrame:
     return moves.groupBy("id").agg(F.sum("move").alias("n_triangles"))
 
 
-def _flagged_graph(edges: DataFrame, changed: Sized) -> Graph:
-    others = lookup(edges.select("src", "dst"), changed.select("src", "dst"), ["src", "dst"], "left_anti", NO_SKEW)
-    return graph_around(changed.df, others.withColumn("value", F.lit(UNCHANGED)))
+def _flagged_graph(edges: Sized, changed: Sized) -> Graph:
+    others = lookup(edges.df.select("src", "dst"), changed.select("src", "dst"), ["src", "dst"], "left_anti", NO_SKEW)
+    return graph_around(changed.df, others.withColumn("value", F.lit(UNCHANGED)), changed.n_rows / max(edges.n_rows, 1))

@@ -13,7 +13,7 @@ from tightknit.operators.cliques import list_cliques
 from tightknit.operators.components import connected_components, label_components
 from tightknit.operators.graph import Graph
 from tightknit.operators.triangles import edge_support, sides, triangles
-from tightknit.plans.joins import lookup, stack
+from tightknit.plans.joins import NO_SKEW, gather, lookup, stack
 from tightknit.plans.staging import stage
 
 
@@ -34,7 +34,7 @@ def structural_clusters(graph: Graph, similarity: float = 0.5, min_strong: int =
     cores = strong.degrees.where(F.col("degree") >= min_strong).select("id")
     between_cores = strong.attach(strong.edges.df, cores, "src", "dst", how="left_semi")
     # A loop at each core gives a cluster to the cores that have no strong edge to another.
-    links = stage(between_cores.unionByName(cores.df.selectExpr("id AS src", "id AS dst")))
+    links = between_cores.unionByName(cores.df.selectExpr("id AS src", "id AS dst"))
     named = stage(connected_components(links).select("id", "component_id"))
 
     offers = strong.lookup(strong.arcs(), named).selectExpr("nbr AS id", "component_id AS offer")
@@ -54,7 +54,8 @@ def ego_components(graph: Graph) -> DataFrame:
     A triangle's edge belongs to the neighbourhood of its third node. All neighbourhoods, those of hubs included,
     are contracted together as one distributed graph.
     """
-    labels = label_components(stage(sides(triangles(graph))), scope=["apex"])
+    # With its edges in one partition, an ordinary neighbourhood is finished in the first pass.
+    labels = label_components(gather(sides(triangles(graph)), "apex", graph.hubs), scope=["apex"])
     circles = labels.groupBy("apex", "root").count().selectExpr("apex AS id", "count AS size")
     return (
         stack([graph.degrees.df, circles])
@@ -83,8 +84,8 @@ def clique_communities(graph: Graph, k: int = 4) -> DataFrame:
     firsts = faces.groupBy(*face).agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
     links = lookup(faces, stage(firsts), face).where("id <> first").selectExpr("first AS src", "id AS dst")
 
-    roots = stage(label_components(stage(links)))
-    labelled = lookup(cliques, roots, ["id"], "left").selectExpr("coalesce(root, id) AS root", "members")
+    roots = stage(label_components(links))
+    labelled = lookup(cliques, roots, ["id"], "left", NO_SKEW).selectExpr("coalesce(root, id) AS root", "members")
     names = stage(labelled.groupBy("root").agg(joined_ids(F.min("members")).alias("community")))
     nodes = labelled.select("root", F.explode("members").alias("id")).distinct()
     return lookup(nodes, names, ["root"]).select("community", "id")

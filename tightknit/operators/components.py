@@ -2,63 +2,58 @@
 
 from __future__ import annotations
 
+import functools
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tightknit.operators.graph import simplify_edges
+from tightknit.operators.kernels import contract_chunks
 from tightknit.plans.joins import attach, hot_keys, lookup, stage_counts
-from tightknit.plans.staging import Sized, release, stage
+from tightknit.plans.staging import Sized, stage
+from tightknit.settings import TASK_ROWS
 
+# The last few links are not spread thinner than this, since links only contract if they meet in a task.
+_LINKS_PER_PARTITION = 50_000
 
-def label_components(edges: Sized, scope: Sequence[str] = ()) -> DataFrame:
-    """``(id, root)`` for each end of the edges ``(src, dst)``; ``root`` is some node of the same component.
 
-    In each pass, every node points to whichever of itself and its neighbours has the lowest hash, follows two
-    more such pointers, and merges with the nodes that end up in the same place. Fresh hashes shrink every
-    component by a constant factor in expectation, so the passes grow with the logarithm of its size, not with
+def label_components(edges: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """``(id, root)`` for each end of the edges ``(src, dst)``; ``root`` is one node of the same component.
+
+    In each pass, every task contracts the edges that it happens to hold, like a map-side combine, and names each
+    piece after its node of lowest hash. One shuffle then brings together the pieces that share a node, and the
+    links between those are the next pass's edges. Even a hub sends only one row per chunk through that shuffle.
+    Since hashes decide which nodes remain, the passes grow with the logarithm of a component's size, not with
     its diameter.
     """
+    contract = functools.partial(contract_chunks, max_rows=TASK_ROWS.get(edges.sparkSession))
+    schema = edges.selectExpr(*scope, "src AS id", "src AS piece", "src AS rank").schema
+    best_piece = F.min_by("piece", "rank").over(Window.partitionBy(*scope, "id"))
+    is_link = F.col("piece") != F.col("root")
     passes: list[Sized] = []
-    while edges.n_rows:
-        roots = _contract(edges.df, scope, seed=len(passes))
-        merged = attach(edges.df.select(*scope, "src", "dst"), roots, ["src", "dst"], scope=scope)
-        remaining = stage(simplify_edges(merged.selectExpr(*scope, "src_root AS src", "dst_root AS dst"), scope))
-        if passes:
-            release(edges)
-        edges = remaining
-        passes.append(roots)
-    if not passes:
-        return edges.df.selectExpr(*scope, "src AS id", "src AS root")
-
-    # From the last pass backwards, so that each table is rewritten once and the largest one last.
+    while True:
+        pieces = edges.select(*scope, "src", "dst").mapInArrow(contract, schema).repartition(*scope, "id").distinct()
+        merged = stage(pieces.withColumn("root", best_piece).drop("rank"), n_links=F.count_if(is_link))
+        passes.append(merged.where(~is_link).select(*scope, "id", "root"))
+        if not merged.metrics["n_links"]:
+            break
+        links = merged.df.where(is_link).selectExpr(*scope, "piece AS src", "root AS dst")
+        edges = links.coalesce(math.ceil(merged.metrics["n_links"] / _LINKS_PER_PARTITION))
+
+    # From the last pass backwards, so that each table is joined once and the largest one last.
     final = passes.pop()
-    while passes:
-        roots = passes.pop()
+    for roots in reversed(passes):
         followed = attach(roots.df, final, ["root"], "left", scope)
-        final = stage(followed.selectExpr(*scope, "id", "coalesce(root_root, root) AS root"))
+        final = roots.bounding(followed.selectExpr(*scope, "id", "coalesce(root_root, root) AS root"))
     return final.df
 
 
-def connected_components(edges: Sized) -> DataFrame:
-    """``(id, component_id, n_nodes)``, where a component is named by its lowest id."""
-    labels = label_components(edges)
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``(id, component_id, n_nodes)``, where a component is named by its lowest id. Edges may repeat."""
+    labels = stage(label_components(edges)).df
     components = stage_counts(
         labels.groupBy("root").agg(F.min("id").alias("component_id"), F.count("*").alias("n_nodes")), "n_nodes"
     )
     giants = hot_keys(components.select("root", "n_nodes"), "n_nodes")
     return lookup(labels, components, ["root"], hot=giants).select("id", "component_id", "n_nodes")
-
-
-def _contract(edges: DataFrame, scope: Sequence[str], seed: int) -> Sized:
-    offers = edges.selectExpr(
-        *scope,
-        "explode(array(src, dst)) AS id",
-        f"if(xxhash64({seed}, src) < xxhash64({seed}, dst), src, dst) AS root",
-    )
-    parents = stage(offers.groupBy(*scope, "id").agg(F.expr(f"min_by(root, xxhash64({seed}, root)) AS root")))
-    roots = parents.df
-    for _ in range(2):
-        roots = attach(roots, parents, ["root"], scope=scope).selectExpr(*scope, "id", "root_root AS root")
-    return stage(roots)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tightknit.functions.edges import arcs, both_ways, sorted_ends
 from tightknit.functions.nodes import degree_order, node
-from tightknit.plans.joins import HotKeys, attach, hot_keys, lookup, stage_counts
+from tightknit.plans.joins import HotKeys, attach, fits_broadcast, hot_keys, lookup, stage_counts
 from tightknit.plans.pairing import pairs_within
 from tightknit.plans.staging import Sized, stage
 from tightknit.settings import BLOCK_SIZE
@@ -35,8 +35,7 @@ def node_degrees(edges: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
 
 def edges_from_groups(rows: DataFrame, group: str, member: str) -> DataFrame:
     """Link members that share a group: ``(src, dst, n_groups)``, with ``src < dst``."""
-    members = stage(rows.select(group, member).dropna().distinct())
-    pairs = pairs_within(members, [group], member)
+    pairs = pairs_within(rows.dropna(subset=[group, member]), [group], member)
     return pairs.groupBy(F.col("a").alias("src"), F.col("b").alias("dst")).agg(F.count("*").alias("n_groups"))
 
 
@@ -130,10 +129,21 @@ class Graph:
 
     @cached_property
     def adjacency(self) -> Sized:
-        """``(id, degree, shard, nbrs)``: all neighbours, hashed into ``n_shards`` lists of bounded length."""
+        """``(id, degree, shard, nbrs)``: all neighbours, hashed into ``n_shards`` sorted lists of bounded length."""
         rows = self.lookup(self.arcs(), self.degrees)
         shard = F.pmod(F.xxhash64("nbr"), self.n_shards("degree")).alias("shard")
-        return stage(rows.groupBy(*self.scope, "id", "degree", shard).agg(F.collect_list("nbr").alias("nbrs")))
+        nbrs = F.sort_array(F.collect_list("nbr")).alias("nbrs")
+        return stage(rows.groupBy(*self.scope, "id", "degree", shard).agg(nbrs))
+
+    @cached_property
+    def degree_arcs(self) -> DataFrame:
+        """``(id, nbr, degree, nbr_degree)`` for both directions of every edge. Staged only if that took shuffles."""
+        tagged = self.attach(self.edges.df, self.degrees, "src", "dst")
+        if not fits_broadcast(self.degrees):
+            tagged = stage(tagged).df
+        ends = {"id": ("src", "dst"), "nbr": ("dst", "src")}
+        degrees = {"degree": ("src_degree", "dst_degree"), "nbr_degree": ("dst_degree", "src_degree")}
+        return tagged.select(*self.scope, both_ways(**ends, **degrees))
 
     def n_shards(self, degree: str) -> Column:
         """The number of lists over which ``adjacency`` spreads a node of this degree."""
@@ -143,12 +153,6 @@ class Graph:
         """``(id, nbr)`` for both directions of every edge."""
         return self.edges.df.select("*", arcs()).drop("src", "dst")
 
-    def degree_arcs(self) -> DataFrame:
-        """``(id, nbr, degree, nbr_degree)`` for both directions of every edge."""
-        ends = {"id": ("src", "dst"), "nbr": ("dst", "src")}
-        degrees = {"degree": ("src_degree", "dst_degree"), "nbr_degree": ("dst_degree", "src_degree")}
-        return self.attach(self.edges.df, self.degrees, "src", "dst").select(*self.scope, both_ways(**ends, **degrees))
-
     def lookup(self, rows: DataFrame, table: Sized, how: str = "inner") -> DataFrame:
         """Join rows that come from this graph's edges to a per-node table on ``id``, salting the hubs."""
         return lookup(rows, table, [*self.scope, "id"], how, self.hubs)

@@ -38,7 +38,7 @@ def four_node_motifs(graph: Graph) -> DataFrame:
         F.expr(f"CAST(support AS {wide}) * (src_degree + dst_degree - 4)").alias("tailed_twice"),
         n_pairs("support").cast(wide).alias("diamonds"),
     )
-    ranked = graph.degree_arcs().withColumn("rises", F.expr("degree < nbr_degree OR (degree = nbr_degree AND id < nbr)"))
+    ranked = graph.degree_arcs.withColumn("rises", F.expr("degree < nbr_degree OR (degree = nbr_degree AND id < nbr)"))
     wedges = _wedges_from_top(ranked, ["id"], graph.hubs)
     cycles = wedges.groupBy("top", "far").count().select(n_pairs("count").cast(wide).alias("cycles"))
     cliques = clique_counts(graph, [4]).select(F.col("n_cliques").cast(wide).alias("cliques"))

@@ -10,33 +10,32 @@ from pyspark.sql import functions as F
 
 from tightknit.operators.graph import Graph
 from tightknit.operators.overlap import common_neighbors
-from tightknit.plans.pairing import pairs_within
+from tightknit.plans.pairing import pairs_between
 from tightknit.plans.staging import stage
 
 
 def similar_neighborhoods(graph: Graph, min_common: int = 5, min_jaccard: float = 0.5) -> DataFrame:
     """``(id_a, id_b, n_common, jaccard)`` for every pair that meets both thresholds, adjacent or not.
 
-    With each node's neighbours listed rarest first, two similar lists must already meet twice near their starts
-    (Xiao et al., 2008; Wang, Li and Feng, 2012). Hubs come last, so sharing only hubs never makes two nodes a
-    candidate. Candidates are then verified on their whole neighbour sets.
+    With each node's neighbours listed rarest first, two similar lists must meet while enough of both is left to
+    reach the required overlap (Xiao et al., 2008). Hubs come last, so they pair up only those nodes whose lists
+    are mostly hubs. Candidates are then verified on their whole neighbour sets.
     """
     if min_common < 1 or not 0 < min_jaccard <= 1:
         raise ValueError("min_common must be positive, and min_jaccard above 0 and at most 1")
+    # Whole numbers, so that a pair exactly at the threshold is not lost to rounding.
     part, whole = Fraction(min_jaccard).limit_denominator(10_000).as_integer_ratio()
-    meetings = min(2, min_common)
 
-    # ``reach`` is the largest overlap that is possible if this neighbour is one of the first meetings.
-    entries = _ranked_neighbors(graph, min_common).withColumn("reach", F.col("n_from_here") + meetings - 1)
-    starts = entries.where(f"reach >= {min_common} AND reach * {whole} >= degree * {part}")
-    holders = stage(starts.select("nbr", F.struct("id", "degree", F.least("reach", "degree").alias("reach")).alias("holder")))
+    starts = _ranked_neighbors(graph, min_common).where(f"n_left >= {min_common} AND n_left * {whole} >= degree * {part}")
+    holders = stage(starts.select("nbr", F.struct("degree", "id", "n_left").alias("holder")))
+    # The smaller of two nodes must share a larger part of its list, so the meeting comes even earlier there.
+    suits_smaller = F.expr(f"holder.n_left * {part + whole} >= 2 * holder.degree * {part}")
     candidates = (
-        pairs_within(holders, ["nbr"], "holder")
-        .where(f"least(a.reach, b.reach) * {part + whole} >= (a.degree + b.degree) * {part}")
-        .selectExpr("a.id AS a", "b.id AS b", "a.degree AS a_degree", "b.degree AS b_degree")
-        .groupBy("a", "b", "a_degree", "b_degree")
-        .count()
-        .where(F.col("count") >= meetings)
+        pairs_between(holders, ["nbr"], "holder", suits_smaller)
+        .where(f"a < b AND least(a.n_left, b.n_left) * {part + whole} >= (a.degree + b.degree) * {part}")
+        .select("a.id", "b.id", "a.degree", "b.degree")
+        .toDF("a", "b", "a_degree", "b_degree")
+        .distinct()
     )
     overlaps = common_neighbors(graph, stage(candidates).df).groupBy("a", "b").agg(F.count("*").alias("n_common"))
     return (
@@ -48,18 +47,18 @@ def similar_neighborhoods(graph: Graph, min_common: int = 5, min_jaccard: float
 
 
 def _ranked_neighbors(graph: Graph, min_degree: int) -> DataFrame:
-    """``(id, degree, nbr, n_from_here)``: at least the number of the node's neighbours from this one onwards.
+    """``(id, degree, nbr, n_left)``: at least the number of shareable neighbours from this one onwards.
 
     The lists of the few nodes above sqrt(2m) are not sorted, which would need one task each. All their
     neighbours count as first, which can only add candidates.
     """
-    arcs = graph.degree_arcs().where(f"degree >= {min_degree} AND nbr_degree > 1")
+    arcs = graph.degree_arcs.where(f"degree >= {min_degree} AND nbr_degree > 1")
     sortable = F.col("degree") <= math.isqrt(2 * graph.edges.n_rows)
     ranked = (
         arcs.where(sortable)
         .groupBy("id", "degree")
         .agg(F.sort_array(F.collect_list(F.struct("nbr_degree", "nbr")))["nbr"].alias("nbrs"))
         .selectExpr("id", "degree", "size(nbrs) AS n", "posexplode(nbrs) AS (position, nbr)")
-        .selectExpr("id", "degree", "nbr", "n - position AS n_from_here")
+        .selectExpr("id", "degree", "nbr", "n - position AS n_left")
     )
-    return ranked.unionByName(arcs.where(~sortable).selectExpr("id", "degree", "nbr", "degree AS n_from_here"))
+    return ranked.unionByName(arcs.where(~sortable).selectExpr("id", "degree", "nbr", "degree AS n_left"))

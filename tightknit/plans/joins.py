@@ -45,11 +45,11 @@ def stage_counts(counts: DataFrame, count: str, **metrics: Column) -> Sized:
 
 
 def hot_keys(counts: Sized, count: str) -> HotKeys:
-    """The keys that would fill over half a shuffle partition.
+    """The keys that would fill over an eighth of a shuffle partition.
 
-    There are fewer than two per partition, however large the data, so they can always be broadcast.
+    There are fewer than eight per partition, however large the data, so they can always be broadcast.
     """
-    fair = max((counts.metrics["total"] or 0) / (2 * shuffle_partitions(counts.df.sparkSession)), MIN_HOT_COUNT)
+    fair = max((counts.metrics["total"] or 0) / (8 * shuffle_partitions(counts.df.sparkSession)), MIN_HOT_COUNT)
     if (counts.metrics["largest"] or 0) <= fair:
         return NO_SKEW
     return HotKeys(counts.df.where(F.col(count) > fair).withColumn("n_salts", F.ceil(F.col(count) / fair)).drop(count))
@@ -72,14 +72,10 @@ def lookup(
     if hot.salts is None:
         return rows.join(table.df.hint(strategy), keys, how)
 
-    salts = F.broadcast(hot.salts)
-    n_salts = F.coalesce("n_salts", F.lit(1))
-    # The partition id separates exact copies. Row order plays no part, so a retried task salts alike.
-    scalars = [column.name for column in rows.schema if isinstance(column.dataType, (T.IntegralType, T.StructType))]
-    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *scalars), n_salts)
-    salted = rows.join(salts, keys, "left").withColumn("salt", salt).drop("n_salts")
-    copies = table.df.join(salts, keys, "left").withColumn("salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return salted.join(copies.drop("n_salts").hint(strategy), [*keys, "salt"], how).drop("salt")
+    copies = table.df.join(F.broadcast(hot.salts), keys, "left").selectExpr(
+        *table.df.columns, "explode(sequence(0, coalesce(n_salts, 1) - 1)) AS salt"
+    )
+    return _salted(rows, keys, hot.salts).join(copies.hint(strategy), [*keys, "salt"], how).drop("salt")
 
 
 def attach(
@@ -103,6 +99,13 @@ def attach(
     return functools.reduce(join, columns, rows)
 
 
+def gather(rows: DataFrame, column: str, hot: HotKeys) -> DataFrame:
+    """Bring the rows of each id into one partition, or those of a hot ``id`` into as many as it has salts."""
+    if hot.salts is None:
+        return rows.repartition(column)
+    return _salted(rows, [column], hot.salts.withColumnRenamed("id", column)).repartition(column, "salt").drop("salt")
+
+
 def unseen(rows: Sized, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows, one per key, whose key is not in ``stored``. If the rows are few, ``stored`` is only scanned."""
     keys = list(keys)
@@ -118,6 +121,13 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
+def _salted(rows: DataFrame, keys: list[str], salts: DataFrame) -> DataFrame:
+    # The partition id separates exact copies. Row order plays no part, so a retried task salts alike.
+    scalars = [column.name for column in rows.schema if isinstance(column.dataType, (T.IntegralType, T.StructType))]
+    salt = F.coalesce(F.pmod(F.xxhash64(F.spark_partition_id(), *scalars), F.col("n_salts")), F.lit(0))
+    return rows.join(F.broadcast(salts), keys, "left").withColumn("salt", salt).drop("n_salts")
+
+
 def _sample_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     sample = rows.select(*keys).sample(SAMPLE_FRACTION, seed=0)
     return hot_keys(stage_counts(sample.groupBy(*keys).count(), "count"), "count")

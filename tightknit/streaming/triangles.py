@@ -15,6 +15,7 @@ from tightknit.operators.changes import (
     effective_changes,
     graph_around,
     initial_states,
+    present_edges,
     triangle_changes,
     winning_changes,
 )
@@ -22,7 +23,7 @@ from tightknit.operators.graph import Graph, undirected
 from tightknit.operators.sampling import sample_edges
 from tightknit.operators.triangles import CORNERS, node_clustering, valued_triangles
 from tightknit.plans.joins import stack, unseen
-from tightknit.plans.staging import Sized, stage
+from tightknit.plans.staging import Sized, measure, stage
 from tightknit.sources.batch_store import Table, Write, summed
 from tightknit.sources.outputs import rejected
 from tightknit.sources.tables import SCHEMAS
@@ -131,8 +132,9 @@ class TriangleCounts(ChangingEdges):
     def apply(self, batch: DataFrame, write: Write) -> None:
         write("quarantine", rejected(batch, change_fault()))
         winners = write("edges", winning_changes(batch))
-        changed = stage(effective_changes(self.store.parts("edges"), winners))
-        write("counts", triangle_changes(self.store.read("edges").where("present"), changed))
+        states = measure(self.store.parts("edges"))
+        changed = stage(effective_changes(states.df, winners))
+        write("counts", triangle_changes(states.bounding(present_edges(states.df)), changed))
 
     def result(self) -> DataFrame:
         return self.store.read("counts").where("n_triangles > 0")
@@ -144,5 +146,5 @@ def _closed_by(fresh: Sized, stored: DataFrame, scope: Sequence[str] = (), carry
     def tagged(edges: DataFrame, is_fresh: bool) -> DataFrame:
         return edges.select(*scope, *EDGE, F.struct(F.lit(is_fresh).alias("is_fresh"), *carry).alias("value"))
 
-    graph = graph_around(tagged(fresh.df, True), tagged(stored, False), scope)
+    graph = graph_around(tagged(fresh.df, True), tagged(stored, False), fresh.n_rows / max(stored.count(), 1), scope)
     return valued_triangles(graph).where("ab.is_fresh OR ac.is_fresh OR bc.is_fresh")
