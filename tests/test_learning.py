@@ -72,7 +72,10 @@ def test_roles_explain_most_of_the_variance(either, awkward_dir):
     assert len({row[1:] for row in rows}) == len({row[1:4] for row in rows})
 
 
-@pytest.mark.parametrize("edges, n_roles", [([], 0), (graphs.ring(range(5)), 1), (graphs.path(range(5)), 2)])
+@pytest.mark.parametrize(
+    "edges, n_roles",
+    [([], 0), (graphs.ring(range(5)), 1), (graphs.path(range(5)), 2), (graphs.path([2, 0, 1, 2, 3, 4]), 4)],
+)
 def test_roles_of_graphs_with_few_profiles(spark, tmp_path, edges, n_roles):
     roles = learning.node_roles(spark, tables.write_tables(tmp_path, edge_log=tables.logged(edges)))
     assert roles.select("role_id").distinct().count() == n_roles

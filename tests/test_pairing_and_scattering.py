@@ -129,7 +129,7 @@ def test_pairing_job_quarantines_or_fails(spark, tmp_path):
 
     jobs.triangles_from_lists(spark, data, tmp_path / "triangles")
     reasons = spark.read.parquet(f"{tmp_path}/triangles/quarantine").select("list_id", "reason")
-    assert_same_rows(reasons, enumerate([*UNPAIRABLE, "no_anchor"]))
+    assert_same_rows(reasons, [*enumerate(UNPAIRABLE), (5, "no_anchor")])
 
     with pytest.raises(InvalidRecordsError, match="4 invalid records"):
         jobs.neighbor_pairs(spark, data, tmp_path / "strict", strict=True)

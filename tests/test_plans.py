@@ -75,7 +75,7 @@ def test_only_tables_within_the_limit_are_broadcast(spark):
 
 
 def test_one_large_group_is_paired_by_many_tasks(spark):
-    pairs = pairs_within(stage(spark.range(3000).selectExpr("0 AS team", "id")), ["team"], "id")
+    pairs = pairs_within(spark.range(6000).selectExpr("0 AS team", "id % 3000 AS id"), ["team"], "id")
     assert pairs.count() == 3000 * 2999 // 2 and largest_share(pairs) < 0.3
 
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
@@ -15,6 +14,7 @@ from pyspark.sql import functions as F
 from tightknit.functions.numbers import clustering
 from tightknit.operators.cliques import cliques_per_node
 from tightknit.operators.graph import Graph
+from tightknit.operators.kmeans import assign_clusters
 from tightknit.operators.overlap import link_scores, per_proposal
 from tightknit.plans.joins import NO_SKEW, lookup
 from tightknit.plans.staging import stage
@@ -89,32 +89,18 @@ def holdout_quality(scored: DataFrame, label: str) -> DataFrame:
     return counts.withColumn("auc", F.when(F.least("n_true", "n_false") > 0, auc))
 
 
-def node_roles(graph: Graph, n_roles: int = 6, max_residual: float = 0.18, attempts: int = 8, seed: int = 0) -> DataFrame:
+def node_roles(graph: Graph, n_roles: int = 6, max_residual: float = 0.18, seed: int = 0) -> DataFrame:
     """``(id, degree, n_triangles, n_cliques_4, role_id)`` by k-means on the standardised profiles.
 
-    Many nodes share a profile, so the model is fitted to the distinct ones, weighted. It is fitted again from
-    other starts while the roles leave more than ``max_residual`` of the variance unexplained.
+    Other starts are tried while the roles leave more than ``max_residual`` of the variance unexplained.
     """
     moments = {f"mean_{name}": F.avg(name) for name in PROFILE}
     moments |= {f"spread_{name}": F.when(F.min(name) < F.max(name), F.stddev_pop(name)) for name in PROFILE}
     nodes = stage(node_profiles(graph), **moments)
-    counts = ["id", "degree", "n_triangles", "n_cliques_4"]
-    standard = {
-        name: (F.col(name) - nodes.metrics[f"mean_{name}"]) / nodes.metrics[f"spread_{name}"]
+    standard = [
+        (F.col(name) - nodes.metrics[f"mean_{name}"]) / nodes.metrics[f"spread_{name}"]
         for name in PROFILE
         if nodes.metrics[f"spread_{name}"]
-    }
-    if not standard:
-        return nodes.df.select(*counts, F.lit(0).alias("role_id"))
-
-    points = nodes.df.withColumns(standard)
-    assembler = VectorAssembler(inputCols=list(standard), outputCol="features")
-    distinct = assembler.transform(stage(points.groupBy(*standard).count()).df)
-    models = []
-    for attempt in range(attempts):
-        means = KMeans(k=n_roles, weightCol="count", tol=0.01, seed=seed + attempt, predictionCol="role_id")
-        models.append(means.fit(distinct))
-        if models[-1].summary.trainingCost <= max_residual * nodes.n_rows * len(standard):
-            break
-    best = min(models, key=lambda model: model.summary.trainingCost)
-    return best.transform(assembler.transform(points)).select(*counts, "role_id")
+    ]
+    roles = assign_clusters(nodes.df, standard, n_roles, "role_id", seed, max_residual * nodes.n_rows * len(standard))
+    return roles.select("id", "degree", "n_triangles", "n_cliques_4", "role_id")

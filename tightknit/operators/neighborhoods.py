@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from tightknit.functions.arrays import once
 from tightknit.functions.edges import sorted_ends
 from tightknit.functions.nodes import checked, degree_order, distinct_nodes, pairing_fault, scattering_fault
+from tightknit.operators.graph import Graph, orient_edges
 from tightknit.plans.joins import lookup
 from tightknit.plans.pairing import spread
-from tightknit.plans.staging import Sized
+from tightknit.plans.staging import Sized, stage
 from tightknit.settings import BLOCK_SIZE
 
 
@@ -63,6 +64,11 @@ def neighbor_pairs(lists: DataFrame) -> DataFrame:
     )
 
 
+def candidate_pairs(graph: Graph, k: int = 3) -> DataFrame:
+    """``(anchor, lo, hi)`` for every two higher neighbours of each node that could anchor a k-clique."""
+    return neighbor_pairs(stage(prune_anchors(higher_neighbors(orient_edges(graph)), k)).df)
+
+
 def close_pairs(pairs: DataFrame, edges: Sized) -> DataFrame:
     """Keep the pairs ``(lo, hi)`` that are edges. On pairs of higher neighbours, this lists each triangle once."""
     return _match_edges(pairs, edges, "left_semi")

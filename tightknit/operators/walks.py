@@ -5,14 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tightknit.functions.edges import arcs
 from tightknit.functions.numbers import share, total, uniform
 from tightknit.operators.graph import Graph
+from tightknit.operators.kmeans import assign_clusters
 from tightknit.operators.triangles import CORNERS, sides, triangles
 from tightknit.plans.staging import Sized, stage
 
@@ -60,9 +59,8 @@ def spectral_clusters(
 
     length = F.sqrt(sum(F.col(axis) * F.col(axis) for axis in axes))
     directions = stage(vectors.df.select("id", *[share(F.col(axis), length).alias(axis) for axis in axes])).df
-    points = VectorAssembler(inputCols=axes, outputCol="features").transform(directions)
-    model = KMeans(k=n_clusters, seed=seed, maxIter=15, tol=0.01, predictionCol="cluster_id").fit(points)
-    return model.transform(points).select("id", "cluster_id", F.array(*axes).alias("embedding"))
+    clusters = assign_clusters(directions, [F.col(axis) for axis in axes], n_clusters, "cluster_id", seed)
+    return clusters.select("id", "cluster_id", F.array(*axes).alias("embedding"))
 
 
 def triangle_cuts(graph: Graph, clusters: Sized) -> DataFrame:
