@@ -23,5 +23,6 @@ def test_every_job_has_help(name, capsys):
 
 def test_counting_a_text_file(spark, tmp_path):
     (tmp_path / "edges.txt").write_text("\n".join(f"{src} {dst}" for src, dst in graphs.complete(range(5))))
-    cli.main(["count_cliques", f"{tmp_path}/edges.txt", "--file-format", "text", "--k", "3", "5", "--save", f"{tmp_path}/n"])
+    flags = ["--file-format", "text", "--k", "3", "5", "--save", f"{tmp_path}/n"]
+    cli.main(["count_cliques", f"{tmp_path}/edges.txt", *flags])
     assert_same_rows(spark.read.parquet(f"{tmp_path}/n"), [(3, 10), (5, 1)])

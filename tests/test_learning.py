@@ -53,7 +53,8 @@ def test_spam_detection_spots_a_link_farm_among_awkward_rows(large, awkward_dir)
 
 @pytest.mark.parametrize("labels", [(None, None), (True, True), (True, False)])
 def test_scores_exist_when_there_is_nothing_to_learn_from(spark, tmp_path, labels):
-    proposals = [(0, 1, 2, labels[0], False), (1, 3, 4, labels[1], False), (2, 5, 6, True, True), (3, 5, 5, True, False)]
+    proposals = [(0, 1, 2, labels[0], False), (1, 3, 4, labels[1], False)]
+    proposals += [(2, 5, 6, True, True), (3, 5, 5, True, False)]
     scores = dict(rows_of(learning.link_prediction(spark, tables.write_tables(tmp_path, candidate_pairs=proposals))))
     assert scores.keys() == {0, 1, 2} and all(0 < score < 1 for score in scores.values())
 

@@ -125,7 +125,8 @@ def test_pairing_job_quarantines_or_fails(spark, tmp_path):
     for _ in range(2):
         jobs.neighbor_pairs(spark, data, tmp_path / "out")
     assert rows_of(spark.read.parquet(f"{tmp_path}/out/pairs")) == [(4, *ANCHOR, *LO, *HI)]
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/out/quarantine").select("list_id", "reason"), enumerate(UNPAIRABLE))
+    reasons = spark.read.parquet(f"{tmp_path}/out/quarantine").select("list_id", "reason")
+    assert_same_rows(reasons, enumerate(UNPAIRABLE))
 
     jobs.triangles_from_lists(spark, data, tmp_path / "triangles")
     reasons = spark.read.parquet(f"{tmp_path}/triangles/quarantine").select("list_id", "reason")

@@ -1,5 +1,6 @@
 """The plans have the shape that they need at scale."""
 
+import math
 import re
 from pathlib import Path
 from types import SimpleNamespace
@@ -12,7 +13,7 @@ from tests.support.compare import assert_same_rows, rows_of
 from tightknit import clique_counts, neighbor_pairs, scatter_edges
 from tightknit.jobs import edges, neighborhoods
 from tightknit.plans.folders import shared_folder
-from tightknit.plans.joins import lookup
+from tightknit.plans.joins import NO_SKEW, lookup, repeated_lookup
 from tightknit.plans.pairing import pairs_within
 from tightknit.plans.ranking import number_rows, top_per_group
 from tightknit.plans.staging import release, scratch, stage, write_measured
@@ -66,6 +67,20 @@ def test_a_key_with_a_third_of_the_rows_is_spread_even_if_they_are_copies(large)
     assert largest_share(lookup(rows, table, ["key"])) < 0.22
 
 
+def test_a_repeated_lookup_shuffles_only_the_table(large):
+    table = stage(large.range(1000).selectExpr("id", "-id AS value"))
+    with repeated_lookup(large.range(50_000).selectExpr("id % 1000 AS id"), table, ["id"], NO_SKEW) as look_up:
+        joined = look_up(table)
+        assert joined.count() == 50_000
+        assert "Exchange" not in plan_of(joined).split("InMemoryTableScan")[0]
+
+
+def test_a_dense_neighbourhood_is_searched_by_many_tasks(spark):
+    graph = graphs.graph_of(spark, graphs.complete(range(140)))
+    assert plan_of(clique_counts(graph, [5])).count("REPARTITION_BY_NUM") == 3
+    assert rows_of(clique_counts(graph, [4])) == [(4, math.comb(140, 4))]
+
+
 def test_only_tables_within_the_limit_are_broadcast(spark):
     rows = spark.range(10)
     small = stage(spark.range(100).withColumn("list", F.array_repeat(F.col("id"), 10)))

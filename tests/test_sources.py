@@ -29,7 +29,8 @@ def test_an_unknown_format_is_rejected(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "columns, message", [(["id AS src"], "no column 'dst'"), (["string(id) AS src", "id AS dst"], "'src' must be an integer")]
+    "columns, message",
+    [(["id AS src"], "no column 'dst'"), (["string(id) AS src", "id AS dst"], "'src' must be an integer")],
 )
 def test_unusable_edge_columns_fail_clearly(spark, tmp_path, columns, message):
     spark.range(1).selectExpr(*columns).write.parquet(f"{tmp_path}/edges")
@@ -54,7 +55,8 @@ def test_counting_from_folders_of_text_files(spark, tmp_path):
         (tmp_path / "in" / name).write_text(text)
     cliques.count_cliques_in_folders(spark, f"{tmp_path}/in", (3,), tmp_path / "out")
     assert_same_rows(spark.read.parquet(f"{tmp_path}/out/counts"), [("a b+c", 3, 3, 3, 1), ("quiet", 3, 0, 0, 0)])
-    assert rows_of(spark.read.parquet(f"{tmp_path}/out/quarantine").select("file_name", "line")) == [("1.txt", "broken")]
+    quarantine = spark.read.parquet(f"{tmp_path}/out/quarantine")
+    assert rows_of(quarantine.select("file_name", "line")) == [("1.txt", "broken")]
 
 
 def test_ingesting_again_replaces_the_output(spark, tmp_path):
@@ -78,3 +80,11 @@ def test_ego_networks_are_written_per_ego(spark, awkward_dir, tmp_path):
     links.watched_ego_networks(spark, awkward_dir, tmp_path)
     folders = {folder.name for folder in (tmp_path / "networks").glob("ego_id=*")}
     assert folders == {f"ego_id={ego}" for ego in (7, 900, graphs.LOWEST)}
+
+
+def test_a_job_does_not_replace_a_folder_that_it_did_not_write(spark, awkward_dir, tmp_path):
+    (tmp_path / "edges").mkdir()
+    (tmp_path / "edges" / "mine.txt").write_text("1 2\n")
+    with pytest.raises(FileExistsError):
+        edges.edge_list_ingest(spark, awkward_dir, tmp_path)
+    assert (tmp_path / "edges" / "mine.txt").exists()

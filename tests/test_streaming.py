@@ -65,7 +65,8 @@ def test_small_batches_after_a_large_one(spark, awkward_dir, tmp_path, kind):
         rows = tables.logged({frozenset(row[:2]): row[:2] for row in rows}.values())
     if kind is NodeDegrees:
         rows += [(900, 901, None, tables.hour(-500))]
-    data = tables.write_tables(tmp_path / "data", **{"edge_log": tables.read_rows(awkward_dir, "edge_log"), kind.feed: rows})
+    inputs = {"edge_log": tables.read_rows(awkward_dir, "edge_log"), kind.feed: rows}
+    data = tables.write_tables(tmp_path / "data", **inputs)
 
     job = open_job(kind, spark, tmp_path / "job", data)
     for batch_id, batch in [(0, rows[:-6]), (1, rows[-6:-3]), (1, rows[-6:-3]), (2, rows[-3:])]:

@@ -60,8 +60,8 @@ def test_coloring(either, awkward_dir, nbrs):
     assert_valid_coloring(dict(rows_of(structure.node_coloring(either, awkward_dir))), nbrs)
 
 
-def test_coloring_of_chains_in_id_order(spark):
-    edges = graphs.path(range(12)) + graphs.ring(range(1000, 1011))
+def test_coloring_of_long_chains_in_id_order(spark):
+    edges = graphs.path(range(900)) + graphs.ring(range(1000, 1301))
     assert_valid_coloring(dict(rows_of(color_nodes(graph_of(spark, edges)))), brute_force.neighbors(edges))
 
 

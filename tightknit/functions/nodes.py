@@ -31,11 +31,6 @@ def degree_order(a: Column, b: Column) -> Column:
     return (a["degree"] < b["degree"]) | ((a["degree"] == b["degree"]) & (a["id"] < b["id"]))
 
 
-def order_key(a: Column) -> Column:
-    """A struct that Spark sorts in degree order."""
-    return F.struct(a["degree"].alias("degree"), a["id"].alias("id"))
-
-
 def pairing_fault(nodes: Column) -> Column:
     """Why a node list cannot be paired, or null if it can.
 

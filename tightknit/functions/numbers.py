@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,6 +13,11 @@ def total(values: Column | str) -> Column:
     return F.coalesce(F.sum(values), F.lit(0))
 
 
+def totals(names: Iterable[str]) -> list[Column]:
+    """The ``total`` of each column, under its own name."""
+    return [total(name).alias(name) for name in names]
+
+
 def n_pairs(count: str) -> Column:
     """The number of unordered pairs among ``count`` items, as a bigint.
 

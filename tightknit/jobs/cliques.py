@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tightknit.functions.arrays import id_columns, joined_ids
-from tightknit.functions.numbers import n_pairs, total
+from tightknit.functions.numbers import n_pairs, totals
 from tightknit.jobs.inputs import contact_graph, copurchases
 from tightknit.operators import changes, cliques, peeling, pivoting, temporal
 from tightknit.operators.graph import Graph
@@ -51,7 +51,7 @@ def count_cliques_in_folders(
     counts = (
         stack([extents.withColumn("k", F.explode(F.lit(sizes))), cliques.clique_counts(graph, sizes)])
         .groupBy(edge_files.graph_name("folder").alias("graph_name"), "k")
-        .agg(*[total(name).alias(name) for name in ("n_nodes", "n_edges", "n_cliques")])
+        .agg(*totals(("n_nodes", "n_edges", "n_cliques")))
     )
     return output.write("counts", counts)
 
@@ -83,7 +83,7 @@ def clique_count_from_files(
 ) -> DataFrame:
     """Export the stored edge-list lines as text files under ``files``, and count each graph's cliques from those."""
     output = Output(spark, output_dir, "clique_count_from_files")
-    edge_files.write_graph_folders(read_table(spark, data_dir, "edge_lines"), output.path("files"))
+    edge_files.write_graph_folders(read_table(spark, data_dir, "edge_lines"), output.path("files"), "overwrite")
     return count_cliques_in_folders(spark, output.path("files"), k, output.folder)
 
 
@@ -110,7 +110,7 @@ def clique_count_update(
         "update",
         stack([before.withColumnRenamed("n_cliques", "n_before"), changes.clique_changes(graph.edges, changed, k)])
         .groupBy("k")
-        .agg(*[total(name).alias(name) for name in ("n_before", "n_lost", "n_gained")])
+        .agg(*totals(("n_before", "n_lost", "n_gained")))
         .withColumn("n_after", F.expr("n_before - n_lost + n_gained")),
     )
     output.write("totals", update.selectExpr("k", "n_after AS n_cliques"))
@@ -132,9 +132,10 @@ def node_clique_counts(spark: SparkSession, data_dir: str, k: tuple[int, ...] =
 @tidy
 def top_clique_nodes(spark: SparkSession, data_dir: str, k: int = 4, count: int = 10) -> DataFrame:
     """Find in each district the accounts that belong to the most k-cliques."""
-    counts = cliques.cliques_per_node(contact_graph(spark, data_dir), [k]).selectExpr("id", f"n_cliques_{k} AS n_cliques")
+    counts = cliques.cliques_per_node(contact_graph(spark, data_dir), [k])
+    in_cliques = stage(counts.selectExpr("id", f"n_cliques_{k} AS n_cliques").where("n_cliques > 0"))
     residents = read_table(spark, data_dir, "graph_nodes").selectExpr("node_id AS id", "district").dropna()
-    members = lookup(residents, stage(counts.where("n_cliques > 0")), ["id"], hot=NO_SKEW)
+    members = lookup(residents, in_cliques, ["id"], hot=NO_SKEW)
     ranked = top_per_group(members, ["district"], [F.desc("n_cliques"), "id"], count)
     return ranked.select("district", "place", "id", "n_cliques")
 

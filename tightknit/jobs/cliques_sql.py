@@ -40,7 +40,8 @@ COPURCHASE_CLIQUE_COUNT = f"WITH {COPURCHASES}, {CLIQUES} {_COUNTS}"
 
 CLIQUE_COUNT_FROM_FILES = f"""WITH {PARSED_LINES},
 edges AS (
-  SELECT DISTINCT {{'g': graph_name, 'id': least(src, dst)}} AS src, {{'g': graph_name, 'id': greatest(src, dst)}} AS dst
+  SELECT DISTINCT {{'g': graph_name, 'id': least(src, dst)}} AS src,
+                  {{'g': graph_name, 'id': greatest(src, dst)}} AS dst
   FROM parsed WHERE parsed.src <> parsed.dst),
 {CLIQUES},
 found AS (SELECT a.g AS g, 3 AS size FROM k3 UNION ALL SELECT a.g, 4 FROM k4 UNION ALL SELECT a.g, 5 FROM k5),

@@ -39,7 +39,8 @@ FROM two_steps JOIN degrees x USING (id) JOIN degrees y ON y.id = nbr
 WHERE x.id < y.id AND n_common >= 5 AND jaccard >= 0.5"""
 
 GROUP_COHESION = f"""WITH {GRAPH},
-members AS (SELECT DISTINCT group_id, node_id AS id FROM memberships WHERE group_id IS NOT NULL AND node_id IS NOT NULL),
+members AS (
+  SELECT DISTINCT group_id, node_id AS id FROM memberships WHERE group_id IS NOT NULL AND node_id IS NOT NULL),
 counts AS (
   SELECT x.group_id, count(DISTINCT x.id) AS n_members, count(y.id) // 2 AS n_inner,
          count(nbr) - count(y.id) AS n_boundary
@@ -52,4 +53,5 @@ WATCHED_EGO_NETWORKS = f"""WITH {GRAPH},
 members AS (
   SELECT node_id AS ego_id, nbr AS id FROM watch_nodes JOIN arcs ON id = node_id
   UNION SELECT node_id, node_id FROM watch_nodes)
-SELECT x.ego_id, src, dst FROM members x JOIN edges ON src = x.id JOIN members y ON y.ego_id = x.ego_id AND y.id = dst"""
+SELECT x.ego_id, src, dst
+FROM members x JOIN edges ON src = x.id JOIN members y ON y.ego_id = x.ego_id AND y.id = dst"""

@@ -6,21 +6,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tightknit.functions.nodes import degree_order, distinct_nodes, flat_nodes, pairing_fault, scattering_fault
-from tightknit.functions.numbers import total
+from tightknit.functions.numbers import totals
 from tightknit.operators import neighborhoods, stored_lists
 from tightknit.plans.staging import tidy
 from tightknit.sources.outputs import Output
 from tightknit.sources.tables import read_table
 
 
-def neighbor_pairs(spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False) -> DataFrame:
+def neighbor_pairs(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
+) -> DataFrame:
     """Expand each stored neighbour list into its ordered pairs, tagged with the list's anchor.
 
     Writes ``pairs``. Lists that cannot be ordered go to ``quarantine``, and in strict mode they fail the job.
     """
     output = Output(spark, output_dir, "neighbor_pairs")
     lists = output.quarantine(read_table(spark, data_dir, "neighbor_lists"), pairing_fault(F.col("nbrs")), strict)
-    return output.write("pairs", neighborhoods.neighbor_pairs(lists).select("list_id", *flat_nodes("anchor", "lo", "hi")))
+    pairs = neighborhoods.neighbor_pairs(lists)
+    return output.write("pairs", pairs.select("list_id", *flat_nodes("anchor", "lo", "hi")))
 
 
 def scatter_edges(spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False) -> DataFrame:
@@ -48,7 +51,7 @@ def cliques_from_anchors(spark: SparkSession, data_dir: str, output_dir: str | N
     output = Output(spark, output_dir, "cliques_from_anchors")
     records = output.quarantine(read_table(spark, data_dir, "pair_anchors"), scattering_fault(F.col("anchors")))
     counts = output.write("counts", stored_lists.cliques_from_anchors(records))
-    output.write("totals", counts.agg(*[total(name).alias(name) for name in counts.columns if name != "anchor_id"]))
+    output.write("totals", counts.agg(*totals(name for name in counts.columns if name != "anchor_id")))
     return counts
 
 

@@ -20,7 +20,8 @@ HIGHER_NEIGHBORS = f"""WITH {GRAPH}
 SELECT lo_id AS anchor_id, lo_degree AS anchor_degree, string_agg(hi_id, ',' ORDER BY hi_id) AS nbr_ids
 FROM oriented GROUP BY 1, 2"""
 
-PRUNE_ANCHORS = f"WITH {GRAPH} SELECT lo_id AS anchor_id, count(*) AS n_nbrs FROM oriented GROUP BY 1 HAVING n_nbrs >= 3"
+PRUNE_ANCHORS = f"""WITH {GRAPH}
+SELECT lo_id AS anchor_id, count(*) AS n_nbrs FROM oriented GROUP BY 1 HAVING n_nbrs >= 3"""
 
 PAIR_WORKLOAD = f"""WITH {GRAPH},
 lengths AS (

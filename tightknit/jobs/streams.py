@@ -40,7 +40,9 @@ def stream_node_degrees(
     return replay(job, read_table(spark, data_dir, "edge_log"), "loaded_at", n_batches)
 
 
-def stream_triangles(spark: SparkSession, data_dir: str, output_dir: str | None = None, n_batches: int = 3) -> DataFrame:
+def stream_triangles(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, n_batches: int = 3
+) -> DataFrame:
     """Report each triangle once, when its last edge arrives."""
     job = NewTriangles(spark, Output(spark, output_dir, "stream_triangles").folder)
     return replay(job, read_table(spark, data_dir, "edge_log"), "loaded_at", n_batches)

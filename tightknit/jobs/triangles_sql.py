@@ -44,7 +44,8 @@ SELECT row_number() OVER (ORDER BY least(ab, ac, bc) DESC, ab + ac + bc DESC, a,
 FROM valued QUALIFY place <= 100"""
 
 TRIANGLE_CLOSURE_DELAYS = f"""WITH {DATED_CONTACTS}, {VALUED_TRIANGLES},
-delays AS (SELECT list_sort([ab, ac, bc]) AS times, ((times[3] - times[2]) // 86400000000)::INT AS delay_days FROM valued)
+delays AS (
+  SELECT list_sort([ab, ac, bc]) AS times, ((times[3] - times[2]) // 86400000000)::INT AS delay_days FROM valued)
 SELECT delay_days, count(*) AS n_triangles,
        sum(count(*)) OVER (ORDER BY delay_days) / sum(count(*)) OVER () AS cumulative_share
 FROM delays GROUP BY delay_days"""

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tightknit.functions.arrays import after, once, value_of
-from tightknit.functions.numbers import total
+from tightknit.functions.numbers import total, totals
 from tightknit.operators.graph import Graph, HigherLists
 from tightknit.plans.joins import stack
 from tightknit.plans.staging import stage
@@ -121,7 +121,7 @@ def cliques_per_node(graph: Graph, sizes: Iterable[int]) -> DataFrame:
         )
         for k, frontier in frontiers(start, graph.higher, sizes)
     ]
-    counts = [total(f"n_cliques_{k}").alias(f"n_cliques_{k}") for k in sizes]
+    counts = totals(f"n_cliques_{k}" for k in sizes)
     return stack([graph.degrees.df, *credits]).groupBy(*graph.scope, "id").agg(F.max("degree").alias("degree"), *counts)
 
 

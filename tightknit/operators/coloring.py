@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tightknit.operators.graph import Graph, orient_edges
-from tightknit.plans.joins import lookup
+from tightknit.plans.joins import NO_SKEW, attach, lookup
 from tightknit.plans.staging import Sized, release, stage
 
+# Clashes that outlast this many passes are probably travelling down long chains.
+_PATIENCE = 10
+
 
 def color_nodes(graph: Graph) -> DataFrame:
     """``(id, color)`` such that neighbours differ and no colour exceeds the node's number of higher neighbours.
@@ -20,15 +25,42 @@ def color_nodes(graph: Graph) -> DataFrame:
     edges = stage(orient_edges(graph).selectExpr("lo.id AS lo", "hi.id AS hi")).df
     ends = edges.selectExpr("stack(2, lo, 1, hi, 0) AS (id, n)")
     colors = stage(ends.groupBy("id").agg(F.expr("int(sum(n)) AS highest")).withColumn("color", F.col("highest")))
-    while True:
+    chains = None
+    for n_passes in itertools.count(1):
         tagged = graph.attach(edges, colors, "lo", "hi")
         clashing = stage(tagged.where("lo_color = hi_color").selectExpr("lo AS id").distinct())
         if not clashing.n_rows:
-            return colors.df.select("id", "color")
-        choices = _choose_again(graph, tagged, clashing)
-        updated = lookup(colors.df, colors.bounding(choices), ["id"], "left", graph.hubs)
-        earlier, colors = colors, stage(updated.selectExpr("id", "highest", "coalesce(choice, color) AS color"))
-        release(earlier, clashing)
+            break
+        if n_passes == _PATIENCE:
+            chains = _forced_chains(tagged)
+        colors = _recolor(colors, _choose_again(graph, tagged, clashing))
+        if chains:
+            heads = attach(chains.df, colors, ["head"])
+            colors = _recolor(colors, heads.selectExpr("id", "int((head_color + distance) % 2) AS choice"))
+        release(clashing)
+    return colors.df.select("id", "color")
+
+
+def _recolor(colors: Sized, choices: DataFrame) -> Sized:
+    chosen = lookup(colors.df, colors.bounding(choices), ["id"], "left", NO_SKEW)
+    updated = stage(chosen.selectExpr("id", "highest", "coalesce(choice, color) AS color"))
+    release(colors)
+    return updated
+
+
+def _forced_chains(tagged: DataFrame) -> Sized:
+    """``(id, head, distance)`` along the chains of nodes that have one higher neighbour each.
+
+    Such nodes must alternate between two colours, so all follow from the chain's head. Pointer doubling finds it.
+    """
+    forced = tagged.where("lo_highest = 1 AND hi_highest = 1")
+    links, reach = stage(forced.selectExpr("lo AS id", "hi AS head", "1L AS distance"), longest=F.max("distance")), 1
+    while links.metrics["longest"] == reach:
+        doubled = attach(links.df, links, ["head"], "left").selectExpr(
+            "id", "coalesce(head_head, head) AS head", "distance + coalesce(head_distance, 0) AS distance"
+        )
+        links, reach = stage(doubled, longest=F.max("distance")), 2 * reach
+    return links
 
 
 def _choose_again(graph: Graph, tagged: DataFrame, clashing: Sized) -> DataFrame:

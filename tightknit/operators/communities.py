@@ -74,9 +74,8 @@ def clique_communities(graph: Graph, k: int = 4) -> DataFrame:
     A community is named by its smallest clique. Cliques that share a face are each linked to the first of them,
     not to one another, so the links stay linear in the cliques.
     """
-    cliques = stage(
-        list_cliques(graph, k).select(F.sort_array("members").alias("members"), F.monotonically_increasing_id().alias("id"))
-    ).df
+    found = list_cliques(graph, k).select(F.sort_array("members").alias("members"))
+    cliques = stage(found.withColumn("id", F.monotonically_increasing_id())).df
     faces = cliques.select("*", F.explode("members").alias("apex")).selectExpr(
         "id", *[f"members[if(members[{place}] < apex, {place}, {place + 1})] AS face_{place}" for place in range(k - 1)]
     )

@@ -28,12 +28,14 @@ def label_components(edges: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     its diameter.
     """
     contract = functools.partial(contract_chunks, max_rows=TASK_ROWS.get(edges.sparkSession))
-    schema = edges.selectExpr(*scope, "src AS id", "src AS piece", "src AS rank").schema
+    schema = edges.selectExpr(*scope, "src AS id", "src AS piece", "bigint(src) AS rank").schema
     best_piece = F.min_by("piece", "rank").over(Window.partitionBy(*scope, "id"))
     is_link = F.col("piece") != F.col("root")
     passes: list[Sized] = []
+    # A retried task must cut the same chunks. Later passes read staged files, whose order is fixed already.
+    edges = edges.select(*scope, "src", "dst").sortWithinPartitions(*scope, "src", "dst")
     while True:
-        pieces = edges.select(*scope, "src", "dst").mapInArrow(contract, schema).repartition(*scope, "id").distinct()
+        pieces = edges.mapInArrow(contract, schema).repartition(*scope, "id").distinct()
         merged = stage(pieces.withColumn("root", best_piece).drop("rank"), n_links=F.count_if(is_link))
         passes.append(merged.where(~is_link).select(*scope, "id", "root"))
         if not merged.metrics["n_links"]:

@@ -11,11 +11,14 @@ from pyspark.sql import functions as F
 
 from tightknit.functions.edges import arcs, both_ways, sorted_ends
 from tightknit.functions.nodes import degree_order, node
-from tightknit.plans.joins import HotKeys, attach, fits_broadcast, hot_keys, lookup, stage_counts
+from tightknit.plans.joins import HotKeys, attach, fits_broadcast, hot_keys, lookup, spread, stage_counts
 from tightknit.plans.pairing import pairs_within
 from tightknit.plans.staging import Sized, stage
 from tightknit.settings import BLOCK_SIZE
 
+# The cliques of a node with more higher neighbours than this can be too much work for one task.
+DENSE_LIST = 128
+
 
 def undirected(rows: DataFrame, *kept: Column | str) -> DataFrame:
     """The rows that have two different ends, with the lower id as ``src``. Repeats stay."""
@@ -68,20 +71,29 @@ class HigherLists:
     hubs: HotKeys | None = None
 
     @classmethod
-    def collect(cls, oriented: DataFrame, scope: Sequence[str] = (), hubs: HotKeys | None = None) -> HigherLists:
+    def collect(
+        cls, oriented: DataFrame, scope: Sequence[str] = (), hubs: HotKeys | None = None, n_edges: int | None = None
+    ) -> HigherLists:
         """Build and stage the lists from ``(lo, hi)`` edges."""
         arrays = {"id": "nbrs", "value": "values"} if "value" in oriented.columns else {"id": "nbrs"}
-        entry = F.struct("hi.degree", "hi.id", *arrays.keys() - {"id"})
+        entry = F.struct("hi.degree", "hi.id", *arrays.keys() - {"id"}).alias("entry")
         lists = (
-            oriented.groupBy(*scope, F.col("lo.id").alias("id"))
-            .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+            spread(oriented.select(*scope, F.col("lo.id").alias("id"), entry), *scope, "id", n_rows=n_edges)
+            .groupBy(*scope, "id")
+            .agg(F.sort_array(F.collect_list("entry")).alias("entries"))
             .select(*scope, "id", *[F.col("entries")[field].alias(name) for field, name in arrays.items()])
         )
-        return cls(stage(lists), tuple(scope), hubs)
+        return cls(stage(lists, longest=F.max(F.size("nbrs"))), tuple(scope), hubs)
+
+    def join(self, branches: DataFrame) -> DataFrame:
+        """Give each row ``(id, cands)`` the list of its ``id``.
 
-    def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
-        """Give each row the list of its ``id``."""
-        return lookup(rows, self.table, [*self.scope, "id"], how, self.hubs)
+        A shuffled join redistributes the search by itself. With a broadcast, a dense neighbourhood would stay in the
+        task that read it, so it is redistributed explicitly.
+        """
+        if fits_broadcast(self.table) and (self.table.metrics["longest"] or 0) > DENSE_LIST:
+            branches = spread(branches, "id", "cands")
+        return lookup(branches, self.table, [*self.scope, "id"], hot=self.hubs)
 
 
 class Graph:
@@ -125,7 +137,7 @@ class Graph:
     @cached_property
     def higher(self) -> HigherLists:
         """Each node's higher neighbours."""
-        return HigherLists.collect(orient_edges(self), self.scope, self.hubs)
+        return HigherLists.collect(orient_edges(self), self.scope, self.hubs, self.edges.n_rows)
 
     @cached_property
     def adjacency(self) -> Sized:

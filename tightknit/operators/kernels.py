@@ -72,7 +72,7 @@ def _contract(edges: pa.Table) -> list[pa.RecordBatch]:
     scope = edges.drop_columns(["src", "dst"])
     ids = np.concatenate([edges["src"].to_numpy(), edges["dst"].to_numpy()])
     # Hashing a 64-bit integer is one to one, so this numbers the nodes, in hash order within each scope.
-    ranks = hash_array(ids).view(np.int64)
+    ranks = hash_array(ids.astype(np.int64)).view(np.int64)
     keys, nodes = np.unique(ranks, return_inverse=True)
     for column in scope.columns:
         codes = column.combine_chunks().dictionary_encode().indices.to_numpy().astype(np.int64)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tightknit.functions.numbers import n_pairs, total
+from tightknit.functions.numbers import n_pairs, total, totals
 from tightknit.operators.cliques import clique_counts
 from tightknit.operators.graph import Graph
 from tightknit.operators.triangles import edge_support
@@ -44,7 +44,7 @@ def four_node_motifs(graph: Graph) -> DataFrame:
     cliques = clique_counts(graph, [4]).select(F.col("n_cliques").cast(wide).alias("cliques"))
 
     terms = stack([stars, around_edges, cycles, cliques])
-    subgraphs = terms.agg(*[total(name).alias(name) for name in terms.columns])
+    subgraphs = terms.agg(*totals(terms.columns))
     motifs = [
         F.struct(F.lit(motif).alias("motif"), F.expr(formula).cast(wide).alias("n_sets"))
         for motif, formula in _INDUCED.items()

@@ -17,8 +17,7 @@ from tightknit.functions.arrays import once
 from tightknit.functions.edges import sorted_ends
 from tightknit.functions.nodes import checked, degree_order, distinct_nodes, pairing_fault, scattering_fault
 from tightknit.operators.graph import Graph, orient_edges
-from tightknit.plans.joins import lookup
-from tightknit.plans.pairing import spread
+from tightknit.plans.joins import lookup, spread
 from tightknit.plans.staging import Sized, stage
 from tightknit.settings import BLOCK_SIZE
 
@@ -49,8 +48,13 @@ def neighbor_pairs(lists: DataFrame) -> DataFrame:
     is_long = F.coalesce(F.array_size(nbrs) > width, F.lit(False))
 
     whole = lists.where(~is_long).select(*kept, valid).withColumn("stripe", nbrs)
-    starts = lists.where(is_long).select(*kept, valid)
-    starts = starts.withColumn("start", F.explode(F.sequence(F.lit(1), F.size(nbrs), F.lit(width))))
+    # Sorted, so that a retried task cuts the same stripes even if the list was collected in another order.
+    starts = (
+        lists.where(is_long)
+        .select(*kept, valid)
+        .select(*kept, F.sort_array(nbrs).alias("nbrs"))
+        .withColumn("start", F.explode(F.sequence(F.lit(1), F.size(nbrs), F.lit(width))))
+    )
     stripes = spread(starts, "start", F.xxhash64(*kept, nbrs[0]))
     stripes = stripes.select(*kept, nbrs, F.slice(nbrs, F.col("start"), width).alias("stripe"))
 

@@ -125,4 +125,5 @@ def ego_networks(graph: Graph, egos: DataFrame) -> DataFrame:
     """``(ego_id, src, dst)``: all edges among each given ``id`` and its neighbours."""
     wanted = stage(egos.select("id").dropna().distinct())
     spokes = stage(graph.lookup(graph.arcs(), wanted, "left_semi").selectExpr("id AS ego_id", "nbr AS id"))
-    return spokes.df.select("ego_id", *sorted_ends("ego_id", "id")).unionByName(induced_edges(graph, spokes, ["ego_id"]))
+    rims = induced_edges(graph, spokes, ["ego_id"])
+    return spokes.df.select("ego_id", *sorted_ends("ego_id", "id")).unionByName(rims)

@@ -99,4 +99,5 @@ def peeling_layers(graph: Graph) -> DataFrame:
     earlier_ends = graph.attach(graph.edges.df, placed, "src", "dst").selectExpr(
         "if(src_layer < dst_layer OR (src_layer = dst_layer AND src_degree <= dst_degree), src, dst) AS id", "1 AS n"
     )
-    return stack([placed.df, earlier_ends]).groupBy("id").agg(F.max("layer").alias("layer"), total("n").alias("n_later"))
+    by_node = stack([placed.df, earlier_ends]).groupBy("id")
+    return by_node.agg(F.max("layer").alias("layer"), total("n").alias("n_later"))

@@ -94,28 +94,14 @@ def _first_states(graph: Graph) -> DataFrame:
 
 
 def _step(rows: DataFrame, goal: Goal, floor: int) -> DataFrame:
-    """Turn each state into a leaf or into its child states.
+    """Turn each state that could reach a clique of ``floor`` nodes into a leaf or into its child states.
 
     An ``excluded`` node could join, but the cliques that hold it belong to a sibling state. Such rows are kept
     only to recognise cliques that are not maximal.
     """
-    # The hash only speeds up the sort; the arrays keep colliding states apart.
-    state = Window.partitionBy("state", "held", "pivots")
-    narrowed = (
-        rows.withColumn("state", F.xxhash64("held", "pivots"))
-        .withColumn("cands", F.collect_list(F.expr("if(excluded, NULL, id)")).over(state))
-        .withColumn("nbrs", once(F.array_intersect("nbrs", "cands")))
-        .withColumn("n_missed", F.expr("size(cands) - size(nbrs) - int(NOT excluded)"))
-    )
-    is_candidate = F.expr("id IS NOT NULL AND NOT excluded")
-    summaries = {
-        # Candidates that are adjacent to all others become pivots together, so a bare clique ends in one step.
-        "universal": F.sort_array(F.collect_list(F.when(is_candidate & F.expr("n_missed = 0"), F.col("id"))).over(state)),
-        "pivot": F.min(F.when(is_candidate & F.expr("n_missed > 0"), F.struct("n_missed", "id", "nbrs"))).over(state),
-        "dominated": F.bool_or(F.expr("excluded AND n_missed = 0")).over(state),
-    }
-    states = (
-        narrowed.withColumns(summaries)
+    # A leaf keeps only its marker. Elsewhere, a row goes on if it is adjacent to all of the new pivots.
+    going_on = (
+        _summarize(rows)
         .where(f"NOT dominated AND size(held) + size(pivots) + size(cands) - coalesce(pivot.n_missed, 0) >= {floor}")
         .withColumn("is_leaf", F.col("pivot").isNull())
         .where("if(is_leaf, id IS NULL, id IS NOT NULL AND n_missed > 0)")
@@ -123,11 +109,10 @@ def _step(rows: DataFrame, goal: Goal, floor: int) -> DataFrame:
     )
     # The pivot and the candidates that it misses each open a child. A row follows into the children that its
     # neighbours open, and becomes the marker of its own.
+    targets = "if(is_leaf, array(id), concat(array_except(nbrs, pivot.nbrs), if(opens, array(id), array())))"
     children = (
-        states.withColumn("opens", F.expr("NOT excluded AND NOT array_contains(pivot.nbrs, id)"))
-        .withColumn("child", F.explode(F.expr(
-            "if(is_leaf, array(id), concat(array_except(nbrs, pivot.nbrs), if(opens, array(id), array())))"
-        )))
+        going_on.selectExpr("*", "NOT excluded AND NOT array_contains(pivot.nbrs, id) AS opens")
+        .selectExpr("*", f"explode({targets}) AS child")
         .selectExpr(
             "if(child <> pivot.id, array_append(held, child), held) AS held",
             "concat(pivots, universal, if(child = pivot.id, array(child), array())) AS pivots",
@@ -138,3 +123,28 @@ def _step(rows: DataFrame, goal: Goal, floor: int) -> DataFrame:
         )
     )
     return children if goal == "maximal" else children.where("NOT excluded")
+
+
+def _summarize(rows: DataFrame) -> DataFrame:
+    """Narrow each row's neighbours to its state's candidates, and tell it what the state will do.
+
+    ``universal`` are the candidates adjacent to all others. They become pivots together, so that a bare clique ends
+    in one step. ``pivot`` is the best connected of the rest. A state is ``dominated`` if an excluded node could
+    join every clique below it.
+    """
+    # The hash only speeds up the sort; the arrays keep colliding states apart.
+    state = Window.partitionBy("state", "held", "pivots")
+    universal = F.expr("collect_list(if(NOT excluded AND n_missed = 0, id, NULL))")
+    pivot = F.expr("min(if(id IS NOT NULL AND NOT excluded AND n_missed > 0, struct(n_missed, id, nbrs), NULL))")
+    return (
+        rows.withColumn("state", F.xxhash64("held", "pivots"))
+        .withColumn("cands", F.expr("collect_list(if(excluded, NULL, id))").over(state))
+        .withColumn("nbrs", once(F.array_intersect("nbrs", "cands")))
+        .withColumn("n_missed", F.expr("size(cands) - size(nbrs) - int(NOT excluded)"))
+        .select(
+            "*",
+            F.sort_array(universal.over(state)).alias("universal"),
+            pivot.over(state).alias("pivot"),
+            F.expr("bool_or(excluded AND n_missed = 0)").over(state).alias("dominated"),
+        )
+    )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tightknit.functions.edges import both_ways, edge_fault
-from tightknit.functions.numbers import n_pairs, share, total
+from tightknit.functions.numbers import n_pairs, share, total, totals
 from tightknit.functions.times import is_late, utc_date
 from tightknit.operators.graph import Graph, orient_edges, undirected
 from tightknit.operators.triangles import CORNERS, node_clustering, triangles
@@ -78,7 +78,7 @@ def feed_quality(log: DataFrame, late_hours: int) -> DataFrame:
     counts = stack([daily, new_edges])
     return (
         counts.groupBy("load_date")
-        .agg(*[total(name).alias(name) for name in counts.columns[1:]])
+        .agg(*totals(counts.columns[1:]))
         .selectExpr(
             "load_date",
             "n_rows",

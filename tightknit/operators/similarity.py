@@ -26,7 +26,8 @@ def similar_neighborhoods(graph: Graph, min_common: int = 5, min_jaccard: float
     # Whole numbers, so that a pair exactly at the threshold is not lost to rounding.
     part, whole = Fraction(min_jaccard).limit_denominator(10_000).as_integer_ratio()
 
-    starts = _ranked_neighbors(graph, min_common).where(f"n_left >= {min_common} AND n_left * {whole} >= degree * {part}")
+    entries = _ranked_neighbors(graph, min_common)
+    starts = entries.where(f"n_left >= {min_common} AND n_left * {whole} >= degree * {part}")
     holders = stage(starts.select("nbr", F.struct("degree", "id", "n_left").alias("holder")))
     # The smaller of two nodes must share a larger part of its list, so the meeting comes even earlier there.
     suits_smaller = F.expr(f"holder.n_left * {part + whole} >= 2 * holder.degree * {part}")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tightknit.functions.arrays import once
 from tightknit.functions.nodes import degree_order, distinct_nodes, pairing_fault
-from tightknit.functions.numbers import total
+from tightknit.functions.numbers import totals
 from tightknit.operators.cliques import edge_frontier, frontiers
 from tightknit.operators.graph import Graph
 from tightknit.operators.neighborhoods import neighbor_pairs, scatter_edges
@@ -42,7 +42,7 @@ def cliques_from_anchors(records: DataFrame, largest: int = 5) -> DataFrame:
     edges = edge_frontier(subgraphs.higher).select("owner", "cands")
     levels = [(2, edges), *frontiers(edges, subgraphs.higher, list(range(3, largest)))]
     found = stack(frontier.select("owner", F.size("cands").alias(f"n_cliques_{k + 1}")) for k, frontier in levels)
-    return found.groupBy(F.col("owner").alias("anchor_id")).agg(*[total(name).alias(name) for name in found.columns[1:]])
+    return found.groupBy(F.col("owner").alias("anchor_id")).agg(*totals(found.columns[1:]))
 
 
 def audit_lists(lists: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -13,6 +13,7 @@ from tightknit.functions.numbers import share, total, uniform
 from tightknit.operators.graph import Graph
 from tightknit.operators.kmeans import assign_clusters
 from tightknit.operators.triangles import CORNERS, sides, triangles
+from tightknit.plans.joins import repeated_lookup
 from tightknit.plans.staging import Sized, stage
 
 # Matrix products in one plan before the vectors are staged.
@@ -25,11 +26,12 @@ def triangle_rank(graph: Graph, steps: int = 20, damping: float = 0.85) -> DataF
     n_nodes = max(strengths.n_rows, 1)
     matrix = stage(graph.lookup(weights, strengths).selectExpr("id", "nbr", "weight / strength AS weight")).df
     scores = strengths.select("id", F.lit(1 / n_nodes).alias("score"))
-    for step in range(1, steps + 1):
-        inflow = _multiply(graph, matrix, scores)
-        scores = inflow.select("id", ((1 - damping) / n_nodes + damping * F.col("score")).alias("score"))
-        if step % _STEPS_PER_STAGE == 0 and step < steps:
-            scores = stage(scores.df)
+    with repeated_lookup(matrix, scores, ["id"], graph.hubs) as along_arcs:
+        for step in range(1, steps + 1):
+            inflow = _multiply(along_arcs, scores)
+            scores = inflow.select("id", ((1 - damping) / n_nodes + damping * F.col("score")).alias("score"))
+            if step % _STEPS_PER_STAGE == 0 or step == steps:
+                scores = stage(scores.df)
     return scores.df
 
 
@@ -52,10 +54,11 @@ def spectral_clusters(
 
     axes = [f"x{axis}" for axis in range(n_clusters)]
     vectors = stage(strengths.df.select("id", *[(uniform(seed, "id", F.lit(axis)) - 0.5).alias(axis) for axis in axes]))
-    for step in range(1, steps + 1):
-        vectors = _multiply(graph, matrix, vectors)
-        if step % _STEPS_PER_STAGE == 0 or step == steps:
-            vectors = _orthonormalize(vectors, axes)
+    with repeated_lookup(matrix, vectors, ["id"], graph.hubs) as along_arcs:
+        for step in range(1, steps + 1):
+            vectors = _multiply(along_arcs, vectors)
+            if step % _STEPS_PER_STAGE == 0 or step == steps:
+                vectors = _orthonormalize(vectors, axes)
 
     length = F.sqrt(sum(F.col(axis) * F.col(axis) for axis in axes))
     directions = stage(vectors.df.select("id", *[share(F.col(axis), length).alias(axis) for axis in axes])).df
@@ -86,10 +89,10 @@ def _triangle_weights(graph: Graph) -> tuple[DataFrame, Sized]:
     return weights, stage(weights.groupBy("id").agg(F.sum("weight").alias("strength")), mean=F.avg("strength"))
 
 
-def _multiply(graph: Graph, matrix: DataFrame, vectors: Sized) -> Sized:
+def _multiply(along_arcs: Callable[[Sized], DataFrame], vectors: Sized) -> Sized:
     """Send each node's values along its arcs. The result has the same nodes and columns, hence the same size."""
     sums = [F.expr(f"sum(weight * {column}) AS {column}") for column in vectors.df.columns if column != "id"]
-    return vectors.bounding(graph.lookup(matrix, vectors).groupBy(F.col("nbr").alias("id")).agg(*sums))
+    return vectors.bounding(along_arcs(vectors).groupBy(F.col("nbr").alias("id")).agg(*sums))
 
 
 def _orthonormalize(vectors: Sized, axes: Sequence[str]) -> Sized:

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import functools
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +15,7 @@ from tightknit.plans.staging import Sized, stage
 from tightknit.settings import BROADCAST_BYTES, shuffle_partitions
 
 SAMPLE_FRACTION = 0.01
+ROWS_PER_PARTITION = 1_000_000
 
 # A key counted no more often than this is never worth salting.
 MIN_HOT_COUNT = 8
@@ -25,9 +27,13 @@ class HotKeys:
 
     salts: DataFrame | None
 
-    def map(self, change: Callable[[DataFrame], DataFrame]) -> HotKeys:
-        """Rename or filter the keys."""
-        return self if self.salts is None else HotKeys(change(self.salts))
+    def keyed_by(self, column: str) -> HotKeys:
+        """The same keys, with ``id`` under another name."""
+        return self if self.salts is None else HotKeys(self.salts.withColumnRenamed("id", column))
+
+    def join_keys(self, keys: list[str]) -> list[str]:
+        """The columns to partition by."""
+        return keys if self.salts is None else [*keys, "salt"]
 
 
 # For rows whose keys are unique, or otherwise known to be even.
@@ -68,14 +74,27 @@ def lookup(
     if fits_broadcast(table):
         return rows.join(F.broadcast(table.df), keys, how)
     hot = hot or _sample_hot_keys(rows, keys)
-    strategy = _shuffle_strategy(table)
-    if hot.salts is None:
-        return rows.join(table.df.hint(strategy), keys, how)
+    return _shuffled_lookup(_salted(rows, keys, hot), table, keys, how, hot)
 
-    copies = table.df.join(F.broadcast(hot.salts), keys, "left").selectExpr(
-        *table.df.columns, "explode(sequence(0, coalesce(n_salts, 1) - 1)) AS salt"
-    )
-    return _salted(rows, keys, hot.salts).join(copies.hint(strategy), [*keys, "salt"], how).drop("salt")
+
+@contextmanager
+def repeated_lookup(
+    rows: DataFrame, like: Sized, keys: Sequence[str], hot: HotKeys
+) -> Iterator[Callable[[Sized], DataFrame]]:
+    """Yield a ``lookup`` of the same rows in a series of tables as large as ``like``.
+
+    Beyond the broadcast limit, the rows are salted and partitioned once and cached, so that each lookup shuffles
+    only its table. A lost part of the cache is recomputed from ``rows``.
+    """
+    keys = list(keys)
+    if fits_broadcast(like):
+        yield lambda table: lookup(rows, table, keys)
+        return
+    placed = spread(_salted(rows, keys, hot), *hot.join_keys(keys)).persist()
+    try:
+        yield lambda table: _shuffled_lookup(placed, table, keys, "inner", hot)
+    finally:
+        placed.unpersist()
 
 
 def attach(
@@ -93,17 +112,27 @@ def attach(
     def join(result: DataFrame, column: str) -> DataFrame:
         keys = [*scope, column]
         named = table.renamed({"id": column, **{value: f"{column}_{value}" for value in values}})
-        skew = hot.map(lambda salts: salts.withColumnRenamed("id", column)) if hot else _sample_hot_keys(rows, keys)
-        return lookup(result, named, keys, how, skew)
+        return lookup(result, named, keys, how, hot.keyed_by(column) if hot else _sample_hot_keys(rows, keys))
 
     return functools.reduce(join, columns, rows)
 
 
 def gather(rows: DataFrame, column: str, hot: HotKeys) -> DataFrame:
     """Bring the rows of each id into one partition, or those of a hot ``id`` into as many as it has salts."""
-    if hot.salts is None:
-        return rows.repartition(column)
-    return _salted(rows, [column], hot.salts.withColumnRenamed("id", column)).repartition(column, "salt").drop("salt")
+    return _salted(rows, [column], hot.keyed_by(column)).repartition(*hot.join_keys([column])).drop("salt")
+
+
+def spread(rows: DataFrame, *keys: Column | str, n_rows: int | None = None) -> DataFrame:
+    """Distribute rows that will cause far more work than their size suggests.
+
+    Adaptive execution would merge such partitions, so their number is explicit: the session's, or fewer if
+    ``n_rows`` shows that the cores are enough.
+    """
+    spark = rows.sparkSession
+    n_partitions = shuffle_partitions(spark)
+    if n_rows is not None:
+        n_partitions = min(n_partitions, max(spark.sparkContext.defaultParallelism, n_rows // ROWS_PER_PARTITION))
+    return rows.repartition(n_partitions, *keys)
 
 
 def unseen(rows: Sized, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -121,11 +150,21 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
-def _salted(rows: DataFrame, keys: list[str], salts: DataFrame) -> DataFrame:
+def _salted(rows: DataFrame, keys: list[str], hot: HotKeys) -> DataFrame:
+    if hot.salts is None:
+        return rows
     # The partition id separates exact copies. Row order plays no part, so a retried task salts alike.
     scalars = [column.name for column in rows.schema if isinstance(column.dataType, (T.IntegralType, T.StructType))]
     salt = F.coalesce(F.pmod(F.xxhash64(F.spark_partition_id(), *scalars), F.col("n_salts")), F.lit(0))
-    return rows.join(F.broadcast(salts), keys, "left").withColumn("salt", salt).drop("n_salts")
+    return rows.join(F.broadcast(hot.salts), keys, "left").withColumn("salt", salt).drop("n_salts")
+
+
+def _shuffled_lookup(salted: DataFrame, table: Sized, keys: list[str], how: str, hot: HotKeys) -> DataFrame:
+    copies = table.df
+    if hot.salts is not None:
+        salts = "explode(sequence(0, coalesce(n_salts, 1) - 1)) AS salt"
+        copies = copies.join(F.broadcast(hot.salts), keys, "left").selectExpr("*", salts).drop("n_salts")
+    return salted.join(copies.hint(_shuffle_strategy(table)), hot.join_keys(keys), how).drop("salt")
 
 
 def _sample_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:

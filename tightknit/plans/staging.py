@@ -34,10 +34,11 @@ class Sized:
     n_rows: int
     n_bytes: int
     metrics: Mapping[str, Any] = field(default_factory=dict)
+    staged_at: str | None = None
 
     def bounding(self, df: DataFrame) -> Sized:
         """Give these bounds to a DataFrame that is known to be no larger."""
-        return replace(self, df=df)
+        return replace(self, df=df, staged_at=None)
 
     def select(self, *columns: Column | str) -> Sized:
         return self.bounding(self.df.select(*columns))
@@ -54,7 +55,7 @@ def stage(df: DataFrame, **metrics: Column) -> Sized:
     spark = df.sparkSession
     path = fresh_path(spark, "stage")
     _adopt(spark, path)
-    return write_measured(df, path, **metrics)
+    return replace(write_measured(df, path, **metrics), staged_at=path)
 
 
 def write_measured(df: DataFrame, path: str, **metrics: Column) -> Sized:
@@ -93,8 +94,7 @@ def scratch(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
             if path.split("/")[-1] in needed:
                 _adopt(spark, path)
             else:
-                files, location = hadoop_path(spark, path)
-                files.delete(location, True)
+                _remove(spark, path)
 
 
 def tidy(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
@@ -112,11 +112,15 @@ def release(*tables: Sized) -> None:
     """Remove tables that the current scratch block staged and no longer needs. Other tables are left alone."""
     made = _staged_paths.get() or []
     for table in tables:
-        folders = {file.split("/")[-2] for file in table.df.inputFiles()}
-        for path in [path for path in made if path.split("/")[-1] in folders]:
-            made.remove(path)
-            files, location = hadoop_path(table.df.sparkSession, path)
-            files.delete(location, True)
+        if table.staged_at in made:
+            made.remove(table.staged_at)
+            _remove(table.df.sparkSession, table.staged_at)
+
+
+def _remove(spark: SparkSession, staged_path: str) -> None:
+    """Delete a folder that ``stage`` named and wrote in this run."""
+    files, location = hadoop_path(spark, staged_path)
+    files.delete(location, True)
 
 
 def _adopt(spark: SparkSession, path: str) -> None:
@@ -140,11 +144,14 @@ def _sized(df: DataFrame, measured: Mapping[str, Any]) -> Sized:
 
 
 def _bytes(value: str, kind: T.DataType) -> str:
-    """SQL for the bytes that a value takes in a row. Array entries must have a fixed width."""
+    """SQL for the bytes that a value takes in a row."""
     if isinstance(kind, (T.StringType, T.BinaryType)):
         return f"{2 * _WORD} + coalesce(octet_length({value}), 0)"
     if isinstance(kind, T.StructType):
         return " + ".join([str(2 * _WORD), *[_bytes(f"{value}.`{part.name}`", part.dataType) for part in kind]])
     if isinstance(kind, T.ArrayType):
-        return f"{3 * _WORD} + coalesce(array_size({value}), 0L) * ({_bytes(f'get({value}, 0)', kind.elementType)})"
+        each = _bytes("entry", kind.elementType)
+        if "entry" in each:
+            return f"{3 * _WORD} + coalesce(aggregate({value}, 0L, (so_far, entry) -> so_far + {each}), 0)"
+        return f"{3 * _WORD} + coalesce(array_size({value}), 0L) * ({each})"
     return str(_WORD)

@@ -14,12 +14,22 @@ RECOMMENDED = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Graph rows are narrow and each causes much work, so small partitions still deserve a task.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
-    # Recording the Python call site of every column expression slows iterative jobs down.
+    # Iterative jobs repeat their generated code, and slow down if every column records its Python call site.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# On one machine tasks are short, so the cost of starting each one matters.
+SINGLE_MACHINE = {
+    "spark.buffer.pageSize": "2m",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.files.openCostInBytes": "1m",
+    "spark.sql.ui.explainMode": "simple",
+}
+
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Leave ``master`` out under ``spark-submit``."""
-    builder = SparkSession.builder.appName("tightknit").config(map={**RECOMMENDED, **(conf or {})})
+    local = SINGLE_MACHINE if master and master.startswith("local") else {}
+    builder = SparkSession.builder.appName("tightknit").config(map={**RECOMMENDED, **local, **(conf or {})})
     return (builder.master(master) if master else builder).getOrCreate()

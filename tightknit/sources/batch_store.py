@@ -10,7 +10,7 @@ from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tightknit.functions.numbers import total
+from tightknit.functions.numbers import totals
 from tightknit.plans.folders import list_names, touch
 from tightknit.plans.staging import Sized, write_measured
 
@@ -27,7 +27,7 @@ class Table:
 
 def summed(*keys: str) -> Callable[[DataFrame], DataFrame]:
     """A ``merge`` that adds up all other columns per key."""
-    return lambda rows: rows.groupBy(*keys).agg(*[total(name).alias(name) for name in rows.columns if name not in keys])
+    return lambda rows: rows.groupBy(*keys).agg(*totals(name for name in rows.columns if name not in keys))
 
 
 class _Commit(NamedTuple):

@@ -90,13 +90,13 @@ def check_edge_columns(edges: DataFrame) -> None:
             raise ValueError(f"column {name!r} must be an integer column, not {types[name].simpleString()}")
 
 
-def write_graph_folders(lines: DataFrame, folder: str) -> None:
+def write_graph_folders(lines: DataFrame, folder: str, mode: str = "errorifexists") -> None:
     """Export ``(graph_name, line)`` as text files in one subfolder per graph. Any name is allowed."""
     line = F.col("line")
     # A text reader drops a byte-order mark at the start of a file; leading padding keeps it part of its field.
     padded = F.when(line.startswith("\N{BYTE ORDER MARK}"), F.concat(F.lit(" "), line)).otherwise(line)
     exported = lines.select(F.url_encode("graph_name").alias("graph"), padded)
-    exported.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("graph").text(folder)
+    exported.write.mode(mode).option("partitionOverwriteMode", "static").partitionBy("graph").text(folder)
 
 
 def read_graph_folders(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from tightknit.plans.folders import fresh_path
+from tightknit.plans.folders import fresh_path, list_names, touch
 from tightknit.plans.staging import write_measured
 
 
@@ -28,8 +28,14 @@ class Output:
     def __init__(self, spark: SparkSession, folder: str | None, job: str):
         self.spark = spark
         self.folder = str(folder) if folder else fresh_path(spark, job)
+        self._is_given = bool(folder)
 
     def path(self, name: str) -> str:
+        """Where a table goes. The name is claimed with a marker, and refused if something else is there already."""
+        if self._is_given and name not in list_names(self.spark, f"{self.folder}/_tables"):
+            if name in list_names(self.spark, self.folder):
+                raise FileExistsError(f"{self.folder}/{name} exists and is not an earlier output of this library")
+            touch(self.spark, f"{self.folder}/_tables/{name}")
         return f"{self.folder}/{name}"
 
     def write(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:

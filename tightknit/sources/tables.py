@@ -37,7 +37,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def fingerprint(rows: DataFrame) -> str:
-    """A short name for a table's content, whatever its row order and files. It takes one scan and no shuffle of rows."""
+    """A short name for a table's content, whatever its row order and files. It takes one scan."""
     # The hash skips nulls, so their places are hashed too.
     values = [*rows.columns, *[F.col(column).isNull() for column in rows.columns]]
     n_rows, digest = rows.agg(F.count("*"), F.sum(F.xxhash64(*values).cast("decimal(38, 0)"))).first()

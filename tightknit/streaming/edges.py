@@ -11,6 +11,7 @@ from tightknit.operators.graph import simplify_edges, undirected
 from tightknit.plans.joins import NO_SKEW, lookup, stack
 from tightknit.plans.staging import stage
 from tightknit.sources.batch_store import Table, Write
+from tightknit.sources.edge_files import EDGE_SCHEMA
 from tightknit.sources.outputs import rejected
 from tightknit.sources.tables import quarantine_schema
 from tightknit.streaming.feed import FeedJob
@@ -40,14 +41,14 @@ class EdgeHistory(FeedJob):
 
     feed = "edge_log"
     tables = {
-        "edges": Table("src bigint, dst bigint, n_rows bigint, first_seen timestamp, last_seen timestamp", _merge_history),
+        "edges": Table(f"{EDGE_SCHEMA}, n_rows bigint, first_seen timestamp, last_seen timestamp", _merge_history),
         "quarantine": Table(quarantine_schema(feed)),
     }
 
     def apply(self, batch: DataFrame, write: Write) -> None:
         write("quarantine", rejected(batch, edge_fault()))
-        rows = undirected(batch, "seen_at").selectExpr(*EDGE, "1L AS n_rows", "seen_at AS first_seen", "seen_at AS last_seen")
-        write("edges", _merge_history(rows))
+        rows = batch.selectExpr(*EDGE, "1L AS n_rows", "seen_at AS first_seen", "seen_at AS last_seen")
+        write("edges", _merge_history(undirected(rows, "n_rows", "first_seen", "last_seen")))
 
     def result(self) -> DataFrame:
         return self.store.read("edges")
@@ -79,11 +80,12 @@ class NodeDegrees(FeedJob):
         upserts = write("edges", news.df.drop("known_at")).df
         touched = stage(_degrees(upserts))
         if news.metrics["n_moved"]:
+            # The arrival that moved may have been a node's latest, and only the edges can tell the next latest.
             current = _degrees(earliest_arrivals(stored.unionByName(upserts)))
             write("degrees", lookup(current, touched.select("id"), ["id"], "left_semi", NO_SKEW))
         else:
-            before = _latest_degrees(lookup(self.store.parts("degrees"), touched.select("id"), ["id"], "left_semi", NO_SKEW))
-            both = before.unionByName(touched.df).groupBy("id")
+            before = lookup(self.store.parts("degrees"), touched.select("id"), ["id"], "left_semi", NO_SKEW)
+            both = _latest_degrees(before).unionByName(touched.df).groupBy("id")
             write("degrees", both.agg(F.sum("degree").alias("degree"), F.max("last_new_at").alias("last_new_at")))
 
     def result(self) -> DataFrame:

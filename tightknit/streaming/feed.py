@@ -72,8 +72,8 @@ def replay(job: FeedJob, history: DataFrame, order: str, n_batches: int) -> Data
         raise ValueError(f"n_batches must be positive, but is {n_batches}")
     first, last = history.agg(F.min(order).cast("bigint"), F.max(order).cast("bigint")).first()
     first, last = first or 0, last or 0
-    cuts = [first + (last - first) * batch // n_batches for batch in range(1, n_batches)]
-    beyond = [(F.col(order) > F.lit(cut).cast(history.schema[order].dataType)) & F.col(order).isNotNull() for cut in cuts]
+    cuts = [F.lit(first + (last - first) * batch // n_batches) for batch in range(1, n_batches)]
+    beyond = [(F.col(order) > cut.cast(history.schema[order].dataType)) & F.col(order).isNotNull() for cut in cuts]
 
     feed, receipts = f"{job.folder}/feed", f"{job.folder}/delivered"
     for number, (begun, ended) in enumerate(zip([F.lit(True), *beyond], [*beyond, F.lit(False)])):

@@ -27,8 +27,9 @@ class PairCounts(FeedJob):
     def apply(self, batch: DataFrame, write: Write) -> None:
         fault = pairing_fault(F.col("nbrs"))
         write("quarantine", rejected(batch, fault))
-        pairs = neighbor_pairs(batch.where(fault.isNull()).select("nbrs")).selectExpr("lo.id AS lo_id", "hi.id AS hi_id")
-        write("counts", pairs.groupBy("lo_id", "hi_id").agg(F.count("*").alias("n_pairs")))
+        pairs = neighbor_pairs(batch.where(fault.isNull()).select("nbrs"))
+        ids = pairs.selectExpr("lo.id AS lo_id", "hi.id AS hi_id")
+        write("counts", ids.groupBy("lo_id", "hi_id").agg(F.count("*").alias("n_pairs")))
 
     def result(self) -> DataFrame:
         return self.store.read("counts")

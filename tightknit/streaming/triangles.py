@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tightknit.functions.arrays import id_columns
 from tightknit.functions.edges import change_fault
-from tightknit.functions.numbers import total
+from tightknit.functions.numbers import totals
 from tightknit.functions.times import is_late, utc_week
 from tightknit.operators.changes import (
     effective_changes,
@@ -113,7 +113,7 @@ class TriangleEstimate(FeedJob):
                 _closed_by(fresh, stored).select(F.lit(self.fraction**-3).alias("estimate")),
             ]
         )
-        totals = terms.agg(*[total(name).alias(name) for name in terms.columns])
+        totals = terms.agg(*totals(terms.columns))
         write("estimates", totals.withColumn("batch", F.lit(len(self.store.applied()))))
 
     def result(self) -> DataFrame:
