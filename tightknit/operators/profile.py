@@ -16,7 +16,7 @@ from tightknit.plans.staging import stage
 
 def graph_summary(graph: Graph) -> DataFrame:
     """Size, largest degree, wedges, triangles and clustering, in one row."""
-    totals = node_clustering(graph).agg(
+    summary = node_clustering(graph).agg(
         F.count("*").alias("n_nodes"),
         F.expr("coalesce(sum(degree), 0) div 2").alias("n_edges"),
         F.expr("coalesce(max(degree), 0)").alias("max_degree"),
@@ -25,7 +25,7 @@ def graph_summary(graph: Graph) -> DataFrame:
         F.expr("coalesce(avg(clustering), 0)").alias("mean_clustering"),
     )
     transitivity = share(F.col("n_triangles") * 3.0, F.col("n_wedges")).alias("transitivity")
-    return totals.select(*totals.columns[:-1], transitivity, "mean_clustering")
+    return summary.select(*summary.columns[:-1], transitivity, "mean_clustering")
 
 
 def degree_distribution(graph: Graph) -> DataFrame:

@@ -113,8 +113,8 @@ class TriangleEstimate(FeedJob):
                 _closed_by(fresh, stored).select(F.lit(self.fraction**-3).alias("estimate")),
             ]
         )
-        totals = terms.agg(*totals(terms.columns))
-        write("estimates", totals.withColumn("batch", F.lit(len(self.store.applied()))))
+        running = terms.agg(*totals(terms.columns))
+        write("estimates", running.withColumn("batch", F.lit(len(self.store.applied()))))
 
     def result(self) -> DataFrame:
         return self.store.read("estimates").where(F.col("batch") == len(self.store.applied()) - 1).drop("batch")
