@@ -76,7 +76,7 @@ def test_clustering_by_degree(either, copies):
 
 
 def test_two_hop_reach(either, copies):
-    rows = rows_of(estimates.approx_two_hop_reach(either, copies[0]))
+    rows = run_on_both(estimates.approx_two_hop_reach, either, copies)
     assert_same_rows([row[:2] for row in rows], [(node, len(NBRS[node])) for node in NBRS])
     for node, _, reach in rows:
         assert reach == pytest.approx(len(NBRS[node].union(*[NBRS[nbr] for nbr in NBRS[node]])), rel=0.1)

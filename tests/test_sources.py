@@ -49,7 +49,7 @@ def test_a_text_edge_list_may_hold_comments_but_no_malformed_lines(spark, tmp_pa
 
 def test_counting_from_folders_of_text_files(spark, tmp_path):
     # The broken line is made up for the test.
-    files = {"a b+c/1.txt": "1 2\n2 3\nbroken\n", "a b+c/2.txt": "# more\n3 1\n\n2 1\n", "quiet/1.txt": "# none\n"}
+    files = {"a b+c/1.txt": "1 2\n2 3\nbroken\n", "a b+c/x/2.txt": "# more\n3 1\n\n2 1\n", "quiet/x/1": "# no\n"}
     for name, text in files.items():
         (tmp_path / "in" / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / "in" / name).write_text(text)

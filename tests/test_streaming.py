@@ -94,6 +94,8 @@ def test_a_finished_backfill_can_be_run_again(spark, awkward_dir, tmp_path):
     store = AnchorSubgraphs(spark, tmp_path).store
     assert store.applied() == ["0", "1", "2"]
     assert store.read("subgraphs").count() == store.read("subgraphs").distinct().count() == sum(row[2] for row in first)
+    with pytest.raises(ValueError, match="another number of batches"):
+        streams.stream_scatter_edges(spark, awkward_dir, tmp_path, n_batches=5)
 
 
 def test_upsert_records_its_months_and_takes_only_new_ones(spark, tmp_path):
@@ -105,9 +107,13 @@ def test_upsert_records_its_months_and_takes_only_new_ones(spark, tmp_path):
 
     assert rows_of(table) == [(1, 2, 3, hour(2).replace(tzinfo=None), hour(9).replace(tzinfo=None))]
     store = EdgeHistory(spark, tmp_path / "out").store
-    assert store.applied() == ["2024-01", "2024-02"]
+    assert store.applied() == ["2024-01:3", "2024-02:2"]
     assert_same_rows(store.read("quarantine").select("reason"), [("loop",), ("null_end",)])
 
+    grown = tables.write_tables(tmp_path / "third", edge_log=january + february * 2)
+    with pytest.raises(ValueError, match="2024-02 was applied with 2 rows"):
+        edges.edge_log_upsert(spark, grown, tmp_path / "out")
+
 
 def test_merging_the_same_changes_twice_changes_nothing(spark, awkward_dir, tmp_path):
     first = rows_of(edges.edge_changes_merge(spark, awkward_dir, tmp_path))

@@ -14,6 +14,7 @@ from tightknit.operators.coloring import color_nodes
 from tightknit.operators.components import connected_components
 from tightknit.operators.cores import core_numbers
 from tightknit.operators.peeling import densest_triangle_subgraph
+from tightknit.settings import BROADCAST_BYTES, TASK_ROWS
 
 
 @pytest.fixture(scope="module")
@@ -49,6 +50,15 @@ def test_pruning_leaves_the_truss(either, awkward_dir, nbrs, tmp_path):
     assert sorted(brute_force.cliques(brute_force.neighbors(kept), 5)) == sorted(brute_force.cliques(nbrs, 5))
 
 
+def test_late_passes_that_touch_few_of_many_items(spark, awkward_dir, nbrs):
+    session = spark.newSession()
+    session.conf.set(BROADCAST_BYTES.key, "1500")
+    session.conf.set(TASK_ROWS.key, "60")
+    assert_same_rows(structure.core_numbers(session, awkward_dir), brute_force.core_numbers(nbrs).items())
+    expected = [(*edge, support) for edge, support in brute_force.truss(nbrs, 6).items()]
+    assert_same_rows(cliques.prune_for_cliques(session, awkward_dir, k=6), expected)
+
+
 def test_peeling_layers(either, awkward_dir, nbrs):
     layers = brute_force.peeling_layers(nbrs)
     rank = {node: (layers[node], len(nbrs[node]), node) for node in nbrs}

@@ -64,16 +64,20 @@ def edge_list_roundtrip(
 def edge_log_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert the contact log into a stored edge table, one UTC month of loads at a time.
 
-    Months that the table has recorded are skipped, so offer only complete months. The last one is offered twice,
-    as by a loader that missed its acknowledgement. Keeps ``edges`` and ``quarantine``.
+    A month that the table has recorded is skipped, and it is an error if it has gained or lost rows since. The last
+    one is offered twice, as by a loader that missed its acknowledgement. Keeps ``edges`` and ``quarantine``.
     """
     log = read_table(spark, data_dir, "edge_log")
     history = EdgeHistory(spark, Output(spark, output_dir, "edge_log_upsert").folder)
-    months = sorted(row.month for row in log.select(utc_month("loaded_at").alias("month")).distinct().collect())
-    for month in months + months[-1:]:
+    recorded = dict(batch_id.split(":") for batch_id in history.store.applied())
+    months = sorted(log.groupBy(utc_month("loaded_at")).count().collect())
+    for month, n_rows in months + months[-1:]:
+        name = f"{month:%Y-%m}"
+        if int(recorded.get(name, n_rows)) != n_rows:
+            raise ValueError(f"{name} was applied with {recorded[name]} rows, but now has {n_rows}")
         start = datetime(month.year, month.month, 1, tzinfo=UTC)
         end = (start + timedelta(days=31)).replace(day=1)
-        history.process(log.where((F.col("loaded_at") >= start) & (F.col("loaded_at") < end)), f"{month:%Y-%m}")
+        history.process(log.where((F.col("loaded_at") >= start) & (F.col("loaded_at") < end)), f"{name}:{n_rows}")
     history.store.compact()
     return history.result()
 

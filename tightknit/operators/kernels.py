@@ -20,18 +20,18 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 def cascade_within_level(cells: pa.Table) -> pa.Table:
     """Push down the cells of one level that cannot stay on it; return ``(id, level, n)``, cells per item and level.
 
-    The columns are the level, each member's id, and for each member whether it is on this level or above. An item
-    on the level needs that many cells there. If it has fewer it falls, taking its cells from the other members.
+    The columns are the level, each member's id, and for each member whether it can fall from this level. Such an
+    item needs that many cells there. If it has fewer it falls, taking its cells from the other members.
     """
     level = cells["level"][0].as_py()
     columns = [column.to_numpy() for column in cells.columns[1:]]
     width = len(columns) // 2
     ids, members = np.unique(np.column_stack(columns[:width]), return_inverse=True)
-    members, on_level = members.reshape(-1, width), np.column_stack(columns[width:])
+    members, can_fall = members.reshape(-1, width), np.column_stack(columns[width:])
 
-    sizes = np.bincount(members[on_level], minlength=len(ids))
+    sizes = np.bincount(members[can_fall], minlength=len(ids))
     ends = np.cumsum(sizes)
-    cells_by_item = np.nonzero(on_level)[0][np.argsort(members[on_level])]
+    cells_by_item = np.nonzero(can_fall)[0][np.argsort(members[can_fall])]
 
     stays = np.ones(len(members), dtype=bool)
     standing, support = sizes > 0, sizes.copy()
@@ -42,7 +42,7 @@ def cascade_within_level(cells: pa.Table) -> pa.Table:
         lost = np.unique(cells_by_item[np.repeat(ends[falling] - np.cumsum(counts), counts) + np.arange(counts.sum())])
         lost = lost[stays[lost]]
         stays[lost] = False
-        hit, losses = np.unique(members[lost][on_level[lost]], return_counts=True)
+        hit, losses = np.unique(members[lost][can_fall[lost]], return_counts=True)
         support[hit] -= losses
         falling = hit[standing[hit] & (support[hit] < level)]
 

@@ -10,38 +10,50 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tightknit.functions.numbers import total
+from tightknit.operators.cells import cells_holding, count_cells
 from tightknit.operators.cliques import check_sizes
 from tightknit.operators.graph import Graph
 from tightknit.operators.triangles import SIDES, numbered_triangles, triangles
-from tightknit.plans.joins import NO_SKEW, attach, hot_keys, lookup, stack, stage_counts
-from tightknit.plans.staging import Sized, release, stage
+from tightknit.plans.joins import NO_SKEW, attach, fits_broadcast, hot_keys, lookup, stack, stage_counts
+from tightknit.plans.staging import Sized, measure, release, stage
 
 
 class _Triangles(NamedTuple):
-    """Triangles as three item ids (of nodes or of edges), and ``(id, n)``, the triangles that each item is in."""
+    """Triangles as cells of nodes or of edges, and ``(id, n_cells)`` for those items."""
 
-    rows: Sized
+    cells: Sized
     counts: Sized
 
     @classmethod
-    def of(cls, rows: DataFrame) -> _Triangles:
-        staged = stage(rows)
-        items = staged.df.select(F.explode(F.array(*rows.columns)).alias("id"))
-        counts = items.groupBy("id").agg(F.count("*").alias("n"))
-        return cls(staged, stage_counts(counts, "n", fewest=F.min("n")))
+    def of(cls, cells: DataFrame, counts: DataFrame | None = None) -> _Triangles:
+        staged = stage(cells)
+        counts = count_cells(staged.df) if counts is None else counts
+        return cls(staged, stage_counts(counts, "n_cells", fewest=F.min("n_cells")))
 
     @property
     def density(self) -> Fraction:
-        return Fraction(self.rows.n_rows, max(self.counts.n_rows, 1))
+        return Fraction(self.cells.n_rows, max(self.counts.n_rows, 1))
 
     def has_item_below(self, least: int) -> bool:
         return self.counts.n_rows > 0 and self.counts.metrics["fewest"] < least
 
     def without_items_below(self, least: int) -> _Triangles:
         """Drop at once every item with fewer than ``least`` triangles, and its triangles with it."""
-        kept = self.counts.where(F.col("n") >= least).select("id")
-        rows = self.rows.df
-        return _Triangles.of(attach(rows, kept, rows.columns, "left_semi", hot=hot_keys(self.counts, "n")))
+        cells, is_weak = self.cells.df, F.col("n_cells") < least
+        if not fits_broadcast(self.counts):
+            weak = measure(self.counts.df.where(is_weak).select("id"))
+            if fits_broadcast(weak):
+                return self._without_few(weak)
+        kept = self.counts.where(~is_weak).select("id")
+        return _Triangles.of(attach(cells, kept, cells.columns, "left_semi", hot=hot_keys(self.counts, "n_cells")))
+
+    def _without_few(self, weak: Sized) -> _Triangles:
+        """Late passes drop few of many items. Subtracting their triangles shuffles neither large table."""
+        cells = self.cells.df
+        losses = stage(count_cells(cells_holding(cells, weak)).withColumnRenamed("n_cells", "n_lost"))
+        counts = lookup(self.counts.df, losses, ["id"], "left", NO_SKEW)
+        counts = counts.selectExpr("id", "n_cells - coalesce(n_lost, 0) AS n_cells").where("n_cells > 0")
+        return _Triangles.of(attach(cells, weak, cells.columns, "left_anti"), counts)
 
 
 def prune_for_cliques(graph: Graph, k: int) -> DataFrame:
@@ -55,7 +67,7 @@ def prune_for_cliques(graph: Graph, k: int) -> DataFrame:
     while left.has_item_below(k - 2):
         earlier, left = left, left.without_items_below(k - 2)
         release(*earlier)
-    return lookup(edges, left.counts, ["id"], hot=NO_SKEW).selectExpr("src", "dst", "n AS support")
+    return lookup(edges, left.counts, ["id"], hot=NO_SKEW).selectExpr("src", "dst", "n_cells AS support")
 
 
 def densest_triangle_subgraph(graph: Graph, slack: float = 0.1) -> DataFrame:
@@ -65,14 +77,14 @@ def densest_triangle_subgraph(graph: Graph, slack: float = 0.1) -> DataFrame:
     (Tsourakakis, 2015). The densest set met on the way is then trimmed until removing no single node helps.
     """
     best = left = _Triangles.of(triangles(graph))
-    while left.rows.n_rows:
+    while left.cells.n_rows:
         least = math.floor(3 * (1 + Fraction(slack)) * best.density) + 1
         left = left.without_items_below(least)
         best = max(best, left, key=lambda candidate: candidate.density)
     while best.has_item_below(math.ceil(best.density)):
         earlier, best = best, best.without_items_below(math.ceil(best.density))
         release(*earlier)
-    return best.counts.df.selectExpr("id", "n AS n_triangles")
+    return best.counts.df.selectExpr("id", "n_cells AS n_triangles")
 
 
 def peeling_layers(graph: Graph) -> DataFrame:

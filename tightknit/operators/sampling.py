@@ -103,14 +103,14 @@ def estimate_two_hop_reach(graph: Graph, precision: int = 11) -> DataFrame:
     """
     closed = stack([graph.arcs().select("id", "nbr"), graph.degrees.df.selectExpr("id", "id AS nbr")])
     sketches = stage(closed.groupBy("id").agg(F.hll_sketch_agg("nbr", precision).alias("sketch")))
-    return (
+    merged = (
         graph.lookup(closed, sketches)
         .groupBy(F.col("nbr").alias("id"))
-        .agg(
-            F.expr("count(*) - 1 AS degree"),
-            F.expr("double(greatest(hll_sketch_estimate(hll_union_agg(sketch)), count(*))) AS reach"),
-        )
+        .agg(F.expr("count(*) - 1 AS degree"), F.hll_union_agg("sketch").alias("sketch"))
     )
+    # A union with itself makes a sketch estimate from its registers alone, not from the order in which it filled.
+    estimate = F.hll_sketch_estimate(F.hll_union("sketch", "sketch"))
+    return merged.select("id", "degree", F.greatest(estimate, F.col("degree") + 1).cast("double").alias("reach"))
 
 
 def _draw_neighbor(graph: Graph, wedges: DataFrame, end: str, seed: int) -> DataFrame:

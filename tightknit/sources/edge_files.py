@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tightknit.plans.folders import hadoop_path
 from tightknit.plans.staging import stage
 
 FORMATS = ("parquet", "csv", "text")
@@ -102,8 +103,10 @@ def write_graph_folders(lines: DataFrame, folder: str, mode: str = "errorifexist
 def read_graph_folders(spark: SparkSession, folder: str) -> DataFrame:
     """``(folder, file_name, line)`` for the text files under a folder that has one subfolder per graph."""
     lines = spark.read.schema("line string").text(folder, lineSep="\n", recursiveFileLookup=True)
-    parent = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
-    return lines.select(parent.alias("folder"), F.col("_metadata.file_name").alias("file_name"), "line")
+    files, root = hadoop_path(spark, folder)
+    below_root = f"^[^/]*+(?://[^/]*+)?(?:/[^/]++){{{files.makeQualified(root).depth()}}}/([^/]++)"
+    subfolder = F.regexp_extract("_metadata.file_path", below_root, 1)
+    return lines.select(subfolder.alias("folder"), F.col("_metadata.file_name").alias("file_name"), "line")
 
 
 def graph_name(folder: str) -> Column:

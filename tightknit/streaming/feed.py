@@ -70,12 +70,15 @@ def replay(job: FeedJob, history: DataFrame, order: str, n_batches: int) -> Data
     """
     if n_batches < 1:
         raise ValueError(f"n_batches must be positive, but is {n_batches}")
-    first, last = history.agg(F.min(order).cast("bigint"), F.max(order).cast("bigint")).first()
+    n_rows, first, last = history.agg(F.count("*"), F.min(order).cast("bigint"), F.max(order).cast("bigint")).first()
     first, last = first or 0, last or 0
     cuts = [F.lit(first + (last - first) * batch // n_batches) for batch in range(1, n_batches)]
     beyond = [(F.col(order) > cut.cast(history.schema[order].dataType)) & F.col(order).isNotNull() for cut in cuts]
 
-    feed, receipts = f"{job.folder}/feed", f"{job.folder}/delivered"
+    division = f"{n_rows}_rows_{first}_to_{last}_in_{n_batches}"
+    if set(list_names(job.spark, f"{job.folder}/delivered")) - {division}:
+        raise ValueError(f"{job.folder} holds the replay of another table, or one with another number of batches")
+    feed, receipts = f"{job.folder}/feed", f"{job.folder}/delivered/{division}"
     for number, (begun, ended) in enumerate(zip([F.lit(True), *beyond], [*beyond, F.lit(False)])):
         if str(number) not in list_names(job.spark, receipts):
             history.where(begun & ~ended).write.mode("overwrite").parquet(f"{feed}/{number}")
