@@ -120,7 +120,7 @@ def awkward_rows(seed=1):
 
     lines = [("odd", line) for line, *_ in LINES] + [("_no edges", "# nothing"), ("marked", "\N{BYTE ORDER MARK}1 2")]
     lines += [("Odd", f"{src}\t{dst}") for src, dst in edges]
-    for name in ("", "a/b+c%20 \N{LATIN SMALL LETTER E WITH ACUTE}=*"):
+    for name in ("", "a/b+c%20 \N{LATIN SMALL LETTER E WITH ACUTE}=*" * 8):
         lines += [(name, f"{src} {dst}") for src, dst in graphs.complete(range(5))]
 
     higher = {u: {v for v in nbrs[u] if (len(nbrs[v]), v) > (len(nbrs[u]), u)} for u in nbrs}

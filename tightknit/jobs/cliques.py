@@ -41,19 +41,10 @@ def count_cliques_in_folders(
 
     Writes ``counts``. Lines that are neither edges, comments nor blank go to ``quarantine``.
     """
-    sizes = cliques.check_sizes(k)
-    output = Output(spark, output_dir, "clique_count_from_files")
-    lines = edge_files.stage_edge_lines(edge_files.read_graph_folders(spark, input_dir))
-    graph = Graph.from_rows(output.quarantine(lines, edge_files.line_fault()), scope=["folder"])
-    # Every folder takes part, so that a graph without edges gets its zeros.
-    nodes = stack([graph.degrees.df, lines.select("folder")]).groupBy("folder")
-    extents = nodes.agg(F.count("id").alias("n_nodes"), F.expr("sum(degree) div 2 AS n_edges"))
-    counts = (
-        stack([extents.withColumn("k", F.explode(F.lit(sizes))), cliques.clique_counts(graph, sizes)])
-        .groupBy(edge_files.graph_name("folder").alias("graph_name"), "k")
-        .agg(*totals(("n_nodes", "n_edges", "n_cliques")))
-    )
-    return output.write("counts", counts)
+    output = Output(spark, output_dir, "count_cliques_in_folders")
+    counts = _counts_per_folder(input_dir, cliques.check_sizes(k), output)
+    named = counts.select(edge_files.folder_name("folder").alias("graph_name"), *counts.columns[1:])
+    return output.write("counts", named)
 
 
 def clique_count(
@@ -78,13 +69,19 @@ def five_clique_count(spark: SparkSession, data_dir: str, output_dir: str | None
     return clique_count(spark, data_dir, output_dir, (5,)).drop("k")
 
 
+@tidy
 def clique_count_from_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, k: tuple[int, ...] = (3, 4, 5)
 ) -> DataFrame:
     """Export the stored edge-list lines as text files under ``files``, and count each graph's cliques from those."""
     output = Output(spark, output_dir, "clique_count_from_files")
-    edge_files.write_graph_folders(read_table(spark, data_dir, "edge_lines"), output.path("files"), "overwrite")
-    return count_cliques_in_folders(spark, output.path("files"), k, output.folder)
+    sizes = cliques.check_sizes(k)
+    lines = read_table(spark, data_dir, "edge_lines")
+    edge_files.write_graph_folders(lines, output.path("files"), "overwrite")
+    counts = _counts_per_folder(output.path("files"), sizes, output)
+    names = stage(lines.select("graph_name").distinct().withColumn("folder", edge_files.exported_folder("graph_name")))
+    named = lookup(counts, names, ["folder"], hot=NO_SKEW).select("graph_name", *counts.columns[1:])
+    return output.write("counts", named)
 
 
 @tidy
@@ -191,6 +188,20 @@ def prune_for_cliques(spark: SparkSession, data_dir: str, output_dir: str | None
     return Output(spark, output_dir, "prune_for_cliques").write("edges", pruned)
 
 
+def _counts_per_folder(input_dir: str, sizes: list[int], output: Output) -> DataFrame:
+    """``(folder, k, n_nodes, n_edges, n_cliques)``. Malformed lines go to the output's quarantine."""
+    lines = edge_files.stage_edge_lines(edge_files.read_graph_folders(output.spark, input_dir))
+    graph = Graph.from_rows(output.quarantine(lines, edge_files.line_fault()), scope=["folder"])
+    # Every folder takes part, so that a graph without edges gets its zeros.
+    nodes = stack([graph.degrees.df, lines.select("folder")]).groupBy("folder")
+    extents = nodes.agg(F.count("id").alias("n_nodes"), F.expr("sum(degree) div 2 AS n_edges"))
+    return (
+        stack([extents.withColumn("k", F.explode(F.lit(sizes))), cliques.clique_counts(graph, sizes)])
+        .groupBy("folder", "k")
+        .agg(*totals(("n_nodes", "n_edges", "n_cliques")))
+    )
+
+
 def _with_member_ids(groups: DataFrame) -> DataFrame:
     described = {"member_ids": joined_ids("members"), "n_members": F.size("members")}
     return groups.withColumns(described).drop("members")

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import UTC, datetime, timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -70,14 +68,15 @@ def edge_log_upsert(spark: SparkSession, data_dir: str, output_dir: str | None =
     log = read_table(spark, data_dir, "edge_log")
     history = EdgeHistory(spark, Output(spark, output_dir, "edge_log_upsert").folder)
     recorded = dict(batch_id.split(":") for batch_id in history.store.applied())
-    months = sorted(log.groupBy(utc_month("loaded_at")).count().collect())
-    for month, n_rows in months + months[-1:]:
-        name = f"{month:%Y-%m}"
-        if int(recorded.get(name, n_rows)) != n_rows:
-            raise ValueError(f"{name} was applied with {recorded[name]} rows, but now has {n_rows}")
-        start = datetime(month.year, month.month, 1, tzinfo=UTC)
-        end = (start + timedelta(days=31)).replace(day=1)
-        history.process(log.where((F.col("loaded_at") >= start) & (F.col("loaded_at") < end)), f"{name}:{n_rows}")
+    loaded = F.unix_micros("loaded_at")
+    by_month = log.groupBy(F.substring_index(utc_month("loaded_at").cast("string"), "-", 2))
+    months = sorted(by_month.agg(F.count("*"), F.min(loaded), F.max(loaded)).collect())
+    for month, n_rows, first, last in months + months[-1:]:
+        if int(recorded.get(month, n_rows)) != n_rows:
+            raise ValueError(f"{month} was applied with {recorded[month]} rows, but now has {n_rows}")
+        # A range of instants, unlike the month itself, lets the scan skip the rest of the log.
+        in_month = F.col("loaded_at").between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last)))
+        history.process(log.where(in_month), f"{month}:{n_rows}")
     history.store.compact()
     return history.result()
 

@@ -17,9 +17,6 @@ BLANK_LINE = r"^[ \t]*+\r?\z"
 COMMENT_LINE = r"^[ \t]*+#"
 EDGE_LINE = r"^[ \t]*+(-?[0-9]++)[ \t]++(-?[0-9]++)(?:[ \t]|\r?\z)"
 
-# How Spark names the partition folder of an empty string.
-_EMPTY_PARTITION = "graph=__HIVE_DEFAULT_PARTITION__"
-
 
 def parse_edge_lines(lines: DataFrame) -> DataFrame:
     """Add ``status``, ``src`` and ``dst`` to rows that have a ``line``.
@@ -96,7 +93,7 @@ def write_graph_folders(lines: DataFrame, folder: str, mode: str = "errorifexist
     line = F.col("line")
     # A text reader drops a byte-order mark at the start of a file; leading padding keeps it part of its field.
     padded = F.when(line.startswith("\N{BYTE ORDER MARK}"), F.concat(F.lit(" "), line)).otherwise(line)
-    exported = lines.select(F.url_encode("graph_name").alias("graph"), padded)
+    exported = lines.select(_safe_name(F.col("graph_name")).alias("graph"), padded)
     exported.write.mode(mode).option("partitionOverwriteMode", "static").partitionBy("graph").text(folder)
 
 
@@ -109,19 +106,19 @@ def read_graph_folders(spark: SparkSession, folder: str) -> DataFrame:
     return lines.select(subfolder.alias("folder"), F.col("_metadata.file_name").alias("file_name"), "line")
 
 
-def graph_name(folder: str) -> Column:
-    """The graph that a ``folder`` of ``read_graph_folders`` stands for.
+def folder_name(folder: str) -> Column:
+    """A ``folder`` of ``read_graph_folders``, which is escaped as in a URI, as the file system shows it."""
+    return F.url_decode(F.replace(F.col(folder), F.lit("+"), F.lit("%2B")))
 
-    That is the folder's own name, unless ``write_graph_folders`` made it. Its names are escaped twice more: by
-    that function, and by Spark as a partition value.
-    """
-    name = F.url_decode(F.replace(F.col(folder), F.lit("+"), F.lit("%2B")))
-    exported = F.replace(F.substring_index(name, "=", -1), F.lit("+"), F.lit("%2B"))
-    return (
-        F.when(name == _EMPTY_PARTITION, "")
-        .when(name.startswith("graph="), F.url_decode(F.url_decode(exported)))
-        .otherwise(name)
-    )
+
+def exported_folder(graph_name: str) -> Column:
+    """The subfolder in which ``write_graph_folders`` puts a graph."""
+    return F.concat(F.lit("graph="), _safe_name(F.col(graph_name)))
+
+
+def _safe_name(name: Column) -> Column:
+    """The name itself if every file system keeps it as it is, and otherwise its digest."""
+    return F.when(name.rlike(r"^[a-z0-9_-]{1,63}\z"), name).otherwise(F.sha2(name, 256))
 
 
 def _check_format(file_format: str) -> None:
