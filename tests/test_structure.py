@@ -57,6 +57,7 @@ def test_late_passes_that_touch_few_of_many_items(spark, awkward_dir, nbrs):
     assert_same_rows(structure.core_numbers(session, awkward_dir), brute_force.core_numbers(nbrs).items())
     expected = [(*edge, support) for edge, support in brute_force.truss(nbrs, 6).items()]
     assert_same_rows(cliques.prune_for_cliques(session, awkward_dir, k=6), expected)
+    assert_valid_coloring(dict(rows_of(structure.node_coloring(session, awkward_dir))), nbrs)
 
 
 def test_peeling_layers(either, awkward_dir, nbrs):

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from typing import Literal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+WIDE = "decimal(38, 0)"
+
 
 def total(values: Column | str) -> Column:
     """A sum that is 0, not null, over no rows."""
@@ -26,6 +29,18 @@ def n_pairs(count: str) -> Column:
     return F.expr(f"if({count} % 2 = 0, ({count} div 2) * ({count} - 1), {count} * (({count} - 1) div 2))")
 
 
+def wide_binomial(count: str, k: Literal[2, 3]) -> Column:
+    """The number of ways to choose 2 or 3 of ``count`` items, as an exact ``WIDE`` decimal.
+
+    The factors are divided before they are multiplied, because a decimal division would give up six digits.
+    """
+    factors = [f"({count} - {taken})" for taken in range(k)]
+    # Of any n consecutive numbers, exactly one is a multiple of n.
+    for n in range(2, k + 1):
+        factors[:n] = [f"({factor} div if({factor} % {n} = 0, {n}, 1))" for factor in factors[:n]]
+    return F.expr(" * ".join(f"CAST({factor} AS {WIDE})" for factor in factors))
+
+
 def share(part: Column, whole: Column) -> Column:
     """``part / whole``, or 0 where the whole is 0."""
     return F.coalesce(F.try_divide(part, whole), F.lit(0.0))

@@ -10,7 +10,7 @@ from tightknit.functions.numbers import total
 from tightknit.operators import cliques, neighborhoods
 from tightknit.operators.graph import Graph, HigherLists, node_degrees, orient_edges, simplify_edges
 from tightknit.plans.folders import list_names, touch
-from tightknit.plans.joins import NO_SKEW, stack
+from tightknit.plans.joins import NO_SKEW, count_metrics, stack
 from tightknit.plans.staging import measure, scratch
 from tightknit.sources.outputs import Output
 from tightknit.sources.tables import fingerprint, read_table
@@ -69,8 +69,8 @@ class StagedCliqueCount:
             case "nodes":
                 return node_degrees(self.read("edges"))
             case "lists":
-                graph = Graph(measure(self.read("edges")))
-                graph.degrees = measure(self.read("nodes"), total=F.sum("degree"), largest=F.max("degree"))
+                degrees = measure(self.read("nodes"), **count_metrics("degree"))
+                graph = Graph(measure(self.read("edges")), degrees=degrees)
                 return neighborhoods.prune_anchors(neighborhoods.higher_neighbors(orient_edges(graph)), self.k)
             case "pairs":
                 return neighborhoods.neighbor_pairs(self.read("lists"))

@@ -7,8 +7,9 @@ import itertools
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tightknit.operators.cells import cells_holding
 from tightknit.operators.graph import Graph, orient_edges
-from tightknit.plans.joins import NO_SKEW, attach, lookup
+from tightknit.plans.joins import NO_SKEW, attach, fits_broadcast, lookup
 from tightknit.plans.staging import Sized, release, stage
 
 # Clashes that outlast this many passes are probably travelling down long chains.
@@ -25,22 +26,29 @@ def color_nodes(graph: Graph) -> DataFrame:
     edges = stage(orient_edges(graph).selectExpr("lo.id AS lo", "hi.id AS hi")).df
     ends = edges.selectExpr("stack(2, lo, 1, hi, 0) AS (id, n)")
     colors = stage(ends.groupBy("id").agg(F.expr("int(sum(n)) AS highest")).withColumn("color", F.col("highest")))
-    chains = None
+    chains = changed = None
     for n_passes in itertools.count(1):
-        tagged = graph.attach(edges, colors, "lo", "hi")
-        clashing = stage(tagged.where("lo_color = hi_color").selectExpr("lo AS id").distinct())
+        clashes = _colored(graph, edges, colors, changed).where("lo_color = hi_color")
+        clashing = stage(clashes.selectExpr("lo AS id").distinct())
         if not clashing.n_rows:
             break
         if n_passes == _PATIENCE:
-            chains = _forced_chains(tagged)
-        colors = _recolor(colors, _choose_again(graph, tagged, clashing))
+            chains = _forced_chains(_colored(graph, edges, colors))
+        colors = _recolor(colors, _choose_again(graph, _colored(graph, edges, colors, clashing), clashing))
         if chains:
             heads = attach(chains.df, colors, ["head"])
             colors = _recolor(colors, heads.selectExpr("id", "int((head_color + distance) % 2) AS choice"))
-        release(clashing)
+        changed = None if chains else clashing
     return colors.df.select("id", "color")
 
 
+def _colored(graph: Graph, edges: DataFrame, colors: Sized, around: Sized | None = None) -> DataFrame:
+    """Edges with their ends' colours: at least those ``around`` some nodes, and no more if it saves a shuffle."""
+    if around and fits_broadcast(around) and not fits_broadcast(colors):
+        edges = cells_holding(edges, around)
+    return graph.attach(edges, colors, "lo", "hi")
+
+
 def _recolor(colors: Sized, choices: DataFrame) -> Sized:
     chosen = lookup(colors.df, colors.bounding(choices), ["id"], "left", NO_SKEW)
     updated = stage(chosen.selectExpr("id", "highest", "coalesce(choice, color) AS color"))

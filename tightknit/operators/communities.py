@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tightknit.functions.arrays import joined_ids
-from tightknit.functions.numbers import total
+from tightknit.functions.numbers import WIDE, total
 from tightknit.operators.cliques import list_cliques
 from tightknit.operators.components import connected_components, label_components
 from tightknit.operators.graph import Graph
@@ -26,8 +26,8 @@ def structural_clusters(graph: Graph, similarity: float = 0.5, min_strong: int =
     """
     # Squared and in whole numbers, so that an edge exactly at the threshold is not lost to rounding.
     bound = Fraction(similarity).limit_denominator(1000) ** 2
-    shared = (F.col("support") + 2).cast("decimal(38, 0)")
-    volume = (F.col("src_degree") + 1).cast("decimal(38, 0)") * (F.col("dst_degree") + 1)
+    shared = (F.col("support") + 2).cast(WIDE)
+    volume = (F.col("src_degree") + 1).cast(WIDE) * (F.col("dst_degree") + 1)
     is_strong = shared * shared * bound.denominator >= volume * bound.numerator
     strong = Graph(edge_support(graph).where(is_strong).select("src", "dst"))
 

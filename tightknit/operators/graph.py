@@ -75,13 +75,16 @@ class HigherLists:
         cls, oriented: DataFrame, scope: Sequence[str] = (), hubs: HotKeys | None = None, n_edges: int | None = None
     ) -> HigherLists:
         """Build and stage the lists from ``(lo, hi)`` edges."""
-        arrays = {"id": "nbrs", "value": "values"} if "value" in oriented.columns else {"id": "nbrs"}
-        entry = F.struct("hi.degree", "hi.id", *arrays.keys() - {"id"}).alias("entry")
+        fields, arrays = ["hi.degree", "hi.id"], ["entries.id AS nbrs"]
+        if "value" in oriented.columns:
+            fields.append("value")
+            arrays.append("entries.value AS values")
+        entries = oriented.select(*scope, F.col("lo.id").alias("id"), F.struct(*fields).alias("entry"))
         lists = (
-            spread(oriented.select(*scope, F.col("lo.id").alias("id"), entry), *scope, "id", n_rows=n_edges)
+            spread(entries, *scope, "id", n_rows=n_edges)
             .groupBy(*scope, "id")
             .agg(F.sort_array(F.collect_list("entry")).alias("entries"))
-            .select(*scope, "id", *[F.col("entries")[field].alias(name) for field, name in arrays.items()])
+            .selectExpr(*scope, "id", *arrays)
         )
         return cls(stage(lists, longest=F.max(F.size("nbrs"))), tuple(scope), hubs)
 
@@ -101,12 +104,14 @@ class Graph:
 
     ``edges`` must hold each edge once, with ``src < dst``; use ``from_rows`` for anything else. It may have a
     ``value`` column, such as a weight or a time. ``scope`` names columns that keep several graphs apart in one
-    table, so that one job handles all of them.
+    table, so that one job handles all of them; the counting operators in ``cliques`` and ``triangles`` honour it,
+    and the others expect a single graph. Pass ``degrees`` if they have been counted already.
     """
 
-    def __init__(self, edges: DataFrame | Sized, scope: Sequence[str] = ()):
+    def __init__(self, edges: DataFrame | Sized, scope: Sequence[str] = (), degrees: Sized | None = None):
         self.edges = edges if isinstance(edges, Sized) else stage(edges)
         self.scope = tuple(scope)
+        self._degrees = degrees
         self._shard_size = BLOCK_SIZE.get(self.spark)
 
     @classmethod
@@ -114,12 +119,6 @@ class Graph:
         """The graph of raw ``(src, dst)`` rows."""
         return cls(simplify_edges(rows, scope), scope)
 
-    def with_values(self, value: Column) -> Graph:
-        """The same graph with a new ``value`` on its edges. The degrees are not counted again."""
-        graph = Graph(self.edges.df.withColumn("value", value), self.scope)
-        graph.degrees = self.degrees
-        return graph
-
     @property
     def spark(self) -> SparkSession:
         return self.edges.df.sparkSession
@@ -127,7 +126,7 @@ class Graph:
     @cached_property
     def degrees(self) -> Sized:
         """``(id, degree)``."""
-        return stage_counts(node_degrees(self.edges.df, self.scope), "degree")
+        return self._degrees or stage_counts(node_degrees(self.edges.df, self.scope), "degree")
 
     @cached_property
     def hubs(self) -> HotKeys:

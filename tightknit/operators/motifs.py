@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tightknit.functions.numbers import n_pairs, total, totals
+from tightknit.functions.numbers import WIDE, n_pairs, total, totals, wide_binomial
 from tightknit.operators.cliques import clique_counts
 from tightknit.operators.graph import Graph
 from tightknit.operators.triangles import edge_support
@@ -25,31 +25,25 @@ _INDUCED = {
 
 def four_node_motifs(graph: Graph) -> DataFrame:
     """``(motif, n_sets)`` for the six connected shapes on four nodes, as exact 38-digit decimals."""
-    wide = "decimal(38, 0)"
-    # C(d, 3), with the divisions done on the factors, because a decimal division would give up six digits.
-    stars = graph.degrees.df.select(
-        F.when(F.expr("degree % 3 = 2"), n_pairs("degree").cast(wide) * F.expr("(degree - 2) div 3"))
-        .otherwise(F.call_function("div", n_pairs("degree"), F.lit(3)).cast(wide) * F.expr("degree - 2"))
-        .alias("stars")
-    )
+    stars = graph.degrees.df.select(wide_binomial("degree", 3).alias("stars"))
     # An edge is the middle of a path for each two different outer ends. A triangle's tail is met from two edges.
     around_edges = edge_support(graph).select(
-        F.expr(f"CAST(src_degree - 1 AS {wide}) * (dst_degree - 1) - support").alias("paths"),
-        F.expr(f"CAST(support AS {wide}) * (src_degree + dst_degree - 4)").alias("tailed_twice"),
-        n_pairs("support").cast(wide).alias("diamonds"),
+        F.expr(f"CAST(src_degree - 1 AS {WIDE}) * (dst_degree - 1) - support").alias("paths"),
+        F.expr(f"CAST(support AS {WIDE}) * (src_degree + dst_degree - 4)").alias("tailed_twice"),
+        wide_binomial("support", 2).alias("diamonds"),
     )
     ranked = graph.degree_arcs.withColumn("rises", F.expr("degree < nbr_degree OR (degree = nbr_degree AND id < nbr)"))
     wedges = _wedges_from_top(ranked, ["id"], graph.hubs)
-    cycles = wedges.groupBy("top", "far").count().select(n_pairs("count").cast(wide).alias("cycles"))
-    cliques = clique_counts(graph, [4]).select(F.col("n_cliques").cast(wide).alias("cliques"))
+    cycles = wedges.groupBy("top", "far").count().select(wide_binomial("count", 2).alias("cycles"))
+    cliques = clique_counts(graph, [4]).select(F.col("n_cliques").cast(WIDE).alias("cliques"))
 
     terms = stack([stars, around_edges, cycles, cliques])
     subgraphs = terms.agg(*totals(terms.columns))
     motifs = [
-        F.struct(F.lit(motif).alias("motif"), F.expr(formula).cast(wide).alias("n_sets"))
+        F.struct(F.lit(motif).alias("motif"), F.expr(formula).cast(WIDE).alias("n_sets"))
         for motif, formula in _INDUCED.items()
     ]
-    return subgraphs.withColumn("tailed", F.expr("tailed_twice / 2").cast(wide)).select(F.inline(F.array(*motifs)))
+    return subgraphs.withColumn("tailed", F.expr("tailed_twice / 2").cast(WIDE)).select(F.inline(F.array(*motifs)))
 
 
 def butterflies(memberships: DataFrame, group: str, member: str) -> DataFrame:

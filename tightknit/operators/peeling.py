@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from fractions import Fraction
 from typing import NamedTuple
 
@@ -19,23 +20,38 @@ from tightknit.plans.staging import Sized, measure, release, stage
 
 
 class _Triangles(NamedTuple):
-    """Triangles as cells of nodes or of edges, and ``(id, n_cells)`` for those items."""
+    """The triangles that are left, as cells of nodes or of edges, and ``(id, n_cells)`` for their items.
+
+    Once the counts are small enough to broadcast, ``cells`` may also hold triangles of items that are gone.
+    """
 
     cells: Sized
     counts: Sized
 
     @classmethod
-    def of(cls, cells: DataFrame, counts: DataFrame | None = None) -> _Triangles:
+    def of(cls, cells: DataFrame) -> _Triangles:
         staged = stage(cells)
-        counts = count_cells(staged.df) if counts is None else counts
-        return cls(staged, stage_counts(counts, "n_cells", fewest=F.min("n_cells")))
+        return cls.counted(staged, count_cells(staged.df))
+
+    @classmethod
+    def counted(cls, cells: Sized, counts: DataFrame) -> _Triangles:
+        return cls(cells, stage_counts(counts, "n_cells", fewest=F.min("n_cells")))
+
+    @property
+    def n_left(self) -> int:
+        return (self.counts.metrics["total"] or 0) // 3
 
     @property
     def density(self) -> Fraction:
-        return Fraction(self.cells.n_rows, max(self.counts.n_rows, 1))
+        return Fraction(self.n_left, max(self.counts.n_rows, 1))
 
-    def has_item_below(self, least: int) -> bool:
-        return self.counts.n_rows > 0 and self.counts.metrics["fewest"] < least
+    def trimmed(self, least: Callable[[_Triangles], int]) -> _Triangles:
+        """Drop the items below a threshold, which may depend on what is left, until there are none."""
+        left = self
+        while left.n_left and left.counts.metrics["fewest"] < least(left):
+            earlier, left = left, left.without_items_below(least(left))
+            release(*[table for table in earlier if table is not left.cells])
+        return left
 
     def without_items_below(self, least: int) -> _Triangles:
         """Drop at once every item with fewer than ``least`` triangles, and its triangles with it."""
@@ -45,7 +61,10 @@ class _Triangles(NamedTuple):
             if fits_broadcast(weak):
                 return self._without_few(weak)
         kept = self.counts.where(~is_weak).select("id")
-        return _Triangles.of(attach(cells, kept, cells.columns, "left_semi", hot=hot_keys(self.counts, "n_cells")))
+        left = attach(cells, kept, cells.columns, "left_semi", hot=hot_keys(self.counts, "n_cells"))
+        if fits_broadcast(kept) and 4 * self.n_left > self.cells.n_rows:
+            return _Triangles.counted(self.cells, count_cells(left))
+        return _Triangles.of(left)
 
     def _without_few(self, weak: Sized) -> _Triangles:
         """Late passes drop few of many items. Subtracting their triangles shuffles neither large table."""
@@ -53,7 +72,7 @@ class _Triangles(NamedTuple):
         losses = stage(count_cells(cells_holding(cells, weak)).withColumnRenamed("n_cells", "n_lost"))
         counts = lookup(self.counts.df, losses, ["id"], "left", NO_SKEW)
         counts = counts.selectExpr("id", "n_cells - coalesce(n_lost, 0) AS n_cells").where("n_cells > 0")
-        return _Triangles.of(attach(cells, weak, cells.columns, "left_anti"), counts)
+        return _Triangles.counted(stage(attach(cells, weak, cells.columns, "left_anti")), counts)
 
 
 def prune_for_cliques(graph: Graph, k: int) -> DataFrame:
@@ -63,10 +82,7 @@ def prune_for_cliques(graph: Graph, k: int) -> DataFrame:
     """
     check_sizes([k])
     edges, rows = numbered_triangles(graph)
-    left = _Triangles.of(rows.select(*SIDES))
-    while left.has_item_below(k - 2):
-        earlier, left = left, left.without_items_below(k - 2)
-        release(*earlier)
+    left = _Triangles.of(rows.select(*SIDES)).trimmed(lambda _: k - 2)
     return lookup(edges, left.counts, ["id"], hot=NO_SKEW).selectExpr("src", "dst", "n_cells AS support")
 
 
@@ -77,13 +93,11 @@ def densest_triangle_subgraph(graph: Graph, slack: float = 0.1) -> DataFrame:
     (Tsourakakis, 2015). The densest set met on the way is then trimmed until removing no single node helps.
     """
     best = left = _Triangles.of(triangles(graph))
-    while left.cells.n_rows:
+    while left.n_left:
         least = math.floor(3 * (1 + Fraction(slack)) * best.density) + 1
         left = left.without_items_below(least)
         best = max(best, left, key=lambda candidate: candidate.density)
-    while best.has_item_below(math.ceil(best.density)):
-        earlier, best = best, best.without_items_below(math.ceil(best.density))
-        release(*earlier)
+    best = best.trimmed(lambda left: math.ceil(left.density))
     return best.counts.df.selectExpr("id", "n_cells AS n_triangles")
 
 

@@ -54,7 +54,7 @@ def valued_triangles(graph: Graph) -> DataFrame:
 
 def numbered_triangles(graph: Graph) -> tuple[DataFrame, DataFrame]:
     """The edges as ``(src, dst, id)`` under new unique ids, and the triangles with those ids as ``SIDES``."""
-    numbered = graph.with_values(F.monotonically_increasing_id())
+    numbered = Graph(graph.edges.df.withColumn("value", F.monotonically_increasing_id()), graph.scope, graph.degrees)
     return numbered.edges.df.withColumnRenamed("value", "id"), valued_triangles(numbered)
 
 
@@ -96,4 +96,5 @@ def heaviest_triangles(graph: Graph, count: int) -> DataFrame:
         top = stage(scored.orderBy(*order).limit(count))
         if top.n_rows == count or heavy.edges.n_rows == graph.edges.n_rows:
             break
+    # At most ``count`` rows, so one window holds them.
     return top.df.select(F.row_number().over(Window.orderBy(*order)).alias("place"), "*")

@@ -45,9 +45,14 @@ def fits_broadcast(table: Sized) -> bool:
     return table.n_bytes <= BROADCAST_BYTES.get(table.df.sparkSession)
 
 
+def count_metrics(count: str) -> dict[str, Column]:
+    """The aggregates of a count column that ``hot_keys`` needs."""
+    return {"total": F.sum(count), "largest": F.max(count)}
+
+
 def stage_counts(counts: DataFrame, count: str, **metrics: Column) -> Sized:
-    """Stage one count per key, with the ``total`` and ``largest`` that ``hot_keys`` needs."""
-    return stage(counts, total=F.sum(count), largest=F.max(count), **metrics)
+    """Stage one count per key, with its ``count_metrics``."""
+    return stage(counts, **count_metrics(count), **metrics)
 
 
 def hot_keys(counts: Sized, count: str) -> HotKeys:
