@@ -1,6 +1,8 @@
-"""Sessions and data folders shared by all tests."""
+"""Sessions and data folders shared by all tests, and a way to run tests side by side."""
 
+import inspect
 import os
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -9,6 +11,8 @@ from tests.support import tables
 from tightknit import build_session
 from tightknit.settings import BLOCK_SIZE, BROADCAST_BYTES, TASK_ROWS
 
+_OUTCOME = pytest.StashKey[Future]()
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -70,3 +74,37 @@ def awkward_dir(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return tables.write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="module", autouse=True)
+def start_concurrent_tests(request, tmp_path_factory):
+    """Start a module's tests that are marked ``concurrent`` all at once.
+
+    On inputs this small a job mostly waits for Spark's planner, which leaves the cores idle. Such tests may use
+    their parameters, ``either``, ``tmp_path`` and fixtures of module or session scope.
+    """
+
+    def argument(item, name):
+        parameters = item.callspec.params if hasattr(item, "callspec") else {}
+        if name == "either":
+            return request.getfixturevalue(parameters[name])
+        if name == "tmp_path":
+            return tmp_path_factory.mktemp("concurrent")
+        return parameters[name] if name in parameters else request.getfixturevalue(name)
+
+    pool = ThreadPoolExecutor(6)
+    for item in request.session.items:
+        if item.module is request.module and item.get_closest_marker("concurrent"):
+            arguments = {name: argument(item, name) for name in inspect.signature(item.function).parameters}
+            item.stash[_OUTCOME] = pool.submit(item.function, **arguments)
+    yield
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.hookimpl(tryfirst=True)
+def pytest_pyfunc_call(pyfuncitem):
+    """Take the outcome of a test that has been started already, raising whatever it raised."""
+    if _OUTCOME in pyfuncitem.stash:
+        pyfuncitem.stash[_OUTCOME].result()
+        return True
+    return None

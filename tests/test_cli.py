@@ -14,11 +14,13 @@ def test_flags_become_typed_parameters():
     assert arguments.strict is True
 
 
-@pytest.mark.parametrize("name", cli.all_jobs())
-def test_every_job_has_help(name, capsys):
-    with pytest.raises(SystemExit, match="0"):
-        cli.main([name, "--help"])
-    assert name in capsys.readouterr().out and name in cli.build_parser().format_help()
+def test_every_job_has_help(capsys):
+    parser = cli.build_parser()
+    overview = parser.format_help()
+    for name in cli.all_jobs():
+        with pytest.raises(SystemExit, match="0"):
+            parser.parse_args([name, "--help"])
+        assert name in capsys.readouterr().out and name in overview
 
 
 def test_counting_a_text_file(spark, tmp_path):

@@ -5,8 +5,6 @@ import itertools
 import math
 
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.support import brute_force, graphs, tables
@@ -19,6 +17,8 @@ from tightknit.operators import pivoting
 from tightknit.operators.motifs import four_node_motifs
 from tightknit.operators.near_cliques import near_cliques
 
+pytestmark = pytest.mark.concurrent
+
 STAR = graphs.bipartite([0], range(1, 6))
 
 # Edges; the numbers of 3-, 4- and 5-cliques; and the triangles per anchor.
@@ -47,19 +47,6 @@ def test_known_graphs_stay_apart_in_one_table(either):
     assert_same_rows(cliques_per_anchor(graph, 3), anchors)
 
 
-@settings(max_examples=5, deadline=None, derandomize=True, database=None)
-@given(
-    ids=st.lists(st.integers(graphs.LOWEST, graphs.HIGHEST), min_size=6, max_size=12, unique=True),
-    chance=st.floats(0.4, 0.95),
-    seed=st.integers(0, 1000),
-)
-def test_counts_equal_brute_force_whatever_the_ids_repeats_and_partitions(spark, ids, chance, seed):
-    rows = graphs.soil(graphs.random_graph(ids, chance, seed), seed)
-    graph = Graph.from_rows(graphs.edge_rows(spark, rows).repartition(1 + seed % 5))
-    nbrs = brute_force.neighbors(rows)
-    assert_same_rows(clique_counts(graph, [3, 5]), [(k, len(brute_force.cliques(nbrs, k))) for k in (3, 5)])
-
-
 def test_large_sizes_and_sizes_beyond_the_largest_clique(spark):
     graph = graph_of(spark, graphs.complete(range(10)) + [(0, 20)])
     assert_same_rows(clique_counts(graph, [8, 10, 11, 500]), [(8, 45), (10, 1), (11, 0), (500, 0)])

@@ -11,6 +11,8 @@ from tests.support.compare import assert_same_rows, rows_of
 from tightknit.jobs import estimates, streams
 from tightknit.operators import sampling
 
+pytestmark = pytest.mark.concurrent
+
 EDGES = [
     *graphs.mixed_graph(),
     *[edge for n in range(60) for edge in graphs.random_graph(range(1000 + 12 * n, 1016 + 12 * n), 0.85, n)],

@@ -8,6 +8,8 @@ from tests.support import brute_force, graphs, tables
 from tests.support.compare import assert_same_rows, rows_of
 from tightknit.jobs import learning
 
+pytestmark = pytest.mark.concurrent
+
 
 def holdout_auc(scores, rows):
     """The area under the ROC curve, for rows that start with their id and end with label and holdout."""

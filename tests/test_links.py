@@ -12,6 +12,8 @@ from tightknit import Graph
 from tightknit.operators.similarity import similar_neighborhoods
 from tightknit.operators.suggestions import suggest_neighbors
 
+pytestmark = pytest.mark.concurrent
+
 
 @pytest.mark.parametrize("hub_degree, count", [(1, 5), (9, 1), (16, 3)])
 def test_suggestions_do_not_depend_on_which_nodes_count_as_hubs(spark, hub_degree, count):

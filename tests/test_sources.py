@@ -8,6 +8,8 @@ from tightknit import read_edges, write_edges
 from tightknit.jobs import cliques, edges, links, neighborhoods
 from tightknit.sources.edge_files import FORMATS, parse_edge_lines
 
+pytestmark = pytest.mark.concurrent
+
 
 def test_every_kind_of_line_is_parsed(spark):
     lines = spark.createDataFrame([row[:1] for row in tables.LINES], "line string")
@@ -21,6 +23,11 @@ def test_edges_survive_export_and_import(spark, tmp_path, file_format):
     assert_same_rows(read_edges(spark, f"{tmp_path}/edges", file_format), rows)
 
 
+def test_a_null_end_is_not_silently_lost_in_text(spark, tmp_path):
+    with pytest.raises(Exception, match="cannot hold a null end"):
+        write_edges(graphs.edge_rows(spark, [(1, 2), (1, None)]), f"{tmp_path}/edges", "text")
+
+
 def test_an_unknown_format_is_rejected(spark, tmp_path):
     with pytest.raises(ValueError, match="unknown edge format"):
         write_edges(graphs.edge_rows(spark, [(1, 2)]), str(tmp_path), "xml")

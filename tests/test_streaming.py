@@ -15,6 +15,8 @@ from tightknit.streaming.feed import replay
 from tightknit.streaming.lists import AnchorSubgraphs, PairCounts
 from tightknit.streaming.triangles import NewTriangles, TriangleCounts, WeeklyTriangles
 
+pytestmark = pytest.mark.concurrent
+
 # Each job with the column by which its feed arrives, and its final result.
 JOBS = {
     PairCounts: ("list_id", streams_sql.PAIR_COUNTS),

@@ -16,6 +16,8 @@ from tightknit.operators.cores import core_numbers
 from tightknit.operators.peeling import densest_triangle_subgraph
 from tightknit.settings import BROADCAST_BYTES, TASK_ROWS
 
+pytestmark = pytest.mark.concurrent
+
 
 @pytest.fixture(scope="module")
 def nbrs(awkward_dir):
@@ -84,15 +86,15 @@ def test_components_of_long_paths_and_a_hub(either):
     assert_same_rows(connected_components(graphs.edge_rows(either, rows).where("src <> dst")), expected)
 
 
-@pytest.mark.parametrize("session, chance", [("spark", 0.35), ("large", 0.6)])
-def test_densest_subgraph_is_near_the_best_and_cannot_be_trimmed(request, session, chance):
+@pytest.mark.parametrize("chance", [0.35, 0.6])
+def test_densest_subgraph_is_near_the_best_and_cannot_be_trimmed(either, chance):
     rows = graphs.soil(graphs.random_graph(range(13), chance, 5))
     triangles = [set(triangle) for triangle in brute_force.cliques(brute_force.neighbors(rows), 3)]
 
     def density(nodes):
         return Fraction(sum(triangle <= set(nodes) for triangle in triangles), len(nodes))
 
-    counts = dict(rows_of(densest_triangle_subgraph(graph_of(request.getfixturevalue(session), rows))))
+    counts = dict(rows_of(densest_triangle_subgraph(graph_of(either, rows))))
     best = max(density(nodes) for size in range(3, 14) for nodes in itertools.combinations(range(13), size))
     assert counts == brute_force.memberships(triangle for triangle in triangles if triangle <= counts.keys())
     assert density(counts) >= Fraction(3, 10) * best > 0

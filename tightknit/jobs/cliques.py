@@ -11,7 +11,7 @@ from tightknit.jobs.inputs import contact_graph, copurchases
 from tightknit.operators import changes, cliques, peeling, pivoting, temporal
 from tightknit.operators.graph import Graph
 from tightknit.operators.near_cliques import near_cliques
-from tightknit.plans.joins import NO_SKEW, lookup, stack
+from tightknit.plans.joins import NO_SKEW, lookup, union
 from tightknit.plans.ranking import top_per_group
 from tightknit.plans.staging import stage, tidy
 from tightknit.sources import edge_files
@@ -105,7 +105,7 @@ def clique_count_update(
     changed = stage(changes.effective_changes(changes.initial_states(graph.edges.df), winners))
     update = output.write(
         "update",
-        stack([before.withColumnRenamed("n_cliques", "n_before"), changes.clique_changes(graph.edges, changed, k)])
+        union([before.withColumnRenamed("n_cliques", "n_before"), changes.clique_changes(graph.edges, changed, k)])
         .groupBy("k")
         .agg(*totals(("n_before", "n_lost", "n_gained")))
         .withColumn("n_after", F.expr("n_before - n_lost + n_gained")),
@@ -193,10 +193,10 @@ def _counts_per_folder(input_dir: str, sizes: list[int], output: Output) -> Data
     lines = edge_files.stage_edge_lines(edge_files.read_graph_folders(output.spark, input_dir))
     graph = Graph.from_rows(output.quarantine(lines, edge_files.line_fault()), scope=["folder"])
     # Every folder takes part, so that a graph without edges gets its zeros.
-    nodes = stack([graph.degrees.df, lines.select("folder")]).groupBy("folder")
+    nodes = union([graph.degrees.df, lines.select("folder")]).groupBy("folder")
     extents = nodes.agg(F.count("id").alias("n_nodes"), F.expr("sum(degree) div 2 AS n_edges"))
     return (
-        stack([extents.withColumn("k", F.explode(F.lit(sizes))), cliques.clique_counts(graph, sizes)])
+        union([extents.withColumn("k", F.explode(F.lit(sizes))), cliques.clique_counts(graph, sizes)])
         .groupBy("folder", "k")
         .agg(*totals(("n_nodes", "n_edges", "n_cliques")))
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tightknit.functions.times import utc_month
 from tightknit.operators import graph, profile
-from tightknit.plans.joins import stack
+from tightknit.plans.joins import union
 from tightknit.plans.staging import stage, tidy
 from tightknit.sources.edge_files import FORMATS, line_fault, read_edges, stage_edge_lines, write_edges
 from tightknit.sources.outputs import Output
@@ -53,7 +53,7 @@ def edge_list_roundtrip(
     edges = stage(simplify_edges(spark, data_dir)).df
     for file_format in formats:
         write_edges(edges, output.path(file_format), file_format, mode="overwrite")
-    return stack(
+    return union(
         read_edges(spark, output.path(file_format), file_format).select(F.lit(file_format).alias("file_format"), "*")
         for file_format in formats
     )

@@ -10,7 +10,7 @@ from tightknit.functions.numbers import total
 from tightknit.operators import cliques, neighborhoods
 from tightknit.operators.graph import Graph, HigherLists, node_degrees, orient_edges, simplify_edges
 from tightknit.plans.folders import list_names, touch
-from tightknit.plans.joins import NO_SKEW, count_metrics, stack
+from tightknit.plans.joins import NO_SKEW, count_metrics, union
 from tightknit.plans.staging import measure, scratch
 from tightknit.sources.outputs import Output
 from tightknit.sources.tables import fingerprint, read_table
@@ -60,7 +60,7 @@ class StagedCliqueCount:
     def totals(self) -> DataFrame:
         """``(stage, total)`` of a finished run: each stage's rows, and for the last one the cliques."""
         amounts = {name: total("n_cliques") if name == "cliques" else F.count("*") for name in STAGES}
-        return stack(self.read(name).agg(F.lit(name).alias("stage"), n.alias("total")) for name, n in amounts.items())
+        return union(self.read(name).agg(F.lit(name).alias("stage"), n.alias("total")) for name, n in amounts.items())
 
     def _compute(self, name: str) -> DataFrame:
         match name:

@@ -11,7 +11,7 @@ from tightknit.functions.edges import arcs, change_fault
 from tightknit.operators.cliques import clique_values
 from tightknit.operators.graph import Graph, undirected
 from tightknit.operators.triangles import valued_triangles
-from tightknit.plans.joins import NO_SKEW, attach, lookup, stack
+from tightknit.plans.joins import NO_SKEW, attach, lookup, union
 from tightknit.plans.staging import Sized, stage
 
 # What a batch did to an edge. Or-ing these over a clique's edges gives exactly ADDED if the batch created the
@@ -59,7 +59,7 @@ def effective_changes(stored: DataFrame, winners: Sized) -> DataFrame:
     known = lookup(stored, winners.select("src", "dst"), ["src", "dst"], "left_semi", NO_SKEW)
     version = F.struct("changed_at", "change_id", "present")
     return (
-        stack([known.withColumn("is_stored", F.lit(True)), winners.df])
+        union([known.withColumn("is_stored", F.lit(True)), winners.df])
         .groupBy("src", "dst")
         .agg(F.max(F.when(F.col("is_stored"), version)).alias("before"), F.max(version).alias("after"))
         .where("after.present <> coalesce(before.present, false)")
@@ -78,7 +78,7 @@ def graph_around(changed: DataFrame, others: DataFrame, share: float, scope: Seq
         return Graph(changed.unionByName(others), scope)
     touched = stage(changed.select(*scope, F.explode(F.array("src", "dst")).alias("id")).distinct())
     reached = lookup(others.select(*scope, arcs()), touched, [*scope, "id"], "left_semi")
-    votes = stack([reached.selectExpr(*scope, "nbr AS id", "1 AS n"), touched.df.withColumn("n", F.lit(2))])
+    votes = union([reached.selectExpr(*scope, "nbr AS id", "1 AS n"), touched.df.withColumn("n", F.lit(2))])
     region = stage(votes.groupBy(*scope, "id").agg(F.sum("n").alias("n")).where("n >= 2").drop("n"))
     inside = attach(others, region, ["src", "dst"], "left_semi", scope)
     return Graph(changed.unionByName(inside), scope)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tightknit.functions.arrays import after, once, value_of
 from tightknit.functions.numbers import total, totals
 from tightknit.operators.graph import Graph, HigherLists
-from tightknit.plans.joins import stack
+from tightknit.plans.joins import union
 from tightknit.plans.staging import stage
 
 # Joins in one plan before the frontier is staged.
@@ -101,7 +101,7 @@ def clique_counts(graph: Graph, sizes: Iterable[int]) -> DataFrame:
     ]
     scopes = graph.degrees.df.select(*graph.scope).distinct() if graph.scope else graph.spark.range(1, numPartitions=1)
     zeros = scopes.select(*graph.scope, F.explode(F.lit(sizes)).alias("k"))
-    return stack([*found, zeros]).groupBy(*graph.scope, "k").agg(total("n").alias("n_cliques"))
+    return union([*found, zeros]).groupBy(*graph.scope, "k").agg(total("n").alias("n_cliques"))
 
 
 def cliques_per_anchor(graph: Graph, k: int) -> DataFrame:
@@ -122,7 +122,7 @@ def cliques_per_node(graph: Graph, sizes: Iterable[int]) -> DataFrame:
         for k, frontier in frontiers(start, graph.higher, sizes)
     ]
     counts = totals(f"n_cliques_{k}" for k in sizes)
-    return stack([graph.degrees.df, *credits]).groupBy(*graph.scope, "id").agg(F.max("degree").alias("degree"), *counts)
+    return union([graph.degrees.df, *credits]).groupBy(*graph.scope, "id").agg(F.max("degree").alias("degree"), *counts)
 
 
 def clique_values(graph: Graph, sizes: Iterable[int], combine: Callable[[Column, Column], Column]) -> DataFrame:
@@ -153,4 +153,4 @@ def clique_values(graph: Graph, sizes: Iterable[int], combine: Callable[[Column,
             frontier = stage(frontier).df
         if k in sizes:
             found.append(frontier.select(*graph.scope, F.lit(k).alias("k"), F.explode("folded").alias("value")))
-    return stack(found)
+    return union(found)

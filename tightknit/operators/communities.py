@@ -13,7 +13,7 @@ from tightknit.operators.cliques import list_cliques
 from tightknit.operators.components import connected_components, label_components
 from tightknit.operators.graph import Graph
 from tightknit.operators.triangles import edge_support, sides, triangles
-from tightknit.plans.joins import NO_SKEW, gather, lookup, stack
+from tightknit.plans.joins import NO_SKEW, gather, lookup, union
 from tightknit.plans.staging import stage
 
 
@@ -39,7 +39,7 @@ def structural_clusters(graph: Graph, similarity: float = 0.5, min_strong: int =
 
     offers = strong.lookup(strong.arcs(), named).selectExpr("nbr AS id", "component_id AS offer")
     return (
-        stack([graph.degrees.df.select("id"), named.df, offers])
+        union([graph.degrees.df.select("id"), named.df, offers])
         .groupBy("id")
         .agg(
             F.expr("count(component_id) > 0 AS is_core"),
@@ -58,7 +58,7 @@ def ego_components(graph: Graph) -> DataFrame:
     labels = label_components(gather(sides(triangles(graph)), "apex", graph.hubs), scope=["apex"])
     circles = labels.groupBy("apex", "root").count().selectExpr("apex AS id", "count AS size")
     return (
-        stack([graph.degrees.df, circles])
+        union([graph.degrees.df, circles])
         .groupBy("id")
         .agg(
             F.max("degree").alias("degree"),

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tightknit.operators.kernels import contract_chunks
-from tightknit.plans.joins import attach, hot_keys, lookup, stage_counts
+from tightknit.plans.joins import ROWS_PER_PARTITION, attach, hot_keys, lookup, stage_counts
 from tightknit.plans.staging import Sized, stage
 from tightknit.settings import TASK_ROWS
 
@@ -41,7 +41,9 @@ def label_components(edges: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
         if not merged.metrics["n_links"]:
             break
         links = merged.df.where(is_link).selectExpr(*scope, "piece AS src", "root AS dst")
-        edges = links.coalesce(math.ceil(merged.metrics["n_links"] / _LINKS_PER_PARTITION))
+        # Few links may lie in a large table, whose scan needs its share of tasks all the same.
+        n_tasks = max(merged.metrics["n_links"] / _LINKS_PER_PARTITION, merged.n_rows / ROWS_PER_PARTITION)
+        edges = links.coalesce(math.ceil(n_tasks))
 
     # From the last pass backwards, so that each table is joined once and the largest one last.
     final = passes.pop()

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tightknit.functions.edges import arcs, both_ways, sorted_ends
 from tightknit.functions.nodes import degree_order, node
-from tightknit.plans.joins import HotKeys, attach, fits_broadcast, hot_keys, lookup, spread, stage_counts
+from tightknit.plans.joins import HotKeys, attach, fits_broadcast, hot_keys, lookup, reusable, spread, stage_counts
 from tightknit.plans.pairing import pairs_within
 from tightknit.plans.staging import Sized, stage
 from tightknit.settings import BLOCK_SIZE
@@ -138,27 +138,28 @@ class Graph:
         """Each node's higher neighbours."""
         return HigherLists.collect(orient_edges(self), self.scope, self.hubs, self.edges.n_rows)
 
-    @cached_property
-    def adjacency(self) -> Sized:
-        """``(id, degree, shard, nbrs)``: all neighbours, hashed into ``n_shards`` sorted lists of bounded length."""
-        rows = self.lookup(self.arcs(), self.degrees)
-        shard = F.pmod(F.xxhash64("nbr"), self.n_shards("degree")).alias("shard")
-        nbrs = F.sort_array(F.collect_list("nbr")).alias("nbrs")
-        return stage(rows.groupBy(*self.scope, "id", "degree", shard).agg(nbrs))
-
     @cached_property
     def degree_arcs(self) -> DataFrame:
-        """``(id, nbr, degree, nbr_degree)`` for both directions of every edge. Staged only if that took shuffles."""
-        tagged = self.attach(self.edges.df, self.degrees, "src", "dst")
-        if not fits_broadcast(self.degrees):
-            tagged = stage(tagged).df
+        """``(id, nbr, degree, nbr_degree)`` for both directions of every edge."""
+        tagged = reusable(self.attach(self.edges.df, self.degrees, "src", "dst"), self.degrees)
         ends = {"id": ("src", "dst"), "nbr": ("dst", "src")}
         degrees = {"degree": ("src_degree", "dst_degree"), "nbr_degree": ("dst_degree", "src_degree")}
         return tagged.select(*self.scope, both_ways(**ends, **degrees))
 
-    def n_shards(self, degree: str) -> Column:
-        """The number of lists over which ``adjacency`` spreads a node of this degree."""
-        return F.ceil(F.col(degree) / self._shard_size)
+    def adjacency(self, nodes: DataFrame) -> Sized:
+        """``(id, shard, nbrs)``: all neighbours of the nodes ``(id, degree)``, hashed into bounded, sorted lists."""
+        rows = self.lookup(self.arcs(), stage(nodes.select(*self.scope, "id", "degree").distinct()))
+        shard = F.pmod(F.xxhash64("nbr"), self.n_shards()).alias("shard")
+        return stage(rows.groupBy(*self.scope, "id", shard).agg(F.sort_array(F.collect_list("nbr")).alias("nbrs")))
+
+    def n_shards(self) -> Column:
+        """The number of lists over which ``adjacency`` spreads a node, given its ``degree``."""
+        return F.ceil(F.col("degree") / self._shard_size)
+
+    def with_neighbors(self, rows: DataFrame) -> DataFrame:
+        """Repeat each row ``(id, degree)`` for every shard of that node, with the shard as ``nbrs``."""
+        shards = rows.withColumn("shard", F.explode(F.sequence(F.lit(0), self.n_shards() - 1)))
+        return lookup(shards, self.adjacency(rows), [*self.scope, "id", "shard"]).drop("shard")
 
     def arcs(self) -> DataFrame:
         """``(id, nbr)`` for both directions of every edge."""

@@ -9,7 +9,7 @@ from tightknit.functions.numbers import WIDE, n_pairs, total, totals, wide_binom
 from tightknit.operators.cliques import clique_counts
 from tightknit.operators.graph import Graph
 from tightknit.operators.triangles import edge_support
-from tightknit.plans.joins import HotKeys, attach, hot_keys, lookup, stack, stage_counts
+from tightknit.plans.joins import HotKeys, attach, hot_keys, lookup, reusable, stage_counts, union
 from tightknit.plans.staging import stage
 
 # How the number of sets that induce each motif follows from the numbers of (not necessarily induced) subgraphs.
@@ -37,7 +37,7 @@ def four_node_motifs(graph: Graph) -> DataFrame:
     cycles = wedges.groupBy("top", "far").count().select(wide_binomial("count", 2).alias("cycles"))
     cliques = clique_counts(graph, [4]).select(F.col("n_cliques").cast(WIDE).alias("cliques"))
 
-    terms = stack([stars, around_edges, cycles, cliques])
+    terms = union([stars, around_edges, cycles, cliques])
     subgraphs = terms.agg(*totals(terms.columns))
     motifs = [
         F.struct(F.lit(motif).alias("motif"), F.expr(formula).cast(WIDE).alias("n_sets"))
@@ -58,7 +58,7 @@ def butterflies(memberships: DataFrame, group: str, member: str) -> DataFrame:
     for column in ("group", "member"):
         tagged = tagged.withColumn("is_group", F.lit(column == "group"))
         tagged = attach(tagged, degrees, [column], scope=["is_group"], hot=hubs)
-    ranked = tagged.selectExpr(
+    ranked = reusable(tagged, degrees).selectExpr(
         """stack(2, true, group, member, member_degree, group_degree < member_degree,
                     false, member, group, group_degree, group_degree >= member_degree)
            AS (is_group, id, nbr, nbr_degree, rises)"""
@@ -73,7 +73,7 @@ def butterflies(memberships: DataFrame, group: str, member: str) -> DataFrame:
     middles = lookup(wedges.where("NOT is_group"), shared, ["is_group", "top", "far"], hot=hot_keys(shared, "count"))
     members = degrees.df.where("NOT is_group").select("id", "degree")
     return (
-        stack([members, as_ends, middles.selectExpr("id", "count - 1 AS n")])
+        union([members, as_ends, middles.selectExpr("id", "count - 1 AS n")])
         .groupBy(F.col("id").alias(member))
         .agg(F.max("degree").alias("n_groups"), total("n").alias("n_butterflies"))
     )

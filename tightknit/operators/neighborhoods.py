@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tightknit.functions.arrays import once
 from tightknit.functions.edges import sorted_ends
-from tightknit.functions.nodes import checked, degree_order, distinct_nodes, pairing_fault, scattering_fault
+from tightknit.functions.nodes import checked, degree_order, distinct_nodes, node, pairing_fault, scattering_fault
 from tightknit.operators.graph import Graph, orient_edges
 from tightknit.plans.joins import lookup, spread
 from tightknit.plans.staging import Sized, stage
@@ -24,7 +24,9 @@ from tightknit.settings import BLOCK_SIZE
 
 def higher_neighbors(oriented: DataFrame) -> DataFrame:
     """``(anchor, nbrs)``: the nodes that follow each node in degree order and are adjacent to it."""
-    return oriented.groupBy(F.col("lo").alias("anchor")).agg(F.collect_list("hi").alias("nbrs"))
+    # Grouping by the fields is much faster than by the struct.
+    lists = oriented.select("lo.*", "hi").groupBy("id", "degree").agg(F.collect_list("hi").alias("nbrs"))
+    return lists.select(node("id", "degree").alias("anchor"), "nbrs")
 
 
 def prune_anchors(lists: DataFrame, k: int) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tightknit.functions.edges import sorted_ends
 from tightknit.functions.numbers import n_pairs, share, total
 from tightknit.operators.graph import Graph
-from tightknit.plans.joins import attach, lookup, stack
+from tightknit.plans.joins import attach, lookup, union
 from tightknit.plans.staging import Sized, stage
 
 PAIR = ("a", "b")
@@ -33,17 +33,12 @@ def common_neighbors(graph: Graph, pairs: DataFrame) -> DataFrame:
     The neighbours of the end with the lower degree are tested against the other, so pairing a node with a hub
     costs only that node's degree. Between two hubs, each shard of the list is a unit of work of its own.
     """
-    lower_first = F.col("a_degree") <= F.col("b_degree")
-    shards = (
-        pairs.withColumn("fewer", F.least("a_degree", "b_degree"))
-        .where("fewer > 0")
-        .select(
-            F.when(lower_first, F.col("a")).otherwise(F.col("b")).alias("id"),
-            F.when(lower_first, F.col("b")).otherwise(F.col("a")).alias("other"),
-            F.explode(F.sequence(F.lit(0), graph.n_shards("fewer") - 1)).alias("shard"),
-        )
+    lower_ends = pairs.where("a_degree > 0 AND b_degree > 0").selectExpr(
+        "if(a_degree <= b_degree, a, b) AS id",
+        "if(a_degree <= b_degree, b, a) AS other",
+        "least(a_degree, b_degree) AS degree",
     )
-    tests = lookup(shards, graph.adjacency, ["id", "shard"]).select("id", "other", F.explode("nbrs").alias("nbr"))
+    tests = graph.with_neighbors(lower_ends).selectExpr("id", "other", "explode(nbrs) AS nbr")
     tests = tests.select("*", *sorted_ends("other", "nbr"))
     common = lookup(tests, graph.edges.select("src", "dst"), ["src", "dst"], "left_semi")
     return common.selectExpr("least(id, other) AS a", "greatest(id, other) AS b", "nbr AS id")
@@ -68,7 +63,7 @@ def link_scores(graph: Graph, pairs: DataFrame) -> DataFrame:
     located = stage(mark_edges(graph, locate_pairs(graph, pairs))).df
     common = graph.lookup(common_neighbors(graph, located), graph.degrees)
     return (
-        stack([located, common])
+        union([located, common])
         .groupBy(*PAIR)
         .agg(
             *[F.max(column).alias(column) for column in ("a_degree", "b_degree", "is_edge")],
@@ -85,7 +80,7 @@ def clique_gain(graph: Graph, pairs: DataFrame) -> DataFrame:
     absent = stage(mark_edges(graph, locate_pairs(graph, pairs)).where("NOT is_edge")).df
     common = stage(common_neighbors(graph, absent))
     return (
-        stack([absent.select(*PAIR), common.df, induced_edges(graph, common, PAIR)])
+        union([absent.select(*PAIR), common.df, induced_edges(graph, common, PAIR)])
         .groupBy(*PAIR)
         .agg(F.count("id").alias("new_triangles"), F.count("src").alias("new_cliques_4"))
     )
@@ -107,7 +102,7 @@ def group_cohesion(graph: Graph, memberships: DataFrame) -> DataFrame:
     members = stage(memberships.select("group_id", "id").dropna().distinct())
     with_degrees = lookup(members.df, graph.degrees, ["id"], "left")
     groups = (
-        stack([with_degrees, induced_edges(graph, members, ["group_id"])])
+        union([with_degrees, induced_edges(graph, members, ["group_id"])])
         .groupBy("group_id")
         .agg(F.count("id").alias("n_members"), F.count("src").alias("n_inner"), total("degree").alias("volume"))
     )

@@ -15,7 +15,7 @@ from tightknit.operators.cells import cells_holding, count_cells
 from tightknit.operators.cliques import check_sizes
 from tightknit.operators.graph import Graph
 from tightknit.operators.triangles import SIDES, numbered_triangles, triangles
-from tightknit.plans.joins import NO_SKEW, attach, fits_broadcast, hot_keys, lookup, stack, stage_counts
+from tightknit.plans.joins import NO_SKEW, attach, fits_broadcast, hot_keys, lookup, stage_counts, union
 from tightknit.plans.staging import Sized, measure, release, stage
 
 
@@ -118,12 +118,12 @@ def peeling_layers(graph: Graph) -> DataFrame:
         staying = nodes.where(~removed)
         edges = stage(graph.attach(edges.df, staying.select("id"), "src", "dst", how="left_semi"))
         ends = edges.df.selectExpr("explode(array(src, dst)) AS id", "1 AS n")
-        counts = stack([staying.df, ends]).groupBy("id").agg(F.max("degree").alias("degree"), total("n").alias("left"))
+        counts = union([staying.df, ends]).groupBy("id").agg(F.max("degree").alias("degree"), total("n").alias("left"))
         nodes = stage(counts, largest=F.max("left"))
 
-    placed = stage(stack(layers))
+    placed = stage(union(layers))
     earlier_ends = graph.attach(graph.edges.df, placed, "src", "dst").selectExpr(
         "if(src_layer < dst_layer OR (src_layer = dst_layer AND src_degree <= dst_degree), src, dst) AS id", "1 AS n"
     )
-    by_node = stack([placed.df, earlier_ends]).groupBy("id")
+    by_node = union([placed.df, earlier_ends]).groupBy("id")
     return by_node.agg(F.max("layer").alias("layer"), total("n").alias("n_later"))

@@ -20,7 +20,7 @@ from tightknit.functions.arrays import once
 from tightknit.operators.cliques import check_sizes
 from tightknit.operators.graph import Graph
 from tightknit.operators.triangles import triangles
-from tightknit.plans.joins import stack
+from tightknit.plans.joins import union
 from tightknit.plans.staging import stage
 
 Goal = Literal["all", "maximal", "maximum"]
@@ -52,7 +52,7 @@ def maximal_cliques(graph: Graph, min_size: int = 3) -> DataFrame:
     covered = leaves.where("size(held) + size(pivots) > 3").selectExpr(
         "sort_array(concat(slice(held, 2, size(held)), pivots)) AS members", "false AS stands"
     )
-    verdicts = stack([found, covered]).groupBy("members").agg(F.bool_and("stands").alias("stands"))
+    verdicts = union([found, covered]).groupBy("members").agg(F.bool_and("stands").alias("stands"))
     return verdicts.where("stands").select("members")
 
 
@@ -78,7 +78,7 @@ def _search(graph: Graph, goal: Goal, min_size: int = 3) -> tuple[DataFrame, int
         largest = max(largest, step.metrics["largest"] or 0)
         leaves.append(step.df.where("is_leaf").select("held", "pivots"))
         if not step.metrics["n_open"]:
-            return stack(leaves), largest
+            return union(leaves), largest
         rows = step.df.where("NOT is_leaf").drop("is_leaf")
 
 

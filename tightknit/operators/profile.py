@@ -10,7 +10,7 @@ from tightknit.functions.numbers import n_pairs, share, total, totals
 from tightknit.functions.times import is_late, utc_date
 from tightknit.operators.graph import Graph, orient_edges, undirected
 from tightknit.operators.triangles import CORNERS, node_clustering, triangles
-from tightknit.plans.joins import stack
+from tightknit.plans.joins import union
 from tightknit.plans.staging import stage
 
 
@@ -75,7 +75,7 @@ def feed_quality(log: DataFrame, late_hours: int) -> DataFrame:
     )
     first_days = undirected(dated, "load_date").groupBy("src", "dst").agg(F.min("load_date").alias("load_date"))
     new_edges = first_days.groupBy("load_date").agg(F.count("*").alias("n_new_edges"))
-    counts = stack([daily, new_edges])
+    counts = union([daily, new_edges])
     return (
         counts.groupBy("load_date")
         .agg(*totals(counts.columns[1:]))
@@ -105,7 +105,7 @@ def triangle_mix(graph: Graph, labels: DataFrame) -> DataFrame:
     alike = turns.where("label IS NOT NULL").selectExpr("label", "1 + int(label <=> x) + int(label <=> y) AS n_alike")
     # A triangle with n nodes of one label is seen from each of them.
     return (
-        stack([labelled.df.select("label"), alike])
+        union([labelled.df.select("label"), alike])
         .groupBy("label")
         .agg(
             F.expr("count_if(n_alike = 1) AS n_one"),

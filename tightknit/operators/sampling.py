@@ -12,8 +12,8 @@ from tightknit.functions.edges import sorted_ends
 from tightknit.functions.numbers import share, total, uniform
 from tightknit.operators.cliques import branch, check_sizes, edge_frontier, frontiers, list_cliques, narrow
 from tightknit.operators.graph import Graph
-from tightknit.plans.joins import NO_SKEW, lookup, stack
-from tightknit.plans.staging import stage
+from tightknit.plans.joins import NO_SKEW, lookup, union
+from tightknit.plans.staging import Sized, stage
 
 
 def sample_edges(edges: DataFrame, fraction: float, seed: int) -> DataFrame:
@@ -59,7 +59,7 @@ def estimate_clique_counts(
             for k, frontier in frontiers(narrow(sampled, lists, need), lists, sizes, size=3)
         ]
         zeros = graph.spark.range(1, numPartitions=1).select(F.explode(F.lit(sizes)).alias("k"))
-        sums = stack([*found, zeros]).groupBy("k").agg(total("n").cast("double").alias("estimate"))
+        sums = union([*found, zeros]).groupBy("k").agg(total("n").cast("double").alias("estimate"))
         estimates = stage(sums, smallest=F.min("estimate"))
         smallest = estimates.metrics["smallest"]
         if rate == 1 or smallest * rate >= enough:
@@ -78,15 +78,14 @@ def estimate_clustering_by_degree(graph: Graph, draws: int = 12_000, seed: int =
     )
     # A 64-bit degree has fewer than 64 bands.
     bands = F.broadcast(nodes.groupBy("band_start").agg(F.count("*").alias("n_nodes")))
-    wedges = (
-        nodes.join(bands, "band_start")
-        .withColumn("n_draws", F.floor(draws / F.col("n_nodes") + uniform(seed, "id")))
-        .where("n_draws > 0")
-        .withColumns({"draw": F.explode(F.sequence(F.lit(1), "n_draws")), "first": F.lit(None).cast("bigint")})
-        .withColumn("weight", 1 / (F.col("degree") * (F.col("degree") - 1.0)))
+    n_draws = F.floor(draws / F.col("n_nodes") + uniform(seed, "id"))
+    drawn = stage(nodes.join(bands, "band_start").withColumn("n_draws", n_draws).where("n_draws > 0")).df
+    lists = graph.adjacency(drawn)
+    wedges = drawn.selectExpr(
+        "*", "explode(sequence(1, n_draws)) AS draw", "bigint(NULL) AS first", "1 / (degree * (degree - 1D)) AS weight"
     )
     for end in ("first", "second"):
-        wedges = _draw_neighbor(graph, wedges, end, seed)
+        wedges = _draw_neighbor(wedges, lists, graph.n_shards(), end, seed)
 
     edges = graph.edges.select("src", "dst", F.lit(1).alias("is_edge"))
     tested = lookup(wedges.select("*", *sorted_ends("first", "second")), edges, ["src", "dst"], "left", NO_SKEW)
@@ -101,7 +100,7 @@ def estimate_two_hop_reach(graph: Graph, precision: int = 11) -> DataFrame:
     Each node's neighbours go into a HyperLogLog sketch of 2 ** ``precision`` registers, and each node merges the
     sketches of its neighbours. A hub thus costs one small sketch per edge instead of all pairs of its neighbours.
     """
-    closed = stack([graph.arcs().select("id", "nbr"), graph.degrees.df.selectExpr("id", "id AS nbr")])
+    closed = union([graph.arcs().select("id", "nbr"), graph.degrees.df.selectExpr("id", "id AS nbr")])
     sketches = stage(closed.groupBy("id").agg(F.hll_sketch_agg("nbr", precision).alias("sketch")))
     merged = (
         graph.lookup(closed, sketches)
@@ -113,14 +112,12 @@ def estimate_two_hop_reach(graph: Graph, precision: int = 11) -> DataFrame:
     return merged.select("id", "degree", F.greatest(estimate, F.col("degree") + 1).cast("double").alias("reach"))
 
 
-def _draw_neighbor(graph: Graph, wedges: DataFrame, end: str, seed: int) -> DataFrame:
+def _draw_neighbor(wedges: DataFrame, lists: Sized, n_shards: Column, end: str, seed: int) -> DataFrame:
     """Set ``end`` to a random neighbour other than ``first``, by drawing a shard and then an entry.
 
     Shards differ a little in length, which ``weight`` corrects.
     """
-    n_shards = graph.n_shards("degree")
     shard = F.floor(uniform(seed, "id", "draw", F.lit(f"{end} shard")) * n_shards)
-    lists = graph.adjacency.select("id", "shard", "nbrs")
     options = F.coalesce(F.array_remove("nbrs", F.col("first")), "nbrs")
     position = F.floor(uniform(seed, "id", "draw", F.lit(f"{end} entry")) * F.size("options")).cast("int")
     return (

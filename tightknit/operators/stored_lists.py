@@ -11,7 +11,7 @@ from tightknit.functions.numbers import totals
 from tightknit.operators.cliques import edge_frontier, frontiers
 from tightknit.operators.graph import Graph
 from tightknit.operators.neighborhoods import neighbor_pairs, scatter_edges
-from tightknit.plans.joins import lookup, stack
+from tightknit.plans.joins import lookup, union
 from tightknit.plans.staging import stage
 
 
@@ -41,7 +41,7 @@ def cliques_from_anchors(records: DataFrame, largest: int = 5) -> DataFrame:
     subgraphs = Graph.from_rows(deliveries.where("owner <> src AND owner <> dst"), scope=["owner"])
     edges = edge_frontier(subgraphs.higher).select("owner", "cands")
     levels = [(2, edges), *frontiers(edges, subgraphs.higher, list(range(3, largest)))]
-    found = stack(frontier.select("owner", F.size("cands").alias(f"n_cliques_{k + 1}")) for k, frontier in levels)
+    found = union(frontier.select("owner", F.size("cands").alias(f"n_cliques_{k + 1}")) for k, frontier in levels)
     return found.groupBy(F.col("owner").alias("anchor_id")).agg(*totals(found.columns[1:]))
 
 
@@ -71,7 +71,7 @@ def audit_pairs(records: DataFrame) -> DataFrame:
 
 def degree_conflicts(lists: DataFrame) -> DataFrame:
     """The ids that the lists mention, as anchors or entries, with more than one degree."""
-    mentions = stack([lists.select("anchor.*"), lists.select(F.inline("nbrs"))]).dropna()
+    mentions = union([lists.select("anchor.*"), lists.select(F.inline("nbrs"))]).dropna()
     return (
         mentions.groupBy("id", "degree")
         .count()

@@ -9,7 +9,7 @@ from tightknit.functions.times import utc_month, whole_days
 from tightknit.operators.cliques import clique_values
 from tightknit.operators.graph import Graph, undirected
 from tightknit.operators.triangles import valued_triangles
-from tightknit.plans.joins import stack
+from tightknit.plans.joins import union
 
 
 def timed_graph(rows: DataFrame, time: str) -> Graph:
@@ -34,7 +34,7 @@ def closure_delays(graph: Graph) -> DataFrame:
 def clique_growth(graph: Graph, largest: int = 4) -> DataFrame:
     """``(month_start, k, n_new, n_total)`` for k from 2 up. A clique forms with its last edge."""
     sizes = range(2, largest + 1)
-    formed = stack([graph.edges.df.selectExpr("2 AS k", "value"), clique_values(graph, sizes[1:], F.greatest)])
+    formed = union([graph.edges.df.selectExpr("2 AS k", "value"), clique_values(graph, sizes[1:], F.greatest)])
     counts = [F.struct(F.lit(k).alias("k"), F.count_if(F.col("k") == k).alias("n_new")) for k in sizes]
     return (
         formed.groupBy(utc_month(F.timestamp_micros("value")).alias("month_start"))

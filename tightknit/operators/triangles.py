@@ -10,7 +10,7 @@ from tightknit.functions.edges import sorted_ends
 from tightknit.functions.numbers import clustering, total
 from tightknit.operators.cliques import branch, cliques_per_node, edge_frontier, narrow
 from tightknit.operators.graph import Graph
-from tightknit.plans.joins import stack
+from tightknit.plans.joins import union
 from tightknit.plans.staging import stage
 
 CORNERS = ("a", "b", "c")
@@ -74,7 +74,7 @@ def node_clustering(graph: Graph) -> DataFrame:
 def edge_support(graph: Graph) -> DataFrame:
     """``(src, dst, support, src_degree, dst_degree)`` for every edge; ``support`` counts its triangles."""
     credits = sides(triangles(graph)).select(*graph.scope, "src", "dst", F.lit(1).alias("n"))
-    counts = stack([graph.edges.df, credits]).groupBy(*graph.scope, "src", "dst").agg(total("n").alias("support"))
+    counts = union([graph.edges.df, credits]).groupBy(*graph.scope, "src", "dst").agg(total("n").alias("support"))
     return graph.attach(counts, graph.degrees, "dst", "src")
 
 

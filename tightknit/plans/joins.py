@@ -122,6 +122,11 @@ def attach(
     return functools.reduce(join, columns, rows)
 
 
+def reusable(joined: DataFrame, table: Sized) -> DataFrame:
+    """Prepare the result of lookups in a table for several readers, by staging it if repeating them would shuffle."""
+    return joined if fits_broadcast(table) else stage(joined).df
+
+
 def gather(rows: DataFrame, column: str, hot: HotKeys) -> DataFrame:
     """Bring the rows of each id into one partition, or those of a hot ``id`` into as many as it has salts."""
     return _salted(rows, [column], hot.keyed_by(column)).repartition(*hot.join_keys([column])).drop("salt")
@@ -150,7 +155,7 @@ def unseen(rows: Sized, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     return lookup(rows.df, known, keys, "left_anti")
 
 
-def stack(frames: Iterable[DataFrame]) -> DataFrame:
+def union(frames: Iterable[DataFrame]) -> DataFrame:
     """Union by name, with nulls for missing columns. Grouping the result replaces a chain of outer joins."""
     return functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 

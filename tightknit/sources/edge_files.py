@@ -75,7 +75,9 @@ def write_edges(edges: DataFrame, path: str, file_format: str = "parquet", mode:
     elif file_format == "csv":
         edges.select("src", "dst").write.csv(path, mode, header=True)
     else:
-        edges.select(F.concat_ws("\t", "src", "dst")).write.mode(mode).text(path)
+        line = F.concat(F.col("src").cast("string"), F.lit("\t"), F.col("dst").cast("string"))
+        refusal = F.raise_error("a text edge list cannot hold a null end")
+        edges.select(F.coalesce(line, refusal)).write.mode(mode).text(path)
 
 
 def check_edge_columns(edges: DataFrame) -> None:

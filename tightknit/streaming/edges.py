@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tightknit.functions.edges import change_fault, edge_fault
 from tightknit.operators.changes import EDGE_STATE, initial_states, latest_states, winning_changes
 from tightknit.operators.graph import simplify_edges, undirected
-from tightknit.plans.joins import NO_SKEW, lookup, stack
+from tightknit.plans.joins import NO_SKEW, lookup, union
 from tightknit.plans.staging import stage
 from tightknit.sources.batch_store import Table, Write
 from tightknit.sources.edge_files import EDGE_SCHEMA
@@ -71,7 +71,7 @@ class NodeDegrees(FeedJob):
         arrived = stage(earliest_arrivals(undirected(batch, "loaded_at")))
         known = lookup(stored, arrived.select(*EDGE), EDGE, "left_semi", NO_SKEW)
         news = stage(
-            stack([arrived.df, known.withColumnRenamed("loaded_at", "known_at")])
+            union([arrived.df, known.withColumnRenamed("loaded_at", "known_at")])
             .groupBy(*EDGE)
             .agg(F.min("loaded_at").alias("loaded_at"), F.min("known_at").alias("known_at"))
             .where("known_at IS NULL OR loaded_at < known_at"),

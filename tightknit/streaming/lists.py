@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tightknit.functions.nodes import pairing_fault, scattering_fault
 from tightknit.operators.neighborhoods import neighbor_pairs, scatter_edges
-from tightknit.plans.joins import stack, unseen
+from tightknit.plans.joins import union, unseen
 from tightknit.plans.staging import stage
 from tightknit.sources.batch_store import Table, Write, summed
 from tightknit.sources.outputs import rejected
@@ -52,7 +52,7 @@ class AnchorSubgraphs(FeedJob):
         ids = scattered.selectExpr("anchor.id AS anchor_id", "lo.id AS lo_id", "hi.id AS hi_id").dropna()
         deliveries = stage(ids.groupBy(*ids.columns).agg(F.count("*").alias("n_deliveries")))
         fresh = write("subgraphs", unseen(deliveries.select(*ids.columns), self.store.read("subgraphs"), ids.columns))
-        counts = stack([deliveries.df, fresh.df.withColumn("n_edges", F.lit(1))]).drop("lo_id", "hi_id")
+        counts = union([deliveries.df, fresh.df.withColumn("n_edges", F.lit(1))]).drop("lo_id", "hi_id")
         write("counts", summed("anchor_id")(counts))
 
     def result(self) -> DataFrame:

@@ -22,7 +22,7 @@ from tightknit.operators.changes import (
 from tightknit.operators.graph import Graph, undirected
 from tightknit.operators.sampling import sample_edges
 from tightknit.operators.triangles import CORNERS, node_clustering, valued_triangles
-from tightknit.plans.joins import stack, unseen
+from tightknit.plans.joins import union, unseen
 from tightknit.plans.staging import Sized, measure, stage
 from tightknit.sources.batch_store import Table, Write, summed
 from tightknit.sources.outputs import rejected
@@ -77,7 +77,7 @@ class WeeklyTriangles(FeedJob):
         stored = self.store.read("edges").where(F.col("week_start") >= F.lit(arrived.metrics["earliest"]))
         fresh = write("edges", unseen(arrived, stored, ["week_start", *EDGE]))
         found = {"n_late": late.df, "n_edges": fresh.df, "n_triangles": _closed_by(fresh, stored, scope=["week_start"])}
-        ones = stack(rows.select("week_start", F.lit(1).alias(name)) for name, rows in found.items())
+        ones = union(rows.select("week_start", F.lit(1).alias(name)) for name, rows in found.items())
         write("weeks", summed("week_start")(ones))
 
     def result(self) -> DataFrame:
@@ -105,7 +105,7 @@ class TriangleEstimate(FeedJob):
         stored = self.store.read("sample")
         drawn = stage(sample_edges(undirected(batch), self.fraction, self.seed).distinct())
         fresh = write("sample", unseen(drawn, stored, EDGE))
-        terms = stack(
+        terms = union(
             [
                 self.result(),
                 batch.selectExpr("1L AS n_rows"),
