@@ -1,24 +1,31 @@
 """The exact behaviour of pairing and scattering, from DataFrames and from SQL."""
 
+import collections
 import itertools
 
 import pytest
 
-from tests.support import graphs, tables
+from tests.support import brute_force, graphs, tables
 from tests.support.compare import assert_same_rows, rows_of
 from tightknit import (
+    clique_count,
+    cliques_in_subgraphs,
     close_pairs,
     edge_anchors,
     higher_neighbors,
     neighbor_pairs,
     neighborhood_subgraphs,
     orient_edges,
+    prune_anchors,
     register_sql_functions,
     scatter_edges,
+    simplify_edges,
 )
 from tightknit.jobs import lists as jobs
 from tightknit.sources.outputs import InvalidRecordsError
 
+pytestmark = pytest.mark.concurrent
+
 ANCHOR = (9, 1)
 LO, HI = (1, 2), (2, 3)
 
@@ -43,17 +50,23 @@ UNPAIRABLE = {"null_list": None, "null_entry": [None], "null_id": [(None, 1)], "
 ANCHOR_LISTS = [[(7, 1), (8, 1)], [], [(7, 1), (7, 1)], [None], [(None, None)]]
 
 
+@pytest.fixture(scope="session", autouse=True)
+def sql_functions(spark, large):
+    for session in (spark, large):
+        register_sql_functions(session)
+
+
 def pairs_by_function(lists):
     return lists.transform(neighbor_pairs)
 
 
 def pairs_by_sql_array(lists):
-    register_sql_functions(lists.sparkSession)
+    prune_anchors,
     return lists.selectExpr("*", "ordered_pairs(nbrs) AS pairs").selectExpr("list_id", "anchor", "inline(pairs)")
 
 
 def pairs_by_sql_filter(lists):
-    register_sql_functions(lists.sparkSession)
+    prune_anchors,
     return lists.sparkSession.sql(
         """SELECT list_id, anchor, lo, hi FROM (SELECT list_id, anchor, pairable(nbrs) AS nodes FROM {lists})
            LATERAL VIEW explode(nodes) AS lo LATERAL VIEW explode(nodes) AS hi WHERE is_ordered_pair(lo, hi)""",
@@ -66,7 +79,7 @@ def scatter_by_function(records):
 
 
 def scatter_by_sql(records):
-    register_sql_functions(records.sparkSession)
+    prune_anchors,
     return records.selectExpr("*", "scatter_edge(anchors, lo, hi) AS sent").selectExpr("record_id", "inline(sent)")
 
 
@@ -106,14 +119,27 @@ def test_scattering(spark, scatter):
 
 def test_the_steps_lead_from_a_diamond_to_its_subgraphs(either):
     graph = graphs.graph_of(either, [(1, 2), (1, 3), (2, 3), (2, 4), (3, 4)])
-    closed = close_pairs(neighbor_pairs(higher_neighbors(orient_edges(graph))), graph.edges)
+    closed = close_pairs(neighbor_pairs(higher_neighbors(orient_edges(graph))), graph)
     subgraphs = neighborhood_subgraphs(scatter_edges(edge_anchors(closed)))
     assert sorted(subgraphs.collect()) == [((1, 2), [((2, 3), (3, 3))]), ((4, 2), [((2, 3), (3, 3))])]
 
 
+@pytest.mark.parametrize("k", [3, 4, 5])
+def test_pairing_and_scattering_find_every_clique_at_its_anchor(either, k):
+    raw = graphs.soil(graphs.mixed_graph())
+    rows, nbrs = graphs.edge_rows(either, raw), brute_force.neighbors(raw)
+    lists = rows.transform(simplify_edges).transform(orient_edges).transform(higher_neighbors)
+    closed = close_pairs(neighbor_pairs(prune_anchors(lists, k)), graphs.graph_of(either, raw))
+    counts = cliques_in_subgraphs(scatter_edges(edge_anchors(closed)), k)
+
+    anchors = [min(clique, key=lambda node: (len(nbrs[node]), node)) for clique in brute_force.cliques(nbrs, k)]
+    assert_same_rows(counts, collections.Counter(anchors).items())
+    assert rows_of(clique_count(rows, k)) == [(len(anchors),)]
+
+
 def test_the_anchors_of_two_hubs_are_split_and_scattering_restores_them(large):
     graph = graphs.graph_of(large, [(1, 2), *graphs.bipartite([1, 2], range(10, 110))])
-    closed = close_pairs(neighbor_pairs(higher_neighbors(orient_edges(graph))), graph.edges)
+    closed = close_pairs(neighbor_pairs(higher_neighbors(orient_edges(graph))), graph)
     records = edge_anchors(closed)
     assert max(len(row.anchors) for row in records.collect()) < 20
     assert_same_rows(scatter_edges(records).select("anchor.id"), [(n,) for n in range(10, 110)])

@@ -2,7 +2,14 @@
 
 from tightknit.functions.nodes import NODE, degree_order, distinct_nodes
 from tightknit.functions.sql import register_sql_functions
-from tightknit.operators.cliques import clique_counts, cliques_per_anchor, cliques_per_node, list_cliques
+from tightknit.operators.cliques import (
+    clique_count,
+    clique_counts,
+    cliques_in_subgraphs,
+    cliques_per_anchor,
+    cliques_per_node,
+    list_cliques,
+)
 from tightknit.operators.graph import Graph, edges_from_groups, node_degrees, orient_edges, simplify_edges
 from tightknit.operators.neighborhoods import (
     close_pairs,
@@ -20,7 +27,9 @@ __all__ = [
     "NODE",
     "Graph",
     "build_session",
+    "clique_count",
     "clique_counts",
+    "cliques_in_subgraphs",
     "cliques_per_anchor",
     "cliques_per_node",
     "close_pairs",

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from tightknit.functions.nodes import NODE
 from tightknit.functions.numbers import total
 from tightknit.operators import cliques, neighborhoods
-from tightknit.operators.graph import Graph, HigherLists, node_degrees, orient_edges, simplify_edges
+from tightknit.operators.graph import Graph, node_degrees, orient_edges, simplify_edges
 from tightknit.plans.folders import list_names, touch
-from tightknit.plans.joins import NO_SKEW, count_metrics, union
+from tightknit.plans.joins import count_metrics, union
 from tightknit.plans.staging import measure, scratch
 from tightknit.sources.outputs import Output
 from tightknit.sources.tables import fingerprint, read_table
@@ -34,7 +34,7 @@ class StagedCliqueCount:
     """
 
     def __init__(self, rows: DataFrame, k: int, folder: str):
-        cliques.check_sizes([k])
+        cliques.check_sizes(k)
         self.spark = rows.sparkSession
         self.rows = rows.select("src", "dst")
         self.k = k
@@ -75,16 +75,9 @@ class StagedCliqueCount:
             case "pairs":
                 return neighborhoods.neighbor_pairs(self.read("lists"))
             case "closed":
-                return neighborhoods.close_pairs(self.read("pairs"), measure(self.read("edges")))
+                return neighborhoods.close_pairs(self.read("pairs"), Graph(measure(self.read("edges"))))
             case _:
-                return self._count_in_subgraphs()
-
-    def _count_in_subgraphs(self) -> DataFrame:
-        """The closed pairs of an anchor are the oriented edges of its subgraph; count the (k - 1)-cliques there."""
-        oriented = self.read("closed").selectExpr("anchor.id AS owner", "lo", "hi")
-        lists = HigherLists.collect(oriented, ["owner"], NO_SKEW)
-        frontier = cliques.grow(cliques.edge_frontier(lists).select("owner", "cands"), lists, self.k - 3)
-        return frontier.groupBy(F.col("owner").alias("anchor_id")).agg(F.sum(F.size("cands")).alias("n_cliques"))
+                return cliques.cliques_in_subgraphs(self.read("closed"), self.k)
 
 
 def clique_count_resumable(

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tightknit.functions.arrays import after, once, value_of
 from tightknit.functions.numbers import total, totals
 from tightknit.operators.graph import Graph, HigherLists
-from tightknit.plans.joins import union
+from tightknit.plans.joins import NO_SKEW, union
 from tightknit.plans.staging import stage
 
 # Joins in one plan before the frontier is staged.
@@ -85,7 +85,7 @@ def frontiers(
 
 def list_cliques(graph: Graph, k: int) -> DataFrame:
     """Every k-clique once, as ``members`` in degree order."""
-    check_sizes([k])
+    check_sizes(k)
     frontier = grow(edge_frontier(graph.higher).drop("anchor_id"), graph.higher, k - 2)
     last = frontier.select("*", F.explode("cands").alias("last"))
     return last.select(*graph.scope, F.array_append("members", F.col("last")).alias("members"))
@@ -104,9 +104,26 @@ def clique_counts(graph: Graph, sizes: Iterable[int]) -> DataFrame:
     return union([*found, zeros]).groupBy(*graph.scope, "k").agg(total("n").alias("n_cliques"))
 
 
+def clique_count(rows: DataFrame, k: int) -> DataFrame:
+    """One row ``(n_cliques)``: the k-cliques of raw ``(src, dst)`` rows."""
+    sizes = check_sizes(k)
+    return clique_counts(Graph.from_rows(rows), sizes).drop("k")
+
+
+def cliques_in_subgraphs(scattered: DataFrame, k: int) -> DataFrame:
+    """``cliques_per_anchor`` from the rows ``(anchor, lo, hi)`` that closing or scattering gives on a clean graph.
+
+    Those are the oriented edges of each anchor's subgraph, where every (k - 1)-clique makes a k-clique with it.
+    """
+    check_sizes(k)
+    lists = HigherLists.collect(scattered.selectExpr("anchor.id AS owner", "lo", "hi"), ["owner"], NO_SKEW)
+    frontier = grow(edge_frontier(lists).select("owner", "cands"), lists, k - 3)
+    return frontier.groupBy(F.col("owner").alias("anchor_id")).agg(F.sum(F.size("cands")).alias("n_cliques"))
+
+
 def cliques_per_anchor(graph: Graph, k: int) -> DataFrame:
     """``(anchor_id, n_cliques)``, crediting each k-clique to its first node in degree order only."""
-    check_sizes([k])
+    check_sizes(k)
     frontier = grow(edge_frontier(graph.higher).drop("members"), graph.higher, k - 2)
     return frontier.groupBy(*graph.scope, "anchor_id").agg(F.sum(F.size("cands")).alias("n_cliques"))
 

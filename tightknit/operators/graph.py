@@ -42,12 +42,13 @@ def edges_from_groups(rows: DataFrame, group: str, member: str) -> DataFrame:
     return pairs.groupBy(F.col("a").alias("src"), F.col("b").alias("dst")).agg(F.count("*").alias("n_groups"))
 
 
-def orient_edges(graph: Graph) -> DataFrame:
-    """Each edge as the nodes ``(lo, hi)``, in degree order.
+def orient_edges(edges: Graph | DataFrame) -> DataFrame:
+    """Each edge of a graph, or of a simple edge table, as the nodes ``(lo, hi)``, in degree order.
 
     A node's higher neighbours all have at least its degree, so with m edges it has at most sqrt(2m) of them,
     however large a hub it is. That bound is what makes it safe to collect them.
     """
+    graph = edges if isinstance(edges, Graph) else Graph(edges)
     tagged = graph.attach(graph.edges.df, graph.degrees, "src", "dst")
     src, dst = node("src", "src_degree"), node("dst", "dst_degree")
     forward = degree_order(src, dst)
@@ -74,15 +75,16 @@ class HigherLists:
     def collect(
         cls, oriented: DataFrame, scope: Sequence[str] = (), hubs: HotKeys | None = None, n_edges: int | None = None
     ) -> HigherLists:
-        """Build and stage the lists from ``(lo, hi)`` edges."""
+        """Stage the lists of ``(lo, hi)`` edges; given their number, in enough files to occupy all cores."""
         fields, arrays = ["hi.degree", "hi.id"], ["entries.id AS nbrs"]
         if "value" in oriented.columns:
             fields.append("value")
             arrays.append("entries.value AS values")
         entries = oriented.select(*scope, F.col("lo.id").alias("id"), F.struct(*fields).alias("entry"))
+        if n_edges is not None:
+            entries = spread(entries, *scope, "id", n_rows=n_edges)
         lists = (
-            spread(entries, *scope, "id", n_rows=n_edges)
-            .groupBy(*scope, "id")
+            entries.groupBy(*scope, "id")
             .agg(F.sort_array(F.collect_list("entry")).alias("entries"))
             .selectExpr(*scope, "id", *arrays)
         )

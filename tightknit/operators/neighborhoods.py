@@ -18,7 +18,7 @@ from tightknit.functions.edges import sorted_ends
 from tightknit.functions.nodes import checked, degree_order, distinct_nodes, node, pairing_fault, scattering_fault
 from tightknit.operators.graph import Graph, orient_edges
 from tightknit.plans.joins import lookup, spread
-from tightknit.plans.staging import Sized, stage
+from tightknit.plans.staging import stage
 from tightknit.settings import BLOCK_SIZE
 
 
@@ -75,15 +75,15 @@ def candidate_pairs(graph: Graph, k: int = 3) -> DataFrame:
     return neighbor_pairs(stage(prune_anchors(higher_neighbors(orient_edges(graph)), k)).df)
 
 
-def close_pairs(pairs: DataFrame, edges: Sized) -> DataFrame:
+def close_pairs(pairs: DataFrame, graph: Graph) -> DataFrame:
     """Keep the pairs ``(lo, hi)`` that are edges. On pairs of higher neighbours, this lists each triangle once."""
-    return _match_edges(pairs, edges, "left_semi")
+    return _match_edges(pairs, graph, "left_semi")
 
 
-def open_pairs(pairs: DataFrame, edges: Sized) -> DataFrame:
+def open_pairs(pairs: DataFrame, graph: Graph) -> DataFrame:
     """``(lo_id, hi_id, n_anchors)`` for the pairs that are not edges."""
     counts = pairs.groupBy(F.col("lo.id").alias("lo_id"), F.col("hi.id").alias("hi_id"))
-    return _match_edges(counts.agg(F.count("*").alias("n_anchors")), edges, "left_anti", "lo_id", "hi_id")
+    return _match_edges(counts.agg(F.count("*").alias("n_anchors")), graph, "left_anti", "lo_id", "hi_id")
 
 
 def edge_anchors(closed: DataFrame, split: bool = True) -> DataFrame:
@@ -117,6 +117,6 @@ def neighborhood_subgraphs(scattered: DataFrame) -> DataFrame:
     return scattered.groupBy("anchor").agg(F.collect_list(F.struct("lo", "hi")).alias("edges"))
 
 
-def _match_edges(pairs: DataFrame, edges: Sized, how: str, lo: str = "lo.id", hi: str = "hi.id") -> DataFrame:
+def _match_edges(pairs: DataFrame, graph: Graph, how: str, lo: str = "lo.id", hi: str = "hi.id") -> DataFrame:
     keyed = pairs.select("*", *sorted_ends(lo, hi))
-    return lookup(keyed, edges.select("src", "dst"), ["src", "dst"], how).select(*pairs.columns)
+    return lookup(keyed, graph.edges.select("src", "dst"), ["src", "dst"], how).select(*pairs.columns)

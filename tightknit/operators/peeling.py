@@ -80,7 +80,7 @@ def prune_for_cliques(graph: Graph, k: int) -> DataFrame:
 
     Every k-clique survives, so counting can continue on what is left.
     """
-    check_sizes([k])
+    check_sizes(k)
     edges, rows = numbered_triangles(graph)
     left = _Triangles.of(rows.select(*SIDES)).trimmed(lambda _: k - 2)
     return lookup(edges, left.counts, ["id"], hot=NO_SKEW).selectExpr("src", "dst", "n_cells AS support")

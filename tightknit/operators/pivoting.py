@@ -44,7 +44,7 @@ def clique_spectrum(graph: Graph) -> DataFrame:
 
 def maximal_cliques(graph: Graph, min_size: int = 3) -> DataFrame:
     """The sorted ``members`` of each clique of ``min_size`` or more nodes that no other node can join."""
-    check_sizes([min_size])
+    check_sizes(min_size)
     leaves, _ = _search(graph, "maximal", min_size)
     # The search rules out the nodes after a clique's anchor. If one before it can join, the last such node
     # anchors a leaf that is exactly this clique plus itself.
