@@ -5,15 +5,30 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tightknit.llm.embeddings import embedding_groups
+from tightknit.llm.extraction import extract_main_text
+from tightknit.llm.frames import workspace
 from tightknit.llm.jaccard import jaccard_groups
 from tightknit.llm.language import identify_language, learn_languages
 from tightknit.llm.mixing import Mixture, mix_sources
 from tightknit.llm.packing import pack_pieces, tokenize_pieces, tokenizer_path
 from tightknit.llm.passages import remove_repeated_passages
+from tightknit.llm.pitman_yor import score_texts, train_bigrams
+from tightknit.llm.quality import judge_quality
 from tightknit.llm.tables import read_corpus_table
+from tightknit.llm.urls import judge_urls, rule_table
+from tightknit.plans.staging import stage
 
 TOKENIZER = "word_bpe_49k.json"
 
+URL_RULES = (
+    ("allow", "com", "/"),
+    ("block", "example.com", "/en/"),
+    ("allow", "www.example.com", "/en/"),
+    ("block", "net", "/es/"),
+    ("block", "net", "/fr/"),
+)
+
 # Half of the tokens come from the open web and the rest from two curated domains. Half of each domain is English.
 TRAINING_MIXTURE = Mixture(
     domains={"src1": "books", "src2": "books", "src3": "books", "src4": "news", "src5": "news", "src6": "news"},
@@ -43,6 +58,11 @@ def substring_dedup(spark: SparkSession, data_dir: str, window: int = 20) -> Dat
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(one_space, 256).alias("kept_sha256"))
 
 
+def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return extract_main_text(read_corpus_table(spark, data_dir, "pages")).select("page_id", "url", "text", "n_chars")
+
+
 def sequence_packing(
     spark: SparkSession, data_dir: str, capacity: int = 2048, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -50,6 +70,36 @@ def sequence_packing(
     return packing_layout(read_corpus_table(spark, data_dir, "documents"), capacity, tokenizer_dir)
 
 
+def embedding_dedup(spark: SparkSession, data_dir: str, threshold: float = 0.95) -> DataFrame:
+    """Every vector's group of near duplicates by cosine, and whether it is the one that the group keeps."""
+    return embedding_groups(read_corpus_table(spark, data_dir, "embeddings"), threshold)
+
+
+def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The verdict of ``URL_RULES`` on every page. A page that no rule fits is allowed."""
+    judged = judge_urls(read_corpus_table(spark, data_dir, "pages"), rule_table(spark, URL_RULES))
+    return judged.select("page_id", "host", "path", "rule", "verdict")
+
+
+def lm_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log10 probability of every document, by a model of the nine tenths that are not ``held_out``."""
+    docs, held_out = read_corpus_table(spark, data_dir, "documents"), _in_fold(0, of=10)
+    with workspace(spark) as keep:
+        model = train_bigrams(docs.where(~held_out))
+        scores = keep(stage(score_texts(docs, model)).df)
+    scores = scores.withColumns({"held_out": held_out, "train_tokens": F.lit(model.summary.n_tokens).cast("long")})
+    return scores.select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "perplexity"
+    )
+
+
+def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality counts, and whether it passes the thresholds of its language and source."""
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    judged = judge_quality(read_corpus_table(spark, data_dir, "documents"))
+    return judged.select("doc_id", *counts, "base_failed", "kept", "failed_signals")
+
+
 def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents of a training mixture as large as the corpus, once for each epoch that uses them."""
     mixed = mix_sources(read_corpus_table(spark, data_dir, "documents"), TRAINING_MIXTURE)
