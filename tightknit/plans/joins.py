@@ -78,8 +78,12 @@ def lookup(
     keys = list(keys)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table.df), keys, how)
-    hot = hot or _sample_hot_keys(rows, keys)
-    return _shuffled_lookup(_salted(rows, keys, hot), table, keys, how, hot)
+    return shuffled_lookup(rows, table, keys, hot or _sample_hot_keys(rows, keys), how)
+
+
+def shuffled_lookup(rows: DataFrame, table: Sized, keys: Sequence[str], hot: HotKeys, how: str = "inner") -> DataFrame:
+    """A ``lookup`` that never broadcasts, for a table about as large as the rows, where a copy each saves nothing."""
+    return _join_salted(_salted(rows, list(keys), hot), table, list(keys), how, hot)
 
 
 @contextmanager
@@ -97,7 +101,7 @@ def repeated_lookup(
         return
     placed = spread(_salted(rows, keys, hot), *hot.join_keys(keys)).persist()
     try:
-        yield lambda table: _shuffled_lookup(placed, table, keys, "inner", hot)
+        yield lambda table: _join_salted(placed, table, keys, "inner", hot)
     finally:
         placed.unpersist()
 
@@ -169,7 +173,7 @@ def _salted(rows: DataFrame, keys: list[str], hot: HotKeys) -> DataFrame:
     return rows.join(F.broadcast(hot.salts), keys, "left").withColumn("salt", salt).drop("n_salts")
 
 
-def _shuffled_lookup(salted: DataFrame, table: Sized, keys: list[str], how: str, hot: HotKeys) -> DataFrame:
+def _join_salted(salted: DataFrame, table: Sized, keys: list[str], how: str, hot: HotKeys) -> DataFrame:
     copies = table.df
     if hot.salts is not None:
         salts = "explode(sequence(0, coalesce(n_salts, 1) - 1)) AS salt"
