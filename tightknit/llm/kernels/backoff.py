@@ -43,8 +43,7 @@ def count_features(batches: Iterable[pa.RecordBatch], max_order: int) -> Iterato
             yield _feature_counts(lang, WORD, Words(own["word"]).hashes(), counts)
             letters, starts, sizes = _padded(own["word"])
             for order in range(1, max_order + 1):
-                n_grams = np.maximum(sizes - order + 1, 0)
-                grams = window_hashes(letters, order)[ranges(starts, n_grams)]
+                grams, n_grams = _grams(letters, starts, sizes, order)
                 yield _feature_counts(lang, order, grams, np.repeat(counts, n_grams))
 
 
@@ -84,8 +83,7 @@ class Scorer:
         unseen = np.flatnonzero(rows < 0)
         letters, starts, sizes = _padded(words.strings().take(unseen))
         for order in range(len(self._features) - 1, WORD, -1):
-            n_grams = np.maximum(sizes - order + 1, 0)
-            grams = window_hashes(letters, order)[ranges(starts, n_grams)]
+            grams, n_grams = _grams(letters, starts, sizes, order)
             rows = self._features[order].get_indexer(grams.view(np.int64))
             n_known = np.bincount(owners(n_grams)[rows >= 0], minlength=len(unseen))
             found, rows = n_known > 0, rows[rows >= 0]
@@ -115,6 +113,13 @@ def _padded(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return mix(_code_points(f" {'  '.join(words.to_pylist())} ")), offsets_of(sizes)[:-1], sizes
 
 
+def _grams(letters: np.ndarray, starts: np.ndarray, sizes: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hashed n-grams of padded words, and how many each has. A space alone says nothing, and is none."""
+    padding = int(order == 1)
+    n_grams = np.maximum(sizes - order + 1 - 2 * padding, 0)
+    return window_hashes(letters, order)[ranges(starts + padding, n_grams)], n_grams
+
+
 def _code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), np.uint32)
 
