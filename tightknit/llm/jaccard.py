@@ -31,7 +31,7 @@ from tightknit.llm.frames import (
 from tightknit.llm.groups import TALLY_SCHEMA, label_groups
 from tightknit.llm.kernels.count_tree import join_tile
 from tightknit.llm.kernels.shingles import profile_sets, shingle_lists
-from tightknit.plans.joins import NO_SKEW, hot_keys, lookup, spread, stage_counts
+from tightknit.plans.joins import NO_SKEW, hot_keys, lookup, shuffled_lookup, spread, stage_counts
 from tightknit.plans.staging import Sized, stage
 
 # What a set weighs in a block besides its shingles. It bounds the pairs in a tile of very short texts.
@@ -125,7 +125,7 @@ def _cells(sets: DataFrame, threshold: Fraction) -> DataFrame:
     shared = held.groupBy("shingle").agg(F.count("*").alias("n_holders"), F.min("node").alias("cell"))
     shared = stage_counts(shared.where("n_holders > 1"), "n_holders")
     common = hot_keys(shared.select("shingle", "n_holders"), "n_holders")
-    runs = lookup(held, shared, ["shingle"], hot=common).groupBy("node", "size", "n_holders", "cell").count()
+    runs = shuffled_lookup(held, shared, ["shingle"], common).groupBy("node", "size", "n_holders", "cell").count()
     from_here_on = F.sum("count").over(Window.partitionBy("node").orderBy(F.desc("n_holders"), F.desc("cell")))
     enough = F.col("n_left") * threshold.denominator >= F.col("size") * threshold.numerator
     rare = runs.withColumn("n_left", from_here_on).where(enough)
@@ -141,7 +141,7 @@ def _tiles(sets: Sized, cells: DataFrame, block_weight: int) -> DataFrame:
     sizes = stage_counts(sizes.where("n_sets > 1"), "n_sets")
     members = lookup(members, sizes, ["cell"], hot=hot_keys(sizes.select("cell", "n_sets"), "n_sets"))
     return (
-        lookup(members, sets, ["node"], hot=NO_SKEW)
+        shuffled_lookup(members, sets, ["node"], NO_SKEW)
         .selectExpr("*", "pmod(xxhash64(node), n_blocks) AS block", "explode(sequence(0, n_blocks - 1)) AS partner")
         .selectExpr("*", "least(block, partner) AS row", "greatest(block, partner) AS column")
         .select("cell", "row", "column", "block", "node", "copies", "earlier", "shingles")
