@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import chain
 
 import numpy as np
@@ -12,21 +12,25 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from tightknit.llm.kernels.arrays import offsets_of, owners, positions, ranges, segment_sums
-from tightknit.llm.kernels.words import Words, from_bytes, text_chunks, text_slices
+from tightknit.llm.kernels.words import Words, bytes_of, from_bytes, text_chunks, text_slices
+
+# The ids of several words, where each word's start among them, and how many they are.
+WordIds = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 # Each distinct word of this much text is encoded once.
 _VOCABULARY_BYTES = 48 << 20
 _WORDS_PER_CALL = 10_000
 
-# Words and kinds of white space that show whether a tokenizer treats each word on its own.
-_PROBE = "It's  a test:\n\nnaïve\tunbelievably long words, 12 345\r\n(and \x0b\x0c more) of the text. "
+# Words and kinds of white space that show which shortcuts a tokenizer allows.
+_PROBE = "It's  a Test:\n\nnaïve\tUNBELIEVABLY!! long words, 12 345\r\n(and \x0b\x0c more) of the text. Über? "
+_CLOSING_MARKS = ".,;:!?"
 
 
 class Encoder:
     """A tokenizer with two shortcuts, each taken only if the tokenizer shows on a probe that it changes nothing.
 
-    One that drops white space encodes each distinct word once. If it also leaves words of a-z as they are, those
-    skip its normaliser and go straight to its model.
+    One that drops white space encodes each distinct word once. If it also lower-cases and splits marks from letters,
+    then "Word," and "word" share a stem, and a stem of a-z goes straight to the tokenizer's model.
     """
 
     def __init__(self, definition: str):
@@ -35,31 +39,45 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        plain = [word for word in _PROBE.split() if word.isascii() and word.isalpha()]
-        self._by_word = self._fully([_PROBE])[0] == list(chain.from_iterable(self._fully(_PROBE.split())))
-        self._plainly = self._by_model if self._by_model(plain) == self._fully(plain) else self._fully
+        self._shortcut = next(filter(self._is_faithful, (self._encode_stems, self._encode_words)), None)
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
         """For one slice of the texts after another: their ids, and how many each text has."""
         slices = text_slices(texts)
-        if not self._by_word:
+        if not self._shortcut:
             yield from ((rows, *_flattened(self._fully(texts[rows].to_pylist()))) for rows in slices)
             return
         parts = [(words.strings(), words.offsets) for words in (Words(texts[rows]) for rows in slices)]
         encoded = pa.concat_arrays([strings for strings, _ in parts]).dictionary_encode()
-        ids, starts, sizes = self._encode_words(encoded.dictionary)
+        ids, starts, sizes = self._shortcut(encoded.dictionary)
         all_codes = np.split(encoded.indices.to_numpy(), np.cumsum([len(strings) for strings, _ in parts]))
         for rows, (_, offsets), codes in zip(slices, parts, all_codes):
             n_ids = sizes[codes]
             yield rows, ids[ranges(starts[codes], n_ids)], segment_sums(n_ids, offsets)
 
-    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """All ids, and where each word's start among them and how many they are."""
-        is_plain = pc.and_(pc.ascii_is_alpha(words), pc.ascii_is_lower(words)).to_numpy(zero_copy_only=False)
+    def _is_faithful(self, shortcut: Callable[[pa.Array], WordIds]) -> bool:
+        ids, starts, sizes = shortcut(pa.array(_PROBE.split()))
+        return [ids[ranges(starts, sizes)].tolist()] == self._fully([_PROBE])
+
+    def _encode_stems(self, words: pa.Array) -> WordIds:
+        data, offsets = bytes_of(words)
+        ends = offsets[:-1] + pc.binary_length(pc.ascii_rtrim(words, _CLOSING_MARKS)).to_numpy()
+        after_letter = (ends > offsets[:-1]) & ((data[ends - 1] | 0x20) - np.uint8(ord("a")) < 26)
+        cuts = np.column_stack([np.where(after_letter, ends, offsets[1:]), offsets[1:]])
+        halves = from_bytes(data, np.append(0, cuts))
+        halves = pc.if_else(pc.ascii_is_alpha(halves), pc.ascii_lower(halves), halves).dictionary_encode()
+        is_plain = pc.ascii_is_alpha(halves.dictionary).to_numpy(zero_copy_only=False)
+        ids, starts, sizes = self._encode_words(halves.dictionary, is_plain)
+        codes = halves.indices.to_numpy()
+        n_ids = sizes[codes].reshape(-1, 2).sum(axis=1)
+        return ids[ranges(starts[codes], sizes[codes])], offsets_of(n_ids)[:-1], n_ids
+
+    def _encode_words(self, words: pa.Array, is_plain: np.ndarray | None = None) -> WordIds:
+        is_plain = np.zeros(len(words), dtype=bool) if is_plain is None else is_plain
         plain, others = np.flatnonzero(is_plain), np.flatnonzero(~is_plain)
         parts = [
             _flattened(encode(words.take(rows[at : at + _WORDS_PER_CALL]).to_pylist()))
-            for rows, encode in ((plain, self._plainly), (others, self._fully))
+            for rows, encode in ((plain, self._by_model), (others, self._fully))
             for at in range(0, len(rows) + 1, _WORDS_PER_CALL)
         ]
         ids, sizes = map(np.concatenate, zip(*parts))
