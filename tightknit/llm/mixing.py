@@ -24,9 +24,6 @@ from tightknit.plans.staging import Sized, stage
 
 Leaf = tuple[str, str, str]
 
-# Documents in one range of a leaf's shuffle order. One such range per leaf is sorted.
-_RANGE_DOCUMENTS = 100_000
-
 
 @dataclass(frozen=True)
 class Mixture:
@@ -50,13 +47,7 @@ class Mixture:
             raise ValueError("weights, budgets and epochs cannot be negative")
 
 
-def mix_sources(
-    docs: DataFrame,
-    mixture: Mixture,
-    tokens: Column | None = None,
-    max_leaves: int = 200_000,
-    range_documents: int = _RANGE_DOCUMENTS,
-) -> DataFrame:
+def mix_sources(docs: DataFrame, mixture: Mixture, tokens: Column | None = None, max_leaves: int = 200_000) -> DataFrame:
     """Each document ``(doc_id, text, lang, source)`` once per ``epoch`` that uses it, with ``domain`` and ``n_tokens``.
 
     ``tokens`` gives a document's size, by default its words. A leaf takes documents while its budget is not yet
@@ -73,7 +64,7 @@ def mix_sources(
     with workspace(spark) as keep:
         sizes = docs.select(leaf.alias("leaf"), identity.alias("identity"), tokens.alias("n_tokens"))
         sizes = stage(sizes.where("n_tokens > 0")).df
-        plans = _with_last_draws(sizes, _plan_leaves(sizes, mixture, max_leaves), range_documents)
+        plans = _with_last_draws(sizes, _plan_leaves(sizes, mixture, max_leaves))
         keep(plans.df)
 
     key, plan, n_uses = (unused_name(docs, name) for name in ("leaf", "plan", "n_uses"))
@@ -138,12 +129,15 @@ def _plan_leaves(sizes: DataFrame, mixture: Mixture, max_leaves: int) -> Sized:
     return stage(sizes.sparkSession.createDataFrame(plans, schema).coalesce(1))
 
 
-def _with_last_draws(sizes: DataFrame, leaves: Sized, range_documents: int) -> Sized:
-    """``(leaf, plan)``, where the plan holds the draw of the last document that the partial epoch takes, if any."""
+def _with_last_draws(sizes: DataFrame, leaves: Sized) -> Sized:
+    """``(leaf, plan)``, where the plan holds the draw of the last document that the partial epoch takes, if any.
+
+    A leaf of n documents has sqrt(n) ranges of about sqrt(n) each, and only the ranges and one of them are sorted.
+    """
     drawn = (
         lookup(sizes, leaves.where("remainder > 0"), ["leaf"])
         .withColumn("draw", _draw(F.col("identity"), F.col("full_epochs")))
-        .withColumn("range", F.floor(F.col("draw") / 2.0**63 * F.ceil(F.col("n_docs") / range_documents)))
+        .withColumn("range", F.floor(F.col("draw") / 2.0**63 * F.ceil(F.sqrt("n_docs"))))
     )
     ranges = drawn.groupBy("leaf", "remainder", "range").agg(F.sum("n_tokens").alias("n_tokens"))
     last_ranges = stage(_where_budget_ends(ranges, "range"))
