@@ -61,12 +61,10 @@ def pairs_by_function(lists):
 
 
 def pairs_by_sql_array(lists):
-    prune_anchors,
     return lists.selectExpr("*", "ordered_pairs(nbrs) AS pairs").selectExpr("list_id", "anchor", "inline(pairs)")
 
 
 def pairs_by_sql_filter(lists):
-    prune_anchors,
     return lists.sparkSession.sql(
         """SELECT list_id, anchor, lo, hi FROM (SELECT list_id, anchor, pairable(nbrs) AS nodes FROM {lists})
            LATERAL VIEW explode(nodes) AS lo LATERAL VIEW explode(nodes) AS hi WHERE is_ordered_pair(lo, hi)""",
@@ -74,16 +72,24 @@ def pairs_by_sql_filter(lists):
     )
 
 
+def pairs_by_sql_stripes(lists):
+    return lists.sparkSession.sql(
+        """SELECT list_id, anchor, lo, hi FROM (SELECT *, stripes(nbrs, 2) AS cut FROM {lists})
+           LATERAL VIEW explode(cut) AS stripe LATERAL VIEW explode(stripe) AS lo
+           LATERAL VIEW explode(flatten(cut)) AS hi WHERE is_ordered_pair(lo, hi)""",
+        lists=lists,
+    )
+
+
 def scatter_by_function(records):
     return records.transform(scatter_edges).select("record_id", "anchor", "lo", "hi")
 
 
 def scatter_by_sql(records):
-    prune_anchors,
     return records.selectExpr("*", "scatter_edge(anchors, lo, hi) AS sent").selectExpr("record_id", "inline(sent)")
 
 
-PAIRING_WAYS = [pairs_by_function, pairs_by_sql_array, pairs_by_sql_filter]
+PAIRING_WAYS = [pairs_by_function, pairs_by_sql_array, pairs_by_sql_filter, pairs_by_sql_stripes]
 
 
 def as_text(rows):

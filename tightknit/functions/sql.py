@@ -22,6 +22,9 @@ _DEFINITIONS = (
           lo -> transform(
             filter(nodes, hi -> lo.id <> hi.id AND (lo.degree, lo.id) < (hi.degree, hi.id)),
             hi -> named_struct('lo', lo, 'hi', hi))))""",
+    f"""stripes(nodes array<{NODE}>, width int) RETURN flatten(transform(
+          array(sort_array(pairable(nodes))),
+          sorted -> transform(sequence(1, greatest(size(sorted), 1), width), start -> slice(sorted, start, width))))""",
     f"""scatter_edge(anchors array<{NODE}>, lo {NODE}, hi {NODE}) RETURN transform(
           coalesce(anchors, raise_error('invalid node list: null_list')),
           anchor -> named_struct('anchor', anchor, 'lo', lo, 'hi', hi))""",
@@ -34,11 +37,12 @@ def register_sql_functions(spark: SparkSession) -> None:
     - ``distinct_nodes(a, b)``, ``degree_order(a, b)`` and their conjunction ``is_ordered_pair(a, b)``;
     - ``pairable(nodes)``: the list itself, or an error if it cannot be paired;
     - ``ordered_pairs(nodes)``: an array of ``(lo, hi)``;
+    - ``stripes(nodes, width)``: the list cut into arrays of at most ``width`` nodes, whatever its order;
     - ``scatter_edge(anchors, lo, hi)``: an array of ``(anchor, lo, hi)``.
 
-    Spark allows no SQL function inside a generator, so call the last three in a subquery and ``inline`` or
-    ``explode`` the result. ``ordered_pairs`` holds all pairs of a list in one row; for long lists, explode
-    the list twice and filter with ``is_ordered_pair``, which streams.
+    Spark allows no SQL function inside a generator, so call the last four in a subquery and ``inline`` or
+    ``explode`` the result. ``ordered_pairs`` holds all pairs of a list in one row. For long lists, explode the
+    ``stripes``, repartition, and pair each stripe with the whole list under ``is_ordered_pair``, which streams.
     """
     for definition in _DEFINITIONS:
         spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {definition}")

@@ -11,7 +11,17 @@ from pyspark.sql import functions as F
 
 from tightknit.functions.edges import arcs, both_ways, sorted_ends
 from tightknit.functions.nodes import degree_order, node
-from tightknit.plans.joins import HotKeys, attach, fits_broadcast, hot_keys, lookup, reusable, spread, stage_counts
+from tightknit.plans.joins import (
+    NO_SKEW,
+    HotKeys,
+    attach,
+    fits_broadcast,
+    hot_keys,
+    lookup,
+    reusable,
+    spread,
+    stage_counts,
+)
 from tightknit.plans.pairing import pairs_within
 from tightknit.plans.staging import Sized, stage
 from tightknit.settings import BLOCK_SIZE
@@ -171,6 +181,11 @@ class Graph:
         """Join rows that come from this graph's edges to a per-node table on ``id``, salting the hubs."""
         return lookup(rows, table, [*self.scope, "id"], how, self.hubs)
 
+    def match_edges(self, pairs: DataFrame, how: str) -> DataFrame:
+        """Join pairs ``(src, dst)`` that shared neighbours proposed to the edges. Only a pair of hubs can be hot."""
+        hot = NO_SKEW if fits_broadcast(self.edges) else self.hubs.at_all("src", "dst")
+        return lookup(pairs, self.edges.select("src", "dst"), ["src", "dst"], how, hot)
+
     def attach(self, rows: DataFrame, table: Sized, *columns: str, how: str = "inner") -> DataFrame:
         """Like ``lookup``, for several id columns. The table's column ``x`` arrives as ``<column>_x``."""
         return attach(rows, table, columns, how, self.scope, self.hubs)

@@ -10,16 +10,18 @@ Nodes are ``struct<id, degree>`` throughout, so that comparing two needs no look
 
 from __future__ import annotations
 
+from pyspark.ml.feature import QuantileDiscretizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tightknit.functions.arrays import once
+from tightknit.functions.arrays import joined_ids, once
 from tightknit.functions.edges import sorted_ends
 from tightknit.functions.nodes import checked, degree_order, distinct_nodes, node, pairing_fault, scattering_fault
 from tightknit.operators.graph import Graph, orient_edges
-from tightknit.plans.joins import lookup, spread
+from tightknit.operators.triangles import triangles
+from tightknit.plans.joins import NO_SKEW, lookup, spread
 from tightknit.plans.staging import stage
-from tightknit.settings import BLOCK_SIZE
+from tightknit.settings import BLOCK_SIZE, shuffle_partitions
 
 
 def higher_neighbors(oriented: DataFrame) -> DataFrame:
@@ -77,26 +79,50 @@ def candidate_pairs(graph: Graph, k: int = 3) -> DataFrame:
 
 def close_pairs(pairs: DataFrame, graph: Graph) -> DataFrame:
     """Keep the pairs ``(lo, hi)`` that are edges. On pairs of higher neighbours, this lists each triangle once."""
-    return _match_edges(pairs, graph, "left_semi")
+    return graph.match_edges(pairs.select("*", *sorted_ends("lo.id", "hi.id")), "left_semi").select(*pairs.columns)
 
 
 def open_pairs(pairs: DataFrame, graph: Graph) -> DataFrame:
     """``(lo_id, hi_id, n_anchors)`` for the pairs that are not edges."""
     counts = pairs.groupBy(F.col("lo.id").alias("lo_id"), F.col("hi.id").alias("hi_id"))
-    return _match_edges(counts.agg(F.count("*").alias("n_anchors")), graph, "left_anti", "lo_id", "hi_id")
+    counts = counts.agg(F.count("*").alias("n_anchors")).select("*", *sorted_ends("lo_id", "hi_id"))
+    return lookup(counts, graph.edges.select("src", "dst"), ["src", "dst"], "left_anti", NO_SKEW).drop("src", "dst")
 
 
-def edge_anchors(closed: DataFrame, split: bool = True) -> DataFrame:
+def edge_anchors(closed: DataFrame) -> DataFrame:
     """``(lo, hi, anchors)``: the common neighbours that precede both ends of an edge.
 
-    Two hubs can share any number of them, so by default such a list is divided over several rows of bounded
-    length, which makes no difference to ``scatter_edges``. ``split=False`` gives exactly one row per edge.
+    Two hubs can share any number of them, so such a list is divided over several rows of bounded length, which
+    makes no difference to ``scatter_edges``.
     """
-    n_parts = F.ceil(F.col("lo.degree") / BLOCK_SIZE.get(closed.sparkSession)) if split else F.lit(1)
+    n_parts = F.ceil(F.col("lo.degree") / BLOCK_SIZE.get(closed.sparkSession))
     part = F.pmod(F.xxhash64("anchor.id"), F.greatest(n_parts, F.lit(1))).alias("part")
     return closed.groupBy("lo", "hi", part).agg(F.collect_list("anchor").alias("anchors")).drop("part")
 
 
+def anchor_id_pieces(graph: Graph) -> DataFrame:
+    """``(lo_id, hi_id, part, anchor_ids)``: the anchors of each edge as ascending ids joined by commas.
+
+    An edge has fewer anchors than its lower end has neighbours, so only an edge between hubs can have too many for a
+    task. Those are sorted and joined in parts, each a range that holds an equal share of all node ids.
+    """
+    corners = triangles(graph).toDF("id", "lo_id", "hi_id")
+    if graph.hubs.salts is None:
+        parted = corners.withColumn("part", F.lit(0.0))
+    else:
+        n_parts = max(2, shuffle_partitions(graph.spark))
+        ranges = QuantileDiscretizer(numBuckets=n_parts, relativeError=0.25 / n_parts, inputCol="id", outputCol="part")
+        ranged = graph.hubs.keyed_by("lo_id").add_to(ranges.fit(graph.degrees.df).transform(corners), ["lo_id"])
+        parted = ranged.withColumn("part", F.expr("if(n_salts > 1, part, 0)"))
+    return parted.groupBy("lo_id", "hi_id", "part").agg(joined_ids(F.collect_list("id")).alias("anchor_ids"))
+
+
+def anchor_ids(graph: Graph) -> DataFrame:
+    """The ``anchor_id_pieces`` end to end, in exactly one row per edge."""
+    pieces = F.sort_array(F.collect_list(F.struct("part", "anchor_ids")))["anchor_ids"]
+    return anchor_id_pieces(graph).groupBy("lo_id", "hi_id").agg(F.array_join(pieces, ",").alias("anchor_ids"))
+
+
 def scatter_edges(records: DataFrame) -> DataFrame:
     """Replace ``anchors`` by one row per entry, named ``anchor``, without a shuffle.
 
@@ -115,8 +141,3 @@ def neighborhood_subgraphs(scattered: DataFrame) -> DataFrame:
     scattered rows instead.
     """
     return scattered.groupBy("anchor").agg(F.collect_list(F.struct("lo", "hi")).alias("edges"))
-
-
-def _match_edges(pairs: DataFrame, graph: Graph, how: str, lo: str = "lo.id", hi: str = "hi.id") -> DataFrame:
-    keyed = pairs.select("*", *sorted_ends(lo, hi))
-    return lookup(keyed, graph.edges.select("src", "dst"), ["src", "dst"], how).select(*pairs.columns)

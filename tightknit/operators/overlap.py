@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tightknit.functions.edges import sorted_ends
 from tightknit.functions.numbers import n_pairs, share, total
 from tightknit.operators.graph import Graph
-from tightknit.plans.joins import attach, lookup, union
+from tightknit.plans.joins import NO_SKEW, attach, hot_keys_after, lookup, union
 from tightknit.plans.staging import Sized, stage
 
 PAIR = ("a", "b")
@@ -24,7 +24,7 @@ def locate_pairs(graph: Graph, pairs: DataFrame) -> DataFrame:
 def mark_edges(graph: Graph, pairs: DataFrame) -> DataFrame:
     """Add ``is_edge`` to pairs with ``a < b``."""
     edges = graph.edges.select(F.col("src").alias("a"), F.col("dst").alias("b"), F.lit(True).alias("is_edge"))
-    return lookup(pairs, edges, PAIR, "left").fillna(False, ["is_edge"])
+    return lookup(pairs, edges, PAIR, "left", NO_SKEW).fillna(False, ["is_edge"])
 
 
 def common_neighbors(graph: Graph, pairs: DataFrame) -> DataFrame:
@@ -40,7 +40,7 @@ def common_neighbors(graph: Graph, pairs: DataFrame) -> DataFrame:
     )
     tests = graph.with_neighbors(lower_ends).selectExpr("id", "other", "explode(nbrs) AS nbr")
     tests = tests.select("*", *sorted_ends("other", "nbr"))
-    common = lookup(tests, graph.edges.select("src", "dst"), ["src", "dst"], "left_semi")
+    common = graph.match_edges(tests, "left_semi")
     return common.selectExpr("least(id, other) AS a", "greatest(id, other) AS b", "nbr AS id")
 
 
@@ -49,9 +49,14 @@ def induced_edges(graph: Graph, members: Sized, keys: Sequence[str]) -> DataFram
 
     Each member proposes only its higher neighbours, so the cost follows the edges, not the pairs of members.
     """
-    lists = lookup(members.df.select(*keys, "id"), graph.higher.table, ["id"])
-    proposals = lists.select(*keys, F.col("id").alias("lower"), F.explode("nbrs").alias("id"))
-    inner = lookup(proposals, members.select(*keys, "id"), [*keys, "id"], "left_semi")
+    inside = members.select(*keys, "id")
+
+    def proposals(some: DataFrame) -> DataFrame:
+        lists = lookup(some, graph.higher.table, ["id"])
+        return lists.select(*keys, F.col("id").alias("lower"), F.explode("nbrs").alias("id"))
+
+    hot = hot_keys_after(proposals, inside.df, [*keys, "id"], inside)
+    inner = lookup(proposals(inside.df), inside, [*keys, "id"], "left_semi", hot)
     return inner.select(*keys, *sorted_ends("lower", "id"))
 
 

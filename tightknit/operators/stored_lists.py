@@ -11,7 +11,7 @@ from tightknit.functions.numbers import totals
 from tightknit.operators.cliques import edge_frontier, frontiers
 from tightknit.operators.graph import Graph
 from tightknit.operators.neighborhoods import neighbor_pairs, scatter_edges
-from tightknit.plans.joins import lookup, union
+from tightknit.plans.joins import hot_keys_after, lookup, union
 from tightknit.plans.staging import stage
 
 
@@ -23,12 +23,17 @@ def anchored_list_fault() -> Column:
 def triangles_from_lists(lists: DataFrame) -> DataFrame:
     """Distinct ``(anchor_id, lo_id, hi_id)``: the pairs in a list for which a list of ``lo`` holds ``hi``."""
     listed = stage(lists.selectExpr("anchor.id AS lo_id", "explode(nbrs.id) AS hi_id").distinct())
-    candidates = (
-        neighbor_pairs(lists.selectExpr("anchor.id AS anchor_id", "nbrs"))
-        .selectExpr("anchor_id", "lo.id AS lo_id", "hi.id AS hi_id")
-        .where("anchor_id <> lo_id AND anchor_id <> hi_id")
-    )
-    return lookup(candidates, listed, ["lo_id", "hi_id"], "left_semi").select(*candidates.columns).distinct()
+    keys = ["lo_id", "hi_id"]
+
+    def candidates(some: DataFrame) -> DataFrame:
+        return (
+            neighbor_pairs(some.selectExpr("anchor.id AS anchor_id", "nbrs"))
+            .selectExpr("anchor_id", "lo.id AS lo_id", "hi.id AS hi_id")
+            .where("anchor_id <> lo_id AND anchor_id <> hi_id")
+        )
+
+    closed = lookup(candidates(lists), listed, keys, "left_semi", hot_keys_after(candidates, lists, keys, listed))
+    return closed.select("anchor_id", *keys).distinct()
 
 
 def cliques_from_anchors(records: DataFrame, largest: int = 5) -> DataFrame:

@@ -23,9 +23,17 @@ MIN_HOT_COUNT = 8
 
 @dataclass(frozen=True)
 class HotKeys:
-    """Join keys with ``n_salts``, the partitions to spread each over; None if no key is hot."""
+    """Join keys with ``n_salts``, the partitions to spread each over; None if no key is hot.
+
+    With ``ends``, the table lists ids instead, and a key is hot if each of those columns holds one of them.
+    """
 
     salts: DataFrame | None
+    ends: tuple[str, ...] = ()
+
+    def at_all(self, *ends: str) -> HotKeys:
+        """For keys of several ids, none of which occurs more often than its rarest id is counted here."""
+        return HotKeys(self.salts, ends)
 
     def keyed_by(self, column: str) -> HotKeys:
         """The same keys, with ``id`` under another name."""
@@ -35,6 +43,15 @@ class HotKeys:
         """The columns to partition by."""
         return keys if self.salts is None else [*keys, "salt"]
 
+    def add_to(self, rows: DataFrame, keys: list[str]) -> DataFrame:
+        """Give each row the ``n_salts`` of its key, which is 1 unless that is hot."""
+        if not self.ends:
+            return rows.join(F.broadcast(self.salts), keys, "left").fillna(1, ["n_salts"])
+        for end in self.ends:
+            rows = rows.join(F.broadcast(self.salts.toDF(end, f"{end}_salts")), end, "left")
+        counts = [f"{end}_salts" for end in self.ends]
+        return rows.fillna(1, counts).withColumn("n_salts", F.least(*counts)).drop(*counts)
+
 
 # For rows whose keys are unique, or otherwise known to be even.
 NO_SKEW = HotKeys(None)
@@ -66,19 +83,29 @@ def hot_keys(counts: Sized, count: str) -> HotKeys:
     return HotKeys(counts.df.where(F.col(count) > fair).withColumn("n_salts", F.ceil(F.col(count) / fair)).drop(count))
 
 
+def hot_keys_after(
+    expand: Callable[[DataFrame], DataFrame], source: DataFrame, keys: Sequence[str], table: Sized
+) -> HotKeys:
+    """The hot keys for a ``lookup`` of ``expand(source)`` in a table, found by expanding only a sample."""
+    if fits_broadcast(table):
+        return NO_SKEW
+    sample = expand(source.sample(SAMPLE_FRACTION, seed=0))
+    return hot_keys(stage_counts(sample.groupBy(*keys).count(), "count"), "count")
+
+
 def lookup(
     rows: DataFrame, table: Sized, keys: Sequence[str], how: str = "inner", hot: HotKeys | None = None
 ) -> DataFrame:
     """Join rows, whose keys may be skewed, to a table whose keys are not.
 
     A table within the broadcast limit is broadcast. Beyond it both sides are shuffled, with the rows of each hot
-    key salted over several partitions and its table row copied to each. Pass ``hot`` where the hot keys are
-    known; otherwise a sample of ``rows`` finds them.
+    key salted over several partitions and its table row copied to each. Without ``hot``, a sample of ``rows``
+    finds the hot keys, which computes them twice; so pass it unless the rows are stored or cheap.
     """
     keys = list(keys)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table.df), keys, how)
-    return shuffled_lookup(rows, table, keys, hot or _sample_hot_keys(rows, keys), how)
+    return shuffled_lookup(rows, table, keys, hot or hot_keys_after(lambda same: same, rows, keys, table), how)
 
 
 def shuffled_lookup(rows: DataFrame, table: Sized, keys: Sequence[str], hot: HotKeys, how: str = "inner") -> DataFrame:
@@ -116,12 +143,13 @@ def attach(
 ) -> DataFrame:
     """Look several id columns up in one table keyed by ``id``. Its column ``x`` arrives as ``<column>_x``."""
     values = [value for value in table.df.columns if value not in ("id", *scope)]
-    hot = NO_SKEW if fits_broadcast(table) else hot
+    ids = F.explode(F.array(*columns)).alias("id")
+    hot = hot or hot_keys_after(lambda sample: sample.select(*scope, ids), rows, [*scope, "id"], table)
 
     def join(result: DataFrame, column: str) -> DataFrame:
         keys = [*scope, column]
         named = table.renamed({"id": column, **{value: f"{column}_{value}" for value in values}})
-        return lookup(result, named, keys, how, hot.keyed_by(column) if hot else _sample_hot_keys(rows, keys))
+        return lookup(result, named, keys, how, hot.keyed_by(column))
 
     return functools.reduce(join, columns, rows)
 
@@ -169,23 +197,17 @@ def _salted(rows: DataFrame, keys: list[str], hot: HotKeys) -> DataFrame:
         return rows
     # The partition id separates exact copies. Row order plays no part, so a retried task salts alike.
     scalars = [column.name for column in rows.schema if isinstance(column.dataType, (T.IntegralType, T.StructType))]
-    salt = F.coalesce(F.pmod(F.xxhash64(F.spark_partition_id(), *scalars), F.col("n_salts")), F.lit(0))
-    return rows.join(F.broadcast(hot.salts), keys, "left").withColumn("salt", salt).drop("n_salts")
+    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *scalars), F.col("n_salts"))
+    return hot.add_to(rows, keys).withColumn("salt", salt).drop("n_salts")
 
 
 def _join_salted(salted: DataFrame, table: Sized, keys: list[str], how: str, hot: HotKeys) -> DataFrame:
     copies = table.df
     if hot.salts is not None:
-        salts = "explode(sequence(0, coalesce(n_salts, 1) - 1)) AS salt"
-        copies = copies.join(F.broadcast(hot.salts), keys, "left").selectExpr("*", salts).drop("n_salts")
+        copies = hot.add_to(copies, keys).selectExpr("*", "explode(sequence(0, n_salts - 1)) AS salt").drop("n_salts")
     return salted.join(copies.hint(_shuffle_strategy(table)), hot.join_keys(keys), how).drop("salt")
 
 
-def _sample_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-    sample = rows.select(*keys).sample(SAMPLE_FRACTION, seed=0)
-    return hot_keys(stage_counts(sample.groupBy(*keys).count(), "count"), "count")
-
-
 def _shuffle_strategy(table: Sized) -> str:
     """Hash a partition of the table in memory only if it is small; otherwise sort, which spills."""
     spark = table.df.sparkSession
