@@ -5,61 +5,109 @@ from __future__ import annotations
 import math
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tightknit.functions.arrays import once
 from tightknit.operators.graph import Graph
 from tightknit.operators.overlap import common_neighbors
+from tightknit.plans.joins import NO_SKEW, attach, hot_keys, lookup, stage_counts, union
 from tightknit.plans.pairing import pairs_between
-from tightknit.plans.staging import stage
+from tightknit.plans.staging import Sized, stage
+
+# A signature with no more holders than this is not worth lengthening.
+_FEW_HOLDERS = 32
 
 
 def similar_neighborhoods(graph: Graph, min_common: int = 5, min_jaccard: float = 0.5) -> DataFrame:
     """``(id_a, id_b, n_common, jaccard)`` for every pair that meets both thresholds, adjacent or not.
 
     With each node's neighbours listed rarest first, two similar lists must meet while enough of both is left to
-    reach the required overlap (Xiao et al., 2008). Hubs come last, so they pair up only those nodes whose lists
-    are mostly hubs. Candidates are then verified on their whole neighbour sets.
+    reach the required overlap (Xiao et al., 2008). The same holds for their second shared neighbour, and so on up to
+    ``min_common``. So where many nodes meet, as the followers of a hub do, they are told apart by longer *signatures*
+    of shared neighbours before any are paired. Candidates are then verified on their whole neighbour sets.
     """
     if min_common < 1 or not 0 < min_jaccard <= 1:
         raise ValueError("min_common must be positive, and min_jaccard above 0 and at most 1")
     # Whole numbers, so that a pair exactly at the threshold is not lost to rounding.
     part, whole = Fraction(min_jaccard).limit_denominator(10_000).as_integer_ratio()
 
-    entries = _ranked_neighbors(graph, min_common)
-    starts = entries.where(f"n_left >= {min_common} AND n_left * {whole} >= degree * {part}")
-    holders = stage(starts.select("nbr", F.struct("degree", "id", "n_left").alias("holder")))
+    # ``reach`` is the largest overlap that a node can have with another whose shared neighbours begin this way.
+    is_possible = F.expr(f"reach >= {min_common} AND reach * {whole} >= degree * {part}")
     # The smaller of two nodes must share a larger part of its list, so the meeting comes even earlier there.
-    suits_smaller = F.expr(f"holder.n_left * {part + whole} >= 2 * holder.degree * {part}")
-    candidates = (
-        pairs_between(holders, ["nbr"], "holder", suits_smaller)
-        .where(f"a < b AND least(a.n_left, b.n_left) * {part + whole} >= (a.degree + b.degree) * {part}")
-        .select("a.id", "b.id", "a.degree", "b.degree")
-        .toDF("a", "b", "a_degree", "b_degree")
-        .distinct()
+    suits_smaller = F.expr(f"reach * {part + whole} >= 2 * degree * {part}")
+    longest = math.isqrt(2 * graph.edges.n_rows)
+    arcs = graph.degree_arcs.where(f"degree >= {min_common} AND nbr_degree > 1")
+    rarest_first = F.sort_array(F.collect_list(F.struct("nbr_degree", "nbr")))["nbr"].alias("nbrs")
+    lists = stage(arcs.where(F.col("degree") <= longest).groupBy("id", "degree").agg(rarest_first))
+
+    short = _candidates(_signatures(lists, min_common, is_possible, suits_smaller), suits_smaller, part, whole)
+    short = attach(short, lists.select("id", "nbrs"), ["a", "b"], hot=NO_SKEW)
+    overlaps = short.select(
+        "a", "b", once(F.size(F.array_intersect("a_nbrs", "b_nbrs")).cast("bigint")).alias("n_common")
     )
-    overlaps = common_neighbors(graph, stage(candidates).df).groupBy("a", "b").agg(F.count("*").alias("n_common"))
+    if (graph.degrees.metrics["largest"] or 0) > longest:
+        # The few lists that are too long to sort meet those of comparable length at any neighbour.
+        holders = (
+            arcs.where(f"degree * {whole} > {longest * part}")
+            .selectExpr("nbr AS signature", "id", "degree", "degree AS reach")
+        )
+        long = _candidates(holders, suits_smaller, part, whole).where(F.col("b_degree") > longest)
+        overlaps = overlaps.union(common_neighbors(graph, stage(long).df).groupBy("a", "b").count())
     return (
         graph.attach(overlaps.where(F.col("n_common") >= min_common), graph.degrees, "a", "b")
         .withColumn("n_either", F.expr("a_degree + b_degree - n_common"))
         .where(f"n_common * {whole} >= n_either * {part}")
-        .selectExpr("a AS id_a", "b AS id_b", "n_common", "n_common / n_either AS jaccard")
+        .selectExpr("least(a, b) AS id_a", "greatest(a, b) AS id_b", "n_common", "n_common / n_either AS jaccard")
     )
 
 
-def _ranked_neighbors(graph: Graph, min_degree: int) -> DataFrame:
-    """``(id, degree, nbr, n_left)``: at least the number of shareable neighbours from this one onwards.
+def _signatures(lists: Sized, max_length: int, is_possible: Column, suits_smaller: Column) -> DataFrame:
+    """``(signature, id, degree, reach)``. A crowded signature gives way to longer ones if that halves its pairs."""
 
-    The lists of the few nodes above sqrt(2m) are not sorted, which would need one task each. All their
-    neighbours count as first, which can only add candidates.
-    """
-    arcs = graph.degree_arcs.where(f"degree >= {min_degree} AND nbr_degree > 1")
-    sortable = F.col("degree") <= math.isqrt(2 * graph.edges.n_rows)
-    ranked = (
-        arcs.where(sortable)
-        .groupBy("id", "degree")
-        .agg(F.sort_array(F.collect_list(F.struct("nbr_degree", "nbr")))["nbr"].alias("nbrs"))
-        .selectExpr("id", "degree", "size(nbrs) AS n", "posexplode(nbrs) AS (position, nbr)")
-        .selectExpr("id", "degree", "nbr", "n - position AS n_left")
+    def lengthened(holders: DataFrame, length: int) -> DataFrame:
+        longer = holders.selectExpr("*", "posexplode(slice(nbrs, start + 1, size(nbrs))) AS (skipped, nbr)").selectExpr(
+            "signature AS parent",
+            "xxhash64(signature, nbr) AS signature",
+            "id",
+            "degree",
+            "start + skipped + 1 AS start",
+            f"{length - 1} + size(nbrs) - start - skipped AS reach",
+        )
+        return stage(longer.where(is_possible)).df
+
+    counts = F.count("*").alias("n"), F.count_if(suits_smaller).alias("n_first")
+    holders, settled = lengthened(lists.df.selectExpr("*", "0L AS signature", "0 AS start"), 1), []
+    for length in range(2, max_length + 1):
+        sizes = holders.groupBy("signature").agg(*counts, F.avg("reach").alias("reach"))
+        crowded = stage_counts(sizes.where(f"n > {_FEW_HOLDERS} AND n_first > reach").drop("reach"), "n")
+        if not crowded.n_rows:
+            break
+        hot = hot_keys(crowded.select("signature", "n"), "n")
+        in_crowds = lookup(holders, crowded.select("signature"), ["signature"], "left_semi", hot)
+        longer = lengthened(lookup(in_crowds, lists.select("id", "nbrs"), ["id"], hot=NO_SKEW), length)
+        left = longer.groupBy("parent", "signature").agg(*counts)
+        left = left.groupBy(F.col("parent").alias("signature")).agg(F.expr("sum(n * n_first) AS n_left"))
+        halved = stage(
+            crowded.df.join(left, "signature", "left").where(
+                "2 * coalesce(n_left, 0) < n * n_first"
+            ).select("signature")
+        )
+        settled.append(lookup(holders, halved, ["signature"], "left_anti", hot))
+        parents = longer.withColumnsRenamed({"signature": "child"}).withColumnsRenamed({"parent": "signature"})
+        holders = lookup(parents, halved, ["signature"], "left_semi", hot).withColumn("signature", F.col("child"))
+    return union([*settled, holders]).select("signature", "id", "degree", "reach")
+
+
+def _candidates(holders: DataFrame, suits_smaller: Column, part: int, whole: int) -> DataFrame:
+    """Distinct ``(a, b, a_degree, b_degree)``, in degree order, of nodes with one signature and enough reach."""
+    members = stage(
+        holders.select("signature", F.struct("degree", "id", "reach").alias("holder"), suits_smaller.alias("suits"))
+    )
+    return (
+        pairs_between(members, ["signature"], "holder", F.col("suits"))
+        .where(f"a < b AND a.id <> b.id AND least(a.reach, b.reach) * {part + whole} >= (a.degree + b.degree) * {part}")
+        .select("a.id", "b.id", "a.degree", "b.degree")
+        .toDF("a", "b", "a_degree", "b_degree")
+        .distinct()
     )
-    return ranked.unionByName(arcs.where(~sortable).selectExpr("id", "degree", "nbr", "degree AS n_left"))
