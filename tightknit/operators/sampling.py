@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tightknit.functions.edges import sorted_ends
 from tightknit.functions.numbers import share, total, uniform
-from tightknit.operators.cliques import branch, check_sizes, edge_frontier, frontiers, list_cliques, narrow
-from tightknit.operators.graph import Graph
+from tightknit.operators.cliques import branch, check_sizes, edge_frontier, grow, list_cliques, narrow
+from tightknit.operators.graph import Graph, HigherLists
 from tightknit.plans.joins import NO_SKEW, lookup, union
 from tightknit.plans.staging import Sized, stage
 
+# The first sample of an estimate is large enough if one in this many possible cliques exists.
+_FIRST_DRAWS = 16
+
 
 def sample_edges(edges: DataFrame, fraction: float, seed: int) -> DataFrame:
     """Keep each edge independently with the given probability. Needs ``src < dst``, so that copies agree."""
@@ -34,37 +37,27 @@ def sample_cliques(graph: Graph, k: int, count: int, seed: int = 0) -> DataFrame
 
 
 def estimate_clique_counts(
-    graph: Graph, sizes: Iterable[int], standard_error: float = 0.02, seed: int = 0
+    graph: Graph, sizes: Iterable[int], standard_error: float = 0.02, seed: int = 0, absolute_error: float = 0.0
 ) -> DataFrame:
-    """``(k, estimate)`` with about the given relative standard error or better.
+    """``(k, estimate)`` with a standard error of at most that share of the count, or else of ``absolute_error``.
 
     A clique is found from its first two nodes. Each such edge is searched with a probability of ``rate`` times
     the most cliques it could start, and what it finds is scaled up accordingly. No edge then adds more than
     1 / rate unless it was certain to be searched, so the variance of a count X is at most X / rate, however the
-    cliques are concentrated. The rate is raised until that is small enough; at 1 the count is exact.
+    cliques are concentrated. Each size has a rate of its own, which is raised until that is small enough. It never
+    needs to pass ``1 / (standard_error * absolute_error)``.
     """
-    sizes = check_sizes(sizes)
-    lists = graph.higher
-    need = sizes[0] - 2
-    branches = branch(edge_frontier(lists).drop("members"), need)
-    potential = F.greatest(F.lit(1.0), *[_binomial(F.size("cands"), k - 2) for k in sizes])
-    enough = standard_error**-2
-    rate = min(1.0, 8 * enough / max(graph.edges.n_rows, 1))
-    while True:
-        sampled = branches.withColumn("chance", F.least(F.lit(1.0), rate * potential))
-        sampled = sampled.where(uniform(seed, "anchor_id", "id") < F.col("chance")).drop("anchor_id")
-        # Decimal sums do not depend on the order of the rows.
-        found = [
-            frontier.selectExpr(f"{k} AS k", "CAST(size(cands) / chance AS decimal(28, 6)) AS n")
-            for k, frontier in frontiers(narrow(sampled, lists, need), lists, sizes, size=3)
-        ]
-        zeros = graph.spark.range(1, numPartitions=1).select(F.explode(F.lit(sizes)).alias("k"))
-        sums = union([*found, zeros]).groupBy("k").agg(total("n").cast("double").alias("estimate"))
-        estimates = stage(sums, smallest=F.min("estimate"))
-        smallest = estimates.metrics["smallest"]
-        if rate == 1 or smallest * rate >= enough:
-            return estimates.df
-        rate = min(1.0, 1.5 * enough / max(smallest, 1 / rate))
+    sizes, lists, enough = check_sizes(sizes), graph.higher, standard_error**-2
+    highest = 1 / max(standard_error * absolute_error, 1)
+    potentials = lists.table.df.agg(*[total(_binomial(F.size("nbrs"), k - 1)) for k in sizes]).first()
+    rates = {k: min(highest, _FIRST_DRAWS * enough / max(potential, 1)) for k, potential in zip(sizes, potentials)}
+    estimates = {}
+    while rates:
+        estimates |= _sampled_counts(lists, rates, seed)
+        needed = {k: _rate_needed(estimates[k], rate, standard_error, absolute_error) for k, rate in rates.items()}
+        rates = {k: min(highest, 2 * needed[k]) for k, rate in rates.items() if rate < min(highest, needed[k])}
+    rows = [F.struct(F.lit(k).alias("k"), F.lit(estimates[k]).alias("estimate")) for k in sizes]
+    return graph.spark.range(1, numPartitions=1).select(F.inline(F.array(*rows)))
 
 
 def estimate_clustering_by_degree(graph: Graph, draws: int = 12_000, seed: int = 0) -> DataFrame:
@@ -112,6 +105,27 @@ def estimate_two_hop_reach(graph: Graph, precision: int = 11) -> DataFrame:
     return merged.select("id", "degree", F.greatest(estimate, F.col("degree") + 1).cast("double").alias("reach"))
 
 
+def _sampled_counts(lists: HigherLists, rates: Mapping[int, float], seed: int) -> dict[int, float]:
+    """An unbiased count for each size, from the edges that its rate draws."""
+    found = []
+    for k, rate in rates.items():
+        chance = F.least(F.lit(1.0), rate * _binomial(F.size("cands"), k - 2))
+        branches = branch(edge_frontier(lists).drop("members"), k - 2).withColumn("chance", chance)
+        drawn = branches.where(uniform(seed, "anchor_id", "id") < F.col("chance")).drop("anchor_id")
+        frontier = grow(narrow(drawn, lists, k - 2), lists, k - 3)
+        # Decimal sums do not depend on the order of the rows.
+        found.append(frontier.selectExpr(f"{k} AS k", "CAST(size(cands) / chance AS decimal(28, 6)) AS n"))
+    return dict.fromkeys(rates, 0.0) | dict(union(found).groupBy("k").agg(F.sum("n").cast("double")).collect())
+
+
+def _rate_needed(estimate: float, rate: float, standard_error: float, absolute_error: float) -> float:
+    """The rate at which a count about as large as this estimate meets one of the two errors."""
+    relative = standard_error**-2 / max(estimate, 1 / rate)
+    # Three standard errors above the estimate, which is not 0 even if nothing was found.
+    at_most = estimate + 3 * math.sqrt(estimate / rate) + 9 / rate
+    return min(relative, at_most / absolute_error**2) if absolute_error else relative
+
+
 def _draw_neighbor(wedges: DataFrame, lists: Sized, n_shards: Column, end: str, seed: int) -> DataFrame:
     """Set ``end`` to a random neighbour other than ``first``, by drawing a shard and then an entry.
 
