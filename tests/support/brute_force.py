@@ -37,6 +37,21 @@ def maximal_cliques(nbrs):
     return [clique for clique in all_cliques(nbrs) if not set.intersection(*[nbrs[node] for node in clique])]
 
 
+def near_cliques(nbrs, min_size, max_missing):
+    """``(members, missing)`` of the groups that lack some edges, but few, and that no further node can join."""
+
+    def missing(members):
+        return [(a, b) for a, b in itertools.combinations(members, 2) if b not in nbrs[a]]
+
+    groups = (group for size in range(min_size, len(nbrs) + 1) for group in itertools.combinations(sorted(nbrs), size))
+    return [
+        (group, missing(group))
+        for group in groups
+        if 1 <= len(missing(group)) <= max_missing
+        and all(len(missing([*group, node])) > max_missing for node in nbrs.keys() - set(group))
+    ]
+
+
 def memberships(groups):
     """How many of the groups each node is in."""
     return collections.Counter(node for group in groups for node in group)

@@ -113,6 +113,15 @@ def test_near_cliques_are_valid_and_full_and_include_the_planted_ones(either):
         assert all(len(set(members) - nbrs[node]) + len(missing) > 3 for node in nbrs.keys() - set(members))
 
 
+@pytest.mark.parametrize("chance, min_size, max_missing", [(0.8, 8, 3), (0.65, 6, 3), (0.5, 4, 1)])
+def test_near_cliques_of_dense_graphs_equal_brute_force(either, chance, min_size, max_missing):
+    edges = graphs.random_graph(range(-7, 7), chance, seed=min_size)
+    found = near_cliques(graph_of(either, edges), min_size, max_missing).collect()
+    expected = brute_force.near_cliques(brute_force.neighbors(edges), min_size, max_missing)
+    assert_same_rows([(tuple(row.members), list(map(tuple, row.missing))) for row in found], expected)
+    assert len(expected) > 20
+
+
 def test_near_clique_job_names_the_missing_edges(spark, tmp_path, empty_dir):
     data = tables.write_tables(tmp_path, edge_log=tables.logged(graphs.soil(graphs.complete(range(-2, 6))[1:])))
     assert_same_rows(jobs.near_clique_search(spark, data), [("-2,-1,0,1,2,3,4,5", 8, 1, 27 / 28, "-2:-1")])
@@ -154,3 +163,18 @@ def test_a_small_batch_of_changes_updates_the_stored_totals(either, tmp_path):
     update = jobs.clique_count_update(either, data, tmp_path / "out", k=(3, 4, 5))
     assert_same_rows(update, [(k, len(a), len(a - b), len(b - a), len(b)) for k, (a, b) in found.items()])
     assert_same_rows(either.read.parquet(f"{tmp_path}/out/totals"), [(k, len(b)) for k, (_, b) in found.items()])
+
+
+def test_stored_totals_are_updated_without_a_recount(spark, tmp_path):
+    changes = [(1, "remove", 0, 1, tables.hour(1))]
+    data = tables.write_tables(
+        tmp_path / "data", edge_log=tables.logged(graphs.complete(range(5))), edge_changes=changes
+    )
+    spark.createDataFrame(
+        [(3, 1000), (4, 500)], "k int, n_cliques bigint"
+    ).write.parquet(stored := f"{tmp_path}/counts")
+    assert_same_rows(
+        jobs.clique_count_update(spark, data, totals_path=stored), [(3, 1000, 3, 0, 997), (4, 500, 3, 0, 497)]
+    )
+    with pytest.raises(ValueError, match="one total for each"):
+        jobs.clique_count_update(spark, data, k=(3, 5), totals_path=stored)

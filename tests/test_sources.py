@@ -89,6 +89,15 @@ def test_ego_networks_are_written_per_ego(spark, awkward_dir, tmp_path):
     assert folders == {f"ego_id={ego}" for ego in (7, 900, graphs.LOWEST)}
 
 
+def test_a_bad_exported_line_is_traced_to_its_source_file(spark, tmp_path):
+    data = tables.write_tables(
+        tmp_path / "data", edge_lines=[("A b", "x/1.txt", 1, "1 2"), ("A b", "2.txt", 1, "broken")]
+    )
+    cliques.clique_count_from_files(spark, data, tmp_path / "out", (3,))
+    quarantine = spark.read.parquet(f"{tmp_path}/out/quarantine")
+    assert rows_of(quarantine.select("graph_name", "file_name", "line")) == [("A b", "2.txt", "broken")]
+
+
 def test_a_job_does_not_replace_a_folder_that_it_did_not_write(spark, awkward_dir, tmp_path):
     (tmp_path / "edges").mkdir()
     (tmp_path / "edges" / "mine.txt").write_text("1 2\n")

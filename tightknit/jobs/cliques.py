@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tightknit.functions.arrays import id_columns, joined_ids
 from tightknit.functions.numbers import n_pairs, totals
 from tightknit.jobs.inputs import contact_graph, copurchases
-from tightknit.operators import changes, cliques, peeling, pivoting, temporal
+from tightknit.operators import changes, cliques, cores, pivoting, temporal
 from tightknit.operators.graph import Graph
 from tightknit.operators.near_cliques import near_cliques
 from tightknit.plans.joins import NO_SKEW, lookup, union
@@ -42,9 +42,10 @@ def count_cliques_in_folders(
     Writes ``counts``. Lines that are neither edges, comments nor blank go to ``quarantine``.
     """
     output = Output(spark, output_dir, "count_cliques_in_folders")
-    counts = _counts_per_folder(input_dir, cliques.check_sizes(k), output)
-    named = counts.select(edge_files.folder_name("folder").alias("graph_name"), *counts.columns[1:])
-    return output.write("counts", named)
+    sizes = cliques.check_sizes(k)
+    names = {"graph_name": edge_files.folder_name("folder"), "file_name": edge_files.folder_name("file_name")}
+    lines = edge_files.read_graph_folders(spark, input_dir).withColumns(names)
+    return output.write("counts", _counts_per_graph(lines, sizes, output))
 
 
 def clique_count(
@@ -78,10 +79,10 @@ def clique_count_from_files(
     sizes = cliques.check_sizes(k)
     lines = read_table(spark, data_dir, "edge_lines")
     edge_files.write_graph_folders(lines, output.path("files"), "overwrite")
-    counts = _counts_per_folder(output.path("files"), sizes, output)
-    names = stage(lines.select("graph_name").distinct().withColumn("folder", edge_files.exported_folder("graph_name")))
-    named = lookup(counts, names, ["folder"], hot=NO_SKEW).select("graph_name", *counts.columns[1:])
-    return output.write("counts", named)
+    exported = edge_files.read_graph_folders(spark, output.path("files"))
+    exported = exported.select("folder", F.substring_index("file_name", "/", 1).alias("subfolder"), "line")
+    named = lookup(exported, stage(edge_files.exported_names(lines)), ["folder", "subfolder"])
+    return output.write("counts", _counts_per_graph(named, sizes, output))
 
 
 @tidy
@@ -92,20 +93,26 @@ def copurchase_clique_count(spark: SparkSession, data_dir: str, k: tuple[int, ..
 
 @tidy
 def clique_count_update(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, k: tuple[int, ...] = (3, 4)
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    k: tuple[int, ...] = (3, 4),
+    totals_path: str | None = None,
 ) -> DataFrame:
     """Store the clique totals, then bring them up to date from the cliques that the edge changes destroy and create.
 
-    Only the surroundings of the changed edges are searched for that. Writes ``totals`` and ``update``.
+    That search starts from the changed edges. ``totals_path`` names a table ``(k, n_cliques)`` of the contact log,
+    such as ``clique_count`` writes; only without one is the whole graph counted. Writes ``totals`` and ``update``.
     """
     output = Output(spark, output_dir, "clique_count_update")
     graph = contact_graph(spark, data_dir)
-    before = output.write("totals", cliques.clique_counts(graph, k))
+    counts = _stored_totals(spark, totals_path, k) if totals_path else cliques.clique_counts(graph, k)
+    before = output.write("totals", counts)
     winners = stage(changes.winning_changes(read_table(spark, data_dir, "edge_changes")))
     changed = stage(changes.effective_changes(changes.initial_states(graph.edges.df), winners))
     update = output.write(
         "update",
-        union([before.withColumnRenamed("n_cliques", "n_before"), changes.clique_changes(graph.edges, changed, k)])
+        union([before.withColumnRenamed("n_cliques", "n_before"), changes.clique_changes(graph.edges.df, changed, k)])
         .groupBy("k")
         .agg(*totals(("n_before", "n_lost", "n_gained")))
         .withColumn("n_after", F.expr("n_before - n_lost + n_gained")),
@@ -184,20 +191,29 @@ def clique_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 @tidy
 def prune_for_cliques(spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 5) -> DataFrame:
     """Shrink the graph to the edges with enough triangles to be in a k-clique. Writes ``edges``."""
-    pruned = peeling.prune_for_cliques(contact_graph(spark, data_dir), k)
+    pruned = cores.prune_for_cliques(contact_graph(spark, data_dir), k)
     return Output(spark, output_dir, "prune_for_cliques").write("edges", pruned)
 
 
-def _counts_per_folder(input_dir: str, sizes: list[int], output: Output) -> DataFrame:
-    """``(folder, k, n_nodes, n_edges, n_cliques)``. Malformed lines go to the output's quarantine."""
-    lines = edge_files.stage_edge_lines(edge_files.read_graph_folders(output.spark, input_dir))
-    graph = Graph.from_rows(output.quarantine(lines, edge_files.line_fault()), scope=["folder"])
-    # Every folder takes part, so that a graph without edges gets its zeros.
-    nodes = union([graph.degrees.df, lines.select("folder")]).groupBy("folder")
+def _stored_totals(spark: SparkSession, path: str, k: tuple[int, ...]) -> DataFrame:
+    sizes = cliques.check_sizes(k)
+    stored = spark.read.schema("k int, n_cliques bigint").parquet(str(path)).dropna()
+    wanted = stage(stored.where(F.col("k").isin(sizes)))
+    if wanted.n_rows != len(sizes) or wanted.df.select("k").distinct().count() != len(sizes):
+        raise ValueError(f"{path} does not hold exactly one total for each of the sizes {sizes}")
+    return wanted.df
+
+
+def _counts_per_graph(lines: DataFrame, sizes: list[int], output: Output) -> DataFrame:
+    """``(graph_name, k, n_nodes, n_edges, n_cliques)``. Malformed lines are quarantined with their file."""
+    lines = edge_files.stage_edge_lines(lines.select("graph_name", "file_name", "line"))
+    graph = Graph.from_rows(output.quarantine(lines, edge_files.line_fault()), scope=["graph_name"])
+    # Every graph takes part, so that one without edges gets its zeros.
+    nodes = union([graph.degrees.df, lines.select("graph_name")]).groupBy("graph_name")
     extents = nodes.agg(F.count("id").alias("n_nodes"), F.expr("sum(degree) div 2 AS n_edges"))
     return (
         union([extents.withColumn("k", F.explode(F.lit(sizes))), cliques.clique_counts(graph, sizes)])
-        .groupBy("folder", "k")
+        .groupBy("graph_name", "k")
         .agg(*totals(("n_nodes", "n_edges", "n_cliques")))
     )
 

@@ -4,21 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tightknit.functions.edges import arcs, change_fault
-from tightknit.operators.cliques import clique_values
+from tightknit.functions.edges import arcs, change_fault, sorted_ends
+from tightknit.operators.cliques import check_sizes, clique_counts
 from tightknit.operators.graph import Graph, undirected
-from tightknit.operators.triangles import valued_triangles
-from tightknit.plans.joins import NO_SKEW, attach, lookup, union
+from tightknit.operators.overlap import induced_edges
+from tightknit.plans.joins import NO_SKEW, attach, hot_keys, lookup, stage_counts, union
 from tightknit.plans.staging import Sized, stage
 
-# What a batch did to an edge. Or-ing these over a clique's edges gives exactly ADDED if the batch created the
-# clique and exactly REMOVED if it destroyed it.
-UNCHANGED, ADDED, REMOVED = 0, 1, 2
-
-LARGE_BATCH_SHARE = 0.02
+# What a batch did to an edge, which is also what that does to the count of a clique through it.
+UNCHANGED, ADDED, REMOVED = 0, 1, -1
 
 # The state of a pair. Removed pairs stay, so that an older addition that arrives later cannot bring them back.
 EDGE_STATE = "src bigint, dst bigint, changed_at timestamp, change_id bigint, present boolean"
@@ -67,41 +64,69 @@ def effective_changes(stored: DataFrame, winners: Sized) -> DataFrame:
     )
 
 
-def graph_around(changed: DataFrame, others: DataFrame, share: float, scope: Sequence[str] = ()) -> Graph:
-    """The part of a graph that holds every clique with a changed edge. ``others`` are the remaining edges.
+def triangles_through(changed: Sized, others: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """``(a, b, c, ab, ac, bc)``: the triangles that a batch creates or destroys, with the ``value`` of each side.
 
-    Each member of such a clique is an end of a changed edge or adjacent to two such ends. After a small batch,
-    finding those nodes takes only scans of the stored edges, and all later work is confined to them. If the
-    batch is a large ``share`` of the graph, they would be nearly all nodes, so the whole graph is returned.
+    ``changed`` and the remaining edges, ``others``, have a struct ``value`` whose field ``move`` says what the batch
+    did to them. A triangle is found once, from its least changed edge ``(a, b)``, by testing the neighbours of that
+    edge's lower end. The other edges are only scanned, and a hub's are not even kept unless it meets another hub.
     """
-    if share > LARGE_BATCH_SHARE:
-        return Graph(changed.unionByName(others), scope)
-    touched = stage(changed.select(*scope, F.explode(F.array("src", "dst")).alias("id")).distinct())
-    reached = lookup(others.select(*scope, arcs()), touched, [*scope, "id"], "left_semi")
-    votes = union([reached.selectExpr(*scope, "nbr AS id", "1 AS n"), touched.df.withColumn("n", F.lit(2))])
-    region = stage(votes.groupBy(*scope, "id").agg(F.sum("n").alias("n")).where("n >= 2").drop("n"))
-    inside = attach(others, region, ["src", "dst"], "left_semi", scope)
-    return Graph(changed.unionByName(inside), scope)
-
-
-def clique_changes(edges: Sized, changed: Sized, sizes: Iterable[int]) -> DataFrame:
-    """``(k, n_lost, n_gained)`` when ``effective_changes`` are applied to simple edges; no row if both are 0."""
-    flags = clique_values(_flagged_graph(edges, changed), sizes, lambda x, y: x.bitwiseOR(y))
-    counts = flags.where(F.col("value").isin(ADDED, REMOVED)).groupBy("k")
-    return counts.agg(
-        F.count_if(F.col("value") == REMOVED).alias("n_lost"), F.count_if(F.col("value") == ADDED).alias("n_gained")
+    edges, node = changed.df.unionByName(others), [*scope, "id"]
+    ends = edges.select(*scope, "value", arcs())
+    touched = stage(changed.df.select(*scope, F.explode(F.array("src", "dst")).alias("id")).distinct())
+    degrees = lookup(ends, touched, node, "left_semi").groupBy(*node).agg(F.count("*").alias("degree"))
+    degrees = stage_counts(degrees, "degree")
+    hubs = hot_keys(degrees, "degree")
+    starts = attach(changed.df, degrees, ["src", "dst"], scope=scope, hot=hubs).selectExpr(
+        *scope,
+        "if(src_degree <= dst_degree, src, dst) AS id",
+        "if(src_degree <= dst_degree, dst, src) AS b",
+        "value AS ab",
     )
+    wedges = lookup(ends, changed.bounding(starts), node, hot=hubs)
+    wedges = wedges.withColumnsRenamed({"id": "a", "nbr": "c", "value": "ac"})
+    wedges = stage(wedges.where(_may_follow("a", "c", "ac.move")).select("*", *sorted_ends("b", "c")))
+    closed = lookup(edges.withColumnRenamed("value", "bc"), wedges, [*scope, "src", "dst"], hot=NO_SKEW)
+    return closed.where(_may_follow("b", "c", "bc.move")).drop("src", "dst")
+
 
+def clique_changes(edges: DataFrame, changed: Sized, sizes: Iterable[int]) -> DataFrame:
+    """``(k, n_lost, n_gained)`` when ``effective_changes`` are applied to simple edges; no row if both are 0.
 
-def triangle_changes(edges: Sized, changed: Sized) -> DataFrame:
+    A k-clique through a changed edge is a (k - 2)-clique among the third corners of that edge's triangles.
+    """
+    sizes, start = check_sizes(sizes), ["a", "b", "move"]
+    moved, others = _with_moves(edges, changed)
+    corners = stage(triangles_through(moved, others).selectExpr("a", "b", "ab.move", "c AS id"))
+    found = [corners.df.selectExpr("3 AS k", "move", "1L AS n_cliques")]
+    if sizes[-1] > 3:
+        nodes = stage(corners.df.select("id").distinct())
+        around = Graph(attach(moved.df.unionByName(others).drop("value"), nodes, ["src", "dst"], "left_semi"))
+        inner = lookup(stage(induced_edges(around, corners, start)).df, moved, ["src", "dst"], "left")
+        is_usable = F.isnull("value") | _may_follow("src", "dst", "value.move")
+        inner = inner.withColumn("ab", F.struct("move")).where(is_usable)
+        found.append(inner.selectExpr("4 AS k", "move", "1L AS n_cliques"))
+        if larger := [k - 2 for k in sizes if k > 4]:
+            counts = clique_counts(Graph(inner.select(*start, "src", "dst"), start), larger)
+            found.append(counts.selectExpr("k + 2 AS k", "move", "n_cliques"))
+    moves = {"n_lost": REMOVED, "n_gained": ADDED}
+    sums = [F.expr(f"sum(if(move = {move}, n_cliques, 0)) AS {name}") for name, move in moves.items()]
+    return union(found).where(F.col("k").isin(sizes)).groupBy("k").agg(*sums)
+
+
+def triangle_changes(edges: DataFrame, changed: Sized) -> DataFrame:
     """``(id, n_triangles)``: how each node's count moves when ``effective_changes`` are applied to simple edges."""
-    found = valued_triangles(_flagged_graph(edges, changed)).withColumn("flags", F.expr("ab | ac | bc"))
-    moves = found.where(F.col("flags").isin(ADDED, REMOVED)).selectExpr(
-        "explode(array(a, b, c)) AS id", f"if(flags = {ADDED}, 1, -1) AS move"
-    )
+    moves = triangles_through(*_with_moves(edges, changed)).selectExpr("explode(array(a, b, c)) AS id", "ab.move")
     return moves.groupBy("id").agg(F.sum("move").alias("n_triangles"))
 
 
-def _flagged_graph(edges: Sized, changed: Sized) -> Graph:
-    others = lookup(edges.df.select("src", "dst"), changed.select("src", "dst"), ["src", "dst"], "left_anti", NO_SKEW)
-    return graph_around(changed.df, others.withColumn("value", F.lit(UNCHANGED)), changed.n_rows / max(edges.n_rows, 1))
+def _with_moves(edges: DataFrame, changed: Sized) -> tuple[Sized, DataFrame]:
+    others = lookup(edges.select("src", "dst"), changed.select("src", "dst"), ["src", "dst"], "left_anti", NO_SKEW)
+    moved = changed.select("src", "dst", F.struct(F.col("value").alias("move")).alias("value"))
+    return moved, others.withColumn("value", F.struct(F.lit(UNCHANGED).alias("move")))
+
+
+def _may_follow(x: str, y: str, move: str) -> Column:
+    """Whether an edge can be in a clique found from ``(a, b)``: if it is unchanged, or changed alike and greater."""
+    is_greater = F.struct(*sorted_ends(x, y)) > F.struct(*sorted_ends("a", "b"))
+    return (F.col(move) == UNCHANGED) | ((F.col(move) == F.col("ab.move")) & is_greater)

@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 
 from tightknit.operators.cells import cells_holding
 from tightknit.operators.graph import Graph, orient_edges
+from tightknit.operators.kernels import recolor_range
 from tightknit.plans.joins import NO_SKEW, attach, fits_broadcast, lookup
-from tightknit.plans.staging import Sized, release, stage
+from tightknit.plans.ranking import running_totals
+from tightknit.plans.staging import Sized, release, scratch, stage
+from tightknit.settings import TASK_ROWS
 
 # Clashes that outlast this many passes are probably travelling down long chains.
 _PATIENCE = 10
@@ -21,12 +24,13 @@ def color_nodes(graph: Graph) -> DataFrame:
 
     Every node starts with its highest allowed colour. Where two neighbours clash, the lower one chooses again.
     Its higher neighbours always leave it a colour, so the highest clashing node is settled for good in each pass,
-    and in practice the clashes shrink geometrically.
+    and in practice the clashes shrink geometrically. Where they stop shrinking, they are being handed down a chain
+    or a strip, and tasks follow them through whole ranges of the degree order at once.
     """
     edges = stage(orient_edges(graph).selectExpr("lo.id AS lo", "hi.id AS hi")).df
     ends = edges.selectExpr("stack(2, lo, 1, hi, 0) AS (id, n)")
     colors = stage(ends.groupBy("id").agg(F.expr("int(sum(n)) AS highest")).withColumn("color", F.col("highest")))
-    chains = changed = None
+    chains, changed, n_before = None, None, 0
     for n_passes in itertools.count(1):
         clashes = _colored(graph, edges, colors, changed).where("lo_color = hi_color")
         clashing = stage(clashes.selectExpr("lo AS id").distinct())
@@ -34,11 +38,14 @@ def color_nodes(graph: Graph) -> DataFrame:
             break
         if n_passes == _PATIENCE:
             chains = _forced_chains(_colored(graph, edges, colors))
-        colors = _recolor(colors, _choose_again(graph, _colored(graph, edges, colors, clashing), clashing))
+        if chains and 4 * clashing.n_rows > 3 * n_before:
+            colors = _recolor(colors, _choose_in_ranges(graph, _colored(graph, edges, colors), clashing))
+        else:
+            colors = _recolor(colors, _choose_again(graph, _colored(graph, edges, colors, clashing), clashing))
         if chains:
             heads = attach(chains.df, colors, ["head"])
             colors = _recolor(colors, heads.selectExpr("id", "int((head_color + distance) % 2) AS choice"))
-        changed = None if chains else clashing
+        changed, n_before = None if chains else clashing, clashing.n_rows
     return colors.df.select("id", "color")
 
 
@@ -71,6 +78,20 @@ def _forced_chains(tagged: DataFrame) -> Sized:
     return links
 
 
+def _choose_in_ranges(graph: Graph, tagged: DataFrame, clashing: Sized) -> DataFrame:
+    """``(id, choice)`` that leave no clash inside any range. The nodes above the highest clash are settled already."""
+    highest = graph.lookup(clashing.df, graph.degrees).agg(F.max(F.struct("degree", "id"))).first()[0]
+    lists = tagged.groupBy(F.col("lo").alias("id"), F.col("lo_color").alias("color"))
+    lists = lists.agg(F.collect_list(F.struct("hi", "hi_color")).alias("entries"))
+    unsettled = graph.degrees.where(f"degree < {highest.degree} OR (degree = {highest.degree} AND id <= {highest.id})")
+    nodes = lookup(lists, unsettled, ["id"], hot=NO_SKEW)
+    nodes = nodes.selectExpr("id", "degree", "color", "entries.hi AS above", "entries.hi_color AS colors")
+    with scratch(graph.spark) as keep:
+        placed = running_totals(stage(nodes).df, ["degree", "id"], F.size("above"), "n_edges")
+        ranges = placed.withColumn("range", F.expr(f"n_edges DIV {TASK_ROWS.get(graph.spark)}")).groupBy("range")
+        return keep(stage(ranges.applyInArrow(recolor_range, "id bigint, choice int")).df)
+
+
 def _choose_again(graph: Graph, tagged: DataFrame, clashing: Sized) -> DataFrame:
     """``(id, choice)``: the highest colour that no higher neighbour has and, if possible, no lower one either."""
     views = tagged.selectExpr(

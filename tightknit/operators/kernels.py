@@ -1,4 +1,4 @@
-"""The library's only Python task code: two array routines that save passes of an iterative job.
+"""The graph operators' only Python task code: three routines that save passes of an iterative job.
 
 Each sees a bounded number of rows. Spark partitions the work, merges the results and decides when to stop.
 """
@@ -10,6 +10,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pandas import factorize
 from pandas.util import hash_array
 from pyspark import cloudpickle
 
@@ -17,37 +18,15 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def cascade_within_level(cells: pa.Table) -> pa.Table:
-    """Push down the cells of one level that cannot stay on it; return ``(id, level, n)``, cells per item and level.
+def cascade_chunks(batches: Iterable[pa.RecordBatch], max_rows: int) -> Iterator[pa.RecordBatch]:
+    """Count the cells of each open item by level, as ``(id, level, n, at_most)``, ``max_rows`` cells at a time.
 
-    The columns are the level, each member's id, and for each member whether it can fall from this level. Such an
-    item needs that many cells there. If it has fewer it falls, taking its cells from the other members.
+    A cell has the columns ``id``, ``was``, ``level``, ``slack`` and ``open`` of one member after another. An item
+    that loses more than its slack among these cells alone must fall, which may cost others theirs. ``at_most`` is
+    its level after those falls.
     """
-    level = cells["level"][0].as_py()
-    columns = [column.to_numpy() for column in cells.columns[1:]]
-    width = len(columns) // 2
-    ids, members = np.unique(np.column_stack(columns[:width]), return_inverse=True)
-    members, can_fall = members.reshape(-1, width), np.column_stack(columns[width:])
-
-    sizes = np.bincount(members[can_fall], minlength=len(ids))
-    ends = np.cumsum(sizes)
-    cells_by_item = np.nonzero(can_fall)[0][np.argsort(members[can_fall])]
-
-    stays = np.ones(len(members), dtype=bool)
-    standing, support = sizes > 0, sizes.copy()
-    falling = np.flatnonzero(standing & (support < level))
-    while falling.size:
-        standing[falling] = False
-        counts = sizes[falling]
-        lost = np.unique(cells_by_item[np.repeat(ends[falling] - np.cumsum(counts), counts) + np.arange(counts.sum())])
-        lost = lost[stays[lost]]
-        stays[lost] = False
-        hit, losses = np.unique(members[lost][can_fall[lost]], return_counts=True)
-        support[hit] -= losses
-        falling = hit[standing[hit] & (support[hit] < level)]
-
-    n = np.concatenate([np.bincount(members[part].ravel(), minlength=len(ids)) for part in (stays, ~stays)])
-    return pa.table({"id": np.tile(ids, 2), "level": np.repeat([level, level - 1], len(ids)), "n": n}).filter(n > 0)
+    for chunk in _chunks(batches, max_rows):
+        yield from _cascade(chunk).to_batches(max_chunksize=100_000)
 
 
 def contract_chunks(batches: Iterable[pa.RecordBatch], max_rows: int) -> Iterator[pa.RecordBatch]:
@@ -55,17 +34,69 @@ def contract_chunks(batches: Iterable[pa.RecordBatch], max_rows: int) -> Iterato
 
     ``piece`` is the node of lowest hash, ``rank``, that those edges connect ``id`` to.
     """
+    for chunk in _chunks(batches, max_rows):
+        yield from _contract(chunk)
+
+
+def recolor_range(nodes: pa.Table) -> pa.Table:
+    """``(id, choice)`` for the nodes of one range of the degree order that clash, deciding from the highest down.
+
+    Each row lists its higher neighbours ``above`` with their ``colors``.
+    """
+    nodes, chosen = nodes.sort_by([("degree", "descending"), ("id", "descending")]), {}
+    for batch in nodes.select(["id", "color", "above", "colors"]).to_batches(max_chunksize=10_000):
+        for node, color, above, colors in zip(*batch.to_pydict().values()):
+            taken = set(map(chosen.get, above, colors))
+            if color in taken:
+                chosen[node] = max(set(range(len(above) + 1)) - taken)
+    return pa.table({"id": pa.array(list(chosen), pa.int64()), "choice": pa.array(list(chosen.values()), pa.int32())})
+
+
+def _chunks(batches: Iterable[pa.RecordBatch], max_rows: int) -> Iterator[pa.Table]:
     held, n_held = [], 0
     for batch in batches:
         for start in range(0, batch.num_rows, max_rows):
             part = batch.slice(start, max_rows)
             if n_held + part.num_rows > max_rows:
-                yield from _contract(pa.Table.from_batches(held))
+                yield pa.Table.from_batches(held)
                 held, n_held = [], 0
             held.append(part)
             n_held += part.num_rows
     if held:
-        yield from _contract(pa.Table.from_batches(held))
+        yield pa.Table.from_batches(held)
+
+
+def _cascade(cells: pa.Table) -> pa.Table:
+    columns = [column.to_numpy() for column in cells.columns]
+    names, was, levels, slacks, is_open = (np.column_stack(columns[field::5]) for field in range(5))
+    members, ids = factorize(names.ravel())
+    members = members.reshape(names.shape)
+    at_most, slack = np.empty(len(ids), np.int64), np.empty(len(ids), np.int64)
+    at_most[members], slack[members] = levels, slacks
+
+    level = levels.min(axis=1, keepdims=True)
+    slack -= np.bincount(members[(was.min(axis=1, keepdims=True) >= levels) & (level < levels)], minlength=len(ids))
+    needs = is_open & (levels == level)
+    sizes = np.bincount(members[needs], minlength=len(ids))
+    ends = np.cumsum(sizes)
+    cells_by_item = np.nonzero(needs)[0][np.argsort(members[needs])]
+
+    stays, standing = np.ones(len(members), dtype=bool), sizes > 0
+    falling = np.flatnonzero(standing & (slack < 0))
+    while falling.size:
+        standing[falling] = False
+        at_most[falling] -= 1
+        counts = sizes[falling]
+        lost = np.unique(cells_by_item[np.repeat(ends[falling] - np.cumsum(counts), counts) + np.arange(counts.sum())])
+        lost = lost[stays[lost]]
+        stays[lost] = False
+        hit, losses = np.unique(members[lost][needs[lost]], return_counts=True)
+        slack[hit] -= losses
+        falling = hit[standing[hit] & (slack[hit] < 0)]
+
+    keys, n = np.unique((level * len(ids) + members)[is_open], return_counts=True)
+    level, items = np.divmod(keys, len(ids))
+    return pa.table({"id": ids[items].astype(np.int64), "level": level, "n": n, "at_most": at_most[items]})
 
 
 def _contract(edges: pa.Table) -> list[pa.RecordBatch]:

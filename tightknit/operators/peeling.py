@@ -1,4 +1,4 @@
-"""Removing the sparse parts of a graph, many nodes or edges at a time."""
+"""Removing the sparse parts of a graph, many nodes at a time."""
 
 from __future__ import annotations
 
@@ -12,15 +12,14 @@ from pyspark.sql import functions as F
 
 from tightknit.functions.numbers import total
 from tightknit.operators.cells import cells_holding, count_cells
-from tightknit.operators.cliques import check_sizes
 from tightknit.operators.graph import Graph
-from tightknit.operators.triangles import SIDES, numbered_triangles, triangles
+from tightknit.operators.triangles import triangles
 from tightknit.plans.joins import NO_SKEW, attach, fits_broadcast, hot_keys, lookup, stage_counts, union
 from tightknit.plans.staging import Sized, measure, release, stage
 
 
 class _Triangles(NamedTuple):
-    """The triangles that are left, as cells of nodes or of edges, and ``(id, n_cells)`` for their items.
+    """The triangles that are left, as cells of nodes, and ``(id, n_cells)`` for their items.
 
     Once the counts are small enough to broadcast, ``cells`` may also hold triangles of items that are gone.
     """
@@ -75,17 +74,6 @@ class _Triangles(NamedTuple):
         return _Triangles.counted(stage(attach(cells, weak, cells.columns, "left_anti")), counts)
 
 
-def prune_for_cliques(graph: Graph, k: int) -> DataFrame:
-    """``(src, dst, support)`` of the k-truss: the largest subgraph whose edges all lie in k - 2 of its triangles.
-
-    Every k-clique survives, so counting can continue on what is left.
-    """
-    check_sizes(k)
-    edges, rows = numbered_triangles(graph)
-    left = _Triangles.of(rows.select(*SIDES)).trimmed(lambda _: k - 2)
-    return lookup(edges, left.counts, ["id"], hot=NO_SKEW).selectExpr("src", "dst", "n_cells AS support")
-
-
 def densest_triangle_subgraph(graph: Graph, slack: float = 0.1) -> DataFrame:
     """``(id, n_triangles)`` for a node set with at least 1 / (3 + 3 * slack) of the most triangles per node.
 

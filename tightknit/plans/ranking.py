@@ -29,6 +29,15 @@ def number_rows(df: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     return ranges.join(F.broadcast(shifts), "range").select(*df.columns, F.expr("serial + shift").alias(name))
 
 
+def running_totals(df: DataFrame, order: Sequence[str], amount: Column, name: str) -> DataFrame:
+    """The sum of ``amount`` up to and including each row, in an order that has no ties, range by range."""
+    ranges = stage(df.repartitionByRange(*order).select("*", F.spark_partition_id().alias("range"))).df
+    sizes = ranges.groupBy("range").agg(F.sum(amount).alias("size"))
+    shifts = sizes.selectExpr("range", "sum(size) OVER (ORDER BY range) - size AS shift")
+    within = F.sum(amount).over(Window.partitionBy("range").orderBy(*order))
+    return ranges.join(F.broadcast(shifts), "range").select(*df.columns, (F.col("shift") + within).alias(name))
+
+
 def top_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
     """The first ``count`` rows of each group, with their ``place`` from 1.
 

@@ -91,35 +91,43 @@ def check_edge_columns(edges: DataFrame) -> None:
 
 
 def write_graph_folders(lines: DataFrame, folder: str, mode: str = "errorifexists") -> None:
-    """Export ``(graph_name, line)`` as text files in one subfolder per graph. Any name is allowed."""
+    """Export ``(graph_name, file_name, line)`` as text in a subfolder per graph and file. Any name is allowed."""
     line = F.col("line")
     # A text reader drops a byte-order mark at the start of a file; leading padding keeps it part of its field.
     padded = F.when(line.startswith("\N{BYTE ORDER MARK}"), F.concat(F.lit(" "), line)).otherwise(line)
-    exported = lines.select(_safe_name(F.col("graph_name")).alias("graph"), padded)
-    exported.write.mode(mode).option("partitionOverwriteMode", "static").partitionBy("graph").text(folder)
+    exported = lines.select(_safe_name("graph_name").alias("graph"), _safe_name("file_name").alias("file"), padded)
+    exported.write.mode(mode).option("partitionOverwriteMode", "static").partitionBy("graph", "file").text(folder)
 
 
 def read_graph_folders(spark: SparkSession, folder: str) -> DataFrame:
-    """``(folder, file_name, line)`` for the text files under a folder that has one subfolder per graph."""
+    """``(folder, file_name, line)`` for the text files under a folder that has one subfolder per graph.
+
+    Both names are escaped as in a URI, and ``file_name`` is the whole path below the subfolder.
+    """
     lines = spark.read.schema("line string").text(folder, lineSep="\n", recursiveFileLookup=True)
     files, root = hadoop_path(spark, folder)
-    below_root = f"^[^/]*+(?://[^/]*+)?(?:/[^/]++){{{files.makeQualified(root).depth()}}}/([^/]++)"
-    subfolder = F.regexp_extract("_metadata.file_path", below_root, 1)
-    return lines.select(subfolder.alias("folder"), F.col("_metadata.file_name").alias("file_name"), "line")
+    below_root = f"^[^/]*+(?://[^/]*+)?(?:/[^/]++){{{files.makeQualified(root).depth()}}}/([^/]++)/?(.*)"
+    subfolder, file_name = (F.regexp_extract("_metadata.file_path", below_root, group) for group in (1, 2))
+    return lines.select(subfolder.alias("folder"), file_name.alias("file_name"), "line")
 
 
 def folder_name(folder: str) -> Column:
-    """A ``folder`` of ``read_graph_folders``, which is escaped as in a URI, as the file system shows it."""
+    """A name from ``read_graph_folders``, which is escaped as in a URI, as the file system shows it."""
     return F.url_decode(F.replace(F.col(folder), F.lit("+"), F.lit("%2B")))
 
 
-def exported_folder(graph_name: str) -> Column:
-    """The subfolder in which ``write_graph_folders`` puts a graph."""
-    return F.concat(F.lit("graph="), _safe_name(F.col(graph_name)))
+def exported_names(lines: DataFrame) -> DataFrame:
+    """Each ``(graph_name, file_name)`` with the ``folder`` and ``subfolder`` that it is exported to."""
+    places = {
+        "folder": F.concat(F.lit("graph="), _safe_name("graph_name")),
+        "subfolder": F.concat(F.lit("file="), _safe_name("file_name")),
+    }
+    return lines.select("graph_name", "file_name").distinct().withColumns(places)
 
 
-def _safe_name(name: Column) -> Column:
+def _safe_name(column: str) -> Column:
     """The name itself if every file system keeps it as it is, and otherwise its digest."""
+    name = F.col(column)
     return F.when(name.rlike(r"^[a-z0-9_-]{1,63}\z"), name).otherwise(F.sha2(name, 256))
 
 

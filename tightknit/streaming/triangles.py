@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tightknit.functions.arrays import id_columns
@@ -12,18 +12,20 @@ from tightknit.functions.edges import change_fault
 from tightknit.functions.numbers import totals
 from tightknit.functions.times import is_late, utc_week
 from tightknit.operators.changes import (
+    ADDED,
+    UNCHANGED,
     effective_changes,
-    graph_around,
     initial_states,
     present_edges,
     triangle_changes,
+    triangles_through,
     winning_changes,
 )
 from tightknit.operators.graph import Graph, undirected
 from tightknit.operators.sampling import sample_edges
-from tightknit.operators.triangles import CORNERS, node_clustering, valued_triangles
+from tightknit.operators.triangles import CORNERS, node_clustering
 from tightknit.plans.joins import union, unseen
-from tightknit.plans.staging import Sized, measure, stage
+from tightknit.plans.staging import Sized, stage
 from tightknit.sources.batch_store import Table, Write, summed
 from tightknit.sources.outputs import rejected
 from tightknit.sources.tables import SCHEMAS
@@ -132,9 +134,8 @@ class TriangleCounts(ChangingEdges):
     def apply(self, batch: DataFrame, write: Write) -> None:
         write("quarantine", rejected(batch, change_fault()))
         winners = write("edges", winning_changes(batch))
-        states = measure(self.store.parts("edges"))
-        changed = stage(effective_changes(states.df, winners))
-        write("counts", triangle_changes(states.bounding(present_edges(states.df)), changed))
+        states = self.store.parts("edges")
+        write("counts", triangle_changes(present_edges(states), stage(effective_changes(states, winners))))
 
     def result(self) -> DataFrame:
         return self.store.read("counts").where("n_triangles > 0")
@@ -143,8 +144,7 @@ class TriangleCounts(ChangingEdges):
 def _closed_by(fresh: Sized, stored: DataFrame, scope: Sequence[str] = (), carry: Sequence[str] = ()) -> DataFrame:
     """The triangles with at least one fresh edge. Their sides are structs that hold the ``carry`` columns."""
 
-    def tagged(edges: DataFrame, is_fresh: bool) -> DataFrame:
-        return edges.select(*scope, *EDGE, F.struct(F.lit(is_fresh).alias("is_fresh"), *carry).alias("value"))
+    def columns(move: int) -> list[Column | str]:
+        return [*scope, *EDGE, F.struct(F.lit(move).alias("move"), *carry).alias("value")]
 
-    graph = graph_around(tagged(fresh.df, True), tagged(stored, False), fresh.n_rows / max(stored.count(), 1), scope)
-    return valued_triangles(graph).where("ab.is_fresh OR ac.is_fresh OR bc.is_fresh")
+    return triangles_through(fresh.select(*columns(ADDED)), stored.select(*columns(UNCHANGED)), scope)
