@@ -1,6 +1,7 @@
 """Incremental jobs apply each batch exactly once, whatever the batch boundaries and wherever they are stopped."""
 
 import random
+import re
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -109,13 +110,41 @@ def test_upsert_records_its_months_and_takes_only_new_ones(spark, tmp_path):
 
     assert rows_of(table) == [(1, 2, 3, hour(2).replace(tzinfo=None), hour(9).replace(tzinfo=None))]
     store = EdgeHistory(spark, tmp_path / "out").store
-    assert store.applied() == ["2024-01:3", "2024-02:2"]
+    assert [re.sub(r":\d+(:\d+)-.*", r"\1", batch) for batch in store.applied()] == ["2024-01:3", "2024-02:2"]
     assert_same_rows(store.read("quarantine").select("reason"), [("loop",), ("null_end",)])
 
     grown = tables.write_tables(tmp_path / "third", edge_log=january + february * 2)
-    with pytest.raises(ValueError, match="2024-02 was applied with 2 rows"):
+    with pytest.raises(ValueError, match="the loads of 2024-02 were applied as"):
         edges.edge_log_upsert(spark, grown, tmp_path / "out")
 
+    next_load = tables.write_tables(tmp_path / "fourth", edge_log=[*february, (1, 2, hour(10), hour(745))])
+    for _ in range(2):
+        table = edges.edge_log_upsert(spark, next_load, tmp_path / "out")
+        assert rows_of(table) == [(1, 2, 4, hour(2).replace(tzinfo=None), hour(10).replace(tzinfo=None))]
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        edges.edge_log_upsert,
+        edges.edge_changes_merge,
+        *[job for name, job in vars(streams).items() if "stream_" in name],
+    ],
+)
+def test_a_rerun_on_other_rows_of_the_same_count_and_times_is_refused(spark, tmp_path, job):
+    def data(n):
+        return tables.write_tables(
+            tmp_path / str(n),
+            edge_log=tables.logged(graphs.path(range(n, n + 3))),
+            neighbor_lists=[(1, (0, 1), [(n, 1), (n + 1, 1)])],
+            pair_anchors=[(1, (n, 1), (n + 1, 1), [(0, 1)])],
+        )
+
+    options = {"n_batches": 1} if job.__module__ == streams.__name__ else {}
+    job(spark, data(1), tmp_path / "out", **options)
+    with pytest.raises(ValueError, match="another|were applied as"):
+        job(spark, data(7), tmp_path / "out", **options)
+
 
 def test_merging_the_same_changes_twice_changes_nothing(spark, awkward_dir, tmp_path):
     first = rows_of(edges.edge_changes_merge(spark, awkward_dir, tmp_path))

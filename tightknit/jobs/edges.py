@@ -11,7 +11,7 @@ from tightknit.plans.joins import union
 from tightknit.plans.staging import stage, tidy
 from tightknit.sources.edge_files import FORMATS, line_fault, read_edges, stage_edge_lines, write_edges
 from tightknit.sources.outputs import Output
-from tightknit.sources.tables import fingerprint, read_table
+from tightknit.sources.tables import content_digest, fingerprint, read_table
 from tightknit.streaming.edges import ChangingEdges, EdgeHistory
 
 
@@ -62,21 +62,30 @@ def edge_list_roundtrip(
 def edge_log_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert the contact log into a stored edge table, one UTC month of loads at a time.
 
-    A month that the table has recorded is skipped, and it is an error if it has gained or lost rows since. The last
-    one is offered twice, as by a loader that missed its acknowledgement. Keeps ``edges`` and ``quarantine``.
+    Each batch is recorded with its last load and a digest of its rows. Loads that come later in a recorded month
+    form a further batch, so the job can run after every load. It is an error if the rows up to a recorded load are no
+    longer the same, unless they are gone altogether. The last batch is offered twice, as by a loader that missed its
+    acknowledgement. Keeps ``edges`` and ``quarantine``.
     """
     log = read_table(spark, data_dir, "edge_log")
     history = EdgeHistory(spark, Output(spark, output_dir, "edge_log_upsert").folder)
-    recorded = dict(batch_id.split(":") for batch_id in history.store.applied())
-    loaded = F.unix_micros("loaded_at")
-    by_month = log.groupBy(F.substring_index(utc_month("loaded_at").cast("string"), "-", 2))
-    months = sorted(by_month.agg(F.count("*"), F.min(loaded), F.max(loaded)).collect())
-    for month, n_rows, first, last in months + months[-1:]:
-        if int(recorded.get(month, n_rows)) != n_rows:
-            raise ValueError(f"{month} was applied with {recorded[month]} rows, but now has {n_rows}")
+    recorded = history.store.applied()
+    loaded, month = F.unix_micros("loaded_at"), F.substring_index(utc_month("loaded_at").cast("string"), "-", 2)
+    # Batches are named month:last load:digest, and within a month they were recorded in the order of their loads.
+    covering = F.filter(
+        F.split(F.lit(" ".join(recorded)), " "),
+        lambda batch: batch.startswith(F.concat(month, F.lit(":"))) & (loaded <= F.split(batch, ":")[1].cast("bigint")),
+    )
+    batch_id = F.concat_ws(":", "month", F.max(loaded), content_digest(log.columns))
+    by_batch = log.withColumn("month", month).groupBy("month", F.get(covering, 0))
+    batches = sorted(by_batch.agg(F.min(loaded), F.max(loaded), batch_id).collect(), key=lambda batch: batch[2])
+    for month, applied_as, _, _, batch_id in batches:
+        if applied_as not in (None, batch_id):
+            raise ValueError(f"the loads of {month} were applied as {applied_as}, but are now {batch_id}")
+    for _, _, first, last, batch_id in batches + batches[-1:]:
         # A range of instants, unlike the month itself, lets the scan skip the rest of the log.
-        in_month = F.col("loaded_at").between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last)))
-        history.process(log.where(in_month), f"{month}:{n_rows}")
+        in_batch = F.col("loaded_at").between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last)))
+        history.process(log.where(in_batch), batch_id)
     history.store.compact()
     return history.result()
 
@@ -84,7 +93,8 @@ def edge_log_upsert(spark: SparkSession, data_dir: str, output_dir: str | None =
 def edge_changes_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the contact graph and merge the feed of additions and removals into it.
 
-    Merging a feed again changes no edge. Keeps ``edges`` and ``quarantine``.
+    Merging a feed again changes no edge, and a folder that was started from another contact log is refused. Keeps
+    ``edges`` and ``quarantine``.
     """
     stored = ChangingEdges(spark, Output(spark, output_dir, "edge_changes_merge").folder)
     stored.initialize(read_table(spark, data_dir, "edge_log"))

@@ -9,6 +9,7 @@ from typing import NamedTuple
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tightknit.functions.numbers import totals
 from tightknit.plans.folders import list_names, touch
@@ -19,7 +20,10 @@ Write = Callable[[str, DataFrame], Sized]
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table. ``merge`` folds the rows of several batches into one per key; without it, batches append."""
+    """A stored table. ``merge`` folds the rows of several batches into one per key; without it, batches append.
+
+    Compaction orders a table by its first column, so that a filter on it can skip files.
+    """
 
     schema: str
     merge: Callable[[DataFrame], DataFrame] | None = None
@@ -33,7 +37,14 @@ def summed(*keys: str) -> Callable[[DataFrame], DataFrame]:
 class _Commit(NamedTuple):
     version: str
     kind: str
-    batch_id: str
+    label: str
+
+
+class _Run(NamedTuple):
+    """A live version, and how many compactions its rows have been through."""
+
+    version: str
+    tier: int
 
 
 class BatchStore:
@@ -41,73 +52,93 @@ class BatchStore:
 
     A batch writes only its own rows, to ``<table>/<version>``, so its cost does not grow with the table. An empty
     file in ``commits`` then makes them visible and records the batch. Rows of a batch that stopped before that
-    are never read. Every ``compact_after`` batches the merged tables are rewritten, which keeps reads short.
+    are never read. Whenever more than ``compact_after`` versions of one tier pile up, they are rewritten as one of the
+    next. So both the versions that a read opens and the times that a row is rewritten grow with the logarithm of the
+    number of batches.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, tables: Mapping[str, Table], compact_after: int = 16):
+    def __init__(self, spark: SparkSession, folder: str, tables: Mapping[str, Table], compact_after: int = 7):
         self.spark = spark
         self.folder = folder
         self.tables = tables
         self.compact_after = compact_after
+        self._pinned: list[_Commit] | None = None
 
     def applied(self) -> list[str]:
         """The ids of the committed batches, oldest first."""
-        return [unquote(commit.batch_id) for commit in self._commits() if commit.kind == "batch"]
+        return [unquote(commit.label) for commit in self._commits() if commit.kind == "batch"]
 
     def parts(self, name: str) -> DataFrame:
         """A table's rows before merging. Filter these by key to merge only what is needed."""
-        return self._scan(name, self._live(name))
+        return self._scan(name, self._live())
 
     def read(self, name: str) -> DataFrame:
         """A table as of the last commit."""
-        commits, merge = self._live(name), self.tables[name].merge
-        rows = self._scan(name, commits)
-        return merge(rows) if merge and any(commit.kind == "batch" for commit in commits) else rows
+        return self._merged(name, self._live())
 
     @contextmanager
     def batch(self, batch_id: str) -> Iterator[Write]:
         """Yield ``write(table, rows)``, to be called once per table; commit if the block ends normally."""
-        if batch_id in self.applied():
-            raise ValueError(f"batch {batch_id!r} has already been applied")
-        version = self._next_version()
-        pending = set(self.tables)
+        # Nothing else commits meanwhile, so one listing serves the whole batch.
+        self._pinned = self._commits()
+        version, pending = self._next_version(), set(self.tables)
 
         def write(name: str, rows: DataFrame) -> Sized:
             pending.remove(name)
             return write_measured(rows, f"{self.folder}/{name}/{version}")
 
-        yield write
+        try:
+            if batch_id in self.applied():
+                raise ValueError(f"batch {batch_id!r} has already been applied")
+            yield write
+        finally:
+            self._pinned = None
         # Emptying the other tables also replaces whatever an interrupted batch left under this version.
         for name in sorted(pending):
             write(name, self._scan(name, []))
         touch(self.spark, f"{self.folder}/commits/{version}.batch.{quote(batch_id, safe='')}")
-        if len(self._since_snapshot()) > self.compact_after:
-            self.compact()
+        while len(newest := self._newest_tier()) > self.compact_after:
+            self._rewrite(newest)
 
     def compact(self) -> None:
-        """Rewrite each merged table with one row per key. Earlier versions stay readable."""
+        """Rewrite each table as one version, the merged ones with one row per key. Earlier versions stay readable."""
+        if len(runs := self._live()) > 1:
+            self._rewrite(runs)
+
+    def _rewrite(self, runs: list[_Run]) -> None:
         version = self._next_version()
-        for name, table in self.tables.items():
-            if table.merge:
-                write_measured(self.read(name), f"{self.folder}/{name}/{version}")
-        touch(self.spark, f"{self.folder}/commits/{version}.snapshot.all")
+        for name in self.tables:
+            rows = self._merged(name, runs)
+            write_measured(rows.sort(rows.columns[0], F.xxhash64(*rows.columns)), f"{self.folder}/{name}/{version}")
+        touch(self.spark, f"{self.folder}/commits/{version}.replaces_from.{runs[0].version}")
 
     def _commits(self) -> list[_Commit]:
+        if self._pinned is not None:
+            return self._pinned
         return [_Commit(*name.split(".", 2)) for name in list_names(self.spark, f"{self.folder}/commits")]
 
     def _next_version(self) -> str:
         return f"{len(self._commits()):010d}"
 
-    def _since_snapshot(self) -> list[_Commit]:
-        commits = self._commits()
-        snapshots = [position for position, commit in enumerate(commits) if commit.kind == "snapshot"]
-        return commits[max(snapshots, default=0) :]
-
-    def _live(self, name: str) -> list[_Commit]:
-        if self.tables[name].merge:
-            return self._since_snapshot()
-        return [commit for commit in self._commits() if commit.kind == "batch"]
-
-    def _scan(self, name: str, commits: list[_Commit]) -> DataFrame:
-        paths = [f"{self.folder}/{name}/{commit.version}" for commit in commits]
+    def _live(self) -> list[_Run]:
+        runs: list[_Run] = []
+        for commit in self._commits():
+            if commit.kind == "batch":
+                runs.append(_Run(commit.version, 0))
+            elif commit.kind == "replaces_from":
+                first = [run.version for run in runs].index(commit.label)
+                runs[first:] = [_Run(commit.version, runs[first].tier + 1)]
+        return runs
+
+    def _newest_tier(self) -> list[_Run]:
+        runs = self._live()
+        return [run for run in runs if run.tier == runs[-1].tier]
+
+    def _merged(self, name: str, runs: list[_Run]) -> DataFrame:
+        rows, merge = self._scan(name, runs), self.tables[name].merge
+        is_compact = len(runs) == 1 and runs[0].tier > 0
+        return merge(rows) if merge and not is_compact else rows
+
+    def _scan(self, name: str, runs: list[_Run]) -> DataFrame:
+        paths = [f"{self.folder}/{name}/{run.version}" for run in runs]
         return self.spark.read.schema(self.tables[name].schema).parquet(*paths)

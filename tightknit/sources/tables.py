@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tightknit.functions.nodes import NODE
@@ -36,9 +38,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def fingerprint(rows: DataFrame) -> str:
-    """A short name for a table's content, whatever its row order and files. It takes one scan."""
+def content_digest(columns: Sequence[str]) -> Column:
+    """An aggregate that names the content of a group of rows, whatever their order and files."""
     # The hash skips nulls, so their places are hashed too.
-    values = [*rows.columns, *[F.col(column).isNull() for column in rows.columns]]
-    n_rows, digest = rows.agg(F.count("*"), F.sum(F.xxhash64(*values).cast("decimal(38, 0)"))).first()
-    return f"{n_rows}-{int(digest or 0) % (1 << 64):016x}"
+    hashes = F.xxhash64(*columns, *[F.col(column).isNull() for column in columns]).cast("decimal(38, 0)")
+    digest = F.xxhash64(F.coalesce(F.sum(hashes), F.lit(0)))
+    return F.format_string("%d-%016x", F.count("*"), digest)
+
+
+def fingerprint(rows: DataFrame) -> str:
+    """The ``content_digest`` of a whole table. It takes one scan."""
+    return rows.agg(content_digest(rows.columns)).first()[0]

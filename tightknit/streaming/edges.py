@@ -13,7 +13,7 @@ from tightknit.plans.staging import stage
 from tightknit.sources.batch_store import Table, Write
 from tightknit.sources.edge_files import EDGE_SCHEMA
 from tightknit.sources.outputs import rejected
-from tightknit.sources.tables import quarantine_schema
+from tightknit.sources.tables import fingerprint, quarantine_schema
 from tightknit.streaming.feed import FeedJob
 
 EDGE = ["src", "dst"]
@@ -99,8 +99,11 @@ class ChangingEdges(FeedJob):
     tables = {"edges": Table(EDGE_STATE, latest_states), "quarantine": Table(quarantine_schema(feed))}
 
     def initialize(self, rows: DataFrame) -> None:
-        """Store the starting graph from raw edge rows, unless that has been done."""
-        self.once("initial", lambda write: self.store_initial(simplify_edges(rows), write))
+        """Store the starting graph from raw edge rows, unless that has been done. Other rows than then are refused."""
+        batch_id = f"initial:{fingerprint(rows.select(*EDGE))}"
+        if self.store.applied()[:1] not in ([], [batch_id]):
+            raise ValueError(f"{self.folder} was started from another graph")
+        self.once(batch_id, lambda write: self.store_initial(simplify_edges(rows), write))
 
     def store_initial(self, edges: DataFrame, write: Write) -> None:
         write("edges", initial_states(edges))

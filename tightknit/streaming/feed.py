@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tightknit.plans.folders import list_names, touch
 from tightknit.plans.staging import scratch
 from tightknit.sources.batch_store import BatchStore, Table, Write
-from tightknit.sources.tables import SCHEMAS
+from tightknit.sources.tables import SCHEMAS, content_digest
 
 
 class FeedJob(ABC):
@@ -66,16 +66,18 @@ def replay(job: FeedJob, history: DataFrame, order: str, n_batches: int) -> Data
     """Run a job over a stored table as if its rows arrived by ``order``, and return the job's result.
 
     The table is delivered in equal ranges of that column. The stream stops after each delivery and resumes from
-    its checkpoint for the next. Calling this again with the same folder continues where it left off.
+    its checkpoint for the next. Calling this again with the same folder continues where it left off, and
+    is refused if the table's content has changed.
     """
     if n_batches < 1:
         raise ValueError(f"n_batches must be positive, but is {n_batches}")
-    n_rows, first, last = history.agg(F.count("*"), F.min(order).cast("bigint"), F.max(order).cast("bigint")).first()
+    extremes = F.min(order).cast("bigint"), F.max(order).cast("bigint")
+    content, first, last = history.agg(content_digest(history.columns), *extremes).first()
     first, last = first or 0, last or 0
     cuts = [F.lit(first + (last - first) * batch // n_batches) for batch in range(1, n_batches)]
     beyond = [(F.col(order) > cut.cast(history.schema[order].dataType)) & F.col(order).isNotNull() for cut in cuts]
 
-    division = f"{n_rows}_rows_{first}_to_{last}_in_{n_batches}"
+    division = f"{content}_in_{n_batches}"
     if set(list_names(job.spark, f"{job.folder}/delivered")) - {division}:
         raise ValueError(f"{job.folder} holds the replay of another table, or one with another number of batches")
     feed, receipts = f"{job.folder}/feed", f"{job.folder}/delivered/{division}"
