@@ -7,30 +7,41 @@ import importlib
 import inspect
 import pkgutil
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
 from tightknit import jobs
 from tightknit.session import build_session
 
+Jobs = Mapping[str, Callable[..., DataFrame]]
 
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of ``tightknit.jobs``, by name."""
+
+def jobs_in(module: ModuleType) -> Jobs:
+    """The public functions of a module that take a session, by name."""
+    return {
+        name: function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__
+        and not name.startswith("_")
+        and "spark" in inspect.signature(function).parameters
+    }
+
+
+def all_jobs() -> Jobs:
+    """The jobs of ``tightknit.jobs``, by name."""
     found = {}
     for module_info in pkgutil.iter_modules(jobs.__path__):
         if module_info.name != "inputs":
-            module = importlib.import_module(f"{jobs.__name__}.{module_info.name}")
-            for name, function in inspect.getmembers(module, inspect.isfunction):
-                if function.__module__ == module.__name__ and not name.startswith("_"):
-                    found[name] = function
+            found |= jobs_in(importlib.import_module(f"{jobs.__name__}.{module_info.name}"))
     return dict(sorted(found.items()))
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tightknit", description="Graph and clique analytics on Spark.")
+def build_parser(offered: Jobs | None = None) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="tightknit", description="Run one job on Spark.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in all_jobs().items():
+    for name, job in (offered or all_jobs()).items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -41,9 +52,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run the job that the arguments name."""
-    arguments = vars(build_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, offered: Jobs | None = None) -> None:
+    """Run the job that the arguments name: one of those ``offered``, by default a graph job."""
+    arguments = vars(build_parser(offered).parse_args(argv))
     job, save = arguments.pop("job"), arguments.pop("save")
     result = job(build_session(), **arguments)
     if save:
