@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from tests.llm.corpus import PAGES, assert_extras_survive, frame, prose
 from tests.support.compare import assert_same_rows, rows_of
 from tightknit.llm.extraction import consensus_paths, extract_main_text
-from tightknit.llm.kernels.markup import Page
+from tightknit.llm.kernels.containers import Page
 
 LONG = prose(60, "article")
 
@@ -25,6 +25,8 @@ LONG = prose(60, "article")
         (f'<form><div class="layout sidebar-left"><h1>T</h1><p>{LONG}<div class="sidebar">s</div>', f"T\n{LONG}"),
         ('<article class="category-social"><ul><li>a<li><a href=/>b</a></ul><table><tr><td>c<td>d</table>', "a\nb\nc\nd"),
         (f"<div><section><p>{LONG}</section><section><p>{LONG}</section></div>", f"{LONG}\n{LONG}"),
+        (f"<ul><li><a>a</a><li><a>b</a><li><a>c</a></ul><p>{LONG}", LONG),
+        ("<title>T - S</title><h1>S</h1><div id=x><h2>T</h2><p>short story</div>" + "<div id=y><p>me too</div>" * 9, "T\nshort story"),
         ("<b><article><p>a</b><p>b</i></article>stray", "a\nb"),
         ("<div>" * 20_000 + "deep" + "</span>" * 20_000, "deep"),
         ("a&#" + "9" * 5000 + "; <p", "a\N{REPLACEMENT CHARACTER}"),

@@ -22,6 +22,8 @@ from tightknit.plans.staging import stage
 
 pytestmark = pytest.mark.concurrent
 
+STATEMENTS = {jobs.substring_dedup: jobs_sql.FIRST_OCCURRENCES, jobs.url_filter: jobs_sql.URL_VERDICTS}
+
 
 @pytest.fixture(scope="module")
 def docs(sample_dir):
@@ -38,16 +40,12 @@ def fold(doc_id, n_folds):
     return None if doc_id is None else zlib.crc32(str(doc_id).encode()) % n_folds
 
 
-@pytest.mark.parametrize(
-    "job, statement",
-    [(jobs.substring_dedup, jobs_sql.FIRST_OCCURRENCES), (jobs.url_filter, jobs_sql.URL_VERDICTS)],
-    ids=["passages", "urls"],
-)
-def test_jobs_match_their_sql(spark, data, job, statement):
+@pytest.mark.parametrize("job", STATEMENTS)
+def test_jobs_match_their_sql(spark, data, job):
     with duckdb.connect() as database:
         for name in SCHEMAS:
             database.sql(f"CREATE VIEW {name} AS SELECT * FROM '{data}/{name}.parquet'")
-        expected, found = database.sql(statement), job(spark, data)
+        expected, found = database.sql(STATEMENTS[job]), job(spark, data)
         assert found.columns == expected.columns
         assert_same_rows(found, expected.fetchall())
 

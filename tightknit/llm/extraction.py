@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tightknit.llm.frames import text_function, unused_name, workspace
-from tightknit.llm.kernels.markup import Page
+from tightknit.llm.kernels.containers import Page
 from tightknit.llm.urls import url_host
 from tightknit.plans.joins import hot_keys, lookup, stage_counts
 from tightknit.plans.staging import Sized, stage

@@ -1,4 +1,4 @@
-"""The text blocks of one HTML page, the containers that hold them, and which container looks most like an article.
+"""The elements and text blocks of one HTML page.
 
 The reader forgives broken markup, keeps no recursion, and takes time in proportion to the page.
 """
@@ -6,35 +6,31 @@ The reader forgives broken markup, keeps no recursion, and takes time in proport
 from __future__ import annotations
 
 import re
-from collections import Counter, defaultdict
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Container
+from dataclasses import dataclass
 from html import unescape
 
 # Kinds of HTML elements.
-_VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-_CONTAINERS = frozenset("article center div form main section td".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+CONTAINERS = frozenset("article center div form main section td".split())
 _OTHER_BLOCKS = """address aside blockquote br caption dd details dialog dl dt fieldset figcaption figure footer header
     hgroup hr legend li menu nav ol p pre summary table tbody tfoot th thead tr ul"""
-_BLOCKS = _HEADINGS | _CONTAINERS | frozenset(_OTHER_BLOCKS.split())
-_NEVER_CONTENT = frozenset("aside audio button canvas dialog footer label menu nav object select svg template video".split())
+_BLOCKS = HEADINGS | CONTAINERS | frozenset(_OTHER_BLOCKS.split())
+_FORMATTING = frozenset("b big code em font i s small span strong sub sup u".split())
+_VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+_NEVER_OPENED = _VOID | {"html", "head", "body"}
 _NOT_TEXT = "script|style|title|textarea|noscript|iframe|noframes"
 
-# The open elements that a start tag ends without an end tag.
-_ENDS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
-_ENDS["tr"] = {"td", "th", "tr"}
-
-# Words in a class, id or role that mark the furniture of a page, and those that mark its article.
-_FURNITURE = frozenset(
-    """ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies copyright dialog discussion footer gdpr login masthead menu modal
-    nav navbar navigation newsletter notice pager pagination popup promo recommended related replies reply respond
-    share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
-)
-_ARTICLE = frozenset("article content entry main post story".split())
-
-# First words of class names that describe a state or a topic, like has-sidebar, and not the element.
-_QUALIFIERS = frozenset("category has is no tag with without".split())
+# The open elements that a start tag ends without an end tag. Every block also ends a paragraph.
+_ENDS = {
+    "li": ("li",),
+    "dd": ("dd", "dt"),
+    "dt": ("dd", "dt"),
+    "td": ("td", "th"),
+    "th": ("td", "th"),
+    "tr": ("td", "th", "tr"),
+}
 
 _MARKUP = re.compile(
     rf"""<(?: ({_NOT_TEXT})(?=[\s/>]) .*? (?:</\1(?=[\s/>])[^>]*+>?|\Z)
@@ -44,182 +40,77 @@ _MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
-_NAME_PARTS = re.compile(r"[A-Z]?[a-z]+\d*(?![a-z\d])|[A-Z]+(?![a-z\d])|[A-Za-z\d]+")
-_INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-_DIGITS = re.compile(r"\d+")
+_TITLE = re.compile(r"<title[^<>]*+>([^<]*)", re.IGNORECASE)
 _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
-# The part of a container's score that its parent inherits. Two children of equal score make the parent win.
-_INHERITED = 0.7
-
-
-class _Element:
-    __slots__ = ("tag", "parent", "names", "hidden", "suspect", "favoured", "in_link", "in_article", "n_chars", "holds", "path")
-
-    def __init__(self, tag: str, attributes: str, parent: _Element | None):
-        self.tag, self.parent, self.names, self.n_chars, self.holds, self.path = tag, parent, "", 0, None, 0
-        self.in_link = tag == "a" or (parent is not None and parent.in_link)
-        self.favoured = tag in ("article", "main")
-        self.in_article = self.favoured or (parent is not None and parent.in_article)
-        self.hidden = tag in _NEVER_CONTENT or (tag == "header" and not self.in_article)
-        self.suspect = tag == "form"
-        if attributes:
-            self._read(attributes)
-
-    def _read(self, attributes: str) -> None:
-        values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-        self.hidden |= "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
-        classes, others = values.get("class", "").split(), f"{values.get('id', '')} {values.get('role', '')}".split()
-        if classes or others:
-            self.names = "".join(f".{name}" for name in sorted(classes or others))
-            parts = [[part.lower().rstrip("0123456789") for part in _NAME_PARTS.findall(name)] for name in classes + others]
-            words = {word for name in parts if _QUALIFIERS.isdisjoint(name) for word in name}
-            self.favoured |= not _ARTICLE.isdisjoint(words)
-            self.suspect |= not _FURNITURE.isdisjoint(words) or ("header" in words and not (self.favoured or self.in_article))
-
-
-class Page:
-    """A page without its furniture. Containers with one generalised tag-class path share a number; 0 is the body."""
-
-    def __init__(self, html: str | None):
-        self._elements = [_Element("body", "", None)]
-        self._blocks: list[list[tuple[str, _Element]]] = [[]]
-        self._numbers: dict[tuple[int, str], int] = {}
-        self._parse(html or "")
-        self._hide_furniture()
-        self._number_paths()
-
-    def best_path(self) -> str | None:
-        """The path of the container that scores highest, or None if the page has no text outside links."""
-        path = self._best_container()
-        if path is None:
-            return None
-        steps, links = [], [None, *self._numbers]
-        while path:
-            path, step = links[path]
-            steps.append(step)
-        return " ".join(reversed(steps))
-
-    def text(self, paths: Sequence[str] = ()) -> str:
-        """The blocks under the first of the paths that the page has, or else under its own best container."""
-        chosen = next((number for number in map(self._find, paths) if number is not None), None)
-        inside = {self._best_container() if chosen is None else chosen}
-        for (parent, _), number in self._numbers.items():
-            if parent in inside:
-                inside.add(number)
-        blocks = (
-            "".join([_decoded(run) for run, element in block if element.path in inside and not element.hidden])
-            for block in self._blocks
-        )
-        return "\n".join(filter(None, (" ".join(block.split()) for block in blocks)))
-
-    def _parse(self, html: str) -> None:
-        current, n_open = self._elements[0], Counter()
-        open_blocks = [current]
-
-        def close(tags: Sequence[str] | frozenset[str]) -> None:
-            nonlocal current
-            while True:
-                closed, current = current, current.parent
-                n_open[closed.tag] -= 1
-                if closed is open_blocks[-1]:
-                    open_blocks.pop()
-                if closed.tag in tags:
-                    return
+
+@dataclass(slots=True, eq=False)
+class Element:
+    """``n_chars`` counts the text directly inside it. The last two fields are set when the page is judged."""
+
+    tag: str
+    attributes: dict[str, str]
+    parent: Element | None
+    n_chars: int = 0
+    hidden: bool = False
+    path: int = 0
+
+
+class Markup:
+    """``elements`` in page order, from the body on, and ``blocks``: runs of raw text, each with its element."""
+
+    def __init__(self, html: str):
+        self._current = Element("body", {}, None)
+        self._open_blocks, self._n_open = [self._current], Counter()
+        self.elements = [self._current]
+        self.blocks: list[list[tuple[str, Element]]] = [[]]
+        self.title = plain_text([found[1]]) if (found := _TITLE.search(html)) else ""
 
         parts = iter([None, None, None, None, *_MARKUP.split(html)])
         for _, is_end, tag, attributes, run in zip(parts, parts, parts, parts, parts):
             tag = tag and tag.lower()
-            if tag in _BLOCKS and self._blocks[-1]:
-                self._blocks.append([])
-            if not tag or tag in _VOID or tag in ("html", "head", "body"):
-                pass
-            elif is_end:
-                if tag in _HEADINGS and open_blocks[-1].tag in _HEADINGS:
-                    close(_HEADINGS)
-                elif n_open[tag] and (tag in _BLOCKS or _may_close(current, tag)):
-                    close((tag,))
-            elif tag in _BLOCKS:
-                while open_blocks[-1].tag == "p" or open_blocks[-1].tag in _ENDS.get(tag, ()):
-                    close((open_blocks[-1].tag,))
-                open_blocks.append(current := self._open(tag, attributes, current, n_open))
-            elif tag == "a" or not attributes.endswith("/"):
-                current = self._open(tag, attributes, current, n_open)
+            if tag in _BLOCKS and self.blocks[-1]:
+                self.blocks.append([])
+            if is_end:
+                self._end(tag)
+            elif tag and tag not in _NEVER_OPENED:
+                self._start(tag, attributes)
             if run:
-                self._blocks[-1].append((run, current))
-                current.n_chars += len(run.strip())
-
-    def _open(self, tag: str, attributes: str, parent: _Element, n_open: Counter) -> _Element:
-        n_open[tag] += 1
-        self._elements.append(_Element(tag, attributes, parent))
-        return self._elements[-1]
-
-    def _hide_furniture(self) -> None:
-        """Hide the suspects, except wrappers: those around the main element, or around a title and most of the text."""
-        n_chars = {element: element.n_chars for element in self._elements}
-        for element in self._elements[:0:-1]:
-            n_chars[element.parent] += n_chars[element]
-            holds = "main" if "main" in (element.tag, element.holds) else element.holds or (element.tag == "h1" and "h1")
-            if holds and element.parent.holds != "main":
-                element.parent.holds = holds
-        half = n_chars[self._elements[0]] / 2
-        for element in self._elements[1:]:
-            wraps = element.holds == "main" or (element.holds == "h1" and n_chars[element] > half)
-            element.hidden |= element.parent.hidden or (element.suspect and not wraps)
-
-    def _number_paths(self) -> None:
-        """Numbers in class names vary from page to page, so a path keeps them only where they tell siblings apart."""
-        visible = [element for element in self._elements[1:] if not element.hidden]
-        spellings = defaultdict(set)
-        for element in visible:
-            if element.tag in _CONTAINERS:
-                spellings[element.parent, _DIGITS.sub("", element.names)].add(element.names)
-        for element in visible:
-            element.path = element.parent.path
-            if element.tag in _CONTAINERS:
-                general = _DIGITS.sub("", element.names)
-                step = element.tag + (general if len(spellings[element.parent, general]) == 1 else element.names)
-                element.path = self._numbers.setdefault((element.path, step), len(self._numbers) + 1)
-
-    def _best_container(self) -> int | None:
-        """Score containers by their text outside links, then widen the best to its article or to its title."""
-        parents = [0, *(parent for parent, _ in self._numbers)]
-        scores, prose = [0.0] * len(parents), [0] * len(parents)
-        favoured, titled, articles = set(), set(), set()
-        for element in self._elements:
-            if not element.hidden:
-                n_chars = 0 if element.in_link else element.n_chars
-                scores[element.path] += n_chars
-                prose[element.path] += 0 if element.tag in _HEADINGS else n_chars
-                if element.tag == "h1":
-                    titled.update((element.path, parents[element.path]))
-                elif element.favoured and element.tag in _CONTAINERS:
-                    (articles if element.tag == "article" else favoured).add(element.path)
-        for path in range(len(parents) - 1, 0, -1):
-            scores[parents[path]] += _INHERITED * scores[path]
-            prose[parents[path]] += prose[path]
-        if not scores[0]:
-            return None
-        titled.discard(0)
-        weights = [1 + (path in favoured) + (path in titled) + 3 * (path in articles) for path in range(len(parents))]
-        best = around = max(range(len(parents)), key=lambda path: scores[path] * weights[path])
-        while around:
-            if around in articles or (around in titled and prose[around] <= 1.1 * prose[best]):
-                return around
-            around = parents[around]
-        return best
-
-    def _find(self, path: str) -> int | None:
-        number = 0
-        for step in path.split():
-            number = self._numbers.get((number, step))
-        return number
-
-
-def _may_close(current: _Element, tag: str) -> bool:
-    """Whether the end tag of an inline element takes effect. Stray formatting tags must not end the open blocks."""
-    return tag == "a" or tag in _NEVER_CONTENT or tag in (current.tag, current.tag not in _BLOCKS and current.parent.tag)
-
-
-def _decoded(run: str) -> str:
-    return unescape(_LONG_REFERENCE.sub(r"&#\1", run)) if "&" in run else run
+                self.blocks[-1].append((run, self._current))
+                self._current.n_chars += len(run.strip())
+
+    def _start(self, tag: str, attributes: str) -> None:
+        if tag in _BLOCKS:
+            while (innermost := self._open_blocks[-1].tag) == "p" or innermost in _ENDS.get(tag, ()):
+                self._close((innermost,))
+        elif attributes.endswith("/") and tag != "a":
+            return
+        values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)} if attributes else {}
+        self._current = Element(tag, values, self._current)
+        self.elements.append(self._current)
+        self._n_open[tag] += 1
+        if tag in _BLOCKS:
+            self._open_blocks.append(self._current)
+
+    def _end(self, tag: str) -> None:
+        """Any heading's end tag ends a heading. That of a formatting element ends nothing that was opened after it."""
+        if tag in HEADINGS and self._open_blocks[-1].tag in HEADINGS:
+            self._close(HEADINGS)
+        elif self._n_open[tag] and (tag not in _FORMATTING or tag == self._current.tag):
+            self._close((tag,))
+
+    def _close(self, tags: Container[str]) -> None:
+        """Close elements up to and including the innermost with one of the tags."""
+        while True:
+            closed, self._current = self._current, self._current.parent
+            self._n_open[closed.tag] -= 1
+            if closed is self._open_blocks[-1]:
+                self._open_blocks.pop()
+            if closed.tag in tags:
+                return
+
+
+def plain_text(runs: list[str]) -> str:
+    """Raw runs as one trimmed text, with character references decoded and single spaces."""
+    decoded = [unescape(_LONG_REFERENCE.sub(r"&#\1", run)) if "&" in run else run for run in runs]
+    return " ".join("".join(decoded).split())
