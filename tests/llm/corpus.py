@@ -6,7 +6,9 @@ import re
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-DOCUMENTS = {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string(), "n_chars": pa.int64()}
+DOCUMENTS = {
+    "doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string(), "n_chars": pa.int64()
+}
 PAGES = {"page_id": pa.int64(), "url": pa.string(), "html": pa.string()}
 VECTORS = {"vec_id": pa.int64(), "embedding": pa.list_(pa.float64())}
 

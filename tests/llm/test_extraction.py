@@ -10,6 +10,7 @@ from tightknit.llm.extraction import consensus_paths, extract_main_text
 from tightknit.llm.kernels.containers import Page
 
 LONG = prose(60, "article")
+FRAGMENTS = "<p> </p> <div </div> <li> <td> <tr> <h1> </h2> <a> </a> </b> <b> <!-- class=a1 =' > & x".split()
 
 
 @pytest.mark.parametrize(
@@ -19,14 +20,23 @@ LONG = prose(60, "article")
         ("<p>&lt;b&gt; &amp;amp; &#233;&#x1F600;&nbsp;&copy 1 < 2 &am", "<b> &amp; é😀 © 1 < 2 &am"),
         ("<title>t</title><STYLE>p{}</STYLE><script>a='</p><p>x'</script ><!-- <p>y --><p title='a>b'>z", "z"),
         ("<header>h</header><nav>n</nav><main><p>m</main><aside>s</aside><form>f</form><footer>f", "m"),
-        ("<article><header><h1>T</h1></header><p>a<span class=ad>x</span> b<div id=comments><p>c</div><p>d", "T\na b\nd"),
+        (
+            "<article><header><h1>T</h1></header><p>a<span class=ad>x</span> b<div id=comments><p>c</div><p>d",
+            "T\na b\nd",
+        ),
         ('<div class="cookieNotice">c</div><div hidden>h</div><p style="display: none">i<p class="header2">j<p>k', "k"),
         (f'<div class="x"><h1>T</h1><div class="y"><p>{LONG}</div></div><div class="z">other</div>', f"T\n{LONG}"),
         (f'<form><div class="layout sidebar-left"><h1>T</h1><p>{LONG}<div class="sidebar">s</div>', f"T\n{LONG}"),
-        ('<article class="category-social"><ul><li>a<li><a href=/>b</a></ul><table><tr><td>c<td>d</table>', "a\nb\nc\nd"),
+        (
+            '<article class="category-social"><ul><li>a<li><a href=/>b</a></ul><table><tr><td>c<td>d</table>',
+            "a\nb\nc\nd",
+        ),
         (f"<div><section><p>{LONG}</section><section><p>{LONG}</section></div>", f"{LONG}\n{LONG}"),
         (f"<ul><li><a>a</a><li><a>b</a><li><a>c</a></ul><p>{LONG}", LONG),
-        ("<title>T - S</title><h1>S</h1><div id=x><h2>T</h2><p>short story</div>" + "<div id=y><p>me too</div>" * 9, "T\nshort story"),
+        (
+            "<title>T - S</title><h1>S</h1><div id=x><h2>T</h2><p>short story</div>" + "<div id=y><p>me too</div>" * 9,
+            "T\nshort story",
+        ),
         ("<b><article><p>a</b><p>b</i></article>stray", "a\nb"),
         ("<div>" * 20_000 + "deep" + "</span>" * 20_000, "deep"),
         ("a&#" + "9" * 5000 + "; <p", "a\N{REPLACEMENT CHARACTER}"),
@@ -39,7 +49,7 @@ def test_a_page_on_its_own(html, text):
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.lists(st.sampled_from("<p> </p> <div </div> <li> <td> <tr> <h1> </h2> <a> </a> </b> <b> <!-- class=a1 =' > & x".split())))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_any_markup_gives_trimmed_blocks_and_a_path_that_the_page_has(parts):
     page = Page(" ".join(parts))
     assert all(block == block.strip() != "" for block in page.text().splitlines())
@@ -57,7 +67,8 @@ def blog_page(n, n_words, n_reader_words):
 
 @pytest.mark.concurrent
 def test_the_host_corrects_a_page_that_would_mislead_itself(either):
-    pages = [blog_page(n, 200, 10) for n in range(8)] + [blog_page(8, 5, 300), ("<p>another template", "another template")]
+    pages = [blog_page(n, 200, 10) for n in range(8)]
+    pages += [blog_page(8, 5, 300), ("<p>another template", "another template")]
     assert Page(pages[8][0]).text() != pages[8][1]
     rows = frame(either, [(n, f"https://BLOG.test/{n}", html) for n, (html, _) in enumerate(pages)], PAGES)
     assert rows_of(consensus_paths(rows).df) == [("blog.test", 10, ["div.p-.w div.k2"])]

@@ -29,7 +29,9 @@ def families():
 
 
 @pytest.mark.concurrent
-@pytest.mark.parametrize("width, threshold, block_weight", [(4, 0.85, 250_000), (5, 0.8, 3000), (1, 0.5, 9000), (2, 1.0, 500)])
+@pytest.mark.parametrize(
+    "width, threshold, block_weight", [(4, 0.85, 250_000), (5, 0.8, 3000), (1, 0.5, 9000), (2, 1.0, 500)]
+)
 def test_groups_and_links_equal_brute_force(either, width, threshold, block_weight):
     rows = families() + odd_rows()
     found = jaccard_groups(frame(either, rows), width, threshold, block_weight=block_weight)
@@ -61,7 +63,8 @@ def test_an_empty_table(spark):
 def test_a_common_passage_brings_no_sets_together(spark, monkeypatch):
     sizes, tiles = [], jaccard._tiles
     monkeypatch.setattr(jaccard, "_tiles", lambda *arguments: sizes.append((rows := tiles(*arguments)).count()) or rows)
-    rows = [(n, prose(70, "passage") + " " + prose(30, n)) for n in range(2000)] + [(-n, "a b c d e") for n in range(1, 999)]
+    rows = [(n, prose(70, "passage") + " " + prose(30, n)) for n in range(2000)]
+    rows += [(-n, "a b c d e") for n in range(1, 999)]
     assert jaccard_groups(frame(spark, rows)).where("kept").count() == 2001
     assert sizes == [0]
 

@@ -106,7 +106,9 @@ def test_lm_scoring(spark, data, docs):
 
 def test_quality_rules(spark, data, docs):
     found = jobs.quality_rules(spark, data)
-    assert_same_rows(found.drop("kept", "failed_signals"), [(row[0], *brute_force.quality_counts(row[1])) for row in docs])
+    assert_same_rows(
+        found.drop("kept", "failed_signals"), [(row[0], *brute_force.quality_counts(row[1])) for row in docs]
+    )
     plain = found.where("n_words BETWEEN 50 AND 9999 AND n_symbols + n_dup_lines + n_repeat_words = 0")
     assert rows_of(plain.select("kept").distinct()) == [(True,)]
 
@@ -127,7 +129,9 @@ def test_each_stage_of_the_pipeline_takes_effect(spark):
         assert table.dtypes == tables[0].dtypes
         assert_extras_survive(table)
 
-    raw, identified, distinct, cut, mixed = (collections.Counter(rows_of(table.select("doc_id"))) for table in tables[:5])
+    raw, identified, distinct, cut, mixed = (
+        collections.Counter(rows_of(table.select("doc_id"))) for table in tables[:5]
+    )
     assert {doc_id for doc_id, in raw - identified} - {9006, 9007} == {9001, 9002, 9003, None, -(2**63)}
     assert identified - distinct == {(50,): 1, (9005,): 1, (9009,): 1} and distinct == cut
     assert rows_of(tables[1].where("doc_id = 9004").select("lang")) != [(None,)]

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import assert_extras_survive, frame, odd_rows, prose, words_of
-from tests.support.compare import rows_of
+from tests.support.compare import assert_same_rows
 from tightknit.llm.mixing import Mixture, allocate_budgets, mix_sources
 
 pytestmark = pytest.mark.concurrent
@@ -65,7 +65,7 @@ def test_a_selection_is_a_prefix_that_depends_only_on_the_seed_and_the_epoch(spa
 def test_odd_rows(either):
     found = mix_sources(frame(either, odd_rows()).withColumn("epoch", F.lit("stale")), Mixture(share=9, max_epochs=2))
     expected = [(*row, epoch) for row in odd_rows() if words_of(row[1]) for epoch in (0, 1)]
-    assert collections.Counter(rows_of(found.select("doc_id", "text", "lang", "source", "epoch"))) == collections.Counter(expected)
+    assert_same_rows(found.select("doc_id", "text", "lang", "source", "epoch"), expected)
     assert_extras_survive(found)
 
 

@@ -24,9 +24,13 @@ def n_sequences(plan):
 @pytest.mark.parametrize("tokenizer", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_documents_survive_the_round_trip_through_sequences(either, tokenizer):
     rows = [(n, prose(n % 70, n, "aa bb cc".split()[n % 3])) for n in range(150)] + odd_rows()
-    rows += [(200, "a " * 127), (201, "a " * 128), (202, "It's J\N{COMBINING CARON} ΟΔΟΣ 12,5<|endoftext|>x <|ENDOFTEXT|>")]
+    rows += [
+        (200, "a " * 127), (201, "a " * 128), (202, "It's J\N{COMBINING CARON} ΟΔΟΣ 12,5<|endoftext|>x <|ENDOFTEXT|>")
+    ]
     packed = pack_pieces(tokenize_pieces(frame(either, rows), tokenizer_path(tokenizer), 128), 128)
-    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4").tolist() for row in assemble_sequences(packed).collect()}
+    sequences = {
+        row.sequence_id: np.frombuffer(row.ids, "<u4").tolist() for row in assemble_sequences(packed).collect()
+    }
     found = [
         (row.doc_id, row.piece, row.start, sequences[row.sequence_id][row.offset : row.offset + row.length])
         for row in packed.collect()
@@ -39,7 +43,10 @@ def test_documents_survive_the_round_trip_through_sequences(either, tokenizer):
 
 @pytest.mark.concurrent
 def test_one_length_in_most_rows(spark):
-    pieces = spark.range(30_000).selectExpr("if(id < 20000, 3, 4) AS length", *[f"'{name}' AS {name}" for name in CLASHING])
+    pieces = (
+        spark.range(30_000)
+        .selectExpr("if(id < 20000, 3, 4) AS length", *[f"'{name}' AS {name}" for name in CLASHING])
+    )
     packed = pack_pieces(pieces.selectExpr("*", "'stale' AS offset"), 10)
     assert packed.select("sequence_id", "offset").distinct().count() == 30_000
     assert_same_rows(packed.groupBy("sequence_id").sum("length").groupBy("sum(length)").count(), [(10, 10_000)])

@@ -34,7 +34,8 @@ def test_removed_words_equal_brute_force(either, window, period):
     found = found.collect()
     assert_same_rows([(row.doc_id, row.n_words, words_of(row.text)) for row in found], expected)
     for row in found:
-        assert row.n_removed == row.n_words - len(words_of(row.text)) == sum(end - start for start, end in row.removed_spans)
+        assert row.n_removed == row.n_words - len(words_of(row.text))
+        assert row.n_removed == sum(end - start for start, end in row.removed_spans)
 
 
 def test_what_stays_keeps_its_white_space(spark):

@@ -47,7 +47,9 @@ def test_what_is_normal_in_one_group_fails_in_another(either):
     ]
     docs = frame(either, rows + strays)
     failed = judge_quality(docs).where("NOT kept").selectExpr("doc_id", "array_join(failed_signals, ' ')")
-    assert_same_rows(failed, zip([row[0] for row in strays], "symbols word_length word_length capitals symbols".split()))
+    assert_same_rows(
+        failed, zip([row[0] for row in strays], "symbols word_length word_length capitals symbols".split())
+    )
     kept = filter_quality(docs)
     assert_same_rows(kept.select("doc_id", "text", "lang", "source"), rows)
     assert_extras_survive(kept)
@@ -56,7 +58,9 @@ def test_what_is_normal_in_one_group_fails_in_another(either):
 def test_merged_sketches_give_the_quantiles_of_the_whole(spark):
     rng = random.Random(0)
     values = [0.0] * 1500 + [rng.lognormvariate(0, 3) for _ in range(8500)]
-    rows = spark.createDataFrame([(0, n % 7, value) for n, value in enumerate([*values, None])], "a int, b int, x double")
+    rows = spark.createDataFrame(
+        [(0, n % 7, value) for n, value in enumerate([*values, None])], "a int, b int, x double"
+    )
     merged = merge_sketches(build_sketches(rows, ["a", "b"], "x"), ["a"])
     assert_same_rows(merged, build_sketches(rows, ["a"], "x"))
     ranks = {"low": 0.1, "middle": 0.5, "high": 0.99}

@@ -16,10 +16,26 @@ from tightknit.llm.urls import judge_urls, rule_table
 pytestmark = pytest.mark.concurrent
 
 ODD_URLS = [
-    *(None, "", "example.com/en/", "://", "file:///en/", "http://com/", "http://com", "http://example.com?x=/en/"),
-    *("HTTP://WWW.Example.COM/en/a", "http://example.com/EN/", "http://notexample.com/en/", "http://example.com/en"),
-    *("http://a.www.example.com/en/#x", "http://awww.example.com/en/", "http://example.com:80/en/", "http://Ä.net/es/\n"),
-    *("x://a.org/?u=http://b.net/fr/", "http://.net/fr/", "http://net./fr/", "http://" + "a." * 30_000 + "net/fr/" + "b" * 9999),
+    None,
+    "",
+    "example.com/en/",
+    "://",
+    "file:///en/",
+    "http://com/",
+    "http://com",
+    "http://example.com?x=/en/",
+    "HTTP://WWW.Example.COM/en/a",
+    "http://example.com/EN/",
+    "http://notexample.com/en/",
+    "http://example.com/en",
+    "http://a.www.example.com/en/#x",
+    "http://awww.example.com/en/",
+    "http://example.com:80/en/",
+    "http://Ä.net/es/\n",
+    "x://a.org/?u=http://b.net/fr/",
+    "http://.net/fr/",
+    "http://net./fr/",
+    "http://" + "a." * 30_000 + "net/fr/" + "b" * 9999,
 ]
 
 

@@ -40,7 +40,8 @@ def embedding_groups(
     usable = rows.where(_has_direction("embedding")).withColumn("fingerprint", _fingerprint("embedding"))
     alone = rows.where(~_has_direction("embedding")).selectExpr("vec_id", "0L AS n_links", "vec_id AS component_id")
     with workspace(vectors.sparkSession) as keep:
-        nodes = usable.groupBy("fingerprint", "embedding").agg(F.min("vec_id").alias("first"), F.count("*").alias("copies"))
+        nodes = usable.groupBy("fingerprint", "embedding")
+        nodes = nodes.agg(F.min("vec_id").alias("first"), F.count("*").alias("copies"))
         nodes = stage(nodes.withColumn("node", F.monotonically_increasing_id()))
         tallies = _search_all_shards(_index(nodes.df, threshold, shard_bytes), threshold, recall)
         groups = label_groups(nodes.select("node", "first", "copies", "fingerprint"), tallies)
@@ -55,9 +56,8 @@ def _index(nodes: DataFrame, threshold: float, shard_bytes: int) -> DataFrame:
     n_shards = F.ceil(F.count("*") * (8 * F.col("n_dims") + _NODE_BYTES) / shard_bytes)
     nodes = nodes.withColumn("n_dims", F.size("embedding"))
     sizes = stage_counts(nodes.groupBy("n_dims").agg(F.count("*").alias("n"), n_shards.alias("n_shards")), "n")
-    sharded = lookup(nodes, sizes, ["n_dims"], hot=hot_keys(sizes.select("n_dims", "n"), "n")).selectExpr(
-        "n_dims", "n_shards", "pmod(xxhash64(fingerprint), n_shards) AS shard", "node", "copies", "embedding", "fingerprint"
-    )
+    sized = lookup(nodes, sizes, ["n_dims"], hot=hot_keys(sizes.select("n_dims", "n"), "n"))
+    sharded = sized.withColumn("shard", F.expr("pmod(xxhash64(fingerprint), n_shards)")).drop("first", "n")
     shards = spread(sharded, "n_dims", "shard").groupBy("n_dims", "shard")
     schema = f"{_SHARD}, place long, centre long, links array<int>"
     return stage(shards.applyInArrow(lambda shard: index_shard(shard, threshold), schema)).df
@@ -66,8 +66,8 @@ def _index(nodes: DataFrame, threshold: float, shard_bytes: int) -> DataFrame:
 def _search_all_shards(index: DataFrame, threshold: float, recall: float) -> DataFrame:
     """Bring each two shards together in a tile, and each shard alone in one."""
     copies = index.selectExpr("*", "explode(sequence(0, n_shards - 1)) AS partner")
-    tiles = copies.withColumn("tile", F.expr("(n_dims, least(shard, partner), greatest(shard, partner))")).drop("partner")
-    tiles = spread(tiles, "tile").groupBy("tile")
+    tiles = copies.withColumn("tile", F.expr("(n_dims, least(shard, partner), greatest(shard, partner))"))
+    tiles = spread(tiles.drop("partner"), "tile").groupBy("tile")
     return tiles.applyInArrow(lambda tile: link_shards(tile, threshold, recall), TALLY_SCHEMA)
 
 

@@ -39,7 +39,8 @@ def extract_main_text(pages: DataFrame, min_share: float = 0.2, min_votes: int =
 def consensus_paths(pages: DataFrame, min_share: float = 0.2, min_votes: int = 2) -> Sized:
     """``(host, n_pages, paths)``: the paths with ``min_share`` of a host's votes, by votes and then by name."""
     best_path = text_function(_best_paths, "string")(F.make_valid_utf8("html"))
-    votes = stage(pages.select(url_host("url").alias("host"), best_path.alias("path")).groupBy("host", "path").count()).df
+    ballots = pages.select(url_host("url").alias("host"), best_path.alias("path"))
+    votes = stage(ballots.groupBy("host", "path").count()).df
     n_votes = F.expr("sum(count) FILTER (WHERE path IS NOT NULL) AS n_votes")
     hosts = stage_counts(votes.groupBy("host").agg(F.sum("count").alias("n_pages"), n_votes), "n_pages")
     votes = lookup(votes, hosts, ["host"], hot=hot_keys(hosts.select("host", "n_pages"), "n_pages"))
@@ -54,4 +55,5 @@ def _best_paths(htmls: pa.Array) -> pa.Array:
 
 
 def _texts(htmls: pa.Array, paths: pa.Array) -> pa.Array:
-    return pa.array([Page(html).text(own or ()) for html, own in zip(htmls.to_pylist(), paths.to_pylist())], pa.string())
+    pages = zip(htmls.to_pylist(), paths.to_pylist())
+    return pa.array([Page(html).text(own or ()) for html, own in pages], pa.string())

@@ -93,7 +93,8 @@ def _profiles(texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     """Each row's ``profile_sets``, numbered as ``node``."""
     schema = "fingerprint binary, n_shingles long, probes array<long>, max_unique long"
     profile = text_function(partial(profile_sets, width=width, threshold=threshold), schema)
-    return stage(with_fields(texts, profile("text")).drop("text").withColumn("node", F.monotonically_increasing_id())).df
+    profiles = with_fields(texts, profile("text")).drop("text")
+    return stage(profiles.withColumn("node", F.monotonically_increasing_id())).df
 
 
 def _distinct_sets(profiles: DataFrame) -> Sized:

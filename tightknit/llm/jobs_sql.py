@@ -11,7 +11,8 @@ windows AS (
   FROM words WINDOW ahead AS (PARTITION BY place ORDER BY position ROWS BETWEEN CURRENT ROW AND 19 FOLLOWING)),
 ranked AS (
   SELECT *, is_whole AND row_number() OVER (PARTITION BY passage ORDER BY place, position) > 1 AS repeats FROM windows),
-judged AS (SELECT *, bool_or(repeats) OVER (PARTITION BY place ORDER BY position ROWS 19 PRECEDING) AS goes FROM ranked),
+judged AS (
+  SELECT *, bool_or(repeats) OVER (PARTITION BY place ORDER BY position ROWS 19 PRECEDING) AS goes FROM ranked),
 kept AS (
   SELECT place, count(*) FILTER (goes) AS n_removed, string_agg(word, ' ' ORDER BY position) FILTER (NOT goes) AS kept
   FROM judged GROUP BY place)

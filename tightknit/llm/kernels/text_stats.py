@@ -6,7 +6,15 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from tightknit.llm.kernels.arrays import combine, covered_by, owners, segment_sums, span_hashes, to_structs, window_hashes
+from tightknit.llm.kernels.arrays import (
+    combine,
+    covered_by,
+    owners,
+    segment_sums,
+    span_hashes,
+    to_structs,
+    window_hashes,
+)
 from tightknit.llm.kernels.words import Words
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_capitals", "n_digits", "n_lines", "n_dup_lines", "n_repeat_words")

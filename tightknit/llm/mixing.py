@@ -47,7 +47,9 @@ class Mixture:
             raise ValueError("weights, budgets and epochs cannot be negative")
 
 
-def mix_sources(docs: DataFrame, mixture: Mixture, tokens: Column | None = None, max_leaves: int = 200_000) -> DataFrame:
+def mix_sources(
+    docs: DataFrame, mixture: Mixture, tokens: Column | None = None, max_leaves: int = 200_000
+) -> DataFrame:
     """Each document ``(doc_id, text, lang, source)`` once per ``epoch`` that uses it, with ``domain`` and ``n_tokens``.
 
     ``tokens`` gives a document's size, by default its words. A leaf takes documents while its budget is not yet
@@ -122,7 +124,9 @@ def _plan_leaves(sizes: DataFrame, mixture: Mixture, max_leaves: int) -> Sized:
     totals = stage(sizes.groupBy("leaf").agg(F.sum("n_tokens").alias("n_tokens"), F.count("*").alias("n_docs")))
     if totals.n_rows > max_leaves:
         raise ValueError(f"{totals.n_rows} pairs of language and source; merge sources or raise max_leaves")
-    rows = {(mixture.domains.get(row.leaf.source, mixture.default_domain), *row.leaf): row for row in totals.df.collect()}
+    rows = {
+        (mixture.domains.get(row.leaf.source, mixture.default_domain), *row.leaf): row for row in totals.df.collect()
+    }
     budgets = allocate_budgets({path: row.n_tokens for path, row in rows.items()}, mixture)
     plans = [(row.leaf, path[0], row.n_docs, *divmod(budgets[path], row.n_tokens)) for path, row in rows.items()]
     schema = "leaf struct<lang: string, source: string>, domain string, n_docs long, full_epochs int, remainder long"

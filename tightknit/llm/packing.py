@@ -63,9 +63,9 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
             raise ValueError(f"{histogram[None]} pieces have no length between 1 and {capacity}")
         # Each step of the plan uses a length up or nearly so, which bounds its slots by the capacity.
         slots = F.broadcast(spark.createDataFrame(_slots(plan_sequences(histogram, capacity))))
-        placed = _numbered(rows, histogram).join(slots, "length").where("number >= first_number AND number < end_number")
+        placed = _numbered(rows, histogram).join(slots, "length")
         return keep(
-            placed.selectExpr(
+            placed.where("number >= first_number AND number < end_number").selectExpr(
                 "row.*",
                 "first_sequence + (number - first_number) DIV each AS sequence_id",
                 "first_offset + (number - first_number) % each * length AS offset",
@@ -100,9 +100,14 @@ def _numbered(rows: DataFrame, histogram: dict[int, int]) -> DataFrame:
     stripe_rows = sum(histogram.values()) // (8 * shuffle_partitions(spark)) + 1
     stripes = {"length": list(histogram), "n_stripes": [-(-n // stripe_rows) for n in histogram.values()]}
     stripes = spark.createDataFrame(pa.table({name: pa.array(values, pa.int64()) for name, values in stripes.items()}))
-    striped = rows.join(F.broadcast(stripes), "length").withColumn("stripe", F.expr("pmod(xxhash64(serial), n_stripes)"))
+    striped = (
+        rows.join(F.broadcast(stripes), "length")
+        .withColumn("stripe", F.expr("pmod(xxhash64(serial), n_stripes)"))
+    )
     sizes = striped.groupBy("length", "stripe").count()
-    starts = sizes.selectExpr("length", "stripe", "sum(count) OVER (PARTITION BY length ORDER BY stripe) - count AS before")
+    starts = sizes.selectExpr(
+        "length", "stripe", "sum(count) OVER (PARTITION BY length ORDER BY stripe) - count AS before"
+    )
     in_stripe = F.row_number().over(Window.partitionBy("length", "stripe").orderBy("serial")) - 1
     numbered = lookup(striped, stage(starts), ["length", "stripe"], hot=NO_SKEW)
     return numbered.select("length", "row", (F.col("before") + in_stripe).alias("number"))

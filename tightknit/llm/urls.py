@@ -54,19 +54,20 @@ def judge_urls(
     blocking = build_cascade(keyed.where("verdict = 'block'"), keyed, error_rate)
 
     # Shapes ascend by the labels of their hosts, so of two rules of one length the later has the longer host.
-    fitting = F.transform(F.filter(keys, listed.contains), lambda key, at: F.struct(F.length(key), at, key.alias("key")))
+    fitting = F.filter(keys, listed.contains)
+    ranked = F.transform(fitting, lambda key, at: F.struct(F.length(key), at, key.alias("key")))
     verdict = F.when(F.isnull("rule"), default).when(blocking.contains(F.col("rule")), "block").otherwise("allow")
-    return located.withColumn("rule", F.array_max(fitting)["key"]).withColumn("verdict", verdict)
+    return located.withColumn("rule", F.array_max(ranked)["key"]).withColumn("verdict", verdict)
 
 
 def _keyed_rules(rules: DataFrame, max_shapes: int) -> tuple[DataFrame, Column]:
-    """``(key, verdict)`` of each rule, and an array of their distinct shapes: labels of the host, length of the path."""
+    """``(key, verdict)`` of each rule, and an array of their shapes: labels of the host, length of the path."""
     rules = rules.select("verdict", _lower(F.col("host")).alias("host"), F.coalesce("path", F.lit("")).alias("path"))
     is_valid = F.col("verdict").isin(*VERDICTS) & F.col("host").rlike(r"\A[^/]+\z") & F.col("path").rlike(r"\A(/|\z)")
     shape = F.when(is_valid, F.struct(F.size(F.split("host", r"\.")), F.length("path")))
     shapes = [row[0] for row in rules.select(shape).distinct().take(max_shapes + 1)]
     if None in shapes:
-        raise ValueError("each rule needs the verdict allow or block, a host, and a path that is empty or starts with /")
+        raise ValueError("each rule needs a verdict, allow or block, a host, and a path that is empty or starts with /")
     if len(shapes) > max_shapes:
         raise ValueError(f"the rules have more than {max_shapes} shapes")
     listing = ",".join(f"[{n_labels},{n_chars}]" for n_labels, n_chars in sorted(shapes))
