@@ -9,10 +9,10 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from tightknit.llm.kernels.arrays import combine, to_lists
+from tightknit.llm.kernels.arrays import combine, offsets_of, to_lists
 from tightknit.llm.kernels.parcels import RARE, pack_numbers, pack_pairs, unpack_numbers, unpack_pairs
-from tightknit.llm.kernels.restaurants import Pairs, Prior, Seating, Shared, sum_by
-from tightknit.llm.kernels.words import Words, text_chunks, text_slices
+from tightknit.llm.kernels.restaurants import Pairs, Prior, Seating, Shared, sum_by, unpack_fields
+from tightknit.llm.kernels.words import Words, text_chunks
 
 # The hash of the token that ends a text. It is also the context of a text's first token.
 END = 0
@@ -64,8 +64,8 @@ def token_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def count_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Turn texts into ``(token, n)``, summed within each batch."""
     for batch in batches:
-        parts = [pd.Series(token_hashes(batch["text"][rows])[0]).value_counts(sort=False) for rows in text_slices(batch["text"])]
-        counts = pd.concat(parts)
+        parts = (token_hashes(chunk["text"])[0] for chunk in text_chunks([batch]))
+        counts = pd.concat([pd.Series(hashes).value_counts(sort=False) for hashes in parts])
         codes, tokens = pd.factorize(counts.index.to_numpy())
         yield pa.record_batch({"token": tokens.view(np.int64), "n": sum_by(codes, counts.to_numpy(), len(tokens))})
 
@@ -82,26 +82,34 @@ def send_pairs(batches: Iterable[pa.RecordBatch], layout: Layout) -> Iterator[pa
         yield pa.record_batch(pack_pairs(np.concatenate([buckets, layout.home(words[twice])]), *columns))
 
 
-def open_bucket(parcels: pa.Table, layout: Layout, priors: tuple[Prior, Prior]) -> pa.Table:
-    """Merge a bucket's parcels into one, and add its ``n_tokens`` and the columns of its first ``SEATING``."""
-    bucket = parcels["bucket"][0].as_py()
-    pairs = Pairs(*unpack_pairs(parcels.combine_chunks().to_batches()[0])[:3], layout.n_frequent)
-    is_own_word = (pairs.words < RARE) | (layout.home(pairs.words) == bucket)
-    seating = Seating.start(pairs, is_own_word, layout.n_frequent, priors)
+def merge_parcels(parcels: pa.Table, n_frequent: int) -> pa.Table:
+    """A bucket's parcels as one, with its ``n_tokens``."""
+    pairs = Pairs(*unpack_pairs(parcels.combine_chunks().to_batches()[0])[:3], n_frequent)
     codes = pairs.contexts[pairs.context], pairs.words[pairs.word]
-    merged = pack_pairs(np.full(len(pairs.keys), bucket), *codes, pairs.counts)
-    return pa.table({**merged, "n_tokens": [pairs.counts.sum()], **_seating_row(bucket, seating, layout.n_frequent)})
+    merged = pack_pairs(np.full(len(pairs.keys), parcels["bucket"][0].as_py()), *codes, pairs.counts)
+    return pa.table({**merged, "n_tokens": [pairs.counts.sum()]})
+
+
+def seat_buckets(
+    batches: Iterable[pa.RecordBatch], layout: Layout, priors: tuple[Prior, Prior]
+) -> Iterator[pa.RecordBatch]:
+    """Turn each bucket's merged parcel into its first ``SEATING``."""
+    for batch in batches:
+        for row, bucket in enumerate(batch["bucket"].to_pylist()):
+            pairs = Pairs(*unpack_pairs(batch[row : row + 1])[:3], layout.n_frequent)
+            is_own_word = (pairs.words < RARE) | (layout.home(pairs.words) == bucket)
+            yield _seating_row(bucket, Seating.start(pairs, is_own_word, layout.n_frequent, priors), layout.n_frequent)
 
 
 def sweep_buckets(
     batches: Iterable[pa.RecordBatch], shared: Shared, is_sample: bool, seed: tuple[int, ...]
 ) -> Iterator[pa.RecordBatch]:
-    """Turn each row of ``SEATING`` into the next. The draws depend on the seed and the bucket, so a retry repeats them."""
+    """Turn each row of ``SEATING`` into the next. Draws follow from the seed and the bucket, so retries agree."""
     for batch in batches:
         for bucket, packed in zip(batch["bucket"].to_pylist(), batch["seating"]):
-            seating = Seating.unpacked(packed.values)
+            seating = Seating(*unpack_fields(packed.values))
             seating.sweep(shared, is_sample, np.random.default_rng([*seed, bucket + 1]))
-            yield pa.record_batch(_seating_row(bucket, seating, len(shared.context_tables)))
+            yield _seating_row(bucket, seating, len(shared.context_tables))
 
 
 def add_tallies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,10 +119,7 @@ def add_tallies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"slot": np.flatnonzero(total), "n": total[total != 0]})
 
 
-def _seating_row(bucket: int, seating: Seating, n_frequent: int) -> dict:
+def _seating_row(bucket: int, seating: Seating, n_frequent: int) -> pa.RecordBatch:
     packed, tally = seating.packed(), seating.tally(n_frequent)
-    return {
-        "bucket": [bucket],
-        "seating": to_lists(packed, np.array([0, len(packed)])),
-        "tally": pack_numbers(tally, np.array([0, len(tally)])),
-    }
+    packed, tally = to_lists(packed, offsets_of([len(packed)])), pack_numbers(tally, offsets_of([len(tally)]))
+    return pa.record_batch({"bucket": [bucket], "seating": packed, "tally": tally})

@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from tightknit.llm.kernels.arrays import offsets_of, owners, run_starts, to_lists
 from tightknit.llm.kernels.bigrams import PARCEL_BYTES, Layout
 from tightknit.llm.kernels.parcels import PARCEL, RARE, pack_numbers, pack_pairs, unpack_numbers, unpack_pairs
-from tightknit.llm.kernels.restaurants import Pairs, Prior, Seating, sum_by
+from tightknit.llm.kernels.restaurants import Pairs, Prior, sum_by, unpack_fields
 from tightknit.llm.kernels.words import text_chunks, text_slices
 
 # The kinds of rows that reach a bucket, in the order in which it reads them. A roll lists a chunk's documents.
@@ -53,12 +53,11 @@ class Summary:
 class Predictor:
     """The predictive weights of one bucket, averaged over the samples. The last entry of each is for the unseen."""
 
-    def __init__(self, summary: Summary, pairs: Pairs, seating: Seating | None):
+    def __init__(self, summary: Summary, pairs: Pairs, sums: list[np.ndarray] | None):
         n_frequent, prior = summary.layout.n_frequent, summary.context_prior
         tables, rare_probabilities = np.ones(len(pairs.keys)), []
-        if seating:
-            tables[pairs.is_free] = seating.tables_sum / summary.n_samples
-            rare_probabilities = seating.probability_sum / summary.n_samples
+        if sums:
+            tables[pairs.is_free], rare_probabilities = (total / summary.n_samples for total in sums)
         # Each token is the context of exactly one other, so a restaurant has as many customers as its word has tokens.
         customers = sum_by(pairs.context, pairs.counts, len(pairs.contexts) + 1)
         all_tables = sum_by(pairs.context, tables, len(pairs.contexts) + 1)
@@ -122,7 +121,8 @@ def answer(batches: Iterable[pa.RecordBatch], summary: Summary) -> Iterator[pa.R
             if kinds[start] == PAIRS:
                 trained, pairs = {}, Pairs(*unpack_pairs(rows)[:3], n_frequent)
             elif kinds[start] == SAMPLES:
-                trained, pairs = {buckets[start]: Predictor(summary, pairs, Seating.unpacked(rows["seating"][0].values))}, None
+                sums = unpack_fields(rows["sums"][0].values)
+                trained, pairs = {buckets[start]: Predictor(summary, pairs, sums)}, None
             elif kinds[start] == ROLL:
                 yield rows.select(["chunk", "numbers", "doc_ids"])
             else:
@@ -137,7 +137,8 @@ def add_answers(answers: pa.Table) -> pa.Table:
     roll = answers.filter(is_roll)
     doc_ids = roll["doc_ids"][0].values
     n_tokens, half_owners = np.split(unpack_numbers(roll["numbers"].combine_chunks())[0], [len(doc_ids)])
-    slots, *columns = unpack_numbers(answers["numbers"].filter(~is_roll).combine_chunks())[0].reshape(-1, _ANSWER_WIDTH).T
+    numbers, _ = unpack_numbers(answers["numbers"].filter(~is_roll).combine_chunks())
+    slots, *columns = numbers.reshape(-1, _ANSWER_WIDTH).T
     sums = np.array([sum_by(slots, column, len(doc_ids) + 2 * len(half_owners)) for column in columns])
 
     (parent, own, is_unseen), of_word = sums[:, len(doc_ids) :: 2], sums[:, len(doc_ids) + 1 :: 2]

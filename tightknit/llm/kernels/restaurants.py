@@ -106,7 +106,7 @@ class Shared:
 
 
 class Pairs:
-    """The distinct pairs of a bucket with their ``counts``. Its contexts and words are numbered, frequent ones first."""
+    """The distinct pairs of a bucket with their ``counts``. Contexts and words are numbered, frequent first."""
 
     def __init__(self, contexts: np.ndarray, words: np.ndarray, counts: np.ndarray, n_frequent: int):
         self.contexts, context = _numbered(contexts, n_frequent)
@@ -122,16 +122,16 @@ class Pairs:
 
 @dataclass
 class Seating:
-    """The state of a bucket's chain: first by free pair, then by context, by word, and by rare word."""
+    """The state of a bucket's chain: by free pair, by context, by word and by rare word, and last its two sums."""
 
     context: np.ndarray
     word: np.ndarray
     customers: np.ndarray
     tables: np.ndarray
-    tables_sum: np.ndarray
     context_tables: np.ndarray
     root_customers: np.ndarray
     root_tables: np.ndarray
+    tables_sum: np.ndarray
     probability_sum: np.ndarray
 
     @classmethod
@@ -140,10 +140,11 @@ class Seating:
         tables = np.where(free, priors[0].first_tables(pairs.counts), 1)
         root_customers = sum_by(pairs.word, tables, len(pairs.words)) * is_own_word
         return cls(
-            *(column[free] for column in (pairs.context, pairs.word, pairs.counts, tables, np.zeros_like(tables))),
+            *(column[free] for column in (pairs.context, pairs.word, pairs.counts, tables)),
             context_tables=sum_by(pairs.context, tables, len(pairs.contexts)),
             root_customers=root_customers,
             root_tables=priors[1].first_tables(root_customers[n_frequent:]),
+            tables_sum=np.zeros(free.sum(), np.int64),
             probability_sum=np.zeros(len(pairs.words) - n_frequent),
         )
 
@@ -175,11 +176,12 @@ class Seating:
         columns = [column.view(np.int64) for column in vars(self).values()]
         return pack_numbers(np.concatenate(columns), offsets_of([len(column) for column in columns]))
 
-    @classmethod
-    def unpacked(cls, packed: pa.Array) -> Seating:
-        numbers, sizes = unpack_numbers(packed)
-        *columns, probability_sum = np.split(numbers, np.cumsum(sizes)[:-1])
-        return cls(*columns, probability_sum.view(np.float64))
+
+def unpack_fields(packed: pa.Array) -> list[np.ndarray]:
+    """The fields of a packed ``Seating``, or of its end."""
+    numbers, sizes = unpack_numbers(packed)
+    *columns, probability_sum = np.split(numbers, np.cumsum(sizes)[:-1])
+    return [*columns, probability_sum.view(np.float64)]
 
 
 def sum_by(groups: np.ndarray, values: np.ndarray, n_groups: int) -> np.ndarray:

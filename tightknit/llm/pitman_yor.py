@@ -23,7 +23,8 @@ from tightknit.llm.kernels.bigrams import (
     Layout,
     add_tallies,
     count_tokens,
-    open_bucket,
+    merge_parcels,
+    seat_buckets,
     send_pairs,
     sweep_buckets,
 )
@@ -40,13 +41,16 @@ from tightknit.llm.kernels.predictions import (
     ask,
 )
 from tightknit.llm.kernels.restaurants import Prior, Shared
-from tightknit.plans.joins import spread, union
+from tightknit.plans.joins import HotKeys, spread, union
 from tightknit.plans.staging import Sized, release, stage
 from tightknit.settings import shuffle_partitions
 
 CONTEXT_PRIOR = Prior(discount=0.85, strength=10.0)
 ROOT_PRIOR = Prior(discount=0.7, strength=10.0)
 
+# A corpus too small to fill this many buckets gets smaller ones, down to a tenth, so that all cores have work.
+_ENOUGH_BUCKETS = 64
+
 
 @dataclass(frozen=True)
 class BigramModel:
@@ -81,17 +85,18 @@ def train_bigrams(
         vocabulary = stage(counts, n_tokens=F.coalesce(F.sum("n"), F.lit(0)))
         frequent = vocabulary.df.orderBy(F.desc("n"), "token").limit(n_frequent).toArrow()
         n_tokens, n_words = vocabulary.metrics["n_tokens"], vocabulary.n_rows
-        layout = Layout(frequent["token"].to_numpy().view(np.uint64), max(1, math.ceil(n_tokens / bucket_tokens)))
+        n_buckets = max(1, math.ceil(n_tokens / bucket_tokens), min(10 * n_tokens // bucket_tokens, _ENOUGH_BUCKETS))
+        layout = Layout(frequent["token"].to_numpy().view(np.uint64), n_buckets)
         release(vocabulary)
 
         parcels = spread(texts.mapInArrow(partial(send_pairs, layout=layout), PARCEL), "bucket").groupBy("bucket")
-        schema = f"{PARCEL}, n_tokens long, seating array<binary>, tally binary"
-        buckets = stage(parcels.applyInArrow(lambda rows: open_bucket(rows, layout, priors), schema))
-        seatings = buckets.select("bucket", "seating", "tally")
+        merged = parcels.applyInArrow(lambda rows: merge_parcels(rows, layout.n_frequent), f"{PARCEL}, n_tokens long")
+        pairs = stage(merged).df
+        seatings = stage(pairs.mapInArrow(partial(seat_buckets, layout=layout, priors=priors), SEATING))
         samples, tables, probabilities = _run_chain(seatings, layout, priors, n_words, burn_in, n_samples, seed)
         counts = np.append(frequent["n"].to_numpy(), 0)
         summary = Summary(layout, priors[0], counts, tables, probabilities, n_tokens, n_words, n_samples)
-        return BigramModel(keep(buckets.df.drop("seating", "tally")), keep(samples.drop("tally")), summary)
+        return BigramModel(keep(pairs), keep(samples), summary)
 
 
 def score_texts(docs: DataFrame, model: BigramModel) -> DataFrame:
@@ -101,23 +106,26 @@ def score_texts(docs: DataFrame, model: BigramModel) -> DataFrame:
     of a unigram model which adds 0.1 to every count. A null or empty text is its end token alone. A model of no rows
     scores 0. Each row is scored, whether its id is null or repeats, and other columns are ignored.
     """
-    summary, spark = model.summary, docs.sparkSession
     # Sorting makes a retried task cut the same chunks.
     texts = keyed_texts(docs).sortWithinPartitions(*DOC_KEY).select("doc_id", "text")
-    questions = texts.mapInArrow(partial(ask, layout=summary.layout), QUESTIONS)
-
-    # A very common pair makes its bucket busy. Fewer buckets than partitions can be, so they can be broadcast.
-    fair = max(2 * summary.n_tokens / min(summary.layout.n_buckets, shuffle_partitions(spark)), 1)
-    busy = model.pairs.select("bucket", F.ceil(2 * F.col("n_tokens") / fair).alias("n_salts")).where("n_salts > 2")
-    rows = union([model.pairs.withColumn("kind", F.lit(PAIRS)), model.samples.withColumn("kind", F.lit(SAMPLES)), questions])
-    salts = "if(chunk IS NULL, sequence(0, n_salts - 1), array(pmod(xxhash64(chunk), n_salts)))"
-    salted = rows.join(F.broadcast(busy), "bucket", "left").fillna(1, ["n_salts"]).withColumn("salt", F.explode(F.expr(salts)))
-    placed = spread(salted.drop("n_tokens", "n_salts"), "bucket", "salt").sortWithinPartitions("bucket", "salt", "kind")
-    answers = placed.mapInArrow(partial(answer, summary=summary), ANSWERS)
+    questions = texts.mapInArrow(partial(ask, layout=model.summary.layout), QUESTIONS)
+    answers = _beside_buckets(questions, model).mapInArrow(partial(answer, summary=model.summary), ANSWERS)
     scores = answers.groupBy("chunk").applyInArrow(add_answers, SCORES)
     return scores.withColumn("perplexity", F.expr("pow(10, -score / n_tokens)"))
 
 
+def _beside_buckets(questions: DataFrame, model: BigramModel) -> DataFrame:
+    """Each bucket's model followed by its questions. One that a very common pair makes busy is copied and salted."""
+    n_tasks = min(model.summary.layout.n_buckets, shuffle_partitions(questions.sparkSession))
+    n_salts = F.ceil(F.col("n_tokens") / max(model.summary.n_tokens / n_tasks, 1)).alias("n_salts")
+    # Fewer buckets than tasks can hold over twice a task's share, so these can be broadcast.
+    busy = HotKeys(model.pairs.select("bucket", n_salts).where("n_salts > 2"))
+    stored = [model.pairs.withColumn("kind", F.lit(PAIRS)), model.samples.withColumn("kind", F.lit(SAMPLES))]
+    salts = "explode(if(chunk IS NULL, sequence(0, n_salts - 1), array(pmod(xxhash64(chunk), n_salts)))) AS salt"
+    salted = busy.add_to(union([*stored, questions]), ["bucket"]).selectExpr("*", salts).drop("n_tokens", "n_salts")
+    return spread(salted, "bucket", "salt").sortWithinPartitions("bucket", "salt", "kind")
+
+
 def _run_chain(
     seatings: Sized, layout: Layout, priors: tuple[Prior, Prior], n_words: int, burn_in: int, n_samples: int, seed: int
 ) -> tuple[DataFrame, np.ndarray, np.ndarray]:
@@ -134,7 +142,10 @@ def _run_chain(
         if is_sample := sweep >= burn_in:
             samples.append((context_tables, shared.root_probabilities(customers, tables)))
         step = partial(sweep_buckets, shared=shared, is_sample=is_sample, seed=(seed, sweep))
-        previous, seatings = seatings, stage(seatings.df.drop("tally").mapInArrow(step, SEATING))
+        swept = seatings.df.drop("tally").mapInArrow(step, SEATING)
+        if len(samples) == n_samples:
+            swept = swept.select("bucket", F.slice("seating", -2, 2).alias("sums"))
+        previous, seatings = seatings, stage(swept)
         release(previous)
     return seatings.df, *np.mean(samples, axis=0)
 
