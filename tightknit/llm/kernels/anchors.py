@@ -1,6 +1,6 @@
 """Anchors and windows of a batch of texts, and cutting marked windows out of them.
 
-*Marks* are word positions of one text, as a list of ``(block, bits)`` with 64 positions to a block.
+A text's *marks* are the ``first`` and ``last`` start of each run of anchors or windows that follow without a gap.
 """
 
 from __future__ import annotations
@@ -48,22 +48,19 @@ def extend_anchors(batches: Iterable[pa.RecordBatch], window: int, period: int)
     """The occurrences of all windows that contain a marked anchor."""
     for chunk in _distinct_documents(batches):
         words = Words(chunk["text"])
-        anchors = _marked_words(chunk["marks"], words)
+        firsts, lasts, _ = _marked_words(chunk["marks"], words)
         starts = words.window_starts(window)
-        starts = starts[covered_by(anchors - period + 1, anchors + 1, len(words))[starts]]
+        starts = starts[covered_by(firsts - period + 1, lasts + 1, len(words))[starts]]
         texts, hashes = words.text_of(starts), words.hashes()
         keys, checks = (window_hashes(seeded, window)[starts] for seeded in (hashes, mix(hashes)))
         yield _occurrences(chunk, texts, starts - words.offsets[texts], keys, checks.astype(np.int32))
 
 
 def cut_windows(texts: pa.Array, marks: pa.Array, window: int) -> pa.Array:
-    """``(text, n_words, n_removed, removed_spans)`` without the windows that start at the marks."""
+    """``(text, n_words, n_removed, removed_spans)`` without the marked windows."""
     words = Words(texts)
-    starts = _marked_words(marks, words)
-    owner = words.text_of(starts)
-    opens = run_starts(owner)
-    opens[1:] |= np.diff(starts) > window
-    firsts, ends, owner = starts[opens], starts[np.roll(opens, -1)] + window, owner[opens]
+    firsts, lasts, owner = _marked_words(marks, words)
+    ends = lasts + window
 
     # A span takes the white space after it along, up to the next word or the end of its text.
     first_bytes = words.starts[firsts]
@@ -89,7 +86,7 @@ def _distinct_documents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Record
 def _occurrences(
     chunk: pa.RecordBatch, texts: np.ndarray, places: np.ndarray, keys: np.ndarray, checks: np.ndarray
 ) -> pa.RecordBatch:
-    """``(key, check, id, tag, position, repeats)``, given in order of occurrence.
+    """``(key, check, id, tag, position, repeats, is_repeated)``, given in order of occurrence.
 
     An occurrence that ``repeats`` an earlier one of its chunk needs to meet no other, and gets a key of its own. So
     even a passage that is in every document sends one row per chunk to the task that holds its key.
@@ -106,9 +103,9 @@ def _occurrences(
     return pa.record_batch({"key": keys.view(np.int64), "check": checks, **where, **flags})
 
 
-def _marked_words(marks: pa.Array, words: Words) -> np.ndarray:
-    """The marks of all texts as ascending numbers of words."""
-    blocks, n_blocks = from_lists(marks)
-    firsts = np.repeat(words.offsets[:-1], n_blocks) + 64 * blocks.field("block").to_numpy().astype(np.int64)
-    bits = np.flatnonzero(np.unpackbits(blocks.field("bits").to_numpy().view(np.uint8), bitorder="little"))
-    return np.sort(firsts[bits // 64] + bits % 64)
+def _marked_words(marks: pa.Array, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The first and the last start of all runs as numbers of words, and the text of each."""
+    runs, n_runs = from_lists(marks)
+    owner = owners(n_runs)
+    firsts, lasts = (words.offsets[owner] + runs.field(end).to_numpy() for end in ("first", "last"))
+    return firsts, lasts, owner

@@ -43,14 +43,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20, period: int = 13
         raise ValueError("period must be between 1 and window")
     texts = keyed_texts(docs).drop("doc_id")
     with workspace(docs.sparkSession) as keep:
-        anchors = _occurrences(texts, partial(hash_anchors, window=window, period=period, cover=difference_cover(period)))
-        anchors = anchors.selectExpr("key", *DOC_KEY, "position", "repeats OR is_repeated AS known")
-        shared = _marks(anchors.withColumn("n", F.count("*").over(Window.partitionBy("key"))).where("known OR n > 1"))
-
-        marked = lookup(texts, shared, DOC_KEY, hot=NO_SKEW)
-        windows = _occurrences(marked, partial(extend_anchors, window=window, period=period))
-        rank = F.rank().over(Window.partitionBy("key", "check").orderBy(*DOC_KEY, "position"))
-        later = _marks(windows.withColumn("rank", rank).where("repeats OR rank > 1"))
+        shared = _marks(_shared_anchors(texts, window, period), reach=period)
+        later = _marks(_later_windows(lookup(texts, shared, DOC_KEY, hot=NO_SKEW), window, period), reach=window)
         keep(later.df)
     marks, cut = unused_name(docs, "marks"), text_function(partial(cut_windows, window=window), _CUT)
     return with_fields(join_by_document(docs, later.renamed({"marks": marks})), cut("text", marks)).drop(marks)
@@ -70,13 +64,31 @@ def difference_cover(period: int) -> list[int]:
     return sorted(cover)
 
 
+def _shared_anchors(texts: DataFrame, window: int, period: int) -> DataFrame:
+    """All occurrences of the anchors that have more than one."""
+    anchors = _occurrences(texts, partial(hash_anchors, window=window, period=period, cover=difference_cover(period)))
+    anchors = anchors.selectExpr("key", *DOC_KEY, "position", "repeats OR is_repeated AS known")
+    return anchors.withColumn("n", F.count("*").over(Window.partitionBy("key"))).where("known OR n > 1")
+
+
+def _later_windows(marked: DataFrame, window: int, period: int) -> DataFrame:
+    """Among the windows around marked anchors, all occurrences but the first of each."""
+    windows = _occurrences(marked, partial(extend_anchors, window=window, period=period))
+    rank = F.rank().over(Window.partitionBy("key", "check").orderBy(*DOC_KEY, "position"))
+    return windows.withColumn("rank", rank).where("repeats OR rank > 1")
+
+
 def _occurrences(texts: DataFrame, kernel: Callable) -> DataFrame:
     """Sorting tells the kernel which occurrence of a chunk is first, and makes a retried task cut the same chunks."""
     return texts.sortWithinPartitions(*DOC_KEY).mapInArrow(kernel, _OCCURRENCE)
 
 
-def _marks(occurrences: DataFrame) -> Sized:
-    """``(id, tag, marks)``: the positions in each document, at one bit each."""
-    blocks = occurrences.groupBy(*DOC_KEY, F.expr("shiftright(position, 6)").alias("block"))
-    blocks = blocks.agg(F.expr("bit_or(shiftleft(1L, position % 64))").alias("bits"))
-    return stage(blocks.groupBy(*DOC_KEY).agg(F.collect_list(F.struct("block", "bits")).alias("marks")))
+def _marks(occurrences: DataFrame, reach: int) -> Sized:
+    """``(id, tag, marks)``: each document's positions as runs, in which one is at most ``reach`` from the next."""
+    places = occurrences.groupBy(*DOC_KEY).agg(F.sort_array(F.collect_list("position")).alias("places"))
+    runs = places.selectExpr(
+        *DOC_KEY,
+        f"filter(places, (place, i) -> coalesce(place - get(places, i - 1) > {reach}, true)) AS first",
+        f"filter(places, (place, i) -> coalesce(get(places, i + 1) - place > {reach}, true)) AS last",
+    )
+    return stage(runs.select(*DOC_KEY, F.arrays_zip("first", "last").alias("marks")))
