@@ -20,6 +20,7 @@ from tightknit.plans.staging import Sized, scratch
 DOC_KEY = ["id", "tag"]
 
 _LAST_ID = (1 << 63) - 1
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -73,16 +74,19 @@ def text_function(
 
 
 @contextmanager
-def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def workspace(spark: SparkSession, batch_bytes: int | None = None) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """A ``scratch`` block in which Spark also drops each step's shuffle files once its table is written.
 
     Later steps read only the tables, so the disk holds one step's shuffles at a time rather than all of them.
+    ``batch_bytes`` limits the Arrow batches of those steps, of which an executor holds several copies off its heap.
     """
-    before = spark.conf.get(_SHUFFLE_CLEANUP, "false")
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    wanted = {_SHUFFLE_CLEANUP: "true"} | ({_BATCH_BYTES: str(batch_bytes)} if batch_bytes else {})
+    before = {key: old for key, value in wanted.items() if (old := spark.conf.get(key)) != value}
+    for key in before:
+        spark.conf.set(key, wanted[key])
     try:
         with scratch(spark) as keep:
             yield keep
     finally:
-        if before != "true":
-            spark.conf.set(_SHUFFLE_CLEANUP, before)
+        for key, value in before.items():
+            spark.conf.set(key, value)

@@ -17,7 +17,6 @@ from tightknit.llm.pitman_yor import score_texts, train_bigrams
 from tightknit.llm.quality import judge_quality
 from tightknit.llm.tables import read_corpus_table
 from tightknit.llm.urls import judge_urls, rule_table
-from tightknit.plans.staging import stage
 
 TOKENIZER = "word_bpe_49k.json"
 
@@ -86,7 +85,7 @@ def lm_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, held_out = read_corpus_table(spark, data_dir, "documents"), _in_fold(0, of=10)
     with workspace(spark) as keep:
         model = train_bigrams(docs.where(~held_out))
-        scores = keep(stage(score_texts(docs, model)).df)
+        scores = keep(score_texts(docs, model))
     scores = scores.withColumns({"held_out": held_out, "train_tokens": F.lit(model.summary.n_tokens).cast("long")})
     return scores.select(
         "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "perplexity"

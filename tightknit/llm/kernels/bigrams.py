@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -20,6 +21,8 @@ END = 0
 # Text that makes one set of parcels.
 PARCEL_BYTES = 6 << 20
 
+_CHUNKS_PER_COUNT = 24
+
 SEATING = "bucket long, seating array<binary>, tally binary"
 
 
@@ -62,10 +65,10 @@ def token_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def count_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn texts into ``(token, n)``, summed within each batch."""
-    for batch in batches:
-        parts = (token_hashes(chunk["text"])[0] for chunk in text_chunks([batch]))
-        counts = pd.concat([pd.Series(hashes).value_counts(sort=False) for hashes in parts])
+    """Turn texts into ``(token, n)``, summed over several chunks at a time."""
+    parts = (pd.Series(token_hashes(chunk["text"])[0]).value_counts(sort=False) for chunk in text_chunks(batches))
+    while some := list(islice(parts, _CHUNKS_PER_COUNT)):
+        counts = pd.concat(some)
         codes, tokens = pd.factorize(counts.index.to_numpy())
         yield pa.record_batch({"token": tokens.view(np.int64), "n": sum_by(codes, counts.to_numpy(), len(tokens))})
 
@@ -73,21 +76,14 @@ def count_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def send_pairs(batches: Iterable[pa.RecordBatch], layout: Layout) -> Iterator[pa.RecordBatch]:
     """Turn texts into parcels of distinct pairs with their counts. Two rare words go to the homes of both."""
     for chunk in text_chunks(batches, PARCEL_BYTES):
-        contexts, words, _ = layout.pairs_of(chunk["text"])
-        pairs = Pairs(contexts, words, np.ones(len(words), np.int64), layout.n_frequent)
-        contexts, words = pairs.contexts[pairs.context], pairs.words[pairs.word]
-        buckets = layout.buckets(contexts, words)
-        twice = np.flatnonzero((words >= RARE) & (layout.home(words) != buckets))
-        columns = (np.concatenate([column, column[twice]]) for column in (contexts, words, pairs.counts))
-        yield pa.record_batch(pack_pairs(np.concatenate([buckets, layout.home(words[twice])]), *columns))
+        yield pa.record_batch(pack_pairs(*_addressed_pairs(chunk["text"], layout)))
 
 
 def merge_parcels(parcels: pa.Table, n_frequent: int) -> pa.Table:
     """A bucket's parcels as one, with its ``n_tokens``."""
-    pairs = Pairs(*unpack_pairs(parcels.combine_chunks().to_batches()[0])[:3], n_frequent)
-    codes = pairs.contexts[pairs.context], pairs.words[pairs.word]
-    merged = pack_pairs(np.full(len(pairs.keys), parcels["bucket"][0].as_py()), *codes, pairs.counts)
-    return pa.table({**merged, "n_tokens": [pairs.counts.sum()]})
+    contexts, words, counts = Pairs(*unpack_pairs(parcels.combine_chunks().to_batches()[0])[:3], n_frequent).as_codes()
+    merged = pack_pairs(np.full(len(counts), parcels["bucket"][0].as_py()), contexts, words, counts)
+    return pa.table({**merged, "n_tokens": [counts.sum()]})
 
 
 def seat_buckets(
@@ -119,6 +115,16 @@ def add_tallies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"slot": np.flatnonzero(total), "n": total[total != 0]})
 
 
+def _addressed_pairs(texts: pa.Array, layout: Layout) -> list[np.ndarray]:
+    """The buckets, contexts, words and counts of the texts' distinct pairs."""
+    contexts, words, _ = layout.pairs_of(texts)
+    contexts, words, counts = Pairs(contexts, words, np.ones(len(words), np.int32), layout.n_frequent).as_codes()
+    buckets = layout.buckets(contexts, words)
+    twice = np.flatnonzero((words >= RARE) & (layout.home(words) != buckets))
+    columns = (np.concatenate([column, column[twice]]) for column in (contexts, words, counts))
+    return [np.concatenate([buckets, layout.home(words[twice])]), *columns]
+
+
 def _seating_row(bucket: int, seating: Seating, n_frequent: int) -> pa.RecordBatch:
     packed, tally = seating.packed(), seating.tally(n_frequent)
     packed, tally = to_lists(packed, offsets_of([len(packed)])), pack_numbers(tally, offsets_of([len(tally)]))

@@ -22,20 +22,11 @@ PARCEL = "bucket long, codes binary, hashes binary, numbers binary"
 
 def pack_pairs(buckets: np.ndarray, contexts: np.ndarray, words: np.ndarray, numbers: np.ndarray) -> dict:
     """The columns of ``PARCEL``, with a row per bucket, for pairs of codes that each carry a number."""
-    keys = buckets.astype(np.uint64) << _CODE_BITS | np.minimum(contexts, MAX_CODE)
-    keys = keys << _CODE_BITS | np.minimum(words, MAX_CODE)
-    order = np.argsort(keys)
-    buckets, keys = buckets[order], keys[order] & ((1 << 2 * _CODE_BITS) - 1)
-    firsts = np.flatnonzero(run_starts(buckets))
-    offsets = np.append(firsts, len(order))
-    steps = np.diff(keys, prepend=keys[:1])
-    steps[firsts] = keys[firsts]
-    pairs = np.column_stack([contexts[order], words[order]]).ravel()
-    rare = np.flatnonzero(pairs >= RARE)
+    order, offsets, codes = _packed_codes(buckets, contexts, words)
     return {
-        "bucket": buckets[firsts],
-        "codes": pack_numbers(steps, offsets),
-        "hashes": from_bytes(pairs[rare].view(np.uint8), 8 * np.searchsorted(rare, 2 * offsets), pa.binary()),
+        "bucket": buckets[order[offsets[:-1]]],
+        "codes": codes,
+        "hashes": _packed_hashes(np.column_stack([contexts[order], words[order]]).ravel(), 2 * offsets),
         "numbers": pack_numbers(numbers[order], offsets),
     }
 
@@ -75,3 +66,21 @@ def unpack_numbers(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         numbers[rows] = numbers[rows] << 7 | data[at[rows] - back] & 127
         rows, back = rows[n_more[rows] > back], back + 1
     return numbers, sizes
+
+
+def _packed_codes(
+    buckets: np.ndarray, contexts: np.ndarray, words: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """The order of the pairs, the offsets of the buckets in it, and the steps between their small codes."""
+    keys = buckets.astype(np.uint64) << _CODE_BITS | np.minimum(contexts, MAX_CODE)
+    keys = keys << _CODE_BITS | np.minimum(words, MAX_CODE)
+    order = np.argsort(keys)
+    firsts, keys = np.flatnonzero(run_starts(buckets[order])), keys.astype(np.uint32)[order]
+    steps, offsets = np.diff(keys, prepend=keys[:1]), np.append(firsts, len(order))
+    steps[firsts] = keys[firsts]
+    return order, offsets, pack_numbers(steps, offsets)
+
+
+def _packed_hashes(codes: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    rare = np.flatnonzero(codes >= RARE)
+    return from_bytes(codes[rare].view(np.uint8), 8 * np.searchsorted(rare, offsets), pa.binary())

@@ -94,14 +94,7 @@ class Predictor:
 def ask(batches: Iterable[pa.RecordBatch], layout: Layout) -> Iterator[pa.RecordBatch]:
     """Turn ``(doc_id, text)`` into ``QUESTIONS``: each chunk's parcels, and its roll with the tokens per document."""
     for chunk, docs in enumerate(text_chunks(batches, PARCEL_BYTES), TaskContext.get().partitionId() << 32):
-        contexts, words, n_tokens = layout.pairs_of(docs["text"])
-        slots = owners(n_tokens)
-        halves = np.flatnonzero((contexts >= RARE) & (words >= RARE))
-        roll = pack_numbers(np.append(n_tokens, slots[halves]), offsets_of([len(docs) + len(halves)]))
-        slots[halves] = len(docs) + 2 * np.arange(len(halves))
-        slots, words = np.append(slots, slots[halves] + 1), np.append(words, words[halves])
-        contexts = np.append(contexts, np.full(len(halves), layout.no_context, np.uint64))
-        parcels = pack_pairs(layout.buckets(contexts, words), contexts, words, slots)
+        parcels, roll = _parcels_and_roll(docs["text"], layout)
         yield _questions(parcels, QUESTION, chunk, pa.nulls(len(parcels["bucket"]), pa.list_(pa.int64())))
 
         nothing = pa.nulls(1, pa.binary())
@@ -149,6 +142,18 @@ def add_answers(answers: pa.Table) -> pa.Table:
     return pa.table({"doc_id": doc_ids, **counts, "base_score": -base * _UNIT, "score": -score * _UNIT})
 
 
+def _parcels_and_roll(texts: pa.Array, layout: Layout) -> tuple[dict, pa.Array]:
+    """The roll holds the tokens of each text, and then the text of each token that is asked in halves."""
+    contexts, words, n_tokens = layout.pairs_of(texts)
+    slots = owners(n_tokens)
+    halves = np.flatnonzero((contexts >= RARE) & (words >= RARE))
+    roll = pack_numbers(np.append(n_tokens, slots[halves]), offsets_of([len(texts) + len(halves)]))
+    slots[halves] = len(texts) + 2 * np.arange(len(halves))
+    slots, words = np.append(slots, slots[halves] + 1), np.append(words, words[halves])
+    contexts = np.append(contexts, np.full(len(halves), layout.no_context, np.uint64))
+    return pack_pairs(layout.buckets(contexts, words), contexts, words, slots), roll
+
+
 def _questions(parcels: dict, kind: int, chunk: int, doc_ids: pa.Array) -> pa.RecordBatch:
     labels = {"kind": np.full(len(doc_ids), kind, np.int32), "chunk": np.full(len(doc_ids), chunk)}
     return pa.record_batch({**parcels, **labels, "doc_ids": doc_ids})

@@ -109,16 +109,20 @@ class Pairs:
     """The distinct pairs of a bucket with their ``counts``. Contexts and words are numbered, frequent first."""
 
     def __init__(self, contexts: np.ndarray, words: np.ndarray, counts: np.ndarray, n_frequent: int):
-        self.contexts, context = _numbered(contexts, n_frequent)
-        self.words, word = _numbered(words, n_frequent)
-        keys = context * len(self.words) + word
-        order = np.argsort(keys)
-        firsts = np.flatnonzero(run_starts(keys[order]))
-        self.keys, self.counts = keys[order[firsts]], np.add.reduceat(counts[order], firsts)
+        self.keys, self.counts = _summed_by_key(self._number(contexts, words, n_frequent), counts)
         self.context, self.word = np.divmod(self.keys, len(self.words))
         # Two rare words are held by two buckets, which must agree. A second table is all but impossible for them.
         self.is_free = (self.counts > 1) & ((self.context < n_frequent) | (self.word < n_frequent))
 
+    def as_codes(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The context, word and count of each pair."""
+        return self.contexts[self.context], self.words[self.word], self.counts
+
+    def _number(self, contexts: np.ndarray, words: np.ndarray, n_frequent: int) -> np.ndarray:
+        self.contexts, context = _numbered(contexts, n_frequent)
+        self.words, word = _numbered(words, n_frequent)
+        return context * len(self.words) + word
+
 
 @dataclass
 class Seating:
@@ -190,6 +194,12 @@ def sum_by(groups: np.ndarray, values: np.ndarray, n_groups: int) -> np.ndarray:
     return sums
 
 
+def _summed_by_key(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    order = np.argsort(keys)
+    firsts = np.flatnonzero(run_starts(keys[order]))
+    return keys[order[firsts]], np.add.reduceat(counts[order], firsts, dtype=np.int64)
+
+
 def _numbered(codes: np.ndarray, n_frequent: int) -> tuple[np.ndarray, np.ndarray]:
     """All frequent codes followed by the sorted rare ones that occur, and each code's place among them."""
     rare = np.flatnonzero(codes >= RARE)

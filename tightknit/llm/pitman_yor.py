@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tightknit.llm.frames import DOC_KEY, keyed_texts, workspace
 from tightknit.llm.kernels.bigrams import (
+    PARCEL_BYTES,
     SEATING,
     Layout,
     add_tallies,
@@ -80,7 +81,7 @@ def train_bigrams(
     if not (0 <= n_frequent < MAX_CODE and n_samples > 0):
         raise ValueError(f"n_frequent must be below {MAX_CODE}, and n_samples above 0")
     texts = docs.select("text")
-    with workspace(docs.sparkSession) as keep:
+    with workspace(docs.sparkSession, PARCEL_BYTES) as keep:
         counts = texts.mapInArrow(count_tokens, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
         vocabulary = stage(counts, n_tokens=F.coalesce(F.sum("n"), F.lit(0)))
         frequent = vocabulary.df.orderBy(F.desc("n"), "token").limit(n_frequent).toArrow()
@@ -110,7 +111,8 @@ def score_texts(docs: DataFrame, model: BigramModel) -> DataFrame:
     texts = keyed_texts(docs).sortWithinPartitions(*DOC_KEY).select("doc_id", "text")
     questions = texts.mapInArrow(partial(ask, layout=model.summary.layout), QUESTIONS)
     answers = _beside_buckets(questions, model).mapInArrow(partial(answer, summary=model.summary), ANSWERS)
-    scores = answers.groupBy("chunk").applyInArrow(add_answers, SCORES)
+    with workspace(docs.sparkSession, PARCEL_BYTES) as keep:
+        scores = keep(stage(answers.groupBy("chunk").applyInArrow(add_answers, SCORES)).df)
     return scores.withColumn("perplexity", F.expr("pow(10, -score / n_tokens)"))
 
 
