@@ -11,7 +11,7 @@ from tightknit.plans.joins import union
 from tightknit.plans.staging import stage, tidy
 from tightknit.sources.edge_files import FORMATS, line_fault, read_edges, stage_edge_lines, write_edges
 from tightknit.sources.outputs import Output
-from tightknit.sources.tables import content_digest, fingerprint, read_table
+from tightknit.sources.tables import content_digest, content_sums, fingerprint, read_table
 from tightknit.streaming.edges import ChangingEdges, EdgeHistory
 
 
@@ -69,23 +69,14 @@ def edge_log_upsert(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     log = read_table(spark, data_dir, "edge_log")
     history = EdgeHistory(spark, Output(spark, output_dir, "edge_log_upsert").folder)
-    recorded = history.store.applied()
-    loaded, month = F.unix_micros("loaded_at"), F.substring_index(utc_month("loaded_at").cast("string"), "-", 2)
-    # Batches are named month:last load:digest, and within a month they were recorded in the order of their loads.
-    covering = F.filter(
-        F.split(F.lit(" ".join(recorded)), " "),
-        lambda batch: batch.startswith(F.concat(month, F.lit(":"))) & (loaded <= F.split(batch, ":")[1].cast("bigint")),
-    )
-    batch_id = F.concat_ws(":", "month", F.max(loaded), content_digest(log.columns))
-    by_batch = log.withColumn("month", month).groupBy("month", F.get(covering, 0))
-    batches = sorted(by_batch.agg(F.min(loaded), F.max(loaded), batch_id).collect(), key=lambda batch: batch[2])
-    for month, applied_as, _, _, batch_id in batches:
-        if applied_as not in (None, batch_id):
-            raise ValueError(f"the loads of {month} were applied as {applied_as}, but are now {batch_id}")
-    for _, _, first, last, batch_id in batches + batches[-1:]:
+    batches = _monthly_batches(log, history.store.applied()).orderBy("first").collect()
+    for batch in batches:
+        if batch.applied_as not in (None, batch.batch_id):
+            raise ValueError(f"the loads of {batch.month} were applied as {batch.applied_as}, but are {batch.batch_id}")
+    for batch in batches + batches[-1:]:
         # A range of instants, unlike the month itself, lets the scan skip the rest of the log.
-        in_batch = F.col("loaded_at").between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last)))
-        history.process(log.where(in_batch), batch_id)
+        first, last = (F.timestamp_micros(F.lit(instant)) for instant in (batch.first, batch.last))
+        history.process(log.where(F.col("loaded_at").between(first, last)), batch.batch_id)
     history.store.compact()
     return history.result()
 
@@ -102,3 +93,20 @@ def edge_changes_merge(spark: SparkSession, data_dir: str, output_dir: str | Non
     stored.process(changes, fingerprint(changes))
     stored.store.compact()
     return stored.result()
+
+
+def _monthly_batches(log: DataFrame, recorded: list[str]) -> DataFrame:
+    """``(month, applied_as, first, last, batch_id)`` for the loads of each recorded batch, and for each month's others.
+
+    A batch is named ``month:last load:digest``. Within a month, batches were recorded in the order of their loads.
+    """
+    n_rows, hash_sum = content_sums(log.columns)
+    loads = log.groupBy("loaded_at").agg(n_rows.alias("n_rows"), hash_sum.alias("hash_sum"))
+    loaded, month = F.unix_micros("loaded_at"), F.substring_index(utc_month("loaded_at").cast("string"), "-", 2)
+    covering = F.filter(
+        F.split(F.lit(" ".join(recorded)), " "),
+        lambda name: name.startswith(F.concat("month", F.lit(":"))) & (loaded <= F.split(name, ":")[1].cast("bigint")),
+    )
+    batch_id = F.concat_ws(":", "month", F.max(loaded), content_digest(F.sum("n_rows"), F.sum("hash_sum")))
+    batches = loads.withColumn("month", month).groupBy("month", F.get(covering, 0).alias("applied_as"))
+    return batches.agg(F.min(loaded).alias("first"), F.max(loaded).alias("last"), batch_id.alias("batch_id"))

@@ -38,14 +38,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def content_digest(columns: Sequence[str]) -> Column:
-    """An aggregate that names the content of a group of rows, whatever their order and files."""
+def content_sums(columns: Sequence[str]) -> tuple[Column, Column]:
+    """Two aggregates that sum up a group of rows, whatever their order and files. Those of several groups add up."""
     # The hash skips nulls, so their places are hashed too.
-    hashes = F.xxhash64(*columns, *[F.col(column).isNull() for column in columns]).cast("decimal(38, 0)")
-    digest = F.xxhash64(F.coalesce(F.sum(hashes), F.lit(0)))
-    return F.format_string("%d-%016x", F.count("*"), digest)
+    hashes = F.xxhash64(*columns, *[F.col(column).isNull() for column in columns])
+    return F.count("*"), F.sum(hashes.cast("decimal(38, 0)"))
+
+
+def content_digest(n_rows: Column, hash_sum: Column) -> Column:
+    """A short name for the rows with these ``content_sums``."""
+    return F.format_string("%d-%016x", n_rows, F.xxhash64(hash_sum))
 
 
 def fingerprint(rows: DataFrame) -> str:
     """The ``content_digest`` of a whole table. It takes one scan."""
-    return rows.agg(content_digest(rows.columns)).first()[0]
+    return rows.agg(content_digest(*content_sums(rows.columns))).first()[0]

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tightknit.plans.folders import list_names, touch
 from tightknit.plans.staging import scratch
 from tightknit.sources.batch_store import BatchStore, Table, Write
-from tightknit.sources.tables import SCHEMAS, content_digest
+from tightknit.sources.tables import SCHEMAS, content_digest, content_sums
 
 
 class FeedJob(ABC):
@@ -72,7 +72,7 @@ def replay(job: FeedJob, history: DataFrame, order: str, n_batches: int) -> Data
     if n_batches < 1:
         raise ValueError(f"n_batches must be positive, but is {n_batches}")
     extremes = F.min(order).cast("bigint"), F.max(order).cast("bigint")
-    content, first, last = history.agg(content_digest(history.columns), *extremes).first()
+    content, first, last = history.agg(content_digest(*content_sums(history.columns)), *extremes).first()
     first, last = first or 0, last or 0
     cuts = [F.lit(first + (last - first) * batch // n_batches) for batch in range(1, n_batches)]
     beyond = [(F.col(order) > cut.cast(history.schema[order].dataType)) & F.col(order).isNotNull() for cut in cuts]
