@@ -18,6 +18,9 @@ from tightknit.plans.staging import Sized, stage
 # The first sample of an estimate is large enough if one in this many possible cliques exists.
 _FIRST_DRAWS = 16
 
+# A sample that found little says little about the rate that is needed, so the next is at most this much larger.
+_MAX_RAISE = 32
+
 
 def sample_edges(edges: DataFrame, fraction: float, seed: int) -> DataFrame:
     """Keep each edge independently with the given probability. Needs ``src < dst``, so that copies agree."""
@@ -55,7 +58,8 @@ def estimate_clique_counts(
     while rates:
         estimates |= _sampled_counts(lists, rates, seed)
         needed = {k: _rate_needed(estimates[k], rate, standard_error, absolute_error) for k, rate in rates.items()}
-        rates = {k: min(highest, 2 * needed[k]) for k, rate in rates.items() if rate < min(highest, needed[k])}
+        too_low = {k: rate for k, rate in rates.items() if rate < min(highest, needed[k])}
+        rates = {k: min(highest, 2 * needed[k], _MAX_RAISE * rate) for k, rate in too_low.items()}
     rows = [F.struct(F.lit(k).alias("k"), F.lit(estimates[k]).alias("estimate")) for k in sizes]
     return graph.spark.range(1, numPartitions=1).select(F.inline(F.array(*rows)))
 

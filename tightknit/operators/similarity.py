@@ -88,13 +88,10 @@ def _signatures(lists: Sized, max_length: int, is_possible: Column, suits_smalle
         longer = lengthened(lookup(in_crowds, lists.select("id", "nbrs"), ["id"], hot=NO_SKEW), length)
         left = longer.groupBy("parent", "signature").agg(*counts)
         left = left.groupBy(F.col("parent").alias("signature")).agg(F.expr("sum(n * n_first) AS n_left"))
-        halved = stage(
-            crowded.df.join(left, "signature", "left").where(
-                "2 * coalesce(n_left, 0) < n * n_first"
-            ).select("signature")
-        )
+        halved = crowded.df.join(left, "signature", "left").where("2 * coalesce(n_left, 0) < n * n_first")
+        halved = stage(halved.select("signature"))
         settled.append(lookup(holders, halved, ["signature"], "left_anti", hot))
-        parents = longer.withColumnsRenamed({"signature": "child"}).withColumnsRenamed({"parent": "signature"})
+        parents = longer.withColumns({"child": F.col("signature"), "signature": F.col("parent")})
         holders = lookup(parents, halved, ["signature"], "left_semi", hot).withColumn("signature", F.col("child"))
     return union([*settled, holders]).select("signature", "id", "degree", "reach")
 
