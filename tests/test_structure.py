@@ -1,5 +1,6 @@
 """Components, peeling, colouring and clustering, against brute force."""
 
+import collections
 import itertools
 import random
 from fractions import Fraction
@@ -7,13 +8,14 @@ from fractions import Fraction
 import pytest
 
 from tests.support import brute_force, graphs, tables
-from tests.support.compare import assert_same_rows, rows_of
+from tests.support.compare import assert_same_rows, assert_valid_coloring, rows_of
 from tests.support.graphs import graph_of
 from tightknit.jobs import cliques, structure
 from tightknit.operators.coloring import color_nodes
 from tightknit.operators.components import connected_components
 from tightknit.operators.cores import core_numbers
 from tightknit.operators.peeling import densest_triangle_subgraph
+from tightknit.operators.walks import spectral_clusters
 from tightknit.settings import BROADCAST_BYTES, TASK_ROWS
 
 pytestmark = pytest.mark.concurrent
@@ -24,18 +26,11 @@ def nbrs(awkward_dir):
     return brute_force.neighbors(tables.read_rows(awkward_dir, "edge_log"))
 
 
-def assert_valid_coloring(colors, nbrs):
-    assert colors.keys() == nbrs.keys()
-    for node, color in colors.items():
-        assert color not in {colors[nbr] for nbr in nbrs[node]}
-        assert 0 <= color <= sum((len(nbrs[nbr]), nbr) > (len(nbrs[node]), node) for nbr in nbrs[node])
-
-
 def test_core_numbers(either, awkward_dir, nbrs):
     assert_same_rows(structure.core_numbers(either, awkward_dir), brute_force.core_numbers(nbrs).items())
 
 
-def test_a_long_tail_does_not_take_a_pass_per_node(spark):
+def test_core_numbers_of_a_long_tail(spark):
     graph = graph_of(spark, graphs.complete(range(4)) + graphs.path(range(3, 3000)))
     assert_same_rows(core_numbers(graph), [(node, 3 if node < 4 else 1) for node in range(3000)])
 
@@ -120,6 +115,18 @@ def test_spectral_clusters_recover_planted_circles(either, tmp_path):
     assert [row.n_cut for row in either.read.parquet(f"{tmp_path}/out/quality").collect()] == [1, 1, 1]
 
 
+@pytest.mark.parametrize("tolerance", [0.001, 0.0001])
+def test_spectral_clusters_of_overlapping_circles_under_a_hub_are_balanced_and_cut_little(spark, tolerance):
+    edges = [edge for n in range(24) for edge in graphs.random_graph(range(10 * n, 10 * n + 14), 0.7, n)]
+    edges += graphs.bipartite([-1], range(0, 244, 2))
+    edges += [edge for start in (1000, 1100, 1200) for edge in graphs.complete(range(start, start + 12))]
+    found = spectral_clusters(graph_of(spark, edges), n_clusters=4, max_share=0.4, tolerance=tolerance)
+    clusters = dict(rows_of(found.select("id", "cluster_id")))
+    triangles = brute_force.cliques(brute_force.neighbors(edges), 3)
+    assert max(collections.Counter(clusters.values()).values()) <= 0.41 * len(clusters)
+    assert sum(len({clusters[node] for node in triangle}) > 1 for triangle in triangles) <= 0.12 * len(triangles)
+
+
 def test_spectral_clusters_of_fewer_nodes_than_clusters(spark, tmp_path):
     data = tables.write_tables(tmp_path, edge_log=tables.logged(graphs.ring([1, 2, 3])))
     assert sorted(row.id for row in structure.triangle_spectral_clusters(spark, data).collect()) == [1, 2, 3]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import warnings
 from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
@@ -14,6 +15,10 @@ from tightknit.plans.staging import stage
 
 _MAX_ATTEMPTS = 8
 
+# Every iteration lowers the cost, so a fit always ends by itself: when no centre moves further than this.
+_TOLERANCE = 0.005
+_NO_LIMIT = 2**31 - 1
+
 
 def assign_clusters(
     rows: DataFrame, coordinates: Sequence[Column], k: int, name: str, seed: int, max_cost: float = math.inf
@@ -21,7 +26,8 @@ def assign_clusters(
     """Add the column ``name``, a cluster number below ``k``. Rows at the same point get the same number.
 
     The model is fitted to the distinct points, weighted by their rows. While its summed squared distance is above
-    ``max_cost`` it is fitted again from other starts, a few times, and the best fit is used.
+    ``max_cost`` it is fitted again from other starts, a few times, and the best fit is used. If that still misses
+    the bound, as it must where no k points can meet it, a warning says by how much.
     """
     point = F.array(*[F.rint(coordinate * 1e6) / 1e6 for coordinate in coordinates]).cast("array<double>")
     distinct = stage(rows.groupBy(point.alias("point")).count())
@@ -30,7 +36,8 @@ def assign_clusters(
         return rows.withColumn(name, F.lit(0))
 
     # Spark's k-means fails if its seeding finds fewer than k points, so with few points it gets more steps.
-    means = KMeans(k=k, initSteps=2 * k if distinct.n_rows < 20 * k else 2, maxIter=15, tol=0.01, weightCol="count")
+    seeding_steps = 2 * k if distinct.n_rows < 20 * k else 2
+    means = KMeans(k=k, initSteps=seeding_steps, maxIter=_NO_LIMIT, tol=_TOLERANCE, weightCol="count")
     weighted = distinct.df.select(array_to_vector(F.col("point")).alias("features"), "count")
     models = []
     for attempt in range(_MAX_ATTEMPTS):
@@ -38,4 +45,6 @@ def assign_clusters(
         if models[-1].summary.trainingCost <= max_cost:
             break
     best = min(models, key=lambda model: model.summary.trainingCost)
+    if best.summary.trainingCost > max_cost:
+        warnings.warn(f"k-means reached a cost of {best.summary.trainingCost:.6g}, not {max_cost:.6g}", stacklevel=2)
     return best.setPredictionCol(name).transform(rows.withColumn("features", array_to_vector(point))).drop("features")

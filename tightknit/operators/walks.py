@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
+from operator import itemgetter
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tightknit.functions.edges import arcs
@@ -13,12 +15,18 @@ from tightknit.functions.numbers import share, total, uniform
 from tightknit.operators.graph import Graph
 from tightknit.operators.kmeans import assign_clusters
 from tightknit.operators.triangles import CORNERS, sides, triangles
-from tightknit.plans.joins import repeated_lookup
+from tightknit.plans.joins import NO_SKEW, lookup, repeated_lookup, union
 from tightknit.plans.staging import Sized, stage
 
 # Matrix products in one plan before the vectors are staged.
 _STEPS_PER_STAGE = 4
 
+# Normalised triangle weights have no eigenvalue below that of a single triangle.
+_LEAST_EIGENVALUE = -0.5
+
+# The share of its weight by which a node prefers its own cluster. It keeps neighbours from swapping for ever.
+_INERTIA = 0.1
+
 
 def triangle_rank(graph: Graph, steps: int = 20, damping: float = 0.85) -> DataFrame:
     """``(id, score)``: PageRank with each edge weighted by its triangles. Nodes in no triangle take no part."""
@@ -36,34 +44,46 @@ def triangle_rank(graph: Graph, steps: int = 20, damping: float = 0.85) -> DataF
 
 
 def spectral_clusters(
-    graph: Graph, n_clusters: int = 8, steps: int = 16, regularization: float = 0.2, seed: int = 0
+    graph: Graph,
+    n_clusters: int = 8,
+    max_share: float = 0.5,
+    tolerance: float = 0.001,
+    regularization: float = 0.2,
+    seed: int = 0,
 ) -> DataFrame:
     """``(id, cluster_id, embedding)`` for the nodes that lie in a triangle, in clusters that cut few triangles.
 
     This is motif spectral clustering (Benson, Gleich and Leskovec, 2016). Subspace iteration approaches the leading
     eigenvectors of the normalised triangle weights, and k-means divides the nodes by their directions there.
-    ``regularization`` adds that share of the mean strength to every node (Qin and Rohe, 2013); without it, the
-    clusters would be a few tiny islands and one rest.
+    ``regularization`` adds that share of the mean strength to every node (Qin and Rohe, 2013), which keeps tiny
+    islands from taking the eigenvectors. Nodes then move to the clusters that hold most of their triangles.
+
+    The cut is always least with nearly all nodes in one cluster, so none may hold more than ``max_share`` of them.
+    Both loops run until a pass gains less than ``tolerance``: of the mean eigenvalue, and of the weight inside
+    clusters.
     """
+    if not 1 / n_clusters <= max_share <= 1 or tolerance <= 0:
+        raise ValueError("max_share must be between 1 / n_clusters and 1, and tolerance above 0")
     weights, strengths = _triangle_weights(graph)
     if not strengths.n_rows:
         return strengths.df.selectExpr("id", "0 AS cluster_id", "CAST(array() AS array<double>) AS embedding")
     padded = strengths.select("id", (F.col("strength") + regularization * strengths.metrics["mean"]).alias("strength"))
     normalised = graph.attach(weights, padded, "id", "nbr")
-    matrix = stage(normalised.selectExpr("id", "nbr", "weight / sqrt(id_strength * nbr_strength) AS weight")).df
+    normalised = normalised.selectExpr("id", "nbr", "weight / sqrt(id_strength * nbr_strength) AS weight")
+    matrix = stage(union([normalised, strengths.df.selectExpr("id", "id AS nbr")])).df
 
     axes = [f"x{axis}" for axis in range(n_clusters)]
     vectors = stage(strengths.df.select("id", *[(uniform(seed, "id", F.lit(axis)) - 0.5).alias(axis) for axis in axes]))
     with repeated_lookup(matrix, vectors, ["id"], graph.hubs) as along_arcs:
-        for step in range(1, steps + 1):
-            vectors = _multiply(along_arcs, vectors)
-            if step % _STEPS_PER_STAGE == 0 or step == steps:
-                vectors = _orthonormalize(vectors, axes)
+        vectors = _leading_subspace(along_arcs, vectors, axes, tolerance)
 
     length = F.sqrt(sum(F.col(axis) * F.col(axis) for axis in axes))
     directions = stage(vectors.df.select("id", *[share(F.col(axis), length).alias(axis) for axis in axes])).df
     clusters = assign_clusters(directions, [F.col(axis) for axis in axes], n_clusters, "cluster_id", seed)
-    return clusters.select("id", "cluster_id", F.array(*axes).alias("embedding"))
+    capacity = math.ceil(max_share * strengths.n_rows)
+    starts = _balanced_starts(lookup(directions, strengths, ["id"], hot=NO_SKEW), clusters, axes, capacity)
+    labels = _refine(graph, weights, starts, axes, capacity, tolerance)
+    return lookup(directions, labels, ["id"], hot=NO_SKEW).select("id", "cluster_id", F.array(*axes).alias("embedding"))
 
 
 def triangle_cuts(graph: Graph, clusters: Sized) -> DataFrame:
@@ -82,6 +102,87 @@ def triangle_cuts(graph: Graph, clusters: Sized) -> DataFrame:
     )
 
 
+def _leading_subspace(
+    along_arcs: Callable[[Sized], DataFrame], vectors: Sized, axes: Sequence[str], tolerance: float
+) -> Sized:
+    """Apply Chebyshev polynomials that damp the eigenvalues below those found so far, until their mean stops rising."""
+    nodes = np.cos(np.pi * (np.arange(_STEPS_PER_STAGE) + 0.5) / _STEPS_PER_STAGE)
+    vectors, damped_up_to, before = _orthonormalize(vectors, axes)[0], 0.0, -math.inf
+    while True:
+        middle, radius = (damped_up_to + _LEAST_EIGENVALUE) / 2, (damped_up_to - _LEAST_EIGENVALUE) / 2
+        for root in middle + radius * nodes:
+            vectors = _multiply(along_arcs, vectors, float(root))
+        vectors, stretches = _orthonormalize(vectors, axes)
+        heights = stretches[stretches > 0] / 2 * (2 / radius) ** _STEPS_PER_STAGE
+        eigenvalues = middle + radius * np.cosh(np.arccosh(np.maximum(heights, 1)) / _STEPS_PER_STAGE)
+        if eigenvalues.mean() < before + tolerance:
+            return vectors
+        damped_up_to, before = 0.95 * eigenvalues.min(), eigenvalues.mean()
+
+
+def _balanced_starts(nodes: DataFrame, clusters: DataFrame, axes: Sequence[str], capacity: int) -> list[Sized]:
+    """Several ways to fit the clusters of k-means into a capacity, each as ``(id, cluster_id)``.
+
+    A full cluster can turn away the nodes that lose least weight, or those that lie furthest out, and the centres can
+    then follow them. Which is best depends on how much of the graph's shape the embedding has caught.
+    """
+
+    def nearest(labelled: DataFrame, unit: Column) -> Sized:
+        centres = {row[0]: row[1:] for row in labelled.groupBy("cluster_id").avg(*axes).collect()}
+        # Directions have length 1, so a cluster without members lies beyond all of them.
+        places = [centres.get(cluster, [2.0] * len(axes)) for cluster in range(len(axes))]
+        scores = [-unit * sum((F.col(axis) - at) ** 2 for axis, at in zip(axes, place)) for place in places]
+        return _assign_within(nodes.select("id", *scores).toDF("id", *axes), capacity)
+
+    starts = [nearest(clusters, F.col("strength")), nearest(clusters, F.lit(1))]
+    for _ in range(2):
+        starts.append(nearest(lookup(nodes, starts[-1], ["id"], hot=NO_SKEW), F.lit(1)))
+    return starts
+
+
+def _refine(
+    graph: Graph, weights: DataFrame, starts: Sequence[Sized], columns: Sequence[str], capacity: int, tolerance: float
+) -> Sized:
+    """``(id, cluster_id)`` by label propagation within a capacity, from the best start, with a column per cluster."""
+    strength = sum(map(F.col, columns))
+    is_own = {column: F.col("cluster_id") == cluster for cluster, column in enumerate(columns)}
+    pulls = [total(F.when(is_own[column], F.col("weight"))).alias(column) for column in columns]
+    shares = [(F.col(column) + _INERTIA * strength * is_own[column].cast("int")).alias(column) for column in columns]
+    inside = F.sum(F.get(F.array(*columns), "cluster_id")) / F.sum(strength)
+    with repeated_lookup(weights, starts[0], ["id"], graph.hubs) as along_arcs:
+
+        def weighed(labels: Sized) -> tuple[float, Sized]:
+            pulled = along_arcs(labels).groupBy(F.col("nbr").alias("id")).agg(*pulls)
+            pulled = stage(lookup(pulled, labels, ["id"], hot=NO_SKEW), inside=inside)
+            return pulled.metrics["inside"], pulled
+
+        before, (most, best) = -1.0, max(map(weighed, starts), key=itemgetter(0))
+        while most >= before + tolerance:
+            following = weighed(_assign_within(best.df.select("id", *shares), capacity))
+            before, (most, best) = most, max((most, best), following, key=itemgetter(0))
+    return best.select("id", "cluster_id")
+
+
+def _assign_within(scores: DataFrame, capacity: int) -> Sized:
+    """``(id, cluster_id)`` by best score. A cluster that overflows keeps those who prefer it most, and closes."""
+    columns = scores.drop("id").columns
+    ranked = F.array(*columns)
+    best = (F.array_position(ranked, F.array_max(ranked)) - 1).cast("int")
+    lead = F.array_max(ranked) - F.get(F.sort_array(ranked, asc=False), 1)
+    scores = scores.withColumns({column: F.col(column) + 1e-6 * uniform(0, "id", F.lit(column)) for column in columns})
+    for n_closed in range(len(columns)):
+        sizes = {column: F.count_if(F.col("cluster_id") == cluster) for cluster, column in enumerate(columns)}
+        placed = stage(scores.withColumns({"cluster_id": best, "lead": lead}), **sizes)
+        fullest = max(columns, key=placed.metrics.get)
+        if placed.metrics[fullest] <= capacity or n_closed == len(columns) - 1:
+            return placed.select("id", "cluster_id")
+        is_member, error = F.col("cluster_id") == columns.index(fullest), 1e-4
+        leaving = min(1 - capacity / placed.metrics[fullest] + error, 1)
+        [bar] = placed.df.where(is_member).approxQuantile("lead", [leaving], error)
+        stays = is_member & (F.col("lead") >= bar)
+        scores = placed.df.withColumn(fullest, F.when(stays, math.inf).otherwise(-math.inf))
+
+
 def _triangle_weights(graph: Graph) -> tuple[DataFrame, Sized]:
     """``(id, nbr, weight)`` both ways for the edges in a triangle, and ``(id, strength)``, their sum per node."""
     edges = stage(sides(triangles(graph)).groupBy("src", "dst").agg(F.count("*").alias("weight")))
@@ -89,14 +190,18 @@ def _triangle_weights(graph: Graph) -> tuple[DataFrame, Sized]:
     return weights, stage(weights.groupBy("id").agg(F.sum("weight").alias("strength")), mean=F.avg("strength"))
 
 
-def _multiply(along_arcs: Callable[[Sized], DataFrame], vectors: Sized) -> Sized:
-    """Send each node's values along its arcs. The result has the same nodes and columns, hence the same size."""
-    sums = [F.expr(f"sum(weight * {column}) AS {column}") for column in vectors.df.columns if column != "id"]
+def _multiply(along_arcs: Callable[[Sized], DataFrame], vectors: Sized, shift: float = 0.0) -> Sized:
+    """Send each node's values along its arcs. The result has the same nodes and columns, hence the same size.
+
+    A loop without a weight subtracts ``shift`` from the matrix's diagonal.
+    """
+    weight = F.coalesce("weight", F.lit(-shift))
+    sums = [F.sum(weight * F.col(column)).alias(column) for column in vectors.df.columns if column != "id"]
     return vectors.bounding(along_arcs(vectors).groupBy(F.col("nbr").alias("id")).agg(*sums))
 
 
-def _orthonormalize(vectors: Sized, axes: Sequence[str]) -> Sized:
-    """Stage the vectors and whiten them with their Gram matrix, which is measured in the same pass."""
+def _orthonormalize(vectors: Sized, axes: Sequence[str]) -> tuple[Sized, np.ndarray]:
+    """Stage the vectors and whiten them with their Gram matrix, measured in the same pass; also its singular values."""
     products = {f"{a}_{b}": total(F.col(a) * F.col(b)) for a in axes for b in axes if a <= b}
     staged = stage(vectors.df, **products)
     scales, basis = np.linalg.eigh([[staged.metrics[f"{min(a, b)}_{max(a, b)}"] for b in axes] for a in axes])
@@ -104,4 +209,5 @@ def _orthonormalize(vectors: Sized, axes: Sequence[str]) -> Sized:
     usable = scales > scales.max() * 1e-12
     whitening = basis * usable / np.sqrt(np.where(usable, scales, 1.0))
     mixes = [" + ".join(f"{factor:.17e} * {axis}" for factor, axis in zip(column, axes)) for column in whitening.T]
-    return staged.select("id", *[F.expr(f"{mix} AS {axis}") for mix, axis in zip(mixes, axes)])
+    whitened = staged.select("id", *[F.expr(f"{mix} AS {axis}") for mix, axis in zip(mixes, axes)])
+    return whitened, np.sqrt(scales * usable)
