@@ -170,9 +170,8 @@ def test_stored_totals_are_updated_without_a_recount(spark, tmp_path):
     data = tables.write_tables(
         tmp_path / "data", edge_log=tables.logged(graphs.complete(range(5))), edge_changes=changes
     )
-    spark.createDataFrame(
-        [(3, 1000), (4, 500)], "k int, n_cliques bigint"
-    ).write.parquet(stored := f"{tmp_path}/counts")
+    stored = f"{tmp_path}/counts"
+    spark.createDataFrame([(3, 1000), (4, 500)], "k int, n_cliques bigint").write.parquet(stored)
     assert_same_rows(
         jobs.clique_count_update(spark, data, totals_path=stored), [(3, 1000, 3, 0, 997), (4, 500, 3, 0, 497)]
     )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.support import graphs
 from tests.support.compare import assert_same_rows, rows_of
+from tests.support.work import largest_share
 from tightknit import clique_counts, neighbor_pairs, scatter_edges
 from tightknit.jobs import edges, neighborhoods
 from tightknit.plans.folders import shared_folder
@@ -24,12 +25,6 @@ def plan_of(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def largest_share(df):
-    """The share of the rows that the busiest task produces."""
-    sizes = [row["count"] for row in df.groupBy(F.spark_partition_id()).count().collect()]
-    return max(sizes) / sum(sizes)
-
-
 def staged_folders(spark):
     return set(Path(shared_folder(spark)).glob("stage-*"))
 
