@@ -38,6 +38,14 @@ def test_groups_and_links_equal_brute_force(either, width, threshold, block_weig
     assert_same_rows(found.select(*COLUMNS), brute_force.jaccard_groups(rows, width, threshold))
 
 
+@pytest.mark.concurrent
+@pytest.mark.parametrize("threshold, block_weight", [(0.8, 700), (0.88, 2000)])
+def test_components_are_the_same_without_counting_links(either, threshold, block_weight):
+    found = jaccard_groups(frame(either, families()), 4, threshold, count_links=False, block_weight=block_weight)
+    expected = brute_force.jaccard_groups(families(), 4, threshold)
+    assert_same_rows(found.select(*COLUMNS[:3]), [row[:3] for row in expected])
+
+
 @pytest.mark.concurrent
 def test_a_pair_exactly_at_the_threshold_links(spark):
     words = [f"w{n}" for n in range(23)]
@@ -60,13 +68,31 @@ def test_an_empty_table(spark):
     assert drop_near_duplicates(frame(spark, [])).collect() == []
 
 
-def test_a_common_passage_brings_no_sets_together(spark, monkeypatch):
-    sizes, tiles = [], jaccard._tiles
-    monkeypatch.setattr(jaccard, "_tiles", lambda *arguments: sizes.append((rows := tiles(*arguments)).count()) or rows)
+@pytest.fixture
+def copies_in_tiles(monkeypatch):
+    """How many copies of sets each join of tiles takes."""
+    counts, join = [], jaccard._join_tiles
+
+    def counted(sets, partnered, **options):
+        counts.append(partnered.selectExpr("explode(partners)").count())
+        return join(sets, partnered, **options)
+
+    monkeypatch.setattr(jaccard, "_join_tiles", counted)
+    return counts
+
+
+def test_a_crowd_of_near_copies_is_connected_in_linear_work(spark, copies_in_tiles):
+    rows = [(n, f"{prose(60, 'crowd')} end{n}") for n in range(2000)]
+    found = jaccard_groups(frame(spark, rows), count_links=False, block_weight=10_000)
+    assert_same_rows(found.select("doc_id", "component_id"), [(n, 0) for n in range(2000)])
+    assert sum(copies_in_tiles) <= 7 * len(rows)
+
+
+def test_a_common_passage_brings_no_sets_together(spark, copies_in_tiles):
     rows = [(n, prose(70, "passage") + " " + prose(30, n)) for n in range(2000)]
     rows += [(-n, "a b c d e") for n in range(1, 999)]
     assert jaccard_groups(frame(spark, rows)).where("kept").count() == 2001
-    assert sizes == [0]
+    assert copies_in_tiles == [0]
 
 
 def test_the_tree_returns_just_the_pairs_that_pass_the_bound():

@@ -9,14 +9,17 @@ Spark decides which sets must meet, and loses no pair in doing so:
 4. Cells are cut into blocks of bounded size, and each two blocks of a cell form a tile.
 
 In a tile, the R-trees of ``kernels.count_tree`` find the candidate pairs, which are verified on their whole sets.
+Counting the links inside a crowd of near copies takes all of its tiles. Finding its component does not: once tiles of
+neighbouring blocks have connected most of a cell, only the sets left outside need to meet the others.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from fractions import Fraction
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tightknit.llm.frames import (
@@ -31,15 +34,24 @@ from tightknit.llm.frames import (
 from tightknit.llm.groups import TALLY_SCHEMA, label_groups
 from tightknit.llm.kernels.count_tree import join_tile
 from tightknit.llm.kernels.shingles import profile_sets, shingle_lists
+from tightknit.operators.components import label_components
 from tightknit.plans.joins import NO_SKEW, hot_keys, lookup, shuffled_lookup, spread, stage_counts
 from tightknit.plans.staging import Sized, stage
 
 # What a set weighs in a block besides its shingles. It bounds the pairs in a tile of very short texts.
 _SET_WEIGHT = 256
 
+# How many blocks on either side are a block's neighbours.
+_REACH = 3
+
 
 def jaccard_groups(
-    docs: DataFrame, width: int = 5, threshold: float = 0.8, n_groups: int = 128, block_weight: int = 250_000
+    docs: DataFrame,
+    width: int = 5,
+    threshold: float = 0.8,
+    count_links: bool = True,
+    n_groups: int = 128,
+    block_weight: int = 250_000,
 ) -> DataFrame:
     """``(doc_id, n_shingles, component_id, n_links, kept, id, tag)`` for each row ``(doc_id, text)``.
 
@@ -47,7 +59,8 @@ def jaccard_groups(
     Rows link if the Jaccard similarity of their sets reaches ``threshold``. ``component_id`` is the least
     ``doc_id`` that links lead to (null if all are null), ``n_links`` counts the rows linked directly, and ``kept``
     marks the first document of each component. A null or wordless text links with nothing and is kept. Repeated
-    rows link with each other, and other columns are ignored. The last two arguments never change the result.
+    rows link with each other, and other columns are ignored. Without ``count_links``, ``n_links`` is left out, which
+    saves most of the work in large groups. The last two arguments never change the result.
     """
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("width must be at least 1, and threshold above 0 and at most 1")
@@ -57,9 +70,12 @@ def jaccard_groups(
         profiles = _profiles(texts, width, ratio)
         nodes = _distinct_sets(profiles)
         sets = _whole_sets(texts, _with_possible_partners(profiles, nodes), width)
-        tile = ["cell", "row", "column"]
-        tiles = spread(_tiles(sets, _cells(sets.df, ratio), block_weight), *tile).groupBy(*tile)
-        tallies = tiles.applyInArrow(lambda rows: join_tile(rows, ratio, n_groups), TALLY_SCHEMA)
+        members = _members(sets.df, ratio).withColumn("is_joined", F.lit(False))
+        join = partial(_join_tiles, sets, threshold=ratio, n_groups=n_groups)
+        if count_links:
+            tallies = join(_with_partners(_blocks(members, block_weight)))
+        else:
+            tallies = _connect(members, join, block_weight)
         groups = label_groups(nodes.select("node", "first", "copies", "fingerprint"), tallies)
         crowded = hot_keys(groups.select("fingerprint", "copies"), "copies")
         result = lookup(profiles.drop("node", "probes"), groups, ["fingerprint"], "left", crowded).selectExpr(
@@ -70,14 +86,15 @@ def jaccard_groups(
             "n_shingles = 0 OR (id = group.id AND tag = group.tag) AS kept",
             *DOC_KEY,
         )
-        return keep(stage(result).df)
+        return keep(stage(result if count_links else result.drop("n_links")).df)
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
     """The first document of each of the ``jaccard_groups``, with all its columns, and once even if its row repeats."""
     n_rows, place = unused_name(docs, "n_rows"), unused_name(docs, "place")
     with workspace(docs.sparkSession) as keep:
-        kept = jaccard_groups(docs, width, threshold).groupBy(*DOC_KEY).agg(F.count_if("kept").alias(n_rows))
+        groups = jaccard_groups(docs, width, threshold, count_links=False)
+        kept = groups.groupBy(*DOC_KEY).agg(F.count_if("kept").alias(n_rows))
         exceptions = stage_counts(kept.where(F.col(n_rows) != 1), n_rows)
         keep(exceptions.df)
     marked = join_by_document(docs, exceptions)
@@ -120,8 +137,8 @@ def _whole_sets(texts: DataFrame, nodes: Sized, width: int) -> Sized:
     return stage(chosen.select("node", "copies", shingles("text").alias("shingles")))
 
 
-def _cells(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """``(node, size, cells)``: the lowest holders of those rare shingles of a set of which a partner must hold one."""
+def _members(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """``(node, size, cell, earlier)`` for the rare shingles of each set, of which a partner must hold one."""
     held = sets.select("node", F.size("shingles").cast("long").alias("size"), F.explode("shingles").alias("shingle"))
     shared = held.groupBy("shingle").agg(F.count("*").alias("n_holders"), F.min("node").alias("cell"))
     shared = stage_counts(shared.where("n_holders > 1"), "n_holders")
@@ -130,20 +147,59 @@ def _cells(sets: DataFrame, threshold: Fraction) -> DataFrame:
     from_here_on = F.sum("count").over(Window.partitionBy("node").orderBy(F.desc("n_holders"), F.desc("cell")))
     enough = F.col("n_left") * threshold.denominator >= F.col("size") * threshold.numerator
     rare = runs.withColumn("n_left", from_here_on).where(enough)
-    return stage(rare.groupBy("node", "size").agg(F.sort_array(F.collect_set("cell")).alias("cells"))).df
+    cells = stage(rare.groupBy("node", "size").agg(F.sort_array(F.collect_set("cell")).alias("cells"))).df
+    members = cells.selectExpr("*", "posexplode(cells) AS (place, cell)")
+    return members.selectExpr("node", "size", "cell", "slice(cells, 1, place) AS earlier")
 
 
-def _tiles(sets: Sized, cells: DataFrame, block_weight: int) -> DataFrame:
-    """A copy of each set for each tile ``(cell, row, column)`` that its ``block`` is part of."""
-    members = cells.selectExpr("*", "posexplode(cells) AS (place, cell)")
-    members = members.selectExpr("node", "size", "cell", "slice(cells, 1, place) AS earlier")
-    n_blocks = F.least(F.ceil(F.sum(F.col("size") + _SET_WEIGHT) / block_weight), F.count("*"))
-    sizes = members.groupBy("cell").agg(F.count("*").alias("n_sets"), n_blocks.alias("n_blocks"))
-    sizes = stage_counts(sizes.where("n_sets > 1"), "n_sets")
-    members = lookup(members, sizes, ["cell"], hot=hot_keys(sizes.select("cell", "n_sets"), "n_sets"))
-    return (
-        shuffled_lookup(members, sets, ["node"], NO_SKEW)
-        .selectExpr("*", "pmod(xxhash64(node), n_blocks) AS block", "explode(sequence(0, n_blocks - 1)) AS partner")
+def _blocks(members: DataFrame, block_weight: int) -> DataFrame:
+    """Add each member's ``block`` among the ``n_blocks`` of its cell. The first ``n_open`` are not yet joined."""
+
+    def n_blocks(kind: str) -> Column:
+        return F.expr(f"least(ceil(sum(if({kind}, size + {_SET_WEIGHT}, 0)) / {block_weight}), count_if({kind}))")
+
+    counts = n_blocks("NOT is_joined").alias("n_open"), n_blocks("is_joined").alias("n_joined")
+    sizes = members.groupBy("cell").agg(F.count("*").alias("n_sets"), *counts)
+    sizes = stage_counts(sizes.where("n_sets > 1 AND n_open > 0"), "n_sets")
+    return lookup(members, sizes, ["cell"], hot=hot_keys(sizes.select("cell", "n_sets"), "n_sets")).selectExpr(
+        "*",
+        "n_open + n_joined AS n_blocks",
+        "if(is_joined, n_open, 0) + pmod(xxhash64(node), if(is_joined, n_joined, n_open)) AS block",
+    )
+
+
+def _with_partners(blocks: DataFrame, reach: int | None = None) -> DataFrame:
+    """Add the blocks that each member's must meet: all within ``reach``, unless both are joined."""
+    first, last = "0", "if(is_joined, n_open, n_blocks) - 1"
+    if reach is not None:
+        first, last = f"greatest({first}, block - {reach})", f"least({last}, block + {reach})"
+    return blocks.selectExpr("cell", "block", "node", "earlier", f"sequence({first}, {last}) AS partners")
+
+
+def _join_tiles(sets: Sized, partnered: DataFrame, threshold: Fraction, n_groups: int) -> DataFrame:
+    """Copy each set into the tile that its block forms with each of its ``partners``, and tally the links there."""
+    tile = ["cell", "row", "column"]
+    copies = (
+        shuffled_lookup(partnered, sets, ["node"], NO_SKEW)
+        .withColumn("partner", F.explode("partners"))
         .selectExpr("*", "least(block, partner) AS row", "greatest(block, partner) AS column")
-        .select("cell", "row", "column", "block", "node", "copies", "earlier", "shingles")
+        .select(*tile, "block", "node", "copies", "earlier", "shingles")
     )
+    tiles = spread(copies, *tile).groupBy(*tile)
+    return tiles.applyInArrow(lambda rows: join_tile(rows, threshold, n_groups), TALLY_SCHEMA)
+
+
+def _connect(members: DataFrame, join: Callable[[DataFrame], DataFrame], block_weight: int) -> DataFrame:
+    """Tallies that leave out only links within the largest piece that neighbouring blocks form in each cell."""
+    blocks = _blocks(members, block_weight)
+    near = stage(join(_with_partners(blocks, _REACH))).df
+    unfinished = stage(blocks.where(F.col("n_blocks") > _REACH + 1).select(*members.columns))
+    if not unfinished.n_rows:
+        return near
+    roots = stage(label_components(near.selectExpr("node AS src", "piece AS dst")).withColumnRenamed("id", "node"))
+    rooted = lookup(unfinished.df, roots, ["node"], "left", NO_SKEW)
+    rooted = stage(rooted.withColumn("root", F.coalesce("root", "node"))).df
+    pieces = rooted.groupBy("cell", "root").count().groupBy("cell")
+    largest = stage(pieces.agg(F.max(F.struct("count", "root"))["root"].alias("largest")))
+    marked = lookup(rooted, largest, ["cell"]).withColumn("is_joined", F.expr("root = largest"))
+    return near.union(join(_with_partners(_blocks(marked, block_weight))))
