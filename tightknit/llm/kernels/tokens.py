@@ -47,11 +47,9 @@ class Encoder:
         if not self._shortcut:
             yield from ((rows, *_flattened(self._fully(texts[rows].to_pylist()))) for rows in slices)
             return
-        parts = [(words.strings(), words.offsets) for words in (Words(texts[rows]) for rows in slices)]
-        encoded = pa.concat_arrays([strings for strings, _ in parts]).dictionary_encode()
-        ids, starts, sizes = self._shortcut(encoded.dictionary)
-        all_codes = np.split(encoded.indices.to_numpy(), np.cumsum([len(strings) for strings, _ in parts]))
-        for rows, (_, offsets), codes in zip(slices, parts, all_codes):
+        vocabulary, parts = _shared_vocabulary(texts[rows] for rows in slices)
+        ids, starts, sizes = self._shortcut(vocabulary)
+        for rows, (codes, offsets) in zip(slices, parts):
             n_ids = sizes[codes]
             yield rows, ids[ranges(starts[codes], n_ids)], segment_sums(n_ids, offsets)
 
@@ -66,6 +64,7 @@ class Encoder:
         cuts = np.column_stack([np.where(after_letter, ends, offsets[1:]), offsets[1:]])
         halves = from_bytes(data, np.append(0, cuts))
         halves = pc.if_else(pc.ascii_is_alpha(halves), pc.ascii_lower(halves), halves).dictionary_encode()
+        pa.default_memory_pool().release_unused()
         is_plain = pc.ascii_is_alpha(halves.dictionary).to_numpy(zero_copy_only=False)
         ids, starts, sizes = self._encode_words(halves.dictionary, is_plain)
         codes = halves.indices.to_numpy()
@@ -113,5 +112,16 @@ def cut_pieces(
             )
 
 
+def _shared_vocabulary(slices: Iterable[pa.Array]) -> tuple[pa.Array, list[tuple[np.ndarray, np.ndarray]]]:
+    """The distinct words of all slices of texts, and for each slice which of them its words are, with its offsets."""
+    strings, offsets = zip(*[(words.strings(), words.offsets) for words in map(Words, slices)])
+    encoded = pa.chunked_array(strings).dictionary_encode().combine_chunks()
+    codes = np.split(encoded.indices.to_numpy(), np.cumsum([own[-1] for own in offsets]))
+    # Arrow's allocator would keep the words and their hash table, which are larger than all that follows.
+    del strings
+    pa.default_memory_pool().release_unused()
+    return encoded.dictionary, list(zip(codes, offsets))
+
+
 def _flattened(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
     return np.fromiter(chain.from_iterable(lists), "<u4"), np.fromiter(map(len, lists), np.int64)
