@@ -74,7 +74,7 @@ def test_a_plan_holds_every_piece_once(histogram):
         for length, each in pattern:
             used[length] += each * times
     assert used == histogram and len(plan) <= 5 * len(histogram)
-    assert n_sequences(plan) <= 1.25 * n_sequences(best_fit(histogram, 40)) + 1
+    assert n_sequences(plan) <= n_sequences(best_fit(histogram, 40))
 
 
 def test_exact_complements_beat_best_fit():

@@ -78,7 +78,8 @@ def plan_sequences(histogram: Mapping[int, int], capacity: int) -> list[tuple[Pa
     """Patterns with their numbers of sequences, which together hold every piece once.
 
     The longest piece left opens a sequence, and an exact complement of its gap closes it. While the gap is too wide
-    for three pieces, more of the longest go in first. Pieces that find no complement are placed by best fit.
+    for three pieces, more of the longest go in first. Pieces that find no complement are placed by best fit. With
+    only a few distinct lengths, exact fills can use up pieces that others needed; all are then placed by best fit.
     """
     counts = np.zeros(capacity + 1, np.int64)
     counts[list(histogram)] = list(histogram.values())
@@ -97,7 +98,8 @@ def plan_sequences(histogram: Mapping[int, int], capacity: int) -> list[tuple[Pa
             plan.append((tuple(held.items()), stock.consume(held)))
             continue
         residuals[opener] = stock.consume(Counter([opener]))
-    return plan + best_fit(residuals, capacity)
+    plans = plan + best_fit(residuals, capacity), best_fit(histogram, capacity)
+    return min(plans, key=lambda patterns: sum(times for _, times in patterns))
 
 
 def best_fit(histogram: Mapping[int, int], capacity: int) -> list[tuple[Pattern, int]]:
