@@ -3,16 +3,20 @@
 import collections
 import math
 import random
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from tokenizers import Tokenizer
 
 from tests.llm import brute_force
 from tests.llm.corpus import CLASHING, assert_extras_survive, frame, odd_rows, prose
 from tests.support.compare import assert_same_rows
 from tightknit.llm.kernels.complements import best_fit, plan_sequences
+from tightknit.llm.kernels.tokens import Encoder
 from tightknit.llm.packing import assemble_sequences, pack_pieces, tokenize_pieces, tokenizer_path
 
 
@@ -41,6 +45,18 @@ def test_documents_survive_the_round_trip_through_sequences(either, tokenizer):
     assert sorted(sequences) == list(range(len(sequences))) and len(sequences) <= 1.01 * math.ceil(n_ids / 128)
 
 
+def test_shortcuts_give_the_ids_of_the_tokenizer_for_any_mix_of_letters_and_marks():
+    definition = Path(tokenizer_path("word_bpe_49k.json")).read_text(encoding="utf-8")
+    parts = [*map(chr, range(1, 0x100)), "\N{COMBINING ACUTE ACCENT}", "İ", "Ÿ", "Σ", "'s", "<|endoftext|>", "Word"]
+    rng = random.Random(0)
+    texts = [" ".join(a + b for b in parts) for a in parts] + ["", " ", "..."]
+    texts += [" ".join("".join(rng.choices(parts, k=rng.randint(1, 5))) for _ in range(40)) for _ in range(500)]
+    expected = Tokenizer.from_str(definition).encode_batch(texts, add_special_tokens=False)
+    [(_, ids, n_ids)] = Encoder(definition).encode(pa.array(texts))
+    assert n_ids.tolist() == [len(encoding.ids) for encoding in expected]
+    assert ids.tolist() == [token for encoding in expected for token in encoding.ids]
+
+
 @pytest.mark.concurrent
 def test_one_length_in_most_rows(spark):
     pieces = (

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterable, Iterator
-from itertools import chain
+from string import ascii_lowercase, punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -23,14 +23,18 @@ _WORDS_PER_CALL = 10_000
 
 # Words and kinds of white space that show which shortcuts a tokenizer allows.
 _PROBE = "It's  a Test:\n\nnaïve\tUNBELIEVABLY!! long words, 12 345\r\n(and \x0b\x0c more) of the text. Über? "
-_CLOSING_MARKS = ".,;:!?"
+_PROBE += " ".join(f"mark{mark}" for mark in punctuation)
+
+# The small letters of Latin-1. None of them changes with its neighbours under Unicode normalisation or lower-casing.
+_LETTERS = ascii_lowercase + "ßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
+_ONLY_LETTERS = "^[A-Za-zÀ-ÖØ-öø-ÿ]+$"
 
 
 class Encoder:
     """A tokenizer with two shortcuts, each taken only if the tokenizer shows on a probe that it changes nothing.
 
     One that drops white space encodes each distinct word once. If it also lower-cases and splits marks from letters,
-    then "Word," and "word" share a stem, and a stem of a-z goes straight to the tokenizer's model.
+    then "Word," and "word" share a stem, and a stem of Latin-1 letters goes straight to the tokenizer's model.
     """
 
     def __init__(self, definition: str):
@@ -39,6 +43,7 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._spellings = {ord(letter): self._as_model_sees(letter) for letter in _LETTERS}
         self._shortcut = next(filter(self._is_faithful, (self._encode_stems, self._encode_words)), None)
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
@@ -53,20 +58,24 @@ class Encoder:
             n_ids = sizes[codes]
             yield rows, ids[ranges(starts[codes], n_ids)], segment_sums(n_ids, offsets)
 
+    def _as_model_sees(self, text: str) -> str:
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        text = text if normalizer is None else normalizer.normalize_str(text)
+        return text if splitter is None else "".join(part for part, _ in splitter.pre_tokenize_str(text))
+
     def _is_faithful(self, shortcut: Callable[[pa.Array], WordIds]) -> bool:
         ids, starts, sizes = shortcut(pa.array(_PROBE.split()))
-        return [ids[ranges(starts, sizes)].tolist()] == self._fully([_PROBE])
+        return [ids[ranges(starts, sizes)].tolist()] == list(self._fully([_PROBE]))
 
     def _encode_stems(self, words: pa.Array) -> WordIds:
         data, offsets = bytes_of(words)
-        ends = offsets[:-1] + pc.binary_length(pc.ascii_rtrim(words, _CLOSING_MARKS)).to_numpy()
-        after_letter = (ends > offsets[:-1]) & ((data[ends - 1] | 0x20) - np.uint8(ord("a")) < 26)
-        cuts = np.column_stack([np.where(after_letter, ends, offsets[1:]), offsets[1:]])
-        halves = from_bytes(data, np.append(0, cuts))
-        halves = pc.if_else(pc.ascii_is_alpha(halves), pc.ascii_lower(halves), halves).dictionary_encode()
+        stems = pc.ascii_rtrim(words, punctuation)
+        is_cut = _is_plain(stems)
+        ends = np.where(is_cut, offsets[:-1] + pc.binary_length(stems).to_numpy(), offsets[1:])
+        halves = from_bytes(data, np.append(0, np.column_stack([ends, offsets[1:]])))
+        halves = pc.if_else(np.repeat(is_cut, 2), pc.utf8_lower(halves), halves).dictionary_encode()
         pa.default_memory_pool().release_unused()
-        is_plain = pc.ascii_is_alpha(halves.dictionary).to_numpy(zero_copy_only=False)
-        ids, starts, sizes = self._encode_words(halves.dictionary, is_plain)
+        ids, starts, sizes = self._encode_words(halves.dictionary, _is_plain(halves.dictionary))
         codes = halves.indices.to_numpy()
         n_ids = sizes[codes].reshape(-1, 2).sum(axis=1)
         return ids[ranges(starts[codes], sizes[codes])], offsets_of(n_ids)[:-1], n_ids
@@ -75,7 +84,7 @@ class Encoder:
         is_plain = np.zeros(len(words), dtype=bool) if is_plain is None else is_plain
         plain, others = np.flatnonzero(is_plain), np.flatnonzero(~is_plain)
         parts = [
-            _flattened(encode(words.take(rows[at : at + _WORDS_PER_CALL]).to_pylist()))
+            _flattened(encode(words.take(rows[at : at + _WORDS_PER_CALL]).to_numpy(zero_copy_only=False).tolist()))
             for rows, encode in ((plain, self._by_model), (others, self._fully))
             for at in range(0, len(rows) + 1, _WORDS_PER_CALL)
         ]
@@ -83,12 +92,12 @@ class Encoder:
         places = np.argsort(np.concatenate([plain, others]), kind="stable")
         return ids, offsets_of(sizes)[places], sizes[places]
 
-    def _fully(self, texts: list[str]) -> list[list[int]]:
-        return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _fully(self, texts: list[str]) -> Iterator[list[int]]:
+        return (encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False))
 
-    def _by_model(self, words: list[str]) -> list[list[int]]:
-        tokenize = self._tokenizer.model.tokenize
-        return [[token.id for token in tokenize(word)] for word in words]
+    def _by_model(self, words: list[str]) -> Iterator[list[int]]:
+        spelled = (word if word.isascii() else word.translate(self._spellings) for word in words)
+        return ([token.id for token in tokens] for tokens in map(self._tokenizer.model.tokenize, spelled))
 
 
 def cut_pieces(
@@ -123,5 +132,14 @@ def _shared_vocabulary(slices: Iterable[pa.Array]) -> tuple[pa.Array, list[tuple
     return encoded.dictionary, list(zip(codes, offsets))
 
 
-def _flattened(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
-    return np.fromiter(chain.from_iterable(lists), "<u4"), np.fromiter(map(len, lists), np.int64)
+def _is_plain(words: pa.Array) -> np.ndarray:
+    return pc.match_substring_regex(words, _ONLY_LETTERS).to_numpy(zero_copy_only=False)
+
+
+def _flattened(lists: Iterable[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """The ids and sizes of lists, of which only one is alive at a time, so that the garbage collector stays idle."""
+    ids, sizes = [], []
+    for own in lists:
+        ids += own
+        sizes.append(len(own))
+    return np.array(ids, "<u4"), np.array(sizes, np.int64)
