@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager
+from dataclasses import replace
 from operator import itemgetter
 
 import numpy as np
@@ -15,7 +17,7 @@ from tightknit.functions.numbers import share, total, uniform
 from tightknit.operators.graph import Graph
 from tightknit.operators.kmeans import assign_clusters
 from tightknit.operators.triangles import CORNERS, sides, triangles
-from tightknit.plans.joins import NO_SKEW, lookup, repeated_lookup, union
+from tightknit.plans.joins import NO_SKEW, fits_broadcast, gather, lookup, repeated_lookup, union
 from tightknit.plans.staging import Sized, stage
 
 # Matrix products in one plan before the vectors are staged.
@@ -32,9 +34,9 @@ def triangle_rank(graph: Graph, steps: int = 20, damping: float = 0.85) -> DataF
     """``(id, score)``: PageRank with each edge weighted by its triangles. Nodes in no triangle take no part."""
     weights, strengths = _triangle_weights(graph)
     n_nodes = max(strengths.n_rows, 1)
-    matrix = stage(graph.lookup(weights, strengths).selectExpr("id", "nbr", "weight / strength AS weight")).df
+    matrix = graph.lookup(weights, strengths).selectExpr("id", "nbr", "weight / strength AS weight")
     scores = strengths.select("id", F.lit(1 / n_nodes).alias("score"))
-    with repeated_lookup(matrix, scores, ["id"], graph.hubs) as along_arcs:
+    with _along_arcs(graph, matrix, scores) as along_arcs:
         for step in range(1, steps + 1):
             inflow = _multiply(along_arcs, scores)
             scores = inflow.select("id", ((1 - damping) / n_nodes + damping * F.col("score")).alias("score"))
@@ -70,11 +72,11 @@ def spectral_clusters(
     padded = strengths.select("id", (F.col("strength") + regularization * strengths.metrics["mean"]).alias("strength"))
     normalised = graph.attach(weights, padded, "id", "nbr")
     normalised = normalised.selectExpr("id", "nbr", "weight / sqrt(id_strength * nbr_strength) AS weight")
-    matrix = stage(union([normalised, strengths.df.selectExpr("id", "id AS nbr")])).df
+    matrix = union([normalised, strengths.df.selectExpr("id", "id AS nbr")])
 
     axes = [f"x{axis}" for axis in range(n_clusters)]
     vectors = stage(strengths.df.select("id", *[(uniform(seed, "id", F.lit(axis)) - 0.5).alias(axis) for axis in axes]))
-    with repeated_lookup(matrix, vectors, ["id"], graph.hubs) as along_arcs:
+    with _along_arcs(graph, matrix, vectors) as along_arcs:
         vectors = _leading_subspace(along_arcs, vectors, axes, tolerance)
 
     length = F.sqrt(sum(F.col(axis) * F.col(axis) for axis in axes))
@@ -127,16 +129,17 @@ def _balanced_starts(nodes: DataFrame, clusters: DataFrame, axes: Sequence[str],
     then follow them. Which is best depends on how much of the graph's shape the embedding has caught.
     """
 
-    def nearest(labelled: DataFrame, unit: Column) -> Sized:
+    def nearest(labelled: DataFrame, unit: str = "1") -> Sized:
         centres = {row[0]: row[1:] for row in labelled.groupBy("cluster_id").avg(*axes).collect()}
         # Directions have length 1, so a cluster without members lies beyond all of them.
         places = [centres.get(cluster, [2.0] * len(axes)) for cluster in range(len(axes))]
-        scores = [-unit * sum((F.col(axis) - at) ** 2 for axis, at in zip(axes, place)) for place in places]
-        return _assign_within(nodes.select("id", *scores).toDF("id", *axes), capacity)
+        distances = [" + ".join(f"pow({axis} - {at:.17e}, 2)" for axis, at in zip(axes, place)) for place in places]
+        scores = [f"-{unit} * ({distance}) AS {axis}" for distance, axis in zip(distances, axes)]
+        return _assign_within(nodes.selectExpr("id", *scores), capacity)
 
-    starts = [nearest(clusters, F.col("strength")), nearest(clusters, F.lit(1))]
+    starts = [nearest(clusters, "strength"), nearest(clusters)]
     for _ in range(2):
-        starts.append(nearest(lookup(nodes, starts[-1], ["id"], hot=NO_SKEW), F.lit(1)))
+        starts.append(nearest(lookup(nodes, starts[-1], ["id"], hot=NO_SKEW)))
     return starts
 
 
@@ -149,7 +152,7 @@ def _refine(
     pulls = [total(F.when(is_own[column], F.col("weight"))).alias(column) for column in columns]
     shares = [(F.col(column) + _INERTIA * strength * is_own[column].cast("int")).alias(column) for column in columns]
     inside = F.sum(F.get(F.array(*columns), "cluster_id")) / F.sum(strength)
-    with repeated_lookup(weights, starts[0], ["id"], graph.hubs) as along_arcs:
+    with _along_arcs(graph, weights, starts[0]) as along_arcs:
 
         def weighed(labels: Sized) -> tuple[float, Sized]:
             pulled = along_arcs(labels).groupBy(F.col("nbr").alias("id")).agg(*pulls)
@@ -171,7 +174,7 @@ def _assign_within(scores: DataFrame, capacity: int) -> Sized:
     lead = F.array_max(ranked) - F.get(F.sort_array(ranked, asc=False), 1)
     scores = scores.withColumns({column: F.col(column) + 1e-6 * uniform(0, "id", F.lit(column)) for column in columns})
     for n_closed in range(len(columns)):
-        sizes = {column: F.count_if(F.col("cluster_id") == cluster) for cluster, column in enumerate(columns)}
+        sizes = {column: F.expr(f"count_if(cluster_id = {cluster})") for cluster, column in enumerate(columns)}
         placed = stage(scores.withColumns({"cluster_id": best, "lead": lead}), **sizes)
         fullest = max(columns, key=placed.metrics.get)
         if placed.metrics[fullest] <= capacity or n_closed == len(columns) - 1:
@@ -190,19 +193,33 @@ def _triangle_weights(graph: Graph) -> tuple[DataFrame, Sized]:
     return weights, stage(weights.groupBy("id").agg(F.sum("weight").alias("strength")), mean=F.avg("strength"))
 
 
+def _along_arcs(graph: Graph, matrix: DataFrame, like: Sized) -> AbstractContextManager[Callable[[Sized], DataFrame]]:
+    """Stage ``(id, nbr, weight)`` for a ``repeated_lookup`` by ``id``, each result of which is summed by ``nbr``.
+
+    A broadcast leaves the arcs where they lie. They are then stored by ``nbr``, so that a sum is complete on the map
+    side and shuffles about one row per node rather than per arc.
+    """
+    if fits_broadcast(like):
+        matrix = gather(matrix, "nbr", graph.hubs).sortWithinPartitions("nbr")
+    return repeated_lookup(stage(matrix).df, like, ["id"], graph.hubs)
+
+
 def _multiply(along_arcs: Callable[[Sized], DataFrame], vectors: Sized, shift: float = 0.0) -> Sized:
     """Send each node's values along its arcs. The result has the same nodes and columns, hence the same size.
 
-    A loop without a weight subtracts ``shift`` from the matrix's diagonal.
+    A loop without a weight subtracts ``shift`` from the matrix's diagonal. It travels with the nodes as a column: as a
+    literal, it would make Spark compile the loop over the arcs anew for every product.
     """
-    weight = F.coalesce("weight", F.lit(-shift))
-    sums = [F.sum(weight * F.col(column)).alias(column) for column in vectors.df.columns if column != "id"]
-    return vectors.bounding(along_arcs(vectors).groupBy(F.col("nbr").alias("id")).agg(*sums))
+    columns = [column for column in vectors.df.columns if column != "id"]
+    sums = [F.expr(f"sum(coalesce(weight, diagonal) * {column}) AS {column}") for column in columns]
+    sent = vectors.select("*", F.when(F.isnotnull("id"), -shift).alias("diagonal"))
+    sent = replace(sent, n_bytes=sent.n_bytes + 8 * sent.n_rows)
+    return vectors.bounding(along_arcs(sent).groupBy(F.col("nbr").alias("id")).agg(*sums))
 
 
 def _orthonormalize(vectors: Sized, axes: Sequence[str]) -> tuple[Sized, np.ndarray]:
     """Stage the vectors and whiten them with their Gram matrix, measured in the same pass; also its singular values."""
-    products = {f"{a}_{b}": total(F.col(a) * F.col(b)) for a in axes for b in axes if a <= b}
+    products = {f"{a}_{b}": F.expr(f"sum({a} * {b})") for a in axes for b in axes if a <= b}
     staged = stage(vectors.df, **products)
     scales, basis = np.linalg.eigh([[staged.metrics[f"{min(a, b)}_{max(a, b)}"] for b in axes] for a in axes])
     # A graph with fewer nodes than axes leaves some directions empty; those become zero.
