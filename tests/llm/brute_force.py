@@ -3,6 +3,7 @@
 import collections
 import itertools
 import math
+import re
 from fractions import Fraction
 
 from tokenizers import Tokenizer
@@ -103,3 +104,55 @@ def url_verdict(url, rules, default="allow"):
     ]
     *_, verdict, rule = max(fitting, default=(default, None))
     return host, path, rule, verdict
+
+
+def best_documents(docs, items, count=10, k1=8, b=90):
+    """``(item_id, rank, doc_id, score)``."""
+
+    def terms_of(text):
+        return re.findall(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", ascii_lower(text))
+
+    counted = [(row[0], tfs, tfs.total()) for row in docs if (tfs := collections.Counter(terms_of(row[1])))]
+    n_docs, n_terms = len(counted), sum(n for *_, n in counted)
+    dfs, asked = collections.Counter(term for _, tfs, _ in counted for term in tfs), collections.defaultdict(set)
+    for item_id, text in items:
+        asked[item_id].update(terms_of(text))
+
+    def gain(term, tf, n):
+        weight = math.floor(1000 * math.log((2 * n_docs + 2) / (2 * dfs[term] + 1)))
+        return weight * (10**9 * tf // (1000 * tf + k1 * (100 - b + b * n * n_docs // n_terms)))
+
+    found = []
+    for item_id, terms in asked.items():
+        scores = [(doc, sum(gain(term, tfs[term], n) for term in terms & tfs.keys())) for doc, tfs, n in counted]
+        scores.sort(key=lambda hit: (-hit[1], hit[0] is None, hit[0] or 0))
+        found += [(item_id, rank, *hit) for rank, hit in enumerate(scores[:count], 1) if hit[1] > 0]
+    return found
+
+
+def is_one_edit_apart(a, b):
+    a, b = sorted((a, b), key=len)
+    if len(a) == len(b):
+        return sum(x != y for x, y in zip(a, b)) == 1
+    return len(b) - len(a) == 1 and any(b[:at] + b[at + 1 :] == a for at in range(len(b)))
+
+
+def spelling_variants(occurrences, min_length=7, min_count=2, min_ratio=10):
+    """``(word, form, root, n, n_near, form_n)``."""
+    counts = collections.Counter(word for word in occurrences if word is not None and len(word) >= min_length)
+    counts = {word: n for word, n in counts.items() if n >= min_count}
+    near = {word: [] for word in counts}
+    for a, b in itertools.combinations(counts, 2):
+        if (a[:1] == b[:1] or a[-1:] == b[-1:] or len(a) == 1) and is_one_edit_apart(a, b):
+            near[a].append(b)
+            near[b].append(a)
+    best = {word: min(others, key=lambda other: (-counts[other], other)) for word, others in near.items() if others}
+    forms = {word: form for word, form in best.items() if counts[form] >= min_ratio * counts[word]}
+
+    def root(word):
+        return root(forms[word]) if word in forms else word
+
+    return [
+        (word, forms.get(word), root(word), n, len(near[word]), counts.get(forms.get(word)))
+        for word, n in counts.items()
+    ]

@@ -11,6 +11,8 @@ DOCUMENTS = {
 }
 PAGES = {"page_id": pa.int64(), "url": pa.string(), "html": pa.string()}
 VECTORS = {"vec_id": pa.int64(), "embedding": pa.list_(pa.float64())}
+ITEMS = {"item_id": pa.int64(), "text": pa.string()}
+LABELS = {"doc_id": pa.int64(), "quality": pa.int32(), "toxic": pa.int32()}
 
 SYLLABLES = {
     "aa": "ka ti mo ra nu se lo pi da we".split(),
@@ -20,7 +22,7 @@ SYLLABLES = {
 
 # Names that the operators use for their own columns.
 CLASHING = """id tag _id _tag row node key marks _marks leaf plan cell serial number each n count first group
-    _fields paths fences words""".split()
+    _fields paths fences words shard term bundle item slots size position edits label sentence cues""".split()
 
 
 def words_of(text):
@@ -83,9 +85,10 @@ def assert_extras_survive(result):
     assert [tuple(row) for row in result.select(*CLASHING).distinct().collect()] == [tuple(CLASHING)]
 
 
-def write_tables(folder, documents=(), pages=(), embeddings=()):
+def write_tables(folder, documents=(), pages=(), embeddings=(), benchmark=(), labels=()):
     folder.mkdir(exist_ok=True)
     tables = {"documents": (DOCUMENTS, documents), "pages": (PAGES, pages), "embeddings": (VECTORS, embeddings)}
+    tables |= {"benchmark": (ITEMS, benchmark), "labels": (LABELS, labels)}
     for name, (columns, rows) in tables.items():
         pq.write_table(table(columns, rows), folder / f"{name}.parquet")
     return str(folder)

@@ -10,6 +10,8 @@ SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "pages": "page_id bigint, url string, html string",
     "embeddings": "vec_id bigint, embedding array<double>",
+    "benchmark": "item_id bigint, text string",
+    "labels": "doc_id bigint, toxic bigint",
 }
 
 
