@@ -12,7 +12,7 @@ import pytest
 
 import corpus_pipeline
 from tests.llm import brute_force
-from tests.llm.corpus import assert_extras_survive, edited, frame, odd_rows, prose, words_of, write_tables
+from tests.llm.corpus import ascii_lower, assert_extras_survive, edited, frame, odd_rows, prose, words_of, write_tables
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.tables import read_rows
 from tightknit.llm import jobs, jobs_sql
@@ -22,7 +22,11 @@ from tightknit.plans.staging import stage
 
 pytestmark = pytest.mark.concurrent
 
-STATEMENTS = {jobs.substring_dedup: jobs_sql.FIRST_OCCURRENCES, jobs.url_filter: jobs_sql.URL_VERDICTS}
+STATEMENTS = {
+    jobs.substring_dedup: jobs_sql.FIRST_OCCURRENCES,
+    jobs.url_filter: jobs_sql.URL_VERDICTS,
+    jobs.lexical_search: jobs_sql.BEST_DOCUMENTS,
+}
 
 
 @pytest.fixture(scope="module")
@@ -33,7 +37,8 @@ def docs(sample_dir):
 @pytest.fixture(scope="module")
 def data(tmp_path_factory, sample_dir, docs):
     pages = [*read_rows(sample_dir, "pages"), (None, None, None)]
-    return write_tables(tmp_path_factory.mktemp("corpus"), docs, pages)
+    items = [*read_rows(sample_dir, "benchmark"), (None, "one 123"), (-1, None)]
+    return write_tables(tmp_path_factory.mktemp("corpus"), docs, pages, benchmark=items)
 
 
 def fold(doc_id, n_folds):
@@ -119,6 +124,23 @@ def test_source_mixing(spark, medium_dir):
     assert shares == pytest.approx({"web": 0.5, "books": 0.3, "news": 0.2}, abs=0.04)
 
 
+def test_toxicity_scoring_learns_nothing_from_held_out_labels(spark, medium_dir, tmp_path):
+    truth = {doc_id: toxic for doc_id, _, toxic in read_rows(medium_dir, "labels")}
+    flipped = [(doc_id, 0, toxic ^ (fold(doc_id, 5) == 0)) for doc_id, toxic in truth.items()]
+    found = jobs.toxicity_scoring(spark, write_tables(tmp_path, read_rows(medium_dir, "documents"), labels=flipped))
+    assert_same_rows(found, jobs.toxicity_scoring(spark, medium_dir))
+    found = found.collect()
+    assert all((row.held_out, row.predicted) == (fold(row.doc_id, 5) == 0, row.score >= 0.5) for row in found)
+    for label, least in ((0, 0.97), (1, 0.6)):
+        own = [row.predicted == label for row in found if row.held_out and truth.get(row.doc_id) == label]
+        assert np.mean(own) >= least
+
+
+def test_spelling_variants(spark, data, docs):
+    runs = [run for row in docs for run in re.findall("[a-z\xc0-\xff]+", ascii_lower(row[1]))]
+    assert_same_rows(jobs.spelling_variants(spark, data), brute_force.spelling_variants(runs))
+
+
 def test_each_stage_of_the_pipeline_takes_effect(spark):
     rows = [(n, prose(90, n, lang), lang, "s0", -1) for n, lang in enumerate(["aa", "bb"] * 20)]
     rows += [(50, edited(rows[0][1], 1, 1), "aa", "s0", -1), (51, f"{prose(60, 51)} {rows[2][1]}", "aa", "s0", -1)]

@@ -15,8 +15,13 @@ from tightknit.llm.packing import pack_pieces, tokenize_pieces, tokenizer_path
 from tightknit.llm.passages import remove_repeated_passages
 from tightknit.llm.pitman_yor import score_texts, train_bigrams
 from tightknit.llm.quality import judge_quality
+from tightknit.llm.search import search_documents
+from tightknit.llm.spelling import group_spelling_variants, letter_runs
 from tightknit.llm.tables import read_corpus_table
+from tightknit.llm.toxicity import learn_toxicity, score_toxicity
 from tightknit.llm.urls import judge_urls, rule_table
+from tightknit.plans.joins import NO_SKEW, lookup
+from tightknit.plans.staging import measure
 
 TOKENIZER = "word_bpe_49k.json"
 
@@ -105,6 +110,26 @@ def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixed.select("doc_id", "domain", "lang", "source", "epoch", "n_tokens")
 
 
+def lexical_search(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
+    """The best documents for every benchmark item by BM25, as for tracing where an item has leaked into the corpus."""
+    docs, items = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return search_documents(docs, items, count)
+
+
+def toxicity_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is toxic, by a model of the labels of the four fifths that are not ``held_out``."""
+    docs, held_out = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"), _in_fold(0, of=5)
+    labels = measure(read_corpus_table(spark, data_dir, "labels").where(~held_out))
+    model = learn_toxicity(lookup(docs, labels, ["doc_id"], hot=NO_SKEW))
+    return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def spelling_variants(spark: SparkSession, data_dir: str, min_length: int = 7, min_ratio: int = 10) -> DataFrame:
+    """For every repeated long word, the far more frequent word one edit away that it probably misspells."""
+    occurrences = letter_runs(read_corpus_table(spark, data_dir, "documents"), min_length)
+    return group_spelling_variants(occurrences, min_length, min_ratio=min_ratio)
+
+
 def packing_layout(docs: DataFrame, capacity: int = 2048, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack documents, with a checksum in place of each piece's tokens so that these need not be shuffled."""
     pieces = tokenize_pieces(docs, tokenizer_path(TOKENIZER, tokenizer_dir), capacity)

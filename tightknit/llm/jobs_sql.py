@@ -36,3 +36,25 @@ SELECT page_id, p.host, p.path, r.host || r.path AS rule, coalesce(r.verdict, 'a
 FROM located p LEFT JOIN rules r ON ends_with('.' || p.host, '.' || r.host) AND starts_with(p.path, r.path)
 QUALIFY row_number() OVER (PARTITION BY place ORDER BY length(r.host || r.path) DESC) = 1
 """
+
+BEST_DOCUMENTS = r"""
+WITH texts AS (
+  SELECT false AS is_item, row_number() OVER () AS place, doc_id AS id, text FROM documents
+  UNION ALL SELECT true, 0, item_id, text FROM benchmark),
+terms AS (
+  SELECT is_item, place, id, term, count(*) AS tf
+  FROM texts, unnest(regexp_extract_all(translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+                                        '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS found(term)
+  GROUP BY ALL),
+postings AS (
+  SELECT place, id AS doc_id, term, tf, sum(tf) OVER (PARTITION BY place) AS n, count(*) OVER (PARTITION BY term) AS df,
+         count(DISTINCT place) OVER () AS n_docs, sum(tf) OVER () AS n_terms
+  FROM terms WHERE NOT is_item),
+scores AS (
+  SELECT i.id AS item_id, p.place, doc_id,
+         sum(floor(1000 * ln((2 * n_docs + 2) / (2 * df + 1)))::BIGINT
+             * (1000000000 * p.tf // (1000 * p.tf + 8 * (10 + 90 * n * n_docs // n_terms))))::BIGINT AS score
+  FROM terms i JOIN postings p USING (term) WHERE is_item GROUP BY ALL)
+SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INTEGER AS rank, doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 10
+"""
