@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 
 from tests.support import tables
+from tests.support.work import recording_tables
 from tightknit import build_session
 from tightknit.settings import BLOCK_SIZE, BROADCAST_BYTES, TASK_ROWS
 
@@ -78,6 +79,12 @@ def empty_dir(tmp_path_factory):
     return tables.write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="session", autouse=True)
+def tables_are_recorded():
+    with recording_tables():
+        yield
+
+
 @pytest.fixture(scope="module", autouse=True)
 def start_concurrent_tests(request, tmp_path_factory):
     """Start a module's tests that are marked ``concurrent`` all at once.

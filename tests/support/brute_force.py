@@ -138,3 +138,62 @@ def suggestions(nbrs, count):
         ranked = sorted((-len(nbrs[node] & nbrs[other]), other) for other in nbrs.keys() - nbrs[node] - {node})
         rows += [(node, place, other, -n) for place, (n, other) in enumerate(ranked[:count], 1) if n <= -2]
     return rows
+
+
+def maximal_bicliques(rows, min_members=3, min_groups=2):
+    """``(members, groups)`` from rows ``(group, member)``. The member sets are the intersections of groups."""
+    groups = collections.defaultdict(set)
+    for group, member, *_ in rows:
+        if group is not None and member is not None:
+            groups[group].add(member)
+    closed = set()
+    for members in map(frozenset, groups.values()):
+        closed |= {common for common in [members, *(members & other for other in closed)] if len(common) >= min_members}
+    found = [(sorted(members), sorted(group for group in groups if members <= groups[group])) for members in closed]
+    return [(members, own) for members, own in found if len(own) >= min_groups]
+
+
+def greedy_disjoint_cliques(nbrs, k):
+    """Go through the k-cliques, those of the least sought members first, and keep each that meets no kept one."""
+    listed = cliques(nbrs, k)
+    counts, taken, kept = memberships(listed), set(), []
+    for clique in sorted(listed, key=lambda clique: (sum(counts[node] for node in clique), clique)):
+        if taken.isdisjoint(clique):
+            taken.update(clique)
+            kept.append(clique)
+    return kept
+
+
+def bursts(rows, span, min_size=3):
+    """``(members, completed_at)`` from rows ``(src, dst, time)``, by listing the cliques of every span."""
+    contacts = sorted({(at, src, dst) for src, dst, at, *_ in rows if None not in (src, dst, at)})
+    completed = {}
+    for end in sorted({at for at, _, _ in contacts}):
+        for clique in all_cliques(neighbors([pair for at, *pair in contacts if end - span <= at <= end])):
+            completed.setdefault(clique, end)
+    parts = {part for clique in completed for part in itertools.combinations(clique, len(clique) - 1)}
+    return [(list(clique), end) for clique, end in completed.items() if clique not in parts and len(clique) >= min_size]
+
+
+def triangle_weights(nbrs):
+    """For each node in a triangle, its neighbours in one with the number of triangles that they share."""
+    weights = {node: {nbr: n for nbr in nbrs[node] if (n := len(nbrs[node] & nbrs[nbr]))} for node in nbrs}
+    return {node: own for node, own in weights.items() if own}
+
+
+def conductance(weights, members):
+    leaving = sum(n for node in members for nbr, n in weights[node].items() if nbr not in members)
+    return leaving / sum(sum(weights[node].values()) for node in members)
+
+
+def greedy_conductance(weights, seed, max_size):
+    """The lowest conductance seen while adding the best neighbour, one at a time."""
+    strengths = {node: sum(own.values()) for node, own in weights.items()}
+    members, ties, leaving, volume, lowest = {seed}, collections.Counter(weights[seed]), *[strengths[seed]] * 2, 1
+    while len(members) < max_size and (beside := ties.keys() - members):
+        value, node = min(((leaving + strengths[n] - 2 * ties[n]) / (volume + strengths[n]), n) for n in beside)
+        leaving, volume = leaving + strengths[node] - 2 * ties[node], volume + strengths[node]
+        members.add(node)
+        ties.update(weights[node])
+        lowest = min(lowest, value)
+    return lowest

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.support import brute_force, graphs, tables
 from tests.support.compare import assert_same_rows, assert_valid_coloring, rows_of
 from tests.support.graphs import graph_of
-from tests.support.work import largest_share, recording_tables, staged_tables
+from tests.support.work import largest_share, staged_tables
 from tightknit.jobs.neighborhoods import neighbor_pairs_sql
 from tightknit.operators import neighborhoods, sampling, similarity, stored_lists, suggestions
 from tightknit.operators.coloring import color_nodes
@@ -24,12 +24,6 @@ LADDER = graphs.path(RUNGS) + graphs.path(range(1, 2000, 2)) + [(node, node + 1)
 HEART = graphs.complete(range(-20, -14))
 
 
-@pytest.fixture(scope="session", autouse=True)
-def tables_are_recorded():
-    with recording_tables():
-        yield
-
-
 def followers(n, seed=0):
     """Each follows 5 of 40 hubs, so that nearly all follow different ones."""
     rng = random.Random(seed)
