@@ -1,4 +1,4 @@
-"""The graph operators' only Python task code: three routines that save passes of an iterative job.
+"""The graph operators' only Python task code: routines that save passes of an iterative job.
 
 Each sees a bounded number of rows. Spark partitions the work, merges the results and decides when to stop.
 """
@@ -6,7 +6,7 @@ Each sees a bounded number of rows. Spark partitions the work, merges the result
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -52,6 +52,55 @@ def recolor_range(nodes: pa.Table) -> pa.Table:
     return pa.table({"id": pa.array(list(chosen), pa.int64()), "choice": pa.array(list(chosen.values()), pa.int32())})
 
 
+def keep_in_order(batches: Iterable[pa.RecordBatch], max_rows: int) -> Iterator[pa.RecordBatch]:
+    """Of cliques ``(rank, members, firsts)`` in order, keep those that surely meet no kept one, ``max_rows`` at a time.
+
+    ``firsts`` are the lowest ranks at the members. A member with a clique before the chunk may be taken by it, so its
+    cliques stay undecided here, and so do the later ones that those meet.
+    """
+    for chunk in _chunks(batches, max_rows):
+        members, firsts = (_flat(chunk[name]).reshape(len(chunk), -1) for name in ("members", "firsts"))
+        taken, doubtful = set(), set(members[firsts < chunk["rank"][0].as_py()].tolist())
+        is_kept = np.zeros(len(chunk), bool)
+        for row, clique in enumerate(map(np.ndarray.tolist, members)):
+            if taken.isdisjoint(clique):
+                is_kept[row] = doubtful.isdisjoint(clique)
+                (taken if is_kept[row] else doubtful).update(clique)
+        yield from chunk.filter(is_kept).drop_columns("firsts").to_batches()
+
+
+def trail_follower(max_size: int) -> Callable[[pa.Table], pa.Table]:
+    """A function that grows a set from the seed of a pool, always by the node that keeps most strength inside.
+
+    A pool has the rows ``(seed, id, strength, nbrs, values)``, which list each weighted edge at one of its ends.
+    """
+
+    def follow(pool: pa.Table) -> pa.Table:
+        pool = pool.sort_by("id")
+        ids, strengths, nbrs = pool["id"].to_numpy(), pool["strength"].to_numpy(), _flat(pool["nbrs"])
+        owners, in_pool = pool["nbrs"].combine_chunks().value_parent_indices().to_numpy(), np.isin(nbrs, ids)
+        weights = np.zeros((len(ids), len(ids)), np.int64)
+        weights[owners[in_pool], np.searchsorted(ids, nbrs[in_pool])] = _flat(pool["values"])[in_pool]
+
+        trail, insides, tied = [np.searchsorted(ids, pool["seed"][0].as_py())], [0], np.zeros(len(ids), np.int64)
+        while len(trail) < max_size:
+            tied += weights[trail[-1]] + weights[:, trail[-1]]
+            tied[trail] = 0
+            if not tied.any():
+                break
+            kept = (insides[-1] + 2 * tied) / (strengths[trail].sum() + strengths)
+            trail.append(np.where(tied > 0, kept, -1).argmax())
+            insides.append(insides[-1] + 2 * tied[trail[-1]])
+        lists = {"members": ids[trail], "insides": np.array(insides), "volumes": np.cumsum(strengths[trail])}
+        return pa.table({"seed": pool["seed"][:1], **{name: [values] for name, values in lists.items()}})
+
+    return follow
+
+
+def _flat(lists: pa.ChunkedArray) -> np.ndarray:
+    return lists.combine_chunks().flatten().to_numpy()
+
+
 def _chunks(batches: Iterable[pa.RecordBatch], max_rows: int) -> Iterator[pa.Table]:
     held, n_held = [], 0
     for batch in batches:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tightknit.functions.arrays import once
 from tightknit.operators.cliques import check_sizes
 from tightknit.operators.graph import Graph
-from tightknit.operators.triangles import triangles
+from tightknit.operators.triangles import CORNERS, triangles
 from tightknit.plans.joins import union
 from tightknit.plans.staging import stage
 
@@ -28,7 +28,7 @@ Goal = Literal["all", "maximal", "maximum"]
 
 def clique_spectrum(graph: Graph) -> DataFrame:
     """``(k, n_cliques)`` for every k from 3 to the size of the largest clique."""
-    leaves, _ = _search(graph, "all")
+    leaves, _ = _search(triangles(graph), "all")
     shapes = leaves.groupBy(F.size("held").alias("n_held"), F.size("pivots").alias("n_pivots")).count()
     choices = """aggregate(
         slice(sequence(0, least(taken, n_pivots - taken)), 2, n_pivots), CAST(1 AS decimal(38, 0)),
@@ -45,7 +45,7 @@ def clique_spectrum(graph: Graph) -> DataFrame:
 def maximal_cliques(graph: Graph, min_size: int = 3) -> DataFrame:
     """The sorted ``members`` of each clique of ``min_size`` or more nodes that no other node can join."""
     check_sizes(min_size)
-    leaves, _ = _search(graph, "maximal", min_size)
+    leaves, _ = _search(triangles(graph), "maximal", min_size)
     # The search rules out the nodes after a clique's anchor. If one before it can join, the last such node
     # anchors a leaf that is exactly this clique plus itself.
     found = leaves.selectExpr("sort_array(concat(held, pivots)) AS members", "true AS stands")
@@ -58,42 +58,54 @@ def maximal_cliques(graph: Graph, min_size: int = 3) -> DataFrame:
 
 def maximum_cliques(graph: Graph) -> DataFrame:
     """The sorted ``members`` of each clique of the greatest size; the edges, if there is no triangle."""
-    leaves, largest = _search(graph, "maximum")
+    leaves, largest = _search(triangles(graph), "maximum")
     if largest < 3:
         return graph.edges.df.select(F.array("src", "dst").alias("members"))
     return leaves.selectExpr("sort_array(concat(held, pivots)) AS members").where(F.size("members") == largest)
 
 
-def _search(graph: Graph, goal: Goal, min_size: int = 3) -> tuple[DataFrame, int]:
+def maximal_above_anchors(corners: DataFrame, min_size: int = 3) -> DataFrame:
+    """``(a, members)``: the cliques of ``min_size`` or more that no node after their anchor ``a`` can join.
+
+    ``corners`` lists triangles in degree order. Its other columns keep several graphs apart, and are returned too.
+    """
+    check_sizes(min_size)
+    leaves, _ = _search(corners, "maximal", min_size)
+    return leaves.selectExpr("*", "held[0] AS a", "sort_array(concat(held, pivots)) AS members").drop("held", "pivots")
+
+
+def _search(corners: DataFrame, goal: Goal, min_size: int = 3) -> tuple[DataFrame, int]:
     """The leaves ``(held, pivots)`` that matter for the goal, and the size of the largest clique among them."""
-    rows = _first_states(graph)
+    scope = corners.drop(*CORNERS).columns
+    rows = _first_states(corners, scope)
     leaves = []
     largest = 0
     while True:
         step = stage(
-            _step(rows, goal, floor=largest if goal == "maximum" else min_size),
+            _step(rows, scope, goal, floor=largest if goal == "maximum" else min_size),
             n_open=F.count_if(~F.col("is_leaf")),
             largest=F.max(F.size("held") + F.size("pivots")),
         )
         largest = max(largest, step.metrics["largest"] or 0)
-        leaves.append(step.df.where("is_leaf").select("held", "pivots"))
+        leaves.append(step.df.where("is_leaf").select(*scope, "held", "pivots"))
         if not step.metrics["n_open"]:
             return union(leaves), largest
         rows = step.df.where("NOT is_leaf").drop("is_leaf")
 
 
-def _first_states(graph: Graph) -> DataFrame:
+def _first_states(corners: DataFrame, scope: list[str]) -> DataFrame:
     """One state per anchor of a triangle, with the subgraph among its higher neighbours."""
-    ends = triangles(graph).withColumn("none", F.lit(None).cast("bigint"))
-    ends = ends.selectExpr("a", "stack(3, b, c, c, b, none, none) AS (id, nbr)")
+    ends = corners.withColumn("none", F.lit(None).cast("bigint"))
+    ends = ends.selectExpr(*scope, "a", "stack(3, b, c, c, b, none, none) AS (id, nbr)")
     return (
-        ends.groupBy("a", "id")
+        ends.groupBy(*scope, "a", "id")
         .agg(F.collect_list("nbr").alias("nbrs"))
-        .selectExpr("array(a) AS held", "CAST(array() AS array<bigint>) AS pivots", "id", "nbrs", "false AS excluded")
+        .selectExpr(*scope, "array(a) AS held", "CAST(array() AS array<bigint>) AS pivots", "id", "nbrs")
+        .withColumn("excluded", F.lit(False))
     )
 
 
-def _step(rows: DataFrame, goal: Goal, floor: int) -> DataFrame:
+def _step(rows: DataFrame, scope: list[str], goal: Goal, floor: int) -> DataFrame:
     """Turn each state that could reach a clique of ``floor`` nodes into a leaf or into its child states.
 
     An ``excluded`` node could join, but the cliques that hold it belong to a sibling state. Such rows are kept
@@ -101,7 +113,7 @@ def _step(rows: DataFrame, goal: Goal, floor: int) -> DataFrame:
     """
     # A leaf keeps only its marker. Elsewhere, a row goes on if it is adjacent to all of the new pivots.
     going_on = (
-        _summarize(rows)
+        _summarize(rows, scope)
         .where(f"NOT dominated AND size(held) + size(pivots) + size(cands) - coalesce(pivot.n_missed, 0) >= {floor}")
         .withColumn("is_leaf", F.col("pivot").isNull())
         .where("if(is_leaf, id IS NULL, id IS NOT NULL AND n_missed > 0)")
@@ -114,6 +126,7 @@ def _step(rows: DataFrame, goal: Goal, floor: int) -> DataFrame:
         going_on.selectExpr("*", "NOT excluded AND NOT array_contains(pivot.nbrs, id) AS opens")
         .selectExpr("*", f"explode({targets}) AS child")
         .selectExpr(
+            *scope,
             "if(child <> pivot.id, array_append(held, child), held) AS held",
             "concat(pivots, universal, if(child = pivot.id, array(child), array())) AS pivots",
             "nullif(id, child) AS id",
@@ -125,7 +138,7 @@ def _step(rows: DataFrame, goal: Goal, floor: int) -> DataFrame:
     return children if goal == "maximal" else children.where("NOT excluded")
 
 
-def _summarize(rows: DataFrame) -> DataFrame:
+def _summarize(rows: DataFrame, scope: list[str]) -> DataFrame:
     """Narrow each row's neighbours to its state's candidates, and tell it what the state will do.
 
     ``universal`` are the candidates adjacent to all others. They become pivots together, so that a bare clique ends
@@ -133,11 +146,11 @@ def _summarize(rows: DataFrame) -> DataFrame:
     join every clique below it.
     """
     # The hash only speeds up the sort; the arrays keep colliding states apart.
-    state = Window.partitionBy("state", "held", "pivots")
+    state = Window.partitionBy("state", *scope, "held", "pivots")
     universal = F.expr("collect_list(if(NOT excluded AND n_missed = 0, id, NULL))")
     pivot = F.expr("min(if(id IS NOT NULL AND NOT excluded AND n_missed > 0, struct(n_missed, id, nbrs), NULL))")
     return (
-        rows.withColumn("state", F.xxhash64("held", "pivots"))
+        rows.withColumn("state", F.xxhash64(*scope, "held", "pivots"))
         .withColumn("cands", F.expr("collect_list(if(excluded, NULL, id))").over(state))
         .withColumn("nbrs", once(F.array_intersect("nbrs", "cands")))
         .withColumn("n_missed", F.expr("size(cands) - size(nbrs) - int(NOT excluded)"))
