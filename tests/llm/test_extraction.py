@@ -1,5 +1,8 @@
 """Articles come out whole and without the page around them. All pages and hosts are made up for the tests."""
 
+import collections
+import random
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -41,6 +44,22 @@ FRAGMENTS = "<p> </p> <div </div> <li> <td> <tr> <h1> </h2> <a> </a> </b> <b> <!
         ("<div>" * 20_000 + "deep" + "</span>" * 20_000, "deep"),
         ("a&#" + "9" * 5000 + "; <p", "a\N{REPLACEMENT CHARACTER}"),
         ("<nav><a href=/>only links</a></nav><!-- open", ""),
+        ("<div class=ad>Buy now</div><article><h1></h1></article><form>Sign in</form>", ""),
+        ('<div>Our motto</div><div class="content-sidebar-wrap"><article><h2>T</h2><p>a short story', "T\na short story"),
+        (f'<div class="page-sidebar-x"><div class=t><p>{LONG}</div></div><div id=comments><p>{LONG} {LONG}', LONG),
+        ("<form id=form1><h2>T</h2><p>story</p><div class=ad>x</div><input></form><footer>longer than the story", "T\nstory"),
+        (f"<form id=form1><div class=nav>n</div><div><p>{LONG}</div></form>", LONG),
+        (f'<h1>Site</h1><article class="post comments-open"><p>{LONG}</article>', LONG),
+        (f'<article class="post sponsored"><h1>T</h1><p>a story</article><div class=comments><p>{LONG}', "T\na story"),
+        (
+            '<article><section id="social-impact">a</section><section id="related-work">b</section><h2 id="market-share">c'
+            '</h2><section id="discussion">d</section><p class="share-price">e<div class="social-share">x</div>',
+            "a\nb\nc\nd\ne",
+        ),
+        ('<article><p>a<pre><code>b <span class="hljs-comment"># c</span> <i class=comment>d</i></code></pre>', "a\nb # c d"),
+        ("<article><p>a<p>By <a>Ann Example</a>, <a>Bo Sample</a> and <a>Cy Test</a>.", "a\nBy Ann Example, Bo Sample and Cy Test."),
+        (f"<article><p>{LONG}<p>More: <a>first link</a> | <a>second link</a> | <a>third link</a>", LONG),
+        (f"<article><p>{LONG}<div class=werbung>x</div><div class=kommentare>y</div><div class=fb-comments>z", LONG),
     ],
     ids=lambda value: value[:20],
 )
@@ -71,11 +90,68 @@ def test_the_host_corrects_a_page_that_would_mislead_itself(either):
     pages += [blog_page(8, 5, 300), ("<p>another template", "another template")]
     assert Page(pages[8][0]).text() != pages[8][1]
     rows = frame(either, [(n, f"https://BLOG.test/{n}", html) for n, (html, _) in enumerate(pages)], PAGES)
-    assert rows_of(consensus_paths(rows).df) == [("blog.test", 10, ["div.p-.w div.k2"])]
+    assert rows_of(consensus_paths(rows).df) == [("blog.test", 10, ["div.p-.w div.k2"], [])]
     found = extract_main_text(rows).select("page_id", "text", "n_chars")
     assert_same_rows(found, [(n, text, len(text)) for n, (_, text) in enumerate(pages)])
 
 
+def test_a_page_falls_back_if_the_winning_container_is_empty():
+    assert Page(f"<div class=a> <br> </div><div class=b><p>{LONG}</div>").text(["div.a"]) == LONG
+
+
+def shop_page(n, article):
+    """A template whose boxes have meaningless names. Two say the same in all articles, and one only its heading."""
+    lead, steps, body = prose(8, f"lead{article}"), prose(6, f"steps{article}"), prose(80, article)
+    html = f"""<article><h1>Title {article}</h1><p class="q1">{lead}</p><div class="x{n}z">Offer {n % 2} ends soon</div>
+        <div class="q2 b"><p>{body}</p><p class="zz">Reprinted by permission</p></div>
+        <div class="yy"><h2>Steps</h2><ul><li>{steps}</ul></div></article>"""
+    return html, f"Title {article}\n{lead}\n{body}\nSteps\n{steps}"
+
+
+@pytest.mark.concurrent
+def test_a_host_learns_its_furniture_from_different_articles_and_not_from_copies(either):
+    rows = [(n, f"https://shop.test/{n}", *shop_page(n, n)) for n in range(8)]
+    rows += [(n, "https://shop.test/again", *shop_page(0, 0)) for n in range(8, 60)]
+    mirrored = shop_page(1, 1)[0]
+    rows += [(n, f"https://mirror.test/{n}", mirrored, Page(mirrored).text()) for n in range(60, 70)]
+    assert "Offer" in rows[-1][3]
+    pages = frame(either, rows, PAGES)
+    learned = consensus_paths(pages).df.select("host", "furniture")
+    assert_same_rows(learned, [("shop.test", ["article div.xz", "div p.zz"]), ("mirror.test", [])])
+    assert_same_rows(extract_main_text(pages).select("page_id", "text"), [(row[0], row[3]) for row in rows])
+
+
+@pytest.mark.concurrent
+def test_the_vote_equals_a_plain_count_on_hosts_with_several_templates(either):
+    rng, hosts = random.Random(0), collections.defaultdict(list)
+    for n in range(400):
+        host = int(rng.paretovariate(0.7)) % 30
+        templates = [blog_page(n, rng.choice([5, 90, 90]), 40)[0], shop_page(n, n % 50)[0], f"<main><p>{n}", "<nav>x"]
+        hosts[f"h{host}.test"] += rng.choices(templates, [1 + host % 3, 1 + host % 5, 1, 1])
+
+    expected, texts = [], []
+    for host, htmls in hosts.items():
+        pages = list(map(Page, htmls))
+        votes = collections.Counter(path for page in pages if (path := page.best_path()) is not None)
+        needed, sayings = max(2, 0.2 * votes.total()), collections.defaultdict(list)
+        for article, boxes in map(Page.boxes, pages):
+            for box, says in boxes.items():
+                sayings[box].append((article, says))
+        furniture = []
+        for box, own in sorted(sayings.items()):
+            n_repeats = sum(n for n in collections.Counter(says for _, says in set(own)).values() if n > 1)
+            if len(own) >= needed and n_repeats >= max(3, 0.8 * len(set(own))):
+                furniture.append(box)
+        paths = sorted((path for path in votes if votes[path] >= needed), key=lambda path: (-votes[path], path))
+        expected.append((host, len(pages), paths, furniture))
+        texts += [(html, page.text(paths, furniture)) for html, page in zip(htmls, pages)]
+
+    pages = frame(either, [(0, f"http://{host}/", html) for host, htmls in hosts.items() for html in htmls], PAGES)
+    assert {len(row[2]) for row in expected} >= {0, 1, 2} and {len(row[3]) for row in expected} >= {0, 2}
+    assert_same_rows(consensus_paths(pages).df, expected)
+    assert_same_rows(extract_main_text(pages).select("html", "text"), texts)
+
+
 @pytest.mark.concurrent
 def test_odd_rows(either):
     long = prose(50_000, 0)

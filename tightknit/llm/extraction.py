@@ -2,7 +2,9 @@
 
 Each page votes for the generalised tag-class path of its best container. Pages of one host share a template, so
 the winning paths also find the article where a page alone would be misled, as by a short text beside a long list
-of unmarked comments. Only votes are shuffled, summed on the map side, so a large host is no hot key.
+of unmarked comments. Each page also reports a hash of the text in every named box inside that container. A box that
+says the same in different articles is the host's furniture, whatever it is called. Only these ballots are shuffled,
+summed on the map side, so a large host is no hot key.
 """
 
 from __future__ import annotations
@@ -14,46 +16,84 @@ from pyspark.sql import functions as F
 from tightknit.llm.frames import text_function, unused_name, workspace
 from tightknit.llm.kernels.containers import Page
 from tightknit.llm.urls import url_host
-from tightknit.plans.joins import hot_keys, lookup, stage_counts
+from tightknit.plans.joins import hot_keys, lookup, stage_counts, union
 from tightknit.plans.staging import Sized, stage
 
+# A box is furniture if this many of the different articles that have it, and this share, repeat another's text there.
+MIN_REPEATS = 3
+REPEAT_SHARE = 0.8
+
+_BALLOT = pa.struct(
+    {"path": pa.string(), "article": pa.string(), "boxes": pa.list_(pa.struct({"box": pa.string(), "says": pa.string()}))}
+)
+
 
 def extract_main_text(pages: DataFrame, min_share: float = 0.2, min_votes: int = 2) -> DataFrame:
     """Add ``text``, the article of each row ``(url, html)`` with one line per block, and its length ``n_chars``.
 
-    A page uses the most voted of its host's ``consensus_paths`` that it has. Without any, and without a host, as for
-    a null url, it uses its own best container. Null or textless html gives the empty text. Repeated rows each vote
-    and each get their text. Other columns pass through.
+    A page uses the most voted of its host's ``consensus_paths`` that holds text on it, less the host's furniture.
+    Without any, and without a host, as for a null url, it uses its own best container. Null or textless html gives the
+    empty text, and an empty table no rows. Pages of any length are read whole, in time and memory in proportion to
+    it. Repeated rows each vote and each get their text. Other columns pass through, but those two names are replaced.
     """
     with workspace(pages.sparkSession) as keep:
         winners = consensus_paths(pages, min_share, min_votes)
         keep(winners.df)
-    names = {name: unused_name(pages, name) for name in ("host", "paths")}
-    winners, (host, paths) = winners.renamed(names), names.values()
+    names = {name: unused_name(pages, name) for name in ("host", "paths", "furniture")}
+    winners, (host, *learned) = winners.renamed(names), names.values()
     large_hosts = hot_keys(winners.select(host, "n_pages"), "n_pages")
-    guided = lookup(pages.withColumn(host, url_host("url")), winners.select(host, paths), [host], "left", large_hosts)
-    text = text_function(_texts, "string")(F.make_valid_utf8("html"), paths)
-    return guided.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).drop(host, paths)
+    located = pages.withColumn(host, url_host("url"))
+    guided = lookup(located, winners.select(host, *learned), [host], "left", large_hosts)
+    text = text_function(_texts, "string")(F.make_valid_utf8("html"), *learned)
+    return guided.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).drop(host, *learned)
 
 
 def consensus_paths(pages: DataFrame, min_share: float = 0.2, min_votes: int = 2) -> Sized:
-    """``(host, n_pages, paths)``: the paths with ``min_share`` of a host's votes, by votes and then by name."""
-    best_path = text_function(_best_paths, "string")(F.make_valid_utf8("html"))
-    ballots = pages.select(url_host("url").alias("host"), best_path.alias("path"))
+    """``(host, n_pages, paths, furniture)``: the winning containers, by votes and then by name, and the boxes to drop.
+
+    Both need ``min_votes`` pages and ``min_share`` of the host's pages with text, which keeps the two lists short.
+    """
+    ballots = stage(_ballots(pages)).df
     votes = stage(ballots.groupBy("host", "path").count()).df
     n_votes = F.expr("sum(count) FILTER (WHERE path IS NOT NULL) AS n_votes")
     hosts = stage_counts(votes.groupBy("host").agg(F.sum("count").alias("n_pages"), n_votes), "n_pages")
-    votes = lookup(votes, hosts, ["host"], hot=hot_keys(hosts.select("host", "n_pages"), "n_pages"))
-    needed = F.greatest(F.lit(min_votes), min_share * F.col("n_votes"))
-    wins = (F.col("host") != "") & F.isnotnull("path") & (F.col("count") >= needed)
-    ranked = F.sort_array(F.collect_list(F.when(wins, F.struct(-F.col("count"), "path"))))
-    return stage_counts(votes.groupBy("host", "n_pages").agg(ranked["path"].alias("paths")), "n_pages")
+    large_hosts = hot_keys(hosts.select("host", "n_pages"), "n_pages")
+    votes = lookup(union([votes, _repeating_boxes(ballots)]), hosts, ["host"], hot=large_hosts)
+    wins = (F.col("host") != "") & (F.col("count") >= F.greatest(F.lit(min_votes), min_share * F.col("n_votes")))
+    ranked = F.sort_array(F.collect_list(F.when(wins & F.isnotnull("path"), F.struct(-F.col("count"), "path"))))
+    furniture = F.sort_array(F.collect_list(F.when(wins, F.col("box")))).alias("furniture")
+    return stage_counts(votes.groupBy("host", "n_pages").agg(ranked["path"].alias("paths"), furniture), "n_pages")
+
+
+def _ballots(pages: DataFrame) -> DataFrame:
+    """``(host, path, article, boxes)`` for each page, with hashes for the article's name and for what a box says."""
+    ballot = text_function(_marked, "path string, article string, boxes array<struct<box: string, says: string>>")
+    return pages.select(url_host("url").alias("host"), ballot(F.make_valid_utf8("html")).alias("ballot")).selectExpr(
+        "host",
+        "ballot.path",
+        "xxhash64(ballot.article) AS article",
+        "transform(ballot.boxes, own -> struct(own.box AS box, xxhash64(own.says) AS says)) AS boxes",
+    )
+
+
+def _repeating_boxes(ballots: DataFrame) -> DataFrame:
+    """``(host, box, count)``: the boxes whose texts repeat across articles, with their pages."""
+    sayings = ballots.select("host", "article", F.inline("boxes")).groupBy("host", "box", "says")
+    sayings = sayings.agg(F.count("*").alias("n_pages"), F.count_distinct("article").alias("n_articles"))
+    boxes = sayings.groupBy("host", "box").agg(
+        F.sum("n_pages").alias("count"),
+        F.sum("n_articles").alias("n_articles"),
+        F.expr("sum(n_articles) FILTER (WHERE n_articles > 1) AS n_repeats"),
+    )
+    needed = F.greatest(F.lit(MIN_REPEATS), REPEAT_SHARE * F.col("n_articles"))
+    return boxes.where(F.col("n_repeats") >= needed).select("host", "box", "count")
 
 
-def _best_paths(htmls: pa.Array) -> pa.Array:
-    return pa.array([Page(html).best_path() for html in htmls.to_pylist()], pa.string())
+def _marked(htmls: pa.Array) -> pa.Array:
+    judged = ((page.best_path(), *page.boxes()) for page in map(Page, htmls.to_pylist()))
+    return pa.array([(path, article, list(boxes.items())) for path, article, boxes in judged], _BALLOT)
 
 
-def _texts(htmls: pa.Array, paths: pa.Array) -> pa.Array:
-    pages = zip(htmls.to_pylist(), paths.to_pylist())
-    return pa.array([Page(html).text(own or ()) for html, own in pages], pa.string())
+def _texts(htmls: pa.Array, paths: pa.Array, furniture: pa.Array) -> pa.Array:
+    pages = zip(htmls.to_pylist(), paths.to_pylist(), furniture.to_pylist())
+    return pa.array([Page(html).text(own or (), boxes or ()) for html, own, boxes in pages], pa.string())

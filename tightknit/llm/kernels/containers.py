@@ -1,54 +1,58 @@
-"""Which parts of one page are furniture, and which of its containers looks most like its article."""
+"""Which container of one page looks most like its article, and what inside it is furniture."""
 
 from __future__ import annotations
 
 import math
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 
 from tightknit.llm.kernels.markup import CONTAINERS, HEADINGS, Element, Markup, plain_text
+from tightknit.llm.kernels.names import Naming, naming_of, step_of
 
 # Elements that never hold an article, and those that are a menu when they hold hardly anything but links.
 _NEVER_CONTENT = frozenset("aside audio button canvas dialog footer label menu nav select svg template video".split())
 _MAYBE_MENU = CONTAINERS | {"ul", "ol", "p"}
 
-# Words in a class, id or role that mark the furniture of a page, and those that mark its article.
-_FURNITURE = frozenset(
-    """ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies copyright dialog discussion footer gdpr login masthead menu modal
-    nav navbar navigation newsletter notice pager pagination popup promo recommended related replies reply respond
-    share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
-)
-_ARTICLE = frozenset("article content entry main post story".split())
+# Elements that a template may put into every article, if they have a name to tell them by.
+_MAYBE_BOX = (_MAYBE_MENU - {"td"}) | {"figure", "table"}
 
-# Words of class names that describe a state or a topic, like has-sidebar, and not the element.
-_QUALIFIERS = frozenset("category has is no tag with without".split())
-
-_NAME_PARTS = re.compile(r"[A-Z]?[a-z]+\d*(?![a-z\d])|[A-Z]+(?![a-z\d])|[A-Za-z\d]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _DIGITS = re.compile(r"\d+")
+_LETTER = re.compile(r"[^\W\d_]")
+_UNNAMED = Naming()
 
 # The part of a container's score that its parent inherits. Two children of equal score make the parent win.
 _INHERITED = 0.7
 
+# What text counts for inside an element that may be furniture.
+_DOUBTED = 0.1
+
+Block = list[tuple[str, Element]]
+
 
 class Page:
-    """A page without its furniture. Containers with one generalised tag-class path share a number; 0 is the body."""
+    """A judged page. Containers with one generalised tag-class path share a number; 0 is the body.
+
+    Only what cannot be the article is hidden at once. Elements that are merely *doubted* compete with a lower score,
+    and go only if the article turns out to lie elsewhere.
+    """
 
     def __init__(self, html: str | None):
         self._markup = Markup(html or "")
         self._body, *self._elements = self._markup.elements
-        self._in_links = self._inside(("a",))
-        self._words = {element: _name_words(element) for element in self._elements if element.attributes}
+        in_code = self._inside(lambda element: element.tag in ("pre", "code"))
+        self._names = {at: naming_of(at) for at in self._elements if at.attributes and at not in in_code}
+        self._in_links = self._links_outside_sentences()
+        self._doubted: set[Element] = set()
         self._numbers: dict[tuple[int, str], int] = {}
-        self._hide_furniture()
+        self._judge_elements()
         self._number_paths()
+        self._core, self._best = self._best_containers()
 
     def best_path(self) -> str | None:
         """The path of the container that scores highest, or None if the page has no text outside links."""
-        path = self._best_container()
-        if path is None:
+        if (path := self._best) is None:
             return None
         steps, links = [], [None, *self._numbers]
         while path:
@@ -56,123 +60,191 @@ class Page:
             steps.append(step)
         return " ".join(reversed(steps))
 
-    def text(self, paths: Sequence[str] = ()) -> str:
-        """The blocks under the first of the paths that the page has, or else under its own best container."""
-        chosen = next((number for number in map(self._find, paths) if number is not None), None)
-        inside = {self._best_container() if chosen is None else chosen}
-        for (parent, _), number in self._numbers.items():
-            if parent in inside:
-                inside.add(number)
-        blocks = ([run for run, at in block if at.path in inside and not at.hidden] for block in self._markup.blocks)
-        return "\n".join(filter(None, map(plain_text, filter(None, blocks))))
+    def boxes(self) -> tuple[str, dict[str, str]]:
+        """A name for the article, and the text under each named path inside it that does not hold its longest block.
+
+        The name is the first heading or else the longest block, so that copies of one article can count once. A text
+        belongs to its innermost box, and headings to none.
+        """
+        box_of: dict[Element, Element] = {}
+        within = self._paths_under(self._best)
+        for element in self._elements:
+            if element.parent.path in within and _box_path(element):
+                box_of[element] = element
+            elif element.parent in box_of:
+                box_of[element] = box_of[element.parent]
+        if not box_of or not (blocks := self._blocks(self._best)):
+            return "", {}
+        longest, runs = max(blocks, key=lambda block: sum(len(run) for run, _ in block)), defaultdict(list)
+        for block in blocks:
+            if (box := box_of.get(block[0][1])) and not _heading_of(block):
+                runs[_box_path(box)].append(_text_of(block))
+        for holder in self._around([longest[0][1]]):
+            runs.pop(_box_path(holder), None)
+        name = _text_of(next(filter(_heading_of, blocks), longest))
+        return name, {path: text for path, own in runs.items() if (text := " ".join(filter(None, own)))}
 
-    def _hide_furniture(self) -> None:
-        """Hide elements by tag, by name and by links. A mere wrapper is spared, like a form around the page."""
+    def text(self, paths: Sequence[str] = (), furniture: Collection[str] = ()) -> str:
+        """The blocks under the first of the paths that holds any, or else under the page's own best container.
+
+        ``furniture`` names the ``boxes`` whose own text is to be left out.
+        """
+        for path in dict.fromkeys([*map(self._find, paths), self._best]):
+            if text := "\n".join(filter(None, map(_text_of, self._blocks(path, furniture)))):
+                return text
+        return ""
+
+    def _blocks(self, path: int | None, furniture: Collection[str] = ()) -> list[Block]:
+        """What is left of the blocks under a path. Whatever holds that container, or the page's core, stays."""
+        within, gone = self._paths_under(path), set()
+        if within and self._doubted:
+            spared = self._around(at for at in self._elements if at.tag in CONTAINERS and at.path in (path, self._core))
+            gone = self._inside((self._doubted - spared).__contains__)
+        boxed = set()
+        for element in self._elements if furniture else ():
+            own = _box_path(element) if element.parent.path in within else None
+            if own in furniture if own else element.parent in boxed:
+                boxed.add(element)
+        gone |= boxed
+        kept = ([(run, at) for run, at in block if at.path in within and at not in gone] for block in self._markup.blocks)
+        return list(filter(None, kept))
+
+    def _judge_elements(self) -> None:
+        """Hide or doubt elements by tag, by name and by links. A mere wrapper is spared, like a form around the page."""
         n_chars, n_link_chars, n_links = Counter(), Counter(), Counter()
+        for element in self._elements:
+            element.hidden = element.parent.hidden or element.tag in _NEVER_CONTENT or _is_invisible(element)
         for element in reversed(self._elements):
-            n_chars[element] += element.n_chars
+            n_chars[element] += 0 if element.hidden else element.n_chars
             n_chars[element.parent] += n_chars[element]
-            if element.tag == "a":
+            if element.tag == "a" and element in self._in_links:
                 n_links[element], n_link_chars[element] = 1, n_chars[element]
-            if element in n_links:
+            if element in n_links and not element.hidden:
                 n_links[element.parent] += n_links[element]
                 n_link_chars[element.parent] += n_link_chars[element]
 
-        half, in_articles = (n_chars[self._body] + self._body.n_chars) / 2, self._inside(("article", "main"))
-        wrappers = self._around("main") | {element for element in self._around("h1") if n_chars[element] > half}
+        half = (n_chars[self._body] + self._body.n_chars) / 2
+        in_articles = self._inside(lambda element: element.tag in ("article", "main"))
+        headline, first_heading = self._headings()
+        declared = [at for at in self._elements if at.tag in ("article", "main") and not at.hidden]
+        declared = [at for at in declared if at.tag == "main" or not self._names.get(at, _UNNAMED).furniture]
+        around_article, around_heading = self._around([headline, *declared[:1]]), self._around([first_heading])
         for element in self._elements:
-            if element.parent.hidden or element.tag in _NEVER_CONTENT or _is_invisible(element):
+            name = self._names.get(element, _UNNAMED)
+            is_header = (element.tag == "header" or (name.header and not name.article)) and element not in in_articles
+            is_menu = n_links.get(element, 0) >= 3 and n_link_chars[element] >= 0.75 * n_chars[element]
+            if element.hidden or element.parent.hidden:
+                element.hidden = True
+            elif element in around_article and n_chars[element] > half and not (is_header and declared):
+                continue
+            elif is_header or (is_menu and element.tag in _MAYBE_MENU and element not in around_article):
                 element.hidden = True
-            elif element not in wrappers:
-                words = self._words.get(element, frozenset())
-                is_header = element.tag == "header" or ("header" in words and words.isdisjoint(_ARTICLE))
-                is_menu = n_links.get(element, 0) >= 3 and n_link_chars[element] >= 0.75 * n_chars[element]
-                element.hidden = (
-                    element.tag == "form"
-                    or not words.isdisjoint(_FURNITURE)
-                    or (is_header and element not in in_articles)
-                    or (is_menu and element.tag in _MAYBE_MENU)
-                )
+            elif name.furniture or name.suspect or element.tag == "form":
+                could_be_article = element in around_article or (name.article and element in around_heading)
+                if element.tag == "form":
+                    could_be_article |= element in around_heading or n_chars[element] > max(half, 200)
+                element.hidden = (name.furniture or element.tag == "form") and not could_be_article
+                self._doubted.add(element)
 
     def _number_paths(self) -> None:
         """Numbers in class names vary from page to page, so a path keeps them only where they tell siblings apart."""
-        visible = [element for element in self._elements if not element.hidden]
-        steps = {element: _step(element) for element in visible if element.tag in CONTAINERS}
+        steps = {element: step_of(element) for element in self._elements if element.tag in CONTAINERS}
         spellings = defaultdict(set)
         for element, step in steps.items():
             spellings[element.parent, _DIGITS.sub("", step)].add(step)
-        for element in visible:
-            element.path = element.parent.path
-            if element in steps:
+        for element in self._elements:
+            element.path = -1 if element.hidden else element.parent.path
+            if element in steps and not element.hidden:
                 general = _DIGITS.sub("", steps[element])
                 step = general if len(spellings[element.parent, general]) == 1 else steps[element]
                 element.path = self._numbers.setdefault((element.path, step), len(self._numbers) + 1)
 
-    def _best_container(self) -> int | None:
-        """Score containers by their text outside links, then widen the best to its article or to its headline.
+    def _best_containers(self) -> tuple[int | None, int | None]:
+        """The core, which scores highest by its text outside links, and that widened to its article or its headline.
 
         A path that repeats, as that of readers' comments does, counts only with the root of its repeats.
         """
         parents = [0, *(parent for parent, _ in self._numbers)]
         scores, prose, repeats = ([0] * len(parents) for _ in range(3))
-        named, articles = set(), set()
+        named, articles, trust = set(), set(), {None: 1}
         for element in self._markup.elements:
+            trust[element] = trust[element.parent] * (_DOUBTED if element in self._doubted else 1)
             if not (element.hidden or element in self._in_links):
-                scores[element.path] += element.n_chars
-                prose[element.path] += 0 if element.tag in HEADINGS else element.n_chars
+                scores[element.path] += trust[element] * element.n_chars
+                prose[element.path] += 0 if element.tag in HEADINGS else trust[element] * element.n_chars
                 if element.tag in CONTAINERS:
                     repeats[element.path] += 1
                     if element.tag == "article":
                         articles.add(element.path)
-                    elif element.tag == "main" or not _ARTICLE.isdisjoint(self._words.get(element, ())):
+                    elif element.tag == "main" or self._names.get(element, _UNNAMED).article:
                         named.add(element.path)
         scores = [score / math.sqrt(max(n, 1)) for score, n in zip(scores, repeats)]
         for path in range(len(parents) - 1, 0, -1):
             scores[parents[path]] += _INHERITED * scores[path]
             prose[parents[path]] += prose[path]
-        if not scores[0]:
-            return None
+        if not any(scores):
+            return None, None
 
-        headline = self._headline_path()
+        headline = self._headings()[0].path
         titled = {headline, parents[headline]} - {0}
         weights = [1 + (path in named) + (path in titled) + 3 * (path in articles) for path in range(len(parents))]
         weights[headline] += 2 * (headline > 0 and prose[headline] > 0)
-        outwards = [best := max(range(len(parents)), key=lambda path: scores[path] * weights[path])]
+        outwards = [core := max(range(len(parents)), key=lambda path: scores[path] * weights[path])]
         while outwards[-1]:
             outwards.append(parents[outwards[-1]])
         wider = [path for path in outwards if path in articles]
-        wider += [path for path in outwards if path in titled and prose[path] <= 1.1 * prose[best]]
-        return wider[0] if wider else best
-
-    def _headline_path(self) -> int:
-        """The container of the longest heading that the page's title repeats, or else of the last first-rank one."""
-        best = (0, 0, 0)
-        for place, block in enumerate(self._markup.blocks):
-            element = block[0][1] if block else self._body
-            heading = element if element.tag in HEADINGS else element.parent
-            if heading and heading.tag in HEADINGS and not heading.hidden:
-                text = plain_text([run for run, _ in block])
+        wider += [path for path in outwards if path in titled and prose[path] <= 1.1 * prose[core]]
+        return core, wider[0] if wider else core
+
+    def _headings(self) -> tuple[Element, Element]:
+        """The headline and the first heading, of those not hidden; the body stands in for a missing one.
+
+        The headline is the longest heading that the page's title repeats, or else the last first-rank one.
+        """
+        headline, most, first = self._body, 0, None
+        for block in self._markup.blocks:
+            if (heading := _heading_of(block)) and not heading.hidden:
+                text, first = _text_of(block), first or heading
                 n_in_title = len(text) if text in self._markup.title else 0
-                if n_in_title or heading.tag == "h1":
-                    best = max(best, (n_in_title, place, heading.path))
-        return best[-1]
+                if n_in_title >= most and (n_in_title or heading.tag == "h1"):
+                    headline, most = heading, n_in_title
+        return headline, first or self._body
+
+    def _links_outside_sentences(self) -> set[Element]:
+        """The elements in links, but for those of blocks that have words between links or a full stop after them."""
+        in_links, in_sentences = self._inside(lambda element: element.tag == "a"), []
+        for block in self._markup.blocks:
+            if len(block) > 2 and len(places := [place for place, (_, at) in enumerate(block) if at in in_links]) > 1:
+                between = [(run, at) for run, at in block[places[0] : places[-1]] if at not in in_links]
+                if _LETTER.search(_text_of(between)) or _text_of(block[places[-1] + 1 :]).endswith((".", "!", "?")):
+                    in_sentences += [at for _, at in block]
+        return in_links - self._around(in_sentences)
 
-    def _inside(self, tags: Iterable[str]) -> set[Element]:
-        """The elements with these tags, and all within them."""
+    def _inside(self, is_chosen: Callable[[Element], bool]) -> set[Element]:
+        """The chosen elements, and all within them."""
         found = set()
         for element in self._elements:
-            if element.tag in tags or element.parent in found:
+            if element.parent in found or is_chosen(element):
                 found.add(element)
         return found
 
-    def _around(self, tag: str) -> set[Element]:
-        """The elements with this tag, and all that hold one."""
+    @staticmethod
+    def _around(elements: Iterable[Element]) -> set[Element]:
+        """The elements, and all that hold one."""
         found = set()
-        for element in reversed(self._elements):
-            if element.tag == tag or element in found:
-                found.update((element, element.parent))
+        for element in elements:
+            while element and element not in found:
+                found.add(element)
+                element = element.parent
         return found
 
+    def _paths_under(self, path: int | None) -> set[int]:
+        within = {path} - {None}
+        for (parent, _), number in self._numbers.items():
+            if parent in within:
+                within.add(number)
+        return within
+
     def _find(self, path: str) -> int | None:
         number = 0
         for step in path.split():
@@ -180,23 +252,23 @@ class Page:
         return number
 
 
-def _is_invisible(element: Element) -> bool:
-    attributes = element.attributes
-    return "hidden" in attributes or ("style" in attributes and bool(_INVISIBLE.search(attributes["style"])))
+def _box_path(element: Element) -> str | None:
+    """The last two steps of the generalised path of a named block."""
+    if element.attributes and element.tag in _MAYBE_BOX and (step := step_of(element)) != element.tag:
+        return _DIGITS.sub("", f"{element.parent.tag} {step}")
+    return None
+
 
+def _heading_of(block: Block) -> Element | None:
+    element = block[0][1] if block else None
+    heading = element and (element if element.tag in HEADINGS else element.parent)
+    return heading if heading and heading.tag in HEADINGS else None
 
-def _name_words(element: Element) -> frozenset[str]:
-    """The words in an element's class, id and role."""
-    words = set()
-    for attribute in element.attributes.keys() & ("class", "id", "role"):
-        for name in element.attributes[attribute].split():
-            parts = {part.lower().rstrip("0123456789") for part in _NAME_PARTS.findall(name)}
-            if parts.isdisjoint(_QUALIFIERS):
-                words |= parts
-    return frozenset(words)
 
+def _text_of(block: Block) -> str:
+    return plain_text([run for run, _ in block])
 
-def _step(element: Element) -> str:
-    """A container's tag with its sorted classes, or with its id if it has none."""
-    names = element.attributes.get("class", "").split() or element.attributes.get("id", "").split()
-    return ".".join([element.tag, *sorted(names)])
+
+def _is_invisible(element: Element) -> bool:
+    attributes = element.attributes
+    return "hidden" in attributes or ("style" in attributes and bool(_INVISIBLE.search(attributes["style"])))
