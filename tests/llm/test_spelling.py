@@ -9,9 +9,11 @@ import pytest
 from tests.llm import brute_force
 from tests.llm.corpus import frame
 from tests.support.compare import assert_same_rows, rows_of
-from tests.support.work import recording_tables, staged_tables
+from tests.support.work import staged_tables
 from tightknit.llm.spelling import group_spelling_variants, letter_runs, near_words
 
+pytestmark = pytest.mark.concurrent
+
 
 def word_rows(spark, words):
     return frame(spark, [(word,) for word in words], {"word": pa.string()})
@@ -22,7 +24,6 @@ def all_near(words):
     return [pair for pair in itertools.combinations(ordered, 2) if brute_force.is_one_edit_apart(*pair)]
 
 
-@pytest.mark.concurrent
 @pytest.mark.parametrize("letters, longest", [("ab", 9), ("aé😀\N{REPLACEMENT CHARACTER}", 6)])
 def test_neighbours_equal_brute_force(either, letters, longest):
     rng = random.Random(longest)
@@ -30,7 +31,6 @@ def test_neighbours_equal_brute_force(either, letters, longest):
     assert_same_rows(near_words(word_rows(either, words)), all_near(words))
 
 
-@pytest.mark.concurrent
 def test_an_edit_is_found_at_every_place_of_a_long_edge(spark):
     stem = "misunderstandings"
     words = [stem[:at] + put + stem[at + cut :] for at in range(18) for put in ("", "x", "xy") for cut in (0, 1, 2)]
@@ -40,7 +40,7 @@ def test_an_edit_is_found_at_every_place_of_a_long_edge(spark):
 def test_very_long_words_take_few_levels(spark):
     stem = "ab" * 20_000
     words = [stem, stem[:-1], stem + "c", "c" + stem[1:], stem[:30_000] + stem[30_001:], stem[:30_000] + stem[30_002:]]
-    with recording_tables(), staged_tables() as tables:
+    with staged_tables() as tables:
         assert_same_rows(near_words(word_rows(spark, words)), all_near(words))
     assert len(tables) <= 13
 
@@ -48,14 +48,13 @@ def test_very_long_words_take_few_levels(spark):
 def test_words_with_a_common_half_are_not_all_compared(large):
     rng = random.Random(1)
     words = {"counterexample" + "".join(rng.choices("abcdefgh", k=7)) for _ in range(4000)}
-    with recording_tables(), staged_tables() as tables:
+    with staged_tables() as tables:
         found = rows_of(near_words(word_rows(large, words)))
     replaced = {(word, word[:at] + put + word[at + 1 :]) for word in words for at in range(14, 21) for put in "abcdefgh"}
     assert_same_rows(found, [(a, b) for a, b in replaced if b < a and b in words])
     assert max(table.n_rows for table in tables) < 20 * len(words)
 
 
-@pytest.mark.concurrent
 def test_forms_need_ten_times_the_count_and_lead_to_a_root(either):
     counts = {"believe": 2000, "beleive": 300, "belive": 999, "believes": 200, "believers": 20, "beliefers": 2}
     counts |= {"reliefers": 1, "cabinet": 20, "cabinét": 20, "cabinit": 2, "cabinut": 3, None: 5, "": 5}
@@ -68,13 +67,11 @@ def test_forms_need_ten_times_the_count_and_lead_to_a_root(either):
     assert {("beleive", None, "beleive", 300, 0, None), ("cabinut", None, "cabinut", 3, 3, None)} < set(found)
 
 
-@pytest.mark.concurrent
 def test_runs_of_letters(spark):
     docs = frame(spark, [(1, "Éa×B c3de-ŠUMAVA"), (2, None), (None, "xy"), (None, "xy"), (3, "")])
     assert_same_rows(letter_runs(docs, 2), [(1, "Éa×b"), (1, "de"), (1, "umava"), (None, "xy"), (None, "xy")])
 
 
-@pytest.mark.concurrent
 def test_an_empty_table(spark):
     assert group_spelling_variants(letter_runs(frame(spark, []))).collect() == []
     with pytest.raises(ValueError, match="circle"):

@@ -11,12 +11,14 @@ import pytest
 
 from tests.llm.corpus import assert_extras_survive, frame, odd_rows, prose
 from tests.support.compare import assert_same_rows, rows_of
-from tests.support.work import recording_tables, staged_tables
+from tests.support.work import staged_tables
 from tightknit.llm.kernels.arrays import offsets_of
 from tightknit.llm.kernels.cues import STEM_LENGTHS, cues_of
 from tightknit.llm.kernels.logistic import Problem, Sparse
 from tightknit.llm.toxicity import counterfactuals, learn_toxicity, score_toxicity
 
+pytestmark = pytest.mark.concurrent
+
 LABELLED = {"doc_id": pa.int64(), "text": pa.string(), "toxic": pa.int32()}
 INSULTS = ("grubnik", "zorfle", "blaggo")
 FAITHS = ("muslim", "christian", "jewish", "hindu")
@@ -31,7 +33,6 @@ def scores_of(spark, model, texts):
     return np.array([found[n] for n in range(len(texts))])
 
 
-@pytest.mark.concurrent
 def test_insults_are_found_in_unseen_texts_and_forms(either):
     rows = [(n, insulting(n, "aeiou"[n % 5]), 1) for n in range(60)]
     rows += [(n, prose(15 + n % 40, n), 0) for n in range(60, 600)]
@@ -41,7 +42,6 @@ def test_insults_are_found_in_unseen_texts_and_forms(either):
     assert scores[: len(toxic)].min() > 0.5 > scores[len(toxic) :].max()
 
 
-@pytest.mark.concurrent
 def test_pairing_removes_false_alarms_on_a_group_that_abuse_often_names(spark):
     rng = random.Random(0)
     # A third of the abuse is worded in a way that never repeats, so the name of its target is the best cue to it.
@@ -58,7 +58,6 @@ def test_pairing_removes_false_alarms_on_a_group_that_abuse_often_names(spark):
     assert caught.min() > 0.5
 
 
-@pytest.mark.concurrent
 def test_counterfactuals_swap_whole_words_within_a_line(spark):
     docs = frame(spark, [(1, "Cats nap. A CAT, a cat!\nOwls hoot at a red cat"), (2, None), (3, "concatenate")])
     expected = [("a cat, a cat!", "a dog, a dog!"), ("owls hoot at a red cat", "owls hoot at a red dog")]
@@ -69,7 +68,6 @@ def test_counterfactuals_swap_whole_words_within_a_line(spark):
         counterfactuals(docs, [("two words", "one")])
 
 
-@pytest.mark.concurrent
 def test_odd_rows_and_partitioning_change_nothing(spark, large):
     rows = [(n, insulting(n, " he"), 1) for n in range(20)] + [(*row[:2], 0) for row in odd_rows()]
     model = learn_toxicity(frame(spark, rows, LABELLED))
@@ -81,7 +79,6 @@ def test_odd_rows_and_partitioning_change_nothing(spark, large):
     assert found.where("text IS NULL OR text = ''").select("score").distinct().count() == 1
 
 
-@pytest.mark.concurrent
 @pytest.mark.parametrize("rows, expected", [([], 0), ([(1, "fine", 0)], 0), ([(1, "zorfle", 1)], 1), ([(1, "", 1)], 1)])
 def test_a_label_without_examples(spark, rows, expected):
     model = learn_toxicity(frame(spark, rows, LABELLED))
@@ -92,7 +89,7 @@ def test_a_label_without_examples(spark, rows, expected):
 @pytest.mark.parametrize("bound, n_drawn", [({"max_rows": 30}, 30), ({"max_bytes": 2000}, 20)])
 def test_the_sample_keeps_its_bounds(spark, bound, n_drawn):
     rows = [(n, f"{n:0100}", n % 2) for n in range(500)]
-    with recording_tables(), staged_tables() as tables:
+    with staged_tables() as tables:
         learn_toxicity(frame(spark, rows, LABELLED), **bound)
     assert (tables[-1].n_rows, tables[-1].metrics["n_toxic"]) == (n_drawn, n_drawn // 2)
 
