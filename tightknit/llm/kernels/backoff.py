@@ -1,25 +1,92 @@
-"""Words and character n-grams of a batch of texts: counting them by language, and scoring with their frequencies."""
+"""Words and character n-grams of a batch of texts: counting them by language, and scoring with their gains.
+
+A feature's *gain* in a language is how far its log10 frequency there lies above that of an unseen feature, in whole
+``UNIT``s. A language that lacks the feature gains nothing, so the model is sparse, and sums are exact in any order.
+"""
 
 from __future__ import annotations
 
-import unicodedata
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tightknit.llm.kernels.arrays import mix, offsets_of, owners, ranges, segment_sums, to_structs, window_hashes
-from tightknit.llm.kernels.words import Words, text_chunks
+from tightknit.llm.kernels.arrays import (
+    combine,
+    from_lists,
+    mix,
+    offsets_of,
+    owners,
+    ranges,
+    segment_sums,
+    to_lists,
+    to_structs,
+    window_hashes,
+)
+from tightknit.llm.kernels.letters import letter_runs, padded
+from tightknit.llm.kernels.words import Words, text_chunks, text_slices
 
 UNDETERMINED = "und"
+UNIT = 1e-6
 
 # The ``order`` of a whole word. Character n-grams have the orders from 1 on.
 WORD = 0
 
 # Work is done once per distinct word of a chunk, so large chunks pay.
-VOCABULARY_BYTES = 8 << 20
+VOCABULARY_BYTES = 6 << 20
+
+# Most cells of letters by languages that are scored at once.
+_CELLS = 1 << 20
+
+
+@dataclass(frozen=True)
+class Gains:
+    """Entries ``(feature, language, gain)`` in the order of their features, which are hashes."""
+
+    features: np.ndarray
+    languages: np.ndarray
+    gains: np.ndarray
+    n_languages: int
+
+    def means(self, features: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each run of features: the mean gains of its known ones, rounded down, and whether there are any."""
+        starts = np.searchsorted(self.features, features)
+        n_entries = np.searchsorted(self.features, features, side="right") - starts
+        entries, n_known = ranges(starts, n_entries), segment_sums(n_entries > 0, offsets_of(sizes))
+        sums = np.zeros((len(sizes), self.n_languages), np.int64)
+        cells = np.repeat(owners(sizes) * self.n_languages, n_entries) + self.languages[entries]
+        np.add.at(sums.ravel(), cells, self.gains[entries].astype(np.int64))
+        return sums // np.maximum(n_known, 1)[:, None], n_known > 0
+
+    def of_words(self, words: pa.Array, orders: Iterable[int]) -> tuple[np.ndarray, np.ndarray]:
+        """Each word's gains at the first of the orders that knows it, a row per language, and whether none does."""
+        gains, is_open = np.zeros((self.n_languages, len(words)), np.int32), np.ones(len(words), bool)
+        for order in orders:
+            unseen = np.flatnonzero(is_open)
+            spelled = words.take(unseen)
+            for some in text_slices(spelled, _CELLS // max(self.n_languages, 1)):
+                means, is_known = self.means(*features_of(spelled[some], order))
+                gains[:, unseen[some]], is_open[unseen[some]] = means.T, ~is_known
+        return gains, is_open
+
+
+def features_of(words: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of the words, or of their n-grams between two spaces, and how many each has. A lone space is none."""
+    if order == WORD:
+        return Words(words).hashes().view(np.int64), np.ones(len(words), np.int64)
+    (letters, starts, sizes), margin = padded(words), int(order == 1)
+    n_grams = np.maximum(sizes - order + 1 - 2 * margin, 0)
+    grams = window_hashes(letters, order)[ranges(starts + margin, n_grams)]
+    return combine(grams, mix(np.array([order]))).view(np.int64), n_grams
+
+
+def feature_lists(words: pa.Array, order: int) -> pa.Array:
+    """``features_of`` as a list column."""
+    features, sizes = features_of(words, order)
+    return to_lists(features, offsets_of(sizes))
 
 
 def count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -27,7 +94,7 @@ def count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in text_chunks(batches, VOCABULARY_BYTES):
         for lang in pc.unique(chunk["lang"]):
             tokens, codes = Words(chunk["text"].filter(pc.equal(chunk["lang"], lang))).vocabulary()
-            words = _letter_runs(tokens)
+            words = letter_runs(tokens)
             counts = pa.table({"word": words.strings(), "n": np.repeat(np.bincount(codes), words.counts)})
             counts = counts.group_by("word", use_threads=False).aggregate([("n", "sum")])
             columns = {"lang": pa.repeat(lang, len(counts)), "word": counts["word"], "n": counts["n_sum"]}
@@ -39,92 +106,48 @@ def count_features(batches: Iterable[pa.RecordBatch], max_order: int) -> Iterato
     for batch in batches:
         for lang in pc.unique(batch["lang"]):
             own = batch.filter(pc.equal(batch["lang"], lang))
-            counts = own["n"].to_numpy()
-            yield _feature_counts(lang, WORD, Words(own["word"]).hashes(), counts)
-            letters, starts, sizes = _padded(own["word"])
-            for order in range(1, max_order + 1):
-                grams, n_grams = _grams(letters, starts, sizes, order)
-                yield _feature_counts(lang, order, grams, np.repeat(counts, n_grams))
-
-
-class Scorer:
-    """Names languages. ``tables`` holds, by order, the features and their log10 frequencies, a row per language."""
-
-    def __init__(self, languages: list[str], tables: list[tuple[np.ndarray, np.ndarray]]):
-        self._names = pa.array([*languages, UNDETERMINED])
-        self._features = [pd.Index(features) for features, _ in tables]
-        self._weights = [weights for _, weights in tables]
-
-    def identify(self, texts: pa.Array) -> pa.Array:
-        """``(lang_pred, score)`` for each text."""
-        n_languages = len(self._names) - 1
-        best, score = np.full(len(texts), n_languages), np.zeros(len(texts))
-        lettered = pc.match_substring_regex(texts, r"\p{L}").fill_null(False).to_numpy(zero_copy_only=False)
-        if n_languages and lettered.any():
-            means = self._mean_scores(texts)[:, lettered]
-            best[lettered] = means.argmax(axis=0)
-            score[lettered] = 1 / (10 ** (means - means.max(axis=0))).sum(axis=0)
-        return to_structs(lang_pred=self._names.take(best), score=score)
-
-    def _mean_scores(self, texts: pa.Array) -> np.ndarray:
-        """The mean over each text's words, a row per language."""
-        spaced = Words(texts)
-        tokens, codes = spaced.vocabulary()
-        words = _letter_runs(tokens)
-        per_token = [segment_sums(scores, words.offsets) for scores in self._word_scores(words)]
-        sums = np.array([segment_sums(scores[codes], spaced.offsets) for scores in per_token])
-        return sums / np.maximum(segment_sums(words.counts[codes], spaced.offsets), 1)
-
-    def _word_scores(self, words: Words) -> np.ndarray:
-        """A known word scores by itself, any other by the mean of its longest n-grams that some language knows."""
-        scores = np.zeros((len(self._names) - 1, len(words)), np.float32)
-        rows = self._features[WORD].get_indexer(words.hashes().view(np.int64))
-        scores[:, rows >= 0] = self._weights[WORD][:, rows[rows >= 0]]
-        unseen = np.flatnonzero(rows < 0)
-        letters, starts, sizes = _padded(words.strings().take(unseen))
-        for order in range(len(self._features) - 1, WORD, -1):
-            grams, n_grams = _grams(letters, starts, sizes, order)
-            rows = self._features[order].get_indexer(grams.view(np.int64))
-            n_known = np.bincount(owners(n_grams)[rows >= 0], minlength=len(unseen))
-            found, rows = n_known > 0, rows[rows >= 0]
-            for own, weights in zip(scores, self._weights[order]):
-                own[unseen[found]] = segment_sums(weights[rows], offsets_of(n_known[found])) / n_known[found]
-            letters = letters[ranges(starts[~found], sizes[~found])]
-            unseen, sizes = unseen[~found], sizes[~found]
-            starts = offsets_of(sizes)[:-1]
-        return scores
-
-
-def _letter_runs(tokens: pa.Array) -> Words:
-    """The lower-cased runs of letters and combining marks in each token."""
-    points = _code_points("\n".join(tokens.to_pylist()))
-    table = np.full(int(points.max(initial=ord("\n"))) + 1, ord(" "), np.uint32)
-    table[ord("\n")] = ord("\n")
-    for point in np.flatnonzero(np.bincount(points)).tolist():
-        if unicodedata.category(chr(point))[0] in "LM":
-            table[point] = ord(chr(point).lower()[0])
-    lines = pa.array([table[points].tobytes().decode("utf-32-le")])
-    return Words(pc.split_pattern(lines, "\n").flatten()[: len(tokens)])
-
-
-def _padded(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The hashed characters of the words, each between two spaces, with each word's start and size."""
-    sizes = pc.utf8_length(words).to_numpy().astype(np.int64) + 2
-    return mix(_code_points(f" {'  '.join(words.to_pylist())} ")), offsets_of(sizes)[:-1], sizes
-
-
-def _grams(letters: np.ndarray, starts: np.ndarray, sizes: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hashed n-grams of padded words, and how many each has. A space alone says nothing, and is none."""
-    padding = int(order == 1)
-    n_grams = np.maximum(sizes - order + 1 - 2 * padding, 0)
-    return window_hashes(letters, order)[ranges(starts + padding, n_grams)], n_grams
-
-
-def _code_points(text: str) -> np.ndarray:
-    return np.frombuffer(text.encode("utf-32-le"), np.uint32)
-
-
-def _feature_counts(lang: pa.Scalar, order: int, hashes: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-    codes, features = pd.factorize(hashes.view(np.int64))
-    labels = {"lang": pa.repeat(lang, len(features)), "order": np.full(len(features), order, np.int32)}
-    return pa.record_batch({**labels, "feature": features, "n": np.bincount(codes, counts).astype(np.int64)})
+            for order in range(max_order + 1):
+                hashes, sizes = features_of(own["word"], order)
+                codes, features = pd.factorize(hashes)
+                counts = np.bincount(codes, np.repeat(own["n"].to_numpy(), sizes)).astype(np.int64)
+                labels = {"lang": pa.repeat(lang, len(features)), "order": np.full(len(features), order, np.int32)}
+                yield pa.record_batch({**labels, "feature": features, "n": counts})
+
+
+def sum_gains(texts: pa.Array, model: Gains, orders: Iterable[int], list_open: bool) -> pa.Array:
+    """``(n_words, sums, open)`` for each text: its words, their gains by language, and those that no order knows.
+
+    ``open`` lists ``(word, n)``, and only if asked. A text without a letter has no words.
+    """
+    spaced = Words(pc.if_else(pc.match_substring_regex(texts, r"\p{L}"), texts, None))
+    tokens, codes = spaced.vocabulary()
+    runs = letter_runs(tokens)
+    words, numbers = runs.vocabulary()
+    numbers = numbers[ranges(runs.offsets[codes], runs.counts[codes])]
+    n_words = segment_sums(runs.counts[codes], spaced.offsets)
+
+    gains, is_open = model.of_words(words, orders)
+    sums = np.array([segment_sums(own[numbers], offsets_of(n_words)) for own in gains], np.int64)
+    listed = np.flatnonzero((is_open & list_open)[numbers])
+    holders = np.searchsorted(np.cumsum(n_words), listed, side="right")
+    cells, counts = np.unique(holders << 32 | numbers[listed], return_counts=True)
+    unknown = to_structs(word=words.take(cells & 0xFFFFFFFF), n=counts)
+    return to_structs(
+        n_words=n_words,
+        sums=to_lists(sums.T.ravel(), model.n_languages * np.arange(len(texts) + 1)),
+        open=to_lists(unknown, offsets_of(np.bincount(cells >> 32, minlength=len(texts)))),
+    )
+
+
+def name_languages(sums: pa.Array, n_words: pa.Array, languages: list[str]) -> pa.Array:
+    """``(lang_pred, score, margin)`` from each text's summed gains."""
+    n_words = n_words.to_numpy()
+    means = from_lists(sums)[0].to_numpy().reshape(len(n_words), len(languages)) * UNIT / np.maximum(n_words, 1)[:, None]
+    best, score, margin = np.full(len(n_words), len(languages)), np.zeros(len(n_words)), np.zeros(len(n_words))
+    if languages:
+        named = n_words > 0
+        # A language that knows nothing gains 0. It is the runner-up where there is no other.
+        second, first = np.sort(np.pad(means[named], ((0, 0), (1, 0))))[:, -2:].T
+        best[named], margin[named] = means[named].argmax(axis=1), first - second
+        score[named] = 1 / (10 ** (means[named] - first[:, None])).sum(axis=1)
+    return to_structs(lang_pred=pa.array([*languages, UNDETERMINED]).take(best), score=score, margin=margin)

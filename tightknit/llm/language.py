@@ -3,6 +3,10 @@
 A word that some language knows scores its log frequency in each language. Any other word falls back to its longest
 character n-grams that some language knows. The language with the highest mean over a text's words wins. See
 Jauhiainen, Lindén and Jauhiainen, "HeLI, a word-based backoff method for language identification" (2016).
+
+The model is a sparse table of every word and n-gram that was seen, for any number of languages. If it is small enough
+it is broadcast, and texts are scored without a shuffle. Otherwise only its most frequent words are, and the other words
+back off through joins. Both ways add the same whole numbers, so they give the same rows.
 """
 
 from __future__ import annotations
@@ -12,77 +16,180 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tightknit.llm.frames import text_function, with_fields, workspace
-from tightknit.llm.kernels.backoff import VOCABULARY_BYTES, Scorer, count_features, count_words
-from tightknit.plans.joins import lookup
-from tightknit.plans.staging import stage
+from tightknit.llm.frames import text_function, unused_name, with_fields, workspace
+from tightknit.llm.kernels.backoff import (
+    UNIT,
+    VOCABULARY_BYTES,
+    WORD,
+    Gains,
+    count_features,
+    count_words,
+    feature_lists,
+    name_languages,
+    sum_gains,
+)
+from tightknit.plans.joins import NO_SKEW, fits_broadcast, hot_keys, lookup, stage_counts, union
+from tightknit.plans.staging import Sized, stage
+from tightknit.settings import BROADCAST_BYTES
+
+# An unseen feature scores as if the language with most features of its kind had it this many times.
+UNSEEN_COUNT = 0.5
+
+# What an entry of ``Gains`` takes: a hash, the number of a language and a gain.
+_ENTRY_BYTES = 16
+
+# Most cells of words by languages that a task holds. A text has at most one distinct word in three bytes.
+_TASK_CELLS = 20_000_000
+
+_VERDICT = "lang_pred string, score double, margin double"
+_SUMS = "n_words long, sums array<long>, open array<struct<word: string, n: long>>"
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The sorted languages and, for words and then each n-gram length, features with their log10 frequencies."""
+    """The sorted languages, and the stored ``(order, feature, language, gain)``, where a language is its place."""
 
     languages: list[str]
-    tables: list[tuple[np.ndarray, np.ndarray]]
+    entries: Sized
+    max_order: int
 
+    @property
+    def orders(self) -> list[int]:
+        """The kinds of features, in the order in which a word tries them."""
+        return [WORD, *range(self.max_order, 0, -1)]
 
-def learn_languages(
-    labelled: DataFrame, max_order: int = 5, min_frequency: float = 2e-6, max_bytes: int = 256 << 20
-) -> LanguageModel:
-    """Count the words and n-grams of all rows ``(text, lang)``. Rows with a null in either teach nothing.
 
-    A language knows the features that make up at least ``min_frequency`` of their kind in it, so the model is
-    bounded by the number of languages and not by the corpus. It is measured before it is fetched, and one of more
-    than ``max_bytes`` is refused. A repeated row counts each time.
+def learn_languages(labelled: DataFrame, max_order: int = 5) -> LanguageModel:
+    """Count all words and n-grams of all rows ``(text, lang)``, and keep every one of them.
+
+    Rows with a null in either column teach nothing, so an empty table gives a model without languages. A repeated row
+    counts each time. Features are known by 64-bit hashes.
     """
     rows = labelled.select(F.col("lang").cast("string"), F.make_valid_utf8("text").alias("text")).dropna()
     words = _summed(rows.mapInArrow(count_words, "lang string, word string, n long"))
     features = partial(count_features, max_order=max_order)
-    with workspace(labelled.sparkSession):
+    with workspace(labelled.sparkSession, VOCABULARY_BYTES) as keep:
         counts = stage(_summed(words.mapInArrow(features, "lang string, order int, feature long, n long"))).df
         totals = stage(counts.groupBy("lang", "order").agg(F.sum("n").alias("total")))
-        known = lookup(counts, totals, ["lang", "order"]).where(F.col("n") >= min_frequency * F.col("total"))
-        known = stage(known.selectExpr("lang", "order", "feature", "float(log10(n / total)) AS weight"))
-        n_languages = totals.df.select("lang").distinct().count()
-        if max(known.n_bytes, known.n_rows * (8 + 4 * n_languages)) > max_bytes:
-            raise ValueError(f"{known.n_rows} features of {n_languages} languages: raise min_frequency or max_bytes")
-        return _as_model(known.df.toArrow(), max_order, unseen=np.log10(min_frequency / 10))
+        if totals.n_bytes > BROADCAST_BYTES.default:
+            raise ValueError(f"lang has some {totals.n_rows // (max_order + 1)} values, which cannot all be languages")
+        languages = sorted(row.lang for row in totals.df.where(F.col("order") == WORD).collect())
+        scales = totals.df.selectExpr(
+            "lang",
+            "order",
+            "dense_rank() OVER (ORDER BY lang) - 1 AS language",
+            f"max(total) OVER (PARTITION BY order) / total / {UNSEEN_COUNT}D AS scale",
+        )
+        gains = counts.join(F.broadcast(scales), ["lang", "order"])
+        entries = stage(gains.selectExpr("order", "feature", "language", f"int(log10(n * scale) / {UNIT}) AS gain"))
+        keep(entries.df)
+    return LanguageModel(languages, entries, max_order)
 
 
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add ``lang_pred`` and ``score``, from the whole ``text`` alone and without a shuffle.
+    """Add ``lang_pred``, ``score`` and ``margin``, from the whole ``text`` alone.
 
     ``score`` is the winner's share of the languages' likelihoods per word: near 1 for a text in one language, and
-    ``1 / len(languages)`` for one that gives no hint. Ties go to the first language by name. A text that is null or
-    has no letter gets ``und`` and 0, as does every text if no language was learned. Other columns pass through.
+    ``1 / len(languages)`` for one that gives no hint. ``margin`` is its lead over the runner-up in log10 per word, which
+    is 0 for such a text however many languages there are. Ties go to the first language by name. A text that is null
+    or has no letter gets ``und`` and zeros, as does every text if no language was learned. A text must fit in a task's
+    memory about twenty times, or once per language if those are more. An empty table gives no rows. Other columns
+    pass through, except that those three names are replaced.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((model.languages, model.tables))
-    scorers: list[Scorer] = []
+    room = BROADCAST_BYTES.get(docs.sparkSession) // _ENTRY_BYTES
+    if model.entries.n_rows > room:
+        return _identify_by_joins(docs, model, room)
+    shared, languages, orders = _broadcast(model.entries.df, model), model.languages, model.orders
 
     def identify(texts: pa.Array) -> pa.Array:
-        if not scorers:
-            scorers.append(Scorer(*shared.value))
-        return scorers[0].identify(texts)
-
-    language_of = text_function(identify, "lang_pred string, score double", VOCABULARY_BYTES)
-    return with_fields(docs, language_of(F.make_valid_utf8("text")))
+        found = sum_gains(texts, Gains(*shared.value), orders, list_open=False)
+        return name_languages(found.field("sums"), found.field("n_words"), languages)
+
+    return with_fields(docs, text_function(identify, _VERDICT, _chunk_bytes(model))(F.make_valid_utf8("text")))
+
+
+def _identify_by_joins(docs: DataFrame, model: LanguageModel, room: int) -> DataFrame:
+    """Sum the gains of the frequent words where the texts lie, and fetch those of all others by joins."""
+    languages, key = model.languages, F.unhex(F.md5(F.coalesce("text", F.lit(""))))
+    shared = _broadcast(_frequent_words(model, room), model)
+
+    def sum_frequent(texts: pa.Array) -> pa.Array:
+        return sum_gains(texts, Gains(*shared.value), [WORD], list_open=True)
+
+    with workspace(docs.sparkSession, VOCABULARY_BYTES) as keep:
+        found = text_function(sum_frequent, _SUMS, _chunk_bytes(model))(F.make_valid_utf8("text"))
+        texts = stage(with_fields(docs.select("text", key.alias("key")), found).drop("text")).df
+        rare = texts.select("key", F.inline("open")).withColumn("name", F.xxhash64("word"))
+        asked = stage_counts(rare.groupBy("name", "word").count(), "count")
+        gains = _word_gains(asked.select("name", "word"), model)
+        rare = lookup(rare.drop("word"), gains, ["name"], hot=hot_keys(asked.select("name", "count"), "count"))
+        parts = [
+            texts.selectExpr("key", "1 AS copies", "n_words", "posexplode_outer(sums) AS (language, gain)"),
+            rare.selectExpr("key", "n", "inline(gains)").selectExpr("key", "language", "n * gain AS gain"),
+        ]
+        # Copies of a text share a key, and have each added the same.
+        sums = union(parts).groupBy("key", "language")
+        sums = sums.agg(F.sum("copies").alias("copies"), F.max("n_words").alias("n_words"), F.sum("gain").alias("gain"))
+        listed = F.expr("collect_list(struct(language, gain DIV copies AS gain)) FILTER (WHERE language IS NOT NULL)")
+        sums = sums.groupBy("key", "copies", "n_words").agg(F.sort_array(listed)["gain"].alias("sums"))
+        verdict = F.arrow_udf(lambda sums, n_words: name_languages(sums, n_words, languages), _VERDICT)
+        verdicts = stage_counts(sums.select("key", "copies", verdict("sums", "n_words").alias("verdict")), "copies")
+        keep(verdicts.df)
+
+    names = {name: unused_name(docs, name) for name in ("key", "verdict")}
+    verdicts, (own_key, own_verdict) = verdicts.renamed(names), names.values()
+    crowds = hot_keys(verdicts.select(own_key, "copies"), "copies")
+    judged = lookup(docs.withColumn(own_key, key), verdicts.select(own_key, own_verdict), [own_key], hot=crowds)
+    return with_fields(judged, F.col(own_verdict)).drop(own_key, own_verdict)
+
+
+def _frequent_words(model: LanguageModel, room: int) -> DataFrame:
+    """All entries of the words whose best gains are highest, in steps of a hundredth, up to ``room`` entries."""
+    words = model.entries.df.where(F.col("order") == WORD)
+    ranked = words.selectExpr("*", f"max(gain) OVER (PARTITION BY feature) DIV {round(0.01 / UNIT)} AS step")
+    steps = ranked.groupBy("step").count().orderBy(F.desc("step")).toArrow()
+    fitting = steps["step"].to_numpy()[np.cumsum(steps["count"].to_numpy()) <= room]
+    return ranked.where(F.col("step") >= int(fitting[-1]) if len(fitting) else F.lit(False))
+
+
+def _word_gains(words: Sized, model: LanguageModel) -> Sized:
+    """``(name, gains)`` for distinct ``(name, word)``. Each order is one join, for the words that are still unknown."""
+    listed = F.collect_list(F.struct("language", "gain")).alias("gains")
+    features = stage(model.entries.df.groupBy("order", "feature").agg(listed))
+    found = []
+    for order in model.orders:
+        hashes = text_function(partial(feature_lists, order=order), "array<long>")("word")
+        asked = words.df.withColumn("hashes", hashes).select("name", F.explode("hashes").alias("feature"))
+        table = features.where(F.col("order") == order).select("feature", "gains")
+        if order != WORD and not fits_broadcast(table):
+            asked = stage(asked).df
+        known = lookup(asked, table, ["feature"], hot=NO_SKEW if order == WORD else None)
+        sums = known.selectExpr("name", "posexplode(gains) AS (place, entry)").groupBy("name", "entry.language")
+        sums = sums.agg(F.sum("entry.gain").alias("gain"), F.count_if(F.col("place") == 0).alias("n_known"))
+        means = sums.groupBy("name").agg(listed, F.sum("n_known").alias("n_known"))
+        mean = "struct(own.language AS language, own.gain DIV n_known AS gain)"
+        found.append(stage(means.selectExpr("name", f"transform(gains, own -> {mean}) AS gains")))
+        words = stage(lookup(words.df, found[-1].select("name"), ["name"], "left_anti", NO_SKEW))
+        if not words.n_rows:
+            break
+    n_rows, n_bytes = sum(table.n_rows for table in found), sum(table.n_bytes for table in found)
+    return Sized(union(table.df for table in found), n_rows, n_bytes)
+
+
+def _broadcast(entries: DataFrame, model: LanguageModel):
+    """The fields of the ``Gains`` of entries that are known to fit."""
+    table = entries.select("feature", "language", "gain").toArrow()
+    order = np.argsort(table["feature"].to_numpy())
+    columns = [column.to_numpy()[order] for column in table.columns]
+    return entries.sparkSession.sparkContext.broadcast((*columns, len(model.languages)))
+
+
+def _chunk_bytes(model: LanguageModel) -> int:
+    return min(VOCABULARY_BYTES, 3 * _TASK_CELLS // max(len(model.languages), 1))
 
 
 def _summed(counts: DataFrame) -> DataFrame:
     return counts.groupBy(*counts.drop("n").columns).agg(F.sum("n").alias("n"))
-
-
-def _as_model(known: pa.Table, max_order: int, unseen: float) -> LanguageModel:
-    languages = sorted(pc.unique(known["lang"]).to_pylist())
-    tables = []
-    for order in range(max_order + 1):
-        own = known.filter(pc.equal(known["order"], order))
-        features, columns = np.unique(own["feature"].to_numpy(), return_inverse=True)
-        weights = np.full((len(languages), len(features)), unseen, np.float32)
-        weights[pc.index_in(own["lang"], pa.array(languages, pa.string())).to_numpy(), columns] = own["weight"]
-        tables.append((features, weights))
-    return LanguageModel(languages, tables)
