@@ -1,5 +1,6 @@
 """The sampler draws from the right distribution, and the model is a proper one that learns word order."""
 
+import collections
 import math
 import random
 
@@ -11,10 +12,11 @@ from hypothesis import strategies as st
 from tests.llm import brute_force
 from tests.llm.corpus import frame, odd_rows
 from tests.support.compare import assert_same_rows, rows_of
-from tightknit.llm.kernels.arrays import offsets_of
+from tightknit.llm.kernels.arrays import mix, offsets_of
+from tightknit.llm.kernels.gibbs import LISTED_CUSTOMERS, Prior
 from tightknit.llm.kernels.parcels import pack_numbers, unpack_numbers
-from tightknit.llm.kernels.restaurants import EXACT_CUSTOMERS, Prior
-from tightknit.llm.pitman_yor import score_texts, train_bigrams
+from tightknit.llm.kernels.stirling import Stirling
+from tightknit.llm.pitman_yor import CONTEXT_PRIOR, ROOT_PRIOR, score_texts, train_bigrams
 
 WORDS = [f"w{n}" for n in range(12)]
 SHORT_CHAIN = {"burn_in": 1, "n_samples": 2}
@@ -43,17 +45,90 @@ def exact_tables(customers, prior, other_tables, parent):
     return weights
 
 
-@pytest.mark.parametrize("customers", [1, 2, 7, EXACT_CUSTOMERS, EXACT_CUSTOMERS + 1, 3000])
-@pytest.mark.parametrize("other_tables, parent", [(3, 0.2), (5000, 0.002), (10**5, 0.01)])
+@pytest.mark.parametrize("customers", [1, 2, 7, LISTED_CUSTOMERS, LISTED_CUSTOMERS + 1, 1000, 3000])
+@pytest.mark.parametrize("other_tables, parent", [(0, 1e-6), (3, 0.2), (5000, 0.002), (10**5, 0.01), (10**9, 0.1)])
 def test_gibbs_steps_reach_the_distribution_of_tables(customers, other_tables, parent):
-    prior, rng, tables = Prior(0.8, 2.0), np.random.default_rng(0), np.ones(10_000, np.int64)
-    for _ in range(4):
-        tables = prior.draw_tables(np.full(len(tables), customers), tables, other_tables + tables, parent, rng)
-    exact = exact_tables(customers, prior, other_tables, parent)
-    assert 1 <= tables.min() and tables.max() <= customers
+    prior, tables = Prior(0.8, 2.0), np.ones(10_000, np.int64)
+    # Only a dish with a large share of the restaurant's tables remembers them for long.
+    for step in range(6 if other_tables == 3 else 2):
+        keys = mix(np.arange(2 * len(tables)) + (step << 32)).reshape(2, -1)
+        rates = prior.draw_rates(other_tables + tables, keys[0])
+        tables = prior.draw_tables(np.full(len(tables), customers), rates * parent, keys[1])
+    exact, found = exact_tables(customers, prior, other_tables, parent), np.bincount(tables - 1, minlength=customers)
     assert tables.mean() == pytest.approx(exact @ np.arange(1, customers + 1), rel=0.06)
-    if customers <= EXACT_CUSTOMERS:
-        assert np.bincount(tables - 1, minlength=customers) / len(tables) == pytest.approx(exact, abs=0.02)
+    assert found / len(tables) == pytest.approx(exact, abs=0.02)
+    # The distance of Kolmogorov and Smirnov exceeds this once in a thousand times.
+    assert np.abs(np.cumsum(found / len(tables) - exact)).max() < 1.95 / math.sqrt(len(tables))
+
+
+@pytest.mark.parametrize("discount", [0.05, 0.5, 0.85, 0.97])
+def test_integrated_stirling_numbers_obey_the_recurrence(discount):
+    n, t, integrated = np.full(1100, 1100), np.arange(1, 1101), Stirling(discount)
+    assert integrated(n, t) == pytest.approx(Stirling(discount, 1100)(n, t), abs=1e-6)
+    t = np.unique(np.geomspace(2, 10**9, 40).astype(np.int64))
+    n = np.full(len(t), 10**9)
+    following = np.logaddexp(integrated(n, t - 1), integrated(n, t) + np.log(n - discount * t)) - np.log(n + 1)
+    assert integrated(n + 1, t) == pytest.approx(following, abs=1e-3)
+
+
+def sequential_scores(training, texts, n_sweeps=120):
+    """Move one customer at a time between explicit tables, and average each token's probability over the sweeps."""
+    rng, priors = random.Random(0), collections.defaultdict(lambda: CONTEXT_PRIOR, {(): ROOT_PRIOR})
+    seated, n_customers, n_tables = collections.defaultdict(list), collections.Counter(), collections.Counter()
+
+    def pairs_of(text):
+        tokens = brute_force.tokens_of(text)
+        return [((context,), word) for context, word in zip([None, *tokens], tokens)]
+
+    def weights(place, word):
+        """Of each table of the dish, and last of a new one."""
+        prior, parent = priors[place], chance((), word) if place else 1 / (n_words + 1)
+        opening = (prior.strength + prior.discount * n_tables[place]) * parent
+        return [*[size - prior.discount for size in seated[place, word]], opening]
+
+    def chance(place, word):
+        return sum(weights(place, word)) / (priors[place].strength + n_customers[place])
+
+    def move(place, word, change):
+        sizes = [*seated[place, word], 0]
+        [table] = rng.choices(range(len(sizes)), weights(place, word) if change > 0 else sizes)
+        sizes[table] += change
+        opened = len(sizes := list(filter(None, sizes))) - len(seated[place, word])
+        seated[place, word] = sizes
+        n_customers[place] += change
+        n_tables[place] += opened
+        if opened and place:
+            move((), word, opened)
+
+    corpus = [pair for _, text in training for pair in pairs_of(text)]
+    n_words, chances = len({word for _, word in corpus}), collections.defaultdict(list)
+    for sweep in range(n_sweeps):
+        for pair in corpus:
+            for change in (-1, 1) if sweep else (1,):
+                move(*pair, change)
+        for pair in {pair for text in texts for pair in pairs_of(text)} if sweep >= n_sweeps // 2 else ():
+            chances[pair].append(chance(*pair))
+    return [sum(math.log10(np.mean(chances[pair])) for pair in pairs_of(text)) for text in texts]
+
+
+@pytest.mark.concurrent
+def test_scores_agree_with_a_sequential_sampler_though_no_word_is_frequent(spark):
+    texts = [chain_text(300, "new"), " ".join(random.Random(0).choices([*WORDS, "unknown"], k=300))]
+    model = train_bigrams(frame(spark, TRAINING), burn_in=5, n_samples=8, n_frequent=0, bucket_tokens=4000)
+    assert (model.summary.layout.n_codes, model.summary.layout.n_buckets) == (1, 7)
+    found = [row.score for row in sorted(score_texts(frame(spark, enumerate(texts)), model).collect())]
+    assert found == pytest.approx(sequential_scores(TRAINING, texts), rel=0.02)
+
+
+@pytest.mark.concurrent
+def test_the_layout_changes_no_score_and_a_common_word_fills_no_bucket(spark):
+    training = TRAINING + [(n, f"the a{n} the b{n % 300} c{n % 200}") for n in range(1500)]
+    docs, scores = frame(spark, training), []
+    for n_frequent, bucket_tokens in [(100_000, 10**6), (0, 20_000), (3, 900)]:
+        model = train_bigrams(docs, n_frequent=n_frequent, bucket_tokens=bucket_tokens, **SHORT_CHAIN)
+        scores.append(sorted(row.score for row in score_texts(docs, model).collect()))
+        assert model.pairs.selectExpr("max(n_tokens)").first()[0] < 2 * bucket_tokens
+    assert scores[0] == pytest.approx(scores[1], rel=1e-8) and scores[0] == pytest.approx(scores[2], rel=1e-8)
 
 
 @pytest.mark.concurrent

@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
 from itertools import islice
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from tightknit.llm.kernels.arrays import combine, offsets_of, to_lists
+from tightknit.llm.kernels.arrays import offsets_of, to_lists, to_structs
+from tightknit.llm.kernels.gibbs import Prior
 from tightknit.llm.kernels.parcels import RARE, pack_numbers, pack_pairs, unpack_numbers, unpack_pairs
-from tightknit.llm.kernels.restaurants import Pairs, Prior, Seating, Shared, sum_by, unpack_fields
+from tightknit.llm.kernels.restaurants import Layout, Pairs, Seating, Shared, sum_by, unpack_fields
 from tightknit.llm.kernels.words import Words, text_chunks
 
 # The hash of the token that ends a text. It is also the context of a text's first token.
@@ -23,39 +23,9 @@ PARCEL_BYTES = 6 << 20
 
 _CHUNKS_PER_COUNT = 24
 
-SEATING = "bucket long, seating array<binary>, tally binary"
-
-
-@dataclass(frozen=True)
-class Layout:
-    """Where pairs go. ``frequent`` holds the hashes of the words that have small codes, in the order of those."""
-
-    frequent: np.ndarray
-    n_buckets: int
-
-    @property
-    def no_context(self) -> int:
-        """A small code that no word has, whose restaurant is always empty."""
-        return len(self.frequent)
-
-    @property
-    def n_frequent(self) -> int:
-        return len(self.frequent) + 1
-
-    def pairs_of(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The codes of each token's context and of the token, and the number of tokens in each text."""
-        hashes, n_tokens = token_hashes(texts)
-        codes = pd.Index(self.frequent).get_indexer(hashes)
-        codes = np.where(codes >= 0, codes.view(np.uint64), hashes | RARE)
-        return np.roll(codes, 1), codes, n_tokens
-
-    def home(self, codes: np.ndarray) -> np.ndarray:
-        """The bucket of each rare word."""
-        return (codes % self.n_buckets).view(np.int64)
-
-    def buckets(self, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
-        """A pair goes to the home of its context if that is rare, or else of its word, or else anywhere."""
-        return self.home(np.where(contexts >= RARE, contexts, np.where(words >= RARE, words, combine(contexts, words))))
+WORD_COUNTS = ("code", "context_tables", "root_customers", "root_tables")
+TALLY = ", ".join(f"{name} long" for name in WORD_COUNTS)
+SEATING = f"bucket long, seating array<binary>, tally binary, news array<struct<bucket long, {TALLY}>>"
 
 
 def token_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -64,6 +34,13 @@ def token_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words.hashes(), words.offsets[1:], END), words.counts + 1
 
 
+def pairs_of(texts: pa.Array, layout: Layout) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The codes of each token's context and of the token, and the number of tokens in each text."""
+    hashes, n_tokens = token_hashes(texts)
+    codes = layout.codes(hashes)
+    return np.roll(codes, 1), codes, n_tokens
+
+
 def count_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Turn texts into ``(token, n)``, summed over several chunks at a time."""
     parts = (pd.Series(token_hashes(chunk["text"])[0]).value_counts(sort=False) for chunk in text_chunks(batches))
@@ -76,13 +53,13 @@ def count_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def send_pairs(batches: Iterable[pa.RecordBatch], layout: Layout) -> Iterator[pa.RecordBatch]:
     """Turn texts into parcels of distinct pairs with their counts. Two rare words go to the homes of both."""
     for chunk in text_chunks(batches, PARCEL_BYTES):
-        yield pa.record_batch(pack_pairs(*_addressed_pairs(chunk["text"], layout)))
+        yield pa.record_batch(pack_pairs(*_addressed_pairs(chunk["text"], layout), layout.n_codes))
 
 
-def merge_parcels(parcels: pa.Table, n_frequent: int) -> pa.Table:
+def merge_parcels(parcels: pa.Table, n_codes: int) -> pa.Table:
     """A bucket's parcels as one, with its ``n_tokens``."""
-    contexts, words, counts = Pairs(*unpack_pairs(parcels.combine_chunks().to_batches()[0])[:3], n_frequent).as_codes()
-    merged = pack_pairs(np.full(len(counts), parcels["bucket"][0].as_py()), contexts, words, counts)
+    contexts, words, counts = Pairs(*unpack_pairs(parcels.combine_chunks().to_batches()[0], n_codes)[:3]).as_codes()
+    merged = pack_pairs(np.full(len(counts), parcels["bucket"][0].as_py()), contexts, words, counts, n_codes)
     return pa.table({**merged, "n_tokens": [counts.sum()]})
 
 
@@ -92,40 +69,39 @@ def seat_buckets(
     """Turn each bucket's merged parcel into its first ``SEATING``."""
     for batch in batches:
         for row, bucket in enumerate(batch["bucket"].to_pylist()):
-            pairs = Pairs(*unpack_pairs(batch[row : row + 1])[:3], layout.n_frequent)
-            is_own_word = (pairs.words < RARE) | (layout.home(pairs.words) == bucket)
-            yield _seating_row(bucket, Seating.start(pairs, is_own_word, layout.n_frequent, priors), layout.n_frequent)
+            pairs = Pairs(*unpack_pairs(batch[row : row + 1], layout.n_codes)[:3])
+            yield _seating_row(Seating.start(pairs, layout, bucket, priors), layout, bucket)
 
 
-def sweep_buckets(
-    batches: Iterable[pa.RecordBatch], shared: Shared, is_sample: bool, seed: tuple[int, ...]
-) -> Iterator[pa.RecordBatch]:
-    """Turn each row of ``SEATING`` into the next. Draws follow from the seed and the bucket, so retries agree."""
-    for batch in batches:
-        for bucket, packed in zip(batch["bucket"].to_pylist(), batch["seating"]):
-            seating = Seating(*unpack_fields(packed.values))
-            seating.sweep(shared, is_sample, np.random.default_rng([*seed, bucket + 1]))
-            yield _seating_row(bucket, seating, len(shared.context_tables))
+def sweep_bucket(row: pa.Table, news: pa.Table, layout: Layout, shared: Shared, is_sample: bool) -> pa.Table:
+    """Turn a bucket's row of ``SEATING`` into the next, given the news that it has been sent."""
+    bucket, seating = row["bucket"][0].as_py(), Seating(*unpack_fields(row["seating"][0].values))
+    seating.sweep(layout, bucket, shared, np.array([news[name].to_numpy() for name in WORD_COUNTS]), is_sample)
+    return pa.Table.from_batches([_seating_row(seating, layout, bucket)])
 
 
 def add_tallies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn tallies into ``(slot, n)``, summed within each batch."""
+    """Turn packed tallies into rows of ``TALLY``, summed within each batch."""
     for batch in batches:
-        total = sum(unpack_numbers(batch["tally"][row : row + 1])[0] for row in range(len(batch)))
-        yield pa.record_batch({"slot": np.flatnonzero(total), "n": total[total != 0]})
+        numbers, sizes = unpack_numbers(batch["tally"])
+        codes, *counts = np.hstack([own.reshape(len(WORD_COUNTS), -1) for own in np.split(numbers, np.cumsum(sizes))])
+        places, codes = pd.factorize(codes)
+        yield pa.record_batch([codes, *[sum_by(places, own, len(codes)) for own in counts]], names=WORD_COUNTS)
 
 
 def _addressed_pairs(texts: pa.Array, layout: Layout) -> list[np.ndarray]:
     """The buckets, contexts, words and counts of the texts' distinct pairs."""
-    contexts, words, _ = layout.pairs_of(texts)
-    contexts, words, counts = Pairs(contexts, words, np.ones(len(words), np.int32), layout.n_frequent).as_codes()
+    contexts, words, _ = pairs_of(texts, layout)
+    contexts, words, counts = Pairs(contexts, words, np.ones(len(words), np.int32)).as_codes()
     buckets = layout.buckets(contexts, words)
     twice = np.flatnonzero((words >= RARE) & (layout.home(words) != buckets))
     columns = (np.concatenate([column, column[twice]]) for column in (contexts, words, counts))
     return [np.concatenate([buckets, layout.home(words[twice])]), *columns]
 
 
-def _seating_row(bucket: int, seating: Seating, n_frequent: int) -> pa.RecordBatch:
-    packed, tally = seating.packed(), seating.tally(n_frequent)
-    packed, tally = to_lists(packed, offsets_of([len(packed)])), pack_numbers(tally, offsets_of([len(tally)]))
-    return pa.record_batch({"bucket": [bucket], "seating": packed, "tally": tally})
+def _seating_row(seating: Seating, layout: Layout, bucket: int) -> pa.RecordBatch:
+    tally = seating.tally(layout, bucket).ravel()
+    news = to_structs(**dict(zip(("bucket", *WORD_COUNTS), seating.news(layout, bucket))))
+    packed, news = (to_lists(values, [0, len(values)]) for values in (seating.packed(), news))
+    tally = pack_numbers(tally, offsets_of([len(tally)]))
+    return pa.record_batch({"bucket": [bucket], "seating": packed, "tally": tally, "news": news})

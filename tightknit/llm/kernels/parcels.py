@@ -12,17 +12,15 @@ import pyarrow as pa
 from tightknit.llm.kernels.arrays import offsets_of, run_starts
 from tightknit.llm.kernels.words import bytes_of, from_bytes
 
-# A rare word's code is its hash with this bit set. The codes of frequent words are below ``MAX_CODE``.
+# A rare word's code is its hash with this bit set. The codes of frequent words are below some ``n_codes``.
 RARE = np.uint64(1 << 63)
-_CODE_BITS = 16
-MAX_CODE = (1 << _CODE_BITS) - 1
 
 PARCEL = "bucket long, codes binary, hashes binary, numbers binary"
 
 
-def pack_pairs(buckets: np.ndarray, contexts: np.ndarray, words: np.ndarray, numbers: np.ndarray) -> dict:
+def pack_pairs(buckets: np.ndarray, contexts: np.ndarray, words: np.ndarray, numbers: np.ndarray, n_codes: int) -> dict:
     """The columns of ``PARCEL``, with a row per bucket, for pairs of codes that each carry a number."""
-    order, offsets, codes = _packed_codes(buckets, contexts, words)
+    order, offsets, codes = _packed_codes(buckets, contexts, words, n_codes)
     return {
         "bucket": buckets[order[offsets[:-1]]],
         "codes": codes,
@@ -31,13 +29,13 @@ def pack_pairs(buckets: np.ndarray, contexts: np.ndarray, words: np.ndarray, num
     }
 
 
-def unpack_pairs(parcels: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def unpack_pairs(parcels: pa.RecordBatch, n_codes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The contexts, words and numbers of all parcels, and how many each parcel holds."""
     steps, sizes = unpack_numbers(parcels["codes"])
     totals = offsets_of(steps)
     keys = (totals[1:] - np.repeat(totals[offsets_of(sizes)[:-1]], sizes)).view(np.uint64)
-    pairs = np.column_stack([keys >> _CODE_BITS, keys & MAX_CODE])
-    pairs[pairs == MAX_CODE] = bytes_of(parcels["hashes"])[0].view(np.uint64)
+    pairs = np.column_stack(np.divmod(keys, n_codes + 1))
+    pairs[pairs == n_codes] = bytes_of(parcels["hashes"])[0].view(np.uint64)
     return pairs[:, 0].copy(), pairs[:, 1].copy(), unpack_numbers(parcels["numbers"])[0], sizes
 
 
@@ -69,13 +67,13 @@ def unpack_numbers(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _packed_codes(
-    buckets: np.ndarray, contexts: np.ndarray, words: np.ndarray
+    buckets: np.ndarray, contexts: np.ndarray, words: np.ndarray, n_codes: int
 ) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     """The order of the pairs, the offsets of the buckets in it, and the steps between their small codes."""
-    keys = buckets.astype(np.uint64) << _CODE_BITS | np.minimum(contexts, MAX_CODE)
-    keys = keys << _CODE_BITS | np.minimum(words, MAX_CODE)
+    keys = np.minimum(contexts, n_codes) * (n_codes + 1) + np.minimum(words, n_codes)
     order = np.argsort(keys)
-    firsts, keys = np.flatnonzero(run_starts(buckets[order])), keys.astype(np.uint32)[order]
+    order = order[np.argsort(buckets.astype(np.min_scalar_type(buckets.max()))[order], kind="stable")]
+    firsts, keys = np.flatnonzero(run_starts(buckets[order])), keys[order]
     steps, offsets = np.diff(keys, prepend=keys[:1]), np.append(firsts, len(order))
     steps[firsts] = keys[firsts]
     return order, offsets, pack_numbers(steps, offsets)

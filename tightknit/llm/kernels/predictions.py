@@ -17,9 +17,10 @@ import pyarrow as pa
 from pyspark import TaskContext
 
 from tightknit.llm.kernels.arrays import offsets_of, owners, run_starts, to_lists
-from tightknit.llm.kernels.bigrams import PARCEL_BYTES, Layout
+from tightknit.llm.kernels.bigrams import PARCEL_BYTES, pairs_of
+from tightknit.llm.kernels.gibbs import Prior
 from tightknit.llm.kernels.parcels import PARCEL, RARE, pack_numbers, pack_pairs, unpack_numbers, unpack_pairs
-from tightknit.llm.kernels.restaurants import Pairs, Prior, sum_by, unpack_fields
+from tightknit.llm.kernels.restaurants import Layout, Pairs, sum_by, unpack_fields
 from tightknit.llm.kernels.words import text_chunks, text_slices
 
 # The kinds of rows that reach a bucket, in the order in which it reads them. A roll lists a chunk's documents.
@@ -51,24 +52,25 @@ class Summary:
 
 
 class Predictor:
-    """The predictive weights of one bucket, averaged over the samples. The last entry of each is for the unseen."""
+    """The predictive weights of one bucket, averaged over the samples.
 
-    def __init__(self, summary: Summary, pairs: Pairs, sums: list[np.ndarray] | None):
-        n_frequent, prior = summary.layout.n_frequent, summary.context_prior
-        tables, rare_probabilities = np.ones(len(pairs.keys)), []
-        if sums:
-            tables[pairs.is_free], rare_probabilities = (total / summary.n_samples for total in sums)
+    Those of words are listed for all frequent ones, then for the bucket's own, and last for any other.
+    """
+
+    def __init__(self, summary: Summary, bucket: int, pairs: Pairs, sums: list[np.ndarray]):
+        prior, n_words = summary.context_prior, len(pairs.codes) + 1
+        tables, root = np.ones(len(pairs.keys)), np.full(n_words, summary.probabilities[-1])
+        at_home = np.flatnonzero(summary.layout.is_at_home(pairs.codes, bucket))
+        tables[pairs.is_repeated], root[at_home] = (total / summary.n_samples for total in sums)
         # Each token is the context of exactly one other, so a restaurant has as many customers as its word has tokens.
-        customers = sum_by(pairs.context, pairs.counts, len(pairs.contexts) + 1)
-        all_tables = sum_by(pairs.context, tables, len(pairs.contexts) + 1)
-        counts = sum_by(pairs.word, pairs.counts, len(pairs.words) + 1)
-        customers[:n_frequent] = counts[:n_frequent] = summary.counts
-        all_tables[:n_frequent] = summary.context_tables
-
-        self._contexts, self._words, self._keys = pd.Index(pairs.contexts), pd.Index(pairs.words), pd.Index(pairs.keys)
-        self._own = np.append(prior.own_weight(pairs.counts, tables, customers[pairs.context]), 0)
-        self._parent = prior.parent_weight(all_tables, customers)
-        self._root = np.concatenate([summary.probabilities, rare_probabilities, summary.probabilities[-1:]])
+        counts = np.append(summary.counts, sum_by(pairs.context, pairs.counts, n_words))
+        all_tables = np.append(summary.context_tables, sum_by(pairs.context, tables, n_words))
+
+        self._words, self._keys, self._n_codes = pd.Index(pairs.codes), pd.Index(pairs.keys), summary.layout.n_codes
+        customers = counts[self._listed_at(pairs.codes[pairs.context], pairs.context)]
+        self._own = np.append(prior.own_weight(pairs.counts, tables, customers), 0)
+        self._parent = prior.parent_weight(all_tables, counts)
+        self._root = np.append(summary.probabilities, root)
         self._base = _fixed((counts + SMOOTHING) / (summary.n_tokens + SMOOTHING * (summary.n_words + 1)))
         self._is_unknown = counts == 0
 
@@ -77,9 +79,10 @@ class Predictor:
 
         For two rare words these are instead the parent's weight, the pair's own weight, and whether it has none.
         """
-        contexts, words, slots, sizes = unpack_pairs(questions)
-        context, word = self._contexts.get_indexer(contexts), self._words.get_indexer(words)
+        contexts, words, slots, sizes = unpack_pairs(questions, self._n_codes)
+        context, word = self._words.get_indexer(contexts), self._words.get_indexer(words)
         own = self._own[self._keys.get_indexer(np.where(word < 0, -1, context * len(self._words) + word))]
+        context, word = self._listed_at(contexts, context), self._listed_at(words, word)
         answers = [_fixed(own + self._parent[context] * self._root[word]), self._base[word], self._is_unknown[word]]
         half = np.flatnonzero((contexts >= RARE) & (words >= RARE))
         answers[0][half], answers[1][half] = _fixed(self._parent[context[half]]), _fixed(own[half])
@@ -90,6 +93,9 @@ class Predictor:
         offsets = _ANSWER_WIDTH * np.searchsorted(keys >> 32, np.arange(len(sizes) + 1))
         return pack_numbers(np.column_stack([keys & 0xFFFFFFFF, *sums]).ravel(), offsets)
 
+    def _listed_at(self, codes: np.ndarray, places: np.ndarray) -> np.ndarray:
+        return np.where(codes < RARE, codes.view(np.int64), places + self._n_codes * (places >= 0))
+
 
 def ask(batches: Iterable[pa.RecordBatch], layout: Layout) -> Iterator[pa.RecordBatch]:
     """Turn ``(doc_id, text)`` into ``QUESTIONS``: each chunk's parcels, and its roll with the tokens per document."""
@@ -104,18 +110,18 @@ def ask(batches: Iterable[pa.RecordBatch], layout: Layout) -> Iterator[pa.Record
 
 def answer(batches: Iterable[pa.RecordBatch], summary: Summary) -> Iterator[pa.RecordBatch]:
     """Turn rows sorted by bucket, salt and kind into ``ANSWERS``. Only one bucket's model is held at a time."""
-    n_frequent, no_codes = summary.layout.n_frequent, np.zeros(0, np.uint64)
-    untrained = Predictor(summary, Pairs(no_codes, no_codes, np.zeros(0, np.int64), n_frequent), None)
+    nothing = np.zeros(0, np.uint64)
+    untrained = Predictor(summary, 0, Pairs(nothing, nothing, nothing), [nothing, nothing])
     trained, pairs = {}, None
     for batch in batches:
         buckets, kinds = batch["bucket"].to_numpy(), batch["kind"].to_numpy()
         for start, end in pairwise([*np.flatnonzero(run_starts(buckets, kinds)).tolist(), len(batch)]):
             rows = batch[start:end]
             if kinds[start] == PAIRS:
-                trained, pairs = {}, Pairs(*unpack_pairs(rows)[:3], n_frequent)
+                trained, pairs = {}, Pairs(*unpack_pairs(rows, summary.layout.n_codes)[:3])
             elif kinds[start] == SAMPLES:
                 sums = unpack_fields(rows["sums"][0].values)
-                trained, pairs = {buckets[start]: Predictor(summary, pairs, sums)}, None
+                trained, pairs = {buckets[start]: Predictor(summary, buckets[start], pairs, sums)}, None
             elif kinds[start] == ROLL:
                 yield rows.select(["chunk", "numbers", "doc_ids"])
             else:
@@ -144,14 +150,14 @@ def add_answers(answers: pa.Table) -> pa.Table:
 
 def _parcels_and_roll(texts: pa.Array, layout: Layout) -> tuple[dict, pa.Array]:
     """The roll holds the tokens of each text, and then the text of each token that is asked in halves."""
-    contexts, words, n_tokens = layout.pairs_of(texts)
+    contexts, words, n_tokens = pairs_of(texts, layout)
     slots = owners(n_tokens)
     halves = np.flatnonzero((contexts >= RARE) & (words >= RARE))
     roll = pack_numbers(np.append(n_tokens, slots[halves]), offsets_of([len(texts) + len(halves)]))
     slots[halves] = len(texts) + 2 * np.arange(len(halves))
     slots, words = np.append(slots, slots[halves] + 1), np.append(words, words[halves])
     contexts = np.append(contexts, np.full(len(halves), layout.no_context, np.uint64))
-    return pack_pairs(layout.buckets(contexts, words), contexts, words, slots), roll
+    return pack_pairs(layout.buckets(contexts, words), contexts, words, slots, layout.n_codes), roll
 
 
 def _questions(parcels: dict, kind: int, chunk: int, doc_ids: pa.Array) -> pa.RecordBatch:

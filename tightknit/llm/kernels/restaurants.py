@@ -4,8 +4,9 @@ Each context has a restaurant, where each occurrence of a word after it is a cus
 sends one customer to the root restaurant, which all contexts share. Predictions depend on a seating only through
 the number of tables per dish, so those numbers are the state that is sampled.
 
-A bucket holds all pairs of its rare words, so it knows their restaurants and root dishes in full. Frequent words
-are spread over all buckets, and their sums come from ``Shared``.
+A word has three *counts*: the tables of its own restaurant, and its customers and tables in the root. A rare word's
+*home* bucket holds all its pairs, and so knows its counts. A pair of two rare words lies in both homes, which send each
+other those counts and then draw alike. Frequent words are spread over all buckets, and their counts are ``Shared``.
 """
 
 from __future__ import annotations
@@ -16,168 +17,164 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from tightknit.llm.kernels.arrays import offsets_of, run_starts
+from tightknit.llm.kernels.arrays import combine, offsets_of, run_starts
+from tightknit.llm.kernels.gibbs import Prior
 from tightknit.llm.kernels.parcels import RARE, pack_numbers, unpack_numbers
 
-# Dishes with up to this many customers draw their tables from the exact conditional distribution.
-EXACT_CUSTOMERS = 64
+# What a sweep draws. Each kind has random numbers of its own.
+_CONTEXT_RATE, _CONTEXT_TABLES, _ROOT_RATE, _ROOT_TABLES = range(4)
 
 
 @dataclass(frozen=True)
-class Prior:
-    """The parameters of a Pitman-Yor process."""
+class Layout:
+    """Where pairs go. ``frequent`` holds the hashes of the words that have small codes, in the order of those."""
 
-    discount: float
-    strength: float
+    frequent: np.ndarray
+    n_buckets: int
 
-    def __post_init__(self):
-        if not (0 < self.discount < 1 and self.strength > 0):
-            raise ValueError("the discount must lie between 0 and 1, and the strength above 0")
-
-    def own_weight(self, customers: np.ndarray, tables: np.ndarray, all_customers: np.ndarray | int) -> np.ndarray:
-        """The probability that a new customer joins a table of this dish."""
-        return (customers - self.discount * tables) / (self.strength + all_customers)
-
-    def parent_weight(self, all_tables: np.ndarray | int, all_customers: np.ndarray | int) -> np.ndarray | float:
-        """The probability that a new customer opens a table, and so asks the parent for a dish."""
-        return (self.strength + self.discount * all_tables) / (self.strength + all_customers)
-
-    def first_tables(self, customers: np.ndarray) -> np.ndarray:
-        """Where a chain starts: the power law by which tables follow customers."""
-        return np.floor(customers**self.discount).astype(np.int64)
-
-    def draw_tables(
-        self,
-        customers: np.ndarray,
-        tables: np.ndarray,
-        all_tables: np.ndarray | int,
-        parent: np.ndarray | float,
-        random: np.random.Generator,
-    ) -> np.ndarray:
-        """A Gibbs step: seat the customers of each dish anew, given the other tables and the parent's probability."""
-        others = self.strength + self.discount * (all_tables - tables)
-        parent = np.broadcast_to(parent, customers.shape)
-        drawn = np.minimum(customers, 1)
-        sizes = np.minimum(customers, EXACT_CUSTOMERS + 1).astype(np.uint8)
-        order = np.argsort(sizes, kind="stable")
-        edges = np.searchsorted(sizes[order], np.arange(EXACT_CUSTOMERS + 2))
-        # The generalised Stirling numbers: the weight of all ways to seat ``size`` customers at 1, 2, ... tables.
-        ways = np.ones(1)
-        for size in range(2, EXACT_CUSTOMERS + 1):
-            before = np.arange(1, size)
-            ways = np.append(ways * (size - 1 - self.discount * before), 0) + np.append(0, ways)
-            dishes = order[edges[size] : edges[size + 1]]
-            one_more = (others[dishes, None] + self.discount * before) * parent[dishes, None] * (ways[1:] / ways[:-1])
-            weights = np.pad(np.log(one_more).cumsum(axis=1), ((0, 0), (1, 0)))
-            weights = np.exp(weights - weights.max(axis=1, keepdims=True)).cumsum(axis=1)
-            drawn[dishes] += (weights < weights[:, -1:] * random.random((len(dishes), 1))).sum(axis=1)
-        dishes = order[edges[-1] :]
-        rate = (others[dishes] + self.discount * tables[dishes]) * parent[dishes]
-        later = customers[dishes] - 1
-        drawn[dishes] += random.binomial(later, np.minimum(self._expected_tables(later, rate) / later, 1))
-        return drawn
-
-    def _expected_tables(self, customers: np.ndarray, rate: np.ndarray) -> np.ndarray:
-        """The saddle-point mean of the same distribution, for dishes with too many customers to enumerate."""
-        point = np.log1p(customers / rate)
-        for _ in range(12):
-            error = np.log(-np.expm1(-point)) + (1 - self.discount) * point - np.log(customers / rate)
-            point -= error / (-1 / np.expm1(-point) - self.discount)
-        return -np.expm1(-self.discount * point) * rate / self.discount
+    @property
+    def no_context(self) -> int:
+        """A small code that no word has, whose restaurant is always empty."""
+        return len(self.frequent)
+
+    @property
+    def n_codes(self) -> int:
+        return len(self.frequent) + 1
+
+    def codes(self, hashes: np.ndarray) -> np.ndarray:
+        places = pd.Index(self.frequent).get_indexer(hashes)
+        return np.where(places >= 0, places.view(np.uint64), hashes | RARE)
+
+    def names(self, codes: np.ndarray) -> np.ndarray:
+        """The codes that these words would have if none were frequent, and so in every layout."""
+        names, is_frequent = codes.copy(), codes < RARE
+        names[is_frequent] = self.frequent[codes[is_frequent]] | RARE
+        return names
+
+    def home(self, codes: np.ndarray) -> np.ndarray:
+        """The bucket of each rare word."""
+        return (codes % self.n_buckets).view(np.int64)
+
+    def is_at_home(self, codes: np.ndarray, bucket: int) -> np.ndarray:
+        return (codes >= RARE) & (self.home(codes) == bucket)
+
+    def buckets(self, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """A pair goes to the home of its context if that is rare, or else of its word, or else anywhere."""
+        return self.home(np.where(contexts >= RARE, contexts, np.where(words >= RARE, words, combine(contexts, words))))
 
 
 @dataclass(frozen=True)
 class Shared:
-    """What all buckets need to know of a seating. The arrays are indexed by the codes of the frequent words."""
+    """What all buckets need for one sweep. ``counts`` has a column for each frequent word, by its code."""
 
     context_prior: Prior
     root_prior: Prior
     n_words: int
-    context_tables: np.ndarray
-    root_customers: np.ndarray
-    root_tables: np.ndarray
+    counts: np.ndarray
     all_customers: int
     all_tables: int
+    seed: tuple[int, ...]
+
+    def keys(self, kind: int, names: np.ndarray) -> np.ndarray:
+        """The random keys of these words in this sweep."""
+        return combine(names, np.random.SeedSequence([kind, *self.seed]).generate_state(1, np.uint64))
 
     def root_probabilities(self, customers: np.ndarray, tables: np.ndarray) -> np.ndarray:
         """The root's prediction for dishes. Its parent is uniform over the known words and one unknown word."""
         uniform = self.root_prior.parent_weight(self.all_tables, self.all_customers) / (self.n_words + 1)
         return self.root_prior.own_weight(customers, tables, self.all_customers) + uniform
 
+    def draw_root_tables(self, customers: np.ndarray, names: np.ndarray) -> np.ndarray:
+        rate = self.root_prior.draw_rates(np.array([self.all_tables]), self.keys(_ROOT_RATE, np.zeros(1, np.uint64)))
+        rates = np.repeat(rate / (self.n_words + 1), len(names))
+        return self.root_prior.draw_tables(customers, rates, self.keys(_ROOT_TABLES, names))
+
 
 class Pairs:
-    """The distinct pairs of a bucket with their ``counts``. Contexts and words are numbered, frequent first."""
+    """The distinct pairs of a bucket with their ``counts``. ``context`` and ``word`` are places in the sorted codes."""
 
-    def __init__(self, contexts: np.ndarray, words: np.ndarray, counts: np.ndarray, n_frequent: int):
-        self.keys, self.counts = _summed_by_key(self._number(contexts, words, n_frequent), counts)
-        self.context, self.word = np.divmod(self.keys, len(self.words))
-        # Two rare words are held by two buckets, which must agree. A second table is all but impossible for them.
-        self.is_free = (self.counts > 1) & ((self.context < n_frequent) | (self.word < n_frequent))
+    def __init__(self, contexts: np.ndarray, words: np.ndarray, counts: np.ndarray):
+        places, self.codes = pd.factorize(np.concatenate([contexts, words]), sort=True, size_hint=len(words) // 8)
+        keys = places[: len(contexts)] * len(self.codes) + places[len(contexts) :]
+        order = np.argsort(keys)
+        firsts = np.flatnonzero(run_starts(keys[order]))
+        self.keys, self.counts = keys[order[firsts]], np.add.reduceat(counts[order], firsts, dtype=np.int64)
+        self.context, self.word = np.divmod(self.keys, len(self.codes))
+        self.is_repeated = self.counts > 1
 
     def as_codes(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The context, word and count of each pair."""
-        return self.contexts[self.context], self.words[self.word], self.counts
-
-    def _number(self, contexts: np.ndarray, words: np.ndarray, n_frequent: int) -> np.ndarray:
-        self.contexts, context = _numbered(contexts, n_frequent)
-        self.words, word = _numbered(words, n_frequent)
-        return context * len(self.words) + word
+        return self.codes[self.context], self.codes[self.word], self.counts
 
 
 @dataclass
 class Seating:
-    """The state of a bucket's chain: by free pair, by context, by word and by rare word, and last its two sums."""
+    """The state of a bucket's chain: by repeated pair, by word, and last the two sums over the samples.
+
+    A pair that occurs once has one table for good. The counts by word are those of this bucket's pairs.
+    """
 
     context: np.ndarray
     word: np.ndarray
     customers: np.ndarray
     tables: np.ndarray
-    context_tables: np.ndarray
-    root_customers: np.ndarray
-    root_tables: np.ndarray
+    codes: np.ndarray
+    counts: np.ndarray
     tables_sum: np.ndarray
     probability_sum: np.ndarray
 
+    def __post_init__(self):
+        self.codes, self.counts = self.codes.view(np.uint64), self.counts.reshape(3, -1)
+
     @classmethod
-    def start(cls, pairs: Pairs, is_own_word: np.ndarray, n_frequent: int, priors: tuple[Prior, Prior]) -> Seating:
-        free = pairs.is_free
-        tables = np.where(free, priors[0].first_tables(pairs.counts), 1)
-        root_customers = sum_by(pairs.word, tables, len(pairs.words)) * is_own_word
-        return cls(
-            *(column[free] for column in (pairs.context, pairs.word, pairs.counts, tables)),
-            context_tables=sum_by(pairs.context, tables, len(pairs.contexts)),
-            root_customers=root_customers,
-            root_tables=priors[1].first_tables(root_customers[n_frequent:]),
-            tables_sum=np.zeros(free.sum(), np.int64),
-            probability_sum=np.zeros(len(pairs.words) - n_frequent),
-        )
-
-    def sweep(self, shared: Shared, is_sample: bool, random: np.random.Generator) -> None:
-        """Add the present seating to the sums if it is a sample, and draw the next one."""
-        rare = slice(len(shared.root_customers), None)
-        root = shared.root_probabilities(
-            np.concatenate([shared.root_customers, self.root_customers[rare]]),
-            np.concatenate([shared.root_tables, self.root_tables]),
-        )
+    def start(cls, pairs: Pairs, layout: Layout, bucket: int, priors: tuple[Prior, Prior]) -> Seating:
+        tables, at_home = priors[0].first_tables(pairs.counts), layout.is_at_home(pairs.codes, bucket)
+        counts = [sum_by(end, tables, len(pairs.codes)) for end in (pairs.context, pairs.word)]
+        counts = np.array([*counts, priors[1].first_tables(counts[1]) * at_home])
+        context, word, *dishes = (own[pairs.is_repeated] for own in (pairs.context, pairs.word, pairs.counts, tables))
+        is_needed = at_home | (pairs.codes < RARE)
+        is_needed[context] = is_needed[word] = True
+        places, sums = np.cumsum(is_needed) - 1, (np.zeros_like(context), np.zeros(at_home.sum()))
+        return cls(places[context], places[word], *dishes, pairs.codes[is_needed], counts[:, is_needed], *sums)
+
+    def sweep(self, layout: Layout, bucket: int, shared: Shared, news: np.ndarray, is_sample: bool) -> None:
+        """Add the present seating to the sums if it is a sample, and draw the next one.
+
+        ``news`` has the codes and the three counts of the words that other homes have told this one about.
+        """
+        at_home, is_frequent = layout.is_at_home(self.codes, bucket), self.codes < RARE
+        whole, names = self.counts.copy(), layout.names(self.codes)
+        whole[:, is_frequent] = shared.counts[:, self.codes[is_frequent]]
+        whole[:, np.searchsorted(self.codes, news[0].view(np.uint64))] = news[1:]
+        root = shared.root_probabilities(*whole[1:])
         if is_sample:
             self.tables_sum += self.tables
-            self.probability_sum += root[rare]
-        all_tables = np.concatenate([shared.context_tables, self.context_tables[rare]])[self.context]
-        tables = shared.context_prior.draw_tables(self.customers, self.tables, all_tables, root[self.word], random)
-        self.context_tables += sum_by(self.context, tables - self.tables, len(self.context_tables))
-        self.root_customers += sum_by(self.word, tables - self.tables, len(self.root_customers))
+            self.probability_sum += root[at_home]
+
+        rates = shared.context_prior.draw_rates(whole[0], shared.keys(_CONTEXT_RATE, names))
+        keys = combine(shared.keys(_CONTEXT_TABLES, names)[self.context], names[self.word])
+        tables = shared.context_prior.draw_tables(self.customers, rates[self.context] * root[self.word], keys)
+        self.counts[:2] += [sum_by(end, tables - self.tables, len(self.codes)) for end in (self.context, self.word)]
+        self.counts[2, at_home] = shared.draw_root_tables(self.counts[1, at_home], names[at_home])
         self.tables = tables
-        self.root_tables = shared.root_prior.draw_tables(
-            self.root_customers[rare], self.root_tables, shared.all_tables, 1 / (shared.n_words + 1), random
-        )
 
-    def tally(self, n_frequent: int) -> np.ndarray:
-        """The bucket's part of: the root's customers, its tables of rare words, and two arrays of ``Shared``."""
-        totals = [self.root_customers.sum(), self.root_tables.sum()]
-        return np.concatenate([totals, self.context_tables[:n_frequent], self.root_customers[:n_frequent]])
+    def tally(self, layout: Layout, bucket: int) -> np.ndarray:
+        """The codes of the frequent words here with their counts, and under ``no_context`` those of all at home."""
+        is_frequent, at_home = self.codes < RARE, layout.is_at_home(self.codes, bucket)
+        frequent = np.vstack([self.codes.view(np.int64), self.counts])[:, is_frequent]
+        return np.column_stack([frequent, [layout.no_context, *self.counts[:, at_home].sum(axis=1)]])
+
+    def news(self, layout: Layout, bucket: int) -> np.ndarray:
+        """For each other home that shares a repeated pair with a word of this one: it, the code and the counts."""
+        at_home = layout.is_at_home(self.codes, bucket)
+        own, other = np.concatenate([self.context, self.word]), np.concatenate([self.word, self.context])
+        is_shared = at_home[own] & ((self.codes >= RARE) & ~at_home)[other]
+        cells = layout.home(self.codes[other[is_shared]]) * len(self.codes) + own[is_shared]
+        homes, words = np.divmod(np.unique(cells), len(self.codes))
+        return np.vstack([homes, self.codes.view(np.int64)[words], self.counts[:, words]])
 
     def packed(self) -> pa.Array:
-        columns = [column.view(np.int64) for column in vars(self).values()]
+        columns = [column.ravel().view(np.int64) for column in vars(self).values()]
         return pack_numbers(np.concatenate(columns), offsets_of([len(column) for column in columns]))
 
 
@@ -192,18 +189,3 @@ def sum_by(groups: np.ndarray, values: np.ndarray, n_groups: int) -> np.ndarray:
     sums = np.zeros(n_groups, values.dtype)
     np.add.at(sums, groups, values)
     return sums
-
-
-def _summed_by_key(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    order = np.argsort(keys)
-    firsts = np.flatnonzero(run_starts(keys[order]))
-    return keys[order[firsts]], np.add.reduceat(counts[order], firsts, dtype=np.int64)
-
-
-def _numbered(codes: np.ndarray, n_frequent: int) -> tuple[np.ndarray, np.ndarray]:
-    """All frequent codes followed by the sorted rare ones that occur, and each code's place among them."""
-    rare = np.flatnonzero(codes >= RARE)
-    places, hashes = pd.factorize(codes[rare], sort=True)
-    numbers = codes.astype(np.int64)
-    numbers[rare] = n_frequent + places
-    return np.concatenate([np.arange(n_frequent, dtype=np.uint64), hashes]), numbers

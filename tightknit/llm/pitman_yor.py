@@ -3,8 +3,9 @@
 Every context has a Chinese restaurant, and all of them share the unigram restaurant as their parent; see Teh, "A
 hierarchical Bayesian language model based on Pitman-Yor processes" (2006). The model is a table of buckets of word
 pairs, and there are more buckets the larger the corpus is. A rare word's pairs lie together in one bucket. Those of
-the frequent words, which would be hot keys, are spread over all buckets, and only their sums are exchanged after
-each Gibbs sweep. Dishes are reseated in parallel, each against the other tables as the last sweep left them.
+the frequent words, which would be hot keys, are spread over all buckets. In a Gibbs sweep every repeated pair is
+reseated, all in parallel and against the root as the last sweep left it. Then the counts of the frequent words are
+summed, and those of the rare words go to the buckets that share a pair with them.
 """
 
 from __future__ import annotations
@@ -21,15 +22,17 @@ from tightknit.llm.frames import DOC_KEY, keyed_texts, workspace
 from tightknit.llm.kernels.bigrams import (
     PARCEL_BYTES,
     SEATING,
-    Layout,
+    TALLY,
+    WORD_COUNTS,
     add_tallies,
     count_tokens,
     merge_parcels,
     seat_buckets,
     send_pairs,
-    sweep_buckets,
+    sweep_bucket,
 )
-from tightknit.llm.kernels.parcels import MAX_CODE, PARCEL
+from tightknit.llm.kernels.gibbs import Prior
+from tightknit.llm.kernels.parcels import PARCEL, RARE
 from tightknit.llm.kernels.predictions import (
     ANSWERS,
     PAIRS,
@@ -41,7 +44,7 @@ from tightknit.llm.kernels.predictions import (
     answer,
     ask,
 )
-from tightknit.llm.kernels.restaurants import Prior, Shared
+from tightknit.llm.kernels.restaurants import Layout, Shared
 from tightknit.plans.joins import HotKeys, spread, union
 from tightknit.plans.staging import Sized, release, stage
 from tightknit.settings import shuffle_partitions
@@ -52,6 +55,12 @@ ROOT_PRIOR = Prior(discount=0.7, strength=10.0)
 # A corpus too small to fill this many buckets gets smaller ones, down to a tenth, so that all cores have work.
 _ENOUGH_BUCKETS = 64
 
+# A word whose pairs could make up more than this share of a bucket is spread over all of them.
+_HOT_SHARE = 0.5
+
+# Every task holds 32 bytes for each frequent word. So many suffice for tens of trillions of tokens.
+_MOST_FREQUENT = 1 << 22
+
 
 @dataclass(frozen=True)
 class BigramModel:
@@ -68,30 +77,35 @@ def train_bigrams(
     burn_in: int = 4,
     n_samples: int = 3,
     seed: int = 0,
-    n_frequent: int = MAX_CODE - 1,
+    n_frequent: int = 65_000,
     bucket_tokens: int = 1_500_000,
 ) -> BigramModel:
     """Learn from the ``text`` of all rows: its words, with A-Z lower-cased, and one end token.
 
     After ``burn_in`` Gibbs sweeps, each restaurant's predictive probabilities are averaged over ``n_samples``
     seatings. A null text is empty, and a repeated row counts each time. Words are known by 63-bit hashes. The model
-    depends on the rows and the seed, not on their order. The last two arguments say how many words are spread over
-    all buckets, and how many tokens a bucket is meant for.
+    depends on the rows and the seed, not on their order. An empty table gives a model that knows no word.
+
+    The last two arguments change only the layout: how many tokens a bucket is meant for, and how many words at least
+    get the short codes of frequent ones. Any word that could overfill a bucket is frequent as well.
     """
-    if not (0 <= n_frequent < MAX_CODE and n_samples > 0):
-        raise ValueError(f"n_frequent must be below {MAX_CODE}, and n_samples above 0")
+    if not (0 <= n_frequent <= _MOST_FREQUENT and n_samples > 0):
+        raise ValueError(f"n_frequent must lie between 0 and {_MOST_FREQUENT}, and n_samples above 0")
     texts = docs.select("text")
     with workspace(docs.sparkSession, PARCEL_BYTES) as keep:
         counts = texts.mapInArrow(count_tokens, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
-        vocabulary = stage(counts, n_tokens=F.coalesce(F.sum("n"), F.lit(0)))
-        frequent = vocabulary.df.orderBy(F.desc("n"), "token").limit(n_frequent).toArrow()
+        is_hot = 2 * F.col("n") > _HOT_SHARE * bucket_tokens
+        vocabulary = stage(counts, n_tokens=F.coalesce(F.sum("n"), F.lit(0)), n_hot=F.count_if(is_hot))
+        if (n_hot := vocabulary.metrics["n_hot"]) > _MOST_FREQUENT:
+            raise ValueError(f"{n_hot} words could overfill a bucket: raise bucket_tokens")
+        frequent = vocabulary.df.orderBy(F.desc("n"), "token").limit(max(n_frequent, n_hot)).toArrow()
         n_tokens, n_words = vocabulary.metrics["n_tokens"], vocabulary.n_rows
         n_buckets = max(1, math.ceil(n_tokens / bucket_tokens), min(10 * n_tokens // bucket_tokens, _ENOUGH_BUCKETS))
         layout = Layout(frequent["token"].to_numpy().view(np.uint64), n_buckets)
         release(vocabulary)
 
         parcels = spread(texts.mapInArrow(partial(send_pairs, layout=layout), PARCEL), "bucket").groupBy("bucket")
-        merged = parcels.applyInArrow(lambda rows: merge_parcels(rows, layout.n_frequent), f"{PARCEL}, n_tokens long")
+        merged = parcels.applyInArrow(lambda rows: merge_parcels(rows, layout.n_codes), f"{PARCEL}, n_tokens long")
         pairs = stage(merged).df
         seatings = stage(pairs.mapInArrow(partial(seat_buckets, layout=layout, priors=priors), SEATING))
         samples, tables, probabilities = _run_chain(seatings, layout, priors, n_words, burn_in, n_samples, seed)
@@ -105,7 +119,8 @@ def score_texts(docs: DataFrame, model: BigramModel) -> DataFrame:
 
     ``score`` is the log10 probability of the whole text, with all unseen words as one word, and ``base_score`` that
     of a unigram model which adds 0.1 to every count. A null or empty text is its end token alone. A model of no rows
-    scores 0. Each row is scored, whether its id is null or repeats, and other columns are ignored.
+    scores 0. Each row is scored, whether its id is null or repeats, and other columns are ignored. An empty table
+    gives no rows. A text of any length is scored whole, and must fit in a task's memory about thirty times.
     """
     # Sorting makes a retried task cut the same chunks.
     texts = keyed_texts(docs).sortWithinPartitions(*DOC_KEY).select("doc_id", "text")
@@ -132,19 +147,17 @@ def _run_chain(
     seatings: Sized, layout: Layout, priors: tuple[Prior, Prior], n_words: int, burn_in: int, n_samples: int, seed: int
 ) -> tuple[DataFrame, np.ndarray, np.ndarray]:
     """The buckets' sums over the samples, and the frequent words' mean context tables and root probabilities."""
-    shared, samples, root = None, [], priors[1]
+    shared, samples = None, []
     for sweep in range(burn_in + n_samples):
-        (all_customers, rare_tables), context_tables, customers = _add_tallies(seatings.df, layout.n_frequent)
-        if shared is None:
-            tables = root.first_tables(customers)
-        else:
-            random = np.random.default_rng([seed, sweep, 0])
-            tables = root.draw_tables(customers, shared.root_tables, shared.all_tables, 1 / (n_words + 1), random)
-        shared = Shared(*priors, n_words, context_tables, customers, tables, all_customers, rare_tables + tables.sum())
+        counts = _add_tallies(seatings.df, layout)
+        customers, names = counts[1, :-1], layout.frequent | RARE
+        counts[2, :-1] = shared.draw_root_tables(customers, names) if shared else priors[1].first_tables(customers)
+        _, all_customers, all_tables = counts.sum(axis=1).tolist()
+        counts[:, layout.no_context] = 0
+        shared = Shared(*priors, n_words, counts, all_customers, all_tables, (sweep, seed))
         if is_sample := sweep >= burn_in:
-            samples.append((context_tables, shared.root_probabilities(customers, tables)))
-        step = partial(sweep_buckets, shared=shared, is_sample=is_sample, seed=(seed, sweep))
-        swept = seatings.df.drop("tally").mapInArrow(step, SEATING)
+            samples.append((counts[0], shared.root_probabilities(*counts[1:])))
+        swept = _sweep(seatings.df, layout, shared, is_sample)
         if len(samples) == n_samples:
             swept = swept.select("bucket", F.slice("seating", -2, 2).alias("sums"))
         previous, seatings = seatings, stage(swept)
@@ -152,9 +165,17 @@ def _run_chain(
     return seatings.df, *np.mean(samples, axis=0)
 
 
-def _add_tallies(seatings: DataFrame, n_frequent: int) -> list[np.ndarray]:
-    """The sums of ``Seating.tally`` over all buckets."""
-    found = seatings.select("tally").mapInArrow(add_tallies, "slot long, n long").groupBy("slot").sum("n").toArrow()
-    sums = np.zeros(2 + 2 * n_frequent, np.int64)
-    sums[found["slot"].to_numpy()] = found["sum(n)"].to_numpy()
-    return np.split(sums, [2, 2 + n_frequent])
+def _sweep(seatings: DataFrame, layout: Layout, shared: Shared, is_sample: bool) -> DataFrame:
+    """Deliver the buckets' news to each other, and draw their next seatings."""
+    held, news = seatings.select("bucket", "seating"), seatings.select(F.inline("news"))
+    met = spread(held, "bucket").groupBy("bucket").cogroup(spread(news, "bucket").groupBy("bucket"))
+    return met.applyInArrow(lambda row, told: sweep_bucket(row, told, layout, shared, is_sample), SEATING)
+
+
+def _add_tallies(seatings: DataFrame, layout: Layout) -> np.ndarray:
+    """The three counts by code, summed over each bucket's ``Seating.tally``."""
+    found = seatings.select("tally").mapInArrow(add_tallies, TALLY).groupBy("code").sum(*WORD_COUNTS[1:]).toArrow()
+    codes, *sums = (column.to_numpy() for column in found.columns)
+    counts = np.zeros((len(sums), layout.n_codes), np.int64)
+    counts[:, codes] = sums
+    return counts
