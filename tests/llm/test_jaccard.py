@@ -95,6 +95,21 @@ def test_a_common_passage_brings_no_sets_together(spark, copies_in_tiles):
     assert copies_in_tiles == [0]
 
 
+def test_compilations_are_not_copied_for_every_text_that_they_quote(spark, monkeypatch):
+    copied, join = [], jaccard._join_tiles
+
+    def weighed(sets, partnered, **options):
+        copied.append(partnered.join(sets.df, "node").selectExpr("sum(size(shingles) * size(partners))").first()[0])
+        return join(sets, partnered, **options)
+
+    monkeypatch.setattr(jaccard, "_join_tiles", weighed)
+    rows = [(n, prose(40, n)) for n in range(4000)]
+    rows += [(5000 + n, " ".join(text for _, text in rows[n:4000])) for n in (0, 50, 2000)]
+    found = jaccard_groups(frame(spark, rows), 4, 0.85)
+    assert_same_rows(found.where("n_links > 0").select("doc_id", "component_id"), [(5000, 5000), (5050, 5000)])
+    assert sum(copied) < 4 * found.selectExpr("sum(n_shingles)").first()[0]
+
+
 def test_the_tree_returns_just_the_pairs_that_pass_the_bound():
     rng = np.random.default_rng(0)
     points = (rng.poisson(6, (30, 16)).repeat(10, axis=0) + rng.poisson(0.6, (300, 16))).astype(np.int32)

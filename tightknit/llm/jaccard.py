@@ -5,7 +5,8 @@ Spark decides which sets must meet, and loses no pair in doing so:
 1. Equal sets collapse into one node.
 2. A set leaves if too many of its lowest shingles are unique for it to have a partner.
 3. The others order their shingles from rare to common. Similar sets share one of the first few, and meet in the
-   cell of the lowest node that holds that shingle. Common passages come last, so they draw nobody into a cell.
+   cell of the lowest node that holds that shingle. Common passages come last, so they draw nobody into a cell. All
+   this happens within bands of sizes, so a compilation is not drawn into the cell of every short text that it quotes.
 4. Cells are cut into blocks of bounded size, and each two blocks of a cell form a tile.
 
 In a tile, the R-trees of ``kernels.count_tree`` find the candidate pairs, which are verified on their whole sets.
@@ -44,6 +45,9 @@ _SET_WEIGHT = 256
 # How many blocks on either side are a block's neighbours.
 _REACH = 3
 
+# How many times larger the sets of one band of sizes are than those of the band before.
+_BAND_RATIO = 4
+
 
 def jaccard_groups(
     docs: DataFrame,
@@ -60,7 +64,8 @@ def jaccard_groups(
     ``doc_id`` that links lead to (null if all are null), ``n_links`` counts the rows linked directly, and ``kept``
     marks the first document of each component. A null or wordless text links with nothing and is kept. Repeated
     rows link with each other, and other columns are ignored. Without ``count_links``, ``n_links`` is left out, which
-    saves most of the work in large groups. The last two arguments never change the result.
+    saves most of the work in large groups. The last two arguments never change the result. An empty table gives no
+    rows. Texts of any length are compared whole; one must fit in a task's memory about twenty times.
     """
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("width must be at least 1, and threshold above 0 and at most 1")
@@ -138,13 +143,23 @@ def _whole_sets(texts: DataFrame, nodes: Sized, width: int) -> Sized:
 
 
 def _members(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """``(node, size, cell, earlier)`` for the rare shingles of each set, of which a partner must hold one."""
-    held = sets.select("node", F.size("shingles").cast("long").alias("size"), F.explode("shingles").alias("shingle"))
+    """``(node, size, cell, earlier)`` for the rare shingles of each set, of which a partner must hold one.
+
+    A set takes part in every band from that of its smallest possible partner to its own, so two similar sets are both
+    in the band of the smaller one.
+    """
+    size = F.size("shingles").cast("long")
+    smallest = F.greatest(F.floor(size * threshold.numerator / threshold.denominator), F.lit(1))
+    bands = F.sequence(*[F.floor(F.log(float(_BAND_RATIO), bound)) for bound in (smallest, size)])
+    held = sets.select("node", size.alias("size"), "shingles", F.explode(bands).alias("band"))
+    # Each band has shingles of its own, whose holders are counted apart.
+    held = held.withColumn("shingle", F.explode("shingles")).withColumn("shingle", F.xxhash64("band", "shingle"))
     shared = held.groupBy("shingle").agg(F.count("*").alias("n_holders"), F.min("node").alias("cell"))
     shared = stage_counts(shared.where("n_holders > 1"), "n_holders")
     common = hot_keys(shared.select("shingle", "n_holders"), "n_holders")
-    runs = shuffled_lookup(held, shared, ["shingle"], common).groupBy("node", "size", "n_holders", "cell").count()
-    from_here_on = F.sum("count").over(Window.partitionBy("node").orderBy(F.desc("n_holders"), F.desc("cell")))
+    runs = shuffled_lookup(held.drop("shingles"), shared, ["shingle"], common)
+    runs = runs.groupBy("node", "size", "band", "n_holders", "cell").count()
+    from_here_on = F.sum("count").over(Window.partitionBy("node", "band").orderBy(F.desc("n_holders"), F.desc("cell")))
     enough = F.col("n_left") * threshold.denominator >= F.col("size") * threshold.numerator
     rare = runs.withColumn("n_left", from_here_on).where(enough)
     cells = stage(rare.groupBy("node", "size").agg(F.sort_array(F.collect_set("cell")).alias("cells"))).df
