@@ -1,6 +1,7 @@
 """Packed sequences hold exactly the tokenizer's ids, without gaps, in close to the fewest sequences."""
 
 import collections
+import functools
 import math
 import random
 from pathlib import Path
@@ -15,7 +16,7 @@ from tokenizers import Tokenizer
 from tests.llm import brute_force
 from tests.llm.corpus import CLASHING, assert_extras_survive, frame, odd_rows, prose
 from tests.support.compare import assert_same_rows
-from tightknit.llm.kernels.complements import best_fit, plan_sequences
+from tightknit.llm.kernels.complements import best_fit, fill_exactly, plan_sequences
 from tightknit.llm.kernels.tokens import Encoder
 from tightknit.llm.packing import assemble_sequences, pack_pieces, tokenize_pieces, tokenizer_path
 
@@ -103,3 +104,33 @@ def test_plans_for_usual_lengths_reach_the_lower_bound(median):
     rng = random.Random(median)
     lengths = [int(rng.lognormvariate(math.log(median), 0.9)) % 2048 + 1 for _ in range(100_000)]
     assert n_sequences(plan_sequences(collections.Counter(lengths), 2048)) <= 1.001 * sum(lengths) / 2048 + 1
+
+
+@pytest.mark.parametrize("shortest, longest", [(1, 2048), (500, 1099), (200, 900)])
+def test_on_uniform_lengths_complements_fill_most_sequences_and_strand_no_piece(shortest, longest):
+    rng = random.Random(0)
+    histogram = collections.Counter(rng.randint(shortest, longest) for _ in range(20_000))
+    (filled, residuals), plan = fill_exactly(histogram, 2048), plan_sequences(histogram, 2048)
+    assert plan == filled + best_fit(residuals, 2048)
+    assert {sum(length * each for length, each in pattern) for pattern, _ in filled} == {2048}
+    assert n_sequences(plan) <= min(n_sequences(best_fit(histogram, 2048)), 1.6 * n_sequences(filled))
+
+
+def fewest_sequences(lengths, capacity):
+    """The exact optimum, by trying each piece as the last of every subset."""
+
+    @functools.cache
+    def best(left):
+        """The fewest sequences for a subset, and the least that the last of them must then hold."""
+        options = [(*best(left[:at] + left[at + 1 :]), length) for at, length in enumerate(left)]
+        added = [(n, used + length) if used + length <= capacity else (n + 1, length) for n, used, length in options]
+        return min(added, default=(0, capacity))
+
+    return best(tuple(sorted(lengths)))[0]
+
+
+def test_small_plans_are_nearly_always_optimal():
+    rng = random.Random(0)
+    cases = [[rng.randint(3, 25) for _ in range(10)] for _ in range(200)]
+    excess = [n_sequences(plan_sequences(collections.Counter(own), 40)) - fewest_sequences(own, 40) for own in cases]
+    assert set(excess) <= {0, 1} and sum(excess) <= 4

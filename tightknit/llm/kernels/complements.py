@@ -5,11 +5,16 @@ from __future__ import annotations
 from bisect import bisect_left, insort
 from collections import Counter
 from collections.abc import Mapping
+from copy import deepcopy
 
 import numpy as np
 
 # The lengths in a sequence, in order, each with the number of times that it follows itself.
 Pattern = tuple[tuple[int, int], ...]
+Plan = list[tuple[Pattern, int]]
+
+# Into how many spans the opening lengths are divided at most, to find those whose complements strand other pieces.
+_MOST_SPANS = 128
 
 
 class Stock:
@@ -21,6 +26,9 @@ class Stock:
         pairs = np.convolve(singles, singles)[: len(counts)]
         self._singles, self._pairs, self._triples = singles, pairs, np.convolve(pairs, singles)[: len(counts)]
 
+    def histogram(self) -> Counter:
+        return Counter({length: int(self.counts[length]) for length in np.flatnonzero(self.counts).tolist()})
+
     def longest(self, limit: int, held: Counter) -> int:
         """The longest length up to ``limit`` of which a piece is left besides those ``held``, or 0."""
         return int(np.flatnonzero(self._besides(held)[: limit + 1]).max(initial=0))
@@ -74,35 +82,40 @@ class Stock:
             reached -= n_orders * rest[: len(reached)]
 
 
-def plan_sequences(histogram: Mapping[int, int], capacity: int) -> list[tuple[Pattern, int]]:
-    """Patterns with their numbers of sequences, which together hold every piece once.
+def plan_sequences(histogram: Mapping[int, int], capacity: int) -> Plan:
+    """Patterns with their numbers of sequences, which hold every piece once: exact fills, then best-fit residuals."""
+    filled, residuals = fill_exactly(histogram, capacity)
+    return filled + best_fit(residuals, capacity)
+
 
-    The longest piece left opens a sequence, and an exact complement of its gap closes it. While the gap is too wide
-    for three pieces, more of the longest go in first. Pieces that find no complement are placed by best fit. With
-    only a few distinct lengths, exact fills can use up pieces that others needed; all are then placed by best fit.
+def fill_exactly(histogram: Mapping[int, int], capacity: int) -> tuple[Plan, Counter]:
+    """The sequences that exact complements fill, and the residual pieces.
+
+    Two pieces that fill a sequence belong together in some best packing, so they go first. A pair or a triple, though,
+    may fill the only gap that a longer piece fits. So those are consumed for a span of opening lengths at a time, and
+    only if they and the residuals then need no more sequences than before. A span that fails is halved and tried again.
     """
     counts = np.zeros(capacity + 1, np.int64)
     counts[list(histogram)] = list(histogram.values())
-    stock, plan, residuals = Stock(counts), [], Counter()
-    while opener := stock.longest(capacity, Counter()):
-        held, gap = Counter([opener]), capacity - opener
-        while gap and not (closers := stock.complement(gap, held)):
-            longest = stock.longest(gap, held)
-            if not longest or gap <= 3 * longest:
-                break
-            n = int(min(stock.counts[longest] - held[longest], -(-gap // longest) - 3))
-            held[longest] += n
-            gap -= n * longest
-        else:
-            held.update(closers if gap else [])
+    stock, plan, unfilled = Stock(counts), [], Counter()
+    for opener in range(capacity, (capacity - 1) // 2, -1):
+        held = Counter(filter(None, (opener, capacity - opener)))
+        if all(stock.counts[length] >= n for length, n in held.items()):
             plan.append((tuple(held.items()), stock.consume(held)))
-            continue
-        residuals[opener] = stock.consume(Counter([opener]))
-    plans = plan + best_fit(residuals, capacity), best_fit(histogram, capacity)
-    return min(plans, key=lambda patterns: sum(times for _, times in patterns))
 
+    spans, n_needed = [range(capacity, 0, -1)], _n_sequences(best_fit(stock.histogram(), capacity))
+    while spans:
+        openers, trial = spans.pop(), deepcopy(stock)
+        filled, stuck = _fill_from(openers, trial, capacity)
+        n_left = _n_sequences(best_fit(unfilled + stuck + trial.histogram(), capacity)) if filled else n_needed
+        if _n_sequences(filled) + n_left <= n_needed:
+            stock, plan, unfilled, n_needed = trial, plan + filled, unfilled + stuck, n_left
+        elif len(openers) > max(capacity // _MOST_SPANS, 1):
+            spans += [openers[len(openers) // 2 :], openers[: len(openers) // 2]]
+    return plan, unfilled + stock.histogram()
 
-def best_fit(histogram: Mapping[int, int], capacity: int) -> list[tuple[Pattern, int]]:
+
+def best_fit(histogram: Mapping[int, int], capacity: int) -> Plan:
     """Put pieces, longest first, into the fullest sequence that has room. Equal sequences are filled together."""
     groups: list[tuple[int, Pattern, int]] = []
     for length, n_left in sorted(histogram.items(), reverse=True):
@@ -118,6 +131,33 @@ def best_fit(histogram: Mapping[int, int], capacity: int) -> list[tuple[Pattern,
     return [(pattern, n_sequences) for _, pattern, n_sequences in groups]
 
 
+def _fill_from(openers: range, stock: Stock, capacity: int) -> tuple[Plan, Counter]:
+    """Open sequences with these lengths in turn and close them exactly. Also returns the openers that nothing closes.
+
+    While a gap is too wide for three pieces, more of the longest go in first.
+    """
+    filled, stuck = [], Counter()
+    while (opener := stock.longest(openers[0], Counter())) in openers:
+        held, gap = Counter([opener]), capacity - opener
+        while gap and not (closers := stock.complement(gap, held)):
+            longest = stock.longest(gap, held)
+            if not longest or gap <= 3 * longest:
+                break
+            n = int(min(stock.counts[longest] - held[longest], -(-gap // longest) - 3))
+            held[longest] += n
+            gap -= n * longest
+        else:
+            held.update(closers if gap else [])
+            filled.append((tuple(held.items()), stock.consume(held)))
+            continue
+        stuck[opener] = stock.consume(Counter([opener]))
+    return filled, stuck
+
+
+def _n_sequences(plan: Plan) -> int:
+    return sum(times for _, times in plan)
+
+
 def _even_pair(left: np.ndarray, gap: int) -> list[int]:
     """The two available lengths nearest to each other that add up to the gap, if any do."""
     shorter = np.arange(gap // 2, 0, -1)

@@ -36,7 +36,8 @@ def tokenize_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048,
     """``(doc_id, piece, start, length, ids)``: each text's tokens and ``end_id``, cut only if longer than ``capacity``.
 
     ``ids`` holds little-endian unsigned 32-bit integers. A null or empty text gives ``end_id`` alone. Every row gives
-    its own pieces, whether its id is null or repeats, and other columns are ignored. Executors need not have the
+    its own pieces, whether its id is null or repeats, and other columns are ignored. An empty table gives no rows. A
+    text of any length is encoded whole, and must fit in a task's memory about twenty times. Executors need not have the
     tokenizer file.
     """
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
@@ -50,7 +51,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     """Give each row a ``sequence_id`` and an ``offset`` there, for its ``length`` of 1 to ``capacity``.
 
     Sequences are numbered from 0 and filled from offset 0 without gaps. Repeated rows each get a place, and other
-    columns pass through. Any other length, null included, is refused.
+    columns pass through, except that those two names are replaced. Any other length, null included, is refused.
     """
     spark = pieces.sparkSession
     pieces = pieces.drop("sequence_id", "offset")
