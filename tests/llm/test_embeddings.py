@@ -9,7 +9,7 @@ from tests.llm import brute_force
 from tests.llm.corpus import VECTORS, frame
 from tests.support.compare import assert_same_rows
 from tightknit.llm.embeddings import embedding_groups
-from tightknit.llm.kernels.shards import FIRST_BEAM, audited_beam
+from tightknit.llm.kernels.shards import FIRST_BEAM, audit
 from tightknit.llm.kernels.small_world import SmallWorld
 
 pytestmark = pytest.mark.concurrent
@@ -44,7 +44,7 @@ def planted(n_dims=48):
     return rng.permutation(np.concatenate([vectors, vectors[[3000] * 200]]))
 
 
-@pytest.mark.parametrize("shard_bytes", [32 << 20, 1 << 20])
+@pytest.mark.parametrize("shard_bytes", [32 << 20, 400_000, 500_000])
 def test_recall_against_brute_force(either, shard_bytes):
     vectors = planted()
     links = np.argwhere(np.triu(unit(vectors) @ unit(vectors).T >= 0.95, 1)).tolist()
@@ -58,21 +58,31 @@ def test_recall_against_brute_force(either, shard_bytes):
         assert row.component_id <= row.vec_id and row.kept == (row.component_id == row.vec_id)
     assert sum(row.n_links for row in found) >= 0.99 * 2 * len(links)
     assert np.mean([row.n_links for row, (_, n_links) in zip(found, expected) if n_links == 1]) >= 0.97
+    assert 0.98 <= found[0].audited_recall <= 1
 
 
 def test_the_audit_widens_a_beam_that_misses_too_much():
     rng = np.random.default_rng(1)
     vectors = unit(rng.normal(size=(3000, 200)))
-    graph, queries = SmallWorld.build(vectors, 0.4), turned(vectors[:1000], np.full(1000, 0.401), rng)
+    (graph, _), queries = SmallWorld.build(vectors, 0.4), turned(vectors[:1000], np.full(1000, 0.401), rng)
 
     def recall(beam):
         asked, found = graph.balls_in_reach(queries, 0.4, beam)
         return (asked == found).sum() / len(queries)
 
-    assert recall(FIRST_BEAM) < 0.9 and recall(audited_beam(graph, queries, 0.4, 0.97)) >= 0.95
+    beam, audited = audit(graph, queries, 0.4, 0.97)
+    assert recall(FIRST_BEAM) < 0.9 and recall(beam) >= 0.95 and audited == pytest.approx(recall(beam), abs=0.03)
     assert recall(len(vectors)) == 1
 
 
+def test_pairs_a_billionth_from_the_threshold_are_told_apart_across_blocks(spark):
+    rng = np.random.default_rng(2)
+    base = unit(rng.normal(size=(17_000, 24)))
+    vectors = np.concatenate([base, turned(base[:200], 0.95 + 1e-9 * (-1.0) ** np.arange(200), rng)])
+    linked = embedding_groups(frame(spark, enumerate(vectors.tolist()), VECTORS)).where("n_links > 0").collect()
+    assert all(row.component_id == row.vec_id % 17_000 in range(0, 200, 2) for row in linked) and len(linked) >= 194
+
+
 def test_odd_rows(either):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     rows = [(n, vector) for n, vector in enumerate(unusable * 2)]
@@ -80,7 +90,7 @@ def test_odd_rows(either):
     rows += [(30, [1.0, 1.0, 0.0]), (None, [0.0, 0.0, 1.0]), (41, [2.0]), (40, [3.0]), (None, None)]
     expected = [(n, 0, n, True) for n in (*range(12), 23, 30, None, None)] + [(40, 1, 40, True), (41, 1, 40, False)]
     expected += [(vec_id, 3, 20, vec_id == 20) for vec_id in (20, 20, None, 22)]
-    assert_same_rows(embedding_groups(frame(either, rows, VECTORS)), expected)
+    assert_same_rows(embedding_groups(frame(either, rows, VECTORS)).drop("audited_recall"), expected)
 
 
 def test_an_empty_table(spark):

@@ -1,80 +1,133 @@
 """Near-duplicate vectors, by a navigable small-world graph per shard.
 
 Equal vectors collapse into one node, and nodes are hashed into shards of bounded size, whatever their clusters. Each
-shard's graph is built once and stored. Every vector then queries every shard, with a beam that was widened until
-it passed a recall audit there. What it finds is verified in double precision, and the links are united in Spark.
+shard's graph is built once and stored in single precision. Blocks of vectors then stream past every graph, with a beam
+that was widened until it passed a recall audit there. Of two shards, only one needs to query the other. Every cosine
+found is verified, those within rounding of the threshold on the original vectors, and the links are united in Spark.
 The searches grow with the rows times the shards, so shards should be as large as a task's memory allows.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tightknit.llm.frames import workspace
-from tightknit.llm.groups import TALLY_SCHEMA, label_groups
-from tightknit.llm.kernels.shards import index_shard, link_shards
-from tightknit.plans.joins import hot_keys, lookup, spread, stage_counts
-from tightknit.plans.staging import stage
+from tightknit.llm.groups import label_groups
+from tightknit.llm.kernels.shards import (
+    BLOCK,
+    BLOCK_VECTORS,
+    FINDINGS,
+    exact_cosines,
+    index_shard,
+    packed_units,
+    search_shards,
+)
+from tightknit.plans.joins import attach, hot_keys, lookup, spread, stage_counts, union
+from tightknit.plans.staging import Sized, stage
+
+# What a vector takes in a shard besides its components: its links, its name and its ball.
+_NODE_BYTES = 200
 
-# What a vector takes in a task besides its components: links, beams and marks of visits.
-_NODE_BYTES = 512
+# The fewest blocks of queries for which a graph is copied to a further task, and the most that one task answers.
+_BLOCKS_PER_SEARCH = 4, 256
 
-_SHARD = "n_dims int, n_shards long, shard long, node long, copies long, embedding array<double>"
+_BATCH_BYTES = 16 << 20
 
 
 def embedding_groups(
-    vectors: DataFrame, threshold: float = 0.95, recall: float = 0.97, shard_bytes: int = 32 << 20
+    vectors: DataFrame, threshold: float = 0.95, recall: float = 0.98, shard_bytes: int = 128 << 20
 ) -> DataFrame:
-    """``(vec_id, n_links, component_id, kept)`` for each row ``(vec_id, embedding)``.
-
-    No link has a cosine below ``threshold``, and each search finds ``recall`` of the true ones in its audit.
-    ``component_id`` is the least ``vec_id`` that links lead to (null if all are null), and ``kept`` marks the rows
-    that have that id. A vector that is null, empty or zero, or has a null or non-finite component, links with
-    nothing, and neither do vectors of different lengths. Repeated rows link with each other. Other columns are
-    ignored.
+    """``(vec_id, n_links, component_id, kept, audited_recall)`` for each row ``(vec_id, embedding)``.
+
+    No link has a cosine below ``threshold`` in double precision. Each search finds ``recall`` of the true ones in its
+    audit, and ``audited_recall`` is the least share that any of them found. ``component_id`` is the least ``vec_id``
+    that links lead to (null if all are null), and ``kept`` marks the rows that have that id. A vector that is null,
+    empty or zero, or has a null or non-finite component, links with nothing, and neither do vectors of different
+    lengths. Repeated rows link with each other, an empty table gives no rows, and other columns are ignored. A task
+    needs about four times ``shard_bytes``.
     """
     if not (0 < threshold <= 1 and 0 <= recall <= 1):
         raise ValueError("threshold must be above 0 and at most 1, and recall between 0 and 1")
     rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
     usable = rows.where(_has_direction("embedding")).withColumn("fingerprint", _fingerprint("embedding"))
     alone = rows.where(~_has_direction("embedding")).selectExpr("vec_id", "0L AS n_links", "vec_id AS component_id")
-    with workspace(vectors.sparkSession) as keep:
-        nodes = usable.groupBy("fingerprint", "embedding")
-        nodes = nodes.agg(F.min("vec_id").alias("first"), F.count("*").alias("copies"))
+    with workspace(vectors.sparkSession, _BATCH_BYTES) as keep:
+        nodes = usable.groupBy("fingerprint").agg(
+            F.any_value("embedding").alias("embedding"), F.min("vec_id").alias("first"), F.count("*").alias("copies")
+        )
         nodes = stage(nodes.withColumn("node", F.monotonically_increasing_id()))
-        tallies = _search_all_shards(_index(nodes.df, threshold, shard_bytes), threshold, recall)
+        sizes = _sizes(nodes.df, shard_bytes)
+        searches = _searches(_index(nodes.df, sizes, threshold), sizes)
+        findings = stage(
+            searches.mapInArrow(partial(search_shards, threshold=threshold, recall=recall), FINDINGS),
+            recall=F.coalesce(F.min("recall"), F.lit(1.0)),
+            n_unsure=F.count("node") - F.count("n_links"),
+        )
+        tallies = findings.df.where("n_links IS NOT NULL").drop("recall")
+        if findings.metrics["n_unsure"]:
+            tallies = tallies.union(_settled(findings.df.where("n_links IS NULL"), nodes, threshold))
         groups = label_groups(nodes.select("node", "first", "copies", "fingerprint"), tallies)
         crowded = hot_keys(groups.select("fingerprint", "copies"), "copies")
         linked = lookup(usable.drop("embedding"), groups, ["fingerprint"], hot=crowded)
         result = linked.selectExpr("vec_id", "n_links", "group AS component_id").union(alone)
-        return keep(result.withColumn("kept", F.expr("vec_id <=> component_id")))
+        verdicts = {"kept": F.expr("vec_id <=> component_id"), "audited_recall": F.lit(findings.metrics["recall"])}
+        return keep(result.withColumns(verdicts))
+
+
+def _sizes(nodes: DataFrame, shard_bytes: int) -> Sized:
+    """``(n_dims, n, n_shards)`` for the vectors of each length."""
+    n_shards = F.ceil(F.count("*") * (4 * F.col("n_dims") + _NODE_BYTES) / shard_bytes).alias("n_shards")
+    lengths = nodes.select(F.size("embedding").alias("n_dims"))
+    return stage_counts(lengths.groupBy("n_dims").agg(F.count("*").alias("n"), n_shards), "n")
 
 
-def _index(nodes: DataFrame, threshold: float, shard_bytes: int) -> DataFrame:
-    """The nodes with their shards and their links there."""
-    n_shards = F.ceil(F.count("*") * (8 * F.col("n_dims") + _NODE_BYTES) / shard_bytes)
-    nodes = nodes.withColumn("n_dims", F.size("embedding"))
-    sizes = stage_counts(nodes.groupBy("n_dims").agg(F.count("*").alias("n"), n_shards.alias("n_shards")), "n")
-    sized = lookup(nodes, sizes, ["n_dims"], hot=hot_keys(sizes.select("n_dims", "n"), "n"))
-    sharded = sized.withColumn("shard", F.expr("pmod(xxhash64(fingerprint), n_shards)")).drop("first", "n")
-    shards = spread(sharded, "n_dims", "shard").groupBy("n_dims", "shard")
-    schema = f"{_SHARD}, place long, centre long, links array<int>"
-    return stage(shards.applyInArrow(lambda shard: index_shard(shard, threshold), schema)).df
+def _with_sizes(rows: DataFrame, sizes: Sized) -> DataFrame:
+    return lookup(rows, sizes, ["n_dims"], hot=hot_keys(sizes.select("n_dims", "n"), "n"))
 
 
-def _search_all_shards(index: DataFrame, threshold: float, recall: float) -> DataFrame:
-    """Bring each two shards together in a tile, and each shard alone in one."""
-    copies = index.selectExpr("*", "explode(sequence(0, n_shards - 1)) AS partner")
-    tiles = copies.withColumn("tile", F.expr("(n_dims, least(shard, partner), greatest(shard, partner))"))
-    tiles = spread(tiles.drop("partner"), "tile").groupBy("tile")
-    return tiles.applyInArrow(lambda tile: link_shards(tile, threshold, recall), TALLY_SCHEMA)
+def _index(nodes: DataFrame, sizes: Sized, threshold: float) -> DataFrame:
+    """The stored blocks of all graphs."""
+    unit = F.arrow_udf(packed_units, "binary")("embedding").alias("unit")
+    packed = nodes.select("fingerprint", "node", "copies", F.size("embedding").alias("n_dims"), unit)
+    sharded = _with_sizes(packed, sizes).withColumn("shard", F.expr("pmod(xxhash64(fingerprint), n_shards)"))
+    shards = spread(sharded.drop("n", "n_shards"), "n_dims", "shard").groupBy("n_dims", "shard")
+    return stage(shards.applyInArrow(lambda shard: index_shard(shard, threshold), BLOCK)).df
+
+
+def _searches(blocks: DataFrame, sizes: Sized) -> DataFrame:
+    """For each ``search``, a copy of one graph followed by a stripe of the blocks that must query it.
+
+    Shards stand in a circle, and each queries itself and the half that comes after it, so all get equal work.
+    """
+    fewest, most = _BLOCKS_PER_SEARCH
+    n_asking = F.expr(f"n / n_shards * (n_shards DIV 2 + 1) / {BLOCK_VECTORS}")
+    for_all_cores = F.least(blocks.sparkSession.sparkContext.defaultParallelism / F.col("n_shards"), n_asking / fewest)
+    blocks = _with_sizes(blocks, sizes).withColumn("n_stripes", F.ceil(F.greatest(for_all_cores, n_asking / most)))
+    graphs = blocks.selectExpr("*", "shard AS target", "explode(sequence(0, n_stripes - 1)) AS stripe")
+    reach = "(n_shards - int(2 * shard >= n_shards)) DIV 2"
+    queries = blocks.drop("links").selectExpr("*", f"explode(sequence(shard, shard + {reach})) AS target")
+    stripe = F.expr(f"(shard + start DIV {BLOCK_VECTORS}) % n_stripes")
+    search = F.expr("struct(n_dims, target % n_shards AS target, stripe)").alias("search")
+    routed = union([graphs, queries.withColumn("stripe", stripe)]).select(search, *blocks.columns)
+    return spread(routed, "search").sortWithinPartitions("search", F.isnull("links"), "shard", "start")
+
+
+def _settled(unsure: DataFrame, nodes: Sized, threshold: float) -> DataFrame:
+    """Tallies for the pairs ``(node, piece)`` whose original vectors reach the threshold."""
+    pairs = attach(unsure, nodes.select(F.col("node").alias("id"), "embedding", "copies"), ["node", "piece"])
+    cosine = F.arrow_udf(exact_cosines, "double").asNondeterministic()("node_embedding", "piece_embedding")
+    linked = pairs.withColumn("cosine", cosine).where(F.col("cosine") >= threshold)
+    return linked.selectExpr("stack(2, node, piece, piece_copies, piece, piece, node_copies) AS (node, piece, n_links)")
 
 
 def _has_direction(vector: str) -> Column:
-    """Spark orders NaN above infinity, so one comparison rules out both."""
-    is_finite = F.forall(vector, lambda component: F.abs(component) < float("inf"))
-    return (is_finite & F.exists(vector, lambda component: component != 0)).eqNullSafe(True)
+    """Spark orders NaN above infinity, and a search for it that meets a null component gives null."""
+    least, most, infinity = F.array_min(vector), F.array_max(vector), float("inf")
+    is_finite = ~F.array_contains(vector, infinity) & (least > -infinity) & (most < infinity)
+    return (is_finite & ((least != 0) | (most != 0))).eqNullSafe(True)
 
 
 def _fingerprint(vector: str) -> Column:

@@ -1,17 +1,27 @@
-"""Indexing one shard of vectors, and linking two shards by querying each one's graph with the other's vectors."""
+"""Indexing one shard of vectors as stored blocks, and streaming blocks of queries past its graph."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
-from tightknit.llm.kernels.arrays import from_lists, merge_pieces, offsets_of, ranges, run_starts, to_lists
-from tightknit.llm.kernels.small_world import DEGREE, SmallWorld
+from tightknit.llm.kernels.arrays import from_lists, merge_pieces, offsets_of, run_starts, segment_sums
+from tightknit.llm.kernels.small_world import BUILD_BEAM, DEGREE, SmallWorld
+from tightknit.llm.kernels.words import bytes_of, from_bytes
 
 FIRST_BEAM = 16
+BLOCK_VECTORS = 4096
+
+# A run of a shard's vectors from ``start`` on, as packed arrays. ``links`` has those of each layer.
+BLOCK = """n_dims int, shard long, start long, nodes binary, copies binary, vectors binary, centres binary,
+    has_company binary, links array<binary>"""
+
+# A tally; or, without ``n_links``, two nodes that are too near the threshold to tell; or the ``recall`` of an audit.
+FINDINGS = "node long, piece long, n_links long, recall double"
+_FINDINGS = pa.schema({"node": pa.int64(), "piece": pa.int64(), "n_links": pa.int64(), "recall": pa.float64()})
 
 # An audit asks this many real queries, and as many made ones.
 _AUDIT_QUERIES = 256
@@ -19,113 +29,168 @@ _AUDIT_QUERIES = 256
 # Cosines that are computed, or links that are merged, at once.
 _STEP_CELLS = 1 << 20
 
+# Rounding two unit vectors to single precision moves their cosine by less than this.
+_ROUNDING = 2e-7
 
-def index_shard(shard: pa.Table, threshold: float) -> pa.Table:
-    """Add each vector's ``place`` in the graph, the ``centre`` of its ball, and its ``links``, layer after layer."""
-    shard = shard.sort_by("fingerprint")
-    graph = SmallWorld.build(_unit_vectors(shard), threshold)
-    places = np.concatenate([np.arange(len(links)) for links in graph.layers])
-    links = np.concatenate(graph.layers)[np.argsort(places, kind="stable")]
-    return (
-        shard.drop_columns("fingerprint")
-        .append_column("place", pa.array(np.arange(len(shard))))
-        .append_column("centre", pa.array(graph.centres))
-        .append_column("links", to_lists(links.ravel(), 2 * DEGREE * offsets_of(np.bincount(places))))
-    )
 
+def packed_units(embeddings: pa.Array) -> pa.Array:
+    """Each vector at length 1, as the bytes of its components in single precision."""
+    units, offsets = _units(embeddings)
+    return from_bytes(units.astype(np.float32).view(np.uint8), 4 * offsets, pa.binary())
 
-def link_shards(tile: pa.Table, threshold: float, recall: float) -> pa.Table:
-    """``(node, piece, n_links)`` for the links between the two shards of a tile, or within its only shard.
 
-    A pair counts once, whichever of its ends found the other.
-    """
-    tile = tile.sort_by([("shard", "ascending"), ("place", "ascending")])
-    vectors = _unit_vectors(tile)
-    n_first = pc.sum(pc.equal(tile["shard"], tile["shard"][0])).as_py()
-    sides = [slice(0, n_first), slice(n_first, len(tile))][: 1 + (n_first < len(tile))]
-    centres = np.concatenate([side.start + tile["centre"][side].to_numpy() for side in sides])
-
-    meetings = []
-    for indexed, asking in zip(sides, reversed(sides)):
-        graph = _stored_graph(tile[indexed], vectors[indexed])
-        beam = audited_beam(graph, vectors[asking], threshold, recall)
-        queries, found = graph.balls_in_reach(vectors[asking], threshold, beam)
-        a, b = centres[asking.start + queries], indexed.start + found
-        meetings.append(np.minimum(a, b) * len(tile) + np.maximum(a, b))
-    if len(sides) == 1:
-        meetings.append(centres * len(tile) + centres)
-
-    nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
-    pieces, n_links = np.arange(len(tile)), np.zeros(len(tile), np.int64)
-    for a, b in _verified(vectors, centres, *np.divmod(np.unique(np.concatenate(meetings)), len(tile)), threshold):
-        np.add.at(n_links, a, copies[b])
-        np.add.at(n_links, b, copies[a])
-        pieces = merge_pieces(pieces, a, b)
-    return pa.table({"node": nodes, "piece": nodes[pieces], "n_links": n_links}).filter(n_links > 0)
-
-
-def audited_beam(graph: SmallWorld, queries: np.ndarray, threshold: float, recall: float) -> int:
-    """Double the beam until it finds this share of the pairs that brute force does, both overall and per query.
+def exact_cosines(firsts: pa.Array, seconds: pa.Array) -> pa.Array:
+    """The cosine of each two vectors of one length, in double precision."""
+    (a, offsets), (b, _) = _units(firsts), _units(seconds)
+    return pa.array(segment_sums(a * b, offsets))
+
+
+def index_shard(shard: pa.Table, threshold: float) -> pa.Table:
+    """Build the graph of a shard's vectors, and return it as rows of ``BLOCK``."""
+    shard = shard.sort_by("fingerprint")
+    name = shard.select(["n_dims", "shard"])[:1].to_pylist()[0]
+    vectors = bytes_of(shard["unit"].combine_chunks())[0].view(np.float32).reshape(len(shard), -1)
+    graph, has_company = SmallWorld.build(vectors, threshold)
+    arrays = {"nodes": shard["node"].to_numpy(), "copies": shard["copies"].to_numpy()}
+    arrays |= {"vectors": vectors, "centres": graph.centres, "has_company": has_company}
+    blocks = []
+    for start in range(0, len(shard), BLOCK_VECTORS):
+        own = slice(start, start + BLOCK_VECTORS)
+        block = {column: values[own].tobytes() for column, values in arrays.items()}
+        block |= {"start": start, "links": [layer[own].tobytes() for layer in graph.layers], "shard": name["shard"]}
+        blocks.append(pa.Table.from_pylist([block]).append_column("n_dims", pa.array([name["n_dims"]], pa.int32())))
+    return pa.concat_tables(blocks)
+
+
+def search_shards(batches: Iterable[pa.RecordBatch], threshold: float, recall: float) -> Iterator[pa.RecordBatch]:
+    """Turn blocks into ``FINDINGS``. Each ``search`` brings the blocks of one graph, in order, and then its queries."""
+    blocks = (block for batch in batches for row in range(len(batch)) for block in batch[row : row + 1].to_pylist())
+    for (_, is_query), run in groupby(blocks, lambda block: (block["search"], block["links"] is None)):
+        if not is_query:
+            shard = _Shard(list(run), threshold)
+        else:
+            yield from shard.answer(run, recall)
+
+
+def audit(graph: SmallWorld, queries: np.ndarray, threshold: float, recall: float) -> tuple[int, float]:
+    """Widen the beam until it finds this share of what brute force does, overall and per query; also that share.
 
     Few real queries have a partner, and most of those are easy. So the audit must also pass on made ones, each at
     just the threshold from an indexed vector.
     """
-    random = np.random.default_rng(0)
+    random, n_vectors = np.random.default_rng(0), len(graph.vectors)
     targets = graph.vectors[random.permutation(np.unique(graph.centres))[:_AUDIT_QUERIES]]
     aside = random.normal(size=targets.shape)
     aside -= targets * np.einsum("qd,qd->q", aside, targets)[:, None]
     aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-12)
     cosine = min(threshold + 1e-4, 1.0)
-    made = cosine * targets + np.sqrt(1 - cosine**2) * aside
+    made = (cosine * targets + np.sqrt(1 - cosine**2) * aside).astype(np.float32)
 
-    beam = FIRST_BEAM
+    beam, shares = FIRST_BEAM, [1.0]
     for sample in (made, queries[random.permutation(len(queries))[:_AUDIT_QUERIES]]):
-        partners = sample.astype(np.float32) @ graph.vectors.T >= threshold
-        sample, partners = sample[partners.any(axis=1)], partners[partners.any(axis=1)]
-        while len(sample) and beam < len(graph.vectors):
-            reached = np.zeros_like(partners)
-            reached[graph.balls_in_reach(sample, threshold, beam)] = True
-            n_found, n_true = (partners & reached[:, graph.centres]).sum(axis=1), partners.sum(axis=1)
-            if min(n_found.sum() / n_true.sum(), (n_found / n_true).mean()) >= recall:
+        # The true partners, counted by query and ball.
+        cells, n_partners = [], []
+        for start in range(0, n_vectors, BLOCK_VECTORS):
+            rows, found = np.nonzero(sample @ graph.vectors[start : start + BLOCK_VECTORS].T >= threshold)
+            own, counts = np.unique(rows * n_vectors + graph.centres[start + found], return_counts=True)
+            cells, n_partners = [*cells, own], [*n_partners, counts]
+        cells, n_partners = np.concatenate(cells), np.concatenate(n_partners)
+        asked, places = np.unique(cells // n_vectors, return_inverse=True)
+        while len(asked) and beam < n_vectors:
+            rows, balls = graph.balls_in_reach(sample[asked], threshold, beam)
+            is_found = np.isin(cells, asked[rows] * n_vectors + balls)
+            n_found, n_true = np.bincount(places, n_partners * is_found), np.bincount(places, n_partners)
+            if (share := min(n_found.sum() / n_true.sum(), (n_found / n_true).mean())) >= recall:
+                shares.append(share)
                 break
-            beam *= 2
-    return beam
-
-
-def _verified(
-    vectors: np.ndarray, centres: np.ndarray, firsts: np.ndarray, seconds: np.ndarray, threshold: float
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """In batches, the pairs of vectors that reach the threshold in double precision, given sorted pairs of balls."""
-    members, sizes = np.argsort(centres, kind="stable"), np.bincount(centres)
-    starts = offsets_of(sizes)
-    has_pairs = (firsts != seconds) | (sizes[firsts] > 1)
-    firsts, seconds = firsts[has_pairs], seconds[has_pairs]
-    changes = np.flatnonzero(run_starts(firsts))
-    held, n_held = [], 0
-    for ball, partners in zip(firsts[changes], np.split(seconds, changes[1:])):
-        own, others = members[starts[ball] : starts[ball + 1]], members[ranges(starts[partners], sizes[partners])]
-        other_vectors, is_apart = vectors[others].T, centres[others] != ball
-        for rows in np.array_split(own, -(-len(own) * len(others) // _STEP_CELLS)):
-            a, b = np.nonzero((vectors[rows] @ other_vectors >= threshold) & (is_apart | (rows[:, None] < others)))
-            held.append(np.stack([rows[a], others[b]]))
-            n_held += len(a)
-            if n_held >= _STEP_CELLS:
-                yield tuple(np.hstack(held))
-                held, n_held = [], 0
-    if held:
-        yield tuple(np.hstack(held))
-
-
-def _unit_vectors(rows: pa.Table) -> np.ndarray:
-    vectors = from_lists(rows["embedding"])[0].to_numpy().reshape(len(rows), -1)
+            beam += max(FIRST_BEAM, beam // 2)
+    return beam, min(shares)
+
+
+class _Shard:
+    """A stored graph, loaded for the blocks of queries that follow it."""
+
+    def __init__(self, blocks: list[dict], threshold: float):
+        self._name, self._threshold = blocks[0]["shard"], threshold
+        self._nodes, self._copies, vectors, centres = map(np.concatenate, zip(*map(_arrays_of, blocks)))
+        layers = [np.frombuffer(b"".join(parts), np.int32) for parts in zip(*[block["links"] for block in blocks])]
+        self._graph = SmallWorld(vectors, [links.reshape(-1, 2 * DEGREE) for links in layers], centres)
+        self._members, self._starts = np.argsort(centres, kind="stable"), offsets_of(np.bincount(centres))
+
+    def answer(self, blocks: Iterable[dict], recall: float) -> Iterator[pa.RecordBatch]:
+        """Audit the beam on the first block, and tally each block's links with this shard."""
+        beam = None
+        for block in blocks:
+            nodes, copies, queries, _ = _arrays_of(block)
+            if beam is None:
+                beam, share = audit(self._graph, queries, self._threshold, recall)
+                yield _findings(recall=[share])
+            rows, balls = self._balls_to_compare(block, beam)
+            # Within one shard, a pair belongs to its later vector.
+            limits = np.arange(len(nodes)) + (block["start"] if block["shard"] == self._name else len(self._nodes))
+
+            nodes, copies = np.append(self._nodes, nodes), np.append(self._copies, copies)
+            pieces, n_links = np.arange(len(nodes)), np.zeros(len(nodes), np.int64)
+            for asking, found, cosines in self._compare(queries, rows, balls):
+                is_due, is_sure = found < limits[asking], cosines >= self._threshold + _ROUNDING
+                asking = asking + len(self._nodes)
+                if (unsure := is_due & ~is_sure).any():
+                    yield _findings(node=nodes[asking[unsure]], piece=nodes[found[unsure]])
+                a, b = asking[is_due & is_sure], found[is_due & is_sure]
+                np.add.at(n_links, a, copies[b])
+                np.add.at(n_links, b, copies[a])
+                pieces = merge_pieces(pieces, a, b)
+            linked = np.flatnonzero(n_links)
+            yield _findings(node=nodes[linked], piece=nodes[pieces[linked]], n_links=n_links[linked])
+
+    def _balls_to_compare(self, block: dict, beam: int) -> tuple[np.ndarray, np.ndarray]:
+        """``(query, centre)``. A vector of this very shard knows its own ball.
+
+        It has also searched the earlier vectors already, when it was inserted. If it found none near and that beam was
+        wide enough, it need not ask again.
+        """
+        _, _, queries, centres = _arrays_of(block)
+        if block["shard"] != self._name:
+            return self._graph.balls_in_reach(queries, self._threshold, beam)
+        asking = np.flatnonzero(np.frombuffer(block["has_company"], bool) | (beam > BUILD_BEAM))
+        rows, balls = self._graph.balls_in_reach(queries[asking], self._threshold, beam)
+        is_other = balls != centres[asking[rows]]
+        return np.append(asking[rows[is_other]], asking), np.append(balls[is_other], centres[asking])
+
+    def _compare(self, queries: np.ndarray, rows: np.ndarray, balls: np.ndarray) -> Iterator[list[np.ndarray]]:
+        """In batches: the queries and the members of the balls they found that may link, and their cosines."""
+        order, held, n_held = np.argsort(balls, kind="stable"), [], 0
+        changes = np.flatnonzero(run_starts(balls[order]))
+        for ball, asking in zip(balls[order[changes]], np.split(rows[order], changes[1:])):
+            members = self._members[self._starts[ball] : self._starts[ball + 1]]
+            vectors, step = self._graph.vectors[members].T.astype(np.float64), max(_STEP_CELLS // len(members), 1)
+            for start in range(0, len(asking), step):
+                cosines = queries[asking[start : start + step]] @ vectors
+                a, b = np.nonzero(cosines >= self._threshold - _ROUNDING)
+                held.append((asking[start + a], members[b], cosines[a, b]))
+                if (n_held := n_held + len(a)) >= _STEP_CELLS:
+                    yield list(map(np.concatenate, zip(*held)))
+                    held, n_held = [], 0
+        if held:
+            yield list(map(np.concatenate, zip(*held)))
+
+
+def _arrays_of(block: dict) -> tuple[np.ndarray, ...]:
+    """The nodes, copies, vectors and centres of a block."""
+    nodes, copies, centres = (np.frombuffer(block[name], np.int64) for name in ("nodes", "copies", "centres"))
+    return nodes, copies, np.frombuffer(block["vectors"], np.float32).reshape(len(nodes), -1), centres
+
+
+def _findings(**columns: np.ndarray | list) -> pa.RecordBatch:
+    nothing = pa.nulls(len(next(iter(columns.values()))))
+    return pa.record_batch({name: columns.get(name, nothing) for name in _FINDINGS.names}).cast(_FINDINGS)
+
+
+def _units(embeddings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The components of the vectors at length 1, and the offsets of each."""
+    components, sizes = from_lists(embeddings)
+    components, offsets = components.to_numpy(), offsets_of(sizes)
     # Scaling by a power of two is exact, and keeps the squares of huge and tiny components in range.
-    vectors = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
-    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-
-
-def _stored_graph(shard: pa.Table, vectors: np.ndarray) -> SmallWorld:
-    links, n_slots = from_lists(shard["links"])
-    links, n_layers = links.to_numpy().reshape(-1, 2 * DEGREE), n_slots // (2 * DEGREE)
-    lowest = offsets_of(n_layers)[:-1]
-    layers = [links[lowest[n_layers > layer] + layer] for layer in range(n_layers.max())]
-    return SmallWorld(vectors, layers, shard["centre"].to_numpy())
+    _, exponents = np.frexp(np.maximum.reduceat(np.abs(components), offsets[:-1]))
+    components = np.ldexp(components, -np.repeat(exponents, sizes))
+    return components / np.repeat(np.sqrt(segment_sums(components**2, offsets)), sizes), offsets

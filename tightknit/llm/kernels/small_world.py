@@ -9,6 +9,8 @@ links of its own: it joins that node's *ball*, and a search that comes within re
 
 from __future__ import annotations
 
+from functools import cached_property
+
 import numpy as np
 
 from tightknit.llm.kernels.arrays import positions
@@ -16,31 +18,50 @@ from tightknit.llm.kernels.arrays import positions
 # Links that a node chooses on each layer. It has as many slots again for the nodes that choose it.
 DEGREE = 16
 
-_BUILD_BEAM = 40
+BUILD_BEAM = 48
 _QUERIES_PER_BATCH = 512
 
+# In an upper layer of up to this many nodes, one matrix product finds the way down sooner than a walk does.
+_SCANNED = 4096
+
 # An angle that covers the rounding of single precision.
 _SLACK = 3e-3
 
+# Components that are gathered at once, few enough to stay in the processor's cache.
+_GATHERED = 1 << 17
+
+# A beam's entry packs, from the high bits down: 2 minus the cosine, the node, and a bit that is set until its links
+# have been followed. So sorting puts the nearest first. This one marks a free place.
+_FREE = np.int64(0x7F800000FFFFFFFE)
+
 
 class SmallWorld:
     """``layers[0]`` links all nodes, with -1 in empty slots. ``centres`` names the node of each vector's ball."""
 
     def __init__(self, vectors: np.ndarray, layers: list[np.ndarray], centres: np.ndarray):
-        self.vectors, self.layers, self.centres = vectors.astype(np.float32), layers, centres
+        self.vectors, self.layers, self.centres = vectors.astype(np.float32, copy=False), layers, centres
 
     @classmethod
-    def build(cls, vectors: np.ndarray, threshold: float) -> SmallWorld:
+    def build(cls, vectors: np.ndarray, threshold: float) -> tuple[SmallWorld, np.ndarray]:
+        """The graph, and for each vector whether its search on being inserted came near any earlier one."""
         sizes = [len(vectors)]
         while sizes[-1] > DEGREE:
             sizes.append(sizes[-1] // DEGREE)
         graph = cls(vectors, [np.full((size, 2 * DEGREE), -1, np.int32) for size in sizes], np.arange(len(vectors)))
-        start = 1
+        start, has_company = 1, np.zeros(len(vectors), bool)
         while start < len(vectors):
             end = min(start + min(start, _QUERIES_PER_BATCH), len(vectors))
-            graph._insert(np.arange(start, end), threshold)
+            has_company[start:end] = graph._insert(np.arange(start, end), threshold)
             start = end
-        return graph
+        return graph, has_company
+
+    @cached_property
+    def _radii(self) -> np.ndarray:
+        """The widest angle in each node's ball, once the graph is complete."""
+        radii, members = np.zeros(len(self.centres)), np.flatnonzero(self.centres != np.arange(len(self.centres)))
+        centres = self.centres[members]
+        np.maximum.at(radii, centres, _angles(np.einsum("nd,nd->n", self.vectors[members], self.vectors[centres])))
+        return radii
 
     def balls_in_reach(self, queries: np.ndarray, threshold: float, beam: int) -> tuple[np.ndarray, np.ndarray]:
         """``(query, centre)`` for the balls found that may hold a vector with this cosine to the query.
@@ -48,10 +69,8 @@ class SmallWorld:
         A query whose beam fills up with such balls is repeated with a wider one. A beam as wide as the graph sees
         every node.
         """
-        radii = np.zeros(len(self.centres))
-        np.maximum.at(radii, self.centres, _angles(np.einsum("nd,nd->n", self.vectors, self.vectors[self.centres])))
-        reach = radii + np.arccos(threshold) + _SLACK
-        queries, pending, hits = queries.astype(np.float32), np.arange(len(queries)), []
+        reach = self._radii + np.arccos(threshold) + _SLACK
+        queries, pending, hits = queries.astype(np.float32), np.arange(len(queries)), [np.zeros((2, 0), np.int64)]
         while pending.size:
             crowded, step = [], max(1, min(_QUERIES_PER_BATCH, 2**17 // beam))
             for rows in np.split(pending, range(step, len(pending), step)):
@@ -68,44 +87,58 @@ class SmallWorld:
         if beam >= len(self.vectors):
             nodes = np.unique(self.centres)
             return np.tile(nodes, (len(queries), 1)), queries @ self.vectors[nodes].T
-        found = np.zeros((len(queries), 1), np.int64)
-        for links in self.layers[:0:-1]:
-            found, _ = self._search(links, queries, found[:, 0], 1)
-        return self._search(self.layers[0], queries, found[:, 0], beam)
+        return self._search(self.layers[0], queries, self._descend(self.layers[1:], queries), beam)
+
+    def _descend(self, layers: list[np.ndarray], queries: np.ndarray) -> np.ndarray:
+        """The node at which each query leaves the lowest of these complete layers."""
+        if not layers:
+            return np.zeros(len(queries), np.int64)
+        if len(layers[0]) <= _SCANNED:
+            return self.centres[(queries @ self.vectors[: len(layers[0])].T).argmax(axis=1)]
+        return self._search(layers[0], queries, self._descend(layers[1:], queries), 1)[0][:, 0]
 
     def _search(
         self, links: np.ndarray, queries: np.ndarray, entries: np.ndarray, beam: int
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Beam search on one layer, all queries in step: the nodes found, nearest first, and their cosines."""
-        rows = np.arange(len(queries))
-        found, cosines = np.full((len(rows), beam), -1), np.full((len(rows), beam), -np.inf, np.float32)
-        found[:, 0], cosines[:, 0] = entries, np.einsum("qd,qd->q", queries, self.vectors[entries])
-        waiting = found >= 0
-        # The last column stands for the empty slot.
-        seen = np.zeros((len(rows), len(links) + 1), dtype=bool)
-        seen[rows, entries] = seen[:, -1] = True
-        while (rows := rows[waiting[rows].any(axis=1)]).size:
-            nearest = waiting[rows].argmax(axis=1)
-            waiting[rows, nearest] = False
-            offered = links[found[rows, nearest]]
-            fresh = ~seen[rows[:, None], offered]
-            seen[rows[:, None], offered] = True
-            offers = np.where(fresh, (self.vectors.take(offered, axis=0) @ queries[rows, :, None])[:, :, 0], -np.inf)
-            order = np.argsort(-np.hstack([cosines[rows], offers]), axis=1, kind="stable")[:, :beam]
-            order += (beam + links.shape[1]) * np.arange(len(rows))[:, None]
-            for kept, more in ((found, offered), (cosines, offers), (waiting, fresh)):
-                kept[rows] = np.hstack([kept[rows], more]).take(order)
-        return found, cosines
-
-    def _insert(self, batch: np.ndarray, threshold: float) -> None:
-        queries, entries, results = self.vectors[batch], np.zeros(len(batch), np.int64), []
-        for links in reversed(self.layers):
-            found, cosines = self._search(links, queries, entries, _BUILD_BEAM if batch[0] < len(links) else 1)
+        """Beam search on one layer, all queries in step: the nodes found, nearest first, and their cosines.
+
+        Visits need no marks, whose size would follow the shard: a node that has left a beam is too far to enter again.
+        """
+        beams = np.full((len(queries), beam), _FREE)
+        beams[:, :1] = self._entries(queries, entries[:, None])
+        rows, active = np.arange(len(queries)), beams
+        while len(rows):
+            nearest = np.arange(len(rows)), (active & 1).argmax(axis=1)
+            active[nearest] -= 1
+            offers = self._entries(queries[rows], links[active[nearest].astype(np.int32) >> 1])
+            merged = np.sort(np.hstack([active, offers]))
+            nodes = merged.astype(np.int32) >> 1
+            merged[:, 1:][nodes[:, 1:] == nodes[:, :-1]] = _FREE
+            beams[rows] = active = np.sort(merged)[:, :beam]
+            is_open = (active & 1).any(axis=1)
+            rows, active = rows[is_open], active[is_open]
+        return (beams.astype(np.int32) >> 1).astype(np.int64), 2 - (beams >> 32).astype(np.int32).view(np.float32)
+
+    def _entries(self, queries: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        """For each query, its nodes as new entries of a beam. A node gets the same bits wherever it is offered."""
+        cosines, step = np.empty(nodes.shape, np.float32), max(_GATHERED // (nodes.shape[1] * queries.shape[1]), 1)
+        for start in range(0, len(nodes), step):
+            some = slice(start, start + step)
+            np.einsum("qnd,qd->qn", self.vectors.take(nodes[some], axis=0), queries[some], out=cosines[some])
+        return np.where(nodes >= 0, (2 - cosines).view(np.int32).astype(np.int64) << 32 | (2 * nodes + 1), _FREE)
+
+    def _insert(self, batch: np.ndarray, threshold: float) -> np.ndarray:
+        queries, n_own, results = self.vectors[batch], sum(batch[0] < len(links) for links in self.layers), []
+        entries = self._descend(self.layers[n_own:], queries)
+        for links in reversed(self.layers[:n_own]):
+            found, cosines = self._search(links, queries, entries, BUILD_BEAM)
             results.append((links, found, cosines))
             entries = found[:, 0]
 
         # The batch is not in the graph yet, so its vectors meet their predecessors in it directly.
         among = np.where(np.tri(len(batch), k=-1, dtype=bool), queries @ queries.T, -np.inf)
+        # No ball is wider than the threshold's angle.
+        has_company = _angles(np.maximum(cosines[:, 0], among.max(axis=1))) <= 2 * (np.arccos(threshold) + _SLACK)
         is_copy = cosines[:, 0] >= threshold
         self.centres[batch[is_copy]] = found[is_copy, 0]
         among[:, is_copy] = -np.inf
@@ -118,31 +151,35 @@ class SmallWorld:
             if (new := np.flatnonzero(~is_copy & (batch < len(links)))).size:
                 candidates = np.hstack([found[new], np.tile(batch, (len(new), 1))])
                 self._link(links, batch[new], self._choose(candidates, np.hstack([cosines[new], among[new]])))
+        return has_company
 
     def _choose(self, candidates: np.ndarray, cosines: np.ndarray) -> np.ndarray:
         """Prefer candidates that are nearer to the new node than to any chosen before, then fill up by nearness."""
-        order = np.argsort(-cosines, axis=1, kind="stable")[:, :_BUILD_BEAM]
+        order = np.argsort(-cosines, axis=1, kind="stable")[:, :BUILD_BEAM]
         cosines = np.take_along_axis(cosines, order, axis=1)
         candidates = np.where(np.isfinite(cosines), np.take_along_axis(candidates, order, axis=1), -1)
         vectors = self.vectors[candidates]
         shadows = vectors @ vectors.transpose(0, 2, 1) > cosines[:, :, None]
         diverse = candidates >= 0
-        for place in range(1, _BUILD_BEAM):
+        for place in range(1, BUILD_BEAM):
             diverse[:, place] &= ~(shadows[:, place, :place] & diverse[:, :place]).any(axis=1)
         return np.take_along_axis(candidates, np.argsort(~diverse, axis=1, kind="stable")[:, :DEGREE], axis=1)
 
     def _link(self, links: np.ndarray, nodes: np.ndarray, chosen: np.ndarray) -> None:
         """Link new nodes to those they chose. Each of these links back to the nearest of all that ever chose it."""
         links[nodes, :DEGREE] = chosen
-        targets = np.unique(chosen[chosen >= 0])
-        sources = np.concatenate([np.repeat(targets, DEGREE), chosen.ravel()])
-        ends = np.concatenate([links[targets, DEGREE:].ravel(), np.repeat(nodes, DEGREE)])
-        filled = (sources >= 0) & (ends >= 0)
-        sources, ends = sources[filled], ends[filled]
-        order = np.lexsort((-np.einsum("nd,nd->n", self.vectors[sources], self.vectors[ends]), sources))
-        slots = positions(np.bincount(sources))
-        order, slots = order[slots < DEGREE], slots[slots < DEGREE]
-        links[sources[order], DEGREE + slots] = ends[order]
+        order = np.argsort(chosen, axis=None)[(chosen < 0).sum() :]
+        targets, rows, n_new = np.unique(chosen.ravel()[order], return_inverse=True, return_counts=True)
+        choosers, slots = nodes[order // DEGREE], (links[targets, DEGREE:] >= 0).sum(axis=1)[rows] + positions(n_new)
+        has_room = slots < DEGREE
+        links[targets[rows[has_room]], DEGREE + slots[has_room]] = choosers[has_room]
+        # The others compete with the links that are there, a few at a time.
+        for turn in np.unique(slots[~has_room] // 4):
+            own = slots // 4 == turn
+            full, places = np.unique(targets[rows[own]], return_inverse=True)
+            rivals = np.pad(links[full, DEGREE:], ((0, 0), (0, 4)), constant_values=-1)
+            rivals[places, DEGREE + slots[own] % 4] = choosers[own]
+            links[full, DEGREE:] = np.sort(self._entries(self.vectors[full], rivals))[:, :DEGREE].astype(np.int32) >> 1
 
 
 def _angles(cosines: np.ndarray) -> np.ndarray:
