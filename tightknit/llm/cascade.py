@@ -72,11 +72,17 @@ def build_cascade(
     return Cascade(tuple(levels))
 
 
+def build_filter(listed: DataFrame, error_rate: float = 0.01, max_bytes: int = 32 << 20) -> BloomFilter:
+    """One filter of the ``key`` values, which hashes unlike any level of a cascade. One that is too large is refused."""
+    with workspace(listed.sparkSession):
+        return _bloom_filter(stage(listed.select("key").distinct()), error_rate, -1, max_bytes)
+
+
 def _bloom_filter(keys: Sized, error_rate: float, seed: int, max_bytes: int) -> BloomFilter:
     n_hashes = round(-math.log2(error_rate))
-    words = math.ceil(keys.n_rows * n_hashes / math.log(2) / 64)
+    words = max(math.ceil(keys.n_rows * n_hashes / math.log(2) / 64), 1)
     if 8 * words > max_bytes:
-        raise ValueError(f"level {seed} of the cascade needs {8 * words} bytes, and {max_bytes} are left")
+        raise ValueError(f"a filter of {keys.n_rows} keys needs {8 * words} bytes, and {max_bytes} are left")
     bits = keys.df.select(F.explode(_bits(F.col("key"), n_hashes, seed, words)).alias("bit"))
     filled = dict(bits.groupBy(F.shiftright("bit", 6)).agg(F.expr("bit_or(shiftleft(1L, bit % 64))")).collect())
     return BloomFilter(tuple(filled.get(word, 0) for word in range(words)), n_hashes, seed)

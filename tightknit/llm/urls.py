@@ -1,19 +1,21 @@
 """Allow and block rules for URLs, applied through Bloom filter cascades: exactly, and without joining any page.
 
 A URL's keys are the suffixes of its host, each followed by the prefixes of its path, in the shapes that some rule
-has. The keys of all pages are the universe of a cascade that knows which of them are rules. A second cascade, over
-the rules, knows which of those block. Only SQL functions are used.
+has. A filter of the listed hosts comes first, so most URLs have no keys at all, however many shapes there are. The keys
+of all pages are the universe of a cascade that knows which of them are rules. A second cascade, over the rules, knows
+which of those block. Only SQL functions are used.
 """
 
 from __future__ import annotations
 
 import json
 from collections.abc import Iterable
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tightknit.llm.cascade import build_cascade
+from tightknit.llm.cascade import BloomFilter, build_cascade, build_filter
 
 VERDICTS = ("allow", "block")
 
@@ -45,11 +47,12 @@ def judge_urls(
     A rule ``(verdict, host, path)`` fits its host and all subdomains if the path starts with its own. The longest
     wins, then the one with the longer host, then ``block``. Where none fits, as for a null or malformed url,
     ``rule`` is null and the verdict is ``default``. A rule's null path is empty; a rule without a host or a known
-    verdict is refused. Repeated rows are each judged, and other columns pass through.
+    verdict is refused. Repeated rows are each judged, an empty table gives no rows, and a url may be of any length.
+    Other columns pass through, except that those four names are replaced.
     """
     keyed, shapes = _keyed_rules(rules, max_shapes)
     located = pages.withColumns({"host": url_host("url"), "path": url_path("url")})
-    keys = F.transform(shapes, _key_in_shape)
+    keys = _keys(shapes, build_filter(keyed.selectExpr("host AS key")))
     listed = build_cascade(keyed, located.select(F.explode(keys).alias("key")), error_rate)
     blocking = build_cascade(keyed.where("verdict = 'block'"), keyed, error_rate)
 
@@ -61,7 +64,7 @@ def judge_urls(
 
 
 def _keyed_rules(rules: DataFrame, max_shapes: int) -> tuple[DataFrame, Column]:
-    """``(key, verdict)`` of each rule, and an array of their shapes: labels of the host, length of the path."""
+    """``(key, host, verdict)`` of each rule, and their shapes: each number of labels with the lengths of its paths."""
     rules = rules.select("verdict", _lower(F.col("host")).alias("host"), F.coalesce("path", F.lit("")).alias("path"))
     is_valid = F.col("verdict").isin(*VERDICTS) & F.col("host").rlike(r"\A[^/]+\z") & F.col("path").rlike(r"\A(/|\z)")
     shape = F.when(is_valid, F.struct(F.size(F.split("host", r"\.")), F.length("path")))
@@ -70,13 +73,22 @@ def _keyed_rules(rules: DataFrame, max_shapes: int) -> tuple[DataFrame, Column]:
         raise ValueError("each rule needs a verdict, allow or block, a host, and a path that is empty or starts with /")
     if len(shapes) > max_shapes:
         raise ValueError(f"the rules have more than {max_shapes} shapes")
-    listing = ",".join(f"[{n_labels},{n_chars}]" for n_labels, n_chars in sorted(shapes))
-    keyed = rules.select(F.concat("host", "path").alias("key"), "verdict")
-    return keyed, F.from_json(F.lit(f"[{listing}]"), "array<array<int>>")
+    by_labels = groupby(sorted(shapes), key=lambda shape: shape[0])
+    listing = json.dumps([{"n_labels": n, "lengths": [length for _, length in own]} for n, own in by_labels])
+    keyed = rules.select(F.concat("host", "path").alias("key"), "host", "verdict")
+    return keyed, F.from_json(F.lit(listing), "array<struct<n_labels: int, lengths: array<int>>>")
 
 
-def _key_in_shape(shape: Column) -> Column:
-    return F.concat(F.call_function("substring_index", F.col("host"), F.lit("."), -shape[0]), F.left("path", shape[1]))
+def _keys(shapes: Column, hosts: BloomFilter) -> Column:
+    """The keys of the row's ``host`` and ``path``, for the suffixes that may be listed hosts."""
+
+    def suffix(shape: Column) -> Column:
+        return F.call_function("substring_index", F.col("host"), F.lit("."), -shape["n_labels"])
+
+    def with_paths(shape: Column) -> Column:
+        return F.transform(shape["lengths"], lambda length: F.concat(suffix(shape), F.left("path", length)))
+
+    return F.flatten(F.transform(F.filter(shapes, lambda shape: hosts.might_contain(suffix(shape))), with_paths))
 
 
 def _lower(text: Column) -> Column:
