@@ -2,12 +2,29 @@
 
 import pytest
 
+from tests.llm.corpus import VECTORS, frame
+from tests.llm.test_embeddings import planted
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.losses import losing_shuffles, with_many_partitions
 from tightknit.llm import jobs
+from tightknit.llm.embeddings import embedding_groups
 
 
-@pytest.mark.parametrize("job", [jobs.substring_dedup, jobs.sequence_packing, jobs.lm_scoring])
+def planted_vectors(session, _):
+    return embedding_groups(frame(session, enumerate(planted().tolist()), VECTORS), shard_bytes=500_000)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        jobs.jaccard_join,
+        jobs.substring_dedup,
+        jobs.sequence_packing,
+        planted_vectors,
+        jobs.lm_scoring,
+        jobs.lexical_search,
+    ],
+)
 def test_results_survive_lost_shuffle_output(large, sample_dir, job):
     def contents(session):
         return rows_of(job(session, sample_dir).drop("sequence_id", "offset"))

@@ -1,6 +1,7 @@
 """The entry points and the pipeline, on the sample tables, on odd rows and on empty tables."""
 
 import collections
+import contextvars
 import html
 import re
 import zlib
@@ -16,6 +17,7 @@ from tests.llm.corpus import ascii_lower, assert_extras_survive, edited, frame,
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.tables import read_rows
 from tightknit.llm import jobs, jobs_sql
+from tightknit.llm.frames import workspace
 from tightknit.llm.packing import tokenizer_path
 from tightknit.llm.tables import SCHEMAS
 from tightknit.plans.staging import stage
@@ -64,7 +66,9 @@ def test_language_id_learns_nothing_from_held_out_documents(spark, sample_dir, t
 
 
 def test_jaccard_join(spark, data, docs):
-    assert_same_rows(jobs.jaccard_join(spark, data), brute_force.jaccard_groups(docs, 4, 0.85))
+    expected = brute_force.jaccard_groups(docs, 4, 0.85)
+    assert_same_rows(jobs.jaccard_join(spark, data), [row[:3] for row in expected])
+    assert_same_rows(jobs.jaccard_join(spark, data, count_links=True), expected)
 
 
 def test_html_extraction(spark, sample_dir):
@@ -89,12 +93,16 @@ def test_sequence_packing(spark, data, docs):
         filled[sequence_id] += length
 
 
-def test_embedding_dedup(spark, sample_dir):
-    ids, vectors, _ = zip(*read_rows(sample_dir, "embeddings"))
+def test_embedding_dedup(spark, sample_dir, tmp_path):
+    vectors = np.array([row[1] for row in read_rows(sample_dir, "embeddings")])
+    near = [vectors[:60] + np.linspace(0, 0.6, 60)[:, None] * vectors[start : start + 60] for start in (60, 120)]
+    vectors = np.concatenate([vectors, *near])
+    ids, folder = range(len(vectors)), write_tables(tmp_path, embeddings=enumerate(vectors.tolist()))
     vectors = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     groups = brute_force.grouped(ids, np.argwhere(np.triu(vectors @ vectors.T >= 0.95, 1)).tolist())
     expected = [(vec_id, n_links, least, vec_id == least) for vec_id, (least, n_links) in zip(ids, groups)]
-    assert_same_rows(jobs.embedding_dedup(spark, sample_dir), expected)
+    assert {row[1] for row in expected} == {0, 1, 2}
+    assert_same_rows(jobs.embedding_dedup(spark, folder).drop("audited_recall"), expected)
 
 
 def test_lm_scoring(spark, data, docs):
@@ -162,6 +170,43 @@ def test_each_stage_of_the_pipeline_takes_effect(spark):
     assert mixed <= cut and collections.Counter(rows_of(tables[5].where("piece = 0").select("doc_id"))) == mixed
 
 
+@pytest.mark.parametrize(
+    "name, dropped",
+    [
+        ("near_duplicates", [9005, 9009]),
+        ("substring_dedup", []),
+        ("source_mixing", [9001, 9002, 9003, None]),
+        ("sequence_packing", []),
+    ],
+)
+def test_each_later_stage_alone_on_odd_rows_and_on_none(spark, name, dropped):
+    apply = dict(corpus_pipeline.STAGES)[name]
+    found = apply(spark, frame(spark, odd_rows()), "")
+    ids = [row.doc_id for row in (found.where("piece = 0") if name == "sequence_packing" else found).collect()]
+    assert collections.Counter(ids + dropped) == collections.Counter(row[0] for row in odd_rows())
+    assert apply(spark, frame(spark, []), "").collect() == []
+
+
+def test_the_language_stage_rejects_an_unknown_script_among_two_languages(spark):
+    rows = [(n, prose(60, n, lang), lang) for n, lang in enumerate(["aa", "bb"] * 9)]
+    rows += [(50, "漢字 漢字", None), (51, f"{prose(30, 51)} {prose(20, 51, 'bb')}", None)]
+    kept = corpus_pipeline.keep_identified(spark, frame(spark, rows), "")
+    assert_same_rows(kept.select("doc_id", "lang"), [*[(row[0], row[2]) for row in rows[:-2]], (51, "aa")])
+
+
+def test_overlapping_jobs_do_not_undo_each_others_settings(spark):
+    session, key = spark.newSession(), "spark.sql.execution.arrow.maxBytesPerBatch"
+    before, first, second = session.conf.get(key), workspace(session, 1000), workspace(session, 2000)
+    in_first, in_second = contextvars.copy_context().run, contextvars.copy_context().run
+    in_first(first.__enter__)
+    in_second(second.__enter__)
+    assert session.conf.get(key) == "1000"
+    in_first(first.__exit__, None, None, None)
+    assert session.conf.get(key) == "2000"
+    in_second(second.__exit__, None, None, None)
+    assert session.conf.get(key) == before
+
+
 def test_the_pipeline_leaves_only_its_result(spark, sample_dir, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")

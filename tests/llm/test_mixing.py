@@ -1,6 +1,8 @@
 """Budgets follow the weights, shortages stay as near as they can, and each leaf takes a prefix of its shuffles."""
 
 import collections
+import itertools
+import random
 from dataclasses import replace
 
 import pytest
@@ -8,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import assert_extras_survive, frame, odd_rows, prose, words_of
 from tests.support.compare import assert_same_rows
+from tightknit.llm.frames import doc_key
 from tightknit.llm.mixing import Mixture, allocate_budgets, mix_sources
 
 pytestmark = pytest.mark.concurrent
@@ -50,6 +53,41 @@ def test_leaves_meet_their_budgets_with_whole_epochs_first(either):
         assert all(by_epoch[epoch] == available[leaf] for epoch in range(budget // available[leaf]))
 
 
+def poured(available, mixture):
+    """Hand out one token at a time: at each level to the child that has room and the least for its weight."""
+    given = collections.Counter()
+    for _ in range(mixture.n_tokens):
+        roomy = [leaf for leaf in available if given[leaf] < mixture.max_epochs * available[leaf]]
+        for depth in (1, 2, 3) if roomy else ():
+            node = min((leaf[:depth] for leaf in roomy), key=lambda own: (given[own] + 0.5) / mixture.weights[own])
+            roomy = [leaf for leaf in roomy if leaf[:depth] == node]
+            given[node] += 1
+    return {leaf: given[leaf] for leaf in available}
+
+
+@pytest.mark.parametrize("seed", range(5))
+def test_budgets_equal_pouring_token_by_token(seed):
+    rng = random.Random(seed)
+    available = {leaf: rng.choice([3, 40, 900]) for leaf in rng.sample(list(itertools.product("abc", repeat=3)), 14)}
+    weights = {leaf[:depth]: rng.randint(1, 5) for leaf in available for depth in (1, 2, 3)}
+    mixture = Mixture(weights=weights, n_tokens=1000 * (1 + seed), max_epochs=2)
+    assert allocate_budgets(available, mixture) == pytest.approx(poured(available, mixture), abs=2)
+
+
+def test_the_selection_equals_walking_through_each_shuffled_epoch(spark):
+    mixture, docs, leaves = replace(MIXTURE, n_tokens=7000, max_epochs=3), frame(spark, ROWS), collections.defaultdict(list)
+    identity = F.xxhash64(F.lit(mixture.seed), *doc_key().values())
+    draws = F.array(*[F.shiftrightunsigned(F.xxhash64(identity, F.lit(epoch)), 1) for epoch in range(3)])
+    for row in docs.withColumn("draws", draws).collect():
+        leaves[mixture.domains.get(row.source, "web"), row.lang, row.source].append(row)
+    available, expected = {leaf: sum(len(words_of(row.text)) for row in rows) for leaf, rows in leaves.items()}, []
+    for leaf, budget in allocate_budgets(available, mixture).items():
+        for epoch, _, row in sorted((epoch, row.draws[epoch], row) for epoch in range(3) for row in leaves[leaf]):
+            expected += [(row.doc_id, epoch)] * (budget > 0)
+            budget -= len(words_of(row.text))
+    assert_same_rows(mix_sources(docs, mixture).select("doc_id", "epoch"), expected)
+
+
 def test_a_selection_is_a_prefix_that_depends_only_on_the_seed_and_the_epoch(spark):
     def last_epoch(n_tokens, seed=0, n_partitions=3):
         docs = frame(spark, [row[:2] for row in ROWS], n_partitions=n_partitions)

@@ -1,5 +1,6 @@
 """Quality counts are exact, and thresholds follow each group. The junk in these texts is made up for the tests."""
 
+import collections
 import math
 import random
 
@@ -8,7 +9,7 @@ import pytest
 from tests.llm import brute_force
 from tests.llm.corpus import assert_extras_survive, frame, odd_rows, prose
 from tests.support.compare import assert_same_rows, rows_of
-from tightknit.llm.quality import filter_quality, judge_quality
+from tightknit.llm.quality import SIGNALS, filter_quality, judge_quality
 from tightknit.llm.sketches import ACCURACY, build_sketches, merge_sketches, read_quantiles
 
 pytestmark = pytest.mark.concurrent
@@ -55,6 +56,36 @@ def test_what_is_normal_in_one_group_fails_in_another(either):
     assert_extras_survive(kept)
 
 
+def test_verdicts_equal_those_of_exact_quartile_fences(spark):
+    rng, rows = random.Random(1), []
+    groups = [("aa", "s0"), ("aa", "s1"), ("aa", "few"), ("bb", "s0"), ("cc", "few")]
+    for n, group in enumerate(rng.choices(groups, [20, 8, 1, 8, 1], k=800)):
+        spoil, share = rng.choice([str.upper, "{}#".format, "{}42".format, "{0}{0}{0}".format]), rng.random() ** 6
+        words = [spoil(word) if rng.random() < share else word for word in prose(rng.randint(15, 70), n, group[0]).split()]
+        rows.append((n, " ".join(words), *group))
+    found, readings = judge_quality(frame(spark, rows)).collect(), collections.defaultdict(list)
+    passed = [row for row in found if not row.base_failed]
+    for row in passed:
+        for scope in ((row.lang, row.source), (row.lang,), ()):
+            readings[scope].append([row[signal.count] / row[signal.per] for signal in SIGNALS])
+    ordered = {scope: [sorted(values) for values in zip(*own)] for scope, own in readings.items()}
+
+    def is_kept(row, leeway):
+        """With fences that are moved outwards by ``leeway`` times the most that a sketch can be off."""
+        scope = next(scope for scope in ((row.lang, row.source), (row.lang,), ()) if len(readings[scope]) >= 50)
+        for signal, values in zip(SIGNALS, ordered[scope]):
+            lower, upper = (values[math.ceil(rank * len(values)) - 1] for rank in (0.25, 0.75))
+            margin = 3 * max(upper - lower, signal.least_spread) + leeway * 7 * ACCURACY * upper
+            value = row[signal.count] / row[signal.per]
+            if value > upper + margin or (signal.can_be_too_low and value < lower - margin):
+                return False
+        return True
+
+    decided = [row for row in passed if is_kept(row, -1) == is_kept(row, 1)]
+    assert all(row.kept == is_kept(row, 0) for row in decided)
+    assert len(decided) > 0.98 * len(passed) and sum(not row.kept for row in decided) > 50
+
+
 def test_merged_sketches_give_the_quantiles_of_the_whole(spark):
     rng = random.Random(0)
     values = [0.0] * 1500 + [rng.lognormvariate(0, 3) for _ in range(8500)]

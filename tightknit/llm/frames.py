@@ -6,8 +6,9 @@ Ids may be null or repeat, so a document is known by ``id``, which is its ``doc_
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,6 +24,10 @@ _LAST_ID = (1 << 63) - 1
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# For each session and setting that open workspaces hold: the value from before them, and the values that they want.
+_held: dict[tuple[SparkSession, str], tuple[str, list[int | bool]]] = {}
+_holding = threading.Lock()
+
 
 def doc_key() -> dict[str, Column]:
     """The columns of ``DOC_KEY``, neither of which is ever null."""
@@ -80,13 +85,25 @@ def workspace(spark: SparkSession, batch_bytes: int | None = None) -> Iterator[C
     Later steps read only the tables, so the disk holds one step's shuffles at a time rather than all of them.
     ``batch_bytes`` limits the Arrow batches of those steps, of which an executor holds several copies off its heap.
     """
-    wanted = {_SHUFFLE_CLEANUP: "true"} | ({_BATCH_BYTES: str(batch_bytes)} if batch_bytes else {})
-    before = {key: old for key, value in wanted.items() if (old := spark.conf.get(key)) != value}
-    for key in before:
-        spark.conf.set(key, wanted[key])
+    with ExitStack() as held:
+        held.enter_context(_holding_setting(spark, _SHUFFLE_CLEANUP, True))
+        if batch_bytes:
+            held.enter_context(_holding_setting(spark, _BATCH_BYTES, batch_bytes))
+        yield held.enter_context(scratch(spark))
+
+
+@contextmanager
+def _holding_setting(spark: SparkSession, key: str, value: int | bool) -> Iterator[None]:
+    """Jobs that share a session get the least value that any of them wants, and the last to end restores it."""
+    with _holding:
+        before, wanted = _held.setdefault((spark, key), (spark.conf.get(key), []))
+        wanted.append(value)
+        spark.conf.set(key, min(wanted))
     try:
-        with scratch(spark) as keep:
-            yield keep
+        yield
     finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
+        with _holding:
+            wanted.remove(value)
+            spark.conf.set(key, min(wanted, default=before))
+            if not wanted:
+                del _held[spark, key]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tightknit.llm.embeddings import embedding_groups
 from tightknit.llm.extraction import extract_main_text
-from tightknit.llm.frames import workspace
+from tightknit.llm.frames import DOC_KEY, workspace
 from tightknit.llm.jaccard import jaccard_groups
 from tightknit.llm.language import identify_language, learn_languages
 from tightknit.llm.mixing import Mixture, mix_sources
@@ -45,13 +45,18 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, by a model learned from the three quarters that are not ``held_out``."""
     docs = read_corpus_table(spark, data_dir, "documents").withColumn("held_out", _in_fold(2, of=4))
     model = learn_languages(docs.where("NOT held_out"))
-    return identify_language(docs, model).select("doc_id", "held_out", "lang_pred", "score")
+    return identify_language(docs, model).select("doc_id", "held_out", "lang_pred", "score", "margin")
 
 
-def jaccard_join(spark: SparkSession, data_dir: str, width: int = 4, threshold: float = 0.85) -> DataFrame:
-    """Every document's group of near duplicates, by the exact Jaccard similarity of word shingles."""
-    groups = jaccard_groups(read_corpus_table(spark, data_dir, "documents"), width, threshold)
-    return groups.select("doc_id", "n_shingles", "component_id", "n_links")
+def jaccard_join(
+    spark: SparkSession, data_dir: str, width: int = 4, threshold: float = 0.85, count_links: bool = False
+) -> DataFrame:
+    """Every document's group of near duplicates, by the exact Jaccard similarity of word shingles.
+
+    ``count_links`` adds each document's direct links, for which all pairs in a crowd of near copies must be compared.
+    """
+    groups = jaccard_groups(read_corpus_table(spark, data_dir, "documents"), width, threshold, count_links)
+    return groups.drop("kept", *DOC_KEY)
 
 
 def substring_dedup(spark: SparkSession, data_dir: str, window: int = 20) -> DataFrame:

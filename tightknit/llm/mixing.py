@@ -54,8 +54,9 @@ def mix_sources(
 
     ``tokens`` gives a document's size, by default its words. A leaf takes documents while its budget is not yet
     met, so it overshoots by less than one. A null language or source counts as the empty name. Documents without
-    tokens are never taken, repeated rows are taken or left together, and other columns pass through. The result
-    depends on the seed and the rows, not on their order. The tree is planned in memory, so more than
+    tokens are never taken, repeated rows are taken or left together, and an empty table gives no rows. A text of any
+    length is taken whole or not at all. Other columns pass through, except that the three added names are replaced. The
+    result depends on the seed and the rows, not on their order. The tree is planned in memory, so more than
     ``max_leaves`` leaves are refused.
     """
     spark = docs.sparkSession

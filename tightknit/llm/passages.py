@@ -37,7 +37,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20, period: int = 13
     Adds ``n_words`` (before the cut), ``n_removed`` and ``removed_spans``, the ranges of word positions that went.
     Words are compared unchanged, by 96-bit hashes of windows of the input. What stays keeps its white space. A null
     text has no words and stays null. Null ids come last, different texts with one id are ordered by their hash, and
-    repeated rows are one document. Other columns pass through. ``period`` never changes the result.
+    repeated rows are one document. An empty table gives no rows. A text of any length is read whole, and must fit in a
+    task's memory about twenty times. Other columns pass through, except that the three added names are replaced.
+    ``period`` never changes the result.
     """
     if not 1 <= period <= window:
         raise ValueError("period must be between 1 and window")

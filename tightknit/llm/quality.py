@@ -54,7 +54,8 @@ def judge_quality(docs: DataFrame, reach: float = 3.0, min_documents: int = 50)
     shapes no threshold. Another is kept unless a signal lies more than ``reach`` interquartile ranges beyond the
     quartiles of its group. A group of fewer than ``min_documents`` takes those of its language, or else of the
     corpus. A null language or source counts as the empty name. Repeated rows each count, a value on a fence passes,
-    and other columns are ignored.
+    and other columns are ignored. An empty table gives no rows. A text of any length is read whole, and must fit in a
+    task's memory about twenty times.
     """
     counts = text_function(count_texts, ", ".join(f"{name} long" for name in COUNTS))
     rows = docs.select(F.col("doc_id").cast("long"), "text", *_GROUP).withColumns(_row_key())
