@@ -21,8 +21,8 @@ from tightknit.llm.passages import remove_repeated_passages
 from tightknit.llm.tables import read_corpus_table
 from tightknit.plans.staging import release, stage
 
-# Low enough that a text in two languages stays.
-MIN_LANGUAGE_SCORE = 0.4
+# The least lead of a language over the runner-up, in log10 per word. Low enough that a text in two languages stays.
+MIN_LANGUAGE_MARGIN = 0.01
 
 # A corpus that was just rid of its repeats is mixed without making new ones, which takes a smaller budget.
 MIXTURE = replace(TRAINING_MIXTURE, share=0.8, max_epochs=1)
@@ -36,7 +36,7 @@ def keep_identified(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
     model = learn_languages(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    clear = identify_language(_beside_row(docs, "text"), model).where(F.col("score") >= MIN_LANGUAGE_SCORE)
+    clear = identify_language(_beside_row(docs, "text"), model).where(F.col("margin") >= MIN_LANGUAGE_MARGIN)
     return _row_with(clear, lang="coalesce(row.lang, lang_pred)")
 
 
