@@ -45,19 +45,32 @@ FRAGMENTS = "<p> </p> <div </div> <li> <td> <tr> <h1> </h2> <a> </a> </b> <b> <!
         ("a&#" + "9" * 5000 + "; <p", "a\N{REPLACEMENT CHARACTER}"),
         ("<nav><a href=/>only links</a></nav><!-- open", ""),
         ("<div class=ad>Buy now</div><article><h1></h1></article><form>Sign in</form>", ""),
-        ('<div>Our motto</div><div class="content-sidebar-wrap"><article><h2>T</h2><p>a short story', "T\na short story"),
+        (
+            '<div>Our motto</div><div class="content-sidebar-wrap"><article><h2>T</h2><p>a short story',
+            "T\na short story",
+        ),
         (f'<div class="page-sidebar-x"><div class=t><p>{LONG}</div></div><div id=comments><p>{LONG} {LONG}', LONG),
-        ("<form id=form1><h2>T</h2><p>story</p><div class=ad>x</div><input></form><footer>longer than the story", "T\nstory"),
+        (
+            "<form id=form1><h2>T</h2><p>story</p><div class=ad>x</div><input></form><footer>longer than the story",
+            "T\nstory",
+        ),
         (f"<form id=form1><div class=nav>n</div><div><p>{LONG}</div></form>", LONG),
         (f'<h1>Site</h1><article class="post comments-open"><p>{LONG}</article>', LONG),
         (f'<article class="post sponsored"><h1>T</h1><p>a story</article><div class=comments><p>{LONG}', "T\na story"),
         (
-            '<article><section id="social-impact">a</section><section id="related-work">b</section><h2 id="market-share">c'
-            '</h2><section id="discussion">d</section><p class="share-price">e<div class="social-share">x</div>',
+            '<article><section id="social-impact">a</section><section id="related-work">b</section>'
+            '<h2 id="market-share">c</h2><section id="discussion">d</section>'
+            '<p class="share-price">e<div class="social-share">x</div>',
             "a\nb\nc\nd\ne",
         ),
-        ('<article><p>a<pre><code>b <span class="hljs-comment"># c</span> <i class=comment>d</i></code></pre>', "a\nb # c d"),
-        ("<article><p>a<p>By <a>Ann Example</a>, <a>Bo Sample</a> and <a>Cy Test</a>.", "a\nBy Ann Example, Bo Sample and Cy Test."),
+        (
+            '<article><p>a<pre><code>b <span class="hljs-comment"># c</span> <i class=comment>d</i></code></pre>',
+            "a\nb # c d",
+        ),
+        (
+            "<article><p>a<p>By <a>Ann Example</a>, <a>Bo Sample</a> and <a>Cy Test</a>.",
+            "a\nBy Ann Example, Bo Sample and Cy Test.",
+        ),
         (f"<article><p>{LONG}<p>More: <a>first link</a> | <a>second link</a> | <a>third link</a>", LONG),
         (f"<article><p>{LONG}<div class=werbung>x</div><div class=kommentare>y</div><div class=fb-comments>z", LONG),
     ],

@@ -75,8 +75,8 @@ def test_budgets_equal_pouring_token_by_token(seed):
 
 
 def test_the_selection_equals_walking_through_each_shuffled_epoch(spark):
-    mixture, docs, leaves = replace(MIXTURE, n_tokens=7000, max_epochs=3), frame(spark, ROWS), collections.defaultdict(list)
-    identity = F.xxhash64(F.lit(mixture.seed), *doc_key().values())
+    mixture, docs = replace(MIXTURE, n_tokens=7000, max_epochs=3), frame(spark, ROWS)
+    identity, leaves = F.xxhash64(F.lit(mixture.seed), *doc_key().values()), collections.defaultdict(list)
     draws = F.array(*[F.shiftrightunsigned(F.xxhash64(identity, F.lit(epoch)), 1) for epoch in range(3)])
     for row in docs.withColumn("draws", draws).collect():
         leaves[mixture.domains.get(row.source, "web"), row.lang, row.source].append(row)

@@ -61,8 +61,8 @@ def test_verdicts_equal_those_of_exact_quartile_fences(spark):
     groups = [("aa", "s0"), ("aa", "s1"), ("aa", "few"), ("bb", "s0"), ("cc", "few")]
     for n, group in enumerate(rng.choices(groups, [20, 8, 1, 8, 1], k=800)):
         spoil, share = rng.choice([str.upper, "{}#".format, "{}42".format, "{0}{0}{0}".format]), rng.random() ** 6
-        words = [spoil(word) if rng.random() < share else word for word in prose(rng.randint(15, 70), n, group[0]).split()]
-        rows.append((n, " ".join(words), *group))
+        words = prose(rng.randint(15, 70), n, group[0]).split()
+        rows.append((n, " ".join(spoil(word) if rng.random() < share else word for word in words), *group))
     found, readings = judge_quality(frame(spark, rows)).collect(), collections.defaultdict(list)
     passed = [row for row in found if not row.base_failed]
     for row in passed:

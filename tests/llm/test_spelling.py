@@ -50,7 +50,7 @@ def test_words_with_a_common_half_are_not_all_compared(large):
     words = {"counterexample" + "".join(rng.choices("abcdefgh", k=7)) for _ in range(4000)}
     with staged_tables() as tables:
         found = rows_of(near_words(word_rows(large, words)))
-    replaced = {(word, word[:at] + put + word[at + 1 :]) for word in words for at in range(14, 21) for put in "abcdefgh"}
+    replaced = {(own, own[:at] + put + own[at + 1 :]) for own in words for at in range(14, 21) for put in "abcdefgh"}
     assert_same_rows(found, [(a, b) for a, b in replaced if b < a and b in words])
     assert max(table.n_rows for table in tables) < 20 * len(words)
 

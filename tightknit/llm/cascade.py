@@ -73,7 +73,7 @@ def build_cascade(
 
 
 def build_filter(listed: DataFrame, error_rate: float = 0.01, max_bytes: int = 32 << 20) -> BloomFilter:
-    """One filter of the ``key`` values, which hashes unlike any level of a cascade. One that is too large is refused."""
+    """One filter of the ``key`` values, which hashes unlike any level of a cascade. A larger one is refused."""
     with workspace(listed.sparkSession):
         return _bloom_filter(stage(listed.select("key").distinct()), error_rate, -1, max_bytes)
 

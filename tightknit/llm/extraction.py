@@ -23,9 +23,8 @@ from tightknit.plans.staging import Sized, stage
 MIN_REPEATS = 3
 REPEAT_SHARE = 0.8
 
-_BALLOT = pa.struct(
-    {"path": pa.string(), "article": pa.string(), "boxes": pa.list_(pa.struct({"box": pa.string(), "says": pa.string()}))}
-)
+_BOX = pa.struct({"box": pa.string(), "says": pa.string()})
+_BALLOT = pa.struct({"path": pa.string(), "article": pa.string(), "boxes": pa.list_(_BOX)})
 
 
 def extract_main_text(pages: DataFrame, min_share: float = 0.2, min_votes: int = 2) -> DataFrame:

@@ -141,8 +141,8 @@ def sum_gains(texts: pa.Array, model: Gains, orders: Iterable[int], list_open: b
 
 def name_languages(sums: pa.Array, n_words: pa.Array, languages: list[str]) -> pa.Array:
     """``(lang_pred, score, margin)`` from each text's summed gains."""
-    n_words = n_words.to_numpy()
-    means = from_lists(sums)[0].to_numpy().reshape(len(n_words), len(languages)) * UNIT / np.maximum(n_words, 1)[:, None]
+    n_words, sums = n_words.to_numpy(), from_lists(sums)[0].to_numpy()
+    means = sums.reshape(len(n_words), len(languages)) * UNIT / np.maximum(n_words, 1)[:, None]
     best, score, margin = np.full(len(n_words), len(languages)), np.zeros(len(n_words)), np.zeros(len(n_words))
     if languages:
         named = n_words > 0

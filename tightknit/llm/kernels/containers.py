@@ -105,12 +105,11 @@ class Page:
             own = _box_path(element) if element.parent.path in within else None
             if own in furniture if own else element.parent in boxed:
                 boxed.add(element)
-        gone |= boxed
-        kept = ([(run, at) for run, at in block if at.path in within and at not in gone] for block in self._markup.blocks)
-        return list(filter(None, kept))
+        kept = {element for element in self._markup.elements if element.path in within} - gone - boxed
+        return [own for block in self._markup.blocks if (own := [(run, at) for run, at in block if at in kept])]
 
     def _judge_elements(self) -> None:
-        """Hide or doubt elements by tag, by name and by links. A mere wrapper is spared, like a form around the page."""
+        """Hide or doubt elements by tag, name and links. A mere wrapper is spared, like a form around the page."""
         n_chars, n_link_chars, n_links = Counter(), Counter(), Counter()
         for element in self._elements:
             element.hidden = element.parent.hidden or element.tag in _NEVER_CONTENT or _is_invisible(element)

@@ -93,11 +93,11 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred``, ``score`` and ``margin``, from the whole ``text`` alone.
 
     ``score`` is the winner's share of the languages' likelihoods per word: near 1 for a text in one language, and
-    ``1 / len(languages)`` for one that gives no hint. ``margin`` is its lead over the runner-up in log10 per word, which
-    is 0 for such a text however many languages there are. Ties go to the first language by name. A text that is null
-    or has no letter gets ``und`` and zeros, as does every text if no language was learned. A text must fit in a task's
-    memory about twenty times, or once per language if those are more. An empty table gives no rows. Other columns
-    pass through, except that those three names are replaced.
+    ``1 / len(languages)`` for one that gives no hint. ``margin`` is its lead over the runner-up in log10 per word,
+    which is 0 for such a text however many languages there are. Ties go to the first language by name. A text that is
+    null or has no letter gets ``und`` and zeros, as does every text if no language was learned. A text must fit in a
+    task's memory about twenty times, or once per language if those are more. An empty table gives no rows. Other
+    columns pass through, except that those three names are replaced.
     """
     room = BROADCAST_BYTES.get(docs.sparkSession) // _ENTRY_BYTES
     if model.entries.n_rows > room:
