@@ -127,7 +127,8 @@ def test_bursts_of_random_contacts_with_ties(spark, hours, min_size):
 
 def test_a_span_includes_both_ends_and_a_later_burst_hides_its_parts(spark):
     tick = timedelta(microseconds=1)
-    rows = [(1, 2, hour(0)), (2, 3, hour(9)), (3, 1, hour(24)), (4, 5, hour(0)), (5, 6, hour(9)), (6, 4, hour(24) + tick)]
+    rows = [(1, 2, hour(0)), (2, 3, hour(9)), (3, 1, hour(24))]
+    rows += [(4, 5, hour(0)), (5, 6, hour(9)), (6, 4, hour(24) + tick)]
     rows += [(*pair, hour(day * 24)) for pair in graphs.complete([11, 12, 13]) for day in (0, 5)]
     rows += [(*pair, hour(day * 24 + 3)) for pair in graphs.complete(range(9, 15)) for day in (50, 90)]
     rows += [(1, 2, hour(100) + n * tick) for n in range(5000)]

@@ -105,7 +105,8 @@ def _close(rows: DataFrame, min_fans: Column) -> DataFrame:
     states = by_item.where("fans.lowest < held[0]").groupBy("held")
     states = states.agg(F.max("fans").alias("fans"), F.expr("sort_array(collect_list(struct(fans, item))) AS entries"))
     is_first = "(i = 0 OR entries[i - 1].fans <> e.fans)"
-    return states.where("NOT exists(entries, e -> e.fans = fans AND (e.item < element_at(held, -1)) IS TRUE)").selectExpr(
+    has_other_parent = F.expr("exists(entries, e -> e.fans = fans AND (e.item < element_at(held, -1)) IS TRUE)")
+    return states.where(~has_other_parent).selectExpr(
         "held",
         "fans",
         "fans.n AS n_fans",

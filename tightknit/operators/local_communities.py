@@ -69,7 +69,8 @@ def _best_beginnings(trails: DataFrame) -> DataFrame:
 def _steps(trails: DataFrame) -> DataFrame:
     """``(seed, joined, id, strength)`` for each member of each trail, with the step at which it joined."""
     members = trails.selectExpr("seed", "volumes", "posexplode(members) AS (joined, id)")
-    return members.selectExpr("seed", "joined", "id", "volumes[joined] - coalesce(get(volumes, joined - 1), 0) strength")
+    strength = "volumes[joined] - coalesce(get(volumes, joined - 1), 0) AS strength"
+    return members.selectExpr("seed", "joined", "id", strength)
 
 
 def _offers(weighted: Graph, arcs: DataFrame, trails: Sized, max_size: int, pool_size: int) -> DataFrame:
@@ -91,7 +92,10 @@ def _offers(weighted: Graph, arcs: DataFrame, trails: Sized, max_size: int, pool
     )
     wins = f"""step < {max_size} AND (step = size(members) OR kept > insides[step] / volumes[step]
                                       OR (kept = insides[step] / volumes[step] AND id < members[step]))"""
-    first_win = [F.expr(f"min(step) FILTER (WHERE {wins}) step"), F.expr(f"min_by(kept, step) FILTER (WHERE {wins}) kept")]
-    rated = judged.groupBy("seed", "id", "strength").agg(*first_win, F.max("tied").alias("tied"))
+    rated = judged.groupBy("seed", "id", "strength").agg(
+        F.expr(f"min(step) FILTER (WHERE {wins}) AS step"),
+        F.expr(f"min_by(kept, step) FILTER (WHERE {wins}) AS kept"),
+        F.max("tied").alias("tied"),
+    )
     order = [F.asc_nulls_last("step"), F.expr("coalesce(kept, tied / strength)").desc(), "id"]
     return top_per_group(rated, ["seed"], order, pool_size).drop("kept", "tied")
