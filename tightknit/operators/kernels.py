@@ -5,6 +5,7 @@ Each sees a bounded number of rows. Spark partitions the work, merges the result
 
 from __future__ import annotations
 
+import heapq
 import sys
 from collections.abc import Callable, Iterable, Iterator
 
@@ -41,15 +42,24 @@ def contract_chunks(batches: Iterable[pa.RecordBatch], max_rows: int) -> Iterato
 def recolor_range(nodes: pa.Table) -> pa.Table:
     """``(id, choice)`` for the nodes of one range of the degree order that clash, deciding from the highest down.
 
-    Each row lists its higher neighbours ``above`` with their ``colors``.
+    Each row lists its higher neighbours ``above`` with their ``colors``. Only nodes that a clash reaches are visited.
     """
-    nodes, chosen = nodes.sort_by([("degree", "descending"), ("id", "descending")]), {}
-    for batch in nodes.select(["id", "color", "above", "colors"]).to_batches(max_chunksize=10_000):
-        for node, color, above, colors in zip(*batch.to_pydict().values()):
-            taken = set(map(chosen.get, above, colors))
-            if color in taken:
-                chosen[node] = max(set(range(len(above) + 1)) - taken)
-    return pa.table({"id": pa.array(list(chosen), pa.int64()), "choice": pa.array(list(chosen.values()), pa.int32())})
+    nodes = nodes.sort_by([("degree", "descending"), ("id", "descending")])
+    ids, colors, above, seen = nodes["id"].to_numpy(), nodes["color"].to_numpy(), nodes["above"], _flat(nodes["colors"])
+    owners, by_above, seen = _owners(above), np.argsort(_flat(above)), seen.copy()
+    offsets = np.searchsorted(owners, np.arange(len(ids) + 1))
+    starts, ends = (np.searchsorted(_flat(above), ids, side, by_above) for side in ("left", "right"))
+
+    reached, chosen = np.unique(owners[seen == colors[owners]]).tolist(), {}
+    while reached:
+        row = heapq.heappop(reached)
+        taken = seen[offsets[row] : offsets[row + 1]].tolist()
+        if row not in chosen and colors[row] in taken:
+            mentions = by_above[starts[row] : ends[row]]
+            seen[mentions] = chosen[row] = max(set(range(len(taken) + 1)).difference(taken))
+            for below in owners[mentions[colors[owners[mentions]] == chosen[row]]].tolist():
+                heapq.heappush(reached, below)
+    return pa.table({"id": ids[list(chosen)], "choice": pa.array(list(chosen.values()), pa.int32())})
 
 
 def keep_in_order(batches: Iterable[pa.RecordBatch], max_rows: int) -> Iterator[pa.RecordBatch]:
@@ -78,7 +88,7 @@ def trail_follower(max_size: int) -> Callable[[pa.Table], pa.Table]:
     def follow(pool: pa.Table) -> pa.Table:
         pool = pool.sort_by("id")
         ids, strengths, nbrs = pool["id"].to_numpy(), pool["strength"].to_numpy(), _flat(pool["nbrs"])
-        owners, in_pool = pool["nbrs"].combine_chunks().value_parent_indices().to_numpy(), np.isin(nbrs, ids)
+        owners, in_pool = _owners(pool["nbrs"]), np.isin(nbrs, ids)
         weights = np.zeros((len(ids), len(ids)), np.int64)
         weights[owners[in_pool], np.searchsorted(ids, nbrs[in_pool])] = _flat(pool["values"])[in_pool]
 
@@ -101,6 +111,10 @@ def _flat(lists: pa.ChunkedArray) -> np.ndarray:
     return lists.combine_chunks().flatten().to_numpy()
 
 
+def _owners(lists: pa.ChunkedArray) -> np.ndarray:
+    return lists.combine_chunks().value_parent_indices().to_numpy()
+
+
 def _chunks(batches: Iterable[pa.RecordBatch], max_rows: int) -> Iterator[pa.Table]:
     held, n_held = [], 0
     for batch in batches:
