@@ -2,6 +2,9 @@
 
 import random
 import re
+from pathlib import Path
+from unittest import mock
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -9,12 +12,13 @@ from pyspark.errors import StreamingQueryException
 from tests.support import graphs, tables
 from tests.support.compare import assert_same_rows, rows_of, run_sql
 from tightknit.jobs import edges, edges_sql, streams, streams_sql
+from tightknit.settings import BUCKET_ROWS
 from tightknit.sources.batch_store import BatchStore, Table, summed
 from tightknit.sources.tables import read_table
 from tightknit.streaming.edges import ChangingEdges, EdgeHistory, NodeDegrees
 from tightknit.streaming.feed import replay
 from tightknit.streaming.lists import AnchorSubgraphs, PairCounts
-from tightknit.streaming.triangles import NewTriangles, TriangleCounts, WeeklyTriangles
+from tightknit.streaming.triangles import NewTriangles, TriangleCounts, TriangleEstimate, WeeklyTriangles
 
 pytestmark = pytest.mark.concurrent
 
@@ -173,3 +177,80 @@ def test_the_store_compacts_and_never_shows_an_unfinished_batch(spark, tmp_path)
     assert rows_of(store.read("log")) == [(0,)]
     with pytest.raises(ValueError, match="already been applied"), store.batch("a.b/0"):
         pass
+
+
+def bytes_of(files):
+    return sum(Path(urlparse(file).path).stat().st_size for file in files)
+
+
+def with_buckets_of(spark, n_rows):
+    session = spark.newSession()
+    session.conf.set(BUCKET_ROWS.key, n_rows)
+    session.conf.set("spark.sql.leafNodeDefaultParallelism", 1)
+    session.conf.set("spark.sql.sources.parallelPartitionDiscovery.threshold", 1000)
+    return session
+
+
+def feed_rows(feed, edges, number):
+    """Edges as the rows of a feed's batch, which is later than those with a lower number."""
+    if feed == "pair_anchors":
+        return [(number, (src, 1), (dst, 1), [(0, 1)]) for src, dst in edges]
+    at = tables.hour(number)
+    return [(number, "add", *edge, at) if feed == "edge_changes" else (*edge, at, at) for edge in edges]
+
+
+def files_read(job, edges, number):
+    """Process a batch, and return the stored files that it opens."""
+    opened, parts = set(), job.store.parts
+
+    def recorded(*arguments):
+        rows = parts(*arguments)
+        opened.update(rows.inputFiles())
+        return rows
+
+    with mock.patch.object(job.store, "parts", recorded):
+        job.process(tables.frame(job.spark, job.feed, feed_rows(job.feed, edges, number)), number)
+    return opened
+
+
+@pytest.mark.parametrize("kind", [AnchorSubgraphs, NodeDegrees, NewTriangles, TriangleCounts, TriangleEstimate])
+def test_a_batch_beside_a_hub_reads_no_more_of_a_history_that_is_eight_times_as_long(spark, tmp_path, kind):
+    read = []
+    for n_nodes in (7000, 56_000):
+        options = {"fraction": 1.0} if kind is TriangleEstimate else {}
+        job = kind(with_buckets_of(spark, 2000), tmp_path / str(n_nodes), **options)
+        files_read(job, graphs.bipartite([0], range(2, n_nodes)) + [(1, 2)], 0)
+        read.append(bytes_of(files_read(job, [(1, 0), (2, 1)], 1)))
+    stored = [file for name, table in job.tables.items() if table.key for file in job.store.parts(name).inputFiles()]
+    assert 0 < read[1] < min(2.5 * read[0], bytes_of(stored) / 10)
+    expected = {
+        AnchorSubgraphs: [(0, n_nodes + 1, n_nodes + 1)],
+        NodeDegrees: [(0, n_nodes - 1, tables.hour(1).replace(tzinfo=None))],
+        NewTriangles: [(0, 1, 2, tables.hour(1).replace(tzinfo=None))],
+        TriangleCounts: [(0, 1), (1, 1), (2, 1)],
+        TriangleEstimate: [(n_nodes + 1, n_nodes, 1.0)],
+    }
+    assert_same_rows(job.result().where("id = 0") if kind is NodeDegrees else job.result(), expected[kind])
+
+
+def test_over_forty_batches_reads_and_files_stay_bounded_and_only_own_versions_are_removed(spark, tmp_path):
+    session = with_buckets_of(spark, 2000)
+    files_read(AnchorSubgraphs(session, tmp_path), [(-1, 0)], 0)
+    job, read = AnchorSubgraphs(session, tmp_path), []
+    job.store.compact_after = 3
+    for number in range(1, 40, 2):
+        files_read(job, graphs.bipartite([number], range(0, 30_000, 10)), number)
+        read.append(bytes_of(files_read(job, [(1, 0)], number + 1)))
+    assert rows_of(job.result()) == [(0, 60_021, 60_001)]
+    assert max(read[10:]) < min(2 * max(read[:10]), bytes_of(job.store.parts("subgraphs").inputFiles()) / 5)
+    assert len(list((tmp_path / "subgraphs").iterdir())) <= 12
+    assert f"{tmp_path}/subgraphs/0000000000" in job.store.obsolete()
+
+
+@pytest.mark.parametrize("kind", [NodeDegrees, NewTriangles, TriangleCounts])
+def test_tables_in_buckets_give_the_same_results(spark, awkward_dir, tmp_path, kind):
+    session, (order, statement) = with_buckets_of(spark, 30), JOBS[kind]
+    job = open_job(kind, session, tmp_path, awkward_dir)
+    job.store.compact_after = 1
+    found = replay(job, read_table(session, awkward_dir, kind.feed), order, 3)
+    assert_same_rows(found, run_sql(statement, awkward_dir)[1])

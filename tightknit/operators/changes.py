@@ -85,9 +85,9 @@ def triangles_through(changed: Sized, others: DataFrame, scope: Sequence[str] =
     )
     wedges = lookup(ends, changed.bounding(starts), node, hot=hubs)
     wedges = wedges.withColumnsRenamed({"id": "a", "nbr": "c", "value": "ac"})
-    wedges = stage(wedges.where(_may_follow("a", "c", "ac.move")).select("*", *sorted_ends("b", "c")))
+    wedges = stage(wedges.where(may_follow("a", "c", "ac.move")).select("*", *sorted_ends("b", "c")))
     closed = lookup(edges.withColumnRenamed("value", "bc"), wedges, [*scope, "src", "dst"], hot=NO_SKEW)
-    return closed.where(_may_follow("b", "c", "bc.move")).drop("src", "dst")
+    return closed.where(may_follow("b", "c", "bc.move")).drop("src", "dst")
 
 
 def clique_changes(edges: DataFrame, changed: Sized, sizes: Iterable[int]) -> DataFrame:
@@ -96,14 +96,14 @@ def clique_changes(edges: DataFrame, changed: Sized, sizes: Iterable[int]) -> Da
     A k-clique through a changed edge is a (k - 2)-clique among the third corners of that edge's triangles.
     """
     sizes, start = check_sizes(sizes), ["a", "b", "move"]
-    moved, others = _with_moves(edges, changed)
+    moved, others = with_moves(edges, changed)
     corners = stage(triangles_through(moved, others).selectExpr("a", "b", "ab.move", "c AS id"))
     found = [corners.df.selectExpr("3 AS k", "move", "1L AS n_cliques")]
     if sizes[-1] > 3:
         nodes = stage(corners.df.select("id").distinct())
         around = Graph(attach(moved.df.unionByName(others).drop("value"), nodes, ["src", "dst"], "left_semi"))
         inner = lookup(stage(induced_edges(around, corners, start)).df, moved, ["src", "dst"], "left")
-        is_usable = F.isnull("value") | _may_follow("src", "dst", "value.move")
+        is_usable = F.isnull("value") | may_follow("src", "dst", "value.move")
         inner = inner.withColumn("ab", F.struct("move")).where(is_usable)
         found.append(inner.selectExpr("4 AS k", "move", "1L AS n_cliques"))
         if larger := [k - 2 for k in sizes if k > 4]:
@@ -114,19 +114,14 @@ def clique_changes(edges: DataFrame, changed: Sized, sizes: Iterable[int]) -> Da
     return union(found).where(F.col("k").isin(sizes)).groupBy("k").agg(*sums)
 
 
-def triangle_changes(edges: DataFrame, changed: Sized) -> DataFrame:
-    """``(id, n_triangles)``: how each node's count moves when ``effective_changes`` are applied to simple edges."""
-    moves = triangles_through(*_with_moves(edges, changed)).selectExpr("explode(array(a, b, c)) AS id", "ab.move")
-    return moves.groupBy("id").agg(F.sum("move").alias("n_triangles"))
-
-
-def _with_moves(edges: DataFrame, changed: Sized) -> tuple[Sized, DataFrame]:
+def with_moves(edges: DataFrame, changed: Sized) -> tuple[Sized, DataFrame]:
+    """The ``effective_changes`` and the other edges, as ``triangles_through`` takes them."""
     others = lookup(edges.select("src", "dst"), changed.select("src", "dst"), ["src", "dst"], "left_anti", NO_SKEW)
     moved = changed.select("src", "dst", F.struct(F.col("value").alias("move")).alias("value"))
     return moved, others.withColumn("value", F.struct(F.lit(UNCHANGED).alias("move")))
 
 
-def _may_follow(x: str, y: str, move: str) -> Column:
+def may_follow(x: str, y: str, move: str) -> Column:
     """Whether an edge can be in a clique found from ``(a, b)``: if it is unchanged, or changed alike and greater."""
     is_greater = F.struct(*sorted_ends(x, y)) > F.struct(*sorted_ends("a", "b"))
     return (F.col(move) == UNCHANGED) | ((F.col(move) == F.col("ab.move")) & is_greater)

@@ -27,6 +27,9 @@ BLOCK_SIZE = Setting("spark.tightknit.blockSize", 256)
 # Most rows that one Python task holds in memory. Larger groups take a route that stays in Spark SQL.
 TASK_ROWS = Setting("spark.tightknit.taskRows", 4_000_000)
 
+# Rows per bucket of a table that is kept batch by batch. Looking a key up reads one bucket of each live version.
+BUCKET_ROWS = Setting("spark.tightknit.bucketRows", 500_000)
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session shuffles into."""

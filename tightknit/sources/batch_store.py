@@ -2,31 +2,36 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tightknit.functions.numbers import totals
-from tightknit.plans.folders import list_names, touch
-from tightknit.plans.staging import Sized, write_measured
+from tightknit.plans.folders import hadoop_path, list_names, touch
+from tightknit.plans.staging import Sized, measure, stage, write_measured
+from tightknit.settings import BUCKET_ROWS
 
-Write = Callable[[str, DataFrame], Sized]
+Write = Callable[[str, DataFrame | Sized], Sized]
+
+_BUCKET = "bucket="
 
 
 @dataclass(frozen=True)
 class Table:
     """A stored table. ``merge`` folds the rows of several batches into one per key; without it, batches append.
 
-    Compaction orders a table by its first column, so that a filter on it can skip files.
+    A large version of a table with a ``key`` is divided into buckets by the hash of those columns, of which no value
+    may have many rows. Compaction orders any other table by its first column, so that a filter on it can skip files.
     """
 
     schema: str
     merge: Callable[[DataFrame], DataFrame] | None = None
+    key: Sequence[str] = ()
 
 
 def summed(*keys: str) -> Callable[[DataFrame], DataFrame]:
@@ -55,6 +60,9 @@ class BatchStore:
     are never read. Whenever more than ``compact_after`` versions of one tier pile up, they are rewritten as one of the
     next. So both the versions that a read opens and the times that a row is rewritten grow with the logarithm of the
     number of batches.
+
+    Replaced versions stay readable until the next compaction. That one removes those of them that this very object
+    wrote. What an earlier run left is never touched; ``obsolete`` lists it.
     """
 
     def __init__(self, spark: SparkSession, folder: str, tables: Mapping[str, Table], compact_after: int = 7):
@@ -63,14 +71,27 @@ class BatchStore:
         self.tables = tables
         self.compact_after = compact_after
         self._pinned: list[_Commit] | None = None
+        self._written: set[str] = set()
+        self._buckets: dict[str, set[int]] = {}
 
     def applied(self) -> list[str]:
         """The ids of the committed batches, oldest first."""
         return [unquote(commit.label) for commit in self._commits() if commit.kind == "batch"]
 
-    def parts(self, name: str) -> DataFrame:
-        """A table's rows before merging. Filter these by key to merge only what is needed."""
-        return self._scan(name, self._live())
+    def parts(self, name: str, keys: DataFrame | None = None) -> DataFrame:
+        """A table's rows before merging. Given rows with its key columns, only the buckets that may hold those."""
+        paths = self._paths(name, self._live())
+        divided = {} if keys is None else {path: own for path in paths if (own := self._buckets_of(path))}
+        if divided:
+            depths = {path: max(own).bit_length() - 1 for path, own in divided.items()}
+            deepest = max(depths.values())
+            # At most one row for each bucket of the largest version.
+            touched = [row[0] for row in keys.select(_bucket(self.tables[name].key, deepest)).distinct().collect()]
+            paths = [path for path in paths if path not in divided]
+            for path, own in divided.items():
+                needed = own & {bucket >> deepest - depths[path] for bucket in touched}
+                paths += [path] if needed == own else [f"{path}/{_BUCKET}{bucket}" for bucket in sorted(needed)]
+        return self._scan(name, paths)
 
     def read(self, name: str) -> DataFrame:
         """A table as of the last commit."""
@@ -78,14 +99,19 @@ class BatchStore:
 
     @contextmanager
     def batch(self, batch_id: str) -> Iterator[Write]:
-        """Yield ``write(table, rows)``, to be called once per table; commit if the block ends normally."""
+        """Yield ``write(table, rows)``, to be called once per table; commit if the block ends normally.
+
+        Rows for a table with a key are staged first, unless they come with a bound on their number.
+        """
         # Nothing else commits meanwhile, so one listing serves the whole batch.
         self._pinned = self._commits()
         version, pending = self._next_version(), set(self.tables)
 
-        def write(name: str, rows: DataFrame) -> Sized:
+        def write(name: str, rows: DataFrame | Sized) -> Sized:
             pending.remove(name)
-            return write_measured(rows, f"{self.folder}/{name}/{version}")
+            if isinstance(rows, DataFrame) and self.tables[name].key:
+                rows = stage(rows)
+            return self._write(name, version, *((rows.df, rows.n_rows) if isinstance(rows, Sized) else (rows, 0)))
 
         try:
             if batch_id in self.applied():
@@ -95,22 +121,56 @@ class BatchStore:
             self._pinned = None
         # Emptying the other tables also replaces whatever an interrupted batch left under this version.
         for name in sorted(pending):
-            write(name, self._scan(name, []))
+            self._write(name, version, self._scan(name, []), 0)
         touch(self.spark, f"{self.folder}/commits/{version}.batch.{quote(batch_id, safe='')}")
         while len(newest := self._newest_tier()) > self.compact_after:
             self._rewrite(newest)
 
     def compact(self) -> None:
-        """Rewrite each table as one version, the merged ones with one row per key. Earlier versions stay readable."""
+        """Rewrite each table as one version, the merged ones with one row per key."""
         if len(runs := self._live()) > 1:
             self._rewrite(runs)
 
+    def obsolete(self) -> list[str]:
+        """The folders of replaced versions that are still there. No later batch or read needs them."""
+        replaced = {commit.version for commit in self._commits()} - {run.version for run in self._live()}
+        folders = [f"{self.folder}/{name}" for name in self.tables]
+        return [f"{folder}/{own}" for folder in folders for own in list_names(self.spark, folder) if own in replaced]
+
     def _rewrite(self, runs: list[_Run]) -> None:
-        version = self._next_version()
-        for name in self.tables:
+        version, expired = self._next_version(), self._written.intersection(self.obsolete())
+        for name, table in self.tables.items():
             rows = self._merged(name, runs)
-            write_measured(rows.sort(rows.columns[0], F.xxhash64(*rows.columns)), f"{self.folder}/{name}/{version}")
+            if table.key:
+                self._write(name, version, rows, self._scan(name, self._paths(name, runs)).count())
+            else:
+                self._write(name, version, rows.sort(rows.columns[0], F.xxhash64(*rows.columns)), 0)
         touch(self.spark, f"{self.folder}/commits/{version}.replaces_from.{runs[0].version}")
+        for path in expired:
+            files, location = hadoop_path(self.spark, path)
+            files.delete(location, True)
+            self._written.remove(path)
+            self._buckets.pop(path, None)
+
+    def _write(self, name: str, version: str, rows: DataFrame, most_rows: int) -> Sized:
+        """Write a version, in as many buckets as its rows may need if the table has a key."""
+        path, key = f"{self.folder}/{name}/{version}", self.tables[name].key
+        depth = (max(most_rows - 1, 0) // BUCKET_ROWS.get(self.spark)).bit_length()
+        if key and depth:
+            writer = rows.withColumn("bucket", _bucket(key, depth)).repartition("bucket").write.partitionBy("bucket")
+            writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
+            written = measure(self._scan(name, [path]))
+        else:
+            written = write_measured(rows, path)
+        self._written.add(path)
+        return written
+
+    def _buckets_of(self, path: str) -> set[int]:
+        """The buckets of a committed version, which never change; none if it is not divided."""
+        if path not in self._buckets:
+            names = [name for name in list_names(self.spark, path) if name.startswith(_BUCKET)]
+            self._buckets[path] = {int(name.removeprefix(_BUCKET)) for name in names}
+        return self._buckets[path]
 
     def _commits(self) -> list[_Commit]:
         if self._pinned is not None:
@@ -135,10 +195,18 @@ class BatchStore:
         return [run for run in runs if run.tier == runs[-1].tier]
 
     def _merged(self, name: str, runs: list[_Run]) -> DataFrame:
-        rows, merge = self._scan(name, runs), self.tables[name].merge
+        rows, merge = self._scan(name, self._paths(name, runs)), self.tables[name].merge
         is_compact = len(runs) == 1 and runs[0].tier > 0
         return merge(rows) if merge and not is_compact else rows
 
-    def _scan(self, name: str, runs: list[_Run]) -> DataFrame:
-        paths = [f"{self.folder}/{name}/{run.version}" for run in runs]
-        return self.spark.read.schema(self.tables[name].schema).parquet(*paths)
+    def _paths(self, name: str, runs: list[_Run]) -> list[str]:
+        return [f"{self.folder}/{name}/{run.version}" for run in runs]
+
+    def _scan(self, name: str, paths: list[str]) -> DataFrame:
+        return self.spark.read.schema(self.tables[name].schema).option("recursiveFileLookup", True).parquet(*paths)
+
+
+def _bucket(key: Sequence[str], depth: int) -> Column:
+    """A 1 followed by the first ``depth`` bits of the key's hash. A bucket's number thus tells how many there are."""
+    hashed = F.xxhash64(*[F.col(column).cast("bigint") for column in key])
+    return F.shiftrightunsigned(hashed, 64 - depth) + (1 << depth)

@@ -57,19 +57,19 @@ class EdgeHistory(FeedJob):
 class NodeDegrees(FeedJob):
     """Stores each edge once and upserts the degree and the latest arrival of the nodes that a batch touches.
 
-    Batches may come in any order: a repeat with an earlier ``loaded_at`` moves its edge's arrival back.
+    Batches may come in any order: a repeat with an earlier ``loaded_at`` moves its edge's arrival back. Only such a
+    batch scans all edges; any other reads just the buckets of its own edges and nodes.
     """
 
     feed = "edge_log"
     tables = {
-        "edges": Table("src bigint, dst bigint, loaded_at timestamp", earliest_arrivals),
-        "degrees": Table("id bigint, degree bigint, last_new_at timestamp", _latest_degrees),
+        "edges": Table("src bigint, dst bigint, loaded_at timestamp", earliest_arrivals, key=EDGE),
+        "degrees": Table("id bigint, degree bigint, last_new_at timestamp", _latest_degrees, key=["id"]),
     }
 
     def apply(self, batch: DataFrame, write: Write) -> None:
-        stored = self.store.parts("edges")
         arrived = stage(earliest_arrivals(undirected(batch, "loaded_at")))
-        known = lookup(stored, arrived.select(*EDGE), EDGE, "left_semi", NO_SKEW)
+        known = lookup(self.store.parts("edges", arrived.df), arrived.select(*EDGE), EDGE, "left_semi", NO_SKEW)
         news = stage(
             union([arrived.df, known.withColumnRenamed("loaded_at", "known_at")])
             .groupBy(*EDGE)
@@ -77,16 +77,17 @@ class NodeDegrees(FeedJob):
             .where("known_at IS NULL OR loaded_at < known_at"),
             n_moved=F.count("known_at"),
         )
-        upserts = write("edges", news.df.drop("known_at")).df
+        upserts = write("edges", news.select(*EDGE, "loaded_at")).df
         touched = stage(_degrees(upserts))
         if news.metrics["n_moved"]:
             # The arrival that moved may have been a node's latest, and only the edges can tell the next latest.
-            current = _degrees(earliest_arrivals(stored.unionByName(upserts)))
-            write("degrees", lookup(current, touched.select("id"), ["id"], "left_semi", NO_SKEW))
+            current = _degrees(earliest_arrivals(self.store.parts("edges").unionByName(upserts)))
+            updated = lookup(current, touched.select("id"), ["id"], "left_semi", NO_SKEW)
         else:
-            before = lookup(self.store.parts("degrees"), touched.select("id"), ["id"], "left_semi", NO_SKEW)
+            before = lookup(self.store.parts("degrees", touched.df), touched.select("id"), ["id"], "left_semi", NO_SKEW)
             both = _latest_degrees(before).unionByName(touched.df).groupBy("id")
-            write("degrees", both.agg(F.sum("degree").alias("degree"), F.max("last_new_at").alias("last_new_at")))
+            updated = both.agg(F.sum("degree").alias("degree"), F.max("last_new_at").alias("last_new_at"))
+        write("degrees", touched.bounding(updated))
 
     def result(self) -> DataFrame:
         return self.store.read("degrees")

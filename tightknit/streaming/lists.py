@@ -40,7 +40,7 @@ class AnchorSubgraphs(FeedJob):
 
     feed = "pair_anchors"
     tables = {
-        "subgraphs": Table("anchor_id bigint, lo_id bigint, hi_id bigint"),
+        "subgraphs": Table("anchor_id bigint, lo_id bigint, hi_id bigint", key=["anchor_id", "lo_id", "hi_id"]),
         "counts": Table("anchor_id bigint, n_deliveries bigint, n_edges bigint", summed("anchor_id")),
         "quarantine": Table(quarantine_schema(feed)),
     }
@@ -51,7 +51,8 @@ class AnchorSubgraphs(FeedJob):
         scattered = scatter_edges(batch.where(fault.isNull()))
         ids = scattered.selectExpr("anchor.id AS anchor_id", "lo.id AS lo_id", "hi.id AS hi_id").dropna()
         deliveries = stage(ids.groupBy(*ids.columns).agg(F.count("*").alias("n_deliveries")))
-        fresh = write("subgraphs", unseen(deliveries.select(*ids.columns), self.store.read("subgraphs"), ids.columns))
+        delivered, stored = deliveries.select(*ids.columns), self.store.parts("subgraphs", deliveries.df)
+        fresh = write("subgraphs", delivered.bounding(unseen(delivered, stored, ids.columns)))
         counts = union([deliveries.df, fresh.df.withColumn("n_edges", F.lit(1))]).drop("lo_id", "hi_id")
         write("counts", summed("anchor_id")(counts))
 

@@ -1,9 +1,7 @@
-"""Triangles on a live feed. Each batch searches only around its own edges."""
+"""Triangles on a live feed. Each batch searches only around its own edges, and reads only that part of the state."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,22 +11,25 @@ from tightknit.functions.numbers import totals
 from tightknit.functions.times import is_late, utc_week
 from tightknit.operators.changes import (
     ADDED,
+    EDGE_STATE,
     UNCHANGED,
     effective_changes,
     initial_states,
+    latest_states,
     present_edges,
-    triangle_changes,
     triangles_through,
     winning_changes,
+    with_moves,
 )
 from tightknit.operators.graph import Graph, undirected
 from tightknit.operators.sampling import sample_edges
 from tightknit.operators.triangles import CORNERS, node_clustering
-from tightknit.plans.joins import union, unseen
+from tightknit.plans.joins import NO_SKEW, lookup, union, unseen
 from tightknit.plans.staging import Sized, stage
-from tightknit.sources.batch_store import Table, Write, summed
+from tightknit.sources.batch_store import BatchStore, Table, Write, summed
 from tightknit.sources.outputs import rejected
 from tightknit.sources.tables import SCHEMAS
+from tightknit.streaming.adjacency import ADJACENCY, list_pairs, triangles_of_batch
 from tightknit.streaming.edges import EDGE, ChangingEdges, earliest_arrivals
 from tightknit.streaming.feed import FeedJob
 
@@ -38,14 +39,15 @@ class NewTriangles(FeedJob):
 
     feed = "edge_log"
     tables = {
-        "edges": Table("src bigint, dst bigint, loaded_at timestamp"),
+        **ADJACENCY,
+        "edges": Table("src bigint, dst bigint, loaded_at timestamp", key=EDGE),
         "triangles": Table("id_1 bigint, id_2 bigint, id_3 bigint, closed_at timestamp"),
     }
 
     def apply(self, batch: DataFrame, write: Write) -> None:
-        stored = self.store.read("edges")
-        fresh = write("edges", unseen(stage(earliest_arrivals(undirected(batch, "loaded_at"))), stored, EDGE))
-        closed = _closed_by(fresh, stored, carry=["loaded_at"]).withColumn("ids", F.sort_array(F.array(*CORNERS)))
+        arrived = stage(earliest_arrivals(undirected(batch, "loaded_at")))
+        _, closed = _add_edges(self.store, write, "edges", arrived)
+        closed = closed.withColumn("ids", F.sort_array(F.array(*CORNERS)))
         closed_at = F.greatest("ab.loaded_at", "ac.loaded_at", "bc.loaded_at").alias("closed_at")
         write("triangles", closed.select(*id_columns("ids", 3), closed_at))
 
@@ -78,7 +80,9 @@ class WeeklyTriangles(FeedJob):
         # File statistics let this filter skip the weeks that are over.
         stored = self.store.read("edges").where(F.col("week_start") >= F.lit(arrived.metrics["earliest"]))
         fresh = write("edges", unseen(arrived, stored, ["week_start", *EDGE]))
-        found = {"n_late": late.df, "n_edges": fresh.df, "n_triangles": _closed_by(fresh, stored, scope=["week_start"])}
+        added, others = fresh.select("week_start", *_valued(ADDED)), stored.select("week_start", *_valued(UNCHANGED))
+        closed = triangles_through(added, others, ["week_start"])
+        found = {"n_late": late.df, "n_edges": fresh.df, "n_triangles": closed}
         ones = union(rows.select("week_start", F.lit(1).alias(name)) for name, rows in found.items())
         write("weeks", summed("week_start")(ones))
 
@@ -94,7 +98,8 @@ class TriangleEstimate(FeedJob):
 
     feed = "edge_log"
     tables = {
-        "sample": Table("src bigint, dst bigint"),
+        **ADJACENCY,
+        "sample": Table("src bigint, dst bigint", key=EDGE),
         "estimates": Table("batch int, n_rows bigint, n_retained bigint, estimate double"),
     }
 
@@ -104,15 +109,14 @@ class TriangleEstimate(FeedJob):
         self.seed = seed
 
     def apply(self, batch: DataFrame, write: Write) -> None:
-        stored = self.store.read("sample")
         drawn = stage(sample_edges(undirected(batch), self.fraction, self.seed).distinct())
-        fresh = write("sample", unseen(drawn, stored, EDGE))
+        fresh, closed = _add_edges(self.store, write, "sample", drawn)
         terms = union(
             [
                 self.result(),
                 batch.selectExpr("1L AS n_rows"),
                 fresh.df.selectExpr("1L AS n_retained"),
-                _closed_by(fresh, stored).select(F.lit(self.fraction**-3).alias("estimate")),
+                closed.select(F.lit(self.fraction**-3).alias("estimate")),
             ]
         )
         running = terms.agg(*totals(terms.columns))
@@ -125,26 +129,50 @@ class TriangleEstimate(FeedJob):
 class TriangleCounts(ChangingEdges):
     """Keeps each node's triangle count current while edges are added and removed."""
 
-    tables = {**ChangingEdges.tables, "counts": Table("id bigint, n_triangles bigint", summed("id"))}
+    tables = {
+        **ChangingEdges.tables,
+        **ADJACENCY,
+        "edges": Table(EDGE_STATE, latest_states, key=EDGE),
+        "counts": Table("id bigint, n_triangles bigint", summed("id")),
+    }
 
     def store_initial(self, edges: DataFrame, write: Write) -> None:
-        graph = Graph(write("edges", initial_states(edges)).select(*EDGE))
+        graph = Graph(edges)
+        write("edges", Sized(initial_states(graph.edges.df), graph.edges.n_rows, 2 * graph.edges.n_bytes))
+        list_pairs(self.store, write, graph.edges)
         write("counts", node_clustering(graph).where("n_triangles > 0").select("id", "n_triangles"))
 
     def apply(self, batch: DataFrame, write: Write) -> None:
         write("quarantine", rejected(batch, change_fault()))
         winners = write("edges", winning_changes(batch))
-        states = self.store.parts("edges")
-        write("counts", triangle_changes(present_edges(states), stage(effective_changes(states, winners))))
+        states = self.store.parts("edges", winners.df)
+        changed = stage(effective_changes(states, winners))
+        known = lookup(states.select(*EDGE), winners.select(*EDGE), EDGE, "left_semi", NO_SKEW).distinct()
+        unlisted = stage(lookup(winners.df.select(*EDGE), winners.bounding(known), EDGE, "left_anti", NO_SKEW))
+
+        def edges_among(pairs: DataFrame) -> DataFrame:
+            moved, others = with_moves(present_edges(self.store.parts("edges", pairs)), changed)
+            return moved.df.unionByName(others)
+
+        found = triangles_of_batch(self.store, write, unlisted, changed.select(*_valued(F.col("value"))), edges_among)
+        write("counts", summed("id")(found.selectExpr("explode(array(a, b, c)) AS id", "ab.move AS n_triangles")))
 
     def result(self) -> DataFrame:
         return self.store.read("counts").where("n_triangles > 0")
 
 
-def _closed_by(fresh: Sized, stored: DataFrame, scope: Sequence[str] = (), carry: Sequence[str] = ()) -> DataFrame:
-    """The triangles with at least one fresh edge. Their sides are structs that hold the ``carry`` columns."""
+def _add_edges(store: BatchStore, write: Write, table: str, arrived: Sized) -> tuple[Sized, DataFrame]:
+    """Store the edges that a table lacks. Returns them, and their triangles, whose sides hold the further columns."""
+    carried = arrived.df.drop(*EDGE).columns
+    fresh = write(table, arrived.bounding(unseen(arrived, store.parts(table, arrived.df), EDGE)))
+    added = fresh.select(*_valued(ADDED, *carried))
+
+    def edges_among(pairs: DataFrame) -> DataFrame:
+        return added.df.unionByName(store.parts(table, pairs).select(*_valued(UNCHANGED, *carried)))
+
+    return fresh, triangles_of_batch(store, write, fresh, added, edges_among)
 
-    def columns(move: int) -> list[Column | str]:
-        return [*scope, *EDGE, F.struct(F.lit(move).alias("move"), *carry).alias("value")]
 
-    return triangles_through(fresh.select(*columns(ADDED)), stored.select(*columns(UNCHANGED)), scope)
+def _valued(move: int | Column, *carried: str) -> list[Column | str]:
+    """An edge with the ``value`` that the searches for triangles expect."""
+    return [*EDGE, F.struct(F.lit(move).alias("move"), *carried).alias("value")]
