@@ -110,6 +110,12 @@ def test_compilations_are_not_copied_for_every_text_that_they_quote(spark, monke
     assert sum(copied) < 4 * found.selectExpr("sum(n_shingles)").first()[0]
 
 
+def test_the_mails_of_a_quoted_thread_are_not_copied_for_every_reply(spark, copies_in_tiles):
+    rows = list(enumerate(itertools.accumulate(f"{prose(12, n)} " for n in range(250))))
+    assert_same_rows(jaccard_groups(frame(spark, rows)).select(*COLUMNS), brute_force.jaccard_groups(rows, 5, 0.8))
+    assert sum(copies_in_tiles) < 4 * len(rows)
+
+
 def test_the_tree_returns_just_the_pairs_that_pass_the_bound():
     rng = np.random.default_rng(0)
     points = (rng.poisson(6, (30, 16)).repeat(10, axis=0) + rng.poisson(0.6, (300, 16))).astype(np.int32)

@@ -5,8 +5,8 @@ Spark decides which sets must meet, and loses no pair in doing so:
 1. Equal sets collapse into one node.
 2. A set leaves if too many of its lowest shingles are unique for it to have a partner.
 3. The others order their shingles from rare to common. Similar sets share one of the first few, and meet in the
-   cell of the lowest node that holds that shingle. Common passages come last, so they draw nobody into a cell. All
-   this happens within bands of sizes, so a compilation is not drawn into the cell of every short text that it quotes.
+   cell of that shingle's holder of lowest hash. Common passages come last, so they draw nobody into a cell. All this
+   happens within bands of sizes, so a compilation is not drawn into the cell of every short text that it quotes.
 4. Cells are cut into blocks of bounded size, and each two blocks of a cell form a tile.
 
 In a tile, the R-trees of ``kernels.count_tree`` find the candidate pairs, which are verified on their whole sets.
@@ -154,7 +154,7 @@ def _members(sets: DataFrame, threshold: Fraction) -> DataFrame:
     held = sets.select("node", size.alias("size"), "shingles", F.explode(bands).alias("band"))
     # Each band has shingles of its own, whose holders are counted apart.
     held = held.withColumn("shingle", F.explode("shingles")).withColumn("shingle", F.xxhash64("band", "shingle"))
-    shared = held.groupBy("shingle").agg(F.count("*").alias("n_holders"), F.min("node").alias("cell"))
+    shared = held.groupBy("shingle").agg(F.count("*").alias("n_holders"), F.min(F.xxhash64("node")).alias("cell"))
     shared = stage_counts(shared.where("n_holders > 1"), "n_holders")
     common = hot_keys(shared.select("shingle", "n_holders"), "n_holders")
     runs = shuffled_lookup(held.drop("shingles"), shared, ["shingle"], common)
