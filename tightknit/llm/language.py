@@ -89,7 +89,7 @@ def learn_languages(labelled: DataFrame, max_order: int = 5) -> LanguageModel:
     return LanguageModel(languages, entries, max_order)
 
 
-def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def identify_language(docs: DataFrame, model: LanguageModel, n_frequent: int = 1_000_000) -> DataFrame:
     """Add ``lang_pred``, ``score`` and ``margin``, from the whole ``text`` alone.
 
     ``score`` is the winner's share of the languages' likelihoods per word: near 1 for a text in one language, and
@@ -98,10 +98,11 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     null or has no letter gets ``und`` and zeros, as does every text if no language was learned. A text must fit in a
     task's memory about twenty times, or once per language if those are more. An empty table gives no rows. Other
     columns pass through, except that those three names are replaced.
+
+    Of a model beyond the broadcast limit, tasks still get ``n_frequent`` entries. That number changes only the plan.
     """
-    room = BROADCAST_BYTES.get(docs.sparkSession) // _ENTRY_BYTES
-    if model.entries.n_rows > room:
-        return _identify_by_joins(docs, model, room)
+    if _ENTRY_BYTES * model.entries.n_rows > BROADCAST_BYTES.get(docs.sparkSession):
+        return _identify_by_joins(docs, model, n_frequent)
     shared, languages, orders = _broadcast(model.entries.df, model), model.languages, model.orders
 
     def identify(texts: pa.Array) -> pa.Array:
