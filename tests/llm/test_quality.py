@@ -75,7 +75,7 @@ def test_verdicts_equal_those_of_exact_quartile_fences(spark):
         scope = next(scope for scope in ((row.lang, row.source), (row.lang,), ()) if len(readings[scope]) >= 50)
         for signal, values in zip(SIGNALS, ordered[scope]):
             lower, upper = (values[math.ceil(rank * len(values)) - 1] for rank in (0.25, 0.75))
-            margin = 3 * max(upper - lower, signal.least_spread) + leeway * 7 * ACCURACY * upper
+            margin = 3 * max(upper - lower, signal.least_spread) + leeway * ACCURACY * (4 * upper + 3 * lower)
             value = row[signal.count] / row[signal.per]
             if value > upper + margin or (signal.can_be_too_low and value < lower - margin):
                 return False
