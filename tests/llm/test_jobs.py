@@ -175,7 +175,8 @@ def test_each_stage_of_the_pipeline_takes_effect(spark):
     [
         ("near_duplicates", [9005, 9009]),
         ("substring_dedup", []),
-        ("source_mixing", [9001, 9002, 9003, None]),
+        # Those without words, and one that is drawn after the very long text has used up their leaf's budget.
+        ("source_mixing", [9001, 9002, 9003, None, 9007]),
         ("sequence_packing", []),
     ],
 )
