@@ -119,7 +119,7 @@ def sum_gains(texts: pa.Array, model: Gains, orders: Iterable[int], list_open: b
 
     ``open`` lists ``(word, n)``, and only if asked. A text without a letter has no words.
     """
-    spaced = Words(pc.if_else(pc.match_substring_regex(texts, r"\p{L}"), texts, None))
+    spaced = Words(_with_letters(texts))
     tokens, codes = spaced.vocabulary()
     runs = letter_runs(tokens)
     words, numbers = runs.vocabulary()
@@ -151,3 +151,9 @@ def name_languages(sums: pa.Array, n_words: pa.Array, languages: list[str]) -> p
         best[named], margin[named] = means[named].argmax(axis=1), first - second
         score[named] = 1 / (10 ** (means[named] - first[:, None])).sum(axis=1)
     return to_structs(lang_pred=pa.array([*languages, UNDETERMINED]).take(best), score=score, margin=margin)
+
+
+def _with_letters(texts: pa.Array) -> pa.Array:
+    """Null in place of each text without a letter. Arrow's ``if_else`` would garble the offsets of a slice."""
+    has_letter = pc.match_substring_regex(texts, r"\p{L}").fill_null(False).to_numpy(zero_copy_only=False)
+    return texts.take(pa.array(np.arange(len(texts)), mask=~has_letter))
