@@ -53,8 +53,10 @@ class Gains:
 
     def means(self, features: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each run of features: the mean gains of its known ones, rounded down, and whether there are any."""
-        starts = np.searchsorted(self.features, features)
-        n_entries = np.searchsorted(self.features, features, side="right") - starts
+        # In ascending order, each search follows much of the last one's path, which is still in the processor's cache.
+        distinct, places = np.unique(features, return_inverse=True)
+        starts, ends = (np.searchsorted(self.features, distinct, side)[places] for side in ("left", "right"))
+        n_entries = ends - starts
         entries, n_known = ranges(starts, n_entries), segment_sums(n_entries > 0, offsets_of(sizes))
         sums = np.zeros((len(sizes), self.n_languages), np.int64)
         cells = np.repeat(owners(sizes) * self.n_languages, n_entries) + self.languages[entries]
