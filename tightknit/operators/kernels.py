@@ -88,13 +88,14 @@ def trail_follower(max_size: int) -> Callable[[pa.Table], pa.Table]:
     def follow(pool: pa.Table) -> pa.Table:
         pool = pool.sort_by("id")
         ids, strengths, nbrs = pool["id"].to_numpy(), pool["strength"].to_numpy(), _flat(pool["nbrs"])
-        owners, in_pool = _owners(pool["nbrs"]), np.isin(nbrs, ids)
-        weights = np.zeros((len(ids), len(ids)), np.int64)
-        weights[owners[in_pool], np.searchsorted(ids, nbrs[in_pool])] = _flat(pool["values"])[in_pool]
+        in_pool = np.isin(nbrs, ids)
+        ends = np.stack([_owners(pool["nbrs"])[in_pool], np.searchsorted(ids, nbrs[in_pool])])
+        weights = _flat(pool["values"])[in_pool]
 
         trail, insides, tied = [np.searchsorted(ids, pool["seed"][0].as_py())], [0], np.zeros(len(ids), np.int64)
         while len(trail) < max_size:
-            tied += weights[trail[-1]] + weights[:, trail[-1]]
+            side, edges = np.nonzero(ends == trail[-1])
+            tied[ends[1 - side, edges]] += weights[edges]
             tied[trail] = 0
             if not tied.any():
                 break

@@ -6,7 +6,8 @@ that gives the lowest conductance, and its community is the best beginning of th
 
 Following trails node by node would take a pass per member. Instead a task follows each trail to its end within a
 bounded *pool* of nodes. Spark then looks through all neighbours of the trail, a hub's too, for those that would have
-been better at some step. They join the next pool. A trail that none would have changed is exact.
+been better at some step. They join the next pool, with the nodes that short walks from them favour, so that a trail
+can cross several circles in one pass. A trail that none would have changed is exact.
 """
 
 from __future__ import annotations
@@ -24,6 +25,12 @@ from tightknit.plans.staging import Sized, release, stage
 # The first i + 1 ``members`` have the strength ``volumes[i]``, of which ``insides[i]`` stays among them.
 _TRAIL = "seed bigint, members array<bigint>, insides array<bigint>, volumes array<bigint>"
 
+# How many edges beyond the offers a pool reaches.
+_HOPS = 2
+
+# The heat of the best offer. Heat is counted in whole units, so that no order of addition changes a pool.
+_FULL_HEAT = 1 << 50
+
 
 def local_communities(
     graph: Graph, seeds: DataFrame, max_size: int = 100, tolerance: float = 0.0, pool_size: int = 1000
@@ -32,31 +39,51 @@ def local_communities(
 
     A community holds its seed and at most ``max_size`` nodes, is connected by its own triangles' edges, and has exactly
     the conductance given. Ties on a trail go to the lower id. The mean conductance is certain to exceed that of the
-    exact trails by no more than ``tolerance``; with 0, no seed does worse. ``pool_size`` bounds a task's nodes.
+    exact trails by no more than ``tolerance``; with 0, no seed does worse. A task holds one trail, ``pool_size``
+    nodes beside it, and as many for each of two further hops. While the pools fit a broadcast, a pass only scans the
+    graph and shuffles none of it.
     """
     if max_size < 1 or pool_size < 1 or tolerance < 0:
         raise ValueError("max_size and pool_size must be positive, and tolerance not negative")
     weighted = Graph(sides(triangles(graph)).groupBy("src", "dst").agg(F.count("*").alias("value")))
     strengths = stage(weighted.arcs().groupBy("id").agg(F.sum("value").alias("strength")))
     arcs = stage(weighted.attach(weighted.arcs(), strengths, "nbr")).df
-    starts = lookup(seeds.select("id").distinct(), strengths, ["id"], hot=NO_SKEW)
+    nodes = stage(lookup(strengths.df, weighted.higher.table, ["id"], "left", NO_SKEW)).df
+    starts = lookup(strengths.df, stage(seeds.select("id").distinct()), ["id"], hot=NO_SKEW)
     trails = stage(starts.selectExpr("id AS seed", "array(id) members", "array(0L) insides", "array(strength) volumes"))
 
-    allowance, found = tolerance * trails.n_rows, [_best_beginnings(trails.df)]
+    allowance, found = tolerance * trails.n_rows, _best_beginnings(trails.df)
     while True:
         offers = stage(_offers(weighted, arcs, trails, max_size, pool_size))
+        best = F.min(F.struct("conductance", F.sort_array("members").alias("members"))).alias("best")
+        communities = found.groupBy("seed").agg(best).select("seed", "best.members", "best.conductance")
         # The exact trail of a doubtful seed cannot be better than a conductance of 0.
-        doubtful = offers.df.where("place = 1 AND step IS NOT NULL").select("seed")
-        at_stake = lookup(found[-1], offers.bounding(doubtful), ["seed"], "left_semi", NO_SKEW)
+        doubtful = offers.where("place = 1 AND step IS NOT NULL").select("seed")
+        at_stake = lookup(communities, doubtful, ["seed"], "left_semi", NO_SKEW)
         if (at_stake.agg(F.sum("conductance")).first()[0] or 0) <= allowance:
-            best = F.min(F.struct("conductance", F.sort_array("members").alias("members"))).alias("best")
-            return union(found).groupBy("seed").agg(best).select("seed", "best.members", "best.conductance")
-        pools = union([offers.df.select("seed", "id", "strength"), _steps(trails.df).drop("joined")])
-        pools = lookup(pools, offers.bounding(doubtful), ["seed"], "left_semi", NO_SKEW)
-        pools = spread(weighted.lookup(pools, weighted.higher.table, "left"), "seed", n_rows=offers.n_rows)
-        trails = stage(pools.groupBy("seed").applyInArrow(trail_follower(max_size), _TRAIL))
-        found.append(_best_beginnings(trails.df))
-        release(offers)
+            return communities
+        offered = offers.df.selectExpr("seed", "id", f"{_FULL_HEAT} DIV place AS heat")
+        near = union([offered, _steps(trails.df).drop("joined")])
+        pools = _pools(weighted, arcs, stage(lookup(near, doubtful, ["seed"], "left_semi", NO_SKEW)), pool_size)
+        lists = spread(lookup(nodes, pools, ["id"], hot=NO_SKEW), "seed", n_rows=pools.n_rows)
+        trails = stage(lists.groupBy("seed").applyInArrow(trail_follower(max_size), _TRAIL))
+        found = found.union(_best_beginnings(trails.df))
+        release(offers, pools)
+
+
+def _pools(weighted: Graph, arcs: DataFrame, near: Sized, pool_size: int) -> Sized:
+    """The distinct ``(seed, id)`` of ``near``, and of the ``pool_size`` warmest nodes after each hop from there.
+
+    A node takes on the mean ``heat`` of its neighbours by weight, so one that mostly belongs elsewhere stays cold.
+    """
+    rings = [near]
+    for _ in range(_HOPS):
+        reached = weighted.lookup(arcs, rings[-1].where("heat IS NOT NULL")).groupBy("seed", F.col("nbr").alias("id"))
+        warmed = reached.agg(F.expr("sum(floor(value / nbr_strength * heat)) AS heat"))
+        rings.append(stage(top_per_group(warmed, ["seed"], [F.desc("heat"), "id"], pool_size).drop("place")))
+    pools = stage(union([ring.df for ring in rings]).select("seed", "id").distinct())
+    release(*rings)
+    return pools
 
 
 def _best_beginnings(trails: DataFrame) -> DataFrame:
@@ -67,10 +94,8 @@ def _best_beginnings(trails: DataFrame) -> DataFrame:
 
 
 def _steps(trails: DataFrame) -> DataFrame:
-    """``(seed, joined, id, strength)`` for each member of each trail, with the step at which it joined."""
-    members = trails.selectExpr("seed", "volumes", "posexplode(members) AS (joined, id)")
-    strength = "volumes[joined] - coalesce(get(volumes, joined - 1), 0) AS strength"
-    return members.selectExpr("seed", "joined", "id", strength)
+    """``(seed, joined, id)`` for each member of each trail, with the step at which it joined."""
+    return trails.selectExpr("seed", "posexplode(members) AS (joined, id)")
 
 
 def _offers(weighted: Graph, arcs: DataFrame, trails: Sized, max_size: int, pool_size: int) -> DataFrame:
@@ -80,7 +105,7 @@ def _offers(weighted: Graph, arcs: DataFrame, trails: Sized, max_size: int, pool
     trail is exact for one more step at least. The others follow by the share of their strength that the trail holds.
     """
     # A row per member is at most twice as large as its three entries in the trail.
-    steps = Sized(_steps(trails.df).drop("strength"), trails.n_rows * max_size, 2 * trails.n_bytes)
+    steps = Sized(_steps(trails.df), trails.n_rows * max_size, 2 * trails.n_bytes)
     ties = weighted.lookup(arcs, steps).selectExpr("seed", "joined", "nbr AS id", "nbr_strength AS strength", "value")
     in_turn = Window.partitionBy("seed", "id").orderBy("joined")
     ties = ties.withColumns({"tied": F.sum("value").over(in_turn), "next": F.lead("joined").over(in_turn)})
