@@ -172,6 +172,16 @@ def test_without_tolerance_no_seed_does_worse_than_greedy_growth_even_from_tiny_
     assert all(value <= brute_force.greedy_conductance(weights, seed, 9) for seed, _, value in found)
 
 
+def test_a_trail_crosses_several_circles_in_one_pass(spark):
+    # Each circle shares a single node with the next, so a trail's own neighbours reach only one circle further.
+    edges = [pair for first in range(0, 120, 4) for pair in graphs.complete(range(first, first + 5))]
+    with staged_tables() as staged:
+        found = rows_of(local_communities(graph_of(spark, edges), spark.range(1), max_size=37))
+    weights = brute_force.triangle_weights(brute_force.neighbors(edges))
+    assert found == [(0, list(range(37)), brute_force.greedy_conductance(weights, 0, 37))]
+    assert sum("volumes" in table.df.columns for table in staged) <= 4
+
+
 def test_senseless_settings_are_refused(spark):
     with pytest.raises(ValueError, match="two members"):
         bicliques_of(spark, [], min_groups=1)
