@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
+import functools
 import math
 from collections.abc import Callable, Sequence
 from contextlib import AbstractContextManager
 from dataclasses import replace
-from operator import itemgetter
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -18,7 +18,7 @@ from tightknit.operators.graph import Graph
 from tightknit.operators.kmeans import assign_clusters
 from tightknit.operators.triangles import CORNERS, sides, triangles
 from tightknit.plans.joins import NO_SKEW, fits_broadcast, gather, lookup, repeated_lookup, union
-from tightknit.plans.staging import Sized, stage
+from tightknit.plans.staging import Sized, release, scratch, stage
 
 # Matrix products in one plan before the vectors are staged.
 _STEPS_PER_STAGE = 4
@@ -112,9 +112,11 @@ def _leading_subspace(
     vectors, damped_up_to, before = _orthonormalize(vectors, axes)[0], 0.0, -math.inf
     while True:
         middle, radius = (damped_up_to + _LEAST_EIGENVALUE) / 2, (damped_up_to - _LEAST_EIGENVALUE) / 2
+        spent = vectors
         for root in middle + radius * nodes:
             vectors = _multiply(along_arcs, vectors, float(root))
         vectors, stretches = _orthonormalize(vectors, axes)
+        release(spent)
         heights = stretches[stretches > 0] / 2 * (2 / radius) ** _STEPS_PER_STAGE
         eigenvalues = middle + radius * np.cosh(np.arccosh(np.maximum(heights, 1)) / _STEPS_PER_STAGE)
         if eigenvalues.mean() < before + tolerance:
@@ -154,18 +156,26 @@ def _refine(
     inside = F.sum(F.get(F.array(*columns), "cluster_id")) / F.sum(strength)
     with _along_arcs(graph, weights, starts[0]) as along_arcs:
 
-        def weighed(labels: Sized) -> tuple[float, Sized]:
+        def weighed(labels: Sized) -> Sized:
             pulled = along_arcs(labels).groupBy(F.col("nbr").alias("id")).agg(*pulls)
-            pulled = stage(lookup(pulled, labels, ["id"], hot=NO_SKEW), inside=inside)
-            return pulled.metrics["inside"], pulled
-
-        before, (most, best) = -1.0, max(map(weighed, starts), key=itemgetter(0))
-        while most >= before + tolerance:
-            following = weighed(_assign_within(best.df.select("id", *shares), capacity))
-            before, (most, best) = most, max((most, best), following, key=itemgetter(0))
+            return stage(lookup(pulled, labels, ["id"], hot=NO_SKEW), inside=inside)
+
+        before, best = -1.0, functools.reduce(_keep_tighter, map(weighed, starts))
+        while best.metrics["inside"] >= before + tolerance:
+            with scratch(graph.spark) as keep:
+                following = weighed(_assign_within(best.df.select("id", *shares), capacity))
+                keep(following.df)
+            before, best = best.metrics["inside"], _keep_tighter(best, following)
     return best.select("id", "cluster_id")
 
 
+def _keep_tighter(first: Sized, second: Sized) -> Sized:
+    """The clustering with more weight ``inside``, or the first if they tie. The other's table is removed."""
+    tighter, other = (second, first) if second.metrics["inside"] > first.metrics["inside"] else (first, second)
+    release(other)
+    return tighter
+
+
 def _assign_within(scores: DataFrame, capacity: int) -> Sized:
     """``(id, cluster_id)`` by best score. A cluster that overflows keeps those who prefer it most, and closes."""
     columns = scores.drop("id").columns
@@ -227,4 +237,4 @@ def _orthonormalize(vectors: Sized, axes: Sequence[str]) -> tuple[Sized, np.ndar
     whitening = basis * usable / np.sqrt(np.where(usable, scales, 1.0))
     mixes = [" + ".join(f"{factor:.17e} * {axis}" for factor, axis in zip(column, axes)) for column in whitening.T]
     whitened = staged.select("id", *[F.expr(f"{mix} AS {axis}") for mix, axis in zip(mixes, axes)])
-    return whitened, np.sqrt(scales * usable)
+    return replace(whitened, staged_at=staged.staged_at), np.sqrt(scales * usable)
