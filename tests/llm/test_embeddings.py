@@ -61,6 +61,16 @@ def test_recall_against_brute_force(either, shard_bytes):
     assert 0.98 <= found[0].audited_recall <= 1
 
 
+@pytest.mark.parametrize("n_vectors, beam", [(2, 1), (17, 2), (700, 1), (700, 48)])
+def test_a_search_names_each_ball_once_and_none_out_of_reach(n_vectors, beam):
+    vectors = np.random.default_rng(beam).normal(size=(n_vectors, 6))
+    vectors = (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.float32)
+    graph, _ = SmallWorld.build(vectors, 0.9999)
+    found = list(zip(*graph.balls_in_reach(vectors, 0.8, beam)))
+    assert len(found) == len(set(found)) >= 0.99 * (vectors @ vectors.T >= 0.8).sum()
+    assert all(vectors[query] @ vectors[centre] > 0.79 for query, centre in found)
+
+
 def test_the_audit_widens_a_beam_that_misses_too_much():
     rng = np.random.default_rng(1)
     vectors = unit(rng.normal(size=(3000, 200)))

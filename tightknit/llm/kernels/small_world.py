@@ -21,6 +21,9 @@ DEGREE = 16
 BUILD_BEAM = 48
 _QUERIES_PER_BATCH = 512
 
+# Nodes of a beam whose links are followed in one step, and so share the cost of merging.
+_FOLLOWED = 2
+
 # In an upper layer of up to this many nodes, one matrix product finds the way down sooner than a walk does.
 _SCANNED = 4096
 
@@ -108,14 +111,15 @@ class SmallWorld:
         beams[:, :1] = self._entries(queries, entries[:, None])
         rows, active = np.arange(len(queries)), beams
         while len(rows):
-            nearest = np.arange(len(rows)), (active & 1).argmax(axis=1)
-            active[nearest] -= 1
-            offers = self._entries(queries[rows], links[active[nearest].astype(np.int32) >> 1])
-            merged = np.sort(np.hstack([active, offers]))
-            nodes = merged.astype(np.int32) >> 1
-            merged[:, 1:][nodes[:, 1:] == nodes[:, :-1]] = _FREE
-            beams[rows] = active = np.sort(merged)[:, :beam]
-            is_open = (active & 1).any(axis=1)
+            offers = self._entries(queries[rows], _follow(active, links))
+            merged = np.hstack([active, offers])
+            merged.sort()
+            # Entries of one node differ in their last bit at most, and the followed one comes first.
+            merged[:, 1:] |= ((merged[:, 1:] ^ merged[:, :-1]) - 2) >> 63
+            _free_negatives(merged).sort()
+            active = merged[:, :beam]
+            is_open = (np.bitwise_or.reduce(active, axis=1) & 1).astype(bool)
+            beams[rows[~is_open]] = active[~is_open]
             rows, active = rows[is_open], active[is_open]
         return (beams.astype(np.int32) >> 1).astype(np.int64), 2 - (beams >> 32).astype(np.int32).view(np.float32)
 
@@ -125,7 +129,7 @@ class SmallWorld:
         for start in range(0, len(nodes), step):
             some = slice(start, start + step)
             np.einsum("qnd,qd->qn", self.vectors.take(nodes[some], axis=0), queries[some], out=cosines[some])
-        return np.where(nodes >= 0, (2 - cosines).view(np.int32).astype(np.int64) << 32 | (2 * nodes + 1), _FREE)
+        return _pack(cosines, nodes)
 
     def _insert(self, batch: np.ndarray, threshold: float) -> np.ndarray:
         queries, n_own, results = self.vectors[batch], sum(batch[0] < len(links) for links in self.layers), []
@@ -155,11 +159,12 @@ class SmallWorld:
 
     def _choose(self, candidates: np.ndarray, cosines: np.ndarray) -> np.ndarray:
         """Prefer candidates that are nearer to the new node than to any chosen before, then fill up by nearness."""
-        order = np.argsort(-cosines, axis=1, kind="stable")[:, :BUILD_BEAM]
+        nearest = np.partition(_pack(cosines, np.arange(cosines.shape[1])), BUILD_BEAM)[:, :BUILD_BEAM]
+        order = np.sort(nearest).astype(np.int32) >> 1
         cosines = np.take_along_axis(cosines, order, axis=1)
         candidates = np.where(np.isfinite(cosines), np.take_along_axis(candidates, order, axis=1), -1)
         vectors = self.vectors[candidates]
-        shadows = vectors @ vectors.transpose(0, 2, 1) > cosines[:, :, None]
+        shadows = vectors @ vectors.transpose(0, 2, 1).copy() > cosines[:, :, None]
         diverse = candidates >= 0
         for place in range(1, BUILD_BEAM):
             diverse[:, place] &= ~(shadows[:, place, :place] & diverse[:, :place]).any(axis=1)
@@ -182,5 +187,33 @@ class SmallWorld:
             links[full, DEGREE:] = np.sort(self._entries(self.vectors[full], rivals))[:, :DEGREE].astype(np.int32) >> 1
 
 
+def _follow(beams: np.ndarray, links: np.ndarray) -> np.ndarray:
+    """Mark the nearest open entries of each beam as followed, and return their links.
+
+    A beam with too few takes its first node again, whose links offer nothing new.
+    """
+    rows, is_open, followed = np.arange(len(beams)), (beams & 1).astype(bool), []
+    for _ in range(min(_FOLLOWED, beams.shape[1])):
+        nearest = rows, is_open.argmax(axis=1)
+        is_open[nearest] = False
+        beams[nearest] &= ~1
+        followed.append(beams[nearest].astype(np.int32) >> 1)
+    return links.take(np.transpose(followed), axis=0).reshape(len(beams), -1)
+
+
+def _pack(cosines: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+    """Open entries of a beam, with a free place for the node -1."""
+    entries = np.subtract(2, cosines, dtype=np.float32).view(np.int32).astype(np.int64)
+    entries <<= 32
+    entries |= 2 * nodes + 1
+    return _free_negatives(entries)
+
+
+def _free_negatives(entries: np.ndarray) -> np.ndarray:
+    """Turn negative entries into free places, in place and without a branch per entry."""
+    np.minimum(entries.view(np.uint64), np.uint64(_FREE), out=entries.view(np.uint64))
+    return entries
+
+
 def _angles(cosines: np.ndarray) -> np.ndarray:
     return np.arccos(np.clip(cosines, -1, 1))
