@@ -103,5 +103,26 @@ def test_odd_rows(either):
     assert_same_rows(embedding_groups(frame(either, rows, VECTORS)).drop("audited_recall"), expected)
 
 
+@pytest.mark.parametrize("kind", ["float", "double", "int", "decimal(5, 2)"])
+def test_every_numeric_type_is_compared_in_double_precision(spark, kind):
+    rows = [(1, [3.0, 4.0, 0.0]), (2, [3.0, 4.0, -0.0]), (3, [4.0, 3.0, 0.0]), (4, [0.0, 0.0, 0.0]), (5, [1.0, None])]
+    vectors = frame(spark, rows, VECTORS).selectExpr("vec_id", f"CAST(embedding AS array<{kind}>)", "0 AS packed")
+    for threshold, n_links in ((0.96 - 1e-12, [2, 2, 2, 0, 0]), (0.96 + 1e-12, [1, 1, 0, 0, 0])):
+        assert_same_rows(embedding_groups(vectors, threshold).select("vec_id", "n_links"), list(enumerate(n_links, 1)))
+
+
+def test_the_input_is_read_once(spark):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    vectors = frame(spark, [(1, [1.0, 0.0]), (2, [1.0, 0.1]), (3, None)], VECTORS)
+    assert embedding_groups(vectors.mapInArrow(counted, vectors.schema)).where("kept").count() == 2
+    assert n_read.value == 3
+
+
 def test_an_empty_table(spark):
     assert embedding_groups(frame(spark, [], VECTORS)).collect() == []

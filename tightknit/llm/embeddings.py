@@ -1,6 +1,7 @@
 """Near-duplicate vectors, by a navigable small-world graph per shard.
 
-Equal vectors collapse into one node, and nodes are hashed into shards of bounded size, whatever their clusters. Each
+The input is read once, and stored with each vector packed into bytes at its own precision. Equal vectors collapse into
+one node by their fingerprints alone, and nodes are hashed into shards of bounded size, whatever their clusters. Each
 shard's graph is built once and stored in single precision. Blocks of vectors then stream past every graph, with a beam
 that was widened until it passed a recall audit there. Of two shards, only one needs to query the other. Every cosine
 found is verified, those within rounding of the threshold on the original vectors, and the links are united in Spark.
@@ -11,7 +12,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tightknit.llm.frames import workspace
@@ -22,10 +23,10 @@ from tightknit.llm.kernels.shards import (
     FINDINGS,
     exact_cosines,
     index_shard,
-    packed_units,
+    packed_vectors,
     search_shards,
 )
-from tightknit.plans.joins import attach, hot_keys, lookup, spread, stage_counts, union
+from tightknit.plans.joins import NO_SKEW, attach, hot_keys, lookup, spread, stage_counts, union
 from tightknit.plans.staging import Sized, stage
 
 # What a vector takes in a shard besides its components: its links, its name and its ball.
@@ -36,6 +37,9 @@ _BLOCKS_PER_SEARCH = 4, 256
 
 _BATCH_BYTES = 16 << 20
 
+# Two independent hashes of a vector's bytes.
+_FINGERPRINT = ["hash", "check"]
+
 
 def embedding_groups(
     vectors: DataFrame, threshold: float = 0.95, recall: float = 0.98, shard_bytes: int = 128 << 20
@@ -51,16 +55,17 @@ def embedding_groups(
     """
     if not (0 < threshold <= 1 and 0 <= recall <= 1):
         raise ValueError("threshold must be above 0 and at most 1, and recall between 0 and 1")
-    rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
-    usable = rows.where(_has_direction("embedding")).withColumn("fingerprint", _fingerprint("embedding"))
-    alone = rows.where(~_has_direction("embedding")).selectExpr("vec_id", "0L AS n_links", "vec_id AS component_id")
     with workspace(vectors.sparkSession, _BATCH_BYTES) as keep:
-        nodes = usable.groupBy("fingerprint").agg(
-            F.any_value("embedding").alias("embedding"), F.min("vec_id").alias("first"), F.count("*").alias("copies")
+        rows = stage(_packed(vectors)).df
+        usable = rows.where("n_dims IS NOT NULL")
+        alone = rows.where("n_dims IS NULL").selectExpr("vec_id", "0L AS n_links", "vec_id AS component_id")
+        nodes = usable.groupBy(*_FINGERPRINT, "n_dims").agg(
+            F.min("node").alias("node"), F.min("vec_id").alias("first"), F.count("*").alias("copies")
         )
-        nodes = stage(nodes.withColumn("node", F.monotonically_increasing_id()))
+        nodes = stage(nodes)
+        distinct = lookup(usable, nodes.select("node", "copies"), ["node"], hot=NO_SKEW)
         sizes = _sizes(nodes.df, shard_bytes)
-        searches = _searches(_index(nodes.df, sizes, threshold), sizes)
+        searches = _searches(_index(distinct, sizes, threshold), sizes)
         findings = stage(
             searches.mapInArrow(partial(search_shards, threshold=threshold, recall=recall), FINDINGS),
             recall=F.coalesce(F.min("recall"), F.lit(1.0)),
@@ -68,20 +73,30 @@ def embedding_groups(
         )
         tallies = findings.df.where("n_links IS NOT NULL").drop("recall")
         if findings.metrics["n_unsure"]:
-            tallies = tallies.union(_settled(findings.df.where("n_links IS NULL"), nodes, threshold))
-        groups = label_groups(nodes.select("node", "first", "copies", "fingerprint"), tallies)
-        crowded = hot_keys(groups.select("fingerprint", "copies"), "copies")
-        linked = lookup(usable.drop("embedding"), groups, ["fingerprint"], hot=crowded)
+            tallies = tallies.union(_settled(findings.df.where("n_links IS NULL"), distinct, threshold))
+        groups = label_groups(nodes.select("node", "first", "copies", *_FINGERPRINT), tallies)
+        crowded = hot_keys(groups.select(*_FINGERPRINT, "copies"), "copies")
+        linked = lookup(usable.select("vec_id", *_FINGERPRINT), groups, _FINGERPRINT, hot=crowded)
         result = linked.selectExpr("vec_id", "n_links", "group AS component_id").union(alone)
         verdicts = {"kept": F.expr("vec_id <=> component_id"), "audited_recall": F.lit(findings.metrics["recall"])}
         return keep(result.withColumns(verdicts))
 
 
+def _packed(vectors: DataFrame) -> DataFrame:
+    """``(vec_id, packed, n_dims, node, hash, check)``. ``node`` numbers the rows; an unusable one has no ``n_dims``."""
+    is_single = vectors.select("embedding").dtypes[0][1] == "array<float>"
+    embedding = F.col("embedding").cast("array<float>" if is_single else "array<double>")
+    packed = F.arrow_udf(packed_vectors, "binary")(embedding).alias("packed")
+    n_dims = (F.octet_length("packed") / (4 if is_single else 8)).cast("int")
+    hashes = {name: F.xxhash64(F.lit(seed), "packed") for seed, name in enumerate(_FINGERPRINT)}
+    rows = vectors.select(F.col("vec_id").cast("long"), packed)
+    return rows.withColumns({"n_dims": n_dims, "node": F.monotonically_increasing_id(), **hashes})
+
+
 def _sizes(nodes: DataFrame, shard_bytes: int) -> Sized:
     """``(n_dims, n, n_shards)`` for the vectors of each length."""
     n_shards = F.ceil(F.count("*") * (4 * F.col("n_dims") + _NODE_BYTES) / shard_bytes).alias("n_shards")
-    lengths = nodes.select(F.size("embedding").alias("n_dims"))
-    return stage_counts(lengths.groupBy("n_dims").agg(F.count("*").alias("n"), n_shards), "n")
+    return stage_counts(nodes.groupBy("n_dims").agg(F.count("*").alias("n"), n_shards), "n")
 
 
 def _with_sizes(rows: DataFrame, sizes: Sized) -> DataFrame:
@@ -90,9 +105,8 @@ def _with_sizes(rows: DataFrame, sizes: Sized) -> DataFrame:
 
 def _index(nodes: DataFrame, sizes: Sized, threshold: float) -> DataFrame:
     """The stored blocks of all graphs."""
-    unit = F.arrow_udf(packed_units, "binary")("embedding").alias("unit")
-    packed = nodes.select("fingerprint", "node", "copies", F.size("embedding").alias("n_dims"), unit)
-    sharded = _with_sizes(packed, sizes).withColumn("shard", F.expr("pmod(xxhash64(fingerprint), n_shards)"))
+    packed = nodes.select("hash", "node", "copies", "n_dims", "packed")
+    sharded = _with_sizes(packed, sizes).withColumn("shard", F.expr("pmod(hash, n_shards)"))
     shards = spread(sharded.drop("n", "n_shards"), "n_dims", "shard").groupBy("n_dims", "shard")
     return stage(shards.applyInArrow(lambda shard: index_shard(shard, threshold), BLOCK)).df
 
@@ -115,20 +129,11 @@ def _searches(blocks: DataFrame, sizes: Sized) -> DataFrame:
     return spread(routed, "search").sortWithinPartitions("search", F.isnull("links"), "shard", "start")
 
 
-def _settled(unsure: DataFrame, nodes: Sized, threshold: float) -> DataFrame:
+def _settled(unsure: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
     """Tallies for the pairs ``(node, piece)`` whose original vectors reach the threshold."""
-    pairs = attach(unsure, nodes.select(F.col("node").alias("id"), "embedding", "copies"), ["node", "piece"])
-    cosine = F.arrow_udf(exact_cosines, "double").asNondeterministic()("node_embedding", "piece_embedding")
+    named = stage(unsure.selectExpr("explode(array(node, piece)) AS node").distinct())
+    originals = lookup(nodes, named, ["node"], "left_semi", NO_SKEW)
+    pairs = attach(unsure, stage(originals.selectExpr("node AS id", "packed", "n_dims", "copies")), ["node", "piece"])
+    cosine = F.arrow_udf(exact_cosines, "double").asNondeterministic()("node_packed", "piece_packed", "node_n_dims")
     linked = pairs.withColumn("cosine", cosine).where(F.col("cosine") >= threshold)
     return linked.selectExpr("stack(2, node, piece, piece_copies, piece, piece, node_copies) AS (node, piece, n_links)")
-
-
-def _has_direction(vector: str) -> Column:
-    """Spark orders NaN above infinity, and a search for it that meets a null component gives null."""
-    least, most, infinity = F.array_min(vector), F.array_max(vector), float("inf")
-    is_finite = ~F.array_contains(vector, infinity) & (least > -infinity) & (most < infinity)
-    return (is_finite & ((least != 0) | (most != 0))).eqNullSafe(True)
-
-
-def _fingerprint(vector: str) -> Column:
-    return F.concat(*[F.lpad(F.hex(F.xxhash64(F.lit(seed), vector)), 16, "0") for seed in (1, 2)])

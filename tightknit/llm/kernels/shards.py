@@ -7,6 +7,7 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from tightknit.llm.kernels.arrays import from_lists, merge_pieces, offsets_of, run_starts, segment_sums
 from tightknit.llm.kernels.small_world import BUILD_BEAM, DEGREE, SmallWorld
@@ -33,23 +34,28 @@ _STEP_CELLS = 1 << 20
 _ROUNDING = 2e-7
 
 
-def packed_units(embeddings: pa.Array) -> pa.Array:
-    """Each vector at length 1, as the bytes of its components in single precision."""
-    units, offsets = _units(embeddings)
-    return from_bytes(units.astype(np.float32).view(np.uint8), 4 * offsets, pa.binary())
+def packed_vectors(embeddings: pa.Array) -> pa.Array:
+    """Each vector as the bytes of its components, or null unless they are all finite and one is not zero."""
+    components, sizes = from_lists(embeddings)
+    # A null component becomes NaN, and the addition gives both zeros the same bytes.
+    components, offsets = components.to_numpy(zero_copy_only=False) + 0, offsets_of(sizes)
+    n_finite, n_zeros = (segment_sums(flags, offsets) for flags in (np.isfinite(components), components == 0))
+    packed = from_bytes(components.view(np.uint8), components.itemsize * offsets, pa.binary())
+    return pc.if_else((n_finite == sizes) & (n_zeros < sizes), packed, None)
 
 
-def exact_cosines(firsts: pa.Array, seconds: pa.Array) -> pa.Array:
-    """The cosine of each two vectors of one length, in double precision."""
-    (a, offsets), (b, _) = _units(firsts), _units(seconds)
+def exact_cosines(firsts: pa.Array, seconds: pa.Array, n_dims: pa.Array) -> pa.Array:
+    """The cosine of each two packed vectors of one length, in double precision."""
+    (a, offsets), (b, _) = _units(firsts, n_dims), _units(seconds, n_dims)
     return pa.array(segment_sums(a * b, offsets))
 
 
 def index_shard(shard: pa.Table, threshold: float) -> pa.Table:
     """Build the graph of a shard's vectors, and return it as rows of ``BLOCK``."""
-    shard = shard.sort_by("fingerprint")
+    shard = shard.sort_by([("hash", "ascending"), ("node", "ascending")])
     name = shard.select(["n_dims", "shard"])[:1].to_pylist()[0]
-    vectors = bytes_of(shard["unit"].combine_chunks())[0].view(np.float32).reshape(len(shard), -1)
+    units = (_units(block["packed"], block["n_dims"])[0] for block in shard.to_batches(BLOCK_VECTORS))
+    vectors = np.concatenate([unit.astype(np.float32) for unit in units]).reshape(len(shard), -1)
     graph, has_company = SmallWorld.build(vectors, threshold)
     arrays = {"nodes": shard["node"].to_numpy(), "copies": shard["copies"].to_numpy()}
     arrays |= {"vectors": vectors, "centres": graph.centres, "has_company": has_company}
@@ -186,10 +192,10 @@ def _findings(**columns: np.ndarray | list) -> pa.RecordBatch:
     return pa.record_batch({name: columns.get(name, nothing) for name in _FINDINGS.names}).cast(_FINDINGS)
 
 
-def _units(embeddings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The components of the vectors at length 1, and the offsets of each."""
-    components, sizes = from_lists(embeddings)
-    components, offsets = components.to_numpy(), offsets_of(sizes)
+def _units(packed: pa.Array, n_dims: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The components of the packed vectors at length 1, in double precision, and the offsets of each."""
+    data, sizes = bytes_of(packed)[0], n_dims.to_numpy()
+    components, offsets = data.view(f"f{len(data) // sizes.sum()}").astype(np.float64), offsets_of(sizes)
     # Scaling by a power of two is exact, and keeps the squares of huge and tiny components in range.
     _, exponents = np.frexp(np.maximum.reduceat(np.abs(components), offsets[:-1]))
     components = np.ldexp(components, -np.repeat(exponents, sizes))
