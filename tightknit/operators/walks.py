@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import functools
 import math
 from collections.abc import Callable, Sequence
 from contextlib import AbstractContextManager
@@ -84,7 +83,7 @@ def spectral_clusters(
     clusters = assign_clusters(directions, [F.col(axis) for axis in axes], n_clusters, "cluster_id", seed)
     capacity = math.ceil(max_share * strengths.n_rows)
     starts = _balanced_starts(lookup(directions, strengths, ["id"], hot=NO_SKEW), clusters, axes, capacity)
-    labels = _refine(graph, weights, starts, axes, capacity, tolerance)
+    labels = _refine(graph, weights, _tightest(graph, weights, starts), axes, capacity, tolerance)
     return lookup(directions, labels, ["id"], hot=NO_SKEW).select("id", "cluster_id", F.array(*axes).alias("embedding"))
 
 
@@ -145,22 +144,33 @@ def _balanced_starts(nodes: DataFrame, clusters: DataFrame, axes: Sequence[str],
     return starts
 
 
+def _tightest(graph: Graph, weights: DataFrame, clusterings: Sequence[Sized]) -> Sized:
+    """The first of the clusterings that have most weight inside their clusters. One scan of the edges weighs all."""
+    names = [f"choice{number}" for number in range(len(clusterings))]
+    labels = union(clustering.df.withColumnRenamed("cluster_id", name) for clustering, name in zip(clusterings, names))
+    with scratch(graph.spark):
+        side_by_side = stage(labels.groupBy("id").agg(*[F.max(name).alias(name) for name in names]))
+        edges = graph.attach(weights.where("id < nbr"), side_by_side, "id", "nbr")
+        inside = edges.agg(*[total(F.expr(f"if(id_{name} = nbr_{name}, weight, 0)")) for name in names]).first()
+    return clusterings[inside.index(max(inside))]
+
+
 def _refine(
-    graph: Graph, weights: DataFrame, starts: Sequence[Sized], columns: Sequence[str], capacity: int, tolerance: float
+    graph: Graph, weights: DataFrame, start: Sized, columns: Sequence[str], capacity: int, tolerance: float
 ) -> Sized:
-    """``(id, cluster_id)`` by label propagation within a capacity, from the best start, with a column per cluster."""
+    """``(id, cluster_id)`` by label propagation within a capacity, from a start, with a column per cluster."""
     strength = sum(map(F.col, columns))
     is_own = {column: F.col("cluster_id") == cluster for cluster, column in enumerate(columns)}
     pulls = [total(F.when(is_own[column], F.col("weight"))).alias(column) for column in columns]
     shares = [(F.col(column) + _INERTIA * strength * is_own[column].cast("int")).alias(column) for column in columns]
     inside = F.sum(F.get(F.array(*columns), "cluster_id")) / F.sum(strength)
-    with _along_arcs(graph, weights, starts[0]) as along_arcs:
+    with _along_arcs(graph, weights, start) as along_arcs:
 
         def weighed(labels: Sized) -> Sized:
             pulled = along_arcs(labels).groupBy(F.col("nbr").alias("id")).agg(*pulls)
             return stage(lookup(pulled, labels, ["id"], hot=NO_SKEW), inside=inside)
 
-        before, best = -1.0, functools.reduce(_keep_tighter, map(weighed, starts))
+        before, best = -1.0, weighed(start)
         while best.metrics["inside"] >= before + tolerance:
             with scratch(graph.spark) as keep:
                 following = weighed(_assign_within(best.df.select("id", *shares), capacity))
