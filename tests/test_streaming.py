@@ -233,6 +233,28 @@ def test_a_batch_beside_a_hub_reads_no_more_of_a_history_that_is_eight_times_as_
     assert_same_rows(job.result().where("id = 0") if kind is NodeDegrees else job.result(), expected[kind])
 
 
+def test_an_early_repeat_scans_the_edges_only_if_it_moves_a_latest_arrival(spark, tmp_path):
+    job = NodeDegrees(with_buckets_of(spark, 500), tmp_path)
+    files_read(job, graphs.bipartite([0], range(1, 8000)), 5)
+    files_read(job, [(0, -1), (1, -1)], 9)
+    stored = set(job.store.parts("edges").inputFiles())
+    assert len(files_read(job, [(0, 1)], 3) & stored) < len(stored) / 4
+    assert files_read(job, [(1, -1)], 2) >= stored
+    expected = [(-1, 2, 9), (0, 8000, 9), (1, 2, 3), (2, 1, 5)]
+    expected = [(node, degree, tables.hour(hour).replace(tzinfo=None)) for node, degree, hour in expected]
+    assert_same_rows(job.result().where("id <= 2"), expected)
+
+
+def test_degrees_do_not_depend_on_the_order_of_the_loads(either, tmp_path):
+    rng = random.Random(5)
+    rows = [(rng.randrange(12), rng.randrange(4), None, tables.hour(rng.randrange(8))) for _ in range(120)]
+    job = NodeDegrees(either, tmp_path / "job")
+    for end in (60, 100, 120):
+        job.process(tables.frame(either, job.feed, rows[max(end - 60, 0) : end]), end)
+        so_far = tables.write_tables(tmp_path / str(end), edge_log=rows[:end])
+        assert_same_rows(job.result(), run_sql(JOBS[NodeDegrees][1], so_far)[1])
+
+
 def test_over_forty_batches_reads_and_files_stay_bounded_and_only_own_versions_are_removed(spark, tmp_path):
     session = with_buckets_of(spark, 2000)
     files_read(AnchorSubgraphs(session, tmp_path), [(-1, 0)], 0)

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tightknit.functions.edges import change_fault, edge_fault
+from tightknit.functions.edges import arcs, change_fault, edge_fault
 from tightknit.operators.changes import EDGE_STATE, initial_states, latest_states, winning_changes
 from tightknit.operators.graph import simplify_edges, undirected
 from tightknit.plans.joins import NO_SKEW, lookup, union
-from tightknit.plans.staging import stage
+from tightknit.plans.staging import measure, stage
 from tightknit.sources.batch_store import Table, Write
 from tightknit.sources.edge_files import EDGE_SCHEMA
 from tightknit.sources.outputs import rejected
@@ -57,8 +57,9 @@ class EdgeHistory(FeedJob):
 class NodeDegrees(FeedJob):
     """Stores each edge once and upserts the degree and the latest arrival of the nodes that a batch touches.
 
-    Batches may come in any order: a repeat with an earlier ``loaded_at`` moves its edge's arrival back. Only such a
-    batch scans all edges; any other reads just the buckets of its own edges and nodes.
+    Batches may come in any order: a repeat with an earlier ``loaded_at`` moves its edge's arrival back. A batch reads
+    just the buckets of its own edges and nodes, unless it moves a node's latest arrival and brings no later one. Only
+    then are all edges scanned, and only those of such nodes are grouped.
     """
 
     feed = "edge_log"
@@ -78,16 +79,25 @@ class NodeDegrees(FeedJob):
             n_moved=F.count("known_at"),
         )
         upserts = write("edges", news.select(*EDGE, "loaded_at")).df
-        touched = stage(_degrees(upserts))
+        ends = news.df.selectExpr("explode(array(src, dst)) AS id", "loaded_at AS last_new_at", "known_at")
+        touched = stage(_tally(ends.withColumn("degree", F.isnull("known_at").cast("long"))))
+        before = lookup(self.store.parts("degrees", touched.df), touched.select("id"), ["id"], "left_semi", NO_SKEW)
+        updated = _tally(union([_latest_degrees(before), touched.df]))
         if news.metrics["n_moved"]:
-            # The arrival that moved may have been a node's latest, and only the edges can tell the next latest.
-            current = _degrees(earliest_arrivals(self.store.parts("edges").unionByName(upserts)))
-            updated = lookup(current, touched.select("id"), ["id"], "left_semi", NO_SKEW)
-        else:
-            before = lookup(self.store.parts("degrees", touched.df), touched.select("id"), ["id"], "left_semi", NO_SKEW)
-            both = _latest_degrees(before).unionByName(touched.df).groupBy("id")
-            updated = both.agg(F.sum("degree").alias("degree"), F.max("last_new_at").alias("last_new_at"))
-        write("degrees", touched.bounding(updated))
+            updated = self._with_next_latest(updated, upserts)
+        write("degrees", touched.bounding(updated.select("id", "degree", "last_new_at")))
+
+    def _with_next_latest(self, nodes: DataFrame, upserts: DataFrame) -> DataFrame:
+        """Correct ``last_new_at`` where that very arrival moved back. Only a node's edges can tell its next latest."""
+        is_stale = F.col("known_at") == F.col("last_new_at")
+        nodes = stage(nodes, n_stale=F.count_if(is_stale))
+        if not nodes.metrics["n_stale"]:
+            return nodes.df
+        stale = measure(nodes.df.where(is_stale).select("id"))
+        stored = self.store.parts("edges").unionByName(upserts).select(arcs(), "loaded_at")
+        arrivals = lookup(stored, stale, ["id"], "left_semi").groupBy("id", "nbr").agg(F.min("loaded_at").alias("at"))
+        latest = stage(arrivals.groupBy("id").agg(F.max("at").alias("at")))
+        return lookup(nodes.df, latest, ["id"], "left", NO_SKEW).withColumn("last_new_at", F.nvl("at", "last_new_at"))
 
     def result(self) -> DataFrame:
         return self.store.read("degrees")
@@ -117,6 +127,7 @@ class ChangingEdges(FeedJob):
         return self.store.read("edges").where("present").select(*EDGE, "change_id")
 
 
-def _degrees(edges: DataFrame) -> DataFrame:
-    ends = edges.select(F.explode(F.array(*EDGE)).alias("id"), "loaded_at")
-    return ends.groupBy("id").agg(F.count("*").alias("degree"), F.max("loaded_at").alias("last_new_at"))
+def _tally(nodes: DataFrame) -> DataFrame:
+    """Per node, its summed ``degree``, its latest arrival, and ``known_at``: the latest of those that moved back."""
+    latest = [F.max(column).alias(column) for column in ("last_new_at", "known_at")]
+    return nodes.groupBy("id").agg(F.sum("degree").alias("degree"), *latest)
