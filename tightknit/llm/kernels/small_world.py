@@ -12,8 +12,9 @@ from __future__ import annotations
 from functools import cached_property
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
-from tightknit.llm.kernels.arrays import positions
+from tightknit.llm.kernels.arrays import offsets_of, positions, ranges
 
 # Links that a node chooses on each layer. It has as many slots again for the nodes that choose it.
 DEGREE = 16
@@ -111,13 +112,8 @@ class SmallWorld:
         beams[:, :1] = self._entries(queries, entries[:, None])
         rows, active = np.arange(len(queries)), beams
         while len(rows):
-            offers = self._entries(queries[rows], _follow(active, links))
-            merged = np.hstack([active, offers])
-            merged.sort()
-            # Entries of one node differ in their last bit at most, and the followed one comes first.
-            merged[:, 1:] |= ((merged[:, 1:] ^ merged[:, :-1]) - 2) >> 63
-            _free_negatives(merged).sort()
-            active = merged[:, :beam]
+            nodes = _follow(active, links)
+            active = _admit(active, self._cosines(queries[rows], nodes), nodes)
             is_open = (np.bitwise_or.reduce(active, axis=1) & 1).astype(bool)
             beams[rows[~is_open]] = active[~is_open]
             rows, active = rows[is_open], active[is_open]
@@ -125,11 +121,14 @@ class SmallWorld:
 
     def _entries(self, queries: np.ndarray, nodes: np.ndarray) -> np.ndarray:
         """For each query, its nodes as new entries of a beam. A node gets the same bits wherever it is offered."""
+        return _pack(self._cosines(queries, nodes), nodes)
+
+    def _cosines(self, queries: np.ndarray, nodes: np.ndarray) -> np.ndarray:
         cosines, step = np.empty(nodes.shape, np.float32), max(_GATHERED // (nodes.shape[1] * queries.shape[1]), 1)
         for start in range(0, len(nodes), step):
             some = slice(start, start + step)
             np.einsum("qnd,qd->qn", self.vectors.take(nodes[some], axis=0), queries[some], out=cosines[some])
-        return _pack(cosines, nodes)
+        return cosines
 
     def _insert(self, batch: np.ndarray, threshold: float) -> np.ndarray:
         queries, n_own, results = self.vectors[batch], sum(batch[0] < len(links) for links in self.layers), []
@@ -201,6 +200,24 @@ def _follow(beams: np.ndarray, links: np.ndarray) -> np.ndarray:
     return links.take(np.transpose(followed), axis=0).reshape(len(beams), -1)
 
 
+def _admit(beams: np.ndarray, cosines: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+    """The beams with the offered nodes that are near enough, each once. Most are too far, and are never sorted."""
+    width, furthest = beams.shape[1], (beams[:, -1:] >> 32).astype(np.int32).view(np.float32)
+    is_near = (2 - cosines <= furthest) & (nodes >= 0)
+    near, counts = np.flatnonzero(is_near), np.count_nonzero(is_near, axis=1)
+    merged = np.full((len(beams), width + counts.max()), _FREE)
+    merged[:, :width] = beams
+    places = ranges(np.arange(width, merged.size + width, merged.shape[1]), counts)
+    merged.put(places, _pack(cosines.take(near), nodes.take(near)))
+    # The stable sort is the quicker one only on rows that are nearly in order.
+    merged.sort(kind="stable" if len(near) < beams.size // 3 else None)
+    # Entries of one node differ in their last bit at most, and the followed one comes first.
+    is_first = np.ones(merged.shape, bool)
+    is_first[:, 1:] = ((merged[:, 1:] ^ merged[:, :-1]) > 1) | (merged[:, 1:] == _FREE)
+    firsts = sliding_window_view(merged[is_first], width)
+    return firsts[offsets_of(np.count_nonzero(is_first, axis=1))[:-1]]
+
+
 def _pack(cosines: np.ndarray, nodes: np.ndarray) -> np.ndarray:
     """Open entries of a beam, with a free place for the node -1."""
     entries = np.subtract(2, cosines, dtype=np.float32).view(np.int32).astype(np.int64)
