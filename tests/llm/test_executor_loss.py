@@ -23,6 +23,8 @@ def planted_vectors(session, _):
         planted_vectors,
         jobs.lm_scoring,
         jobs.lexical_search,
+        jobs.toxicity_scoring,
+        jobs.spelling_variants,
     ],
 )
 def test_results_survive_lost_shuffle_output(large, sample_dir, job):
