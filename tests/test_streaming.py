@@ -179,6 +179,15 @@ def test_the_store_compacts_and_never_shows_an_unfinished_batch(spark, tmp_path)
         pass
 
 
+def test_compaction_leaves_one_file_of_a_table_that_fits_one_bucket(spark, tmp_path):
+    store = BatchStore(spark, str(tmp_path), {"ids": Table("id bigint", key=["id"])}, compact_after=2)
+    for number in range(3):
+        with store.batch(str(number)) as write:
+            write("ids", spark.range(10 * number, 10 * number + 10))
+    assert len(store.read("ids").inputFiles()) == 1
+    assert_same_rows(store.read("ids"), [(n,) for n in range(30)])
+
+
 def bytes_of(files):
     return sum(Path(urlparse(file).path).stat().st_size for file in files)
 

@@ -142,7 +142,9 @@ class BatchStore:
         for name, table in self.tables.items():
             rows = self._merged(name, runs)
             if table.key:
-                self._write(name, version, rows, self._scan(name, self._paths(name, runs)).count())
+                n_rows = self._scan(name, self._paths(name, runs)).count()
+                is_one_bucket = n_rows <= BUCKET_ROWS.get(self.spark)
+                self._write(name, version, rows.repartition(1) if is_one_bucket else rows, n_rows)
             else:
                 self._write(name, version, rows.sort(rows.columns[0], F.xxhash64(*rows.columns)), 0)
         touch(self.spark, f"{self.folder}/commits/{version}.replaces_from.{runs[0].version}")
