@@ -4,12 +4,13 @@ import collections
 import uuid
 from contextlib import contextmanager
 
+import numpy as np
 import pytest
 
 from tests.support import brute_force, graphs
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.graphs import graph_of
-from tightknit.operators import neighborhoods
+from tightknit.operators import neighborhoods, suggestions
 from tightknit.settings import BROADCAST_BYTES
 
 # Long lists that close few of their pairs, as among products that were bought together.
@@ -50,3 +51,24 @@ def test_closing_pairs_does_not_shuffle_the_open_ones(tight):
         closed = rows_of(neighborhoods.close_pairs(pairs, graph).selectExpr("anchor.id a", "lo.id b", "hi.id c"))
     assert_same_rows([tuple(sorted(row)) for row in closed], brute_force.cliques(brute_force.neighbors(WIDE), 3))
     assert 0 < work["rows"] < pairs.count() / 3
+
+
+@pytest.mark.concurrent
+def test_suggestions_shuffle_lists_rather_than_pairs(tight):
+    with shuffled(tight) as work:
+        found = rows_of(suggestions.suggest_neighbors(graph_of(tight, WIDE), hub_degree=70))
+    adjacent = np.zeros((1500, 1500), np.float32)
+    adjacent[tuple(zip(*WIDE))] = 1
+    adjacent = adjacent + adjacent.T
+    shared = (adjacent @ adjacent * (1 - adjacent - np.eye(1500))).astype(int)
+    best = np.argsort(-shared, axis=1, kind="stable")[:, :5].tolist()
+    expected = [(a, place, b, int(shared[a, b])) for a, own in enumerate(best) for place, b in enumerate(own, 1)]
+    assert_same_rows(found, expected)
+    assert 0 < work["rows"] < np.count_nonzero(np.triu(shared)) / 2
+
+
+def test_suggestions_are_the_same_when_made_in_shares(spark, monkeypatch):
+    monkeypatch.setattr(suggestions, "_PATHS_AT_ONCE", 2000)
+    edges = graphs.mixed_graph()
+    found = suggestions.suggest_neighbors(graph_of(spark, edges), hub_degree=25)
+    assert_same_rows(found, brute_force.suggestions(brute_force.neighbors(edges), 5))
