@@ -1,6 +1,7 @@
 """Beyond the broadcast limit, results stay exact while shuffles, stored tables and task memory stay small."""
 
 import collections
+import time
 import uuid
 from contextlib import contextmanager
 
@@ -10,7 +11,8 @@ import pytest
 from tests.support import brute_force, graphs
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.graphs import graph_of
-from tightknit.operators import neighborhoods, suggestions
+from tightknit.operators import neighborhoods, suggestions, tiles, walks
+from tightknit.plans.staging import stage
 from tightknit.settings import BROADCAST_BYTES
 
 # Long lists that close few of their pairs, as among products that were bought together.
@@ -72,3 +74,41 @@ def test_suggestions_are_the_same_when_made_in_shares(spark, monkeypatch):
     edges = graphs.mixed_graph()
     found = suggestions.suggest_neighbors(graph_of(spark, edges), hub_degree=25)
     assert_same_rows(found, brute_force.suggestions(brute_force.neighbors(edges), 5))
+
+
+def circles_under_a_hub():
+    edges = [edge for start in range(0, 3000, 30) for edge in graphs.random_graph(range(start, start + 30), 0.7, start)]
+    return edges + graphs.bipartite([graphs.LOWEST], range(3000))
+
+
+def test_a_product_shuffles_a_few_rows_per_node(tight, monkeypatch):
+    monkeypatch.setattr(tiles, "TILE_ROWS", 22_000)
+    edges = circles_under_a_hub()
+    graph = graph_of(tight, edges)
+    loops = graph.degrees.df.selectExpr("id", "id AS nbr", "double(NULL) AS weight")
+    matrix = graph.arcs().selectExpr("id", "nbr", "if(id < 0, 1D, 2D) AS weight").union(loops)
+    vectors = stage(graph.degrees.df.selectExpr("id", "double(pmod(id, 7)) AS x0", "1D AS x1"))
+    with walks._products(graph, matrix, vectors) as (multiply, vectors), shuffled(tight) as work:
+        found = rows_of(multiply(vectors, [3.0]).df.select("id", "x0", "x1"))
+    expected = []
+    for node, nbrs in brute_force.neighbors(edges).items():
+        weights = {node: -3.0} | {nbr: 1.0 if nbr < 0 else 2.0 for nbr in nbrs}
+        expected.append((node, sum(weight * (nbr % 7) for nbr, weight in weights.items()), sum(weights.values())))
+    assert_same_rows(found, expected)
+    assert 0 < work["rows"] < 3 * len(found)
+
+
+def test_a_staged_table_leaves_no_shuffle_behind(spark):
+    session, setting = spark.newSession(), "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    outputs = spark._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker()
+
+    def shuffles():
+        return set(outputs.shuffleStatuses().keys().mkString(" ").split())
+
+    before = shuffles()
+    table = stage(session.range(1000).repartition(3, "id"))
+    deadline = time.monotonic() + 5
+    while shuffles() - before and time.monotonic() < deadline:
+        time.sleep(0.05)
+    assert not shuffles() - before
+    assert table.df.count() == 1000 and session.conf.get(setting) == "false"

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import functools
 import math
-from collections.abc import Callable, Sequence
-from contextlib import AbstractContextManager
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import replace
 
 import numpy as np
@@ -13,7 +14,10 @@ from pyspark.sql import functions as F
 
 from tightknit.functions.edges import arcs
 from tightknit.functions.numbers import share, total, uniform
+from tightknit.operators import tiles
+from tightknit.operators.components import label_components
 from tightknit.operators.graph import Graph
+from tightknit.operators.kernels import letter_reader, multiply_tile, pack_arcs
 from tightknit.operators.kmeans import assign_clusters
 from tightknit.operators.triangles import CORNERS, sides, triangles
 from tightknit.plans.joins import NO_SKEW, fits_broadcast, gather, lookup, repeated_lookup, union
@@ -75,8 +79,9 @@ def spectral_clusters(
 
     axes = [f"x{axis}" for axis in range(n_clusters)]
     vectors = stage(strengths.df.select("id", *[(uniform(seed, "id", F.lit(axis)) - 0.5).alias(axis) for axis in axes]))
-    with _along_arcs(graph, matrix, vectors) as along_arcs:
-        vectors = _leading_subspace(along_arcs, vectors, axes, tolerance)
+    with scratch(graph.spark) as keep, _products(graph, matrix, vectors) as (multiply, vectors):
+        vectors = _leading_subspace(multiply, vectors, axes, tolerance)
+        keep(vectors.df)
 
     length = F.sqrt(sum(F.col(axis) * F.col(axis) for axis in axes))
     directions = stage(vectors.df.select("id", *[share(F.col(axis), length).alias(axis) for axis in axes])).df
@@ -103,18 +108,14 @@ def triangle_cuts(graph: Graph, clusters: Sized) -> DataFrame:
     )
 
 
-def _leading_subspace(
-    along_arcs: Callable[[Sized], DataFrame], vectors: Sized, axes: Sequence[str], tolerance: float
-) -> Sized:
+def _leading_subspace(multiply: Callable[..., Sized], vectors: Sized, axes: Sequence[str], tolerance: float) -> Sized:
     """Apply Chebyshev polynomials that damp the eigenvalues below those found so far, until their mean stops rising."""
     nodes = np.cos(np.pi * (np.arange(_STEPS_PER_STAGE) + 0.5) / _STEPS_PER_STAGE)
     vectors, damped_up_to, before = _orthonormalize(vectors, axes)[0], 0.0, -math.inf
     while True:
         middle, radius = (damped_up_to + _LEAST_EIGENVALUE) / 2, (damped_up_to - _LEAST_EIGENVALUE) / 2
         spent = vectors
-        for root in middle + radius * nodes:
-            vectors = _multiply(along_arcs, vectors, float(root))
-        vectors, stretches = _orthonormalize(vectors, axes)
+        vectors, stretches = _orthonormalize(multiply(vectors, (middle + radius * nodes).tolist()), axes)
         release(spent)
         heights = stretches[stretches > 0] / 2 * (2 / radius) ** _STEPS_PER_STAGE
         eigenvalues = middle + radius * np.cosh(np.arccosh(np.maximum(heights, 1)) / _STEPS_PER_STAGE)
@@ -213,6 +214,70 @@ def _triangle_weights(graph: Graph) -> tuple[DataFrame, Sized]:
     return weights, stage(weights.groupBy("id").agg(F.sum("weight").alias("strength")), mean=F.avg("strength"))
 
 
+@contextmanager
+def _products(graph: Graph, matrix: DataFrame, vectors: Sized) -> Iterator[tuple[Callable[..., Sized], Sized]]:
+    """Yield ``multiply(vectors, shifts, scale, offset)`` for one matrix, and the vectors in the form that it takes.
+
+    For each shift in turn, it turns x into ``offset + scale * (matrix - shift) x``, as ``_multiply`` defines that.
+
+    Where the vectors cannot be broadcast, the arcs are packed into tiles and each node carries its ``tile``. Close
+    nodes share a tile, and a product shuffles one packed sum per node and tile rather than one row per arc.
+    """
+    columns = vectors.df.columns[1:]
+    if fits_broadcast(vectors) or 2 * graph.edges.n_rows <= tiles.TILE_ROWS:
+        with _along_arcs(graph, matrix, vectors) as along_arcs:
+
+            def by_joins(given: Sized, shifts: Sequence[float], scale: float = 1.0, offset: float = 0.0) -> Sized:
+                scaled = {column: offset + scale * F.col(column) for column in columns}
+                for shift in shifts:
+                    given = given.bounding(_multiply(along_arcs, given, shift).df.withColumns(scaled))
+                return given
+
+            yield by_joins, vectors
+        return
+
+    with scratch(graph.spark) as keep:
+        stored = stage(matrix)
+        n_tiles = max(1, math.ceil(stored.n_rows / tiles.TILE_ROWS))
+        homes = _homes(stored.df, n_tiles)
+        placed = keep(graph.attach(stored.df, homes, "nbr", "id"))
+    anywhere = F.pmod(F.xxhash64("id", "nbr"), F.lit(n_tiles)).cast("int")
+    placed = placed.select(F.coalesce("id_tile", "nbr_tile", anywhere).alias("tile"), "id", "nbr", "nbr_tile", "weight")
+    vectors = stage(lookup(vectors.df, homes, ["id"], hot=NO_SKEW).select("tile", *vectors.df.columns))
+    schema = ", ".join(["tile int", "id bigint", *[f"{column} double" for column in columns]])
+    node_id = F.col("id").cast(vectors.df.schema["id"].dataType)
+    readers = f"explode(if(tile IS NULL, sequence(0, {n_tiles - 1}), array(tile)))"
+
+    with tiles.tiled(tiles.by_tile(placed, n_tiles), n_tiles, pack_arcs) as deliver:
+
+        def by_tiles(given: Sized, shifts: Sequence[float], scale: float = 1.0, offset: float = 0.0) -> Sized:
+            read, mail = letter_reader(columns, scale, offset), given.df
+            for step, shift in enumerate(shifts):
+                visit = functools.partial(multiply_tile, read=read if step else None, diagonal=-shift)
+                mail = deliver(mail.withColumn("tile", F.expr(readers)), visit, "tile int, ids binary, sums binary")
+            product = tiles.by_tile(mail, n_tiles).groupBy("tile").applyInArrow(read, schema)
+            return given.bounding(product.withColumn("id", node_id))
+
+        yield by_tiles, vectors
+
+
+def _homes(matrix: DataFrame, n_tiles: int) -> Sized:
+    """``(id, tile)``, which puts each node with the source of its heaviest arc unless that would crowd a tile.
+
+    A hub has no tile: its arcs lie with their other ends, and its values go to all tiles.
+    """
+    most_arcs = max(1, tiles.TILE_ROWS // 8)
+    closest = F.max_by("id", F.col("weight") * (1 + 0.001 * uniform(0, "id"))).alias("closest")
+    nodes = stage(matrix.groupBy("nbr").agg(closest, F.count("*").alias("n_arcs")).withColumnRenamed("nbr", "id")).df
+    ordinary = nodes.where(F.col("n_arcs") <= most_arcs)
+    labels = stage(label_components(ordinary.selectExpr("id AS src", "closest AS dst")))
+    grouped = stage(lookup(ordinary.drop("closest"), labels, ["id"], hot=NO_SKEW)).df
+    parts = grouped.groupBy("root").agg(F.ceil(F.sum("n_arcs") / most_arcs).alias("n_parts")).where("n_parts > 1")
+    tile = F.pmod(F.xxhash64("root", F.pmod(F.xxhash64("id"), F.col("n_parts"))), F.lit(n_tiles)).cast("int")
+    housed = lookup(grouped, stage(parts), ["root"], "left").select("id", tile.alias("tile"))
+    return stage(union([housed, nodes.where(F.col("n_arcs") > most_arcs).select("id")]))
+
+
 def _along_arcs(graph: Graph, matrix: DataFrame, like: Sized) -> AbstractContextManager[Callable[[Sized], DataFrame]]:
     """Stage ``(id, nbr, weight)`` for a ``repeated_lookup`` by ``id``, each result of which is summed by ``nbr``.
 
@@ -246,5 +311,5 @@ def _orthonormalize(vectors: Sized, axes: Sequence[str]) -> tuple[Sized, np.ndar
     usable = scales > scales.max() * 1e-12
     whitening = basis * usable / np.sqrt(np.where(usable, scales, 1.0))
     mixes = [" + ".join(f"{factor:.17e} * {axis}" for factor, axis in zip(column, axes)) for column in whitening.T]
-    whitened = staged.select("id", *[F.expr(f"{mix} AS {axis}") for mix, axis in zip(mixes, axes)])
+    whitened = staged.bounding(staged.df.withColumns({axis: F.expr(mix) for mix, axis in zip(mixes, axes)}))
     return replace(whitened, staged_at=staged.staged_at), np.sqrt(scales * usable)
