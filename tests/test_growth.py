@@ -11,7 +11,7 @@ import pytest
 from tests.support import brute_force, graphs
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.graphs import graph_of
-from tightknit.operators import neighborhoods, suggestions, tiles, walks
+from tightknit.operators import cores, neighborhoods, suggestions, tiles, walks
 from tightknit.plans.staging import stage
 from tightknit.settings import BROADCAST_BYTES
 
@@ -112,3 +112,18 @@ def test_a_staged_table_leaves_no_shuffle_behind(spark):
         time.sleep(0.05)
     assert not shuffles() - before
     assert table.df.count() == 1000 and session.conf.get(setting) == "false"
+
+
+def joins_of_all_cells(monkeypatch):
+    """Make tiles small, and return a list that gets the number of cells of each pass that joins them to their items."""
+    monkeypatch.setattr(tiles, "TILE_ROWS", 400)
+    lower, sizes = cores._lower, []
+    monkeypatch.setattr(cores, "_lower", lambda cells, *rest: sizes.append(cells.n_rows) or lower(cells, *rest))
+    return sizes
+
+
+def test_trusses_settle_across_tiles_without_joining_all_triangles(large, monkeypatch):
+    passes, edges = joins_of_all_cells(monkeypatch), graphs.mixed_graph()
+    expected = brute_force.truss_numbers(brute_force.neighbors(edges))
+    assert_same_rows(cores.truss_numbers(graph_of(large, edges)), [(*edge, t) for edge, t in expected.items()])
+    assert not passes
