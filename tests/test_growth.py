@@ -1,6 +1,7 @@
 """Beyond the broadcast limit, results stay exact while shuffles, stored tables and task memory stay small."""
 
 import collections
+import random
 import time
 import uuid
 from contextlib import contextmanager
@@ -127,3 +128,13 @@ def test_trusses_settle_across_tiles_without_joining_all_triangles(large, monkey
     expected = brute_force.truss_numbers(brute_force.neighbors(edges))
     assert_same_rows(cores.truss_numbers(graph_of(large, edges)), [(*edge, t) for edge, t in expected.items()])
     assert not passes
+
+
+@pytest.mark.parametrize("limit", [4000, 1 << 20])
+def test_cores_join_the_edges_only_to_settle_hubs_too_large_for_a_tile(spark, monkeypatch, limit):
+    passes, session, rng = joins_of_all_cells(monkeypatch), spark.newSession(), random.Random(0)
+    session.conf.set(BROADCAST_BYTES.key, limit)
+    edges = graphs.bipartite([-1], range(450)) + [tuple(rng.sample(range(500), 2)) for _ in range(900)]
+    expected = brute_force.core_numbers(brute_force.neighbors(edges))
+    assert_same_rows(cores.core_numbers(graph_of(session, edges)), list(expected.items()))
+    assert 1 <= len(passes) <= 2
