@@ -12,7 +12,8 @@ import pytest
 from tests.support import brute_force, graphs
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.graphs import graph_of
-from tightknit.operators import cores, neighborhoods, suggestions, tiles, walks
+from tests.support.work import staged_tables
+from tightknit.operators import cores, neighborhoods, rewiring, suggestions, tiles, walks
 from tightknit.plans.staging import stage
 from tightknit.settings import BROADCAST_BYTES
 
@@ -138,3 +139,12 @@ def test_cores_join_the_edges_only_to_settle_hubs_too_large_for_a_tile(spark, mo
     expected = brute_force.core_numbers(brute_force.neighbors(edges))
     assert_same_rows(cores.core_numbers(graph_of(session, edges)), list(expected.items()))
     assert 1 <= len(passes) <= 2
+
+
+def test_large_graphs_are_rewired_one_draw_at_a_time(spark, monkeypatch):
+    graph = graph_of(spark, graphs.mixed_graph())
+    together = rows_of(rewiring.rewired_clique_counts(graph, [3, 4], 3))
+    monkeypatch.setattr(rewiring, "_ENDS_AT_ONCE", graph.edges.n_rows)
+    with staged_tables() as staged:
+        assert_same_rows(rewiring.rewired_clique_counts(graph, [3, 4], 3), together)
+    assert max(table.n_rows for table in staged) <= graph.edges.n_rows
