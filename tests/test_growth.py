@@ -148,3 +148,12 @@ def test_large_graphs_are_rewired_one_draw_at_a_time(spark, monkeypatch):
     with staged_tables() as staged:
         assert_same_rows(rewiring.rewired_clique_counts(graph, [3, 4], 3), together)
     assert max(table.n_rows for table in staged) <= graph.edges.n_rows
+
+
+def test_pruning_settles_across_tiles_without_joining_all_triangles(large, monkeypatch):
+    passes, edges = joins_of_all_cells(monkeypatch), graphs.mixed_graph()
+    kept = [edge for edge, t in brute_force.truss_numbers(brute_force.neighbors(edges)).items() if t >= 5]
+    nbrs = brute_force.neighbors(kept)
+    expected = [(a, b, len(nbrs[a] & nbrs[b])) for a, b in kept]
+    assert_same_rows(cores.prune_for_cliques(graph_of(large, edges), 5), expected)
+    assert not passes
