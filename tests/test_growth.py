@@ -13,7 +13,8 @@ from tests.support import brute_force, graphs
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.graphs import graph_of
 from tests.support.work import staged_tables
-from tightknit.operators import cores, neighborhoods, rewiring, suggestions, tiles, walks
+from tightknit.operators import cliques, cores, neighborhoods, rewiring, suggestions, tiles, walks
+from tightknit.operators.graph import HigherLists
 from tightknit.plans.staging import stage
 from tightknit.settings import BROADCAST_BYTES
 
@@ -157,3 +158,22 @@ def test_pruning_settles_across_tiles_without_joining_all_triangles(large, monke
     expected = [(a, b, len(nbrs[a] & nbrs[b])) for a, b in kept]
     assert_same_rows(cores.prune_for_cliques(graph_of(large, edges), 5), expected)
     assert not passes
+
+
+def candidates_joined(monkeypatch):
+    """Return a list that gets the number of candidates of each join to the lists of higher neighbours."""
+    join, sizes = HigherLists.join, []
+
+    def counted(lists, branches):
+        sizes.append(branches.selectExpr("sum(size(cands))").first()[0])
+        return join(lists, branches)
+
+    monkeypatch.setattr(HigherLists, "join", counted)
+    return sizes
+
+
+def test_counting_shuffles_few_candidates_besides_the_triangles(tight, monkeypatch):
+    joined, nbrs = candidates_joined(monkeypatch), brute_force.neighbors(WIDE)
+    expected = {k: len(brute_force.cliques(nbrs, k)) for k in (3, 4, 5)}
+    assert dict(rows_of(cliques.clique_counts(graph_of(tight, WIDE), expected))) == expected
+    assert max(joined) < 2 * expected[3]

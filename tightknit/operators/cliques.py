@@ -60,15 +60,21 @@ def narrow(branches: DataFrame, lists: HigherLists, need: int = 1) -> DataFrame:
     return lists.join(branches).select(*kept, common).where(F.size("cands") >= need)
 
 
-def grow(frontier: DataFrame, lists: HigherLists, steps: int) -> DataFrame:
-    """Add ``steps`` members, dropping as early as possible the rows that have too few candidates to get there."""
+def grow(frontier: DataFrame, lists: HigherLists, steps: int, from_edges: bool = False) -> DataFrame:
+    """Add ``steps`` members, dropping as early as possible the rows that have too few candidates to get there.
+
+    ``from_edges`` says that this is the ``edge_frontier``, whose candidates are many enough to be worth sifting.
+    """
     for step in range(steps):
         if step and step % _STEPS_PER_STAGE == 0:
             staged = stage(frontier)
             frontier = staged.df
             if not staged.n_rows:
                 break
-        frontier = narrow(branch(frontier, steps - step), lists, steps - step)
+        branches = branch(frontier, steps - step)
+        if from_edges and not step:
+            branches = lists.sifted(branches, steps)
+        frontier = narrow(branches, lists, steps - step)
     return frontier
 
 
@@ -77,7 +83,7 @@ def frontiers(
 ) -> Iterator[tuple[int, DataFrame]]:
     """The frontier at each of several ascending sizes. Each continues from the one before."""
     for k in sizes:
-        frontier, size = grow(frontier, lists, k - size), k
+        frontier, size = grow(frontier, lists, k - size, from_edges=size == 2), k
         if k < sizes[-1]:
             frontier = stage(frontier).df
         yield k, frontier
@@ -86,7 +92,7 @@ def frontiers(
 def list_cliques(graph: Graph, k: int) -> DataFrame:
     """Every k-clique once, as ``members`` in degree order."""
     check_sizes(k)
-    frontier = grow(edge_frontier(graph.higher).drop("anchor_id"), graph.higher, k - 2)
+    frontier = grow(edge_frontier(graph.higher).drop("anchor_id"), graph.higher, k - 2, from_edges=True)
     last = frontier.select("*", F.explode("cands").alias("last"))
     return last.select(*graph.scope, F.array_append("members", F.col("last")).alias("members"))
 
@@ -124,7 +130,7 @@ def cliques_in_subgraphs(scattered: DataFrame, k: int) -> DataFrame:
 def cliques_per_anchor(graph: Graph, k: int) -> DataFrame:
     """``(anchor_id, n_cliques)``, crediting each k-clique to its first node in degree order only."""
     check_sizes(k)
-    frontier = grow(edge_frontier(graph.higher).drop("members"), graph.higher, k - 2)
+    frontier = grow(edge_frontier(graph.higher).drop("members"), graph.higher, k - 2, from_edges=True)
     return frontier.groupBy(*graph.scope, "anchor_id").agg(F.sum(F.size("cands")).alias("n_cliques"))
 
 

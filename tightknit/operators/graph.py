@@ -9,6 +9,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tightknit.functions.arrays import once, value_of
 from tightknit.functions.edges import arcs, both_ways, sorted_ends
 from tightknit.functions.nodes import degree_order, node
 from tightknit.plans.joins import (
@@ -23,12 +24,16 @@ from tightknit.plans.joins import (
     stage_counts,
 )
 from tightknit.plans.pairing import pairs_within
+from tightknit.plans.sieve import MayPair, sift
 from tightknit.plans.staging import Sized, stage
 from tightknit.settings import BLOCK_SIZE
 
 # The cliques of a node with more higher neighbours than this can be too much work for one task.
 DENSE_LIST = 128
 
+# With fewer pairs of higher neighbours per edge than this, a sieve costs more than shuffling them.
+_PAIRS_WORTH_SIFTING = 12
+
 
 def undirected(rows: DataFrame, *kept: Column | str) -> DataFrame:
     """The rows that have two different ends, with the lower id as ``src``. Repeats stay."""
@@ -98,7 +103,28 @@ class HigherLists:
             .agg(F.sort_array(F.collect_list("entry")).alias("entries"))
             .selectExpr(*scope, "id", *arrays)
         )
-        return cls(stage(lists, longest=F.max(F.size("nbrs"))), tuple(scope), hubs)
+        size = F.size("nbrs").cast("bigint")
+        table = stage(lists, longest=F.max(size), n_edges=F.sum(size), n_pairs=F.sum(size * (size - 1) / 2))
+        return cls(table, tuple(scope), hubs)
+
+    def sifted(self, branches: DataFrame, need: int = 1) -> DataFrame:
+        """Spare the ``join`` of one branch per edge most of the ``cands`` that are not adjacent to its ``id``.
+
+        Branches that are left with fewer than ``need`` may go, and ``cand_values`` stays parallel to ``cands``. Nothing
+        is done where the lists are broadcast or short.
+        """
+        n_edges, n_pairs = (self.table.metrics.get(name) or 0 for name in ("n_edges", "n_pairs"))
+        if fits_broadcast(self.table) or n_pairs <= _PAIRS_WORTH_SIFTING * n_edges:
+            return branches
+
+        def thin(rows: DataFrame, may_pair: MayPair) -> DataFrame:
+            rows = rows.withColumn("likely", once(F.filter("cands", may_pair))).where(F.size("likely") >= need)
+            if "cand_values" in rows.columns:
+                values = F.transform("likely", lambda node_id: value_of(node_id, "cands", "cand_values"))
+                rows = rows.withColumn("cand_values", values)
+            return rows.withColumn("cands", F.col("likely"))
+
+        return sift(branches, "id", self.table.df.selectExpr("id", "explode(nbrs) AS nbr"), n_edges, thin)
 
     def join(self, branches: DataFrame) -> DataFrame:
         """Give each row ``(id, cands)`` the list of its ``id``.

@@ -20,7 +20,8 @@ SIDES = ("ab", "ac", "bc")
 def triangles(graph: Graph) -> DataFrame:
     """``(a, b, c)``: the ids of every triangle, once, in degree order."""
     branches = branch(edge_frontier(graph.higher)).selectExpr(*graph.scope, "anchor_id AS a", "id AS b", "id", "cands")
-    return narrow(branches, graph.higher).select(*graph.scope, "a", "b", F.explode("cands").alias("c"))
+    closed = narrow(graph.higher.sifted(branches), graph.higher)
+    return closed.select(*graph.scope, "a", "b", F.explode("cands").alias("c"))
 
 
 def valued_triangles(graph: Graph) -> DataFrame:
