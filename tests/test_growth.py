@@ -177,3 +177,25 @@ def test_counting_shuffles_few_candidates_besides_the_triangles(tight, monkeypat
     expected = {k: len(brute_force.cliques(nbrs, k)) for k in (3, 4, 5)}
     assert dict(rows_of(cliques.clique_counts(graph_of(tight, WIDE), expected))) == expected
     assert max(joined) < 2 * expected[3]
+
+
+def test_ranking_shuffles_a_few_rows_per_node_and_step(tight, monkeypatch):
+    monkeypatch.setattr(tiles, "TILE_ROWS", 22_000)
+    edges = circles_under_a_hub()
+    nbrs = brute_force.neighbors(edges)
+    weights = {a: {b: len(own & nbrs[b]) for b in own} for a, own in nbrs.items()}
+    scores = dict.fromkeys(nbrs, 1 / len(nbrs))
+    for _ in range(6):
+        sent = {a: scores[a] / sum(own.values()) for a, own in weights.items()}
+        scores = {a: 0.15 / len(nbrs) + 0.85 * sum(sent[b] * own[b] for b in own) for a, own in weights.items()}
+    products, work = walks._products, []
+
+    @contextmanager
+    def measured(*given):
+        with products(*given) as prepared, shuffled(tight) as totals:
+            work.append(totals)
+            yield prepared
+
+    monkeypatch.setattr(walks, "_products", measured)
+    assert dict(rows_of(walks.triangle_rank(graph_of(tight, edges), steps=6))) == pytest.approx(scores, rel=1e-10)
+    assert 0 < work[0]["rows"] < 6 * len(nbrs)

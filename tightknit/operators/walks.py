@@ -39,13 +39,12 @@ def triangle_rank(graph: Graph, steps: int = 20, damping: float = 0.85) -> DataF
     n_nodes = max(strengths.n_rows, 1)
     matrix = graph.lookup(weights, strengths).selectExpr("id", "nbr", "weight / strength AS weight")
     scores = strengths.select("id", F.lit(1 / n_nodes).alias("score"))
-    with _along_arcs(graph, matrix, scores) as along_arcs:
-        for step in range(1, steps + 1):
-            inflow = _multiply(along_arcs, scores)
-            scores = inflow.select("id", ((1 - damping) / n_nodes + damping * F.col("score")).alias("score"))
-            if step % _STEPS_PER_STAGE == 0 or step == steps:
-                scores = stage(scores.df)
-    return scores.df
+    with _products(graph, matrix, scores) as (multiply, scores):
+        for step in range(0, steps, _STEPS_PER_STAGE):
+            shifts = [0.0] * min(_STEPS_PER_STAGE, steps - step)
+            spent, scores = scores, stage(multiply(scores, shifts, damping, (1 - damping) / n_nodes).df)
+            release(spent)
+    return scores.df.select("id", "score")
 
 
 def spectral_clusters(
