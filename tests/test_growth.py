@@ -13,8 +13,8 @@ from tests.support import brute_force, graphs
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.graphs import graph_of
 from tests.support.work import staged_tables
-from tightknit.operators import cliques, cores, neighborhoods, rewiring, suggestions, tiles, walks
-from tightknit.operators.graph import HigherLists
+from tightknit.operators import cliques, cores, neighborhoods, rewiring, suggestions, tiles, triangles, walks
+from tightknit.operators.graph import Graph, HigherLists
 from tightknit.plans.staging import stage
 from tightknit.settings import BROADCAST_BYTES
 
@@ -199,3 +199,16 @@ def test_ranking_shuffles_a_few_rows_per_node_and_step(tight, monkeypatch):
     monkeypatch.setattr(walks, "_products", measured)
     assert dict(rows_of(walks.triangle_rank(graph_of(tight, edges), steps=6))) == pytest.approx(scores, rel=1e-10)
     assert 0 < work[0]["rows"] < 6 * len(nbrs)
+
+
+def test_heaviest_triangles_shuffle_few_candidates_and_keep_their_weights(tight, monkeypatch):
+    joined = candidates_joined(monkeypatch)
+    graph = Graph(graphs.edge_rows(tight, WIDE).selectExpr("*", "least((src + 3 * dst) % 40, 2) + 1 AS value"))
+    ranked = []
+    for corners in brute_force.cliques(brute_force.neighbors(WIDE), 3):
+        weights = [min((a + 3 * b) % 40, 2) + 1 for a, b in graphs.complete(corners)]
+        ranked.append((*corners, min(weights), sum(weights)))
+    ranked.sort(key=lambda row: (-row[3], -row[4], row[:3]))
+    expected = [(place, *row) for place, row in enumerate(ranked, 1)]
+    assert_same_rows(triangles.heaviest_triangles(graph, len(ranked)), expected)
+    assert max(joined) < 2 * len(ranked)

@@ -41,7 +41,8 @@ def valued_triangles(graph: Graph) -> DataFrame:
             after("values", "position").alias("cand_values"),
         )
     )
-    closed = graph.higher.join(branches).withColumn("c", F.explode(F.array_intersect("cands", "nbrs")))
+    joined = graph.higher.join(graph.higher.sifted(branches))
+    closed = joined.withColumn("c", F.explode(F.array_intersect("cands", "nbrs")))
     return closed.select(
         *graph.scope,
         "a",
