@@ -3,17 +3,19 @@
 import collections
 import random
 import time
+import tracemalloc
 import uuid
 from contextlib import contextmanager
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.support import brute_force, graphs
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.graphs import graph_of
 from tests.support.work import staged_tables
-from tightknit.operators import cliques, cores, neighborhoods, rewiring, suggestions, tiles, triangles, walks
+from tightknit.operators import cliques, cores, kernels, neighborhoods, rewiring, suggestions, tiles, triangles, walks
 from tightknit.operators.graph import Graph, HigherLists
 from tightknit.plans.staging import stage
 from tightknit.settings import BROADCAST_BYTES
@@ -212,3 +214,19 @@ def test_heaviest_triangles_shuffle_few_candidates_and_keep_their_weights(tight,
     expected = [(place, *row) for place, row in enumerate(ranked, 1)]
     assert_same_rows(triangles.heaviest_triangles(graph, len(ranked)), expected)
     assert max(joined) < 2 * len(ranked)
+
+
+def bytes_per_contracted_edge(n_chunks, **ranges):
+    """The peak of NumPy's memory, per edge of one chunk, while random edges with these columns are contracted."""
+    rng, n_rows = np.random.default_rng(0), 100_000
+    batch = pa.record_batch({name: rng.integers(size, size=n_chunks * n_rows) for name, size in ranges.items()})
+    tracemalloc.start()
+    try:
+        collections.deque(kernels.contract_chunks([batch], n_rows), maxlen=0)
+        return tracemalloc.get_traced_memory()[1] / n_rows
+    finally:
+        tracemalloc.stop()
+
+
+def test_contraction_needs_little_memory_however_many_edges_a_task_reads():
+    assert bytes_per_contracted_edge(6, src=50_000, dst=50_000) < 90

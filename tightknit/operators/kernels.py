@@ -304,15 +304,13 @@ def _cascade(cells: pa.Table) -> pa.Table:
 
 def _contract(edges: pa.Table) -> list[pa.RecordBatch]:
     scope = edges.drop_columns(["src", "dst"])
-    ids = np.concatenate([edges["src"].to_numpy(), edges["dst"].to_numpy()])
-    # Hashing a 64-bit integer is one to one, so this numbers the nodes, in hash order within each scope.
-    ranks = hash_array(ids.astype(np.int64)).view(np.int64)
-    keys, nodes = np.unique(ranks, return_inverse=True)
+    nodes, ids, ranks = _number_by_hash(edges)
+    id_numbers, n_nodes = nodes, len(ids)
     for column in scope.columns:
-        codes = column.combine_chunks().dictionary_encode().indices.to_numpy().astype(np.int64)
-        keys, nodes = np.unique(np.tile(codes, 2) * len(keys) + nodes, return_inverse=True)
+        codes = column.combine_chunks().dictionary_encode().indices.to_numpy()
+        nodes, n_nodes = _number_keys((codes.astype(np.int64) * n_nodes + nodes.reshape(2, -1)).ravel())
 
-    parent = np.arange(len(keys))
+    parent = np.arange(n_nodes, dtype=np.int32)
     a, b = nodes.reshape(2, -1)
     while a.size:
         np.minimum.at(parent, np.maximum(a, b), np.minimum(a, b))
@@ -322,7 +320,28 @@ def _contract(edges: pa.Table) -> list[pa.RecordBatch]:
         a, b = parent[a[apart]], parent[b[apart]]
 
     mention = np.empty_like(parent)
-    mention[nodes] = np.arange(len(nodes))
+    mention[nodes] = np.arange(len(nodes), dtype=np.int32)
+    own = id_numbers[mention]
     columns = {name: scope[name].take(mention % edges.num_rows) for name in scope.column_names}
-    columns |= {"id": ids[mention], "piece": ids[mention[parent]], "rank": ranks[mention[parent]]}
+    columns |= {"id": ids[own], "piece": ids[own[parent]], "rank": ranks[own[parent]]}
     return pa.table(columns).to_batches(max_chunksize=100_000)
+
+
+def _number_by_hash(edges: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Number the ids of all ``src`` and then all ``dst`` in hash order; also the id and the hash of each number."""
+    ends = np.concatenate([edges["src"].to_numpy(), edges["dst"].to_numpy()])
+    # Hashing a 64-bit integer is one to one.
+    numbers, n_ids = _number_keys(hash_array(ends.astype(np.int64, copy=False)).view(np.int64))
+    ids = np.empty(n_ids, ends.dtype)
+    ids[numbers] = ends
+    return numbers, ids, hash_array(ids.astype(np.int64, copy=False)).view(np.int64)
+
+
+def _number_keys(keys: np.ndarray) -> tuple[np.ndarray, int]:
+    """Each key's place among the distinct keys, and how many those are. To save memory, ``keys`` is sorted in place."""
+    order = np.argsort(keys).astype(np.int32)
+    keys.sort()
+    places, numbers = np.zeros(len(keys), np.int32), np.empty(len(keys), np.int32)
+    np.not_equal(keys[1:], keys[:-1], out=places[1:])
+    numbers[order] = np.cumsum(places, dtype=np.int32, out=places)
+    return numbers, int(places[-1]) + 1
