@@ -230,3 +230,7 @@ def bytes_per_contracted_edge(n_chunks, **ranges):
 
 def test_contraction_needs_little_memory_however_many_edges_a_task_reads():
     assert bytes_per_contracted_edge(6, src=50_000, dst=50_000) < 90
+
+
+def test_contraction_of_many_neighbourhoods_needs_little_memory():
+    assert bytes_per_contracted_edge(6, apex=2000, src=20, dst=20) < 90
