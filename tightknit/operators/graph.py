@@ -16,6 +16,7 @@ from tightknit.plans.joins import (
     NO_SKEW,
     HotKeys,
     attach,
+    busiest,
     fits_broadcast,
     hot_keys,
     lookup,
@@ -64,7 +65,26 @@ def orient_edges(edges: Graph | DataFrame) -> DataFrame:
     however large a hub it is. That bound is what makes it safe to collect them.
     """
     graph = edges if isinstance(edges, Graph) else Graph(edges)
-    tagged = graph.attach(graph.edges.df, graph.degrees, "src", "dst")
+    return _oriented(graph, graph.attach(graph.edges.df, graph.degrees, "src", "dst"))
+
+
+def rising_edges(graph: Graph) -> DataFrame:
+    """Like ``orient_edges``, but ``lo`` has only its ``id``, which spares most edges both shuffles.
+
+    The highest degrees are broadcast. An edge with one such end rises to it, whatever the degree of the other end.
+    """
+    busy, quiet = (None, None) if fits_broadcast(graph.degrees) else busiest(graph.degrees, "degree")
+    if busy and busy.n_rows:
+        marked = attach(graph.edges.df, busy, ["src", "dst"], "left", graph.scope)
+        is_known, degrees = F.expr("src_degree IS NOT NULL OR dst_degree IS NOT NULL"), ["src_degree", "dst_degree"]
+        others = graph.attach(marked.where(~is_known).drop(*degrees), quiet, "src", "dst")
+        oriented = _oriented(graph, marked.where(is_known).fillna(0, degrees).unionByName(others))
+    else:
+        oriented = orient_edges(graph)
+    return oriented.withColumn("lo", F.struct("lo.id"))
+
+
+def _oriented(graph: Graph, tagged: DataFrame) -> DataFrame:
     src, dst = node("src", "src_degree"), node("dst", "dst_degree")
     forward = degree_order(src, dst)
     return tagged.select(
@@ -174,7 +194,7 @@ class Graph:
     @cached_property
     def higher(self) -> HigherLists:
         """Each node's higher neighbours."""
-        return HigherLists.collect(orient_edges(self), self.scope, self.hubs, self.edges.n_rows)
+        return HigherLists.collect(rising_edges(self), self.scope, self.hubs, self.edges.n_rows)
 
     @cached_property
     def degree_arcs(self) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tightknit.plans.staging import Sized, stage
+from tightknit.plans.staging import Sized, row_bytes, stage
 from tightknit.settings import BROADCAST_BYTES, shuffle_partitions
 
 SAMPLE_FRACTION = 0.01
@@ -62,6 +62,24 @@ def fits_broadcast(table: Sized) -> bool:
     return table.n_bytes <= BROADCAST_BYTES.get(table.df.sparkSession)
 
 
+def busiest(table: Sized, count: str) -> tuple[Sized, Sized]:
+    """Split a table into the rows with the highest counts, as many as fit a broadcast, and the others.
+
+    Every count of the first part exceeds those of the second. The driver sees one row per distinct count, and counts
+    that sum to n have fewer than sqrt(2n) different values.
+    """
+    sizes = table.df.groupBy(count).agg(F.count("*"), F.sum(row_bytes(table.df.schema))).collect()
+    limit, n_rows, n_bytes, floor = BROADCAST_BYTES.get(table.df.sparkSession), 0, 0, -1
+    for value, own_rows, own_bytes in sorted(sizes, reverse=True):
+        if n_bytes + own_bytes > limit:
+            floor = value
+            break
+        n_rows, n_bytes = n_rows + own_rows, n_bytes + own_bytes
+    is_busy = F.col(count) > floor
+    others = Sized(table.df.where(~is_busy), table.n_rows - n_rows, table.n_bytes - n_bytes)
+    return Sized(table.df.where(is_busy), n_rows, n_bytes), others
+
+
 def count_metrics(count: str) -> dict[str, Column]:
     """The aggregates of a count column that ``hot_keys`` needs."""
     return {"total": F.sum(count), "largest": F.max(count)}

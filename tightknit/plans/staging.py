@@ -73,6 +73,11 @@ def write_measured(df: DataFrame, path: str, **metrics: Column) -> Sized:
     return _sized(df.sparkSession.read.schema(df.schema).parquet(path), observation.get)
 
 
+def row_bytes(schema: T.StructType) -> Column:
+    """The bytes that a row adds to the measured size of its table."""
+    return F.expr(" + ".join([f"{_WORD}L", *[_bytes(f"`{column.name}`", column.dataType) for column in schema]]))
+
+
 def measure(df: DataFrame, **metrics: Column) -> Sized:
     """Measure a table that is already stored, with one scan."""
     return _sized(df, df.agg(*_measures(df.schema, metrics)).first().asDict())
@@ -159,8 +164,7 @@ def _adopt(spark: SparkSession, path: str) -> None:
 
 
 def _measures(schema: T.StructType, metrics: Mapping[str, Column]) -> list[Column]:
-    row_bytes = " + ".join([f"{_WORD}L", *[_bytes(f"`{column.name}`", column.dataType) for column in schema]])
-    sizes = {"n_rows": F.expr("count(*)"), "n_bytes": F.expr(f"coalesce(sum({row_bytes}), 0)")}
+    sizes = {"n_rows": F.expr("count(*)"), "n_bytes": F.coalesce(F.sum(row_bytes(schema)), F.lit(0))}
     return [aggregate.alias(name) for name, aggregate in {**sizes, **metrics}.items()]
 
 
