@@ -4,9 +4,11 @@ import random
 
 import pytest
 
-from tests.support import brute_force
+from tests.support import brute_force, graphs
+from tests.support.compare import assert_same_rows
 from tests.support.graphs import graph_of
 from tests.test_growth import shuffled
+from tightknit.operators import cores, tiles
 from tightknit.settings import BROADCAST_BYTES
 
 
@@ -25,6 +27,17 @@ def followers_of_stars():
     return sorted({*follows, *[tuple(sorted(rng.sample(range(60, 3060), 2))) for _ in range(500)]})
 
 
+def test_pruning_counts_the_support_without_joining_the_triangles_again(spark, monkeypatch):
+    monkeypatch.setattr(tiles, "TILE_ROWS", 1000)
+    edges, attach, joined = graphs.mixed_graph(), cores.attach, []
+    monkeypatch.setattr(cores, "attach", lambda *given, **named: joined.append(given) or attach(*given, **named))
+    kept = [edge for edge, t in brute_force.truss_numbers(brute_force.neighbors(edges)).items() if t >= 5]
+    nbrs = brute_force.neighbors(kept)
+    found = cores.prune_for_cliques(graph_of(spark, edges), 5)
+    assert_same_rows(found, [(a, b, len(nbrs[a] & nbrs[b])) for a, b in kept])
+    assert not joined
+
+
 @pytest.mark.concurrent
 def test_edges_to_busy_nodes_are_shuffled_once_on_their_way_into_lists(spark):
     session, edges = limited(spark, 4000), followers_of_stars()
