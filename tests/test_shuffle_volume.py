@@ -27,6 +27,20 @@ def followers_of_stars():
     return sorted({*follows, *[tuple(sorted(rng.sample(range(60, 3060), 2))) for _ in range(500)]})
 
 
+@pytest.mark.parametrize("hub", [[], graphs.bipartite([-1], range(-500, -1))])
+def test_levels_at_rest_leave_the_tiles(spark, monkeypatch, hub):
+    monkeypatch.setattr(tiles, "TILE_ROWS", 450)
+    tiled, n_tiles = tiles.tiled, []
+    monkeypatch.setattr(tiles, "tiled", lambda rows, count, pack: n_tiles.append(count) or tiled(rows, count, pack))
+    # The strip loses its third level from both ends, long after the pairs have come to rest.
+    strip = [(node, node + step) for node in range(40) for step in (1, 2)]
+    edges = strip + graphs.complete(range(100, 108)) + [(0, 100), (1, 101), (0, 102)] + hub
+    edges += [(node, node + 1) for node in range(1000, 2000, 2)]
+    expected = brute_force.core_numbers(brute_force.neighbors(edges))
+    assert_same_rows(cores.core_numbers(graph_of(spark, edges)), list(expected.items()))
+    assert n_tiles[-1] <= n_tiles[0] / 2
+
+
 def test_pruning_counts_the_support_without_joining_the_triangles_again(spark, monkeypatch):
     monkeypatch.setattr(tiles, "TILE_ROWS", 1000)
     edges, attach, joined = graphs.mixed_graph(), cores.attach, []
