@@ -5,10 +5,10 @@ import random
 import pytest
 
 from tests.support import brute_force, graphs
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, rows_of
 from tests.support.graphs import graph_of
 from tests.test_growth import shuffled
-from tightknit.operators import cores, tiles
+from tightknit.operators import coloring, cores, tiles
 from tightknit.settings import BROADCAST_BYTES
 
 
@@ -63,3 +63,16 @@ def test_edges_to_busy_nodes_are_shuffled_once_on_their_way_into_lists(spark):
     higher = {a: sorted((b for b in own if order[b] > order[a]), key=order.get) for a, own in nbrs.items()}
     assert found == {node: own for node, own in higher.items() if own}
     assert 0 < work["rows"] < 2 * len(edges)
+
+
+@pytest.mark.concurrent
+def test_repairing_a_few_colours_does_not_shuffle_the_other_edges(spark):
+    session = limited(spark, 4000)
+    edges = graphs.bipartite(range(5), range(5, 3005)) + graphs.random_graph(range(5000, 5020), 0.3, 0)
+    graph = graph_of(session, edges)
+    with shuffled(session) as work:
+        found = rows_of(coloring.color_nodes(graph))
+    colors = dict(found)
+    assert all(colors[a] != colors[b] for a, b in edges)
+    assert_same_rows(found, rows_of(coloring.color_nodes(graph_of(spark, edges))))
+    assert 0 < work["rows"] < 3.2 * len(edges)

@@ -7,10 +7,10 @@ import itertools
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tightknit.operators.cells import cells_holding
-from tightknit.operators.graph import Graph, orient_edges
+from tightknit.operators.cells import cells_holding, count_cells
+from tightknit.operators.graph import Graph, rising_edges
 from tightknit.operators.kernels import recolor_range
-from tightknit.plans.joins import NO_SKEW, attach, fits_broadcast, lookup
+from tightknit.plans.joins import NO_SKEW, attach, fits_broadcast, lookup, reusable
 from tightknit.plans.ranking import running_totals
 from tightknit.plans.staging import Sized, release, scratch, stage
 from tightknit.settings import TASK_ROWS
@@ -27,37 +27,59 @@ def color_nodes(graph: Graph) -> DataFrame:
     and in practice the clashes shrink geometrically. Where they stop shrinking, they are being handed down a chain
     or a strip, and tasks follow them through whole ranges of the degree order at once.
     """
-    edges = stage(orient_edges(graph).selectExpr("lo.id AS lo", "hi.id AS hi")).df
+    edges = stage(rising_edges(graph).selectExpr("lo.id AS lo", "hi.id AS hi")).df
     ends = edges.selectExpr("stack(2, lo, 1, hi, 0) AS (id, n)")
     colors = stage(ends.groupBy("id").agg(F.expr("int(sum(n)) AS highest")).withColumn("color", F.col("highest")))
-    chains, changed, n_before = None, None, 0
+    tagged = reusable(_colored(graph, edges, colors), colors)
+    chains, n_before = None, 0
     for n_passes in itertools.count(1):
-        clashes = _colored(graph, edges, colors, changed).where("lo_color = hi_color")
-        clashing = stage(clashes.selectExpr("lo AS id").distinct())
+        clashing = stage(tagged.where("lo_color = hi_color").selectExpr("lo AS id").distinct())
         if not clashing.n_rows:
             break
         if n_passes == _PATIENCE:
-            chains = _forced_chains(_colored(graph, edges, colors))
+            chains = _forced_chains(_colored(graph, edges, stage(colors.df.where("highest = 1").drop("color"))))
         if chains and 4 * clashing.n_rows > 3 * n_before:
-            colors = _recolor(colors, _choose_in_ranges(graph, _colored(graph, edges, colors), clashing))
+            chosen = _choose_in_ranges(graph, _colored(graph, edges, colors), clashing)
+            colors = _recolor(colors, colors.bounding(chosen))
+        elif fits_broadcast(colors):
+            colors = _recolor(colors, colors.bounding(_choose_again(graph, _colored(graph, edges, colors), clashing)))
         else:
-            colors = _recolor(colors, _choose_again(graph, _colored(graph, edges, colors, clashing), clashing))
+            near = tagged if n_passes == 1 else _colored_around(graph, edges, colors, clashing)
+            choices = stage(_choose_again(graph, near, clashing))
+            colors, tagged = _recolor(colors, choices), _repainted(graph, near, choices)
         if chains:
-            heads = attach(chains.df, colors, ["head"])
-            colors = _recolor(colors, heads.selectExpr("id", "int((head_color + distance) % 2) AS choice"))
-        changed, n_before = None if chains else clashing, clashing.n_rows
+            heads = attach(chains.df, colors, ["head"]).selectExpr("id", "int((head_color + distance) % 2) AS choice")
+            colors = _recolor(colors, chains.bounding(heads))
+        if chains or fits_broadcast(colors):
+            tagged = _colored(graph, edges, colors)
+        n_before = clashing.n_rows
     return colors.df.select("id", "color")
 
 
-def _colored(graph: Graph, edges: DataFrame, colors: Sized, around: Sized | None = None) -> DataFrame:
-    """Edges with their ends' colours: at least those ``around`` some nodes, and no more if it saves a shuffle."""
-    if around and fits_broadcast(around) and not fits_broadcast(colors):
-        edges = cells_holding(edges, around)
+def _colored(graph: Graph, edges: DataFrame, colors: Sized) -> DataFrame:
+    """Edges with their ends' colours."""
     return graph.attach(edges, colors, "lo", "hi")
 
 
-def _recolor(colors: Sized, choices: DataFrame) -> Sized:
-    chosen = lookup(colors.df, colors.bounding(choices), ["id"], "left", NO_SKEW)
+def _colored_around(graph: Graph, edges: DataFrame, colors: Sized, around: Sized) -> DataFrame:
+    """Stage coloured edges: at least those ``around`` some nodes, and no more if that saves a shuffle."""
+    if fits_broadcast(around):
+        near = stage(cells_holding(edges, around))
+        edges = near.df
+        ends = Sized(count_cells(edges).select("id"), 2 * near.n_rows, 4 * near.n_bytes // 3)
+        if fits_broadcast(ends):
+            colors = stage(lookup(colors.df, ends, ["id"], "left_semi"))
+    return stage(_colored(graph, edges, colors)).df
+
+
+def _repainted(graph: Graph, tagged: DataFrame, choices: Sized) -> DataFrame:
+    """The colours of edges after some ends chose again. Only the edges of those nodes can clash now."""
+    chosen = graph.attach(tagged.select("lo", "hi", "lo_color", "hi_color"), choices, "lo", "hi", how="left")
+    return chosen.selectExpr("lo", *[f"coalesce({end}_choice, {end}_color) AS {end}_color" for end in ("lo", "hi")])
+
+
+def _recolor(colors: Sized, choices: Sized) -> Sized:
+    chosen = lookup(colors.df, choices, ["id"], "left", NO_SKEW)
     updated = stage(chosen.selectExpr("id", "highest", "coalesce(choice, color) AS color"))
     release(colors)
     return updated
