@@ -8,7 +8,7 @@ from tests.support import brute_force, graphs
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.graphs import graph_of
 from tests.test_growth import shuffled
-from tightknit.operators import coloring, cores, tiles
+from tightknit.operators import coloring, cores, motifs, tiles
 from tightknit.settings import BROADCAST_BYTES
 
 
@@ -76,3 +76,14 @@ def test_repairing_a_few_colours_does_not_shuffle_the_other_edges(spark):
     assert all(colors[a] != colors[b] for a, b in edges)
     assert_same_rows(found, rows_of(coloring.color_nodes(graph_of(spark, edges))))
     assert 0 < work["rows"] < 3.2 * len(edges)
+
+
+@pytest.mark.concurrent
+def test_cycles_are_counted_without_shuffling_a_row_per_wedge(spark):
+    session, side = limited(spark, 0), 90
+    graph = graph_of(session, graphs.bipartite(range(0, 2 * side, 2), range(1, 2 * side, 2)))
+    with shuffled(session) as work:
+        found = dict(rows_of(motifs.four_node_motifs(graph)))
+    stars, cycles = 2 * side * side * (side - 1) * (side - 2) // 6, (side * (side - 1) // 2) ** 2
+    assert found == {"path": 0, "star": stars, "cycle": cycles, "tailed_triangle": 0, "diamond": 0, "clique": 0}
+    assert 0 < work["rows"] < 9 * side * side

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tightknit.functions.numbers import WIDE, n_pairs, total, totals, wide_binomial
-from tightknit.operators.cliques import clique_counts
+from tightknit.operators.cliques import edge_frontier, grow
 from tightknit.operators.graph import Graph
-from tightknit.operators.triangles import edge_support
-from tightknit.plans.joins import HotKeys, attach, hot_keys, lookup, reusable, stage_counts, union
+from tightknit.operators.triangles import sides
+from tightknit.plans.joins import NO_SKEW, HotKeys, attach, hot_keys, lookup, reusable, spread, stage_counts, union
 from tightknit.plans.staging import stage
 
 # How the number of sets that induce each motif follows from the numbers of (not necessarily induced) subgraphs.
@@ -26,24 +26,25 @@ _INDUCED = {
 def four_node_motifs(graph: Graph) -> DataFrame:
     """``(motif, n_sets)`` for the six connected shapes on four nodes, as exact 38-digit decimals."""
     stars = graph.degrees.df.select(wide_binomial("degree", 3).alias("stars"))
-    # An edge is the middle of a path for each two different outer ends. A triangle's tail is met from two edges.
-    around_edges = edge_support(graph).select(
-        F.expr(f"CAST(src_degree - 1 AS {WIDE}) * (dst_degree - 1) - support").alias("paths"),
-        F.expr(f"CAST(support AS {WIDE}) * (src_degree + dst_degree - 4)").alias("tailed_twice"),
-        wide_binomial("support", 2).alias("diamonds"),
-    )
-    ranked = graph.degree_arcs.withColumn("rises", F.expr("degree < nbr_degree OR (degree = nbr_degree AND id < nbr)"))
-    wedges = _wedges_from_top(ranked, ["id"], graph.hubs)
-    cycles = wedges.groupBy("top", "far").count().select(wide_binomial("count", 2).alias("cycles"))
-    cliques = clique_counts(graph, [4]).select(F.col("n_cliques").cast(WIDE).alias("cliques"))
+    closed = stage(grow(edge_frontier(graph.higher).drop("anchor_id"), graph.higher, 1, from_edges=True)).df
+    corners = closed.selectExpr("members[0] AS a", "members[1] AS b", "explode(cands) AS c")
+    diamonds = sides(corners).groupBy("src", "dst").count().select(wide_binomial("count", 2).alias("diamonds"))
+    cliques = grow(closed.select("cands"), graph.higher, 1).select(F.size("cands").cast(WIDE).alias("cliques"))
+
+    # Any other edge at a triangle's corner is a tail.
+    credits = corners.selectExpr("explode(array(a, b, c)) AS id", "1L AS n")
+    nodes = union([graph.degrees.df, credits]).groupBy("id").agg(F.max("degree").alias("degree"), total("n").alias("n"))
+    # An edge is the middle of a path for each two outer ends, unless those are the same node.
+    at_corners = nodes.selectExpr(f"CAST(n AS {WIDE}) * (degree - 2) AS tailed", f"CAST(-n AS {WIDE}) AS paths")
+    lower = _lower_lists(graph)
 
-    terms = union([stars, around_edges, cycles, cliques])
+    terms = union([stars, diamonds, cliques, at_corners, lower.select("paths"), _cycles(graph, lower)])
     subgraphs = terms.agg(*totals(terms.columns))
     motifs = [
         F.struct(F.lit(motif).alias("motif"), F.expr(formula).cast(WIDE).alias("n_sets"))
         for motif, formula in _INDUCED.items()
     ]
-    return subgraphs.withColumn("tailed", F.expr("tailed_twice / 2").cast(WIDE)).select(F.inline(F.array(*motifs)))
+    return subgraphs.select(F.inline(F.array(*motifs)))
 
 
 def butterflies(memberships: DataFrame, group: str, member: str) -> DataFrame:
@@ -79,6 +80,31 @@ def butterflies(memberships: DataFrame, group: str, member: str) -> DataFrame:
     )
 
 
+def _lower_lists(graph: Graph) -> DataFrame:
+    """``(id, fars, paths)``: lower neighbours in bounded lists, and the walks that have those edges as middle."""
+    lists = lookup(graph.higher.table.df, graph.degrees, ["id"], hot=NO_SKEW)
+    rising = lists.selectExpr("id AS far", "degree AS far_degree", "explode(nbrs) AS id")
+    shard = F.pmod(F.xxhash64("far"), graph.n_shards()).alias("shard")
+    paths = F.expr(f"CAST(sum(far_degree - 1) AS {WIDE}) * (max(degree) - 1) AS paths")
+    shards = graph.lookup(rising, graph.degrees).groupBy("id", shard)
+    return stage(shards.agg(F.collect_list("far").alias("fars"), paths).drop("shard")).df
+
+
+def _cycles(graph: Graph, lower: DataFrame) -> DataFrame:
+    """Terms that sum to the 4-cycles. The wedges of ``_wedges_from_top`` travel to their top as lists of far ends."""
+    tops = graph.higher.table.df.selectExpr("nbrs", "posexplode(nbrs) AS (position, top)").where("position > 0")
+    above = tops.selectExpr("top", "slice(nbrs, 1, position) AS fars")
+    below = graph.lookup(lower.select("id", "fars"), graph.higher.table).selectExpr("explode(nbrs) AS top", "fars")
+    wedges, keys = above.union(below), graph.hubs.join_keys(["top"])
+    if graph.hubs.salts is not None:
+        salted = graph.hubs.keyed_by("top").add_to(wedges, ["top"])
+        wedges = salted.withColumn("salts", F.expr("transform(fars, far -> pmod(xxhash64(far), n_salts))"))
+        wedges = wedges.withColumn("salt", F.explode(F.array_distinct("salts")))
+        wedges = wedges.selectExpr("top", "salt", "filter(fars, (far, place) -> salts[place] = salt) AS fars")
+    ends = spread(wedges, *keys).select(*keys, F.explode("fars").alias("far"))
+    return ends.groupBy(*keys, "far").count().where("count > 1").select(wide_binomial("count", 2).alias("cycles"))
+
+
 def _wedges_from_top(arcs: DataFrame, middle: list[str], hubs: HotKeys) -> DataFrame:
     """``(middle, top, far)`` for the two-edge paths whose end ``top`` has the highest rank of the three nodes.
 
