@@ -8,7 +8,7 @@ from tests.support import brute_force, graphs
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.graphs import graph_of
 from tests.test_growth import shuffled
-from tightknit.operators import coloring, cores, motifs, tiles
+from tightknit.operators import coloring, cores, motifs, sampling, tiles
 from tightknit.settings import BROADCAST_BYTES
 
 
@@ -87,3 +87,17 @@ def test_cycles_are_counted_without_shuffling_a_row_per_wedge(spark):
     stars, cycles = 2 * side * side * (side - 1) * (side - 2) // 6, (side * (side - 1) // 2) ** 2
     assert found == {"path": 0, "star": stars, "cycle": cycles, "tailed_triangle": 0, "diamond": 0, "clique": 0}
     assert 0 < work["rows"] < 9 * side * side
+
+
+@pytest.mark.concurrent
+def test_the_largest_sketches_do_not_travel_along_the_edges(spark):
+    session, edges = limited(spark, 150_000), followers_of_stars()
+    graph = graph_of(session, edges)
+    with shuffled(session) as work:
+        found = rows_of(sampling.estimate_two_hop_reach(graph))
+    nbrs = brute_force.neighbors(edges)
+    assert len(found) == len(nbrs)
+    for node, degree, reach in found:
+        assert degree == len(nbrs[node])
+        assert reach == pytest.approx(len(nbrs[node].union(*[nbrs[nbr] for nbr in nbrs[node]])), rel=0.15)
+    assert 0 < work["bytes"] < 100 * len(edges)

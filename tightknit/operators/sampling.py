@@ -5,14 +5,14 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tightknit.functions.edges import sorted_ends
 from tightknit.functions.numbers import share, total, uniform
 from tightknit.operators.cliques import branch, check_sizes, edge_frontier, grow, list_cliques, narrow
 from tightknit.operators.graph import Graph, HigherLists
-from tightknit.plans.joins import NO_SKEW, lookup, union
+from tightknit.plans.joins import NO_SKEW, busiest, lookup, union
 from tightknit.plans.staging import Sized, stage
 
 # The first sample of an estimate is large enough if one in this many possible cliques exists.
@@ -96,17 +96,33 @@ def estimate_two_hop_reach(graph: Graph, precision: int = 11) -> DataFrame:
 
     Each node's neighbours go into a HyperLogLog sketch of 2 ** ``precision`` registers, and each node merges the
     sketches of its neighbours. A hub thus costs one small sketch per edge instead of all pairs of its neighbours.
+    The largest sketches are needed most often, so they are broadcast and only their ids travel along the edges.
     """
     closed = union([graph.arcs().select("id", "nbr"), graph.degrees.df.selectExpr("id", "id AS nbr")])
-    sketches = stage(closed.groupBy("id").agg(F.hll_sketch_agg("nbr", precision).alias("sketch")))
-    merged = (
-        graph.lookup(closed, sketches)
-        .groupBy(F.col("nbr").alias("id"))
-        .agg(F.expr("count(*) - 1 AS degree"), F.hll_union_agg("sketch").alias("sketch"))
-    )
+    sketched = closed.groupBy("id").agg(F.count("*").alias("n"), F.hll_sketch_agg("nbr", precision).alias("sketch"))
+    busy, quiet = (part.select("id", "sketch") for part in busiest(stage(sketched), "n"))
+    marked = lookup(closed, busy.select("id", F.lit(True).alias("is_busy")), ["id"], "left")
+    carried = graph.lookup(marked.where("is_busy IS NULL"), quiet).select("nbr", "sketch")
+    letters = union([carried, marked.where("is_busy").select("nbr", "id")])
+
+    inbox, shared = Window.partitionBy("nbr"), busy.renamed({"sketch": "shared"})
+    merge = {"n": F.count("*"), "sketch": F.hll_union_agg(F.coalesce("sketch", "shared"))}
+    merged = []
+    if graph.hubs.salts is not None:
+        # The letters to a hub are merged on the map side.
+        hubs = F.broadcast(graph.hubs.salts.selectExpr("id AS nbr"))
+        to_hubs = lookup(letters.join(hubs, "nbr", "left_semi"), shared, ["id"], "left")
+        merged.append(to_hubs.groupBy("nbr").agg(*[value.alias(name) for name, value in merge.items()]))
+        letters = letters.join(hubs, "nbr", "left_anti")
+    # Windows sort the letters before the shared sketches are added, where a grouping would sort and spill those too.
+    numbered = letters.withColumn("place", F.row_number().over(inbox.orderBy("nbr")))
+    opened = lookup(numbered, shared, ["id"], "left")
+    whole = opened.select("nbr", "place", *[value.over(inbox).alias(name) for name, value in merge.items()])
+    merged.append(whole.where("place = 1").drop("place"))
+
     # A union with itself makes a sketch estimate from its registers alone, not from the order in which it filled.
-    estimate = F.hll_sketch_estimate(F.hll_union("sketch", "sketch"))
-    return merged.select("id", "degree", F.greatest(estimate, F.col("degree") + 1).cast("double").alias("reach"))
+    reach = F.greatest(F.hll_sketch_estimate(F.hll_union("sketch", "sketch")), "n").cast("double")
+    return union(merged).select(F.col("nbr").alias("id"), (F.col("n") - 1).alias("degree"), reach.alias("reach"))
 
 
 def _sampled_counts(lists: HigherLists, rates: Mapping[int, float], seed: int) -> dict[int, float]:
