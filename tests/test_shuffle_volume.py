@@ -4,12 +4,14 @@ import random
 
 import pytest
 
-from tests.support import brute_force, graphs
+from tests.support import brute_force, graphs, tables
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.graphs import graph_of
+from tests.support.work import staged_tables
 from tests.test_growth import shuffled
 from tightknit.operators import coloring, cores, motifs, sampling, tiles
 from tightknit.settings import BROADCAST_BYTES
+from tightknit.streaming.triangles import NewTriangles
 
 
 def limited(spark, n_bytes):
@@ -101,3 +103,17 @@ def test_the_largest_sketches_do_not_travel_along_the_edges(spark):
         assert degree == len(nbrs[node])
         assert reach == pytest.approx(len(nbrs[node].union(*[nbrs[nbr] for nbr in nbrs[node]])), rel=0.15)
     assert 0 < work["bytes"] < 100 * len(edges)
+
+
+def largest_table_of_a_bulk_batch(job, spark, edges):
+    batch = tables.frame(spark, "edge_log", [(a, b, tables.hour(0), tables.hour(1)) for a, b in edges])
+    with staged_tables() as staged, job.store.batch("all") as write:
+        job.apply(batch, write)
+    return max(table.n_rows for table in staged)
+
+
+@pytest.mark.concurrent
+def test_a_batch_in_bulk_reports_its_triangles_without_storing_wedges(spark, tmp_path):
+    job, edges = NewTriangles(spark, str(tmp_path)), graphs.bipartite(range(40), range(40, 80)) + [(0, 1)]
+    assert largest_table_of_a_bulk_batch(job, spark, edges) <= 2 * len(edges)
+    assert_same_rows(job.result().drop("closed_at"), [(0, 1, node) for node in range(40, 80)])

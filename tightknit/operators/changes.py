@@ -11,12 +11,16 @@ from tightknit.functions.edges import arcs, change_fault, sorted_ends
 from tightknit.operators.cliques import check_sizes, clique_counts
 from tightknit.operators.graph import Graph, undirected
 from tightknit.operators.overlap import induced_edges
+from tightknit.operators.triangles import valued_triangles
 from tightknit.plans.joins import NO_SKEW, attach, hot_keys, lookup, stage_counts, union
 from tightknit.plans.staging import Sized, stage
 
 # What a batch did to an edge, which is also what that does to the count of a clique through it.
 UNCHANGED, ADDED, REMOVED = 0, 1, -1
 
+# A batch that changes one edge in this many is cheaper to search with the whole graph than edge by edge.
+BULK_SHARE = 4
+
 # The state of a pair. Removed pairs stay, so that an older addition that arrives later cannot bring them back.
 EDGE_STATE = "src bigint, dst bigint, changed_at timestamp, change_id bigint, present boolean"
 
@@ -90,6 +94,18 @@ def triangles_through(changed: Sized, others: DataFrame, scope: Sequence[str] =
     return closed.where(may_follow("b", "c", "bc.move")).drop("src", "dst")
 
 
+def triangles_in_bulk(edges: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """The rows of ``triangles_through``, given the changed and the remaining edges together, from all their triangles.
+
+    In degree order each triangle is met once, and whole lists travel instead of a row per wedge.
+    """
+    turns = valued_triangles(Graph(edges, scope)).selectExpr(
+        *scope, "stack(3, a, b, c, ab, ac, bc, a, c, b, ac, ab, bc, b, c, a, bc, ab, ac) AS (a, b, c, ab, ac, bc)"
+    )
+    is_least = may_follow("a", "c", "ac.move") & may_follow("b", "c", "bc.move")
+    return turns.where((F.col("ab.move") != UNCHANGED) & is_least)
+
+
 def clique_changes(edges: DataFrame, changed: Sized, sizes: Iterable[int]) -> DataFrame:
     """``(k, n_lost, n_gained)`` when ``effective_changes`` are applied to simple edges; no row if both are 0.
 

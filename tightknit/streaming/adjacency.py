@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tightknit.functions.edges import arcs, sorted_ends
 from tightknit.functions.numbers import totals
-from tightknit.operators.changes import may_follow
+from tightknit.operators.changes import BULK_SHARE, may_follow, triangles_in_bulk
 from tightknit.plans.joins import NO_SKEW, attach, hot_keys, lookup, stage_counts, union
 from tightknit.plans.staging import Sized, stage
 from tightknit.sources.batch_store import BatchStore, Table, Write, summed
@@ -46,15 +46,25 @@ def list_pairs(store: BatchStore, write: Write, unlisted: Sized, *others: Sized)
 
 
 def triangles_of_batch(
-    store: BatchStore, write: Write, unlisted: Sized, changed: Sized, edges_among: Callable[[DataFrame], DataFrame]
+    store: BatchStore,
+    write: Write,
+    unlisted: Sized,
+    changed: Sized,
+    edges_among: Callable[[DataFrame | None], DataFrame],
 ) -> DataFrame:
     """Do ``list_pairs``, and return the ``triangles_through`` the ``changed`` edges.
 
     ``unlisted`` holds the batch's pairs ``(src, dst)`` that no earlier batch has listed. A pair stays listed when its
     edge is removed, so ``edges_among`` decides: given pairs, it returns at least those that are edges or have just
-    changed, with their ``value``.
+    changed, with their ``value``. Given None, it returns all of them, which only a batch in bulk asks for.
     """
     degrees, new_arcs = list_pairs(store, write, unlisted, changed)
+    most_arcs = 2 * BULK_SHARE * changed.n_rows
+    # The degrees of the batch's own nodes rule out most small batches before any stored arcs are counted.
+    may_be_bulk = 0 < (degrees.metrics["total"] or 0) <= most_arcs
+    if may_be_bulk and store.parts("arcs").count() + 2 * unlisted.n_rows <= most_arcs:
+        return triangles_in_bulk(edges_among(None))
+
     hubs = hot_keys(degrees, "degree")
     starts = attach(changed.df, degrees, ["src", "dst"], hot=hubs).selectExpr(
         "if(src_degree <= dst_degree, src, dst) AS id",

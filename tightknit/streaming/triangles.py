@@ -1,4 +1,4 @@
-"""Triangles on a live feed. Each batch searches only around its own edges, and reads only that part of the state."""
+"""Triangles on a live feed. A small batch searches and reads only the part of the state around its own edges."""
 
 from __future__ import annotations
 
@@ -150,7 +150,7 @@ class TriangleCounts(ChangingEdges):
         known = lookup(states.select(*EDGE), winners.select(*EDGE), EDGE, "left_semi", NO_SKEW).distinct()
         unlisted = stage(lookup(winners.df.select(*EDGE), winners.bounding(known), EDGE, "left_anti", NO_SKEW))
 
-        def edges_among(pairs: DataFrame) -> DataFrame:
+        def edges_among(pairs: DataFrame | None) -> DataFrame:
             moved, others = with_moves(present_edges(self.store.parts("edges", pairs)), changed)
             return moved.df.unionByName(others)
 
@@ -167,7 +167,7 @@ def _add_edges(store: BatchStore, write: Write, table: str, arrived: Sized) -> t
     fresh = write(table, arrived.bounding(unseen(arrived, store.parts(table, arrived.df), EDGE)))
     added = fresh.select(*_valued(ADDED, *carried))
 
-    def edges_among(pairs: DataFrame) -> DataFrame:
+    def edges_among(pairs: DataFrame | None) -> DataFrame:
         return added.df.unionByName(store.parts(table, pairs).select(*_valued(UNCHANGED, *carried)))
 
     return fresh, triangles_of_batch(store, write, fresh, added, edges_among)
