@@ -11,7 +11,7 @@ from tests.support.work import staged_tables
 from tests.test_growth import shuffled
 from tightknit.operators import coloring, cores, motifs, sampling, tiles
 from tightknit.settings import BROADCAST_BYTES
-from tightknit.streaming.triangles import NewTriangles
+from tightknit.streaming.triangles import NewTriangles, WeeklyTriangles
 
 
 def limited(spark, n_bytes):
@@ -117,3 +117,10 @@ def test_a_batch_in_bulk_reports_its_triangles_without_storing_wedges(spark, tmp
     job, edges = NewTriangles(spark, str(tmp_path)), graphs.bipartite(range(40), range(40, 80)) + [(0, 1)]
     assert largest_table_of_a_bulk_batch(job, spark, edges) <= 2 * len(edges)
     assert_same_rows(job.result().drop("closed_at"), [(0, 1, node) for node in range(40, 80)])
+
+
+@pytest.mark.concurrent
+def test_a_new_week_is_counted_without_storing_wedges(spark, tmp_path):
+    job, edges = WeeklyTriangles(spark, str(tmp_path)), graphs.bipartite(range(40), range(40, 80)) + [(0, 1)]
+    assert largest_table_of_a_bulk_batch(job, spark, edges) <= 2 * len(edges)
+    assert_same_rows(job.result().drop("week_start"), [(0, len(edges), 40)])

@@ -11,12 +11,14 @@ from tightknit.functions.numbers import totals
 from tightknit.functions.times import is_late, utc_week
 from tightknit.operators.changes import (
     ADDED,
+    BULK_SHARE,
     EDGE_STATE,
     UNCHANGED,
     effective_changes,
     initial_states,
     latest_states,
     present_edges,
+    triangles_in_bulk,
     triangles_through,
     winning_changes,
     with_moves,
@@ -81,7 +83,10 @@ class WeeklyTriangles(FeedJob):
         stored = self.store.read("edges").where(F.col("week_start") >= F.lit(arrived.metrics["earliest"]))
         fresh = write("edges", unseen(arrived, stored, ["week_start", *EDGE]))
         added, others = fresh.select("week_start", *_valued(ADDED)), stored.select("week_start", *_valued(UNCHANGED))
-        closed = triangles_through(added, others, ["week_start"])
+        if added.n_rows + others.count() <= BULK_SHARE * added.n_rows:
+            closed = triangles_in_bulk(added.df.unionByName(others), ["week_start"])
+        else:
+            closed = triangles_through(added, others, ["week_start"])
         found = {"n_late": late.df, "n_edges": fresh.df, "n_triangles": closed}
         ones = union(rows.select("week_start", F.lit(1).alias(name)) for name, rows in found.items())
         write("weeks", summed("week_start")(ones))
