@@ -1,13 +1,16 @@
 """Searches for groups stay exact beyond the broadcast limit, and shuffle, store and hold little."""
 
+import random
+
 import pytest
 
 from tests.support import brute_force, graphs
-from tests.support.compare import assert_same_rows
-from tests.support.graphs import graph_of
+from tests.support.compare import assert_same_rows, rows_of
+from tests.support.graphs import edge_rows, graph_of
 from tests.support.work import staged_tables
 from tests.test_shuffle_volume import limited
-from tightknit.operators import near_cliques
+from tightknit.operators import changes, near_cliques
+from tightknit.plans.staging import stage
 
 
 def found_near_cliques(spark, edges):
@@ -29,3 +32,18 @@ def test_wide_and_narrow_states_find_each_near_clique_once(spark, monkeypatch):
     monkeypatch.setattr(near_cliques, "_STEPS_AT_HOME", 2)
     edges = graphs.random_graph(range(-7, 7), 0.7, 0)
     assert_same_rows(found_near_cliques(spark, edges), brute_force.near_cliques(brute_force.neighbors(edges), 6, 3))
+
+
+@pytest.mark.concurrent
+def test_many_changes_are_counted_without_storing_wedges(spark):
+    session, rng = limited(spark, 3000), random.Random(0)
+    inner = graphs.random_graph(range(8), 0.6, 0) + graphs.random_graph(range(30, 36), 0.5, 1)
+    old = {*graphs.bipartite(range(30), range(30, 60)), *inner}
+    new = old ^ {*rng.sample(sorted(old), 150), *graphs.complete(range(6, 10)), *graphs.complete([0, 30, 70, 71])}
+    moves = [(*edge, changes.ADDED if edge in new else changes.REMOVED) for edge in old ^ new]
+    changed = stage(session.createDataFrame(moves, "src bigint, dst bigint, value int"))
+    with staged_tables() as staged:
+        found = rows_of(changes.clique_changes(edge_rows(session, sorted(old)), changed, [3, 4, 5]))
+    listed = {k: [set(brute_force.cliques(brute_force.neighbors(own), k)) for own in (old, new)] for k in (3, 4, 5)}
+    assert_same_rows(found, [(k, len(was - now), len(now - was)) for k, (was, now) in listed.items()])
+    assert max(table.n_rows for table in staged) < 2 * len(old)

@@ -101,7 +101,7 @@ def clique_count_update(
 ) -> DataFrame:
     """Store the clique totals, then bring them up to date from the cliques that the edge changes destroy and create.
 
-    That search starts from the changed edges. ``totals_path`` names a table ``(k, n_cliques)`` of the contact log,
+    That search follows the changed edges. ``totals_path`` names a table ``(k, n_cliques)`` of the contact log,
     such as ``clique_count`` writes; only without one is the whole graph counted. Writes ``totals`` and ``update``.
     """
     output = Output(spark, output_dir, "clique_count_update")

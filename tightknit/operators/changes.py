@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tightknit.functions.arrays import once
 from tightknit.functions.edges import arcs, change_fault, sorted_ends
 from tightknit.operators.cliques import check_sizes, clique_counts
-from tightknit.operators.graph import Graph, undirected
+from tightknit.operators.graph import Graph, HigherLists, rising_edges, undirected
 from tightknit.operators.overlap import induced_edges
-from tightknit.operators.triangles import valued_triangles
-from tightknit.plans.joins import NO_SKEW, attach, hot_keys, lookup, stage_counts, union
-from tightknit.plans.staging import Sized, stage
+from tightknit.operators.triangles import CORNERS, SIDES, valued_triangles
+from tightknit.plans.joins import NO_SKEW, attach, fits_broadcast, hot_keys, lookup, spread, stage_counts, union
+from tightknit.plans.sieve import MayPair, likely_among, sift
+from tightknit.plans.staging import Sized, measure, stage
 
 # What a batch did to an edge, which is also what that does to the count of a clique through it.
 UNCHANGED, ADDED, REMOVED = 0, 1, -1
@@ -57,7 +60,11 @@ def effective_changes(stored: DataFrame, winners: Sized) -> DataFrame:
 
     ``stored`` holds the earlier states and need not be merged.
     """
-    known = lookup(stored, winners.select("src", "dst"), ["src", "dst"], "left_semi", NO_SKEW)
+    if fits_broadcast(winners):
+        known = lookup(stored, winners.select("src", "dst"), ["src", "dst"], "left_semi", NO_SKEW)
+    else:
+        # A stored pair without a winner ends as it began, so those that slip through do no harm.
+        known = likely_among(stored, winners)
     version = F.struct("changed_at", "change_id", "present")
     return (
         union([known.withColumn("is_stored", F.lit(True)), winners.df])
@@ -99,25 +106,70 @@ def triangles_in_bulk(edges: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
 
     In degree order each triangle is met once, and whole lists travel instead of a row per wedge.
     """
-    turns = valued_triangles(Graph(edges, scope)).selectExpr(
+    return _from_least_change(valued_triangles(Graph(edges, scope)), scope)
+
+
+def _from_least_change(corners: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """The triangles that are created or destroyed, turned so that ``(a, b)`` is their least changed edge."""
+    turns = corners.selectExpr(
         *scope, "stack(3, a, b, c, ab, ac, bc, a, c, b, ac, ab, bc, b, c, a, bc, ab, ac) AS (a, b, c, ab, ac, bc)"
     )
     is_least = may_follow("a", "c", "ac.move") & may_follow("b", "c", "bc.move")
     return turns.where((F.col("ab.move") != UNCHANGED) & is_least)
 
 
+class _BothGraphs(Graph):
+    """The edges from before or after ``effective_changes``, whose lists hold each edge's move as its value.
+
+    A removed edge comes twice, and its two rows meet in the shuffle that collects the lists, which saves a join.
+    """
+
+    def __init__(self, edges: DataFrame, changed: Sized):
+        moved = changed.df.selectExpr("src", "dst", "tinyint(value) AS value")
+        super().__init__(measure(edges.selectExpr("src", "dst", f"tinyint({UNCHANGED}) AS value").union(moved)))
+        self.n_changed = changed.n_rows
+
+    @cached_property
+    def higher(self) -> HigherLists:
+        entries = rising_edges(self).selectExpr("lo.id", "hi.id AS nbr", "hi.degree", "value")
+        entries = spread(entries, "id", n_rows=self.edges.n_rows).groupBy("id", "nbr", "degree")
+        merged = entries.agg(F.expr("tinyint(sum(value)) AS value"))
+        oriented = merged.selectExpr("struct(id) AS lo", "struct(nbr AS id, degree) AS hi", "value")
+        return HigherLists.collect(oriented, hubs=self.hubs)
+
+    def changed_triangles(self) -> DataFrame:
+        """The rows of ``triangles_through``. A corner is shuffled only if a side of its triangle may be changed."""
+
+        def thin(rows: DataFrame, may_pair: MayPair) -> DataFrame:
+            def may_matter(entry: Column) -> Column:
+                return (F.col("ab") != UNCHANGED) | (entry["cand_values"] != UNCHANGED) | may_pair(entry["cands"])
+
+            rows = rows.withColumn("kept", once(F.filter(F.arrays_zip("cands", "cand_values"), may_matter)))
+            return rows.where("size(kept) > 0").withColumns({n: F.col("kept")[n] for n in ("cands", "cand_values")})
+
+        entries = self.higher.table.df.selectExpr("id", "inline(arrays_zip(nbrs, values)) AS (nbr, value)")
+        moved = entries.where(F.col("value") != UNCHANGED)
+        found = valued_triangles(self, lambda branches: sift(branches, "id", moved, self.n_changed, thin))
+        moves = [f"struct(int({side}) AS move) AS {side}" for side in SIDES]
+        return _from_least_change(found.selectExpr(*CORNERS, *moves))
+
+
 def clique_changes(edges: DataFrame, changed: Sized, sizes: Iterable[int]) -> DataFrame:
     """``(k, n_lost, n_gained)`` when ``effective_changes`` are applied to simple edges; no row if both are 0.
 
-    A k-clique through a changed edge is a (k - 2)-clique among the third corners of that edge's triangles.
+    A k-clique through a changed edge is a (k - 2)-clique among the third corners of that edge's triangles. Changes
+    beyond the broadcast limit would have every step shuffle all edges, so those are then collected into lists once.
     """
     sizes, start = check_sizes(sizes), ["a", "b", "move"]
     moved, others = with_moves(edges, changed)
-    corners = stage(triangles_through(moved, others).selectExpr("a", "b", "ab.move", "c AS id"))
+    around = None if fits_broadcast(changed) else _BothGraphs(edges, changed)
+    closed = around.changed_triangles() if around else triangles_through(moved, others)
+    corners = stage(closed.selectExpr("a", "b", "ab.move", "c AS id"))
     found = [corners.df.selectExpr("3 AS k", "move", "1L AS n_cliques")]
     if sizes[-1] > 3:
-        nodes = stage(corners.df.select("id").distinct())
-        around = Graph(attach(moved.df.unionByName(others).drop("value"), nodes, ["src", "dst"], "left_semi"))
+        if not around:
+            nodes = stage(corners.df.select("id").distinct())
+            around = Graph(attach(moved.df.unionByName(others).drop("value"), nodes, ["src", "dst"], "left_semi"))
         inner = lookup(stage(induced_edges(around, corners, start)).df, moved, ["src", "dst"], "left")
         is_usable = F.isnull("value") | may_follow("src", "dst", "value.move")
         inner = inner.withColumn("ab", F.struct("move")).where(is_usable)

@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tightknit.functions.edges import sorted_ends
 from tightknit.functions.numbers import n_pairs, share, total
 from tightknit.operators.graph import Graph
-from tightknit.plans.joins import NO_SKEW, attach, hot_keys_after, lookup, union
+from tightknit.plans.joins import NO_SKEW, attach, fits_broadcast, hot_keys_after, lookup, union
 from tightknit.plans.staging import Sized, stage
+from tightknit.settings import BLOCK_SIZE
 
 PAIR = ("a", "b")
 
@@ -47,10 +48,25 @@ def common_neighbors(graph: Graph, pairs: DataFrame) -> DataFrame:
 def induced_edges(graph: Graph, members: Sized, keys: Sequence[str]) -> DataFrame:
     """``(keys, src, dst)`` for the edges that have both ends in one set; ``members`` is distinct ``(keys, id)``.
 
-    Each member proposes only its higher neighbours, so the cost follows the edges, not the pairs of members.
+    Each member proposes only its higher neighbours, so the cost follows the edges, not the pairs of members. Where
+    the members cannot be broadcast, those of a small set bring their lists to it whole, instead of a row per entry.
     """
     inside = members.select(*keys, "id")
-
+    if fits_broadcast(inside):
+        return _induced_by_rows(graph, inside, keys)
+    sizes = inside.df.groupBy(*keys).count()
+    large = stage(sizes.where(F.col("count") > BLOCK_SIZE.get(graph.spark)).drop("count"))
+    small = lookup(inside.df.dropna(), large, keys, "left_anti")
+    listed = lookup(small, graph.higher.table, ["id"], "left")
+    listed = listed.withColumn("ids", F.collect_list("id").over(Window.partitionBy(*keys)))
+    inner = listed.selectExpr(*keys, "id", "explode(array_intersect(nbrs, ids)) AS nbr")
+    inner = inner.select(*keys, *sorted_ends("id", "nbr"))
+    if not large.n_rows:
+        return inner
+    return inner.unionByName(_induced_by_rows(graph, stage(lookup(inside.df, large, keys, "left_semi")), keys))
+
+
+def _induced_by_rows(graph: Graph, inside: Sized, keys: Sequence[str]) -> DataFrame:
     def proposals(some: DataFrame) -> DataFrame:
         lists = lookup(some, graph.higher.table, ["id"])
         return lists.select(*keys, F.col("id").alias("lower"), F.explode("nbrs").alias("id"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,10 +26,11 @@ def triangles(graph: Graph) -> DataFrame:
     return closed.select(*graph.scope, "a", "b", F.explode("cands").alias("c"))
 
 
-def valued_triangles(graph: Graph) -> DataFrame:
+def valued_triangles(graph: Graph, thin: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Like ``triangles``, with the values of the three edges as ``ab``, ``ac`` and ``bc``.
 
-    The values travel beside the neighbour lists, which saves three joins of the triangles to the edges.
+    The values travel beside the neighbour lists, which saves three joins of the triangles to the edges. ``thin`` may
+    first drop the unwanted third corners from rows ``(a, id, ab, cands, cand_values)``.
     """
     branches = (
         graph.higher.table.df.withColumnRenamed("id", "a")
@@ -41,7 +44,7 @@ def valued_triangles(graph: Graph) -> DataFrame:
             after("values", "position").alias("cand_values"),
         )
     )
-    joined = graph.higher.join(graph.higher.sifted(branches))
+    joined = graph.higher.join((thin or graph.higher.sifted)(branches))
     closed = joined.withColumn("c", F.explode(F.array_intersect("cands", "nbrs")))
     return closed.select(
         *graph.scope,

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tightknit.plans.joins import ROWS_PER_PARTITION, union
-from tightknit.plans.staging import release, stage
+from tightknit.plans.staging import Sized, release, stage
 from tightknit.settings import BROADCAST_BYTES
 
 # With these, about one unknown pair in fifty passes.
@@ -28,7 +28,11 @@ MayPair = Callable[[Column], Column]
 
 
 def sift(
-    rows: DataFrame, first: str, known: DataFrame, n_known: int, thin: Callable[[DataFrame, MayPair], DataFrame]
+    rows: DataFrame,
+    first: Column | str,
+    known: DataFrame,
+    n_known: int,
+    thin: Callable[[DataFrame, MayPair], DataFrame],
 ) -> DataFrame:
     """Apply ``thin(rows, may_pair)``, where ``may_pair(nbr)`` is false only if ``(first, nbr)`` is not ``known``.
 
@@ -41,7 +45,7 @@ def sift(
     all_blocks = max(1, math.ceil(n_known / (_PAIRS_PER_WORD * _WORDS_PER_BLOCK)))
     n_shares = math.ceil(all_blocks / most_blocks)
     n_blocks = math.ceil(all_blocks / n_shares)
-    owner = F.col(first).cast("bigint")
+    owner = (F.col(first) if isinstance(first, str) else first).cast("bigint")
     known = known.selectExpr("bigint(id) AS id", "bigint(nbr) AS nbr")
 
     def block_of(node_id: Column) -> Column:
@@ -63,6 +67,14 @@ def sift(
     return union(passed)
 
 
+def likely_among(edges: DataFrame, pairs: Sized) -> DataFrame:
+    """The rows whose ``(src, dst)`` is one of the pairs, and a few others."""
+    # Keyed by both ends, so that a hub's pairs do not fill one block.
+    key = F.expr("xxhash64(bigint(src), bigint(dst))")
+    known = pairs.df.select(key.alias("id"), F.col("dst").alias("nbr"))
+    return sift(edges, key, known, pairs.n_rows, lambda rows, may_pair: rows.where(may_pair(F.col("dst"))))
+
+
 def _places(node_id: Column, nbr: Column) -> list[Column]:
     """The word of its block that a pair marks, followed by the bits of that word."""
     bits = [F.hash(F.lit(number), nbr).bitwiseAND(63) for number in range(_BITS_PER_PAIR)]
