@@ -1,15 +1,17 @@
 """Searches for groups stay exact beyond the broadcast limit, and shuffle, store and hold little."""
 
 import random
+from datetime import timedelta
 
 import pytest
 
-from tests.support import brute_force, graphs
+from tests.support import brute_force, graphs, tables
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.graphs import edge_rows, graph_of
 from tests.support.work import staged_tables
+from tests.test_growth import shuffled
 from tests.test_shuffle_volume import limited
-from tightknit.operators import changes, near_cliques
+from tightknit.operators import bursts, changes, near_cliques
 from tightknit.plans.staging import stage
 
 
@@ -47,3 +49,15 @@ def test_many_changes_are_counted_without_storing_wedges(spark):
     listed = {k: [set(brute_force.cliques(brute_force.neighbors(own), k)) for own in (old, new)] for k in (3, 4, 5)}
     assert_same_rows(found, [(k, len(was - now), len(now - was)) for k, (was, now) in listed.items()])
     assert max(table.n_rows for table in staged) < 2 * len(old)
+
+
+@pytest.mark.concurrent
+def test_contacts_that_are_far_apart_in_time_never_meet_in_a_shuffle(spark):
+    session, edges = limited(spark, 20_000), graphs.complete(range(120))
+    days = random.Random(0).sample(range(1, len(edges) + 1), len(edges))
+    rows = [(a, b, tables.hour(48 * day), tables.hour(0)) for (a, b), day in zip(edges, days)]
+    rows += [(a, b, tables.hour(a + b), tables.hour(0)) for a, b in graphs.complete(range(4))]
+    with shuffled(session) as work:
+        found = bursts.clique_bursts(tables.frame(session, "edge_log", rows), "seen_at", timedelta(hours=24))
+        assert [row.members for row in found.collect()] == [[0, 1, 2, 3]]
+    assert 0 < work["bytes"] < 250 * len(edges)

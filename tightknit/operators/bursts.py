@@ -1,7 +1,7 @@
 """Bursts: groups in which every two members had a contact within one span of time.
 
 A contact keeps its edge *alive* for one span, so a burst is a clique whose edges are all alive at some instant. The
-times at which an edge is alive travel beside the neighbour lists, and give those of each triangle. An anchor's
+times at which an edge is alive lie beside the neighbour lists, and give those of each triangle. An anchor's
 neighbourhood is searched only at its *peaks*, the instants just before one of its triangles lapses when another has
 formed since the last one did: a clique that is alive at all is alive at a peak. One pivot search covers all of them.
 """
@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from tightknit.functions.edges import sorted_ends
 from tightknit.operators.graph import Graph, undirected
 from tightknit.operators.pivoting import maximal_above_anchors
-from tightknit.operators.triangles import CORNERS, valued_triangles
-from tightknit.plans.joins import NO_SKEW, hot_keys, lookup, stage_counts, union
+from tightknit.operators.triangles import CORNERS
+from tightknit.plans.joins import NO_SKEW, fits_broadcast, hot_keys, lookup, stage_counts, union
+from tightknit.plans.sieve import likely_among
 from tightknit.plans.staging import Sized, stage
 
 
@@ -57,12 +58,26 @@ def _alive_edges(contacts: DataFrame, time: str, span: int) -> DataFrame:
 
 
 def _alive_triangles(graph: Graph) -> DataFrame:
-    """``(a, b, c, since, until)`` for each period in which all three edges of a triangle are alive."""
-    periods = valued_triangles(graph).select("*", F.inline("ab"))
-    for side in ("ac", "bc"):
-        both = {"since": F.greatest("since", "other.since"), "until": F.least("until", "other.until")}
-        periods = periods.withColumn("other", F.explode(side)).withColumns(both).where("since <= until")
-    return periods.select(*CORNERS, "since", "until")
+    """``(a, b, c, since, until)`` for each period in which all three edges of a triangle are alive.
+
+    Two edges of an anchor are seldom alive together, and only such pairs leave its list to look for their third edge.
+    """
+    firsts = graph.higher.table.df.selectExpr("*", "posexplode(slice(nbrs, 1, size(nbrs) - 1)) AS (position, b)")
+    firsts = firsts.selectExpr("*", "inline(values[position])")
+    pairs = firsts.selectExpr("*", "explode(sequence(position + 1, size(nbrs) - 1)) AS later")
+    wedges = _while_alive(pairs, "values[later]").selectExpr("id AS a", "b", "nbrs[later] AS c", "since", "until")
+    wedges, edges = stage(wedges), graph.edges
+    wedges = wedges.select("*", *sorted_ends("b", "c"))
+    if not fits_broadcast(edges) and wedges.n_rows < edges.n_rows:
+        edges = stage(likely_among(edges.df, wedges))
+    closed = lookup(wedges.df, edges, ["src", "dst"], hot=graph.hubs.at_all("src", "dst"))
+    return _while_alive(closed, "value").select(*CORNERS, "since", "until")
+
+
+def _while_alive(rows: DataFrame, periods: str) -> DataFrame:
+    """Cut each row's ``(since, until)`` down to each of the periods that it overlaps."""
+    both = {"since": F.greatest("since", "other.since"), "until": F.least("until", "other.until")}
+    return rows.withColumn("other", F.explode(F.expr(periods))).withColumns(both).where("since <= until")
 
 
 def _at_peaks(periods: DataFrame) -> DataFrame:
