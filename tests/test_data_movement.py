@@ -10,9 +10,11 @@ from tests.support.compare import assert_same_rows, rows_of
 from tests.support.graphs import edge_rows, graph_of
 from tests.support.work import staged_tables
 from tests.test_growth import shuffled
-from tests.test_shuffle_volume import limited
+from tests.test_shuffle_volume import followers_of_stars, limited
 from tightknit.operators import bursts, changes, near_cliques
 from tightknit.plans.staging import stage
+from tightknit.sources.batch_store import BatchStore
+from tightknit.streaming.adjacency import ADJACENCY, list_pairs
 
 
 def found_near_cliques(spark, edges):
@@ -61,3 +63,15 @@ def test_contacts_that_are_far_apart_in_time_never_meet_in_a_shuffle(spark):
         found = bursts.clique_bursts(tables.frame(session, "edge_log", rows), "seen_at", timedelta(hours=24))
         assert [row.members for row in found.collect()] == [[0, 1, 2, 3]]
     assert 0 < work["bytes"] < 250 * len(edges)
+
+
+@pytest.mark.concurrent
+def test_arcs_find_their_shards_without_a_shuffle(spark, tmp_path):
+    session, edges = limited(spark, 4000), followers_of_stars() + graphs.bipartite([-1], range(60, 3060))
+    pairs, store = stage(edge_rows(session, edges)), BatchStore(session, str(tmp_path), ADJACENCY)
+    with shuffled(session) as work, store.batch("first") as write:
+        list_pairs(store, write, pairs)
+    arcs = rows_of(store.read("arcs"))
+    assert_same_rows([(node, nbr) for node, _, nbr in arcs], edges + [(b, a) for a, b in edges])
+    assert {(node, shard) for node, shard, _ in arcs if shard} == {(-1, 1), (-1, 2)}
+    assert 0 < work["rows"] < 2 * len(edges)

@@ -16,7 +16,7 @@ from tightknit.functions.edges import arcs, sorted_ends
 from tightknit.functions.numbers import totals
 from tightknit.operators.changes import BULK_SHARE, may_follow, triangles_in_bulk
 from tightknit.plans.joins import NO_SKEW, attach, hot_keys, lookup, stage_counts, union
-from tightknit.plans.staging import Sized, stage
+from tightknit.plans.staging import Sized, measure, stage
 from tightknit.sources.batch_store import BatchStore, Table, Write, summed
 
 # Part of the stored format, and so not a setting.
@@ -38,9 +38,12 @@ def list_pairs(store: BatchStore, write: Write, unlisted: Sized, *others: Sized)
     degrees = stage_counts(union([ends, before]).groupBy("id").agg(*totals(("degree", "n_new"))), "degree")
 
     write("degrees", degrees.where("n_new > 0").select("id", F.col("n_new").alias("degree")))
+    # The arcs of every other node fit its first shard, so they need not travel to their degree.
+    crowded = measure(degrees.df.where(F.col("degree") > _SHARD_ARCS))
     hubs = hot_keys(degrees.select("id", "degree"), "degree")
-    counted = lookup(unlisted.df.select(arcs()), degrees, ["id"], hot=hubs)
-    numbered = counted.selectExpr("id", f"(degree - 1 - pmod(xxhash64(nbr), n_new)) DIV {_SHARD_ARCS} AS shard", "nbr")
+    counted = lookup(unlisted.df.select(arcs()), crowded, ["id"], "left", hubs)
+    shard = f"coalesce((degree - 1 - pmod(xxhash64(nbr), n_new)) DIV {_SHARD_ARCS}, 0) AS shard"
+    numbered = counted.selectExpr("id", shard, "nbr")
     new_arcs = write("arcs", Sized(numbered, 2 * unlisted.n_rows, 3 * unlisted.n_bytes))
     return degrees.select("id", "degree"), new_arcs.df
 

@@ -144,7 +144,8 @@ class TriangleCounts(ChangingEdges):
     def store_initial(self, edges: DataFrame, write: Write) -> None:
         graph = Graph(edges)
         write("edges", Sized(initial_states(graph.edges.df), graph.edges.n_rows, 2 * graph.edges.n_bytes))
-        list_pairs(self.store, write, graph.edges)
+        degrees, _ = list_pairs(self.store, write, graph.edges)
+        graph = Graph(graph.edges, degrees=degrees)
         write("counts", node_clustering(graph).where("n_triangles > 0").select("id", "n_triangles"))
 
     def apply(self, batch: DataFrame, write: Write) -> None:
