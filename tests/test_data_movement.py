@@ -12,6 +12,7 @@ from tests.support.work import staged_tables
 from tests.test_growth import shuffled
 from tests.test_shuffle_volume import followers_of_stars, limited
 from tightknit.operators import bursts, changes, near_cliques
+from tightknit.operators.local_communities import local_communities
 from tightknit.plans.staging import stage
 from tightknit.sources.batch_store import BatchStore
 from tightknit.streaming.adjacency import ADJACENCY, list_pairs
@@ -75,3 +76,14 @@ def test_arcs_find_their_shards_without_a_shuffle(spark, tmp_path):
     assert_same_rows([(node, nbr) for node, _, nbr in arcs], edges + [(b, a) for a, b in edges])
     assert {(node, shard) for node, shard, _ in arcs if shard} == {(-1, 1), (-1, 2)}
     assert 0 < work["rows"] < 2 * len(edges)
+
+
+@pytest.mark.concurrent
+def test_weighted_edges_are_stored_once_beside_their_lists(spark):
+    edges = graphs.random_graph(range(60), 0.5, 0)
+    graph, weights = graph_of(limited(spark, 1000), edges), brute_force.triangle_weights(brute_force.neighbors(edges))
+    with staged_tables() as staged:
+        [(_, members, conductance)] = rows_of(local_communities(graph, graph.spark.range(1), max_size=5))
+    assert conductance == pytest.approx(brute_force.conductance(weights, set(members)))
+    assert conductance == pytest.approx(brute_force.greedy_conductance(weights, 0, 5))
+    assert max(table.n_rows for table in staged) <= len(edges)

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from tightknit.operators.graph import Graph
 from tightknit.operators.kernels import trail_follower
-from tightknit.operators.triangles import sides, triangles
-from tightknit.plans.joins import NO_SKEW, lookup, spread, union
+from tightknit.operators.triangles import triangles
+from tightknit.plans.joins import NO_SKEW, attach_busiest_first, lookup, spread, union
 from tightknit.plans.ranking import top_per_group
 from tightknit.plans.staging import Sized, release, stage
 
@@ -45,16 +45,13 @@ def local_communities(
     """
     if max_size < 1 or pool_size < 1 or tolerance < 0:
         raise ValueError("max_size and pool_size must be positive, and tolerance not negative")
-    weighted = Graph(sides(triangles(graph)).groupBy("src", "dst").agg(F.count("*").alias("value")))
-    strengths = stage(weighted.arcs().groupBy("id").agg(F.sum("value").alias("strength")))
-    arcs = stage(weighted.attach(weighted.arcs(), strengths, "nbr")).df
-    nodes = stage(lookup(strengths.df, weighted.higher.table, ["id"], "left", NO_SKEW)).df
+    strengths, nodes, arcs = _weigh(graph)
     starts = lookup(strengths.df, stage(seeds.select("id").distinct()), ["id"], hot=NO_SKEW)
     trails = stage(starts.selectExpr("id AS seed", "array(id) members", "array(0L) insides", "array(strength) volumes"))
 
     allowance, found = tolerance * trails.n_rows, _best_beginnings(trails.df)
     while True:
-        offers = stage(_offers(weighted, arcs, trails, max_size, pool_size))
+        offers = stage(_offers(graph, arcs, trails, max_size, pool_size))
         best = F.min(F.struct("conductance", F.sort_array("members").alias("members"))).alias("best")
         communities = found.groupBy("seed").agg(best).select("seed", "best.members", "best.conductance")
         # The exact trail of a doubtful seed cannot be better than a conductance of 0.
@@ -64,21 +61,40 @@ def local_communities(
             return communities
         offered = offers.df.selectExpr("seed", "id", f"{_FULL_HEAT} DIV place AS heat")
         near = union([offered, _steps(trails.df).drop("joined")])
-        pools = _pools(weighted, arcs, stage(lookup(near, doubtful, ["seed"], "left_semi", NO_SKEW)), pool_size)
+        pools = _pools(graph, arcs, stage(lookup(near, doubtful, ["seed"], "left_semi", NO_SKEW)), pool_size)
         lists = spread(lookup(nodes, pools, ["id"], hot=NO_SKEW), "seed", n_rows=pools.n_rows)
         trails = stage(lists.groupBy("seed").applyInArrow(trail_follower(max_size), _TRAIL))
         found = found.union(_best_beginnings(trails.df))
         release(offers, pools)
 
 
-def _pools(weighted: Graph, arcs: DataFrame, near: Sized, pool_size: int) -> Sized:
+def _weigh(graph: Graph) -> tuple[Sized, DataFrame, DataFrame]:
+    """The weights as ``(id, strength)``, ``(id, strength, nbrs, values)`` and ``(id, nbr, value, nbr_strength)``.
+
+    A triangle's sides come in degree order, so each node's weighted edges to higher ones already form a bounded list.
+    Those lists also serve as the arcs that lead down.
+    """
+    rising = triangles(graph).selectExpr("stack(3, a, b, a, c, b, c) AS (id, nbr)")
+    edges = stage(rising.groupBy("id", "nbr").agg(F.count("*").alias("value"))).df
+    ends = edges.selectExpr("explode(array(id, nbr)) AS id", "value")
+    strengths = stage(ends.groupBy("id").agg(F.sum("value").alias("strength")))
+    entries = F.collect_list(F.when(F.isnotnull("nbr"), F.struct("nbr", "value"))).alias("entries")
+    lists = union([edges, strengths.df]).repartition("id").groupBy("id")
+    lists = lists.agg(F.max("strength").alias("strength"), entries)
+    nodes = stage(lists.selectExpr("id", "strength", "entries.nbr AS nbrs", "entries.value AS values")).df
+    up = stage(attach_busiest_first(edges, strengths, "strength", ["nbr"], graph.hubs)).df
+    down = nodes.selectExpr("id AS nbr", "strength AS nbr_strength", "inline(arrays_zip(nbrs, values)) AS (id, value)")
+    return strengths, nodes, up.unionByName(down)
+
+
+def _pools(graph: Graph, arcs: DataFrame, near: Sized, pool_size: int) -> Sized:
     """The distinct ``(seed, id)`` of ``near``, and of the ``pool_size`` warmest nodes after each hop from there.
 
     A node takes on the mean ``heat`` of its neighbours by weight, so one that mostly belongs elsewhere stays cold.
     """
     rings = [near]
     for _ in range(_HOPS):
-        reached = weighted.lookup(arcs, rings[-1].where("heat IS NOT NULL")).groupBy("seed", F.col("nbr").alias("id"))
+        reached = graph.lookup(arcs, rings[-1].where("heat IS NOT NULL")).groupBy("seed", F.col("nbr").alias("id"))
         warmed = reached.agg(F.expr("sum(floor(value / nbr_strength * heat)) AS heat"))
         rings.append(stage(top_per_group(warmed, ["seed"], [F.desc("heat"), "id"], pool_size).drop("place")))
     pools = stage(union([ring.df for ring in rings]).select("seed", "id").distinct())
@@ -98,7 +114,7 @@ def _steps(trails: DataFrame) -> DataFrame:
     return trails.selectExpr("seed", "posexplode(members) AS (joined, id)")
 
 
-def _offers(weighted: Graph, arcs: DataFrame, trails: Sized, max_size: int, pool_size: int) -> DataFrame:
+def _offers(graph: Graph, arcs: DataFrame, trails: Sized, max_size: int, pool_size: int) -> DataFrame:
     """``(seed, id, strength, step, place)``: the most promising nodes beside each trail.
 
     First come those that the trail should have taken, by the first such ``step`` and the best there first. So the next
@@ -106,7 +122,7 @@ def _offers(weighted: Graph, arcs: DataFrame, trails: Sized, max_size: int, pool
     """
     # A row per member is at most twice as large as its three entries in the trail.
     steps = Sized(_steps(trails.df), trails.n_rows * max_size, 2 * trails.n_bytes)
-    ties = weighted.lookup(arcs, steps).selectExpr("seed", "joined", "nbr AS id", "nbr_strength AS strength", "value")
+    ties = graph.lookup(arcs, steps).selectExpr("seed", "joined", "nbr AS id", "nbr_strength AS strength", "value")
     in_turn = Window.partitionBy("seed", "id").orderBy("joined")
     ties = ties.withColumns({"tied": F.sum("value").over(in_turn), "next": F.lead("joined").over(in_turn)})
     beside = lookup(ties, trails, ["seed"]).where("NOT array_contains(members, id)")

@@ -172,6 +172,20 @@ def attach(
     return functools.reduce(join, columns, rows)
 
 
+def attach_busiest_first(rows: DataFrame, table: Sized, count: str, columns: Sequence[str], hot: HotKeys) -> DataFrame:
+    """An inner ``attach`` of stored rows to a table whose ``count`` tells how often its ids occur in them.
+
+    Beyond the broadcast limit the ``busiest`` ids are still broadcast, and rows that name no others are not shuffled.
+    """
+    busy = None if fits_broadcast(table) else busiest(table, count)[0]
+    if not busy or not busy.n_rows:
+        return attach(rows, table, columns, hot=hot)
+    marked = attach(rows, busy, columns, "left")
+    is_known = F.expr(" AND ".join(f"{column}_{count} IS NOT NULL" for column in columns))
+    others = attach(marked.where(~is_known).select(*rows.columns), table, columns, hot=hot)
+    return marked.where(is_known).unionByName(others)
+
+
 def reusable(joined: DataFrame, table: Sized) -> DataFrame:
     """Prepare the result of lookups in a table for several readers, by staging it if repeating them would shuffle."""
     return joined if fits_broadcast(table) else stage(joined).df
