@@ -1,8 +1,11 @@
 """Searches for groups stay exact beyond the broadcast limit, and shuffle, store and hold little."""
 
 import random
+import tracemalloc
 from datetime import timedelta
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.support import brute_force, graphs, tables
@@ -11,7 +14,7 @@ from tests.support.graphs import edge_rows, graph_of
 from tests.support.work import staged_tables
 from tests.test_growth import shuffled
 from tests.test_shuffle_volume import followers_of_stars, limited
-from tightknit.operators import bursts, changes, near_cliques
+from tightknit.operators import bursts, changes, components, near_cliques
 from tightknit.operators.local_communities import local_communities
 from tightknit.plans.staging import stage
 from tightknit.sources.batch_store import BatchStore
@@ -87,3 +90,22 @@ def test_weighted_edges_are_stored_once_beside_their_lists(spark):
     assert conductance == pytest.approx(brute_force.conductance(weights, set(members)))
     assert conductance == pytest.approx(brute_force.greedy_conductance(weights, 0, 5))
     assert max(table.n_rows for table in staged) <= len(edges)
+
+
+def test_a_task_holds_no_more_for_more_neighbourhoods(spark, monkeypatch):
+    rows = edge_rows(spark, [(1, 2), (2, 3)]).selectExpr("0L AS apex", "*")
+    routines, apply = [], type(rows).mapInArrow
+    monkeypatch.setattr(type(rows), "mapInArrow", lambda *given: routines.append(given[1]) or apply(*given))
+    assert components.label_components(rows, ["apex"]).select("root").distinct().count() == 1
+
+    def peak(n_rows):
+        ids = np.arange(n_rows)
+        batch = pa.record_batch({"apex": ids // 20, "src": ids, "dst": ids + 1})
+        tracemalloc.start()
+        try:
+            assert sum(part.num_rows for part in routines[0]([batch])) >= n_rows
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    assert peak(3_000_000) < 1.5 * peak(500_000)

@@ -17,6 +17,9 @@ from tightknit.settings import TASK_ROWS
 # The last few links are not spread thinner than this, since links only contract if they meet in a task.
 _LINKS_PER_PARTITION = 50_000
 
+# Edges of different scopes never contract, so a longer chunk of them would take more memory and hardly save a link.
+_SCOPED_CHUNK_ROWS = 250_000
+
 
 def label_components(edges: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """``(id, root)`` for each end of the edges ``(src, dst)``; ``root`` is one node of the same component.
@@ -27,7 +30,8 @@ def label_components(edges: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     Since hashes decide which nodes remain, the passes grow with the logarithm of a component's size, not with
     its diameter.
     """
-    contract = functools.partial(contract_chunks, max_rows=TASK_ROWS.get(edges.sparkSession))
+    max_rows = TASK_ROWS.get(edges.sparkSession)
+    contract = functools.partial(contract_chunks, max_rows=min(max_rows, _SCOPED_CHUNK_ROWS) if scope else max_rows)
     schema = edges.selectExpr(*scope, "src AS id", "src AS piece", "bigint(src) AS rank").schema
     best_piece = F.min_by("piece", "rank").over(Window.partitionBy(*scope, "id"))
     is_link = F.col("piece") != F.col("root")
