@@ -14,7 +14,7 @@ from tests.support.graphs import edge_rows, graph_of
 from tests.support.work import staged_tables
 from tests.test_growth import shuffled
 from tests.test_shuffle_volume import followers_of_stars, limited
-from tightknit.operators import bursts, changes, components, near_cliques
+from tightknit.operators import bursts, changes, components, near_cliques, similarity
 from tightknit.operators.local_communities import local_communities
 from tightknit.plans.staging import stage
 from tightknit.sources.batch_store import BatchStore
@@ -109,3 +109,15 @@ def test_a_task_holds_no_more_for_more_neighbourhoods(spark, monkeypatch):
             tracemalloc.stop()
 
     assert peak(3_000_000) < 1.5 * peak(500_000)
+
+
+@pytest.mark.concurrent
+def test_nodes_with_few_neighbours_in_common_are_not_shuffled_as_pairs(spark):
+    session, edges = limited(spark, 0), graphs.random_graph(range(400), 0.04, 0)
+    edges += graphs.bipartite([400, 401], range(0, 120, 10))
+    graph, nbrs = graph_of(session, edges), brute_force.neighbors(edges)
+    with shuffled(session) as work:
+        found = rows_of(similarity.similar_neighborhoods(graph))
+    overlaps = [(a, b, len(nbrs[a] & nbrs[b]), len(nbrs[a] | nbrs[b])) for a, b in graphs.complete(sorted(nbrs))]
+    assert_same_rows(found, [(a, b, n, n / either) for a, b, n, either in overlaps if n >= 5 and 2 * n >= either])
+    assert found and 0 < work["rows"] < 9 * len(edges)

@@ -8,7 +8,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tightknit.functions.arrays import once
+from tightknit.functions.arrays import id_bits, once
 from tightknit.operators.graph import Graph
 from tightknit.operators.overlap import common_neighbors
 from tightknit.plans.joins import NO_SKEW, attach, hot_keys, lookup, stage_counts, union
@@ -25,7 +25,8 @@ def similar_neighborhoods(graph: Graph, min_common: int = 5, min_jaccard: float
     With each node's neighbours listed rarest first, two similar lists must meet while enough of both is left to
     reach the required overlap (Xiao et al., 2008). The same holds for their second shared neighbour, and so on up to
     ``min_common``. So where many nodes meet, as the followers of a hub do, they are told apart by longer *signatures*
-    of shared neighbours before any are paired. Candidates are then verified on their whole neighbour sets.
+    of shared neighbours before any are paired. Pairs whose ``id_bits`` differ too much are dropped as they arise, and
+    the other candidates are verified on their whole neighbour sets.
     """
     if min_common < 1 or not 0 < min_jaccard <= 1:
         raise ValueError("min_common must be positive, and min_jaccard above 0 and at most 1")
@@ -39,7 +40,8 @@ def similar_neighborhoods(graph: Graph, min_common: int = 5, min_jaccard: float
     longest = math.isqrt(2 * graph.edges.n_rows)
     arcs = graph.degree_arcs.where(f"degree >= {min_common} AND nbr_degree > 1")
     rarest_first = F.sort_array(F.collect_list(F.struct("nbr_degree", "nbr")))["nbr"].alias("nbrs")
-    lists = stage(arcs.where(F.col("degree") <= longest).groupBy("id", "degree").agg(rarest_first))
+    lists = arcs.where(F.col("degree") <= longest).groupBy("id", "degree").agg(rarest_first)
+    lists = stage(lists.withColumn("bits", id_bits("nbrs")))
 
     short = _candidates(_signatures(lists, min_common, is_possible, suits_smaller), suits_smaller, part, whole)
     short = attach(short, lists.select("id", "nbrs"), ["a", "b"], hot=NO_SKEW)
@@ -50,7 +52,7 @@ def similar_neighborhoods(graph: Graph, min_common: int = 5, min_jaccard: float
         # The few lists that are too long to sort meet those of comparable length at any neighbour.
         holders = (
             arcs.where(f"degree * {whole} > {longest * part}")
-            .selectExpr("nbr AS signature", "id", "degree", "degree AS reach")
+            .selectExpr("nbr AS signature", "id", "degree", "degree AS reach", "0L AS bits")
         )
         long = _candidates(holders, suits_smaller, part, whole).where(F.col("b_degree") > longest)
         overlaps = overlaps.union(common_neighbors(graph, stage(long).df).groupBy("a", "b").count())
@@ -63,7 +65,7 @@ def similar_neighborhoods(graph: Graph, min_common: int = 5, min_jaccard: float
 
 
 def _signatures(lists: Sized, max_length: int, is_possible: Column, suits_smaller: Column) -> DataFrame:
-    """``(signature, id, degree, reach)``. A crowded signature gives way to longer ones if that halves its pairs."""
+    """``(signature, id, degree, reach, bits)``. A crowded signature gives way to longer ones that halve its pairs."""
 
     def lengthened(holders: DataFrame, length: int) -> DataFrame:
         longer = holders.selectExpr("*", "posexplode(slice(nbrs, start + 1, size(nbrs))) AS (skipped, nbr)").selectExpr(
@@ -71,6 +73,7 @@ def _signatures(lists: Sized, max_length: int, is_possible: Column, suits_smalle
             "xxhash64(signature, nbr) AS signature",
             "id",
             "degree",
+            "bits",
             "start + skipped + 1 AS start",
             f"{length - 1} + size(nbrs) - start - skipped AS reach",
         )
@@ -93,17 +96,17 @@ def _signatures(lists: Sized, max_length: int, is_possible: Column, suits_smalle
         settled.append(lookup(holders, halved, ["signature"], "left_anti", hot))
         parents = longer.withColumns({"child": F.col("signature"), "signature": F.col("parent")})
         holders = lookup(parents, halved, ["signature"], "left_semi", hot).withColumn("signature", F.col("child"))
-    return union([*settled, holders]).select("signature", "id", "degree", "reach")
+    return union([*settled, holders]).select("signature", "id", "degree", "reach", "bits")
 
 
 def _candidates(holders: DataFrame, suits_smaller: Column, part: int, whole: int) -> DataFrame:
     """Distinct ``(a, b, a_degree, b_degree)``, in degree order, of nodes with one signature and enough reach."""
-    members = stage(
-        holders.select("signature", F.struct("degree", "id", "reach").alias("holder"), suits_smaller.alias("suits"))
-    )
+    holder = F.struct("degree", "id", "reach", "bits").alias("holder")
+    members = stage(holders.select("signature", holder, suits_smaller.alias("suits")))
     return (
         pairs_between(members, ["signature"], "holder", F.col("suits"))
         .where(f"a < b AND a.id <> b.id AND least(a.reach, b.reach) * {part + whole} >= (a.degree + b.degree) * {part}")
+        .where(f"bit_count(a.bits ^ b.bits) * {part + whole}L <= (a.degree + b.degree) * {whole - part}")
         .select("a.id", "b.id", "a.degree", "b.degree")
         .toDF("a", "b", "a_degree", "b_degree")
         .distinct()
