@@ -14,7 +14,7 @@ from tests.support.graphs import edge_rows, graph_of
 from tests.support.work import staged_tables
 from tests.test_growth import shuffled
 from tests.test_shuffle_volume import followers_of_stars, limited
-from tightknit.operators import bursts, changes, components, near_cliques, similarity
+from tightknit.operators import bursts, changes, components, learning, near_cliques, similarity
 from tightknit.operators.local_communities import local_communities
 from tightknit.plans.staging import stage
 from tightknit.sources.batch_store import BatchStore
@@ -121,3 +121,21 @@ def test_nodes_with_few_neighbours_in_common_are_not_shuffled_as_pairs(spark):
     overlaps = [(a, b, len(nbrs[a] & nbrs[b]), len(nbrs[a] | nbrs[b])) for a, b in graphs.complete(sorted(nbrs))]
     assert_same_rows(found, [(a, b, n, n / either) for a, b, n, either in overlaps if n >= 5 and 2 * n >= either])
     assert found and 0 < work["rows"] < 9 * len(edges)
+
+
+@pytest.mark.concurrent
+def test_arcs_to_busy_nodes_are_not_shuffled_to_fetch_their_profiles(spark):
+    session, edges = limited(spark, 4000), graphs.complete(range(60)) + [(0, 60)]
+    edges += [(node, node + 1) for node in range(60, 180, 2)]
+    graph, twin, nbrs = graph_of(session, edges), graph_of(session, edges), brute_force.neighbors(edges)
+    with shuffled(session) as counting:
+        stage(learning.node_profiles(twin))
+    with shuffled(session) as work:
+        found = learning.account_features(graph, session.range(-2, 180)).collect()
+    assert len(found) == 182
+    for row in found:
+        own = nbrs.get(row.id, [])
+        degrees = np.log1p([len(nbrs[nbr]) for nbr in own] or [0])
+        expected = np.log1p(len(own)), degrees.mean(), degrees.std()
+        assert (row.log_degree, row.mean_nbr_degree, row.spread_nbr_degree) == pytest.approx(expected, abs=1e-9)
+    assert 0 < work["rows"] - counting["rows"] < 2 * len(edges)

@@ -8,7 +8,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tightknit.functions.numbers import clustering
@@ -16,8 +16,8 @@ from tightknit.operators.cliques import cliques_per_node
 from tightknit.operators.graph import Graph
 from tightknit.operators.kmeans import assign_clusters
 from tightknit.operators.overlap import link_scores, per_proposal
-from tightknit.plans.joins import NO_SKEW, lookup
-from tightknit.plans.staging import stage
+from tightknit.plans.joins import NO_SKEW, attach_busiest_first, lookup, union
+from tightknit.plans.staging import Sized, stage
 
 # Feature names and the SQL that computes them.
 LINK_FEATURES = {
@@ -42,8 +42,11 @@ ACCOUNT_FEATURES = (*PROFILE, *SURROUNDINGS)
 def node_profiles(graph: Graph) -> DataFrame:
     """``(id, degree, n_triangles, n_cliques_4)`` and the ``PROFILE`` made from them."""
     counts = cliques_per_node(graph, [3, 4]).withColumnRenamed("n_cliques_3", "n_triangles")
-    values = (F.log1p("degree"), F.log1p("n_triangles"), F.log1p("n_cliques_4"), clustering())
-    return counts.withColumns(dict(zip(PROFILE, values)))
+    return counts.withColumns(_profile())
+
+
+def _profile() -> dict[str, Column]:
+    return dict(zip(PROFILE, (F.log1p("degree"), F.log1p("n_triangles"), F.log1p("n_cliques_4"), clustering())))
 
 
 def link_features(graph: Graph, proposals: DataFrame) -> DataFrame:
@@ -54,14 +57,34 @@ def link_features(graph: Graph, proposals: DataFrame) -> DataFrame:
 
 def account_features(graph: Graph, accounts: DataFrame) -> DataFrame:
     """Add ``ACCOUNT_FEATURES`` to rows with distinct ``id``; all are 0 for an account without edges."""
-    profiles = stage(node_profiles(graph).select("id", *PROFILE))
-    seen = graph.lookup(graph.arcs(), profiles).groupBy(F.col("nbr").alias("id"))
-    surroundings = profiles.bounding(seen.agg(*[F.expr(f"{sql} AS {name}") for name, sql in SURROUNDINGS.items()]))
-    for table in (profiles, surroundings):
-        accounts = lookup(accounts, table, ["id"], "left", NO_SKEW)
+    counts = stage(node_profiles(graph).drop(*PROFILE))
+    profiles = counts.df.withColumns(_profile()).select("id", *PROFILE)
+    for table in (profiles, _surroundings(graph, counts)):
+        # Each has four values per node, where the counts have three.
+        sized = Sized(table, counts.n_rows, counts.n_bytes + 8 * counts.n_rows)
+        accounts = lookup(accounts, sized, ["id"], "left", NO_SKEW)
     return accounts.fillna(0.0, list(ACCOUNT_FEATURES))
 
 
+def _surroundings(graph: Graph, counts: Sized) -> DataFrame:
+    """``SURROUNDINGS`` by ``id``. Two counts travel along each arc, since partial aggregates pay only for a hub."""
+    table = counts.select("id", "degree", "n_triangles")
+
+    def seen_by(arcs: DataFrame) -> DataFrame:
+        seen = attach_busiest_first(arcs, table, "degree", ["nbr"], graph.hubs)
+        return seen.selectExpr("id", "nbr_degree AS degree", "nbr_n_triangles AS n_triangles")
+
+    if graph.hubs.salts is None:
+        parts = [seen_by(graph.arcs()).repartition("id")]
+    else:
+        hubs = F.broadcast(graph.hubs.salts)
+        ordinary, busy = (seen_by(graph.arcs().join(hubs, "id", how)) for how in ("left_anti", "left_semi"))
+        parts = [ordinary.repartition("id"), busy]
+    measures = [F.expr(f"{sql} AS {name}") for name, sql in SURROUNDINGS.items()]
+    profile = {name: value for name, value in _profile().items() if name != "log_cliques_4"}
+    return union(part.withColumns(profile).groupBy("id").agg(*measures) for part in parts)
+
+
 def train_classifier(examples: DataFrame, features: Sequence[str], label: str) -> PipelineModel:
     """Fit a logistic regression that adds ``score``, the probability of a true label.
 
