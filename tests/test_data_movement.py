@@ -14,7 +14,7 @@ from tests.support.graphs import edge_rows, graph_of
 from tests.support.work import staged_tables
 from tests.test_growth import shuffled
 from tests.test_shuffle_volume import followers_of_stars, limited
-from tightknit.operators import bursts, changes, components, learning, near_cliques, similarity
+from tightknit.operators import bursts, changes, components, learning, matching, near_cliques, similarity
 from tightknit.operators.local_communities import local_communities
 from tightknit.plans.staging import stage
 from tightknit.sources.batch_store import BatchStore
@@ -139,3 +139,14 @@ def test_arcs_to_busy_nodes_are_not_shuffled_to_fetch_their_profiles(spark):
         expected = np.log1p(len(own)), degrees.mean(), degrees.std()
         assert (row.log_degree, row.mean_nbr_degree, row.spread_nbr_degree) == pytest.approx(expected, abs=1e-9)
     assert 0 < work["rows"] - counting["rows"] < 2 * len(edges)
+
+
+@pytest.mark.concurrent
+def test_cliques_of_busy_nodes_are_weighed_without_a_shuffle(spark):
+    edges = graphs.complete(range(24))
+    edges += [edge for first in range(100, 180, 4) for edge in graphs.complete(range(first, first + 4))]
+    session, nbrs = limited(spark, 1000), brute_force.neighbors(edges)
+    with shuffled(session) as work:
+        found = [tuple(row.members) for row in matching.disjoint_cliques(graph_of(session, edges), 4).collect()]
+    assert_same_rows(found, brute_force.greedy_disjoint_cliques(nbrs, 4))
+    assert 0 < work["rows"] < 5 * len(brute_force.cliques(nbrs, 4))

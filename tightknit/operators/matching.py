@@ -18,7 +18,7 @@ from tightknit.functions.arrays import id_columns
 from tightknit.operators.cliques import list_cliques
 from tightknit.operators.graph import Graph
 from tightknit.operators.kernels import keep_in_order
-from tightknit.plans.joins import HotKeys, attach, hot_keys, stage_counts, union
+from tightknit.plans.joins import HotKeys, attach, attach_busiest_first, hot_keys, stage_counts, union
 from tightknit.plans.ranking import number_rows
 from tightknit.plans.staging import Sized, release, scratch, stage
 from tightknit.settings import TASK_ROWS
@@ -38,7 +38,7 @@ def disjoint_cliques(graph: Graph, k: int) -> DataFrame:
         cliques = stage(listed).df
         counts = stage_counts(_scattered(cliques, seats).groupBy("id").count(), "count")
         hubs, demand = hot_keys(counts, "count"), sum(F.col(f"{seat}_count") for seat in seats).alias("demand")
-        weighed = attach(cliques, counts, seats, hot=hubs).select(*seats, demand)
+        weighed = attach_busiest_first(cliques, counts, "count", seats, hubs).select(*seats, demand)
         remaining = stage(number_rows(weighed, ["demand", *seats], "rank").drop("demand"))
         keep(counts.df)
         keep(remaining.df)
